@@ -1,6 +1,6 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -28,6 +28,12 @@ def first_match(rules: Iterable[tuple[Column, Any]], otherwise: Any = None) -> C
     return chain.otherwise(otherwise)
 
 
+def first_case(results: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """``first_match`` in Spark SQL, for tables of rules that are too long to build call by call."""
+    cases = " ".join(f"WHEN {condition} THEN {result}" for condition, result in results.items())
+    return f"CASE {cases} ELSE {otherwise} END"
+
+
 def once(value: Column) -> Column:
     """A costly value that is computed once per row, for ``withColumn``.
 

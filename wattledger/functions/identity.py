@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import ColumnOrName, column, first_match, or_default
+from wattledger.functions.columns import ColumnOrName, column, let, or_default
 from wattledger.settings import RiskPolicy
 
 # The fields that a fingerprint covers, in the order in which they are hashed.
@@ -14,16 +14,7 @@ FINGERPRINT_FIELDS = ("agent_version", "gpu_model", "os_type", "os_version")
 FINGERPRINT_DIGITS = 16
 
 _SHA256_BLOCK_BYTES = 64
-_PLAIN_IN_JSON = r" !#-\[\]-~"
-_SHORT_JSON_ESCAPES = {
-    '"': r"\"",
-    "\\": r"\\",
-    "\b": r"\b",
-    "\f": r"\f",
-    "\n": r"\n",
-    "\r": r"\r",
-    "\t": r"\t",
-}
+_JSON_TOKEN = r"(?:\\u....)++|\\.|[^\\]++"
 
 
 def normalize_mac(address: ColumnOrName) -> Column:
@@ -52,32 +43,35 @@ def certificate(address: ColumnOrName, key: str) -> Column:
     return F.sha2(F.concat(outer_pad, F.unhex(inner)), 256)
 
 
-def fingerprint_value(field: str) -> Column:
-    """A field as it enters the fingerprint."""
-    return or_default(field, "unknown")
+def self_description() -> Column:
+    """What the current sample says of its device: a struct of the fingerprint fields."""
+    return F.struct(*(or_default(field, "unknown").alias(field) for field in FINGERPRINT_FIELDS))
 
 
-def fingerprint(values: Sequence[Column] | None = None) -> Column:
-    """The leading digits of the SHA-256 of the fingerprint fields, written as ASCII JSON.
+def fingerprint(description: ColumnOrName) -> Column:
+    """The leading digits of the SHA-256 of a self-description, written as Python writes JSON.
 
-    The values are those of the current row unless given.
+    That is in ASCII, with lower-case escapes and a space after each colon and comma.
     """
-    values = values or [fingerprint_value(field) for field in FINGERPRINT_FIELDS]
+    values = [column(description)[field] for field in FINGERPRINT_FIELDS]
     members = [
-        F.concat(F.lit(f'"{field}": "'), _json_escaped(value), F.lit('"'))
-        for field, value in zip(FINGERPRINT_FIELDS, values, strict=True)
+        F.concat(F.lit(f'"{field}": "'), value, F.lit('"'))
+        for field, value in zip(FINGERPRINT_FIELDS, values)
     ]
-    document = F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
-    return F.substring(F.sha2(document, 256), 1, FINGERPRINT_DIGITS)
+    as_they_are = F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
+    characters = F.concat(*values)
+    is_plain = characters.rlike(r"^[ -~]*\z") & ~characters.contains('"') & ~characters.contains("\\")
+    text = F.when(is_plain, as_they_are).otherwise(_escaped_json(description))
+    return F.substring(F.sha2(text, 256), 1, FINGERPRINT_DIGITS)
 
 
-def similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The share of the positions at which two fingerprints have the same digit."""
-    agreeing = sum(
-        (F.substring(left, place, 1) == F.substring(right, place, 1)).cast("int")
+def similarity(left: str, right: str) -> Column:
+    """The share of the positions at which the fingerprints in two columns have the same digit."""
+    agreeing = " + ".join(
+        f"int(substr({left}, {place}, 1) = substr({right}, {place}, 1))"
         for place in range(1, FINGERPRINT_DIGITS + 1)
     )
-    return agreeing / FINGERPRINT_DIGITS
+    return F.expr(agreeing) / FINGERPRINT_DIGITS
 
 
 def risk_level(score: ColumnOrName, policy: RiskPolicy = RiskPolicy()) -> Column:
@@ -95,17 +89,20 @@ def _octets(device_id: ColumnOrName, shifts: Sequence[int]) -> Column:
     return F.when((node < 2**48) & column(device_id).rlike(r"^\d+\z"), F.concat_ws(":", *pairs))
 
 
-def _json_escaped(text: Column) -> Column:
-    def escaped(token: Column) -> Column:
-        utf16_units = F.lower(F.hex(F.encode(token, "UTF-16BE")))
-        return first_match(
-            [
-                (token.rlike(f"^[{_PLAIN_IN_JSON}]"), token),
-                *((token == raw, short) for raw, short in _SHORT_JSON_ESCAPES.items()),
-            ],
-            otherwise=F.regexp_replace(utf16_units, "(....)", r"\\u$1"),
-        )
-
-    tokens = F.regexp_extract_all(text, F.lit(f"(?s)[{_PLAIN_IN_JSON}]++|."), 0)
-    rewritten = F.array_join(F.transform(tokens, escaped), "")
-    return F.when(text.rlike(rf"^[{_PLAIN_IN_JSON}]*+\z"), text).otherwise(rewritten)
+def _escaped_json(description: ColumnOrName) -> Column:
+    """Spark's JSON for a self-description, respelled where it differs from Python's."""
+    compact = F.to_json(description, {"writeNonAsciiCharacterAsCodePoint": "true"})
+    tokens = F.transform(
+        F.regexp_extract_all(compact, F.lit(_JSON_TOKEN), 0),
+        lambda token: F.when(token.startswith("\\u"), F.lower(token)).otherwise(token),
+    )
+    first, *others = FINGERPRINT_FIELDS
+    respellings = {
+        f'{{"{first}":': f'{{"{first}": ',
+        **{f',"{field}":': f', "{field}": ' for field in others},
+        "\x7f": "\\u007f",
+    }
+    text = F.array_join(tokens, "")
+    for old, new in respellings.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -1,4 +1,7 @@
-"""Strict reading of JSON objects whose members may have any type."""
+"""Strict reading of JSON objects whose members may have any type.
+
+The rules for single members take and return Spark SQL, like those for numbers.
+"""
 
 from collections.abc import Iterable
 
@@ -25,27 +28,28 @@ def object_members(text: ColumnOrName, names: Iterable[str]) -> Column:
     return let(parsed, lambda both: F.when(F.get(both, 1)["_checksum"] == checksum, both[0]))
 
 
-def is_absent(member: Column) -> Column:
+def is_absent(member: str) -> str:
     """Whether a member is left out or is JSON ``null``."""
-    return member.isNull() | F.is_variant_null(member)
+    return f"({member} IS NULL OR is_variant_null({member}))"
 
 
-def as_type(member: Column, data_type: str) -> Column:
+def as_type(member: str, data_type: str) -> str:
     """A member as a value of a column type; null if it does not suit the type.
 
     Text needs a JSON string. Numbers may also come as a string that holds one.
     """
-    kind, text = F.schema_of_variant(member), member.cast("string")
+    kind, text = f"schema_of_variant({member})", f"CAST({member} AS string)"
+    converted = f"try_cast({member} AS {data_type})"
     if data_type == "string":
-        return F.when(kind == "STRING", text)
+        return f"CASE WHEN {kind} = 'STRING' THEN {text} END"
     if data_type == "double":
-        number = member.try_cast("double")
-        return F.when(kind == "STRING", decimal_number(text)).when(kind != "BOOLEAN", number)
-    return whole_number(text, data_type)
+        from_text = decimal_number(text)
+        return f"CASE {kind} WHEN 'STRING' THEN {from_text} WHEN 'BOOLEAN' THEN NULL ELSE {converted} END"
+    return f"if({kind} = 'BIGINT', {converted}, {whole_number(text, data_type)})"
 
 
-def coerced_to_double(member: Column) -> Column:
+def coerced_to_double(member: str) -> str:
     """A member forced to a double: ``true`` is 1, and whatever is no number is 0."""
-    is_text = F.schema_of_variant(member) == "STRING"
-    number = F.when(is_text, lenient_number(member.cast("string")))
-    return F.coalesce(number.otherwise(member.try_cast("double")), F.lit(0.0))
+    from_text = lenient_number(f"CAST({member} AS string)")
+    number = f"if(schema_of_variant({member}) = 'STRING', {from_text}, try_cast({member} AS double))"
+    return f"coalesce({number}, 0D)"

@@ -1,16 +1,14 @@
 """Numbers that arrive as text.
 
 Spark's cast also takes Java literals such as ``1.5f`` and ``0x1p3``, which no agent means as a
-reading, so each function matches the text before it casts. Text that does not match gives null.
-"""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+reading, so each rule matches the text before it casts. Text that does not match gives null.
 
-SPACE = " "
-WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+These rules take and return Spark SQL. They are applied to some twenty fields at once, and building
+that many expressions call by call from Python takes longer than a small job runs.
+"""
 
-_EXACT_DOUBLES_BELOW = float(2**53)
+_WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_EXACT_DOUBLES_BELOW = 2**53
 
 
 def _decimal_pattern(digits: str) -> str:
@@ -21,31 +19,34 @@ _DECIMAL = _decimal_pattern(r"\d++")
 _LENIENT = _decimal_pattern(r"\d++(?:_\d++)*+") + r"|[+-]?(?i:infinity|inf|nan)"
 
 
-def decimal_number(text: Column, padding: str = SPACE) -> Column:
-    """Digits with optional sign, point and exponent, between any ``padding``, as a double."""
-    return _unpadded(text, _DECIMAL, padding).try_cast("double")
+def decimal_number(text: str) -> str:
+    """Digits with optional sign, point and exponent, between any spaces, as a double."""
+    return f"CASE WHEN {_matches(text, _DECIMAL, ' ')} THEN try_cast({text} AS double) END"
 
 
-def whole_number(text: Column, data_type: str) -> Column:
-    """A decimal number without a fraction, such as ``8.0``, that fits an integer type."""
-    value = decimal_number(text)
-    exact = F.trim(text).try_cast("decimal(38, 19)")
-    return (
-        F.when(F.abs(value) < _EXACT_DOUBLES_BELOW, _if_whole(value).try_cast(data_type))
-        .when(F.abs(value) < 1e19, _if_whole(exact).try_cast(data_type))
-    )
+def padded_number(text: str) -> str:
+    """A decimal number between any white space, line breaks included."""
+    value = f"try_cast(regexp_replace({text}, r'{_WHITE_SPACE}', '') AS double)"
+    return f"CASE WHEN {_matches(text, _DECIMAL, _WHITE_SPACE)} THEN {value} END"
 
 
-def lenient_number(text: Column) -> Column:
-    """A decimal number that may group digits (``1_000``), or ``nan``, ``inf`` or ``infinity``."""
-    matched = _unpadded(text, _LENIENT, WHITE_SPACE)
-    return F.regexp_replace(matched, "_|^[+-](?=[nN])", "").try_cast("double")
+def lenient_number(text: str) -> str:
+    """A padded number that may group digits (``1_000``), or ``nan``, ``inf`` or ``infinity``."""
+    value = f"try_cast(regexp_replace({text}, r'{_WHITE_SPACE}|_|[+-](?=[nN])', '') AS double)"
+    return f"CASE WHEN {_matches(text, _LENIENT, _WHITE_SPACE)} THEN {value} END"
+
+
+def whole_number(text: str, data_type: str) -> str:
+    """A decimal number without a fraction, such as ``8.0``, that fits an integer type."""
+    rough, exact = f"try_cast({text} AS double)", f"try_cast({text} AS decimal(38, 19))"
 
+    def if_whole(number: str) -> str:
+        return f"CASE WHEN {number} = floor({number}) THEN try_cast({number} AS {data_type}) END"
 
-def _unpadded(text: Column, pattern: str, padding: str) -> Column:
-    matched = F.regexp_extract(text, rf"^{padding}*+({pattern}){padding}*+\z", 1)
-    return F.nullif(matched, F.lit(""))
+    return f"""CASE WHEN NOT {_matches(text, _DECIMAL, " ")} THEN NULL
+                    WHEN abs({rough}) < {_EXACT_DOUBLES_BELOW} THEN {if_whole(rough)}
+                    WHEN abs({rough}) < 1e19 THEN {if_whole(exact)} END"""
 
 
-def _if_whole(number: Column) -> Column:
-    return F.when(number == F.floor(number), number)
+def _matches(text: str, pattern: str, padding: str) -> str:
+    return rf"({text} RLIKE r'^{padding}*+(?:{pattern}){padding}*+\z')"

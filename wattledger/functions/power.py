@@ -1,13 +1,12 @@
 """Watts: estimates from load, plausibility corrections and usage patterns."""
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import ColumnOrName, column, first_match, or_default
-from wattledger.functions.numbers import WHITE_SPACE, decimal_number
+from wattledger.functions.columns import ColumnOrName, column, first_case, first_match, or_default
+from wattledger.functions.numbers import padded_number
 
 BYTES_PER_MB = 1024 * 1024
 
@@ -26,17 +25,17 @@ GPU_WATTS = (
 # Words that a CPU's name must all contain; its idle watts, fixed and per core; and the further
 # watts at full load, fixed and per core. The first row that matches counts.
 CPU_WATTS = (
-    (("intel", "i9"), (15, 2), (50, 5)),
-    (("intel", "xeon"), (15, 2), (50, 5)),
-    (("intel", "i7"), (12, 1.5), (35, 4)),
-    (("intel", "i5"), (10, 1.2), (25, 3)),
-    (("intel",), (8, 1), (20, 2.5)),
-    (("amd", "ryzen 9"), (15, 1.8), (45, 4.5)),
-    (("amd", "threadripper"), (15, 1.8), (45, 4.5)),
-    (("amd", "ryzen 7"), (12, 1.4), (30, 3.5)),
-    (("amd", "ryzen 5"), (10, 1.2), (25, 3)),
-    (("amd",), (8, 1), (20, 2.5)),
-    ((), (10, 1), (25, 3)),
+    (("intel", "i9"), 15, 2, 50, 5),
+    (("intel", "xeon"), 15, 2, 50, 5),
+    (("intel", "i7"), 12, 1.5, 35, 4),
+    (("intel", "i5"), 10, 1.2, 25, 3),
+    (("intel",), 8, 1, 20, 2.5),
+    (("amd", "ryzen 9"), 15, 1.8, 45, 4.5),
+    (("amd", "threadripper"), 15, 1.8, 45, 4.5),
+    (("amd", "ryzen 7"), 12, 1.4, 30, 3.5),
+    (("amd", "ryzen 5"), 10, 1.2, 25, 3),
+    (("amd",), 8, 1, 20, 2.5),
+    ((), 10, 1, 25, 3),
 )
 DEFAULT_CORE_COUNT = 4
 
@@ -55,35 +54,22 @@ USAGE_PATTERNS = (("idle", 20), ("normal", 50), ("intensive", 80))
 USAGE_WEIGHT = 0.4
 
 
-def measured_gpu_watts(tool_answer: ColumnOrName) -> Column:
-    """The watts that the GPU tool printed; null unless it printed just one number."""
-    return decimal_number(column(tool_answer), WHITE_SPACE)
+def measured_gpu_watts(tool_answer: str) -> Column:
+    """The watts that the GPU tool printed into a column; null unless it printed just one number."""
+    return F.expr(padded_number(tool_answer))
 
 
-def estimated_gpu_watts(model: ColumnOrName, usage_percent: ColumnOrName) -> Column:
+def estimated_gpu_watts(model: str, usage_percent: ColumnOrName) -> Column:
     """GPU watts between the model's idle and full draw, in proportion to its usage."""
-    load = or_default(usage_percent) / 100
-    return first_match(
-        (_mentions(model, words), idle + load * (full - idle)) for words, idle, full in GPU_WATTS
-    )
+    idle, full = _watts_of(model, GPU_WATTS)
+    return idle + or_default(usage_percent) / 100 * (full - idle)
 
 
-def idle_cpu_watts(model: ColumnOrName, core_count: ColumnOrName) -> Column:
-    """What a processor draws without load."""
-    return first_match(
-        (_mentions(model, words), _for_cores(idle, core_count)) for words, idle, _ in CPU_WATTS
-    )
-
-
-def estimated_cpu_watts(
-    model: ColumnOrName, core_count: ColumnOrName, load_percent: ColumnOrName
-) -> Column:
+def estimated_cpu_watts(model: str, core_count: ColumnOrName, load_percent: ColumnOrName) -> Column:
     """CPU watts from the processor's family, its number of cores and its load."""
-    load = or_default(load_percent) / 100
-    return first_match(
-        (_mentions(model, words), _for_cores(idle, core_count) + load * _for_cores(more, core_count))
-        for words, idle, more in CPU_WATTS
-    )
+    idle, idle_per_core, more, more_per_core = _watts_of(model, CPU_WATTS)
+    cores, load = or_default(core_count, DEFAULT_CORE_COUNT), or_default(load_percent) / 100
+    return idle + idle_per_core * cores + load * (more + more_per_core * cores)
 
 
 def estimated_system_watts(cpu: ColumnOrName, gpu: ColumnOrName, memory_mb: ColumnOrName) -> Column:
@@ -109,10 +95,13 @@ def usage_pattern(cpu_watts: ColumnOrName, gpu_usage_percent: ColumnOrName) -> C
     return first_match([(score < bound, name) for name, bound in USAGE_PATTERNS], otherwise="peak")
 
 
-def _mentions(name: ColumnOrName, words: tuple[str, ...]) -> Column:
-    return reduce(and_, (F.lower(name).contains(word) for word in words), F.lit(True))
-
-
-def _for_cores(watts: tuple[float, float], core_count: ColumnOrName) -> Column:
-    fixed, per_core = watts
-    return fixed + float(per_core) * or_default(core_count, DEFAULT_CORE_COUNT)
+def _watts_of(model: str, table: Sequence[tuple]) -> list[Column]:
+    """The numbers in the first row of a table whose words the name in a column contains."""
+    rows = {
+        " AND ".join(f"contains(lower({model}), '{word}')" for word in words) or "true": (
+            f"array({', '.join(f'{number}D' for number in watts)})"
+        )
+        for words, *watts in table
+    }
+    chosen = F.expr(first_case(rows))
+    return [chosen[place] for place in range(len(table[0]) - 1)]

@@ -62,13 +62,12 @@ def train_fleet_forecaster(
     if family not in ("linear", "lstm"):
         raise ValueError(f"family must be 'linear' or 'lstm', got {family!r}")
     pairs, scale = fleet_training_pairs(samples, settings)
-    pairs = materialize(pairs)
     if family == "linear":
         model = fit_linear(pairs, scale, settings)
     else:
         model, _ = fit_recurrent(pairs, scale, settings)
     model.save(samples.sparkSession, model_dir, FLEET_MODEL, run_date)
-    return model.validate(pairs)
+    return materialize(model.validate(pairs))
 
 
 def train_device_forecaster(
@@ -78,10 +77,10 @@ def train_device_forecaster(
 
     It works in watts. Scaling by a device's extremes would let held-out values into the training.
     """
-    pairs = materialize(device_training_pairs(device_series(samples, settings.step_minutes), settings))
+    pairs = device_training_pairs(materialize(device_series(samples, settings.step_minutes)), settings)
     model = fit_linear(pairs, UNSCALED, settings)
     model.save(samples.sparkSession, model_dir, DEVICE_MODEL, run_date)
-    return model.validate(pairs, ["device_id"])
+    return materialize(model.validate(pairs, ["device_id"]))
 
 
 def detector_for(

@@ -1,14 +1,12 @@
 """Models that predict a series' next value from a window of its last ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +95,7 @@ class Forecaster:
         def next_value(windows: pd.Series) -> pd.Series:
             present = windows.dropna()
             inputs = np.array(present.tolist(), np.float32).reshape(-1, self.window)
-            predicted = pd.Series(lstm.predict(weights, inputs), present.index, dtype=float)
+            predicted = pd.Series(lstm.Network(weights).predict(inputs), present.index, dtype=float)
             return predicted.reindex(windows.index)
 
         least, greatest = F.lit(self.min_w), F.lit(self.max_w)
@@ -106,19 +104,17 @@ class Forecaster:
 
 
 def fit_linear(pairs: DataFrame, scale: Scale, settings: Forecasting) -> Forecaster:
-    """Fit an autoregression to the training pairs by least squares, in one distributed pass.
+    """Fit an autoregression to the training pairs by least squares, in one pass over them.
 
-    It learns the change from the last value, so that the slight ridge penalty, which keeps flat
-    series solvable, draws it towards repeating that value.
+    It learns the change from the last value, from each earlier input's distance to that value. So
+    the slight ridge penalty, which keeps flat series solvable, draws it towards repeating it.
     """
-    _count_training_pairs(pairs, settings)
-    examples = pairs.where(F.col("split_name") == "train").select(
-        array_to_vector(F.col("inputs")).alias("features"),
-        (F.col("target") - F.element_at("inputs", -1)).alias("label"),
-    )
-    fitted = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(examples)
-    *slopes, last_slope = fitted.coefficients.toArray().tolist()
-    weights = [*slopes, last_slope + 1, fitted.intercept]
+    products = _summed_products(_training_part(pairs), settings.window)
+    gram, moments = products[:-1, :-1], products[:-1, -1]
+    _require_pairs(gram[-1, -1], settings)
+    penalty = _RIDGE_PENALTY * (np.diag(gram) + _RIDGE_PENALTY)
+    *earlier, level, intercept = np.linalg.solve(gram + np.diag(penalty), moments).tolist()
+    weights = [*earlier, 1 + level - sum(earlier), intercept]
     return Forecaster("linear", weights, *scale, settings.window, settings.step_minutes)
 
 
@@ -129,14 +125,35 @@ def fit_recurrent(
     options: lstm.LstmTraining = lstm.LstmTraining(),
 ) -> tuple[Forecaster, list[lstm.Epoch]]:
     """Train an LSTM on scaled pairs; also returns each epoch's losses."""
-    weights, history = lstm.train(pairs, _count_training_pairs(pairs, settings), options)
+    count = _training_part(pairs).count()
+    _require_pairs(count, settings)
+    weights, history = lstm.train(pairs, count, options)
     return Forecaster("lstm", weights.tolist(), *scale, settings.window, settings.step_minutes), history
 
 
-def _count_training_pairs(pairs: DataFrame, settings: Forecasting) -> int:
-    count = pairs.where(F.col("split_name") == "train").count()
+def _training_part(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("split_name") == "train").select("inputs", "target")
+
+
+def _require_pairs(count: float, settings: Forecasting) -> None:
     if not count:
         raise NoTrainingData(
             f"no training pair can be formed: a series needs at least {settings.window + 3} steps"
         )
-    return count
+
+
+def _summed_products(pairs: DataFrame, window: int) -> np.ndarray:
+    """The normal equations: the sums of all products of (distances, last value, 1, change)."""
+    size = window + 2
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for inputs, targets in map(lstm.pair_arrays, batches):
+            last = inputs[:, -1]
+            terms = np.column_stack([inputs[:, :-1] - last[:, None], last, np.ones_like(last), targets - last])
+            total += terms.T @ terms
+        yield pa.record_batch({"cell": np.arange(size * size), "product": total.ravel()})
+
+    cells = pairs.mapInArrow(of_partition, "cell bigint, product double")
+    summed = cells.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
+    return summed.sort_by("cell")["product"].to_numpy().reshape(size, size)

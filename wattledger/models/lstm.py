@@ -19,7 +19,7 @@ from wattledger.session import materialize
 
 _PAIRS_PER_SHARD = 8192
 _FEWEST_SHARDS, _MOST_SHARDS = 8, 256
-_PREDICTION_BATCH = 256
+_PREDICTION_BATCH = 128
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-7
 
 
@@ -69,6 +69,11 @@ def train(
     return weights, history
 
 
+def pair_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A batch of training pairs as a matrix of inputs and a vector of targets."""
+    return batch["inputs"].flatten().to_numpy().reshape(len(batch), -1), batch["target"].to_numpy()
+
+
 def initial_weights(units: int, random: np.random.Generator) -> np.ndarray:
     """Orthogonal recurrent weights, Glorot-uniform others, and a forget gate that starts open."""
     weights = np.zeros(4 * units * (units + 2) + units + 1, np.float32)
@@ -80,72 +85,77 @@ def initial_weights(units: int, random: np.random.Generator) -> np.ndarray:
     return weights
 
 
-def predict(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The next value after each row of inputs."""
-    batches = np.array_split(inputs, len(inputs) // _PREDICTION_BATCH + 1)
-    return np.concatenate([_forward(weights, batch)[0] for batch in batches])
-
-
-def loss_and_gradient(
-    weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The mean squared error of a batch and its gradient, by backpropagation through time."""
-    tape, gradient = [], np.zeros_like(weights)
-    predicted, hidden = _forward(weights, inputs, tape)
-    (cell, head), (d_cell, d_head) = _layers(weights), _layers(gradient)
-    miss = predicted - targets
-    d_output = 2 * miss / len(miss)
-    d_head[:-1], d_head[-1] = hidden @ d_output, d_output.sum()
-    d_hidden, d_memory = np.outer(head[:-1], d_output), 0
-    recurrent = cell[:, : len(hidden)].T
-    for joined, (admit, forget, emit, proposal), old_memory, squashed in reversed(tape):
-        d_memory = d_memory + d_hidden * emit * (1 - squashed * squashed)
-        d_gates = np.concatenate(
-            [
-                d_memory * proposal * admit * (1 - admit),
-                d_memory * old_memory * forget * (1 - forget),
-                d_hidden * squashed * emit * (1 - emit),
-                d_memory * admit * (1 - proposal * proposal),
-            ]
-        )
-        d_cell += d_gates @ joined.T
-        d_hidden, d_memory = recurrent @ d_gates, d_memory * forget
-    return float(np.mean(miss * miss)), gradient
+class Network:
+    """The forward and the backward pass over flat weights, which may be changed in place.
+
+    The activations of all steps are kept between calls, since allocating them anew for every batch
+    costs as much as the arithmetic.
+    """
+
+    def __init__(self, weights: np.ndarray) -> None:
+        self.weights = weights
+        self.cell, self.head = _layers(weights)
+        self.units = len(self.head) - 1
+        self.batch_shape = None
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """The next value after each row of inputs."""
+        batches = np.split(inputs, range(_PREDICTION_BATCH, len(inputs), _PREDICTION_BATCH))
+        return np.concatenate([self._forward(batch) for batch in batches])
+
+    def loss_and_gradient(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean squared error of a batch and its gradient, by backpropagation through time."""
+        miss, gradient = self._forward(inputs) - targets, np.zeros_like(self.weights)
+        d_cell, d_head = _layers(gradient)
+        d_output = 2 * miss / len(miss)
+        d_head[:-1], d_head[-1] = self.joined[-1, : self.units] @ d_output, d_output.sum()
+        d_hidden, d_memory = np.outer(self.head[:-1], d_output), 0
+        d_gates = np.empty_like(self.gates[0])
+        d_stacked, recurrent = d_gates.reshape(4 * self.units, -1), self.cell[:, : self.units].T.copy()
+        for step in reversed(range(len(self.gates))):
+            (admit, forget, emit, proposal), squashed = self.gates[step], self.squashed[step]
+            d_memory = d_memory + d_hidden * emit * (1 - squashed * squashed)
+            d_gates[0] = d_memory * proposal * admit * (1 - admit)
+            d_gates[1] = d_memory * self.memory[step] * forget * (1 - forget)
+            d_gates[2] = d_hidden * squashed * emit * (1 - emit)
+            d_gates[3] = d_memory * admit * (1 - proposal * proposal)
+            d_cell += d_stacked @ self.joined[step].T
+            d_hidden, d_memory = recurrent @ d_stacked, d_memory * forget
+        return float(np.mean(miss * miss)), gradient
+
+    def _forward(self, inputs: np.ndarray) -> np.ndarray:
+        if inputs.shape != self.batch_shape:
+            self._allocate(*inputs.shape)
+        self.joined[:-1, self.units] = inputs.T
+        for step, gates in enumerate(self.gates):
+            np.matmul(self.cell, self.joined[step], out=gates.reshape(4 * self.units, len(inputs)))
+            # The logistic function of the first three gates is (1 + tanh(x / 2)) / 2.
+            gates[:3] *= 0.5
+            np.tanh(gates, out=gates)
+            gates[:3] += 1
+            gates[:3] *= 0.5
+            admit, forget, emit, proposal = gates
+            self.memory[step + 1] = forget * self.memory[step] + admit * proposal
+            np.tanh(self.memory[step + 1], out=self.squashed[step])
+            np.multiply(emit, self.squashed[step], out=self.joined[step + 1, : self.units])
+        return self.head[:-1] @ self.joined[-1, : self.units] + self.head[-1]
+
+    def _allocate(self, rows: int, steps: int) -> None:
+        units, dtype = self.units, self.weights.dtype
+        self.batch_shape = (rows, steps)
+        self.joined = np.zeros((steps + 1, units + 2, rows), dtype)
+        self.joined[:, -1] = 1
+        self.gates = np.zeros((steps, 4, units, rows), dtype)
+        self.memory = np.zeros((steps + 1, units, rows), dtype)
+        self.squashed = np.zeros((steps, units, rows), dtype)
 
 
 def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Views of the flat weights: four gates over (hidden, input, 1), the output over (hidden, 1)."""
-    units = (isqrt(16 * len(weights) + 65) - 9) // 8
+    units = (isqrt(16 * len(weights) + 65) - 9) // 8  # there are 4u(u + 2) + u + 1 weights
     return weights[: -units - 1].reshape(4 * units, units + 2), weights[-units - 1 :]
 
 
-def _forward(
-    weights: np.ndarray, inputs: np.ndarray, tape: list | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    cell, head = _layers(weights)
-    units, ones = len(head) - 1, np.ones(len(inputs), weights.dtype)
-    hidden = memory = np.zeros((units, len(inputs)), weights.dtype)
-    for values in inputs.T:
-        joined = np.vstack([hidden, values, ones])
-        gates = (cell @ joined).reshape(4, units, len(inputs))
-        # The logistic function of the first three gates is (1 + tanh(x / 2)) / 2.
-        gates[:3] *= 0.5
-        np.tanh(gates, out=gates)
-        gates[:3] += 1
-        gates[:3] *= 0.5
-        admit, forget, emit, proposal = gates
-        old_memory, memory = memory, forget * memory + admit * proposal
-        squashed = np.tanh(memory)
-        hidden = emit * squashed
-        if tape is not None:
-            tape.append((joined, gates, old_memory, squashed))
-    return head[:-1] @ hidden + head[-1], hidden
-
-
-def _as_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch["inputs"].flatten().to_numpy().reshape(len(batch), -1), batch["target"].to_numpy()
-
-
 def _train_epoch(
     shards: DataFrame, start: np.ndarray, steps_done: int, options: LstmTraining
 ) -> tuple[np.ndarray, float]:
@@ -153,12 +163,12 @@ def _train_epoch(
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, step, seen, loss_sum = start.copy(), steps_done, 0, 0.0
-        random = np.random.default_rng([options.seed, steps_done])
-        for inputs, targets in map(_as_arrays, batches):
+        network, random = Network(state[0]), np.random.default_rng([options.seed, steps_done])
+        for inputs, targets in map(pair_arrays, batches):
             shuffled = random.permutation(len(targets))
             for first in range(0, len(targets), options.batch_size):
                 some = shuffled[first : first + options.batch_size]
-                loss, gradient = loss_and_gradient(state[0], inputs[some], targets[some])
+                loss, gradient = network.loss_and_gradient(inputs[some], targets[some])
                 step, seen, loss_sum = step + 1, seen + len(some), loss_sum + loss * len(some)
                 _adam_step(state, gradient, step, options.learning_rate)
         if seen:
@@ -182,7 +192,8 @@ def _adam_step(state: np.ndarray, gradient: np.ndarray, step: int, learning_rate
 
 def _mean_loss(shards: DataFrame, weights: np.ndarray) -> float:
     def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for inputs, targets in map(_as_arrays, batches):
-            yield pa.record_batch({"error": (predict(weights, inputs) - targets) ** 2})
+        network = Network(weights)
+        for inputs, targets in map(pair_arrays, batches):
+            yield pa.record_batch({"error": (network.predict(inputs) - targets) ** 2})
 
     return shards.mapInArrow(squared_errors, "error float").agg(F.avg("error")).first()[0]

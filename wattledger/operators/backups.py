@@ -1,16 +1,16 @@
 """The records in agents' CSV fallback files.
 
 Spark's CSV reader cannot read these files: they lie in the cells of a table, each has its own order
-of columns, and quoted fields hold line breaks. They are split with two patterns instead.
+of columns, and quoted fields hold line breaks. They are split with patterns instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import first_match, once
+from wattledger.functions.columns import first_case, once
 from wattledger.functions.numbers import decimal_number, whole_number
+from wattledger.operators.requests import out_of_range
 from wattledger.sources.schemas import (
-    ACCEPTED_RANGES,
     AGENT_NAMES,
     HARDWARE_FIELDS,
     MEASUREMENTS,
@@ -22,6 +22,7 @@ from wattledger.sources.schemas import (
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_FIELD_OF_RECORD = rf',("{_INSIDE_QUOTES}[^,]*+|[^,]*+)'
 
 
 def agent_name(field: str) -> str:
@@ -34,7 +35,7 @@ def backup_records(files: DataFrame) -> DataFrame:
 
     Also has ``file_id``, ``file_name``, ``uploaded_at``, ``record_no`` and the ``record`` text.
     """
-    lines, header, fields = F.col("_lines"), F.col("_header"), F.col("_fields")
+    lines, header = F.col("_lines"), F.col("_header")
     names = F.lit([agent_name(field) for field in PAYLOAD_FIELDS])
     # Counted from the end, so that of two columns with one name the last counts. 0 means absent.
     places = F.transform(names, lambda name: F.array_position(F.reverse(header), name).cast("int"))
@@ -47,25 +48,18 @@ def backup_records(files: DataFrame) -> DataFrame:
         .where(F.col("record_no") > 0)
         .withColumn("_fields", once(_split_fields(F.col("record"))))
     )
-    typed = records.withColumns(
-        {
-            name: _as_type(F.get(fields, F.col("_width") - F.col("_places")[index]), name)
-            for index, name in enumerate(PAYLOAD_FIELDS)
-        }
-    )
-    reason = first_match(
-        [
-            (F.size(fields) != F.col("_width"), "not as many fields as the header"),
-            *((F.col("_places")[at] == 0, f"{name}: missing") for at, name in enumerate(SAMPLE_FIELDS)),
-            *((F.isnull(name), f"{name}: type") for name in MEASUREMENTS),
-            *(
-                (~F.col(name).between(*ACCEPTED_RANGES[name]), f"{name}: range")
-                for name in MEASUREMENTS
-                if name in ACCEPTED_RANGES
-            ),
-        ]
-    )
-    return typed.select(*origin, "record_no", "record", *PAYLOAD_FIELDS, once(reason).alias("reason"))
+    values = [
+        f"{_as_type(f'get(_fields, _width - _places[{index}])', name)} AS {name}"
+        for index, name in enumerate(PAYLOAD_FIELDS)
+    ]
+    reasons = {
+        "size(_fields) <> _width": "'not as many fields as the header'",
+        **{f"_places[{index}] = 0": f"'{name}: missing'" for index, name in enumerate(SAMPLE_FIELDS)},
+        **{f"{name} IS NULL": f"'{name}: type'" for name in MEASUREMENTS},
+        **{out_of_range(name): f"'{name}: range'" for name in MEASUREMENTS},
+    }
+    reason = once(F.expr(first_case(reasons))).alias("reason")
+    return records.selectExpr("*", *values).select(*origin, "record_no", "record", *PAYLOAD_FIELDS, reason)
 
 
 def distinct_samples(records: DataFrame) -> DataFrame:
@@ -96,12 +90,12 @@ def _split_fields(record: Column) -> Column:
         content = F.concat(inside, F.regexp_extract(field, quoted, 2))
         return F.when(field.startswith('"'), content).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_OF_RECORD), 1)
     return F.transform(fields, unquoted)
 
 
-def _as_type(text: Column, name: str) -> Column:
+def _as_type(text: str, name: str) -> str:
     data_type = PAYLOAD_FIELDS[name]
     if data_type == "string":
-        return text if name in SAMPLE_FIELDS else F.nullif(text, F.lit(""))
+        return text if name in SAMPLE_FIELDS else f"nullif({text}, '')"
     return decimal_number(text) if data_type == "double" else whole_number(text, data_type)

@@ -15,8 +15,8 @@ from wattledger.functions.identity import (
     FINGERPRINT_DIGITS,
     FINGERPRINT_FIELDS,
     fingerprint,
-    fingerprint_value,
     risk_level,
+    self_description,
     similarity,
 )
 from wattledger.functions.times import parse_instant
@@ -42,7 +42,8 @@ def rate_samples(
     ``fingerprint``, ``status``, ``similarity_score`` and ``risk_level``.
     """
     known = of_known_devices(samples)
-    printed = known.select("device_id", *SAMPLE_ORDER, *keep, fingerprint().alias("fingerprint"))
+    digits = fingerprint(self_description()).alias("fingerprint")
+    printed = known.select("device_id", *SAMPLE_ORDER, *keep, digits)
     return rate_fingerprints(printed, Ordering.balanced(known, ["device_id"], SAMPLE_ORDER), policy)
 
 
@@ -92,9 +93,8 @@ def fingerprint_states(samples: DataFrame, policy: RiskPolicy = RiskPolicy()) ->
 def changed_fingerprints(samples: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """The samples whose fingerprint differs from that of the device's sample just before."""
     known = of_known_devices(samples)
-    values = F.struct(*(fingerprint_value(field).alias(field) for field in FINGERPRINT_FIELDS))
     paired = Ordering.balanced(known, ["device_id"], SAMPLE_ORDER).with_columns(
-        known.select("id", "device_id", "timestamp_utc", values.alias("now")),
+        known.select("id", "device_id", "timestamp_utc", self_description().alias("now")),
         {"before": Previous(F.col("now"))},
     )
     now, before = F.col("now"), F.col("before")
@@ -105,8 +105,8 @@ def changed_fingerprints(samples: DataFrame, policy: RiskPolicy = RiskPolicy())
             "id",
             "device_id",
             "timestamp_utc",
-            fingerprint([now[field] for field in FINGERPRINT_FIELDS]).alias("fingerprint"),
-            fingerprint([before[field] for field in FINGERPRINT_FIELDS]).alias("previous_fingerprint"),
+            fingerprint(now).alias("fingerprint"),
+            fingerprint(before).alias("previous_fingerprint"),
             F.array_compact(F.array(*changed)).alias("changed_fields"),
         )
         .withColumn("similarity_score", similarity("fingerprint", "previous_fingerprint"))

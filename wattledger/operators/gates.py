@@ -30,9 +30,10 @@ def gate_collection(
     up: among a device's events and out-of-class polls, a poll is collected if an event precedes it.
     """
     activity = events.select("device_id", F.col("event_at").alias("polled_at")).distinct()
+    # An event has no poll id, which sorts it before the polls of the same instant.
+    activity = activity.withColumn("poll_id", F.lit(None).cast("bigint"))
     if SLICE in polls.columns:
         activity = ordering.mark(activity)
-    # An event has no poll id, which sorts it before the polls of the same instant.
     timeline = polls.withColumn("in_class", class_period("polled_at", time_zone) > 0).unionByName(
         activity, allowMissingColumns=True
     )

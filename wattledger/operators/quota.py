@@ -58,7 +58,7 @@ def rate_usage(usage: DataFrame, settings: DataFrame, default: Quota = Quota())
             }
         )
     )
-    percent = F.round("daily_percentage", 1).cast("string")
+    percent = F.floor(F.round("daily_percentage", 7)).cast("string")
     message = F.concat(F.lit("Daily energy quota "), level, F.lit(": "), percent, F.lit("% used"))
     explained = rated.withColumn("alert_message", F.when(level == "normal", "").otherwise(message))
     return explained.drop("_share", *quota)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import once
+from wattledger.functions.columns import first_case, once
 from wattledger.functions.identity import certificate, normalize_mac
 from wattledger.functions.json_values import as_type, coerced_to_double, is_absent, object_members
 from wattledger.sources.schemas import ACCEPTED_RANGES, MEASUREMENTS, PAYLOAD_FIELDS, SAMPLE_FIELDS
@@ -47,20 +47,24 @@ def authenticate(
     return looked_up.withColumn("auth_method", method).drop("_listed")
 
 
+def out_of_range(field: str) -> str:
+    """Spark SQL for whether a typed field lies outside the range that is accepted, if it has one."""
+    if field not in ACCEPTED_RANGES:
+        return "false"
+    least, most = ACCEPTED_RANGES[field]
+    return f"{field} NOT BETWEEN {least} AND {most}"
+
+
 def validate(requests: DataFrame) -> DataFrame:
     """Add the typed payload fields of ``body``, and ``errors``, the rules that it breaks.
 
     A field can be ``missing``, of the wrong ``type`` or out of ``range``. A body that is no JSON
     object has the single error ``malformed``. Unknown members are dropped.
     """
-    members = F.col("_members")
-    typed = _with_members(requests, _CHECKED_FIELDS).withColumns(
-        {name: as_type(members[name], data_type) for name, data_type in _CHECKED_FIELDS.items()}
-    )
-    checks = [_error(name, _error_kind(name, members[name])) for name in _CHECKED_FIELDS]
-    errors = F.when(members.isNull(), F.array(_error("body", F.lit("malformed")))).otherwise(
-        F.filter(F.array(*checks), lambda check: check["error_kind"].isNotNull())
-    )
+    values = [f"{as_type(f'_members.{name}', kind)} AS {name}" for name, kind in _CHECKED_FIELDS.items()]
+    typed = _with_members(requests, _CHECKED_FIELDS).selectExpr("*", *values)
+    of_fields = ", ".join(map(_field_errors, _CHECKED_FIELDS))
+    errors = F.expr(f"if(_members IS NULL, {_error('body', 'malformed')}, concat({of_fields}))")
     return typed.withColumn("errors", once(errors)).drop("_members", "confidence_score")
 
 
@@ -95,26 +99,29 @@ def coerce(requests: DataFrame) -> DataFrame:
 
     A measurement that is no number becomes 0, and text that is no JSON string becomes null.
     """
-    members = F.col("_members")
-    fields = {
-        name: coerced_to_double(members[name]) if name in MEASUREMENTS else as_type(members[name], kind)
-        for name, kind in SAMPLE_FIELDS.items()
-    }
-    objects = _with_members(requests, SAMPLE_FIELDS).where(members.isNotNull())
-    return objects.withColumns(fields).drop("_members")
+    values = [f"{_coerced(name)} AS {name}" for name in SAMPLE_FIELDS]
+    objects = _with_members(requests, SAMPLE_FIELDS).where(F.isnotnull("_members"))
+    return objects.selectExpr("*", *values).drop("_members")
 
 
 def _with_members(requests: DataFrame, fields: dict[str, str]) -> DataFrame:
     return requests.withColumn("_members", once(object_members("body", fields)))
 
 
-def _error_kind(name: str, member: Column) -> Column:
-    if_absent = "missing" if name in SAMPLE_FIELDS else None
-    kind = F.when(is_absent(member), if_absent).when(F.isnull(name), "type")
-    if name in ACCEPTED_RANGES:
-        kind = kind.when(~F.col(name).between(*ACCEPTED_RANGES[name]), "range")
-    return kind
+def _coerced(name: str) -> str:
+    member = f"_members.{name}"
+    return coerced_to_double(member) if name in MEASUREMENTS else as_type(member, "string")
+
+
+def _field_errors(name: str) -> str:
+    """An array with the error of a field whose typed value is in the column of its name, if any."""
+    cases = {
+        is_absent(f"_members.{name}"): _error(name, "missing") if name in SAMPLE_FIELDS else "array()",
+        f"{name} IS NULL": _error(name, "type"),
+        out_of_range(name): _error(name, "range"),
+    }
+    return first_case(cases, otherwise="array()")
 
 
-def _error(field_name: str, kind: Column) -> Column:
-    return F.struct(F.lit(field_name).alias("field_name"), kind.alias("error_kind"))
+def _error(field_name: str, kind: str) -> str:
+    return f"array(named_struct('field_name', '{field_name}', 'error_kind', '{kind}'))"

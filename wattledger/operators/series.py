@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import once, or_default
 from wattledger.functions.times import step_number, step_start
-from wattledger.operators.ordered import Ordering, Previous
+from wattledger.operators.ordered import SLICE, Ordering, Previous
 from wattledger.session import materialize
 from wattledger.settings import Forecasting
 from wattledger.sources.tables import of_known_devices
@@ -51,7 +51,8 @@ def step_means(samples: DataFrame, keys: Sequence[str] = (), step_minutes: int =
 
 def fleet_series(samples: DataFrame, step_minutes: int = 1) -> DataFrame:
     """The one series of all samples together."""
-    by_block = Ordering([], ["step"], slice_number=F.floor(F.col("step") / BLOCK_STEPS))
+    block = F.floor(F.col("step") / BLOCK_STEPS)
+    by_block = Ordering([], ["step"], lambda rows: rows.withColumn(SLICE, block))
     return _with_gaps(materialize(step_means(samples, [], step_minutes)), by_block)
 
 

@@ -6,8 +6,6 @@ the values are counted first and the counts summed up in order, which splits lik
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,10 +38,9 @@ def threshold_history(now: str | datetime) -> TimeRange:
 
 
 def watt_counts(samples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """How often (``weight``) each system power (``watts``) occurs for each key."""
+    """Each system power reading as ``watts`` that occur with a ``weight`` of 1."""
     watts = F.col("system_power_watt")
-    grouped = samples.where(watts.isNotNull()).groupBy(*keys, watts.alias("watts"))
-    return grouped.agg(F.count("*").alias("weight"))
+    return samples.where(watts.isNotNull()).select(*keys, watts.alias("watts"), F.lit(1).alias("weight"))
 
 
 def add_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -58,15 +55,15 @@ def percentiles(counts: DataFrame, ordering: Ordering) -> DataFrame:
     return _interpolate(ranked, ordering.keys)
 
 
-def thresholds_by(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The thresholds of each key that has watt counts."""
-    counts = materialize(counts)
-    return percentiles(counts, Ordering.balanced(counts, keys, ["watts"]))
-
-
 def overall_thresholds(counts: DataFrame) -> Thresholds:
-    """The thresholds of watt counts without keys."""
-    return Thresholds(*with_defaults(thresholds_by(counts, [])).select(*FRACTIONS).first())
+    """The thresholds of all watt counts together.
+
+    A histogram by whole watts shows in which bins the percentiles lie, so that only the values in
+    those bins are shuffled and ranked. There are at most four such bins.
+    """
+    binned = counts.withColumn("bin", F.floor("watts"))
+    members = binned.join(F.broadcast(_wanted_bins(binned, [])), "bin")
+    return Thresholds(*with_defaults(_within_bins(members, [])).select(*FRACTIONS).first())
 
 
 def fleet_thresholds(samples: DataFrame) -> Thresholds:
@@ -76,8 +73,9 @@ def fleet_thresholds(samples: DataFrame) -> Thresholds:
 
 def device_thresholds(samples: DataFrame) -> DataFrame:
     """The thresholds of each device that has power readings among the samples."""
-    counts = watt_counts(samples.where(F.isnotnull("device_id")), ["device_id"])
-    return thresholds_by(counts, ["device_id"])
+    keys = ["device_id"]
+    counts = materialize(add_counts(watt_counts(samples.dropna(subset=keys), keys), keys))
+    return percentiles(counts, Ordering.balanced(counts, keys, ["watts"]))
 
 
 def with_defaults(rows: DataFrame) -> DataFrame:
@@ -89,28 +87,15 @@ def with_defaults(rows: DataFrame) -> DataFrame:
 def rolling_thresholds(samples: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """The exact thresholds at the end of each date, over that date and the days before it.
 
-    Every sample counts for many dates. So that samples need not be copied for each, a histogram by
-    whole watts first shows in which few bins a date's percentiles lie, and only those are ranked.
+    Every sample counts for many dates. Only the daily histograms are copied for each of them, and
+    the samples in the few bins where a date's percentiles lie. The calendar bounds those bins.
     """
-    weight = F.col("weight")
-    counts = materialize(watt_counts(samples, ["event_date"]).withColumn("bin", F.floor("watts")))
-    daily_bins = counts.groupBy("event_date", "bin").agg(F.sum(weight).alias("weight"))
-    bins = _in_windows(daily_bins, days).groupBy("threshold_date", "bin").agg(F.sum(weight).alias("weight"))
-    wanted = (
-        Ordering(["threshold_date"], ["bin"])
-        .with_columns(bins, {"up_to": RunningSum(weight), "total": Total(weight)})
-        .where(_holds_any_percentile())
-        .select("threshold_date", "bin", "total", (F.col("up_to") - weight).alias("below"))
-    )
+    binned = watt_counts(samples, ["event_date"]).withColumn("bin", F.floor("watts"))
+    daily = materialize(binned.groupBy("event_date", "bin").agg(F.sum("weight").alias("weight")))
     window_dates = F.explode(F.sequence(F.date_sub("threshold_date", days - 1), "threshold_date"))
-    members = counts.join(wanted.withColumn("event_date", window_dates), ["event_date", "bin"])
-    values = materialize(add_counts(members, wanted.columns))
-    ranked = (
-        Ordering.balanced(values, ["threshold_date", "bin"], ["watts"])
-        .with_columns(values, {"in_bin": RunningSum(weight)})
-        .withColumn("up_to", F.col("below") + F.col("in_bin"))
-    )
-    return _on_every_date(_interpolate(ranked, ["threshold_date"]), counts)
+    wanted = _wanted_bins(_in_windows(daily, days), ["threshold_date"])
+    members = binned.join(F.broadcast(wanted.withColumn("event_date", window_dates)), ["event_date", "bin"])
+    return _on_every_date(_within_bins(members, ["threshold_date"]), daily)
 
 
 def approximate_rolling_thresholds(samples: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
@@ -141,28 +126,43 @@ def approximate_rolling_thresholds(samples: DataFrame, days: int = HISTORY_DAYS)
     return _on_every_date(estimates, daily)
 
 
-def _position(fraction: float, total: Column) -> Column:
-    return fraction * (total - 1)
+def _wanted_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bins that hold a key's percentiles, with the count ``below`` each and the ``total``."""
+    weight = F.col("weight")
+    histogram = binned.groupBy(*keys, "bin").agg(F.sum(weight).alias("weight"))
+    return (
+        Ordering(keys, ["bin"])
+        .with_columns(histogram, {"up_to": RunningSum(weight), "total": Total(weight)})
+        .where(_holds_any_percentile())
+        .selectExpr(*keys, "bin", "total", "up_to - weight AS below")
+    )
+
+
+def _within_bins(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The percentiles, from the watt counts in the wanted bins."""
+    values = materialize(add_counts(members, [*keys, "bin", "total", "below"]))
+    ordering = Ordering.balanced(values, [*keys, "bin"], ["watts"])
+    ranked = ordering.with_columns(values, {"in_bin": RunningSum(F.col("weight"))})
+    return _interpolate(ranked.selectExpr("*", "below + in_bin AS up_to"), keys)
 
 
-def _holds(rank: Column) -> Column:
-    """Whether one of a row's ``weight`` values has a given rank, counted from 0."""
-    return (F.col("up_to") - F.col("weight") <= rank) & (rank < F.col("up_to"))
+def _neighbours(fraction: float) -> list[str]:
+    """Whether one of a row's ``weight`` values is the one just below, or just above, a percentile."""
+    return [
+        f"{side}({fraction}D * (total - 1)) BETWEEN up_to - weight AND up_to - 1"
+        for side in ("floor", "ceil")
+    ]
 
 
-def _holds_any_percentile() -> Column:
-    positions = [_position(fraction, F.col("total")) for fraction in FRACTIONS.values()]
-    return reduce(or_, (_holds(side(at)) for at in positions for side in (F.floor, F.ceil)))
+def _holds_any_percentile() -> str:
+    return " OR ".join(test for fraction in FRACTIONS.values() for test in _neighbours(fraction))
 
 
 def _interpolate(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     def percentile(fraction: float) -> Column:
-        lower, upper = (
-            F.max(F.when(_holds(side(_position(fraction, F.col("total")))), F.col("watts")))
-            for side in (F.floor, F.ceil)
-        )
-        position = _position(fraction, F.max("total"))
-        return lower + (upper - lower) * (position - F.floor(position))
+        lower, upper = (f"max(watts) FILTER (WHERE {test})" for test in _neighbours(fraction))
+        position = f"{fraction}D * (max(total) - 1)"
+        return F.expr(f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))")
 
     return (
         ranked.where(_holds_any_percentile())

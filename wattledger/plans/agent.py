@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.power import idle_cpu_watts
+from wattledger.functions.power import estimated_cpu_watts
 from wattledger.operators.emissions import energy_per_usage_pattern
 from wattledger.operators.gates import GATED_READINGS, gate_changes, gate_collection
 from wattledger.operators.polls import (
@@ -34,7 +34,7 @@ def gpu_power_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpu_power_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each poll's idle and actual CPU watts from processor name, cores and load."""
     readings = with_readings(read_table(spark, data_dir, "agent_polls"))
-    with_idle = readings.withColumn("base_watt", idle_cpu_watts("cpu_model", "cpu_count"))
+    with_idle = readings.withColumn("base_watt", estimated_cpu_watts("cpu_model", "cpu_count", F.lit(0)))
     return distinct_polls(with_idle, "base_watt", "cpu_power_watt")
 
 

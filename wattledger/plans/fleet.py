@@ -75,7 +75,8 @@ def device_fingerprint_history(
     """Give each device's latest fingerprints and ratings as the JSON list that its page shows."""
     rated = rate_samples(_samples(spark, data_dir, devices), policy=policy)
     histories = fingerprint_histories(rated, count, time_zone)
-    return histories.withColumn("fingerprint_history", F.to_json("fingerprint_history"))
+    as_json = F.to_json("fingerprint_history", {"ignoreNullFields": "false"})
+    return histories.withColumn("fingerprint_history", as_json)
 
 
 def high_risk_latest(

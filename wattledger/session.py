@@ -11,6 +11,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python line of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a join's hot partitions even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, these timestamps have statistics, so scans can skip by time.

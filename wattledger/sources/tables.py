@@ -21,12 +21,13 @@ _BEYOND_ANY_OFFSET = timedelta(days=1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema, without the column of folders by day."""
     versioned = VersionedTable(spark, f"{data_dir}/{name}")
     if versioned.exists():
         return versioned.read().select(*TABLES[name])
     file_format = _file_format(spark, data_dir, name)
-    return spark.read.load(table_path(data_dir, name, file_format), file_format, ddl(TABLES[name]))
+    rows = spark.read.load(table_path(data_dir, name, file_format), file_format, ddl(TABLES[name]))
+    return rows.drop("event_date")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

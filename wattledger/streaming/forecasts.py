@@ -10,10 +10,10 @@ from wattledger.operators.forecasts import OUTPUT_ORDER, as_forecasts, baselines
 from wattledger.operators.kpi import with_point_errors
 from wattledger.operators.lookback import add_step_totals, changed_windows, step_totals
 from wattledger.operators.thresholds import (
+    FRACTIONS,
     HISTORY_DAYS,
     Thresholds,
     add_counts,
-    overall_thresholds,
     watt_counts,
     with_defaults,
 )
@@ -49,13 +49,11 @@ def keep_forecasting(
     """Forecast the fleet's power for every step, and anew for those that late samples bear on.
 
     ``steps`` and ``counts`` are the job's memory: the sums per step from which windows are built,
-    and the watts per date from which the thresholds follow.
+    and each date's watts, to the hundredth as agents report them, from which the thresholds follow.
     """
     add_steps = accumulate(steps, lambda batch: step_totals(batch, settings), add_step_totals)
     add_watts = accumulate(
-        counts,
-        lambda batch: watt_counts(batch, ["event_date"]),
-        lambda rows: add_counts(rows, ["event_date"]),
+        counts, lambda batch: _daily_watt_counts(watt_counts(batch, ["event_date"])), _daily_watt_counts
     )
 
     def forecast(batch: DataFrame, batch_id: int) -> None:
@@ -130,7 +128,13 @@ def match_errors(
     return errors.select(*FORECAST_ERROR).writeStream.format("parquet").option("path", path)
 
 
+def _daily_watt_counts(rows: DataFrame) -> DataFrame:
+    return add_counts(rows.withColumn("watts", F.round("watts", 2)), ["event_date"])
+
+
 def _recent_thresholds(counts: DataFrame) -> Thresholds:
+    """The accepted range has 150,001 values to the hundredth, which one aggregate can hold."""
     newest = counts.agg(F.max("event_date")).scalar()
     recent = counts.where(F.col("event_date") > F.date_sub(newest, HISTORY_DAYS))
-    return overall_thresholds(add_counts(recent))
+    found = recent.agg(F.percentile("watts", list(FRACTIONS.values()), F.col("weight"))).first()[0]
+    return Thresholds(*found or ())

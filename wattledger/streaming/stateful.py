@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattledger.functions.identity import fingerprint
+from wattledger.functions.identity import fingerprint, self_description
 from wattledger.operators.fingerprints import HISTORY_LENGTH, rate_fingerprints
 from wattledger.operators.fleet import latest_per_device
 from wattledger.operators.gates import GATED_READINGS, gate_changes
@@ -72,12 +72,12 @@ def rate_on_arrival(
         rows, ordering = _after_state(unrated, histories)
         rated = materialize(rate_fingerprints(rows, ordering, policy, F.col("was_high")))
         ratings.append_new(rated.where(F.isnotnull("created_at")), "id")
-        was_high = (F.col("risk_level") == "high").alias("was_high")
+        was_high = F.coalesce("was_high", F.col("risk_level") == "high").alias("was_high")
         state = latest_per_device(rated, HISTORY_LENGTH)
         histories.upsert(state.select(*HISTORY_KEY, "timestamp_utc", "id", "fingerprint", was_high), progress)
 
     printed = of_known_devices(samples).select(
-        "device_id", "timestamp_utc", *ARRIVAL_ORDER, fingerprint().alias("fingerprint")
+        "device_id", "timestamp_utc", *ARRIVAL_ORDER, fingerprint(self_description()).alias("fingerprint")
     )
     return printed.writeStream.foreachBatch(once_per_batch(histories, rate))
 
