@@ -98,6 +98,19 @@ def test_too_little_data_trains_nothing_and_writes_nothing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_forecast_jobs_run_before_any_sample_has_arrived(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    (row,) = forecasts.forecast_next_step_job(spark, data_dir).collect()
+    assert row[2:7] == (0, None, 100, 400, "insufficient_data")
+    assert forecasts.device_forecast_next_step(spark, data_dir).count() == 0
+    assert streams.stream_forecast_job(spark, data_dir, feed=Feed(waves=1)).count() == 0
+
+
+def test_a_lone_held_out_pair_is_predicted_by_its_last_value(spark, tmp_path):
+    data_dir = write_tables(tmp_path, telemetry_clean=[sample(1, 0, 50.0), sample(2, 80, 70.0), sample(3, 81)])
+    assert [row[2:] for row in forecasts.device_forecaster_holdout(spark, data_dir).collect()] == [(70, 50, 50)]
+
+
 def test_a_device_with_too_little_data_does_not_stop_the_others(spark, wave_dir, tmp_path):
     result = forecasts.device_forecast_next_step(spark, wave_dir, output_dir=str(tmp_path))
     known, new = rows_of(result, "device_id")

@@ -25,7 +25,7 @@ def content(table):
 
 
 def test_upserts_replace_their_keys_and_are_compacted_in_time(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    table = VersionedTable(spark, str(tmp_path), ["key"], compact_after=3)
     table.upsert(keyed(spark, a=1, b=1))
     first = table.read()
     table.upsert(keyed(spark, b=2, c=2))
@@ -36,17 +36,33 @@ def test_upserts_replace_their_keys_and_are_compacted_in_time(spark, tmp_path):
 
     table.upsert(keyed(spark, a=4))
     assert content(table) == {"a": 4, "b": 2, "c": 3}
-    assert len(table.superseded_versions()) == 3
+    assert len(table.superseded_versions()) == 4
     assert values_of(first, "value", "key") == [1, 1]
 
 
+def test_merges_and_compaction_leave_other_dates_alone(spark, tmp_path):
+    def on(day, **values):
+        return keyed(spark, **values).withColumn("day", F.lit(date(2025, 1, day)))
+
+    def summed(rows):
+        return rows.groupBy("key", "day").agg(F.sum("value").alias("value"))
+
+    table = VersionedTable(spark, str(tmp_path), ["key"], "day", compact_after=2)
+    table.replace(on(1, a=1).union(on(2, b=1, c=1)))
+    table.merge(on(2, b=10), summed)
+    table.merge(on(2, b=100).union(on(3, d=5)), summed)
+    assert content(table) == {"a": 1, "b": 111, "c": 1, "d": 5}
+    folders = {Path(file).parent.name: Path(file).parent.parent.name[-1] for file in table.read().inputFiles()}
+    assert folders == {"day=2025-01-01": "1", "day=2025-01-02": "4", "day=2025-01-03": "4"}
+
+
 def test_a_stopped_write_leaves_the_previous_version_and_its_progress(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["key"])
     table.replace(keyed(spark, a=1), {"up_to": 1})
     failing = keyed(spark, a=2).repartition(2).withColumn("value", F.raise_error("key").cast("bigint"))
     with pytest.raises(PySparkException):
         table.replace(failing, {"up_to": 2})
-    keyed(spark, a=3).write.parquet(str(tmp_path / "v00000003"))
+    keyed(spark, a=3).write.parquet(str(tmp_path / "version=00000003"))
     assert (content(table), table.progress()) == ({"a": 1}, {"up_to": 1})
 
     table.upsert(keyed(spark, b=4))

@@ -8,7 +8,7 @@ from wattledger.operators.registry import audit_log, check_requests, final_entri
 from wattledger.session import materialize
 from wattledger.sources.appended import AppendTable
 from wattledger.sources.files import Folder
-from wattledger.sources.layout import table_path
+from wattledger.sources.layout import read_folders, table_path
 from wattledger.sources.schemas import TABLES
 from wattledger.sources.versioned import VersionedTable, next_version
 
@@ -24,10 +24,8 @@ def merge_requests(
     """
     spark, audit_dir = requests.sparkSession, f"{output_dir}/registry_audit"
     logs = table.progress().get("audit_logs", [])
-    if logs:
-        answered = spark.read.schema("request_id bigint").parquet(*(f"{audit_dir}/{log}" for log in logs))
-        requests = requests.join(answered, "request_id", "left_anti")
-    checked = check_requests(requests)
+    answered = read_folders(spark, audit_dir, logs, {"request_id": "bigint"})
+    checked = check_requests(requests.join(answered, "request_id", "left_anti"))
     refused = TABLES["registry_requests"] | {"reason": "string"}
     quarantine = AppendTable(spark, table_path(output_dir, "registry_quarantine"), refused)
     quarantine.append_new(checked.where(F.isnotnull("reason")), "request_id")

@@ -11,7 +11,7 @@ from wattledger.operators.cleaning import clean_values, flag_anomalies, missing_
 from wattledger.operators.requests import ERRORS_TYPE, triage
 from wattledger.session import materialize
 from wattledger.sources.appended import AppendTable, sample_store
-from wattledger.sources.layout import extent_of, table_path
+from wattledger.sources.layout import Extent, table_path
 from wattledger.sources.schemas import TABLES
 from wattledger.sources.tables import with_time_columns
 
@@ -25,6 +25,7 @@ REFUSED_REQUEST = {
     "reason": "string",
     "errors": ERRORS_TYPE,
     "body": "string",
+    "event_date": "date",
 }
 REFUSED_RECORD = {
     "file_id": "bigint",
@@ -48,7 +49,7 @@ class IngestTables:
         return cls(
             sample_store(spark, output_dir, "telemetry_raw"),
             sample_store(spark, output_dir, "telemetry_clean"),
-            AppendTable(spark, table_path(output_dir, "request_quarantine"), REFUSED_REQUEST),
+            AppendTable(spark, table_path(output_dir, "request_quarantine"), REFUSED_REQUEST, "event_date"),
         )
 
 
@@ -62,23 +63,23 @@ def store_requests(
 ) -> None:
     """Put each new request either into the raw table or into quarantine, then clean the raw rows.
 
+    A request's body fixes its date, so only those dates are searched for requests handled before.
     Cleaning comes last and starts from the raw table. If it fails, the raw rows stay, and the next
     run over the same requests cleans them.
     """
     posts = requests.withColumns({"id": F.col("request_id"), "created_at": F.col("received_at")})
-    of_these_posts = extent_of(posts, ["id"])
+    judged = materialize(with_time_columns(triage(posts, registry, key, compatibility_mode)))
+    extent = Extent.of(judged, "event_date", "id")
 
     def ids_in(table: AppendTable, id_column: str) -> DataFrame:
-        return table.read().select(F.col(id_column).alias("id")).where(of_these_posts)
+        return table.read(extent).where(extent.holds(id_column)).select(F.col(id_column).alias("id"))
 
     handled = ids_in(tables.raw, "id").unionByName(ids_in(tables.quarantine, "request_id"))
-    pending = posts.join(handled, "id", "left_anti")
-    judged = materialize(triage(pending, registry, key, compatibility_mode))
-    accepted = F.col("outcome") == "stored"
-    tables.raw.append(with_time_columns(judged.where(accepted)))
-    tables.quarantine.append(judged.where(~accepted))
+    new, accepted = judged.join(handled, "id", "left_anti"), F.col("outcome") == "stored"
+    tables.raw.append(new.where(accepted))
+    tables.quarantine.append(new.where(~accepted))
 
-    stored = tables.raw.read().where(of_these_posts & F.isnotnull("auth_method"))
+    stored = tables.raw.read(extent).where(extent.holds("id") & F.isnotnull("auth_method"))
     uncleaned = stored.join(ids_in(tables.clean, "raw_id"), "id", "left_anti")
     tables.clean.append(_cleaned(uncleaned, detector))
 

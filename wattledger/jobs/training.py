@@ -78,7 +78,10 @@ def train_device_forecaster(
     It works in watts. Scaling by a device's extremes would let held-out values into the training.
     """
     pairs = device_training_pairs(materialize(device_series(samples, settings.step_minutes)), settings)
-    model = fit_linear(pairs, UNSCALED, settings)
+    try:
+        model = fit_linear(pairs, UNSCALED, settings)
+    except NoTrainingData as problem:
+        model = _untrained(problem, settings)
     model.save(samples.sparkSession, model_dir, DEVICE_MODEL, run_date)
     return materialize(model.validate(pairs, ["device_id"]))
 
@@ -111,6 +114,10 @@ def forecaster_for(
         try:
             train(read_power(spark, data_dir), model_dir, run_date, settings)
         except NoTrainingData as problem:
-            logger.warning("forecasts will repeat the last value: %s", problem)
-            return Forecaster.repeating_last_value(settings)
+            return _untrained(problem, settings)
     return Forecaster.load(spark, model_dir, name, settings)
+
+
+def _untrained(problem: NoTrainingData, settings: Forecasting) -> Forecaster:
+    logger.warning("forecasts will repeat the last value: %s", problem)
+    return Forecaster.repeating_last_value(settings)

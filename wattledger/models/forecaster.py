@@ -156,4 +156,4 @@ def _summed_products(pairs: DataFrame, window: int) -> np.ndarray:
 
     cells = pairs.mapInArrow(of_partition, "cell bigint, product double")
     summed = cells.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    return summed.sort_by("cell")["product"].to_numpy().reshape(size, size)
+    return np.bincount(summed["cell"], summed["product"], size * size).reshape(size, size)

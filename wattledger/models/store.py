@@ -23,7 +23,7 @@ def save_model(
 
 def newest_model(spark: SparkSession, model_dir: str, name: str) -> DataFrame | None:
     """The rows of the newest version that was saved completely, if there is one."""
-    for version in reversed(Folder(spark, f"{model_dir}/{name}").names("[0-9]*")):
+    for version in Folder(spark, f"{model_dir}/{name}").names("[0-9]*"):
         table = VersionedTable(spark, f"{model_dir}/{name}/{version}")
         if table.exists():
             return table.read()

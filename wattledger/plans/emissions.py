@@ -95,8 +95,8 @@ def period_emissions_refresh(
     ``write_kind`` says what the arrivals since then did to each period.
     """
     path = f"{output_dir or scratch_dir(spark, 'emissions')}/period_totals"
-    table, samples = VersionedTable(spark, path, PERIOD_KEY), read_power(spark, data_dir)
-    boundary = to_instant(new_since)
+    table = VersionedTable(spark, path, PERIOD_KEY, "period_start")
+    samples, boundary = read_power(spark, data_dir), to_instant(new_since)
     refresh_periods(samples, table, boundary, accounting)
     refresh_periods(samples, table, arrived_before and to_instant(arrived_before), accounting)
     return table.read().select(

@@ -6,17 +6,17 @@ A job that needs a model loads the newest from ``model_dir``. Without that folde
 from datetime import datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.energy import stored_load_level
 from wattledger.functions.times import floor_instant, to_instant
+from wattledger.jobs.forecasts import store_device_forecasts, store_fleet_forecasts
 from wattledger.jobs.training import forecaster_for, train_device_forecaster, train_fleet_forecaster
 from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, Forecaster, fit_recurrent
 from wattledger.models.lstm import LstmTraining
 from wattledger.models.store import save_model
 from wattledger.operators.forecasts import (
-    DEVICE_FORECAST_KEY,
     FLEET_FORECAST_KEY,
     as_forecasts,
     data_status,
@@ -119,7 +119,8 @@ def forecast_next_step_job(
     thresholds = fleet_thresholds(read_power(spark, data_dir, threshold_history(now)))
     windows = last_windows(series, [], settings.window).withColumns(thresholds.columns())
     forecast = _predict_next(windows, model, now, settings)
-    _store(forecast, data_dir, output_dir, "emission_forecast", FLEET_FORECAST_KEY)
+    output_dir = output_dir or scratch_dir(spark, "forecasts")
+    store_fleet_forecasts(forecast.where("status = 'ok'"), data_dir, output_dir)
     return forecast.select("timestamp_to", "timestamp_from", "points", "last_power_w", *_OUTCOME)
 
 
@@ -138,7 +139,8 @@ def device_forecast_next_step(
     thresholds = device_thresholds(read_power(spark, data_dir, threshold_history(now)))
     windows = last_windows(series, ["device_id"], settings.window).join(thresholds, "device_id", "left")
     forecasts = _predict_next(with_defaults(windows), model, now, settings)
-    _store(forecasts, data_dir, output_dir, "device_forecast", DEVICE_FORECAST_KEY)
+    output_dir = output_dir or scratch_dir(spark, "forecasts")
+    store_device_forecasts(forecasts.where("status = 'ok'"), to_instant(now), data_dir, output_dir)
     return forecasts.select("device_id", "timestamp_to", "points", *_OUTCOME)
 
 
@@ -198,21 +200,10 @@ def _predict_next(
     windows: DataFrame, model: Forecaster, now: datetime | str, settings: Forecasting
 ) -> DataFrame:
     step_end = floor_instant(now, settings.step_minutes) + timedelta(minutes=settings.step_minutes)
-    added: dict[str, Column] = {
+    added = {
         "timestamp_to": F.lit(step_end),
         "model_version": F.lit(settings.model_version),
         "status": data_status(),
         "predicted_power_w": model.predict(),
     }
     return materialize(as_forecasts(windows.withColumns(added), settings).drop("inputs"))
-
-
-def _store(
-    forecasts: DataFrame, data_dir: str, output_dir: str | None, name: str, keys: tuple[str, ...]
-) -> None:
-    """Upsert the forecasts that could be made into a table that starts as a copy of the input's."""
-    spark, made = forecasts.sparkSession, forecasts.where(F.col("status") == "ok")
-    if not made.isEmpty():
-        table = VersionedTable(spark, f"{output_dir or scratch_dir(spark, 'forecasts')}/{name}", keys)
-        table.start_from(read_table(spark, data_dir, name))
-        table.upsert(made)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.times import to_instant
+from wattledger.jobs.forecasts import device_forecast_table
 from wattledger.jobs.samples import IngestTables
 from wattledger.jobs.training import detector_for, forecaster_for
 from wattledger.models.forecaster import FLEET_MODEL
 from wattledger.models.isolation_forest import IsolationForest
-from wattledger.operators.forecasts import DEVICE_FORECAST_KEY, FLEET_FORECAST_KEY, OUTPUT_ORDER
+from wattledger.operators.forecasts import DEVICE_FORECAST_KEY, FLEET_FORECAST_KEY
 from wattledger.operators.quota import QUOTA_STANDING, USER_DAY
 from wattledger.plans import example
 from wattledger.session import scratch_dir
@@ -109,7 +110,7 @@ def stream_quota_daily(
 ) -> DataFrame:
     """Keep every user's energy for the local day, and their alert level, current."""
     job = _Job(spark, data_dir, output_dir, feed, "quota_daily")
-    table = job.versioned("quota_daily", USER_DAY)
+    table = job.versioned("quota_daily", USER_DAY, "local_date")
     settings = read_table(spark, data_dir, "quota_settings")
     job.run(["telemetry_raw"], totals.track_quota, settings, table, time_zone, default_quota)
     return table.read().select(*USER_DAY, "sample_count", *QUOTA_STANDING)
@@ -120,7 +121,7 @@ def stream_minute_power(
 ) -> DataFrame:
     """Maintain each device's mean and peak power per minute from the cleaned samples."""
     job = _Job(spark, data_dir, output_dir, feed, "minute_power")
-    table = job.versioned("minute_power", totals.DEVICE_MINUTE)
+    table = job.versioned("minute_power", totals.DEVICE_MINUTE, "event_date")
     job.run(["telemetry_clean"], totals.track_minutes, table)
     return table.read().select("device_id", "minute_start", "sample_count", "mean_power_w", "peak_power_w")
 
@@ -195,9 +196,7 @@ def stream_device_forecast_upsert(
 ) -> DataFrame:
     """Merge arriving per-device predictions into the stored forecasts; the latest produced wins."""
     job = _Job(spark, data_dir, output_dir, feed, "device_forecast")
-    table = job.versioned("device_forecast", DEVICE_FORECAST_KEY)
-    no_output = {name: F.lit(None).cast(TABLES["forecast_outputs"][name]) for name in OUTPUT_ORDER}
-    table.start_from(read_table(spark, data_dir, "device_forecast").withColumns(no_output))
+    table = device_forecast_table(spark, data_dir, job.output_dir)
     job.run(["forecast_outputs"], forecasts.merge_device_outputs, table, accounting)
     return table.read().select(
         *DEVICE_FORECAST_KEY,
@@ -237,8 +236,8 @@ class _Job:
     def appended(self, name: str, schema: Schema, date_column: str | None = None) -> AppendTable:
         return AppendTable(self.spark, table_path(self.output_dir, name), schema, date_column)
 
-    def versioned(self, name: str, keys: tuple[str, ...]) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.output_dir}/{name}", keys)
+    def versioned(self, name: str, keys: tuple[str, ...], date_column: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.output_dir}/{name}", keys, date_column)
 
     def state(self, name: str, keys: tuple[str, ...]) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.progress_dir}/{name}", keys)

@@ -1,13 +1,12 @@
 """Plain Parquet tables that only grow, and that a rerun or a retried batch does not double."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.sources.files import Folder
-from wattledger.sources.layout import extent_of, table_path, write_parquet
-from wattledger.sources.schemas import TABLES, TIME_COLUMNS, Schema, ddl
+from wattledger.sources.layout import Extent, conformed, read_folders, table_path, write_parquet
+from wattledger.sources.schemas import TABLES, TIME_COLUMNS, Schema
 
 # What the jobs record about the origin of the samples that they store.
 _ORIGIN_COLUMNS = {
@@ -18,7 +17,7 @@ _ORIGIN_COLUMNS = {
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A folder of Parquet files, optionally one per date, with one writer at a time."""
+    """A folder of Parquet files, optionally with a folder per date, for one writer at a time."""
 
     spark: SparkSession
     path: str
@@ -28,38 +27,34 @@ class AppendTable:
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
 
-    def read(self) -> DataFrame:
-        """The table's rows; none if nothing was written yet."""
-        if not self.exists():
-            return self._conformed(self.spark.range(0).limit(0).drop("id"))
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.path)
+    def read(self, extent: Extent | None = None) -> DataFrame:
+        """The table's rows, or those of an extent's dates; none if nothing was written yet."""
+        root = Folder(self.spark, self.path)
+        wanted = sorted(extent.folders) if extent and self.date_column else ["."]
+        return read_folders(self.spark, self.path, filter(root.has, wanted), self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack are null, and those that the table lacks are dropped."""
         if self.date_column and Folder(self.spark, self.path).count("*.parquet"):
             raise ValueError(f"{self.path} is not laid out by {self.date_column}")
-        write_parquet(self._conformed(rows), self.path, self.date_column, mode="append")
-
-    def lacks(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The rows whose id is not stored. Only their dates and their range of ids are read."""
-        if not self.exists():
-            return rows
-        bounds = [name for name in (id_column, self.date_column) if name in rows.columns]
-        stored = self.read().where(extent_of(rows, bounds))
-        return rows.join(stored.select(id_column), id_column, "left_anti")
+        write_parquet(conformed(rows, self.schema), self.path, self.date_column, mode="append")
 
     def append_new(self, rows: DataFrame, id_column: str) -> None:
         """Add the rows whose id is not stored, which also completes an interrupted write."""
-        self.append(self.lacks(rows, id_column))
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"`{name}`" if name in given else f"CAST(NULL AS {data_type}) AS `{name}`"
-                for name, data_type in self.schema.items()
-            )
-        )
+        if self.exists():
+            extent = Extent.of(rows, self.date_column, id_column)
+            stored = self.read(extent).select(id_column).where(extent.holds(id_column))
+            rows = rows.join(stored, id_column, "left_anti")
+        self.append(rows)
+
+    def append_batch(self, rows: DataFrame, id_column: str, batch_id: int) -> None:
+        """Add a batch of the one stream that fills the table. Only a retry needs to read it."""
+        root, marker = Folder(self.spark, self.path), f"_begun_batches/{batch_id}"
+        if root.has(marker):
+            self.append_new(rows, id_column)
+        else:
+            root.write_text(marker, "")
+            self.append(rows)
 
 
 def sample_store(spark: SparkSession, data_dir: str, name: str) -> AppendTable:

@@ -1,6 +1,7 @@
 """Folders and small marker files, on whichever file system Spark is set up to reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +26,10 @@ class Folder:
         """How many entries match a glob pattern."""
         return len(self._matches(pattern))
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, in ascending order."""
-        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob pattern, greatest first, fetched only as far as they are used."""
+        matches = self._matches(pattern)
+        return (matches[place].getPath().getName() for place in reversed(range(len(matches))))
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))

@@ -1,19 +1,33 @@
-"""How tables lie in folders, and how a reader skips the parts that it does not need."""
+"""How tables lie in folders, and how a reader skips the folders that it does not need."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.sources.schemas import Schema, ddl
+
+_NULL_IN_FOLDER_NAMES = "__HIVE_DEFAULT_PARTITION__"
+
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where a plain table lies, as one file or as a folder of files."""
     return f"{data_dir}/{name}.{file_format}"
 
 
-def write_parquet(
-    rows: DataFrame, path: str, date_column: str | None, mode: str = "errorifexists"
-) -> None:
+def conformed(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Rows with just the columns of a schema; those that they lack are null."""
+    given = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"`{name}`" if name in given else f"CAST(NULL AS {data_type}) AS `{name}`"
+            for name, data_type in schema.items()
+        )
+    )
+
+
+def write_parquet(rows: DataFrame, path: str, date_column: str | None, mode: str = "errorifexists") -> None:
     """Write rows, in folders by date if asked. A quiet day gets one file and a busy day many."""
     if date_column:
         rows.hint("rebalance", date_column).write.parquet(path, mode, partitionBy=date_column)
@@ -21,25 +35,31 @@ def write_parquet(
         rows.write.parquet(path, mode)
 
 
-def extent_of(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """A filter that skips the folders and row groups of a table in which none of the rows can be.
+def read_folders(spark: SparkSession, path: str, folders: Iterable[str], schema: Schema) -> DataFrame:
+    """Read some ``column=value`` folders of a table, without listing the others."""
+    paths = [f"{path}/{folder}" for folder in folders]
+    if not paths:
+        return conformed(spark.range(0).limit(0).drop("id"), schema)
+    return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*paths)
 
-    It lists the values of date columns, whose number the calendar bounds, and gives a range for
-    the others, which must not be null.
-    """
-    dates = {name for name, data_type in rows.dtypes if data_type == "date"}
-    extent = rows.agg(
-        *(
-            F.collect_set(F.struct(name)) if name in dates else F.struct(F.min(name), F.max(name))
-            for name in columns
-        )
-    ).first()
-    inside = F.lit(True)
-    for name, values in zip(columns, extent, strict=True):
-        if name in dates:
-            days = {day for (day,) in values}
-            listed = F.col(name).isin(sorted(days - {None}))
-            inside &= listed | F.col(name).isNull() if None in days else listed
-        else:
-            inside &= F.col(name).between(*map(F.lit, values))
-    return inside
+
+@dataclass(frozen=True)
+class Extent:
+    """Where in a table some rows can be: in which date folders, and in what range of ids."""
+
+    folders: frozenset[str]
+    lowest_id: int | None
+    highest_id: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, date_column: str | None, id_column: str | None = None) -> "Extent":
+        """Measure rows. The calendar bounds the number of their dates."""
+        folder = f"'{date_column}=' || coalesce(string({date_column}), '{_NULL_IN_FOLDER_NAMES}')"
+        ids = F.col(id_column) if id_column else F.lit(None).cast("bigint")
+        folders = F.collect_set(F.expr(folder)) if date_column else F.array()
+        names, lowest, highest = rows.agg(folders, F.min(ids), F.max(ids)).first()
+        return cls(frozenset(names), lowest, highest)
+
+    def holds(self, id_column: str) -> Column:
+        """A filter by which Parquet skips the row groups that have none of the ids."""
+        return F.col(id_column).between(F.lit(self.lowest_id), F.lit(self.highest_id))

@@ -1,13 +1,13 @@
 """Tables whose rows change, kept as numbered Parquet folders.
 
-A version is either a full snapshot or the new values of some keys. It counts from the moment its
-commit file exists, so a stopped write leaves the previous version readable and is never seen.
+Every write goes into a new folder and ends with a small commit file, which lists the folders that
+now make up the table. Readers follow the newest commit, so a stopped write is never seen.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence, Set
+from dataclasses import asdict, dataclass, field, replace
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,26 +15,42 @@ from pyspark.sql import functions as F
 
 from wattledger.session import materialize
 from wattledger.sources.files import Folder
-from wattledger.sources.layout import extent_of, write_parquet
-from wattledger.sources.schemas import ddl
+from wattledger.sources.layout import Extent, read_folders, write_parquet
+
+Progress = Mapping[str, Any]
 
 _COMMIT_FILE = "_commit.json"
-_VERSIONS = "v" + "[0-9]" * 8
 
 
 def next_version(folder: Folder) -> str:
     """The name for a new version. The number of a write that was stopped is not used again."""
-    taken = folder.names(_VERSIONS)
-    return f"v{int(taken[-1][1:]) + 1 if taken else 1:08d}"
+    last = next(folder.names("version=*"), "version=0")
+    return f"version={int(last.removeprefix('version=')) + 1:08d}"
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """A table's content: the ``base`` folders, overlaid by the newest row of each key in ``changes``."""
+
+    schema: dict[str, str]
+    keys: Sequence[str]
+    base: list[str]
+    changes: list[str] = field(default_factory=list)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+    def within(self, date_folders: Set[str]) -> "_Commit":
+        base = [folder for folder in self.base if basename(folder) in date_folders]
+        changes = [folder for folder in self.changes if basename(folder) in date_folders]
+        return replace(self, base=base, changes=changes)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table with atomic writes, for one writer at a time.
 
-    Upserts need non-null ``keys``. They write only the changed rows, until ``compact_after`` of
-    them have piled up and the next one writes a snapshot. Each write can record the writer's
-    ``progress``, which becomes visible together with the rows.
+    An upsert writes only the changed rows, and every ``compact_after`` upserts these are folded into
+    the dates that they belong to. It needs non-null ``keys`` that determine the ``date_column``.
+    Each write can record the writer's ``progress``, which becomes visible together with the rows.
     """
 
     spark: SparkSession
@@ -44,103 +60,97 @@ class VersionedTable:
     compact_after: int = 48
 
     def exists(self) -> bool:
-        return bool(self._current_commits())
+        return self._last_commit() is not None
 
     def progress(self) -> dict[str, Any]:
-        """What the newest write recorded; empty for a table that does not exist."""
-        commits = self._current_commits()
-        return commits[-1]["progress"] if commits else {}
+        """What the writes so far have recorded."""
+        commit = self._last_commit()
+        return commit.progress if commit else {}
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not disturb the returned DataFrame."""
-        commits = self._current_commits()
-        if not commits:
+        commit = self._last_commit()
+        if commit is None:
             raise FileNotFoundError(f"{self.path} has no committed version")
-        snapshot, *changes = (
-            self.spark.read.schema(ddl(commit["schema"]))
-            .parquet(f"{self.path}/{commit['version']}")
-            .select(*commit["schema"])
-            for commit in commits
-        )
-        keys = commits[-1]["keys"]
-        return _overlaid(snapshot, _newest(changes, keys), keys) if changes else snapshot
-
-    def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+        return self._rows(commit)
+
+    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make the rows the table's whole content."""
-        self._commit(rows, progress, is_snapshot=True)
+        version, written = self._write(rows)
+        self._publish(version, _Commit(dict(rows.dtypes), self.keys, written), progress)
 
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its first content, unless it has one."""
         if not self.exists():
             self.replace(rows)
 
-    def upsert(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+    def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Insert rows, one per key, in place of the stored rows of their keys."""
-        commits = self._current_commits()
-        if not commits:
+        commit = self._last_commit()
+        if commit is None:
             self.replace(rows, progress)
-        elif len(commits) > self.compact_after:
-            self.replace(_overlaid(self.read(), materialize(rows), self.keys), progress)
-        else:
-            self._commit(rows.select(*commits[0]["schema"]), progress, is_snapshot=False)
+            return
+        version, written = self._write(rows.select(*commit.schema))
+        commit = replace(commit, keys=self.keys, changes=commit.changes + written)
+        self._publish(version, commit, progress)
+        if len(_versions_of(commit.changes)) >= self.compact_after:
+            self._compact(commit)
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        progress: Mapping[str, Any] | None = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress | None = None
     ) -> None:
         """Upsert what ``combine`` makes of the rows together with the stored rows of their keys."""
-        if self.exists():
-            rows, stored = materialize(rows), self.read()
-            dates = [name for name, kind in rows.dtypes if kind == "date" and name in self.keys]
-            if dates:
-                stored = stored.where(extent_of(rows, dates))
-            touched = stored.join(rows.select(*self.keys), list(self.keys), "left_semi")
+        if commit := self._last_commit():
+            rows = materialize(rows)
+            if self.date_column:
+                commit = commit.within(Extent.of(rows, self.date_column).folders)
+            touched = self._rows(commit).join(rows.select(*self.keys), list(self.keys), "left_semi")
             rows = touched.select(*rows.columns).unionByName(rows)
         self.upsert(combine(rows), progress)
 
     def superseded_versions(self) -> list[str]:
         """The folders that new readers no longer open, for the owner's retention policy."""
-        commits = self._current_commits()
-        names = Folder(self.spark, self.path).names(_VERSIONS) if commits else []
-        return [f"{self.path}/{name}" for name in names if name < commits[0]["version"]]
-
-    def _commit(
-        self, rows: DataFrame, progress: Mapping[str, Any] | None, is_snapshot: bool
-    ) -> None:
-        folder = Folder(self.spark, self.path)
-        version = next_version(folder)
-        commit = {
-            "version": version,
-            "is_snapshot": is_snapshot,
-            "keys": list(self.keys),
-            "schema": dict(rows.dtypes),
-            "progress": self.progress() | dict(progress or {}),
-        }
+        commit = self._last_commit()
+        in_use = _versions_of(commit.base + commit.changes) if commit else set()
+        names, newest = Folder(self.spark, self.path).names("version=*"), max(in_use, default="")
+        return [f"{self.path}/{name}" for name in names if name < newest and name not in in_use]
+
+    def _rows(self, commit: _Commit) -> DataFrame:
+        schema, keys = commit.schema | {"version": "int"}, list(commit.keys)
+        rows = read_folders(self.spark, self.path, commit.base, schema)
+        if commit.changes:
+            changes = read_folders(self.spark, self.path, commit.changes, schema)
+            recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("version")))
+            newest = changes.withColumn("version", recency).where(F.col("version") == 1)
+            rows = rows.join(changes.select(*keys), keys, "left_anti").unionByName(newest)
+        return rows.select(*commit.schema)
+
+    def _compact(self, commit: _Commit) -> None:
+        stale = commit.within(set(map(basename, commit.changes))) if self.date_column else commit
+        untouched = [folder for folder in commit.base if folder not in stale.base]
+        version, written = self._write(self._rows(stale))
+        self._publish(version, replace(commit, base=untouched + written, changes=[]))
+
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write a new version; returns its name and its folders of files."""
+        version = next_version(Folder(self.spark, self.path))
         write_parquet(rows, f"{self.path}/{version}", self.date_column)
-        folder.write_text(f"{version}/{_COMMIT_FILE}", json.dumps(commit))
-
-    def _current_commits(self) -> list[dict[str, Any]]:
-        """The newest snapshot and the changes after it, oldest first."""
-        folder, commits = Folder(self.spark, self.path), []
-        for version in reversed(folder.names(_VERSIONS)):
-            if folder.has(f"{version}/{_COMMIT_FILE}"):
-                commits.insert(0, json.loads(folder.read_text(f"{version}/{_COMMIT_FILE}")))
-                if commits[0]["is_snapshot"]:
-                    break
-        return commits
-
-
-def _newest(changes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    if len(changes) == 1:
-        return changes[0]
-    numbered = [rows.withColumn("_change", F.lit(place)) for place, rows in enumerate(changes)]
-    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_change")))
-    ranked = reduce(DataFrame.unionByName, numbered).withColumn("_change", recency)
-    return ranked.where(F.col("_change") == 1).drop("_change")
-
-
-def _overlaid(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = rows.join(changes.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(changes).select(*rows.columns)
+        if not self.date_column:
+            return version, [version]
+        dates = Folder(self.spark, f"{self.path}/{version}").names(f"{self.date_column}=*")
+        return version, [f"{version}/{name}" for name in dates]
+
+    def _publish(self, version: str, commit: _Commit, progress: Progress | None = None) -> None:
+        commit = replace(commit, progress=self.progress() | dict(progress or {}))
+        Folder(self.spark, self.path).write_text(f"{version}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
+
+    def _last_commit(self) -> _Commit | None:
+        root = Folder(self.spark, self.path)
+        for version in root.names("version=*"):
+            if root.has(f"{version}/{_COMMIT_FILE}"):
+                return _Commit(**json.loads(root.read_text(f"{version}/{_COMMIT_FILE}")))
+        return None
+
+
+def _versions_of(folders: Sequence[str]) -> set[str]:
+    return {folder.split("/")[0] for folder in folders}

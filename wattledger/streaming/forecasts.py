@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.times import floor_to_step, step_start
+from wattledger.jobs.forecasts import as_stored_device_forecasts
 from wattledger.models.forecaster import Forecaster
-from wattledger.operators.forecasts import OUTPUT_ORDER, as_forecasts, baselines, latest_outputs
+from wattledger.operators.forecasts import as_forecasts, baselines, latest_outputs
 from wattledger.operators.kpi import with_point_errors
 from wattledger.operators.lookback import add_step_totals, changed_windows, step_totals
 from wattledger.operators.thresholds import (
@@ -19,7 +20,7 @@ from wattledger.operators.thresholds import (
 )
 from wattledger.session import materialize
 from wattledger.settings import Accounting, Forecasting
-from wattledger.sources.schemas import FORECAST_COLUMNS, TABLES
+from wattledger.sources.schemas import FORECAST_COLUMNS
 from wattledger.sources.tables import with_time_columns
 from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming.progress import accumulate
@@ -83,8 +84,7 @@ def merge_device_outputs(
 ) -> DataStreamWriter:
     """Upsert devices' predictions, the most recently produced winning in any order of arrival.
 
-    The table has the columns of ``device_forecast``, with ``produced_at`` and ``output_id``. The
-    strategies follow each device's ``thresholds``, or else the default ones.
+    The strategies follow each device's ``thresholds``, or else the default ones.
     """
 
     def latest(rows: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def merge_device_outputs(
             bounded = latest(batch).withColumns(Thresholds().columns())
         else:
             bounded = with_defaults(latest(batch).join(thresholds, "device_id", "left"))
-        return as_forecasts(bounded, accounting).select(*TABLES["device_forecast"], *OUTPUT_ORDER)
+        return as_stored_device_forecasts(as_forecasts(bounded, accounting))
 
     usable = outputs.dropna(subset=["device_id", "predicted_power_w"])
     return usable.writeStream.foreachBatch(accumulate(table, winners, latest))

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.times import class_period, local_date
 from wattledger.jobs.samples import IngestTables, store_requests
-from wattledger.models.isolation_forest import IsolationForest, with_all_features
+from wattledger.models.isolation_forest import FEATURES, IsolationForest, with_all_features
 from wattledger.operators.cleaning import SAMPLE_IDENTITY, flag_anomalies
 from wattledger.session import materialize, spread
 from wattledger.settings import LOCAL_TIME_ZONE
 from wattledger.sources.appended import AppendTable
-from wattledger.sources.layout import extent_of
+from wattledger.sources.layout import Extent
 from wattledger.sources.tables import with_time_columns
 
 ARRIVAL_ORDER = ("created_at", "id")
@@ -83,7 +83,7 @@ def drop_repeats(samples: DataFrame, table: AppendTable) -> DataStreamWriter:
         place = F.row_number().over(Window.partitionBy("_sample").orderBy(*ARRIVAL_ORDER))
         firsts = batch.withColumn("_sample", identity).withColumn("_place", place).where("_place = 1")
         if table.exists():
-            stored = table.read().where(extent_of(batch, ["event_date"]))
+            stored = table.read(Extent.of(batch, "event_date"))
             firsts = firsts.join(stored.select(identity.alias("_sample")), "_sample", "left_anti")
         table.append(firsts)
 
@@ -96,9 +96,9 @@ def raise_alerts(
     """Append every sample that has all features with its score, and the unusual ones as alerts."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        scored = materialize(batch)
-        scores.append_new(scored, "id")
-        alerts.append_new(scored.where("is_anomaly"), "id")
+        scored = materialize(flag_anomalies(spread(batch), detector))
+        scores.append_batch(scored, "id", batch_id)
+        alerts.append_batch(scored.where("is_anomaly"), "id", batch_id)
 
-    flagged = flag_anomalies(with_all_features(samples), detector)
-    return flagged.select(*ALERT).writeStream.foreachBatch(append)
+    needed = [name for name in samples.columns if name in ALERT or name in FEATURES]
+    return with_all_features(samples).select(*needed).writeStream.foreachBatch(append)

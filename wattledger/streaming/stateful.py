@@ -48,7 +48,7 @@ def forward_changes(
         rows, ordering = _after_state(batch.withColumn("skipped_since", F.lit(0)), baselines)
         judged = materialize(gate_changes(rows, ordering, "id", threshold, F.col("skipped_since")))
         kept, arrival = F.col("kept"), F.struct(*ARRIVAL_ORDER)
-        forwarded.append_new(judged.where(kept & F.isnotnull("created_at")), "id")
+        forwarded.append_batch(judged.where(kept & F.isnotnull("created_at")), "id", **progress)
         skipped = F.when(kept, 0).otherwise(F.col("skipped_before") + 1)
         state = judged.groupBy("device_id").agg(
             F.max_by(F.struct("id", *GATED_READINGS), F.when(kept, arrival)).alias("baseline"),
@@ -71,7 +71,7 @@ def rate_on_arrival(
         unrated = batch.withColumn("was_high", F.lit(None).cast("boolean"))
         rows, ordering = _after_state(unrated, histories)
         rated = materialize(rate_fingerprints(rows, ordering, policy, F.col("was_high")))
-        ratings.append_new(rated.where(F.isnotnull("created_at")), "id")
+        ratings.append_batch(rated.where(F.isnotnull("created_at")), "id", **progress)
         was_high = F.coalesce("was_high", F.col("risk_level") == "high").alias("was_high")
         state = latest_per_device(rated, HISTORY_LENGTH)
         histories.upsert(state.select(*HISTORY_KEY, "timestamp_utc", "id", "fingerprint", was_high), progress)

@@ -11,7 +11,7 @@ from wattledger.sources.tables import of_known_devices, with_time_columns
 from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming.progress import accumulate
 
-DEVICE_MINUTE = ("device_id", "event_date", "minute_start")
+DEVICE_MINUTE = ("device_id", "minute_start")
 
 
 def track_quota(
@@ -59,7 +59,7 @@ def track_minutes(samples: DataFrame, table: VersionedTable) -> DataStreamWriter
     )
 
     def add(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DEVICE_MINUTE).agg(
+        return rows.groupBy(*DEVICE_MINUTE, "event_date").agg(
             F.sum("sample_count").alias("sample_count"),
             F.sum("total_watts").alias("total_watts"),
             (F.sum("total_watts") / F.sum("sample_count")).alias("mean_power_w"),
