@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_fleet import odd_tables
-from tests.support import spark_conf, write_tables
-from wattledger.operators.ordered import SLICE_ROWS_CONF
+from tests.support import TINY_SLICES, spark_conf, write_tables
 from wattledger.session import build_session
 
 
@@ -18,6 +17,8 @@ def spark() -> SparkSession:
     session = build_session(
         "local[4]",
         {
+            "spark.driver.memory": "4g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
@@ -44,6 +45,5 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
-    """Treat keys of a few rows as hot, and let their slices straddle Arrow batches."""
-    with spark_conf(spark, {SLICE_ROWS_CONF: 16, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+    with spark_conf(spark, TINY_SLICES):
         yield

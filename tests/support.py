@@ -13,10 +13,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.operators.ordered import SLICE_ROWS_CONF
 from wattledger.sources.schemas import TABLES
 
 START = datetime(2025, 4, 8, tzinfo=UTC)
 
+# Treats keys of a few rows as hot, and lets their slices straddle Arrow batches.
+TINY_SLICES = {SLICE_ROWS_CONF: 16, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),

@@ -11,7 +11,7 @@ from tests.odd_fleet import AWKWARD_TEXTS, backup_file, csv_text, payload, post
 from tests.support import assert_same_rows, read_rows, readable_time, run_sql, values_of, write_tables
 from wattledger.operators.backups import backup_records
 from wattledger.plans import emissions, ingest, ingest_sql
-from wattledger.sources.schemas import ACCEPTED_RANGES, AGENT_NAMES, MEASUREMENTS, PAYLOAD_FIELDS, SAMPLE_FIELDS
+from wattledger.sources.schemas import ACCEPTED_RANGES, AGENT_NAMES, MEASUREMENTS, SAMPLE_FIELDS
 from wattledger.sources.tables import read_table
 
 

@@ -153,7 +153,7 @@ def test_the_stream_ends_with_the_forecast_of_every_minute(spark, odd_dir, tmp_p
     slopes = np.random.default_rng(0).dirichlet(np.ones(settings.window))
     model = Forecaster("linear", [*slopes, 0.0], 0.0, 1.0, settings.window, 1)
     model.save(spark, str(tmp_path), FLEET_MODEL, at(0).date())
-    result = streams.stream_forecast_job(spark, data_dir, model_dir=str(tmp_path), settings=settings, feed=Feed(waves=3))
+    result = streams.stream_forecast_job(spark, data_dir, model_dir=str(tmp_path), settings=settings)
     expected = [
         {
             "timestamp_to": minute,
@@ -173,7 +173,8 @@ def test_the_lstm_gradient_matches_finite_differences():
     network, inputs, targets = lstm.Network(weights), random.random((5, 6)), random.random(5)
     gradient = network.loss_and_gradient(inputs, targets)[1]
     for place, nudge in enumerate(1e-6 * np.eye(len(weights))):
-        higher, lower = (lstm.Network(weights + change).loss_and_gradient(inputs, targets)[0] for change in (nudge, -nudge))
+        higher, _ = lstm.Network(weights + nudge).loss_and_gradient(inputs, targets)
+        lower, _ = lstm.Network(weights - nudge).loss_and_gradient(inputs, targets)
         assert gradient[place] == pytest.approx((higher - lower) / 2e-6, abs=1e-7)
 
 

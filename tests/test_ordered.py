@@ -77,6 +77,16 @@ def test_a_hot_key_is_cut_evenly_even_if_its_clock_is_stuck(spark):
     assert {row[SLICE] for row in slices if row["key"] != -1} == {0}
 
 
+def test_the_many_cuts_of_a_large_cluster_can_be_planned(spark):
+    rows = spark.range(200_000).selectExpr("id", "'hot' AS key")
+    with spark_conf(spark, {SLICE_ROWS_CONF: 8, "spark.sql.shuffle.partitions": 1024}):
+        ordering = Ordering.balanced(rows, ["key"], ["id"])
+    counted = ordering.with_columns(ordering.mark(rows), {"place": RunningSum(F.lit(1))})
+    last_slice, wrong = counted.agg(F.max(SLICE), F.count_if(F.col("place") != F.col("id") + 1)).first()
+    assert last_slice in (16_383, 16_384)  # the last of the 16,384 cuts may fall on the last row
+    assert wrong == 0
+
+
 def test_without_a_hot_key_the_plan_is_one_plain_window(spark):
     rows = spark.range(1000).selectExpr("id", "id % 10 AS key")
     summed = Ordering.balanced(rows, ["key"], ["id"]).with_columns(rows, {"sum": RunningSum(F.col("id"))})

@@ -1,10 +1,11 @@
 """Every plan whose result SQL can state gives what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import TINY_SLICES, assert_same_rows, run_sql
 from wattledger.cli import PLANS
 
 STATEMENTS = {
@@ -14,14 +15,37 @@ STATEMENTS = {
 }
 
 
+def in_background(spark, data_dir):
+    """Run the plans a few at a time, as one alone leaves most cores idle on so little data."""
+
+    def run(name):
+        return PLANS[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in STATEMENTS}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def example_results(spark, small_dir):
+    yield from in_background(spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir):
+    session = spark.newSession()
+    for name, value in TINY_SLICES.items():
+        session.conf.set(name, value)
+    yield from in_background(session, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_example_fleet(spark, small_dir, name):
-    assert_same_rows(PLANS[name](spark, small_dir), run_sql(small_dir, STATEMENTS[name]))
+def test_on_the_example_fleet(example_results, small_dir, name):
+    assert_same_rows(example_results[name].result(), run_sql(small_dir, STATEMENTS[name]))
 
 
-@pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_hot_keys_cut(spark, odd_dir, name):
+def test_on_odd_rows_with_hot_keys_cut(odd_results, odd_dir, name):
     expected = run_sql(odd_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(PLANS[name](spark, odd_dir), expected)
+    assert_same_rows(odd_results[name].result(), expected)

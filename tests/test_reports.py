@@ -81,7 +81,7 @@ def test_dates_without_history_have_the_default_thresholds(spark, tmp_path, plan
 
 
 def test_series_follow_the_step_and_the_window(spark, tmp_path):
-    rows = [sample(n, minutes, watts) for n, (minutes, watts) in enumerate([(1, 10.0), (4, 30.0), (16, 60.0), (20, 40.0)])]
+    rows = [sample(1, 1, 10.0), sample(2, 4, 30.0), sample(3, 16, 60.0), sample(4, 20, 40.0)]
     data_dir, settings = write_tables(tmp_path, telemetry_clean=rows), Forecasting(step_minutes=5, window=2)
     filled = series.fleet_power_series(spark, data_dir, settings=settings)
     assert values_of(filled, "power_w", "minute_start") == [20, 20, 20, 60, 40]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import ColumnOrName, column, let, or_default
+from wattledger.functions.columns import ColumnOrName, column, or_default
 from wattledger.settings import RiskPolicy
 
 # The fields that a fingerprint covers, in the order in which they are hashed.

@@ -20,7 +20,7 @@ FLEET_MODEL, DEVICE_MODEL = "fleet_forecaster", "device_forecaster"
 UNSCALED = Scale(0.0, 1.0)
 MOST_OVERSHOOT_W = 100.0  # how far a prediction may lie outside the range of its window
 
-_RIDGE_PENALTY = 1e-4
+_TYPICAL_SLOPE = 0.1  # the prior spread of a linear weight, which sets the ridge penalty
 
 
 @dataclass(frozen=True)
@@ -107,13 +107,14 @@ def fit_linear(pairs: DataFrame, scale: Scale, settings: Forecasting) -> Forecas
     """Fit an autoregression to the training pairs by least squares, in one pass over them.
 
     It learns the change from the last value, from each earlier input's distance to that value. So
-    the slight ridge penalty, which keeps flat series solvable, draws it towards repeating it.
+    the ridge penalty, which matters only while there are few pairs, draws it towards repeating it.
     """
     products = _summed_products(_training_part(pairs), settings.window)
     gram, moments = products[:-1, :-1], products[:-1, -1]
-    _require_pairs(gram[-1, -1], settings)
-    penalty = _RIDGE_PENALTY * (np.diag(gram) + _RIDGE_PENALTY)
-    *earlier, level, intercept = np.linalg.solve(gram + np.diag(penalty), moments).tolist()
+    count, squared_changes = gram[-1, -1], products[-1, -1]
+    _require_pairs(count, settings)
+    penalty = np.diag([squared_changes / count / _TYPICAL_SLOPE**2] * settings.window + [0.0])
+    *earlier, level, intercept = np.linalg.lstsq(gram + penalty, moments)[0].tolist()
     weights = [*earlier, 1 + level - sum(earlier), intercept]
     return Forecaster("linear", weights, *scale, settings.window, settings.step_minutes)
 

@@ -6,13 +6,13 @@ consecutive slices, and the window runs within each slice. What a slice must kno
 is hot, the plan is the plain window. The cuts decide the speed, never the result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import or_default
+from wattledger.functions.columns import let, or_default
 
 SLICE = "_slice"
 SLICE_ROWS_CONF = "spark.wattledger.sliceRows"  # slices are, on average, no shorter than this
@@ -82,14 +82,14 @@ class Total:
 class Ordering:
     """Rows grouped by non-null ``keys`` and sorted, ascending with nulls first, by ``order``.
 
-    ``add_slices`` numbers the slices by those columns alone, never falling along the order. So one
+    ``slice_number`` must be a function of those columns that never falls along the order. So one
     ordering serves every DataFrame that has them, and can be measured on a cheap scan. It cuts the
     keys for which ``is_hot`` holds, or else all; any other key is one slice, number 0.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    add_slices: Callable[[DataFrame], DataFrame] | None = None
+    slice_number: Column | None = None
     is_hot: Column | None = None
 
     @classmethod
@@ -107,17 +107,18 @@ class Ordering:
             return cls(keys, order)
         constant = F.from_json(F.lit(cuts_json), f"array<{cuts.schema.simpleString()}>", _EXACT_JSON)
         is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot_keys)})")
-        return cls(keys, order, _bisection(constant, count, F.when(is_hot, position)), is_hot)
+        number = let(position, lambda place: _count_below(constant, count, place))
+        return cls(keys, order, F.when(is_hot, number).otherwise(0), is_hot)
 
     @property
     def is_cut(self) -> bool:
-        return self.add_slices is not None
+        return self.slice_number is not None
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the slice column, which spares a chain of calculations from finding it anew."""
         if SLICE in rows.columns:
             return rows
-        return self.add_slices(rows) if self.is_cut else rows.withColumn(SLICE, F.lit(0))
+        return rows.withColumn(SLICE, self.slice_number if self.is_cut else F.lit(0))
 
     def hot_part(self, rows: DataFrame) -> DataFrame:
         """The marked rows of the keys that are cut. Spark pushes this filter down to the scan."""
@@ -184,18 +185,14 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return probes.withColumn("_cut", place % _PROBES_PER_SLICE == 0).where("_cut").drop("_cut")
 
 
-def _bisection(cuts: Column, count: int, position: Column) -> Callable[[DataFrame], DataFrame]:
-    """Number slices by how many of the sorted cuts lie before a position; 0 if that is null."""
-    steps = []
-    for power in reversed(range(count.bit_length())):
-        further = F.col(SLICE) + 2**power
-        is_beyond = F.col("_position") > F.try_element_at(cuts, further)
-        steps.append(F.when(is_beyond, further).otherwise(F.col(SLICE)))
+def _count_below(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are less than a value, by bisection.
 
-    def add_slices(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
-        for step in steps:
-            rows = rows.withColumn(SLICE, step)
-        return rows.drop("_position")
+    It must stay one fold: as a chain of columns, the optimizer inlines it to exponential size.
+    """
+    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, count + stride - 1) < value, count + stride).otherwise(count)
 
-    return add_slices
+    return F.aggregate(strides, F.lit(0), advance)
