@@ -73,7 +73,7 @@ def test_stray_quotes_are_read_as_python_reads_them(spark, tmp_path):
 
 
 def test_exported_samples_come_back_unchanged_and_can_be_replayed(spark, tmp_path):
-    texts = [*AWKWARD_TEXTS, '""', "\n", " ", "null", "x" * 40_000] * 20
+    texts = [*AWKWARD_TEXTS, '""', "\n", " ", "null", "nul\0byte", "\ufeffmark", "x" * 40_000] * 20
     # The certificate is made up for the test, and wrong on purpose.
     posts = [
         post(n, payload(cpu_power_watt=n / 7, gpu_model=text, location=text, cpu_count=n))

@@ -140,9 +140,9 @@ def test_risk_levels(check):
 
 def test_power_estimates(check):
     gpus = {"RTX 4090": 250.0, "rtx 3060": 137.5, "MX250 RTX": 15.0, "4090": 42.5, None: 42.5}
-    check(power.estimated_gpu_watts("x", F.lit(50.0)), gpus)
+    check(power.estimated_gpu_watts("x", "50"), gpus)
     cpus = {"Intel Xeon": 93.0, "AMD Threadripper": 85.2, "AMD Ryzen 5": 51.8, "Ryzen 9": 51.0, None: 51.0}
-    check(F.round(power.estimated_cpu_watts("x", F.lit(None), F.lit(100.0)), 6), cpus)
+    check(F.round(power.estimated_cpu_watts("x", "NULL", "100"), 6), cpus)
     check(F.round(power.estimated_system_watts(F.lit(10), F.lit(20), "x"), 6), {1024.0: 76.035})
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, final_plan, spark_conf
-from wattledger.operators.cleaning import missing_from
+from wattledger.operators.keys import missing_from
 from wattledger.operators.kpi import hourly_device_kpis, pair_with_forecasts
 from wattledger.operators.quota import rate_usage
 from wattledger.operators.requests import authenticate

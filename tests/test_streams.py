@@ -1,16 +1,19 @@
 """Streams resume after a crash in mid-batch without losing or doubling anything."""
 
+import json
 from itertools import count
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, run_sql, sample, write_file
+from tests.support import assert_same_rows, at, run_sql, sample, values_of, write_file, write_tables
 from wattledger.plans import streams, streams_sql
 from wattledger.sources.appended import AppendTable
+from wattledger.sources.tables import read_table
 from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming.feed import Feed
+from wattledger.streaming.progress import batch_done, has_batch
 
 
 def crashing_after(owner, method, nth_call):
@@ -60,3 +63,37 @@ def test_a_stream_works_off_the_files_that_arrive_in_a_folder(spark, tmp_path):
     assert newest_after(sample(1, 10, 1.0), sample(2, 20, 2.0)) == [(2, 2)]
     assert newest_after(sample(3, -5000, 3.0)) == [(3, 2)]
     assert newest_after() == [(3, 2)]
+
+
+def test_a_table_that_is_ahead_of_the_checkpoint_is_refused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(1), batch_done(5))
+    assert (has_batch(table, 5), has_batch(table, 6)) == (True, False)
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        has_batch(table, 0)
+
+
+def test_merged_predictions_can_be_judged_by_their_own_device(spark, tmp_path):
+    output = {"produced_at": at(0), "timestamp_to": at(1), "model_version": "v", "predicted_power_w": 50.0}
+    outputs = [output | {"output_id": number, "device_id": str(number)} for number in (1, 2)]
+    data_dir = write_tables(tmp_path / "in", telemetry_clean=[sample(1, 0, 20.0)], forecast_outputs=outputs)
+    lake = str(tmp_path / "lake")
+    streams.stream_device_forecast_upsert(spark, data_dir, output_dir=lake, feed=Feed(waves=1), thresholds_at=at(0))
+    strategies = values_of(read_table(spark, lake, "device_forecast"), "recommended_strategy", "device_id")
+    assert [json.loads(strategy)["load_level"] for strategy in strategies] == ["HIGH", "LOW"]
+
+
+@pytest.mark.parametrize(("max_lateness", "matched"), [(None, [1, 2]), ("1 hour", [1])])
+def test_a_very_late_sample_finds_its_forecast_unless_lateness_is_limited(spark, tmp_path, max_lateness, matched):
+    def forecast(minutes):
+        span = {"timestamp_from": at(minutes - 1), "timestamp_to": at(minutes)}
+        return span | {"device_id": "1", "model_version": "v", "predicted_power_w": 1.0}
+
+    # The first wave brings sample 1 and the first two forecasts, and the second brings the rest.
+    data_dir = write_tables(
+        tmp_path,
+        telemetry_clean=[sample(1, 0), sample(2, -5000, created_at=at(10))],
+        device_forecast=[forecast(-5000), forecast(0), forecast(9000)],
+    )
+    errors = streams.stream_forecast_errors(spark, data_dir, feed=Feed(waves=2), max_lateness=max_lateness)
+    assert values_of(errors, "id", "id") == matched

@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, values_of
-from wattledger.session import CHECKPOINT_DIR, scratch_dir
+from tests.support import frame, rows_of, values_of, write_file
+from wattledger.session import CHECKPOINT_DIR, materialize, scratch_dir
 from wattledger.sources.appended import AppendTable
 from wattledger.sources.tables import read_table
 from wattledger.sources.versioned import VersionedTable
@@ -92,6 +92,14 @@ def test_a_table_can_be_json_lines(spark, tmp_path):
         read_table(spark, str(tmp_path), "telemetry_raw")
 
 
+def test_a_materialized_result_needs_neither_its_input_nor_the_executors_memory(spark, tmp_path):
+    write_file(tmp_path / "rows.parquet", "quota_settings", [{"user_id": "ann"}])
+    kept = materialize(spark.read.parquet(str(tmp_path)))
+    write_file(tmp_path / "rows.parquet", "quota_settings", [])
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert values_of(kept, "user_id", "user_id") == ["ann"]
+
+
 def session_like(master, settings):
     context = Mock(master=master, getCheckpointDir=lambda: None)
     return Mock(sparkContext=context, conf=settings)

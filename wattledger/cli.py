@@ -14,18 +14,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from wattledger.functions.times import to_instant
-from wattledger.plans import (
-    agent,
-    anomalies,
-    emissions,
-    fleet,
-    forecasts,
-    ingest,
-    kpi,
-    registry,
-    series,
-    streams,
-)
+from wattledger.plans import agent, anomalies, emissions, fleet, forecasts, ingest, kpi, registry, series, streams
 from wattledger.session import build_session
 
 Plan = Callable[..., DataFrame]
@@ -37,6 +26,14 @@ PLANS: dict[str, Plan] = {
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# What the options mean that many plans share. A plan's description explains its own.
+_OPTION_HELP = {
+    "output_dir": "where the job keeps its tables; by default a new scratch folder",
+    "model_dir": "the folder of the saved models",
+    "trigger": "replay (the default), available, or an interval such as '60 seconds'",
+    "devices": "the ids of the devices to report on; by default all",
+}
+
 
 def main(command_line: Sequence[str] | None = None) -> None:
     """Run one plan, then show or save its result."""
@@ -88,7 +85,7 @@ def _options_of(plan: Plan) -> Iterator[inspect.Parameter]:
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     """Keys and times never get the example fleet's values, and keys stay out of process lists."""
-    flag, shown = f"--{name.replace('_', '-')}", f"default: {default}"
+    flag, shown = f"--{name.replace('_', '-')}", _OPTION_HELP.get(name, f"default: {default}")
     if name == "key":
         command.add_argument("--key-file", dest=name, type=_read_key, required=True, metavar="FILE")
     elif name == "now":

@@ -1,6 +1,9 @@
-"""Watts: estimates from load, plausibility corrections and usage patterns."""
+"""Watts: estimates from load, plausibility corrections and usage patterns.
 
-from collections.abc import Sequence
+Arguments of type ``str`` are Spark SQL, such as the name of a column.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,17 +62,20 @@ def measured_gpu_watts(tool_answer: str) -> Column:
     return F.expr(padded_number(tool_answer))
 
 
-def estimated_gpu_watts(model: str, usage_percent: ColumnOrName) -> Column:
+def estimated_gpu_watts(model: str, usage_percent: str) -> Column:
     """GPU watts between the model's idle and full draw, in proportion to its usage."""
-    idle, full = _watts_of(model, GPU_WATTS)
-    return idle + or_default(usage_percent) / 100 * (full - idle)
+    load = f"coalesce({usage_percent}, 0) / 100D"
+    return _by_model(model, {words: f"{idle} + {load} * {full - idle}" for words, idle, full in GPU_WATTS})
 
 
-def estimated_cpu_watts(model: str, core_count: ColumnOrName, load_percent: ColumnOrName) -> Column:
+def estimated_cpu_watts(model: str, core_count: str, load_percent: str) -> Column:
     """CPU watts from the processor's family, its number of cores and its load."""
-    idle, idle_per_core, more, more_per_core = _watts_of(model, CPU_WATTS)
-    cores, load = or_default(core_count, DEFAULT_CORE_COUNT), or_default(load_percent) / 100
-    return idle + idle_per_core * cores + load * (more + more_per_core * cores)
+    cores, load = f"coalesce({core_count}, {DEFAULT_CORE_COUNT})", f"coalesce({load_percent}, 0) / 100D"
+    formulas = {
+        words: f"{idle} + {idle_per_core}D * {cores} + {load} * ({more} + {more_per_core}D * {cores})"
+        for words, idle, idle_per_core, more, more_per_core in CPU_WATTS
+    }
+    return _by_model(model, formulas)
 
 
 def estimated_system_watts(cpu: ColumnOrName, gpu: ColumnOrName, memory_mb: ColumnOrName) -> Column:
@@ -95,13 +101,10 @@ def usage_pattern(cpu_watts: ColumnOrName, gpu_usage_percent: ColumnOrName) -> C
     return first_match([(score < bound, name) for name, bound in USAGE_PATTERNS], otherwise="peak")
 
 
-def _watts_of(model: str, table: Sequence[tuple]) -> list[Column]:
-    """The numbers in the first row of a table whose words the name in a column contains."""
-    rows = {
-        " AND ".join(f"contains(lower({model}), '{word}')" for word in words) or "true": (
-            f"array({', '.join(f'{number}D' for number in watts)})"
-        )
-        for words, *watts in table
-    }
-    chosen = F.expr(first_case(rows))
-    return [chosen[place] for place in range(len(table[0]) - 1)]
+def _by_model(model: str, formulas: Mapping[tuple[str, ...], str]) -> Column:
+    """The value of the first formula whose words a model's name all contains."""
+
+    def mentions(words: tuple[str, ...]) -> str:
+        return " AND ".join(f"contains(lower({model}), '{word}')" for word in words) or "true"
+
+    return F.expr(first_case({mentions(words): formula for words, formula in formulas.items()}))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.cleaning import with_serial_ids
+from wattledger.operators.keys import with_serial_ids
 from wattledger.operators.registry import audit_log, check_requests, final_entries, replay
 from wattledger.session import materialize
 from wattledger.sources.appended import AppendTable

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wattledger.models.isolation_forest import IsolationForest
 from wattledger.operators.backups import backup_records, distinct_samples
-from wattledger.operators.cleaning import clean_values, flag_anomalies, missing_from, with_serial_ids
+from wattledger.operators.cleaning import clean_values, flag_anomalies
+from wattledger.operators.keys import missing_from, with_serial_ids
 from wattledger.operators.requests import ERRORS_TYPE, triage
 from wattledger.session import materialize
 from wattledger.sources.appended import AppendTable, sample_store

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.models import isolation_forest
-from wattledger.models.forecaster import (
-    DEVICE_MODEL,
-    FLEET_MODEL,
-    UNSCALED,
-    Forecaster,
-    fit_linear,
-    fit_recurrent,
-)
+from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, UNSCALED, Forecaster, fit_linear, fit_recurrent
 from wattledger.models.isolation_forest import FEATURES, IsolationForest, grow_forest
 from wattledger.models.store import NoTrainingData, save_model
 from wattledger.operators.cleaning import flag_anomalies

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import first_case, once
 from wattledger.functions.numbers import decimal_number, whole_number
 from wattledger.operators.requests import out_of_range
-from wattledger.sources.schemas import (
-    AGENT_NAMES,
-    HARDWARE_FIELDS,
-    MEASUREMENTS,
-    PAYLOAD_FIELDS,
-    SAMPLE_FIELDS,
-)
+from wattledger.sources.schemas import AGENT_NAMES, HARDWARE_FIELDS, MEASUREMENTS, PAYLOAD_FIELDS, SAMPLE_FIELDS
 
 # A quote is special only at the start of a field. One that is never closed runs to the file's end.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'

@@ -1,17 +1,12 @@
-"""The cleaning step between the raw and the cleaned table, and finding what a table lacks."""
-
-from collections.abc import Sequence
+"""The cleaning step between the raw and the cleaned table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import or_default
 from wattledger.models.isolation_forest import IsolationForest
-from wattledger.session import materialize
 from wattledger.sources.schemas import MEASUREMENTS
 
-SAMPLE_IDENTITY = ("device_id", "timestamp_utc")
-
 # The texts that cleaned tables hold.
 GENERIC_GPU = "Generic GPU"
 UNUSUAL_PATTERN = "AI model detected an unusual power consumption pattern."
@@ -19,8 +14,6 @@ SCORING_FAILED = "AI prediction failed."
 
 ANOMALOUS_ABOVE = 0.5
 
-_ROW_NUMBER_BITS = 33  # of a monotonically increasing id; the partition's number is above them
-
 
 def clean_values(samples: DataFrame) -> DataFrame:
     """Give unknown GPUs a common name and missing measurements the value 0."""
@@ -49,25 +42,3 @@ def flag_anomalies(samples: DataFrame, detector: IsolationForest | None) -> Data
             "anomaly_reason": F.when(unusual, UNUSUAL_PATTERN).when(unusual.isNull(), SCORING_FAILED),
         }
     )
-
-
-def missing_from(
-    rows: DataFrame, stored: DataFrame, identity: Sequence[str] = SAMPLE_IDENTITY
-) -> DataFrame:
-    """The rows whose identity no stored row has, where null matches null.
-
-    Stored copies are reduced to one before the shuffle, so that they cannot pile up in a task.
-    """
-    known = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in identity)).distinct()
-    same = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in identity]
-    return rows.join(known, same, "left_anti")
-
-
-def with_serial_ids(rows: DataFrame, first: int, step: int = 1) -> DataFrame:
-    """Give rows a distinct ``id`` from ``first`` on. As in a database sequence, there can be gaps."""
-    rows = materialize(rows)
-    partition = F.spark_partition_id().cast("bigint")
-    sizes = rows.groupBy(partition).count()
-    longest = sizes.agg(F.max("count")).first()[0] or 0
-    place = F.monotonically_increasing_id() - F.shiftleft(partition, _ROW_NUMBER_BITS)
-    return rows.withColumn("id", first + step * (partition * longest + place))

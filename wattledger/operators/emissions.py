@@ -10,10 +10,10 @@ from wattledger.functions.energy import co2_kg, kwh
 from wattledger.functions.identity import mac_of_device
 from wattledger.functions.power import usage_pattern
 from wattledger.functions.times import calendar_periods, class_period, local_date, utc_date
+from wattledger.operators.keys import of_known_devices
 from wattledger.operators.ordered import SLICE, Ordering, RunningSum
 from wattledger.session import materialize
 from wattledger.settings import LOCAL_TIME_ZONE, Accounting
-from wattledger.sources.tables import of_known_devices
 
 PERIOD_KEY = ("device_id", "period_type", "period_start")
 NO_OWNER = "(unregistered)"

@@ -20,11 +20,11 @@ from wattledger.functions.identity import (
     similarity,
 )
 from wattledger.functions.times import parse_instant
+from wattledger.operators.keys import of_known_devices
 from wattledger.operators.ordered import Ordering, Previous
 from wattledger.operators.sequential import Rows, Shortcut, scan
 from wattledger.settings import RiskPolicy
 from wattledger.sources.schemas import HARDWARE_FIELDS
-from wattledger.sources.tables import of_known_devices
 
 HISTORY_LENGTH = 5
 SAMPLE_ORDER = ("timestamp_utc", "id")  # by the text, so unreadable times have a place too

@@ -12,11 +12,11 @@ from wattledger.functions.columns import or_default
 from wattledger.functions.energy import kwh
 from wattledger.functions.times import calendar_periods, local_time_text, parse_date, utc_date
 from wattledger.operators.fingerprints import SAMPLE_ORDER
+from wattledger.operators.keys import of_known_devices
 from wattledger.operators.ordered import Ordering, RunningSum
 from wattledger.operators.registry import active_count
 from wattledger.settings import LOCAL_TIME_ZONE
 from wattledger.sources.schemas import POWER_READINGS
-from wattledger.sources.tables import of_known_devices
 
 DEVICE_ATTRIBUTES = ("user_id", "gpu_model", "os_type", "os_version", "agent_version", "location")
 RISK_LEVELS = ("low", "medium", "high")
@@ -172,8 +172,8 @@ def daily_anomalies(samples: DataFrame) -> DataFrame:
         *day, "ts", "id", "system_power_watt", or_default("is_anomaly", False).alias("flagged")
     )
     # The samples of one episode have the same number of ordinary samples before them.
-    numbered = Ordering.balanced(rows, day, ["ts", "id"]).with_columns(
-        rows, {"ordinary_so_far": RunningSum((~flagged).cast("int"))}
+    numbered = Ordering.balanced(rows, ["device_id"], ["ts", "id"]).with_columns(
+        rows, {"ordinary_so_far": RunningSum((~flagged).cast("int"))}, within=["event_date"]
     )
     # The ordinary samples of a day stay together, as the one group without an episode number.
     groups = numbered.groupBy(*day, F.when(flagged, F.col("ordinary_so_far")).alias("episode")).agg(

@@ -94,7 +94,10 @@ class Ordering:
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
-        """Find the hot keys, and cuts that part them evenly, from a bounded sample of the rows."""
+        """Find the hot keys, and cuts that part them evenly, from a bounded sample of the rows.
+
+        An order of several columns must end in an id that breaks all ties.
+        """
         position = F.struct(*keys, *order)
         key_hash = "xxhash64({})".format(", ".join(["0", *(f"`{key}`" for key in keys)]))
         cuts = _sample_cuts(rows, keys, order)
@@ -172,7 +175,8 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     slice_rows = int(conf.get(SLICE_ROWS_CONF, str(_DEFAULT_SLICE_ROWS)))
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     most_cuts = min(_MOST_CUTS, _SLICES_PER_SHUFFLE_PARTITION * partitions)
-    draw = hash_fraction(*keys, *order)
+    # Drawing by a tie-breaking id alone lets Spark drop rows before it computes their other columns.
+    draw = hash_fraction(order[-1]) if len(order) > 1 else hash_fraction(*keys, *order)
     probes = (
         rows.select(*keys, *order)
         .where(draw < _PROBES_PER_SLICE / slice_rows)

@@ -29,8 +29,8 @@ def charges(samples: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
 def running_usage(samples: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """Each timed sample with its user's ``daily_usage_kwh`` so far, across all devices."""
     charged = charges(samples, time_zone).select("id", "device_id", "ts", *USER_DAY, "energy_kwh")
-    ordering = Ordering.balanced(charged, USER_DAY, ["ts", "id"])
-    return ordering.with_columns(charged, {"daily_usage_kwh": RunningSum(F.col("energy_kwh"))})
+    ordering = Ordering.balanced(charged, ["user_id"], ["ts", "id"])
+    return ordering.with_columns(charged, {"daily_usage_kwh": RunningSum(F.col("energy_kwh"))}, ["local_date"])
 
 
 def rate_usage(usage: DataFrame, settings: DataFrame, default: Quota = Quota()) -> DataFrame:

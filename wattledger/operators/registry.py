@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import or_default
 from wattledger.functions.identity import mac_of_device, normalize_mac, scrambled_mac_of_device
+from wattledger.operators.keys import of_known_devices
 from wattledger.operators.ordered import Ordering, Previous
 from wattledger.operators.requests import is_signed
-from wattledger.sources.tables import of_known_devices
 
 _CALL_ORDER = ("requested_at", "request_id")
 _SETS_THE_ENTRY = ("stored", "inserted", "reactivated")

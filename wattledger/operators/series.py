@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import once, or_default
 from wattledger.functions.times import step_number, step_start
+from wattledger.operators.keys import of_known_devices
 from wattledger.operators.ordered import Ordering, Previous
 from wattledger.session import materialize
 from wattledger.settings import Forecasting
-from wattledger.sources.tables import of_known_devices
 
 BLOCK_STEPS = 1440  # long series are worked on in blocks of this many steps
 

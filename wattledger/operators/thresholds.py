@@ -55,22 +55,17 @@ def percentiles(counts: DataFrame, ordering: Ordering) -> DataFrame:
     return _interpolate(ranked, ordering.keys)
 
 
-def overall_thresholds(counts: DataFrame) -> Thresholds:
-    """The thresholds of all watt counts together.
+def fleet_thresholds(samples: DataFrame) -> Thresholds:
+    """The thresholds of all the samples together.
 
     A histogram by whole watts shows in which bins the percentiles lie, so that only the values in
-    those bins are shuffled and ranked. There are at most four such bins.
+    those bins are shuffled and ranked. The accepted range has 1,501 bins, of which four can be wanted.
     """
-    binned = counts.withColumn("bin", F.floor("watts"))
+    binned = watt_counts(samples).withColumn("bin", F.floor("watts"))
     members = binned.join(F.broadcast(_wanted_bins(binned, [])), "bin")
     return Thresholds(*with_defaults(_within_bins(members, [])).select(*FRACTIONS).first())
 
 
-def fleet_thresholds(samples: DataFrame) -> Thresholds:
-    """The thresholds of all the samples together."""
-    return overall_thresholds(watt_counts(samples))
-
-
 def device_thresholds(samples: DataFrame) -> DataFrame:
     """The thresholds of each device that has power readings among the samples."""
     keys = ["device_id"]

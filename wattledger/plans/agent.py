@@ -34,7 +34,7 @@ def gpu_power_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def cpu_power_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each poll's idle and actual CPU watts from processor name, cores and load."""
     readings = with_readings(read_table(spark, data_dir, "agent_polls"))
-    with_idle = readings.withColumn("base_watt", estimated_cpu_watts("cpu_model", "cpu_count", F.lit(0)))
+    with_idle = readings.withColumn("base_watt", estimated_cpu_watts("cpu_model", "cpu_count", load_percent="0"))
     return distinct_polls(with_idle, "base_watt", "cpu_power_watt")
 
 

@@ -26,12 +26,7 @@ from wattledger.operators.forecasts import (
     with_advice,
 )
 from wattledger.operators.series import device_series, fleet_series, fleet_training_pairs, last_windows
-from wattledger.operators.thresholds import (
-    device_thresholds,
-    fleet_thresholds,
-    threshold_history,
-    with_defaults,
-)
+from wattledger.operators.thresholds import device_thresholds, fleet_thresholds, threshold_history, with_defaults
 from wattledger.plans import example
 from wattledger.session import materialize, scratch_dir
 from wattledger.settings import Accounting, Forecasting

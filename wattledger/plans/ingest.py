@@ -16,13 +16,7 @@ from wattledger.models.isolation_forest import IsolationForest
 from wattledger.operators.backups import agent_name, backup_records
 from wattledger.operators.cleaning import clean_values
 from wattledger.operators.fleet import daily_store_summary
-from wattledger.operators.requests import (
-    authenticate,
-    coerce,
-    has_wrong_certificate,
-    valid_samples,
-    validate,
-)
+from wattledger.operators.requests import authenticate, coerce, has_wrong_certificate, valid_samples, validate
 from wattledger.plans import example
 from wattledger.session import scratch_dir, spread
 from wattledger.sources.appended import AppendTable, sample_store

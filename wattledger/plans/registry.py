@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.identity import certificate
 from wattledger.jobs.registry import merge_requests
-from wattledger.operators.registry import (
-    audit_log,
-    check_requests,
-    look_up,
-    replay,
-    touch_last_seen,
-    whitelist_status,
-)
+from wattledger.operators.registry import audit_log, check_requests, look_up, replay, touch_last_seen, whitelist_status
 from wattledger.plans import example
 from wattledger.session import materialize, scratch_dir
 from wattledger.sources.tables import read_table

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.times import step_start
 from wattledger.operators.forecasts import backtest, baseline_forecasts
+from wattledger.operators.keys import of_known_devices
 from wattledger.operators.series import (
     device_scales,
     device_series,
@@ -26,7 +27,7 @@ from wattledger.operators.thresholds import (
 from wattledger.plans import example
 from wattledger.session import materialize, scratch_dir
 from wattledger.settings import Forecasting
-from wattledger.sources.tables import of_known_devices, read_lookback, read_power, read_table
+from wattledger.sources.tables import read_lookback, read_power, read_table
 from wattledger.sources.versioned import VersionedTable
 
 

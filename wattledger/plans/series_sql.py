@@ -1,13 +1,6 @@
 """The results of the series and threshold plans in DuckDB's SQL."""
 
-from wattledger.plans.common_sql import (
-    DEVICE_POWER,
-    ERROR_SCORES,
-    LAST_30_DAYS,
-    LOOKBACK,
-    PERCENTILES,
-    POWER,
-)
+from wattledger.plans.common_sql import DEVICE_POWER, ERROR_SCORES, LAST_30_DAYS, LOOKBACK, PERCENTILES, POWER
 
 _DEVICES = "(SELECT DISTINCT device_id FROM telemetry_clean WHERE device_id IS NOT NULL)"
 _FLEET_AS_ONE_DEVICE = f"(SELECT * REPLACE ('fleet' AS device_id) FROM {POWER})"

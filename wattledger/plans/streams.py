@@ -3,7 +3,7 @@
 Run again with the same ``output_dir``, a job resumes from its checkpoint there.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,25 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wattledger.functions.identity import FINGERPRINT_FIELDS
 from wattledger.functions.times import to_instant
 from wattledger.jobs.forecasts import device_forecast_table
 from wattledger.jobs.samples import IngestTables
 from wattledger.jobs.training import detector_for, forecaster_for
 from wattledger.models.forecaster import FLEET_MODEL
-from wattledger.models.isolation_forest import IsolationForest
+from wattledger.models.isolation_forest import FEATURES, IsolationForest
 from wattledger.operators.forecasts import DEVICE_FORECAST_KEY, FLEET_FORECAST_KEY
+from wattledger.operators.polls import POLL_POSITION
 from wattledger.operators.quota import QUOTA_STANDING, USER_DAY
+from wattledger.operators.thresholds import device_thresholds, threshold_history
 from wattledger.plans import example
-from wattledger.session import scratch_dir
+from wattledger.session import materialize, scratch_dir
 from wattledger.settings import CHANGE_THRESHOLD, LOCAL_TIME_ZONE, Accounting, Forecasting, Quota, RiskPolicy
 from wattledger.sources.appended import AppendTable
 from wattledger.sources.layout import table_path
 from wattledger.sources.schemas import SAMPLE_FIELDS, TABLES, TIME_COLUMNS, Schema
-from wattledger.sources.tables import read_table
+from wattledger.sources.tables import read_power, read_table
 from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming import forecasts, samples, stateful, totals
 from wattledger.streaming.feed import Feed
 
+_POWER_SAMPLE = ("id", "device_id", "timestamp_utc", "system_power_watt")
+
 
 def stream_ingest_job(
     spark: SparkSession,
@@ -46,7 +51,7 @@ def stream_ingest_job(
     tables = IngestTables.at(spark, job.output_dir)
     registry = partial(read_table, spark, data_dir, "device_registry")
     detector = IsolationForest.load(spark, model_dir)
-    job.run(["ingest_requests"], samples.ingest, registry, tables, key, compatibility_mode, detector)
+    job.run({"ingest_requests": ["*"]}, samples.ingest, registry, tables, key, compatibility_mode, detector)
     return tables.clean.read().select(
         F.col("raw_id").alias("request_id"), "auth_method", *SAMPLE_FIELDS, "is_anomaly", "anomaly_reason"
     )
@@ -63,7 +68,7 @@ def stream_class_gate(
     """Pass on, as polls arrive, those taken during class periods, each once."""
     job = _Job(spark, data_dir, output_dir, feed, "class_gate")
     table = job.appended("class_polls", samples.CLASS_POLL, "local_date")
-    job.run(["agent_polls"], samples.pass_class_polls, table, time_zone)
+    job.run({"agent_polls": POLL_POSITION}, samples.pass_class_polls, table, time_zone)
     return table.read().select("poll_id", "device_id", "polled_at", "local_date", "period_no")
 
 
@@ -79,7 +84,7 @@ def stream_change_gate(
     job = _Job(spark, data_dir, output_dir, feed, "change_gate")
     table = job.appended("forwarded_samples", stateful.FORWARDED_SAMPLE)
     baselines = job.state("baselines", stateful.BASELINE_KEY)
-    job.run(["telemetry_raw"], stateful.forward_changes, table, baselines, change_threshold)
+    job.run({"telemetry_raw": ["*"]}, stateful.forward_changes, table, baselines, change_threshold)
     return table.read().select("id", "device_id", "skipped_before")
 
 
@@ -95,7 +100,8 @@ def stream_fingerprint_risk(
     job = _Job(spark, data_dir, output_dir, feed, "fingerprint_risk")
     table = job.appended("risk_ratings", stateful.RATING)
     histories = job.state("histories", stateful.HISTORY_KEY)
-    job.run(["telemetry_raw"], stateful.rate_on_arrival, table, histories, policy)
+    columns = ["id", "device_id", "timestamp_utc", "created_at", *FINGERPRINT_FIELDS]
+    job.run({"telemetry_raw": columns}, stateful.rate_on_arrival, table, histories, policy)
     return table.read()
 
 
@@ -112,7 +118,8 @@ def stream_quota_daily(
     job = _Job(spark, data_dir, output_dir, feed, "quota_daily")
     table = job.versioned("quota_daily", USER_DAY, "local_date")
     settings = read_table(spark, data_dir, "quota_settings")
-    job.run(["telemetry_raw"], totals.track_quota, settings, table, time_zone, default_quota)
+    columns = ["user_id", "timestamp_utc", "system_power_watt"]
+    job.run({"telemetry_raw": columns}, totals.track_quota, settings, table, time_zone, default_quota)
     return table.read().select(*USER_DAY, "sample_count", *QUOTA_STANDING)
 
 
@@ -122,7 +129,7 @@ def stream_minute_power(
     """Maintain each device's mean and peak power per minute from the cleaned samples."""
     job = _Job(spark, data_dir, output_dir, feed, "minute_power")
     table = job.versioned("minute_power", totals.DEVICE_MINUTE, "event_date")
-    job.run(["telemetry_clean"], totals.track_minutes, table)
+    job.run({"telemetry_clean": _POWER_SAMPLE}, totals.track_minutes, table)
     return table.read().select("device_id", "minute_start", "sample_count", "mean_power_w", "peak_power_w")
 
 
@@ -132,7 +139,7 @@ def stream_sample_dedup(
     """Drop the samples that agents sent more than once, keeping the first to arrive."""
     job = _Job(spark, data_dir, output_dir, feed, "sample_dedup")
     table = job.appended("distinct_samples", TABLES["telemetry_raw"] | TIME_COLUMNS, "event_date")
-    job.run(["telemetry_raw"], samples.drop_repeats, table)
+    job.run({"telemetry_raw": ["*"]}, samples.drop_repeats, table)
     return table.read().select("id", "device_id", "timestamp_utc", "system_power_watt", "created_at")
 
 
@@ -142,7 +149,7 @@ def stream_device_latest(
     """Keep a live table of every device's newest reading and sample count."""
     job = _Job(spark, data_dir, output_dir, feed, "device_latest")
     table = job.versioned("device_latest", ("device_id",))
-    job.run(["telemetry_raw"], totals.track_devices, table)
+    job.run({"telemetry_raw": [*_POWER_SAMPLE, "user_id", "location", "agent_version"]}, totals.track_devices, table)
     return table.read()
 
 
@@ -160,7 +167,8 @@ def stream_anomaly_flags(
     detector = detector_for(spark, data_dir, model_dir, to_instant(now).date())
     scores = job.appended("anomaly_scores", samples.SCORED_SAMPLE)
     alerts = job.appended("anomaly_alerts", samples.ALERT)
-    job.run(["telemetry_raw"], samples.raise_alerts, detector, scores, alerts)
+    columns = ["id", "device_id", "timestamp_utc", "user_id", "location", *FEATURES]
+    job.run({"telemetry_raw": columns}, samples.raise_alerts, detector, scores, alerts)
     return scores.read()
 
 
@@ -180,7 +188,7 @@ def stream_forecast_job(
     table = job.versioned("streamed_forecast", FLEET_FORECAST_KEY)
     steps = job.state("steps", forecasts.STEP_KEY)
     counts = job.state("watt_counts", forecasts.WATT_COUNT_KEY)
-    job.run(["telemetry_clean"], forecasts.keep_forecasting, model, table, steps, counts, settings)
+    job.run({"telemetry_clean": _POWER_SAMPLE}, forecasts.keep_forecasting, model, table, steps, counts, settings)
     return table.read().select(
         "timestamp_to", "last_power_w", "window_mean_w", "predicted_power_w", "predicted_co2_kg", "load_level"
     )
@@ -192,12 +200,19 @@ def stream_device_forecast_upsert(
     *,
     output_dir: str | None = None,
     feed: Feed = Feed(),
+    thresholds_at: datetime | str | None = None,
     accounting: Accounting = Accounting(),
 ) -> DataFrame:
-    """Merge arriving per-device predictions into the stored forecasts; the latest produced wins."""
+    """Merge arriving per-device predictions into the stored forecasts; the latest produced wins.
+
+    Strategies follow the default thresholds, or each device's own as of ``thresholds_at``.
+    """
     job = _Job(spark, data_dir, output_dir, feed, "device_forecast")
     table = device_forecast_table(spark, data_dir, job.output_dir)
-    job.run(["forecast_outputs"], forecasts.merge_device_outputs, table, accounting)
+    thresholds = None
+    if thresholds_at:
+        thresholds = materialize(device_thresholds(read_power(spark, data_dir, threshold_history(thresholds_at))))
+    job.run({"forecast_outputs": ["*"]}, forecasts.merge_device_outputs, table, accounting, thresholds)
     return table.read().select(
         *DEVICE_FORECAST_KEY,
         "output_id",
@@ -219,7 +234,8 @@ def stream_forecast_errors(
     """Match arriving samples with arriving device forecasts, and emit each error once."""
     job = _Job(spark, data_dir, output_dir, feed, "forecast_errors")
     table = job.appended("forecast_errors", forecasts.FORECAST_ERROR)
-    job.run(["telemetry_clean", "device_forecast"], forecasts.match_errors, table.path, max_lateness)
+    tables = {"telemetry_clean": _POWER_SAMPLE, "device_forecast": [*DEVICE_FORECAST_KEY, "predicted_power_w"]}
+    job.run(tables, forecasts.match_errors, table.path, max_lateness)
     return table.read()
 
 
@@ -242,8 +258,8 @@ class _Job:
     def state(self, name: str, keys: tuple[str, ...]) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.progress_dir}/{name}", keys)
 
-    def run(self, tables: list[str], stream: Callable[..., DataStreamWriter], *arguments) -> None:
-        """Run a streaming function on one stream per table, followed by further arguments."""
+    def run(self, tables: Mapping[str, Sequence[str]], stream: Callable[..., DataStreamWriter], *arguments) -> None:
+        """Run a streaming function on a stream of some columns of each table, followed by further arguments."""
         self.feed.run(
             self.spark, self.data_dir, tables, self.progress_dir, lambda *rows: stream(*rows, *arguments)
         )

@@ -82,11 +82,6 @@ def read_lookback(
     return read_power(spark, data_dir, span)
 
 
-def of_known_devices(rows: DataFrame) -> DataFrame:
-    """The rows that name their device."""
-    return rows.where(F.col("device_id").isNotNull())
-
-
 def _file_format(spark: SparkSession, data_dir: str, name: str) -> str:
     for file_format in ("parquet", "json"):
         if Folder(spark, table_path(data_dir, name, file_format)).exists():

@@ -4,9 +4,10 @@ Every write goes into a new folder and ends with a small commit file, which list
 now make up the table. Readers follow the newest commit, so a stopped write is never seen.
 """
 
+import dataclasses
 import json
 from collections.abc import Callable, Mapping, Sequence, Set
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from posixpath import basename
 from typing import Any
 
@@ -41,7 +42,7 @@ class _Commit:
     def within(self, date_folders: Set[str]) -> "_Commit":
         base = [folder for folder in self.base if basename(folder) in date_folders]
         changes = [folder for folder in self.changes if basename(folder) in date_folders]
-        return replace(self, base=base, changes=changes)
+        return dataclasses.replace(self, base=base, changes=changes)
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ class VersionedTable:
             self.replace(rows, progress)
             return
         version, written = self._write(rows.select(*commit.schema))
-        commit = replace(commit, keys=self.keys, changes=commit.changes + written)
+        commit = dataclasses.replace(commit, keys=self.keys, changes=commit.changes + written)
         self._publish(version, commit, progress)
         if len(_versions_of(commit.changes)) >= self.compact_after:
             self._compact(commit)
@@ -129,7 +130,7 @@ class VersionedTable:
         stale = commit.within(set(map(basename, commit.changes))) if self.date_column else commit
         untouched = [folder for folder in commit.base if folder not in stale.base]
         version, written = self._write(self._rows(stale))
-        self._publish(version, replace(commit, base=untouched + written, changes=[]))
+        self._publish(version, dataclasses.replace(commit, base=untouched + written, changes=[]))
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         """Write a new version; returns its name and its folders of files."""
@@ -141,8 +142,8 @@ class VersionedTable:
         return version, [f"{version}/{name}" for name in dates]
 
     def _publish(self, version: str, commit: _Commit, progress: Progress | None = None) -> None:
-        commit = replace(commit, progress=self.progress() | dict(progress or {}))
-        Folder(self.spark, self.path).write_text(f"{version}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
+        commit = dataclasses.replace(commit, progress=self.progress() | dict(progress or {}))
+        Folder(self.spark, self.path).write_text(f"{version}/{_COMMIT_FILE}", json.dumps(dataclasses.asdict(commit)))
 
     def _last_commit(self) -> _Commit | None:
         root = Folder(self.spark, self.path)

@@ -1,14 +1,15 @@
 """Running a streaming job on the tables of a data folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wattledger.functions.times import TimeRange, instant_of_micros
 from wattledger.sources.files import Folder
-from wattledger.sources.schemas import TABLES, ddl
 from wattledger.sources.tables import read_table, stream_table
 
 # The column that tells, as well as the table can, when each row arrived.
@@ -35,15 +36,19 @@ class Feed:
     waves: int = 3
     files_per_batch: int = 1000
 
+    def __post_init__(self) -> None:
+        if self.waves < 1:
+            raise ValueError(f"a replay needs at least one wave, got {self.waves}")
+
     def run(
         self,
         spark: SparkSession,
         data_dir: str,
-        tables: Sequence[str],
+        tables: Mapping[str, Sequence[str]],
         progress_dir: str,
         job: Callable[..., DataStreamWriter],
     ) -> None:
-        """Give a job one stream per table. It resumes where ``progress_dir`` says it stopped."""
+        """Give a job a stream of some columns of each table. It resumes from ``progress_dir``."""
 
         def finish(streams: Sequence[DataFrame], **trigger: str | bool) -> None:
             writer = job(*streams).option("checkpointLocation", f"{progress_dir}/checkpoint")
@@ -51,13 +56,16 @@ class Feed:
 
         if self.trigger == "replay":
             replays = [
-                _Replay(read_table(spark, data_dir, name), name, f"{progress_dir}/{name}", self.waves)
-                for name in tables
+                _Replay(read_table(spark, data_dir, name), name, columns, f"{progress_dir}/{name}", self.waves)
+                for name, columns in tables.items()
             ]
             for wave in range(self.waves):
                 finish([replay.deliver(wave) for replay in replays], availableNow=True)
             return
-        streams = [stream_table(spark, data_dir, name, self.files_per_batch) for name in tables]
+        streams = [
+            stream_table(spark, data_dir, name, self.files_per_batch).select(*columns)
+            for name, columns in tables.items()
+        ]
         if self.trigger == "available":
             finish(streams, availableNow=True)
         else:
@@ -65,21 +73,21 @@ class Feed:
 
 
 class _Replay:
-    """Copies a table into an inbox, in waves that cover equal stretches of arrival time."""
+    """Copies some columns of a table into an inbox, in waves that cover equal stretches of arrival time."""
 
-    def __init__(self, rows: DataFrame, name: str, inbox: str, waves: int) -> None:
-        self.rows, self.name, self.inbox = rows, name, Folder(rows.sparkSession, inbox)
-        micros = F.unix_micros(ARRIVAL_TIMES[name])
-        first, last = (value or 0 for value in rows.agg(F.min(micros), F.max(micros)).first())
-        self.bounds = [first + (last + 1 - first) * wave // waves for wave in range(waves + 1)]
+    def __init__(self, rows: DataFrame, name: str, columns: Sequence[str], inbox: str, waves: int) -> None:
+        arrival = F.col(ARRIVAL_TIMES[name])
+        extremes = rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+        first, last = (micros or 0 for micros in extremes)
+        bounds = [instant_of_micros(first + (last + 1 - first) * wave // waves) for wave in range(waves + 1)]
+        self.waves = [rows.where(TimeRange(*span).contains(arrival)).select(*columns) for span in pairwise(bounds)]
+        self.inbox = Folder(rows.sparkSession, inbox)
 
     def deliver(self, wave: int) -> DataFrame:
         """Put a wave into the inbox, whole and only once, and return the inbox as a stream."""
+        rows = self.waves[wave]
         if not self.inbox.has(f"wave-{wave}"):
-            start, end = (F.timestamp_micros(F.lit(bound)) for bound in self.bounds[wave : wave + 2])
-            arrival = F.col(ARRIVAL_TIMES[self.name])
             draft = f"draft-{wave}-{self.inbox.count('draft-*')}"
-            self.rows.where((arrival >= start) & (arrival < end)).write.parquet(f"{self.inbox.path}/{draft}")
+            rows.write.parquet(f"{self.inbox.path}/{draft}")
             self.inbox.publish(draft, f"wave-{wave}")
-        reader = self.rows.sparkSession.readStream.schema(ddl(TABLES[self.name]))
-        return reader.parquet(f"{self.inbox.path}/wave-*")
+        return rows.sparkSession.readStream.schema(rows.schema).parquet(f"{self.inbox.path}/wave-*")

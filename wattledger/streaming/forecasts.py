@@ -10,14 +10,7 @@ from wattledger.models.forecaster import Forecaster
 from wattledger.operators.forecasts import as_forecasts, baselines, latest_outputs
 from wattledger.operators.kpi import with_point_errors
 from wattledger.operators.lookback import add_step_totals, changed_windows, step_totals
-from wattledger.operators.thresholds import (
-    FRACTIONS,
-    HISTORY_DAYS,
-    Thresholds,
-    add_counts,
-    watt_counts,
-    with_defaults,
-)
+from wattledger.operators.thresholds import FRACTIONS, HISTORY_DAYS, Thresholds, add_counts, watt_counts, with_defaults
 from wattledger.session import materialize
 from wattledger.settings import Accounting, Forecasting
 from wattledger.sources.schemas import FORECAST_COLUMNS
@@ -52,15 +45,11 @@ def keep_forecasting(
     ``steps`` and ``counts`` are the job's memory: the sums per step from which windows are built,
     and each date's watts, to the hundredth as agents report them, from which the thresholds follow.
     """
-    add_steps = accumulate(steps, lambda batch: step_totals(batch, settings), add_step_totals)
-    add_watts = accumulate(
-        counts, lambda batch: _daily_watt_counts(watt_counts(batch, ["event_date"])), _daily_watt_counts
-    )
 
     def forecast(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.withColumn("revision", F.lit(batch_id).cast("bigint")))
-        add_steps(batch, batch_id)
-        add_watts(batch, batch_id)
+        accumulate(steps, step_totals(batch, settings), add_step_totals, batch_id)
+        accumulate(counts, _daily_watt_counts(watt_counts(batch, ["event_date"])), _daily_watt_counts, batch_id)
         simple = baselines(settings.window)
         predicted = changed_windows(steps.read(), batch_id, settings).select(
             step_start(F.col("step") + 1, settings.step_minutes).alias("timestamp_to"),
@@ -98,7 +87,7 @@ def merge_device_outputs(
         return as_stored_device_forecasts(as_forecasts(bounded, accounting))
 
     usable = outputs.dropna(subset=["device_id", "predicted_power_w"])
-    return usable.writeStream.foreachBatch(accumulate(table, winners, latest))
+    return usable.writeStream.foreachBatch(lambda batch, batch_id: accumulate(table, winners(batch), latest, batch_id))
 
 
 def match_errors(

@@ -4,32 +4,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wattledger.sources.versioned import VersionedTable
+from wattledger.sources.versioned import Progress, VersionedTable
 
 
-def once_per_batch(
-    table: VersionedTable, apply: Callable[[DataFrame, dict], None]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that skips a batch which the table has taken in already.
+def batch_done(batch_id: int) -> Progress:
+    """What a batch records in the commit that ends it."""
+    return {"batch_id": batch_id}
 
-    ``apply`` gets the batch and the progress to record, and must end by committing to the table.
-    Batch numbers belong to a stream's checkpoint, so the table must stay with that checkpoint.
-    """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        applied = table.progress().get("batch_id", -1)
-        if batch_id < applied:
-            raise RuntimeError(f"{table.path} is at batch {applied}, ahead of this stream's checkpoint")
-        if batch_id > applied:
-            apply(batch, {"batch_id": batch_id})
-
-    return handle
+def has_batch(table: VersionedTable, batch_id: int) -> bool:
+    """Whether a table took a batch in before the stream stopped, so that its retry must be skipped."""
+    last = table.progress().get("batch_id", -1)
+    if last > batch_id:
+        raise RuntimeError(f"{table.path} is at batch {last}, so it belongs to another checkpoint")
+    return last == batch_id
 
 
 def accumulate(
-    table: VersionedTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    add: Callable[[DataFrame], DataFrame],
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that adds each batch's totals, once, to those of a table."""
-    return once_per_batch(table, lambda batch, progress: table.merge(summarize(batch), add, progress))
+    table: VersionedTable, totals: DataFrame, add: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    """Add a batch's totals, once, to those of a table."""
+    if not has_batch(table, batch_id):
+        table.merge(totals, add, batch_done(batch_id))

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.times import class_period, local_date
 from wattledger.jobs.samples import IngestTables, store_requests
-from wattledger.models.isolation_forest import FEATURES, IsolationForest, with_all_features
-from wattledger.operators.cleaning import SAMPLE_IDENTITY, flag_anomalies
+from wattledger.models.isolation_forest import IsolationForest, with_all_features
+from wattledger.operators.cleaning import flag_anomalies
+from wattledger.operators.keys import SAMPLE_IDENTITY
 from wattledger.session import materialize, spread
 from wattledger.settings import LOCAL_TIME_ZONE
 from wattledger.sources.appended import AppendTable
@@ -100,5 +101,4 @@ def raise_alerts(
         scores.append_batch(scored, "id", batch_id)
         alerts.append_batch(scored.where("is_anomaly"), "id", batch_id)
 
-    needed = [name for name in samples.columns if name in ALERT or name in FEATURES]
-    return with_all_features(samples).select(*needed).writeStream.foreachBatch(append)
+    return with_all_features(samples).writeStream.foreachBatch(append)

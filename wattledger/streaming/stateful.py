@@ -13,14 +13,14 @@ from wattledger.functions.identity import fingerprint, self_description
 from wattledger.operators.fingerprints import HISTORY_LENGTH, rate_fingerprints
 from wattledger.operators.fleet import latest_per_device
 from wattledger.operators.gates import GATED_READINGS, gate_changes
+from wattledger.operators.keys import of_known_devices
 from wattledger.operators.ordered import Ordering
 from wattledger.session import materialize
 from wattledger.settings import CHANGE_THRESHOLD, RiskPolicy
 from wattledger.sources.appended import AppendTable
 from wattledger.sources.schemas import TABLES
-from wattledger.sources.tables import of_known_devices
 from wattledger.sources.versioned import VersionedTable
-from wattledger.streaming.progress import once_per_batch
+from wattledger.streaming.progress import batch_done, has_batch
 from wattledger.streaming.samples import ARRIVAL_ORDER
 
 FORWARDED_SAMPLE = TABLES["telemetry_raw"] | {"skipped_before": "bigint"}
@@ -44,19 +44,21 @@ def forward_changes(
 ) -> DataStreamWriter:
     """Append the samples that differ markedly from their device's last forwarded one."""
 
-    def gate(batch: DataFrame, progress: dict) -> None:
+    def gate(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(baselines, batch_id):
+            return
         rows, ordering = _after_state(batch.withColumn("skipped_since", F.lit(0)), baselines)
         judged = materialize(gate_changes(rows, ordering, "id", threshold, F.col("skipped_since")))
         kept, arrival = F.col("kept"), F.struct(*ARRIVAL_ORDER)
-        forwarded.append_batch(judged.where(kept & F.isnotnull("created_at")), "id", **progress)
+        forwarded.append_batch(judged.where(kept & F.isnotnull("created_at")), "id", batch_id)
         skipped = F.when(kept, 0).otherwise(F.col("skipped_before") + 1)
         state = judged.groupBy("device_id").agg(
             F.max_by(F.struct("id", *GATED_READINGS), F.when(kept, arrival)).alias("baseline"),
             F.max_by(skipped, arrival).alias("skipped_since"),
         )
-        baselines.upsert(state.select("device_id", "baseline.*", "skipped_since"), progress)
+        baselines.upsert(state.select("device_id", "baseline.*", "skipped_since"), batch_done(batch_id))
 
-    return of_known_devices(samples).writeStream.foreachBatch(once_per_batch(baselines, gate))
+    return of_known_devices(samples).writeStream.foreachBatch(gate)
 
 
 def rate_on_arrival(
@@ -67,19 +69,22 @@ def rate_on_arrival(
 ) -> DataStreamWriter:
     """Append each sample's spoofing risk, judged by what its device had stored when it arrived."""
 
-    def rate(batch: DataFrame, progress: dict) -> None:
+    def rate(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(histories, batch_id):
+            return
         unrated = batch.withColumn("was_high", F.lit(None).cast("boolean"))
         rows, ordering = _after_state(unrated, histories)
         rated = materialize(rate_fingerprints(rows, ordering, policy, F.col("was_high")))
-        ratings.append_batch(rated.where(F.isnotnull("created_at")), "id", **progress)
+        ratings.append_batch(rated.where(F.isnotnull("created_at")), "id", batch_id)
         was_high = F.coalesce("was_high", F.col("risk_level") == "high").alias("was_high")
-        state = latest_per_device(rated, HISTORY_LENGTH)
-        histories.upsert(state.select(*HISTORY_KEY, "timestamp_utc", "id", "fingerprint", was_high), progress)
+        newest = latest_per_device(rated, HISTORY_LENGTH)
+        state = newest.select(*HISTORY_KEY, "timestamp_utc", "id", "fingerprint", was_high)
+        histories.upsert(state, batch_done(batch_id))
 
     printed = of_known_devices(samples).select(
         "device_id", "timestamp_utc", *ARRIVAL_ORDER, fingerprint(self_description()).alias("fingerprint")
     )
-    return printed.writeStream.foreachBatch(once_per_batch(histories, rate))
+    return printed.writeStream.foreachBatch(rate)
 
 
 def _after_state(batch: DataFrame, state: VersionedTable) -> tuple[DataFrame, Ordering]:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.times import floor_to_step
+from wattledger.operators.keys import of_known_devices
 from wattledger.operators.quota import USER_DAY, charges, rate_usage
 from wattledger.settings import LOCAL_TIME_ZONE, Quota
-from wattledger.sources.tables import of_known_devices, with_time_columns
+from wattledger.sources.tables import with_time_columns
 from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming.progress import accumulate
 
@@ -66,7 +67,7 @@ def track_minutes(samples: DataFrame, table: VersionedTable) -> DataStreamWriter
             F.max("peak_power_w").alias("peak_power_w"),
         )
 
-    return readings.writeStream.foreachBatch(accumulate(table, add, add))
+    return readings.writeStream.foreachBatch(lambda batch, batch_id: accumulate(table, add(batch), add, batch_id))
 
 
 def _timed(samples: DataFrame) -> DataFrame:
