@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.support import at, final_plan, spark_conf
 from wattledger.operators.keys import missing_from
 from wattledger.operators.kpi import hourly_device_kpis, pair_with_forecasts
-from wattledger.operators.quota import rate_usage
+from wattledger.operators.quota import first_alerts, rate_usage
 from wattledger.operators.requests import authenticate
+from wattledger.operators.thresholds import with_own_thresholds
 from wattledger.plans import fleet, kpi, series
 from wattledger.sources.tables import read_table
 
@@ -24,25 +25,27 @@ AS_IF_HUGE = {
 }
 
 JOINS = {
-    "device_registry": lambda rows, table: authenticate(rows, table, "key"),
-    "quota_settings": rate_usage,
-    "emission_forecast": pair_with_forecasts,
-    "device_forecast": lambda rows, table: hourly_device_kpis(pair_with_forecasts(rows, table)),
-    "telemetry_clean": missing_from,
+    "authentication": ("device_registry", lambda rows, table: authenticate(rows, table, "key")),
+    "quota": ("quota_settings", rate_usage),
+    "alerts": ("quota_settings", lambda rows, table: first_alerts(rate_usage(rows, table))),
+    "fleet pairs": ("emission_forecast", pair_with_forecasts),
+    "device pairs": ("device_forecast", lambda rows, table: hourly_device_kpis(pair_with_forecasts(rows, table))),
+    "backfill": ("telemetry_clean", missing_from),
+    "thresholds": ("telemetry_clean", with_own_thresholds),
 }
 
 
-@pytest.mark.parametrize("table", JOINS)
-def test_joins_split_a_hot_key_when_nothing_can_be_broadcast(spark, odd_dir, table):
+@pytest.mark.parametrize(("table", "join"), JOINS.values(), ids=JOINS)
+def test_joins_split_a_hot_key_when_nothing_can_be_broadcast(spark, odd_dir, table, join):
     key = F.expr("if(id % 3 = 0, 255, id)")
     texts = ("device_id", "user_id", "mac_address", "client_ip", "device_certificate", "timestamp_utc")
     rows = spark.range(0, 30_000, numPartitions=8).withColumns(
         dict.fromkeys(texts, key.cast("string"))
         | dict.fromkeys(("system_power_watt", "daily_usage_kwh"), F.sqrt("id"))
-        | {"ts": F.timestamp_add("MINUTE", key - 255, F.lit(at(31)))}
+        | {"ts": F.timestamp_add("MINUTE", key - 255, F.lit(at(31))), "local_date": F.lit(at(31).date())}
     )
     with spark_conf(spark, AS_IF_HUGE):
-        assert "skew=true" in final_plan(JOINS[table](rows, read_table(spark, odd_dir, table)))
+        assert "skew=true" in final_plan(join(rows, read_table(spark, odd_dir, table)))
 
 
 def test_a_lookback_reads_three_columns_and_pushes_its_range_to_the_scan(spark, odd_dir):

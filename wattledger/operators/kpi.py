@@ -190,16 +190,16 @@ def advice_against_outcome(
         stored_load_level("recommended_strategy"),
         lambda level: F.when(level.isin(*STRATEGIES), level).otherwise("UNKNOWN"),
     )
-    advice = forecasts.select("device_id", "timestamp_to", "model_version", advised.alias("advised_level"))
-    outcomes = samples.select(
-        "device_id",
-        floor_to_step("ts").alias("timestamp_to"),
-        load_level("system_power_watt", **thresholds.columns()).alias("actual_band"),
-    )
+    advice = forecasts.select("device_id", "timestamp_to", "model_version", "recommended_strategy")
+    band = load_level("system_power_watt", **thresholds.columns()).alias("actual_band")
+    # Strategies repeat, so they are counted first and only the distinct ones are parsed.
     counts = (
-        outcomes.join(advice, ["device_id", "timestamp_to"])
-        .groupBy("model_version", "advised_level", "actual_band")
-        .agg(F.count("*").alias("pair_count"))
+        samples.withColumn("timestamp_to", floor_to_step("ts"))
+        .join(advice, ["device_id", "timestamp_to"])
+        .groupBy("model_version", "recommended_strategy", band)
+        .count()
+        .groupBy("model_version", advised.alias("advised_level"), "actual_band")
+        .agg(F.sum("count").alias("pair_count"))
     )
     of_version = F.sum("pair_count").over(Window.partitionBy("model_version"))
     return counts.withColumn("share", F.col("pair_count") / of_version)

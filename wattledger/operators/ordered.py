@@ -8,6 +8,7 @@ is hot, the plan is the plain window. The cuts decide the speed, never the resul
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,6 +30,19 @@ def hash_fraction(*columns: Column | str) -> Column:
     return F.xxhash64(*columns) / 2.0**64 + 0.5
 
 
+class Measure(Protocol):
+    """A window calculation that can be put together from slices."""
+
+    def in_slice(self, rows: WindowSpec, order: Sequence[str]) -> Column:
+        """A row's value as far as the rows of its own slice tell."""
+
+    def across_slices(self, slices: WindowSpec, order: Sequence[str]) -> Column:
+        """What the other slices contribute: a window over one aggregate per slice."""
+
+    def combine(self, inside: Column, across: Column) -> Column:
+        """A row's value from both parts. The second is null for a key that is not cut."""
+
+
 @dataclass(frozen=True, eq=False)
 class RunningSum:
     """The sum of a non-null value up to and including the current row."""
@@ -130,7 +144,7 @@ class Ordering:
     def with_columns(
         self,
         rows: DataFrame,
-        columns: Mapping[str, RunningSum | Previous | Total],
+        columns: Mapping[str, Measure],
         within: Sequence[str] = (),
     ) -> DataFrame:
         """Add new columns, which start afresh for each key and each non-null ``within`` value."""

@@ -67,12 +67,14 @@ def rate_usage(usage: DataFrame, settings: DataFrame, default: Quota = Quota())
 def first_alerts(rated: DataFrame) -> DataFrame:
     """The first sample at which a user reached each alert level on a day."""
     moment = F.struct("id", "device_id", F.col("ts").alias("alerted_at"), "daily_usage_kwh")
+    # Grouping by the bare user would reuse the quota join's partitions, so Spark would not split a hot one.
+    alert = F.struct(*USER_DAY, "alert_level").alias("alert")
     return (
         rated.where(F.col("alert_level") != "normal")
-        .groupBy(*USER_DAY, "alert_level")
+        .groupBy(alert)
         .agg(
             F.min_by(moment, F.struct("ts", "id")).alias("first"),
             F.count("*").alias("samples_at_level"),
         )
-        .select(*USER_DAY, "alert_level", "first.*", "samples_at_level")
+        .select("alert.*", "first.*", "samples_at_level")
     )

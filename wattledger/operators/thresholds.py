@@ -73,6 +73,17 @@ def device_thresholds(samples: DataFrame) -> DataFrame:
     return percentiles(counts, Ordering.balanced(counts, keys, ["watts"]))
 
 
+def with_own_thresholds(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """Add the thresholds of each row's device, or those of the fleet where a row names no device."""
+    # Spark splits a hot device's rows only if both sides are shuffled for the join itself.
+    own = rows.join(device_thresholds(samples).drop("sample_count").hint("rebalance"), "device_id", "left")
+    chosen = {
+        name: F.when(F.isnull("device_id"), of_fleet).otherwise(F.col(name))
+        for name, of_fleet in fleet_thresholds(samples).columns().items()
+    }
+    return with_defaults(own.withColumns(chosen))
+
+
 def with_defaults(rows: DataFrame) -> DataFrame:
     """Fill in the thresholds, and a count of 0, where there was no history."""
     defaults = {"sample_count": 0, **Thresholds()._asdict()}

@@ -26,7 +26,13 @@ from wattledger.operators.forecasts import (
     with_advice,
 )
 from wattledger.operators.series import device_series, fleet_series, fleet_training_pairs, last_windows
-from wattledger.operators.thresholds import device_thresholds, fleet_thresholds, threshold_history, with_defaults
+from wattledger.operators.thresholds import (
+    device_thresholds,
+    fleet_thresholds,
+    threshold_history,
+    with_defaults,
+    with_own_thresholds,
+)
 from wattledger.plans import example
 from wattledger.session import materialize, scratch_dir
 from wattledger.settings import Accounting, Forecasting
@@ -178,15 +184,7 @@ def forecast_strategies(
     """Turn every new prediction into energy, CO2 and advice, by its device's or the fleet's thresholds."""
     recent = read_power(spark, data_dir, threshold_history(now))
     outputs = read_table(spark, data_dir, "forecast_outputs").where(F.isnotnull("predicted_power_w"))
-    # Spark splits a hot device's outputs only if both sides of the join are shuffled for it.
-    own = outputs.join(device_thresholds(recent).hint("rebalance"), "device_id", "left")
-    bounded = own.withColumns(
-        {
-            name: F.when(F.isnull("device_id"), of_fleet).otherwise(F.col(name))
-            for name, of_fleet in fleet_thresholds(recent).columns().items()
-        }
-    )
-    return with_advice(with_defaults(bounded), accounting).select(
+    return with_advice(with_own_thresholds(outputs, recent), accounting).select(
         "output_id", "predicted_kwh", "predicted_co2_kg", "p20", "p80", "load_level", "recommended_strategy"
     )
 

@@ -81,7 +81,8 @@ def drop_repeats(samples: DataFrame, table: AppendTable) -> DataStreamWriter:
     identity = F.struct(*SAMPLE_IDENTITY, F.when(~identifiable, F.col("id")).alias("id"))
 
     def append_firsts(batch: DataFrame, batch_id: int) -> None:
-        place = F.row_number().over(Window.partitionBy("_sample").orderBy(*ARRIVAL_ORDER))
+        # The leading hash spares the sort most comparisons of whole structs.
+        place = F.row_number().over(Window.partitionBy(F.xxhash64("_sample"), "_sample").orderBy(*ARRIVAL_ORDER))
         firsts = batch.withColumn("_sample", identity).withColumn("_place", place).where("_place = 1")
         if table.exists():
             stored = table.read(Extent.of(batch, "event_date"))
