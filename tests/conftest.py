@@ -43,6 +43,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     with spark_conf(spark, TINY_SLICES):

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_fleet import AWKWARD_TEXTS, backup_file, csv_text, payload, post
 from tests.support import assert_same_rows, read_rows, readable_time, run_sql, values_of, write_tables
@@ -72,6 +73,13 @@ def test_stray_quotes_are_read_as_python_reads_them(spark, tmp_path):
     assert values_of(valid, "location", "file_id") == expected
 
 
+def test_one_huge_file_is_parsed_by_several_tasks(spark, tmp_path):
+    huge = backup_file(1, csv_text([payload()] * 12_000, list(SAMPLE_FIELDS)))
+    records = backup_records(read_table(spark, write_tables(tmp_path, backup_files=[huge]), "backup_files"))
+    per_task = values_of(records.where("reason IS NULL").groupBy(F.spark_partition_id()).count(), "count", "count")
+    assert len(per_task) > 1 and sum(per_task) == 12_000
+
+
 def test_exported_samples_come_back_unchanged_and_can_be_replayed(spark, tmp_path):
     texts = [*AWKWARD_TEXTS, '""', "\n", " ", "null", "nul\0byte", "\ufeffmark", "x" * 40_000] * 20
     # The certificate is made up for the test, and wrong on purpose.

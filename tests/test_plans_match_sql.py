@@ -39,6 +39,11 @@ def odd_results(spark, odd_dir):
     yield from in_background(session, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_dir):
+    yield from in_background(spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_example_fleet(example_results, small_dir, name):
     assert_same_rows(example_results[name].result(), run_sql(small_dir, STATEMENTS[name]))
@@ -49,3 +54,8 @@ def test_on_odd_rows_with_hot_keys_cut(odd_results, odd_dir, name):
     expected = run_sql(odd_dir, STATEMENTS[name])
     assert expected.num_rows > 0
     assert_same_rows(odd_results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_empty_tables(empty_results, empty_dir, name):
+    assert_same_rows(empty_results[name].result(), run_sql(empty_dir, STATEMENTS[name]))

@@ -5,6 +5,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, datetime
@@ -38,6 +39,8 @@ _OPTION_HELP = {
 def main(command_line: Sequence[str] | None = None) -> None:
     """Run one plan, then show or save its result."""
     given = build_parser().parse_args(command_line)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("wattledger").setLevel(logging.INFO)
     plan = PLANS[given.plan]
     result = plan(build_session(given.master), given.data_dir, **plan_arguments(plan, given))
     if given.result_dir:

@@ -12,6 +12,7 @@ from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, UNSCALED, Fo
 from wattledger.models.isolation_forest import FEATURES, IsolationForest, grow_forest
 from wattledger.models.store import NoTrainingData, save_model
 from wattledger.operators.cleaning import flag_anomalies
+from wattledger.operators.forecasts import holdout_scores
 from wattledger.operators.series import device_series, device_training_pairs, fleet_training_pairs
 from wattledger.session import materialize, scratch_dir
 from wattledger.settings import Forecasting
@@ -79,6 +80,13 @@ def train_device_forecaster(
     return materialize(model.validate(pairs, ["device_id"]))
 
 
+def report_scores(held_out: DataFrame, model_dir: str, name: str, run_date: date) -> dict[str, float]:
+    """Score a forecaster's held-out predictions; the scores are logged and saved beside the model."""
+    scores = save_model(holdout_scores(held_out), model_dir, f"{name}_scores", run_date).first().asDict()
+    logger.info("held-out scores of the %s: %s", name, scores)
+    return scores
+
+
 def detector_for(
     spark: SparkSession, data_dir: str, model_dir: str | None, run_date: date
 ) -> IsolationForest | None:

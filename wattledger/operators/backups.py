@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import first_case, once
 from wattledger.functions.numbers import decimal_number, whole_number
 from wattledger.operators.requests import out_of_range
+from wattledger.session import shuffle_partitions
 from wattledger.sources.schemas import AGENT_NAMES, HARDWARE_FIELDS, MEASUREMENTS, PAYLOAD_FIELDS, SAMPLE_FIELDS
 
 # A quote is special only at the start of a field. One that is never closed runs to the file's end.
@@ -18,6 +19,8 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _FIELD_OF_RECORD = rf',("{_INSIDE_QUOTES}[^,]*+|[^,]*+)'
 
+_RECORDS_PER_BLOCK = 1000
+
 
 def agent_name(field: str) -> str:
     """What agents call a payload field."""
@@ -34,12 +37,15 @@ def backup_records(files: DataFrame) -> DataFrame:
     # Counted from the end, so that of two columns with one name the last counts. 0 means absent.
     places = F.transform(names, lambda name: F.array_position(F.reverse(header), name).cast("int"))
     origin = ["file_id", "file_name", "uploaded_at"]
+    block = F.floor(F.col("record_no") / _RECORDS_PER_BLOCK)
     records = (
         files.withColumn("_lines", once(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)))
         .withColumn("_header", once(_split_fields(F.get(lines, 0))))
         .select(*origin, lines, F.size(header).alias("_width"), places.alias("_places"))
         .select(*origin, "_width", "_places", F.posexplode(lines).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
+        # Fields are the costly part, so the records of a huge file are dealt out first.
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", block)
         .withColumn("_fields", once(_split_fields(F.col("record"))))
     )
     values = [

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import let, or_default
+from wattledger.session import shuffle_partitions
 
 SLICE = "_slice"
 SLICE_ROWS_CONF = "spark.wattledger.sliceRows"  # slices are, on average, no shorter than this
@@ -185,10 +186,9 @@ def _before(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Every eighth position of each key in a uniform sample; keys with fewer get no cut."""
-    conf = rows.sparkSession.conf
-    slice_rows = int(conf.get(SLICE_ROWS_CONF, str(_DEFAULT_SLICE_ROWS)))
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    most_cuts = min(_MOST_CUTS, _SLICES_PER_SHUFFLE_PARTITION * partitions)
+    spark = rows.sparkSession
+    slice_rows = int(spark.conf.get(SLICE_ROWS_CONF, str(_DEFAULT_SLICE_ROWS)))
+    most_cuts = min(_MOST_CUTS, _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
     # Drawing by a tie-breaking id alone lets Spark drop rows before it computes their other columns.
     draw = hash_fraction(order[-1]) if len(order) > 1 else hash_fraction(*keys, *order)
     probes = (

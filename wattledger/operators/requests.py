@@ -116,11 +116,11 @@ def _coerced(name: str) -> str:
 def _field_errors(name: str) -> str:
     """An array with the error of a field whose typed value is in the column of its name, if any."""
     cases = {
-        is_absent(f"_members.{name}"): _error(name, "missing") if name in SAMPLE_FIELDS else "array()",
-        f"{name} IS NULL": _error(name, "type"),
         out_of_range(name): _error(name, "range"),
+        f"{name} IS NOT NULL": "array()",
+        is_absent(f"_members.{name}"): _error(name, "missing") if name in SAMPLE_FIELDS else "array()",
     }
-    return first_case(cases, otherwise="array()")
+    return first_case(cases, otherwise=_error(name, "type"))
 
 
 def _error(field_name: str, kind: str) -> str:

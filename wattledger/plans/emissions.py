@@ -122,7 +122,7 @@ def all_source_daily_emissions(
 ) -> DataFrame:
     """Give each device's daily energy and CO2 from stored samples, pending posts and fallback files."""
     requests = spread(read_table(spark, data_dir, "ingest_requests"))
-    records = backup_records(spread(read_table(spark, data_dir, "backup_files")))
+    records = backup_records(read_table(spark, data_dir, "backup_files"))
     sources = {
         "stored_samples": read_timed(spark, data_dir, "telemetry_raw"),
         "posted_samples": with_time_columns(valid_samples(requests.where(~has_wrong_certificate(key)))),

@@ -100,12 +100,12 @@ def fleet_dashboard(
     spark: SparkSession,
     data_dir: str,
     *,
-    now: datetime | str = example.NOW,
+    today: datetime | str = example.NOW,
     policy: RiskPolicy = RiskPolicy(),
 ) -> DataFrame:
-    """Count samples, devices, the samples of ``now``'s date, risk levels and whitelisted devices."""
+    """Count samples, those of ``today``, devices, risk levels and whitelisted devices."""
     samples, registry = _samples(spark, data_dir), read_table(spark, data_dir, "device_registry")
-    return overview(samples, rate_samples(samples, policy=policy), registry, to_instant(now).date())
+    return overview(samples, rate_samples(samples, policy=policy), registry, to_instant(today).date())
 
 
 def daily_ingest_metrics(

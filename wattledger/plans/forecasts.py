@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from wattledger.functions.energy import stored_load_level
 from wattledger.functions.times import floor_instant, to_instant
 from wattledger.jobs.forecasts import store_device_forecasts, store_fleet_forecasts
-from wattledger.jobs.training import forecaster_for, train_device_forecaster, train_fleet_forecaster
+from wattledger.jobs.training import forecaster_for, report_scores, train_device_forecaster, train_fleet_forecaster
 from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, Forecaster, fit_recurrent
 from wattledger.models.lstm import LstmTraining
-from wattledger.models.store import save_model
 from wattledger.operators.forecasts import (
     FLEET_FORECAST_KEY,
     as_forecasts,
     data_status,
-    holdout_scores,
     latest_outputs,
     merge_forecasts,
     with_advice,
@@ -57,7 +55,7 @@ def forecaster_train_job(
     """
     model_dir, today = model_dir or scratch_dir(spark, "models"), to_instant(now).date()
     held_out = train_fleet_forecaster(read_power(spark, data_dir), model_dir, today, settings, family)
-    scores = save_model(holdout_scores(held_out), model_dir, f"{FLEET_MODEL}_scores", today).first()
+    scores = report_scores(held_out, model_dir, FLEET_MODEL, today)
     return held_out.withColumns({name: F.lit(scores[name]) for name in ("rmse_w", "mape_pct")})
 
 
@@ -94,11 +92,11 @@ def device_forecaster_holdout(
 ) -> DataFrame:
     """Train and save one next-step model for all devices, and predict each one's held-out steps.
 
-    The held-out RMSE and MAPE are saved beside the model.
+    The held-out RMSE and MAPE are logged and saved beside the model.
     """
     model_dir, today = model_dir or scratch_dir(spark, "models"), to_instant(now).date()
     held_out = train_device_forecaster(read_power(spark, data_dir), model_dir, today, settings)
-    save_model(holdout_scores(held_out), model_dir, f"{DEVICE_MODEL}_scores", today)
+    report_scores(held_out, model_dir, DEVICE_MODEL, today)
     return held_out
 
 

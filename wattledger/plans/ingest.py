@@ -182,6 +182,4 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fallback_files(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
-    if csv_dir:
-        return read_backup_folder(spark, csv_dir)
-    return spread(read_table(spark, data_dir, "backup_files"))
+    return read_backup_folder(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "backup_files")
