@@ -3,10 +3,12 @@
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -120,6 +122,18 @@ def spark_conf(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def crashing_after(owner: type, method: str, nth_call: int) -> AbstractContextManager:
+    """Let a method do its work, and fail right after it has done so for the nth time."""
+    original, calls = getattr(owner, method), count(1)
+
+    def write_then_crash(*arguments):
+        original(*arguments)
+        if next(calls) == nth_call:
+            raise InterruptedError("a crash that is made up for the test")
+
+    return patch.object(owner, method, write_then_crash)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]) -> None:
     """Both have the same columns and, up to rounding errors, the same rows."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

@@ -9,8 +9,9 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, read_rows, readable_time, rows_of, sample, write_tables
+from tests.support import assert_same_rows, at, crashing_after, read_rows, readable_time, rows_of, sample, write_tables
 from wattledger.models import lstm
 from wattledger.models.forecaster import FLEET_MODEL, Forecaster
 from wattledger.models.store import NoTrainingData, newest_model
@@ -18,6 +19,7 @@ from wattledger.operators.series import fleet_training_pairs
 from wattledger.plans import forecasts, streams
 from wattledger.settings import Forecasting
 from wattledger.sources.tables import read_power, read_table
+from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming.feed import Feed
 
 SHORT = Forecasting(window=12, lookback_minutes=30)
@@ -167,6 +169,17 @@ def test_the_stream_ends_with_the_forecast_of_every_minute(spark, odd_dir, tmp_p
     assert_same_rows(result.drop("predicted_co2_kg", "load_level"), expected)
 
 
+def test_the_stream_loses_and_doubles_nothing_when_it_crashes_between_its_tables(spark, tmp_path):
+    data_dir, folders = late_and_sparse(tmp_path / "in"), dict.fromkeys(("output_dir", "model_dir"), str(tmp_path))
+    Forecaster.repeating_last_value(SHORT).save(spark, str(tmp_path), FLEET_MODEL, at(0).date())
+    with crashing_after(VersionedTable, "upsert", 4), pytest.raises(StreamingQueryException, match="made up"):
+        streams.stream_forecast_job(spark, data_dir, settings=SHORT, **folders)
+    result = streams.stream_forecast_job(spark, data_dir, settings=SHORT, **folders)
+    windows = windows_by_brute_force(data_dir, SHORT)
+    expected = [{"timestamp_to": minute, "window_mean_w": fmean(values)} for minute, values in windows]
+    assert_same_rows(result.select("timestamp_to", "window_mean_w"), expected)
+
+
 def test_the_lstm_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     weights = lstm.initial_weights(3, random).astype(float)

@@ -1,13 +1,11 @@
 """Streams resume after a crash in mid-batch without losing or doubling anything."""
 
 import json
-from itertools import count
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, run_sql, sample, values_of, write_file, write_tables
+from tests.support import assert_same_rows, at, crashing_after, run_sql, sample, values_of, write_file, write_tables
 from wattledger.plans import streams, streams_sql
 from wattledger.sources.appended import AppendTable
 from wattledger.sources.tables import read_table
@@ -16,18 +14,6 @@ from wattledger.streaming.feed import Feed
 from wattledger.streaming.progress import batch_done, has_batch
 
 
-def crashing_after(owner, method, nth_call):
-    """Let a method do its work, and fail right after it has done so for the nth time."""
-    original, calls = getattr(owner, method), count(1)
-
-    def write_then_crash(*arguments):
-        original(*arguments)
-        if next(calls) == nth_call:
-            raise InterruptedError("a crash that is made up for the test")
-
-    return patch.object(owner, method, write_then_crash)
-
-
 @pytest.mark.parametrize(
     ("name", "owner", "method", "nth_call"),
     [
