@@ -9,7 +9,7 @@ import pytest
 from tests.odd_fleet import payload, post
 from tests.support import assert_same_rows, at, read_rows, rows_of, sample, values_of, write_tables
 from wattledger.jobs.training import train_detector
-from wattledger.models.isolation_forest import FEATURES, IsolationForest, grow_forest
+from wattledger.models.isolation_forest import FEATURES, IsolationForest, grow_forest, offer_to_trees
 from wattledger.models.store import NoTrainingData, newest_model
 from wattledger.operators.cleaning import SCORING_FAILED, UNUSUAL_PATTERN, flag_anomalies
 from wattledger.plans import anomalies, ingest, streams
@@ -70,6 +70,13 @@ def test_trees_draw_from_all_over_a_large_table(spark):
     assert len(set(right_sides)) > 10
 
 
+def test_trees_draw_independently_of_each_other(spark):
+    offers = offer_to_trees(spark.range(2_000_000), 100, 0.0003, seed=1)
+    per_tree = values_of(offers.groupBy("tree_id").count(), "count", "tree_id")
+    assert len(per_tree) == 100 and 500 < min(per_tree) and max(per_tree) < 700
+    assert offers.select("id").distinct().count() == pytest.approx(2_000_000 * (1 - 0.9997**100), rel=0.02)
+
+
 def test_scores_are_those_of_walking_the_saved_trees(spark, odd_dir, model_dir, nodes):
     scored = flag_anomalies(read_table(spark, odd_dir, "telemetry_raw"), IsolationForest.load(spark, model_dir))
     for row in rows_of(scored):

@@ -4,6 +4,7 @@ Spark draws each tree's rows and grows the trees side by side. The forest is a t
 size depends on the settings alone, at most 51,100 rows by default, so every scoring task gets a copy.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,21 +41,15 @@ def grow_forest(
     """The nodes of a forest whose trees each see their own uniform draw of the samples.
 
     Rows are drawn by a hash of their ``id``, so neither their order nor a retried task changes the
-    forest. One pass thins the table to a pool, from which each tree is offered more than twice the
-    rows that it needs and takes those with the smallest hash.
+    forest. Each tree is offered more than twice the rows that it needs, and takes those with the
+    smallest hash.
     """
     rows = with_all_features(samples).select("id", *FEATURES)
     count = rows.count()
     if not count:
         raise NoTrainingData("no sample has all four features, so no detector can be trained")
-    offered = 2 * rows_per_tree + 100
-    pool = min(count, trees * offered)
-    candidates = (
-        rows.where(hash_fraction("id", F.lit(seed)) <= pool / count)
-        .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-        .withColumn("draw", hash_fraction("id", F.lit(seed), "tree_id"))
-        .where(F.col("draw") <= offered / pool)
-    )
+    offers = offer_to_trees(rows, trees, (2 * rows_per_tree + 100) / count, seed)
+    candidates = offers.withColumn("draw", hash_fraction("id", F.lit(seed), "tree_id"))
 
     def grow(key: tuple, offer: pd.DataFrame) -> pd.DataFrame:
         drawn = offer.sort_values(["draw", "id"]).head(rows_per_tree)
@@ -66,6 +61,22 @@ def grow_forest(
     return by_tree.applyInPandas(grow, ddl(NODE_COLUMNS))
 
 
+def offer_to_trees(rows: DataFrame, trees: int, chance: float, seed: int) -> DataFrame:
+    """Repeat each row, with a ``tree_id``, for every tree that draws it; all draws are independent.
+
+    The first such tree follows a geometric law, so one hash dismisses a row that none draws.
+    """
+    tree, first = F.col("tree_id"), F.col("_first_tree")
+    misses = F.log(hash_fraction("id", F.lit(seed))) / math.log1p(-chance) if chance < 1 else F.lit(0.0)
+    return (
+        rows.where(misses < trees)
+        .withColumn("_first_tree", misses.cast("int"))
+        .withColumn("tree_id", F.explode(F.sequence(first, F.lit(trees - 1))))
+        .where((tree == first) | (hash_fraction(tree, F.lit(seed), "id") <= chance))
+        .drop("_first_tree")
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class IsolationForest:
     """A forest laid out for scoring: arrays indexed by tree and node.
