@@ -53,6 +53,14 @@ def test_each_rule_on_and_beyond_its_bound(spark, tmp_path):
     assert sorted(errors.collect()) == [(n, name, kind) for n, (name, _, kind) in enumerate(cases) if kind]
 
 
+def test_repeated_keys_inside_a_value_are_read_in_any_session(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    body = payload(cpu_count="?").replace('"?"', '{"a": 1, "a": 2}')
+    errors = ingest.request_validation_errors(plain, write_tables(tmp_path, ingest_requests=[post(1, body)]))
+    assert errors.collect() == [(1, "cpu_count", "type")]
+
+
 def test_each_request_is_stored_or_quarantined_once(spark, posts_dir, tmp_path):
     lake = str(tmp_path / "out")
     first = rows_of(ingest.ingest_job(spark, posts_dir, output_dir=lake), "request_id")

@@ -105,6 +105,8 @@ def coerce(requests: DataFrame) -> DataFrame:
 
 
 def _with_members(requests: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Spark would drop a nested object with repeated keys, and only a setting of the session prevents it."""
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return requests.withColumn("_members", once(object_members("body", fields)))
 
 

@@ -15,8 +15,6 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job's generated classes outnumber the default of 100, and a stream would recompile them per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Lets the last of repeated keys count inside the nested values of a posted body, too.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a join's hot partitions even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, these timestamps have statistics, so scans can skip by time.
