@@ -11,22 +11,22 @@ from wattledger.settings import Accounting
 
 STRATEGIES = {
     "HIGH": {
-        "summary": "Heavy load is expected: start saving power now.",
+        "summary": "The next step is forecast in the top fifth of recent power draw.",
         "recommendations": [
-            "Lower the power limit of GPUs",
-            "Move batch work to off-peak hours",
-            "Close background programs that nobody needs",
+            "Check the quota report for users who are close to their daily limit",
+            "Put machines in rooms without a class to sleep",
+            "Look for flagged devices, whose draw may come from a fault",
         ],
     },
     "MID": {
-        "summary": "Ordinary load is expected.",
-        "recommendations": ["Keep monitoring; nothing needs to change"],
+        "summary": "The next step is forecast within the usual band of power draw.",
+        "recommendations": ["Follow the normal timetable"],
     },
     "LOW": {
-        "summary": "Light load is expected: a good time for long tasks.",
+        "summary": "The next step is forecast in the bottom fifth of recent power draw.",
         "recommendations": [
-            "Start backups, model training and other batch work",
-            "Install updates and do maintenance",
+            "Release work that was held back for the sake of a quota",
+            "Make sure that silent devices are off, and not just failing to report",
         ],
     },
 }
