@@ -10,12 +10,14 @@ from statistics import fmean
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, crashing_after, read_rows, readable_time, rows_of, sample, write_tables
+from wattledger.jobs.training import forecaster_for
 from wattledger.models import lstm
-from wattledger.models.forecaster import FLEET_MODEL, Forecaster
+from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, Forecaster
 from wattledger.models.store import NoTrainingData, newest_model
-from wattledger.operators.series import fleet_training_pairs
+from wattledger.operators.series import device_series, fill_gaps, fleet_series, fleet_training_pairs, lag_windows
 from wattledger.plans import forecasts, streams
 from wattledger.settings import Forecasting
 from wattledger.sources.tables import read_power, read_table
@@ -54,6 +56,8 @@ def test_the_fleet_model_learns_a_wave_and_predicts_alike_once_loaded(spark, wav
     rows = rows_of(held_out)
     assert len(rows) == math.ceil((1981 - 73) / 5)
     assert rows[0]["rmse_w"] == pytest.approx(rmse(rows, "predicted_power_w"))
+    relative_misses = (abs(row["predicted_power_w"] / row["actual_power_w"] - 1) for row in rows)
+    assert rows[0]["mape_pct"] == pytest.approx(100 * fmean(relative_misses))
     assert rows[0]["rmse_w"] < 0.01 * rmse(rows, "last_power_w")
 
     loaded = Forecaster.load(spark, str(tmp_path), FLEET_MODEL, Forecasting())
@@ -74,6 +78,31 @@ def test_on_the_example_fleet_the_models_beat_the_last_value(spark, medium_dir,
     assert scores.rmse_w == pytest.approx(rmse(rows, "predicted_power_w"))
 
 
+def test_predictions_are_the_models_own_and_its_weights_must_be_finite(spark):
+    flat = spark.sql("SELECT array(50D, 50D) AS inputs")
+    assert flat.select(Forecaster("linear", [0.0, 0.0, 1e6], 0.0, 1.0, 2, 1).predict()).first()[0] == 1e6
+    with pytest.raises(ValueError, match="finite"):
+        Forecaster("linear", [math.nan, 1.0, 0.0], 0.0, 1.0, 2, 1)
+
+
+def test_on_the_example_fleet_predictions_stay_near_their_windows(spark, medium_dir):
+    samples, settings = read_power(spark, medium_dir), Forecasting()
+    for name, series, keys, share in (
+        (FLEET_MODEL, fill_gaps(fleet_series(samples)), [], 0.99),
+        (DEVICE_MODEL, device_series(samples), ["device_id"], 0.95),
+    ):
+        watts = forecaster_for(spark, medium_dir, None, name, at(0).date(), settings).predict()
+        near = watts.between(F.array_min("inputs") - 150, F.array_max("inputs") + 150)
+        assert lag_windows(series, keys, settings.window).agg(F.avg(near.cast("int"))).first()[0] >= share
+
+
+def test_a_repeated_last_value_is_not_stored_as_a_trained_models_forecast(spark, tmp_path):
+    lake = write_tables(tmp_path, telemetry_clean=[sample(1, 409, 50.0), sample(2, 480, 60.0)])
+    forecasts.forecast_next_step_job(spark, lake, output_dir=lake)
+    stored = read_table(spark, lake, "emission_forecast").select("model_version", "predicted_power_w")
+    assert stored.collect() == [("lstm_v1+last_value", 60)]
+
+
 def test_a_constant_series_is_predicted_to_stay(spark, tmp_path):
     data_dir = write_tables(tmp_path, telemetry_clean=[sample(1, 0, 55.5), sample(2, 200, 55.5)])
     assert {row["predicted_power_w"] for row in rows_of(forecasts.forecaster_train_job(spark, data_dir))} == {55.5}
@@ -117,6 +146,9 @@ def test_a_device_with_too_little_data_does_not_stop_the_others(spark, wave_dir,
     result = forecasts.device_forecast_next_step(spark, wave_dir, output_dir=str(tmp_path))
     known, new = rows_of(result, "device_id")
     assert known["predicted_power_w"] == pytest.approx(wave(481), abs=0.5)
+    assert known["predicted_co2_kg"] == pytest.approx(known["predicted_power_w"] / 60000 * 0.502)
+    assert [known["p20"], known["p80"]] == pytest.approx(np.quantile(list(map(wave, range(-1500, 481))), [0.2, 0.8]))
+    assert (new["p20"], new["p80"], new["predicted_co2_kg"]) == (wave(480), wave(480), None)
     assert (new["points"], new["status"], new["load_level"]) == (1, "insufficient_data", None)
     stored = rows_of(read_table(spark, str(tmp_path), "device_forecast"), "model_version")
     assert [row["predicted_power_w"] for row in stored] == [known["predicted_power_w"], -1]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.models import isolation_forest
-from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, UNSCALED, Forecaster, fit_linear, fit_recurrent
+from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, UNSCALED, Forecaster, fit_linear
 from wattledger.models.isolation_forest import FEATURES, IsolationForest, grow_forest
 from wattledger.models.store import NoTrainingData, save_model
 from wattledger.operators.cleaning import flag_anomalies
@@ -50,18 +50,13 @@ def retrain_on_passed(
 
 
 def train_fleet_forecaster(
-    samples: DataFrame, model_dir: str, run_date: date, settings: Forecasting, family: str = "linear"
+    samples: DataFrame, model_dir: str, run_date: date, settings: Forecasting
 ) -> DataFrame:
     """Train and save the fleet's model; returns its predictions for the held-out steps."""
-    if family not in ("linear", "lstm"):
-        raise ValueError(f"family must be 'linear' or 'lstm', got {family!r}")
     pairs, scale = fleet_training_pairs(samples, settings)
-    if family == "linear":
-        model = fit_linear(pairs, scale, settings)
-    else:
-        model, _ = fit_recurrent(pairs, scale, settings)
+    model = fit_linear(pairs, scale, settings)
     model.save(samples.sparkSession, model_dir, FLEET_MODEL, run_date)
-    return materialize(model.validate(pairs))
+    return model.validate(pairs)
 
 
 def train_device_forecaster(
@@ -77,7 +72,7 @@ def train_device_forecaster(
     except NoTrainingData as problem:
         model = _untrained(problem, settings)
     model.save(samples.sparkSession, model_dir, DEVICE_MODEL, run_date)
-    return materialize(model.validate(pairs, ["device_id"]))
+    return model.validate(pairs, ["device_id"])
 
 
 def report_scores(held_out: DataFrame, model_dir: str, name: str, run_date: date) -> dict[str, float]:

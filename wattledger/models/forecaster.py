@@ -18,7 +18,7 @@ from wattledger.settings import Forecasting
 
 FLEET_MODEL, DEVICE_MODEL = "fleet_forecaster", "device_forecaster"
 UNSCALED = Scale(0.0, 1.0)
-MOST_OVERSHOOT_W = 100.0  # how far a prediction may lie outside the range of its window
+LAST_VALUE = "last_value"
 
 _TYPICAL_SLOPE = 0.1  # the prior spread of a linear weight, which sets the ridge penalty
 
@@ -27,7 +27,8 @@ _TYPICAL_SLOPE = 0.1  # the prior spread of a linear weight, which sets the ridg
 class Forecaster:
     """A trained model of the ``linear`` or the ``lstm`` family, with the range it was scaled by.
 
-    A linear model has a weight for each input, then an intercept.
+    A linear model has a weight for each input, then an intercept. The family ``last_value`` is the
+    linear model that nobody trained, and that repeats the end of its window.
     """
 
     family: str
@@ -37,11 +38,15 @@ class Forecaster:
     window: int
     step_minutes: int
 
+    def __post_init__(self) -> None:
+        if not np.isfinite(np.array([*self.weights, self.min_w, self.max_w], float)).all():
+            raise ValueError("a forecaster's weights and range must be finite")
+
     @classmethod
     def repeating_last_value(cls, settings: Forecasting) -> "Forecaster":
         """The model for a history too short to learn from."""
         weights = [0.0] * (settings.window - 1) + [1.0, 0.0]
-        return cls("linear", weights, *UNSCALED, settings.window, settings.step_minutes)
+        return cls(LAST_VALUE, weights, *UNSCALED, settings.window, settings.step_minutes)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, name: str, settings: Forecasting) -> "Forecaster":
@@ -61,12 +66,13 @@ class Forecaster:
         row = spark.createDataFrame(pa.Table.from_pylist([asdict(self)]))
         save_model(row, model_dir, name, run_date)
 
+    def version(self, settings: Forecasting) -> str:
+        """The ``model_version`` of this model's forecasts. Repeated values do not pass for a trained model's."""
+        return f"{settings.model_version}+{LAST_VALUE}" if self.family == LAST_VALUE else settings.model_version
+
     def predict(self) -> Column:
         """The watts that follow the watts in the array ``inputs``; null where that is null."""
-        watts = self._linear() if self.family == "linear" else self._recurrent()
-        lowest = F.array_min("inputs") - MOST_OVERSHOOT_W
-        highest = F.array_max("inputs") + MOST_OVERSHOOT_W
-        return F.least(F.greatest(watts, lowest), highest)
+        return self._recurrent() if self.family == "lstm" else self._linear()
 
     def validate(self, pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Predict the held-out pairs of the training set, with everything turned into watts."""

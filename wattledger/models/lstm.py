@@ -17,21 +17,23 @@ from pyspark.sql import functions as F
 
 from wattledger.session import materialize
 
-_PAIRS_PER_SHARD = 8192
-_FEWEST_SHARDS, _MOST_SHARDS = 8, 256
 _PREDICTION_BATCH = 128
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-7
 
 
 @dataclass(frozen=True)
 class LstmTraining:
-    """Training stops after ``patience`` epochs without a better validation loss."""
+    """Training stops after ``patience`` epochs without a better validation loss.
+
+    More ``shards`` work side by side, but each takes fewer steps in an epoch.
+    """
 
     units: int = 64
     batch_size: int = 128
     max_epochs: int = 20
     patience: int = 3
     learning_rate: float = 0.001
+    shards: int = 8
     seed: int = 42
 
 
@@ -47,16 +49,15 @@ def train(
     pairs: DataFrame, training_pairs: int, options: LstmTraining = LstmTraining()
 ) -> tuple[np.ndarray, list[Epoch]]:
     """The weights of the epoch with the least validation loss, and the losses of all epochs."""
-    shard_count = min(max(ceil(training_pairs / _PAIRS_PER_SHARD), _FEWEST_SHARDS), _MOST_SHARDS)
     shards = materialize(
-        pairs.repartition(shard_count, "target_minute")
+        pairs.repartition(options.shards, "target_minute")
         .sortWithinPartitions(F.xxhash64("target_minute"))
         .select(F.col("inputs").cast("array<float>"), F.col("target").cast("float"), "split_name")
     )
     is_training = F.col("split_name") == "train"
     weights = initial_weights(options.units, np.random.default_rng(options.seed))
     state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
-    steps_per_epoch = ceil(training_pairs / shard_count / options.batch_size)
+    steps_per_epoch = ceil(training_pairs / options.shards / options.batch_size)
     history, best = [], None
     for number in range(1, options.max_epochs + 1):
         steps_done = (number - 1) * steps_per_epoch

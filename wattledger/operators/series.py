@@ -51,8 +51,7 @@ def step_means(samples: DataFrame, keys: Sequence[str] = (), step_minutes: int =
 
 def fleet_series(samples: DataFrame, step_minutes: int = 1) -> DataFrame:
     """The one series of all samples together."""
-    by_block = Ordering([], ["step"], slice_number=F.floor(F.col("step") / BLOCK_STEPS))
-    return _with_gaps(materialize(step_means(samples, [], step_minutes)), by_block)
+    return _with_fleet_gaps(materialize(step_means(samples, [], step_minutes)))
 
 
 def device_series(samples: DataFrame, step_minutes: int = 1) -> DataFrame:
@@ -135,11 +134,11 @@ def fleet_training_pairs(
 
     Every step but the last is a target, empty ones too. The first four fifths are for training.
     """
-    series = materialize(fleet_series(samples, settings.step_minutes))
-    extent = series.agg(F.min("step"), F.max("step"), F.min("power_w"), F.max("power_w")).first()
+    means = materialize(step_means(samples, [], settings.step_minutes))
+    extent = means.agg(F.min("step"), F.max("step"), F.min("power_w"), F.max("power_w")).first()
     first, last, *extremes = (value or 0 for value in extent)
     scale = Scale(*map(float, extremes))
-    filled = fill_gaps(_scaled_series(series, F.lit(scale.min_w), F.lit(scale.max_w)))
+    filled = fill_gaps(_scaled_series(_with_fleet_gaps(means), F.lit(scale.min_w), F.lit(scale.max_w)))
     first_target = first + settings.window
     split = _split_name(F.col("step") - first_target + 1, F.lit(last - first_target))
     pairs = lag_windows(filled, [], settings.window).where(F.col("step") < last)
@@ -173,6 +172,10 @@ def device_training_pairs(series: DataFrame, settings: Forecasting = Forecasting
     return _as_pairs(pairs.where(F.isnotnull("split_name")), ["device_id"], settings)
 
 
+def _with_fleet_gaps(means: DataFrame) -> DataFrame:
+    return _with_gaps(means, Ordering([], ["step"], slice_number=F.floor(F.col("step") / BLOCK_STEPS)))
+
+
 def _with_gaps(means: DataFrame, ordering: Ordering) -> DataFrame:
     paired = ordering.with_columns(means, {"_before": Previous(F.struct("step", "power_w"))})
     gap = or_default(F.col("step") - F.col("_before.step") - 1, 0)

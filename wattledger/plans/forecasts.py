@@ -1,6 +1,7 @@
 """Training the forecasters, forecasting the next step and storing forecasts.
 
 A job that needs a model loads the newest from ``model_dir``. Without that folder it trains one first.
+If the history is too short for that, it repeats the last value, and the stored version says so.
 """
 
 from datetime import datetime, timedelta
@@ -46,15 +47,11 @@ def forecaster_train_job(
     *,
     model_dir: str | None = None,
     now: datetime | str = example.NOW,
-    family: str = "linear",
     settings: Forecasting = Forecasting(),
 ) -> DataFrame:
-    """Train and save the fleet's next-step model, and return its held-out predictions and scores.
-
-    ``family`` is "linear", an autoregression, or "lstm".
-    """
+    """Train and save the fleet's next-step autoregression, and return its held-out predictions and scores."""
     model_dir, today = model_dir or scratch_dir(spark, "models"), to_instant(now).date()
-    held_out = train_fleet_forecaster(read_power(spark, data_dir), model_dir, today, settings, family)
+    held_out = materialize(train_fleet_forecaster(read_power(spark, data_dir), model_dir, today, settings))
     scores = report_scores(held_out, model_dir, FLEET_MODEL, today)
     return held_out.withColumns({name: F.lit(scores[name]) for name in ("rmse_w", "mape_pct")})
 
@@ -95,7 +92,7 @@ def device_forecaster_holdout(
     The held-out RMSE and MAPE are logged and saved beside the model.
     """
     model_dir, today = model_dir or scratch_dir(spark, "models"), to_instant(now).date()
-    held_out = train_device_forecaster(read_power(spark, data_dir), model_dir, today, settings)
+    held_out = materialize(train_device_forecaster(read_power(spark, data_dir), model_dir, today, settings))
     report_scores(held_out, model_dir, DEVICE_MODEL, today)
     return held_out
 
@@ -193,7 +190,7 @@ def _predict_next(
     step_end = floor_instant(now, settings.step_minutes) + timedelta(minutes=settings.step_minutes)
     added = {
         "timestamp_to": F.lit(step_end),
-        "model_version": F.lit(settings.model_version),
+        "model_version": F.lit(model.version(settings)),
         "status": data_status(),
         "predicted_power_w": model.predict(),
     }
