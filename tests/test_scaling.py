@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, final_plan, spark_conf
-from wattledger.operators.keys import missing_from
+from tests.support import assert_same_rows, at, final_plan, spark_conf
+from wattledger.functions.identity import fingerprint, self_description
+from wattledger.operators.fingerprints import SAMPLE_ORDER, rate_fingerprints, rate_samples, split_routine
+from wattledger.operators.keys import missing_from, of_known_devices
 from wattledger.operators.kpi import hourly_device_kpis, pair_with_forecasts
+from wattledger.operators.ordered import Ordering
 from wattledger.operators.quota import first_alerts, rate_usage
 from wattledger.operators.requests import authenticate
 from wattledger.operators.thresholds import with_own_thresholds
 from wattledger.plans import fleet, kpi, series
+from wattledger.settings import RiskPolicy
 from wattledger.sources.tables import read_table
 
 # Nothing is small enough to broadcast, and a few kilobytes make a partition large.
@@ -62,3 +66,30 @@ def test_a_time_is_parsed_once_however_often_it_is_filtered_on(spark, odd_dir):
 def test_latest_rows_are_found_without_sorting_or_shuffling_the_others(spark, odd_dir):
     assert "TakeOrderedAndProject" in final_plan(fleet.recently_active_devices(spark, odd_dir))
     assert re.search("WindowGroupLimit.*Partial", final_plan(fleet.device_recent_records(spark, odd_dir)))
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_the_filter_on_hot_keys_reaches_the_scan(spark, odd_dir):
+    samples = of_known_devices(read_table(spark, odd_dir, "telemetry_raw"))
+    hot = Ordering.balanced(samples, ["device_id"], SAMPLE_ORDER).hot_part(samples).select("id")
+    assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(device_id", final_plan(hot))
+
+
+def printed_samples(spark, data_dir):
+    samples = of_known_devices(read_table(spark, data_dir, "telemetry_raw"))
+    return samples.select("device_id", *SAMPLE_ORDER, fingerprint(self_description()).alias("fingerprint"))
+
+
+def test_most_samples_are_rated_without_python(spark, medium_dir):
+    printed = printed_samples(spark, medium_dir)
+    _, doubtful = split_routine(printed, Ordering(["device_id"], SAMPLE_ORDER))
+    assert doubtful.count() < 0.2 * printed.count()
+
+
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("baseline", ["oldest", "latest"])
+def test_sparing_routine_samples_changes_no_rating(spark, small_dir, baseline):
+    policy = RiskPolicy(baseline=baseline)
+    one_by_one = rate_fingerprints(printed_samples(spark, small_dir), Ordering(["device_id"], SAMPLE_ORDER), policy)
+    rated = rate_samples(read_table(spark, small_dir, "telemetry_raw"), policy=policy)
+    assert_same_rows(rated.select(*one_by_one.columns), one_by_one)

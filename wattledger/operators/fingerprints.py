@@ -7,7 +7,7 @@ from itertools import product
 from operator import eq
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import or_default
@@ -21,7 +21,7 @@ from wattledger.functions.identity import (
 )
 from wattledger.functions.times import parse_instant
 from wattledger.operators.keys import of_known_devices
-from wattledger.operators.ordered import Ordering, Previous
+from wattledger.operators.ordered import SLICE, Ordering, Previous
 from wattledger.operators.sequential import Rows, Shortcut, scan
 from wattledger.settings import RiskPolicy
 from wattledger.sources.schemas import HARDWARE_FIELDS
@@ -44,7 +44,27 @@ def rate_samples(
     known = of_known_devices(samples)
     digits = fingerprint(self_description()).alias("fingerprint")
     printed = known.select("device_id", *SAMPLE_ORDER, *keep, digits)
-    return rate_fingerprints(printed, Ordering.balanced(known, ["device_id"], SAMPLE_ORDER), policy)
+    ordering = Ordering.balanced(known, ["device_id"], SAMPLE_ORDER)
+    if not policy.check_fingerprints:
+        return rate_fingerprints(printed, ordering, policy)
+    routine, doubtful = split_routine(printed, ordering)
+    return _trusted(routine, "verified").unionByName(rate_fingerprints(doubtful, ordering, policy))
+
+
+def split_routine(printed: DataFrame, ordering: Ordering) -> tuple[DataFrame, DataFrame]:
+    """The samples that follow ten others with the same fingerprint, and all the rest.
+
+    In such a run only the first five can be rated high. After the next five the history holds that
+    fingerprint alone, and trusts it. So later ones are verified in full and change no other rating.
+    A run that crosses into another slice merely counts as a new one there.
+    """
+    in_order = Window.partitionBy(*ordering.keys, SLICE).orderBy(*ordering.order)
+    begins = ~F.col("fingerprint").eqNullSafe(F.lag("fingerprint").over(in_order))
+    placed = ordering.mark(printed).withColumns({"_place": F.row_number().over(in_order), "_begins": begins})
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    began = F.max(F.when(F.col("_begins"), F.col("_place"))).over(so_far)
+    rows = placed.withColumn("_routine", F.col("_place") - began >= 2 * HISTORY_LENGTH)
+    return rows.where("_routine").select(*printed.columns), rows.where("NOT _routine").select(*printed.columns)
 
 
 def rate_fingerprints(
@@ -59,8 +79,7 @@ def rate_fingerprints(
     earlier run, put its history first and tell by ``was_high`` how those rows were rated.
     """
     if not policy.check_fingerprints:
-        unchecked = {"status": "disabled", "similarity_score": 1.0, "risk_level": "low"}
-        return printed.withColumns({name: F.lit(value) for name, value in unchecked.items()})
+        return _trusted(printed, "disabled")
     known = F.lit(_UNRATED) if was_high is None else or_default(was_high.cast("int"), _UNRATED)
     compared = scan(printed.withColumn("_high", known), ordering, HistoryCheck(policy))
     score = or_default("similarity_score", 1.0)
@@ -114,6 +133,10 @@ def changed_fingerprints(samples: DataFrame, policy: RiskPolicy = RiskPolicy())
     )
 
 
+def _trusted(printed: DataFrame, status: str) -> DataFrame:
+    return printed.withColumns({"status": F.lit(status), "similarity_score": F.lit(1.0), "risk_level": F.lit("low")})
+
+
 @dataclass(frozen=True)
 class HistoryCheck:
     """The fingerprint check as a sequential rule.

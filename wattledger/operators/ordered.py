@@ -114,17 +114,16 @@ class Ordering:
         An order of several columns must end in an id that breaks all ties.
         """
         position = F.struct(*keys, *order)
-        key_hash = "xxhash64({})".format(", ".join(["0", *(f"`{key}`" for key in keys)]))
         cuts = _sample_cuts(rows, keys, order)
-        count, cuts_json, hot_keys = cuts.agg(
+        count, cuts_json, *hot_values = cuts.agg(
             F.count("*"),
             F.to_json(F.sort_array(F.collect_list(position)), _EXACT_JSON),
-            F.collect_set(F.expr(key_hash)),
+            *(F.collect_set(F.col(key).cast("string")) for key in keys),
         ).first()
         if not count:
             return cls(keys, order)
         constant = F.from_json(F.lit(cuts_json), f"array<{cuts.schema.simpleString()}>", _EXACT_JSON)
-        is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot_keys)})")
+        is_hot = F.expr(" AND ".join(["true", *map(_is_among, cuts.dtypes, hot_values)]))
         number = let(position, lambda place: _count_below(constant, count, place))
         return cls(keys, order, F.when(is_hot, number).otherwise(0), is_hot)
 
@@ -184,6 +183,13 @@ def _before(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
     return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _is_among(typed_column: tuple[str, str], texts: Sequence[str]) -> str:
+    """Spark SQL for whether a column has one of some values. Hexadecimal texts need no escaping."""
+    name, data_type = typed_column
+    values = (f"CAST(string(X'{text.encode().hex()}') AS {data_type})" for text in texts)
+    return f"`{name}` IN ({', '.join(values)})"
+
+
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Every eighth position of each key in a uniform sample; keys with fewer get no cut."""
     spark = rows.sparkSession
