@@ -5,7 +5,7 @@ however it is inflected. The machine's factors let two terms weigh more together
 insult does next to the name of a group.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -96,8 +96,14 @@ def _term_lists(texts: pa.Array) -> pa.Array:
 
 
 def _fit(rows: Ragged, toxic: np.ndarray, bounds: SampleBounds, fitting: Fitting) -> ToxicityModel:
-    terms = _telling_terms(rows, toxic, bounds.fitted_terms)
-    return ToxicityModel(terms, fit_machine(_features(rows, _feature_numbers(terms)), toxic, len(terms), fitting))
+    """A sparse linear fit chooses the terms. With factors for all, the machine would learn the sample by heart."""
+
+    def fitted(terms: np.ndarray, rank: int) -> FactorizationMachine:
+        return fit_machine(_features(rows, _feature_numbers(terms)), toxic, len(terms), replace(fitting, rank=rank))
+
+    telling = _telling_terms(rows, toxic, bounds.fitted_terms)
+    chosen = telling[fitted(telling, 0).weights != 0]
+    return ToxicityModel(chosen, fitted(chosen, fitting.rank))
 
 
 def _telling_terms(rows: Ragged, toxic: np.ndarray, occurrences: int) -> np.ndarray:
