@@ -6,7 +6,7 @@ costs, and read backwards what the same letters cost when they are no language.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName
-from wattledger.llm.arrays import logistic, small_batches, small_slices
+from wattledger.llm.arrays import Ragged, logistic, small_batches, small_slices
 from wattledger.llm.frames import constant
 from wattledger.llm.kneser_ney import KneserNey, character_grams, symbol_table
 from wattledger.session import materialize
@@ -59,16 +59,13 @@ class LanguageIdentifier:
         return F.arrow_udf(verdicts, _VERDICT)(text)
 
     def _judge(self, texts: pa.Array, symbol_of: np.ndarray) -> pa.StructArray:
-        grams = character_grams(texts, symbol_of)
-        coded, lengths = pa.array(grams.values).dictionary_encode(), np.maximum(grams.sizes, 1)
-        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        grams, names = character_grams(texts, symbol_of), sorted(self.models)
         langs = np.full(len(texts), UNDETERMINED, object)
         lowest, scores = np.full(len(texts), np.inf), np.zeros(len(texts))
-        for lang, model in sorted(self.models.items()):
-            entropy = grams.holding(model.bits(distinct).take(codes)).sums() / lengths
-            best = (entropy < lowest) & (grams.sizes > 0)
+        for lang, entropy in zip(names, _cross_entropies(grams, map(self.models.get, names))):
+            best = entropy < lowest
             langs[best], lowest[best] = lang, entropy[best]
-            scores[best] = self._score(lang, entropy[best], lengths[best])
+            scores[best] = self._score(lang, entropy[best], grams.sizes[best])
         rejected = scores < 0.5 if self.models else grams.sizes == 0
         columns = pa.array(langs, pa.string()), pa.array(lowest, mask=np.isinf(lowest)), scores, rejected
         return pa.StructArray.from_arrays(columns, ["lang", "cross_entropy", "score", "rejected"])
@@ -99,7 +96,7 @@ def train_language_identifier(docs: DataFrame, max_grams: int = 2_000_000) -> La
         F.sum("n").alias("all"), F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("n"))).alias("held_in")
     )
     kept = _most_frequent(materialize(counts), max_grams).toArrow()
-    calibrations = _calibrate(LanguageIdentifier(_models(kept, "held_in")), texts.where("held_out"))
+    calibrations = _calibrate(_models(kept, "held_in"), texts.where("held_out"))
     return LanguageIdentifier(_models(kept, "all"), calibrations)
 
 
@@ -108,17 +105,22 @@ def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFr
     return docs.where(~identifier.identify("text")["rejected"])
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a task's grams, handing the sums on whenever they take up too much room."""
-    symbol_of, pending = symbol_table(), []
+def _texts_by_kind(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple[tuple, pa.Array]]:
+    """Small lots of texts that agree in some columns, each with these values."""
     for batch in small_batches(batches):
         rows = defaultdict(list)
-        for row, kind in enumerate(zip(batch["lang"].to_pylist(), batch["held_out"].to_pylist())):
+        for row, kind in enumerate(zip(*(batch[name].to_pylist() for name in columns))):
             rows[kind].append(row)
-        for (lang, held_out), own in rows.items():
-            grams, counts = np.unique(character_grams(batch["text"].take(own), symbol_of).values, return_counts=True)
-            kind = {"lang": pa.repeat(lang, len(grams)), "held_out": pa.repeat(held_out, len(grams))}
-            pending.append(pa.table(kind | {"gram": grams.view(np.int64), "n": counts}))
+        yield from ((kind, batch["text"].take(own)) for kind, own in rows.items())
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count a task's grams, handing the sums on whenever they take up too much room."""
+    symbol_of, pending = symbol_table(), []
+    for (lang, held_out), texts in _texts_by_kind(batches, "lang", "held_out"):
+        grams, counts = np.unique(character_grams(texts, symbol_of).values, return_counts=True)
+        kind = {"lang": pa.repeat(lang, len(grams)), "held_out": pa.repeat(held_out, len(grams))}
+        pending.append(pa.table(kind | {"gram": grams.view(np.int64), "n": counts}))
         if sum(map(len, pending)) > _GRAMS_IN_A_TASK:
             yield from _summed(pending)
             pending = []
@@ -154,15 +156,26 @@ def _models(counts: pa.Table, column: str) -> dict[str, KneserNey]:
     }
 
 
-def _calibrate(identifier: LanguageIdentifier, held_out: DataFrame) -> dict[str, Calibration]:
+def _cross_entropies(grams: Ragged, models: Iterable[KneserNey]) -> Iterator[np.ndarray]:
+    """Model by model, the bits per character of each text; NaN without letters. A gram is looked up once."""
+    coded = pa.array(grams.values).dictionary_encode()
+    distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    lengths = np.where(grams.sizes, grams.sizes, np.nan)
+    return (grams.holding(model.bits(distinct).take(codes)).sums() / lengths for model in models)
+
+
+def _calibrate(models: Mapping[str, KneserNey], held_out: DataFrame) -> dict[str, Calibration]:
     """Medians resist junk and wrong labels. Rounding leaves Spark few values to count for them."""
-    readings = {"forwards": F.col("text"), "backwards": F.reverse("text")}
-    costs = held_out.where(F.col("lang").isin(*identifier.models)).withColumns(
-        {name: F.round(identifier.identify(text)["cross_entropy"], 2) for name, text in readings.items()}
-    )
-    medians = costs.groupBy("lang").agg(*map(F.median, readings))
-    return {
-        lang: Calibration(typical, backwards)
-        for lang, typical, backwards in medians.dropna().collect()
-        if backwards > typical
-    }
+
+    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbol_of = symbol_table()
+        for (lang,), texts in _texts_by_kind(batches, "lang"):
+            readings = (character_grams(reading, symbol_of) for reading in (texts, pc.utf8_reverse(texts)))
+            forwards, backwards = (next(_cross_entropies(grams, [models[lang]])).round(2) for grams in readings)
+            rows = {"lang": pa.repeat(lang, len(texts)), "forwards": forwards, "backwards": backwards}
+            yield pa.record_batch(rows).filter(np.isfinite(forwards))
+
+    learned = held_out.where(F.col("lang").isin(*models))
+    by_language = learned.mapInArrow(costs, "lang string, forwards double, backwards double").groupBy("lang")
+    medians = by_language.agg(F.median("forwards"), F.median("backwards")).collect()
+    return {lang: Calibration(forwards, backwards) for lang, forwards, backwards in medians if backwards > forwards}
