@@ -31,7 +31,7 @@ def described(page_id, url, html):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_every_page_comes_back_as_it_was(spark, tmp_path, broadcast_bytes):
-    path = tmp_path.as_uri() if broadcast_bytes else str(tmp_path)
+    path = f"file://{tmp_path}/with blank" if broadcast_bytes else str(tmp_path)
     with spark_conf(spark, {BROADCAST_BYTES: broadcast_bytes}):
         index = write_archives(table(spark, PAGE, PAGES), path, archive_bytes=1000)
     assert in_order(read_records(index, path).collect()) == in_order(described(*page) for page in PAGES)

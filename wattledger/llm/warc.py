@@ -9,12 +9,14 @@ store or on a shared mount.
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, islice
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -145,8 +147,11 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _archive_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """Unlike Hadoop, Arrow wants a URI escaped, and has one scheme for S3."""
     folder = f"{path}/archives"
-    return fs.FileSystem.from_uri(folder) if ":/" in path else (fs.LocalFileSystem(), folder)
+    if ":/" not in path:
+        return fs.LocalFileSystem(), folder
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
 
 
 def _write_partition(
