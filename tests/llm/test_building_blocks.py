@@ -46,7 +46,7 @@ def test_components_of_a_long_chain_a_large_star_and_random_links(spark):
 
 
 def test_a_side_is_broadcast_only_up_to_its_limit(spark):
-    for limit, expected in ((800, True), (799, False)):
+    for limit, expected in ((6400, True), (6399, False)):
         with spark_conf(spark, {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
             joined = spark.range(500).join(broadcast_if_small(spark.range(100), 8), "id")
             assert ("Broadcast" in final_plan(joined)) is expected

@@ -11,7 +11,8 @@ from wattledger.functions.columns import ColumnOrName
 from wattledger.session import materialize, scratch_dir, shuffle_partitions
 
 BROADCAST_BYTES = "spark.wattledger.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 16 << 20
+_DEFAULT_BROADCAST_BYTES = 32 << 20
+_BROADCAST_ROW_OVERHEAD = 56
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -28,7 +29,7 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     measured at once, so they should be stored or cheap to compute.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    size = rows.agg(F.sum(F.lit(row_bytes) + _BROADCAST_ROW_OVERHEAD)).first()[0] or 0
     return F.broadcast(rows) if size <= limit else rows
 
 

@@ -87,14 +87,14 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Every rule with its ``regex``, filed under the ``token`` of its own that the fewest URLs hold."""
     rules = rules.dropna(subset=["pattern", "verdict"]).select("pattern", "verdict", "priority", "match_case")
     literals = rules.withColumn("token", F.explode(_tokens(F.col("pattern"), _WHOLE_TOKEN)))
-    vocabulary = broadcast_if_small(literals.select("token"), F.octet_length("token") + 16)
+    vocabulary = broadcast_if_small(literals.select("token"), F.octet_length("token"))
     counts = url_tokens.join(vocabulary, "token", "left_semi").groupBy("token").count()
     token = F.col("token")
     commonness = F.struct(token == _ANY_URL, or_default("count", 0), -F.length(token), token)
     rarest = F.min_by(token, commonness).alias("token")
     filed = literals.join(counts, "token", "left").groupBy(*rules.columns).agg(rarest)
     index = materialize(filed.withColumn("regex", _regex(F.col("pattern"), F.col("match_case"))))
-    return broadcast_if_small(index, F.octet_length(F.concat("pattern", "regex", "token")) + 64)
+    return broadcast_if_small(index, F.octet_length(F.concat("pattern", "regex", "token")))
 
 
 def _tokens(text: Column, token: str) -> Column:
