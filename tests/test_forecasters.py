@@ -18,7 +18,7 @@ from wattledger.models import lstm
 from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, Forecaster
 from wattledger.models.store import NoTrainingData, newest_model
 from wattledger.operators.series import device_series, fill_gaps, fleet_series, fleet_training_pairs, lag_windows
-from wattledger.plans import forecasts, streams
+from wattledger.plans import forecasts, kpi, streams
 from wattledger.settings import Forecasting
 from wattledger.sources.tables import read_power, read_table
 from wattledger.sources.versioned import VersionedTable
@@ -194,11 +194,12 @@ def test_the_stream_ends_with_the_forecast_of_every_minute(spark, odd_dir, tmp_p
             "last_power_w": values[-1],
             "window_mean_w": fmean(values),
             "predicted_power_w": float(slopes @ values),
+            "predicted_co2_kg": float(slopes @ values) / 60000 * 0.502,
         }
         for minute, values in windows_by_brute_force(data_dir, settings)
     ]
     assert expected
-    assert_same_rows(result.drop("predicted_co2_kg", "load_level"), expected)
+    assert_same_rows(result.drop("load_level"), expected)
 
 
 def test_the_stream_loses_and_doubles_nothing_when_it_crashes_between_its_tables(spark, tmp_path):
@@ -212,6 +213,46 @@ def test_the_stream_loses_and_doubles_nothing_when_it_crashes_between_its_tables
     assert_same_rows(result.select("timestamp_to", "window_mean_w"), expected)
 
 
+def repeating_model(spark, folder):
+    weights = [0.0] * (SHORT.window - 1) + [1.0, 0.0]
+    Forecaster("linear", weights, 0.0, 1.0, SHORT.window, 1).save(spark, str(folder), FLEET_MODEL, at(0).date())
+    return {"model_dir": str(folder), "settings": SHORT, "feed": Feed(waves=1)}
+
+
+def test_a_wrong_clock_does_not_move_the_streams_thresholds(spark, tmp_path):
+    watts = [100.0 + 7 * n % 50 for n in range(60)]
+    rows = [sample(n, n, value) for n, value in enumerate(watts)]
+    rows += [sample(100, 80_000, 1.0, created_at=at(59)), sample(101, -80_000, 1500.0)]
+    data_dir = write_tables(tmp_path, telemetry_clean=rows)
+    result = rows_of(streams.stream_forecast_job(spark, data_dir, **repeating_model(spark, tmp_path)))
+    p20, p80 = np.quantile([*watts, 1.0], [0.2, 0.8]).round(6)
+    for row in result:
+        predicted = row["predicted_power_w"]
+        assert row["load_level"] == ("HIGH" if predicted >= p80 else "LOW" if predicted <= p20 else "MID")
+    assert {row["load_level"] for row in result} == {"HIGH", "MID", "LOW"}
+
+
+def test_the_reports_show_the_streams_forecasts_also_after_a_resume(spark, tmp_path):
+    earlier = [(at(2), "lstm_v1", None), (at(3), "lstm_v1", 93.0), (at(12), "lstm_v1", 0.0), (at(12), "x", 5.0)]
+    stored = [dict(zip(("timestamp_to", "model_version", "predicted_power_w"), row)) for row in earlier]
+    options = repeating_model(spark, tmp_path)
+    for minutes in (12, 14):
+        rows = [sample(n, n, 100.0 + n) for n in range(minutes)]
+        lake = write_tables(tmp_path, telemetry_clean=rows, emission_forecast=stored)
+        result = streams.stream_forecast_kpi_job(spark, lake, output_dir=lake, **options)
+    shown = result.orderBy("timestamp_to").select("write_kind", "predicted_power_w", "pair_count", "avg_mae_w")
+    assert shown.collect() == [
+        ("kept", None, 0, None),
+        ("kept", 93, 1, 10),
+        ("updated", 111, 1, 1),
+        ("inserted", 112, 1, 1),
+        ("inserted", 113, 0, None),
+    ]
+    (latest,) = rows_of(kpi.kpi_latest(spark, lake))
+    assert (latest["timestamp_to"], latest["predicted_power_w"]) == (at(14), 113)
+    assert kpi.kpi_latest(spark, lake, model_version="x").first().predicted_power_w == 5
+
+
 def test_the_lstm_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     weights = lstm.initial_weights(3, random).astype(float)

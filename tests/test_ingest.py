@@ -56,7 +56,7 @@ def test_each_rule_on_and_beyond_its_bound(spark, tmp_path):
 def test_repeated_keys_inside_a_value_are_read_in_any_session(spark, tmp_path):
     plain = spark.newSession()
     plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
-    body = payload(cpu_count="?").replace('"?"', '{"a": 1, "a": 2}')
+    body = json.dumps(payload(cpu_count="?")).replace('"?"', '{"a": 1, "a": 2}')
     errors = ingest.request_validation_errors(plain, write_tables(tmp_path, ingest_requests=[post(1, body)]))
     assert errors.collect() == [(1, "cpu_count", "type")]
 

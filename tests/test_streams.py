@@ -1,13 +1,28 @@
 """Streams resume after a crash in mid-batch without losing or doubling anything."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, crashing_after, run_sql, sample, values_of, write_file, write_tables
-from wattledger.plans import streams, streams_sql
+from tests.odd_fleet import certificate_of, payload, post
+from tests.support import (
+    assert_same_rows,
+    at,
+    crashing_after,
+    read_rows,
+    rows_of,
+    rows_read,
+    run_sql,
+    sample,
+    values_of,
+    write_file,
+    write_tables,
+)
+from wattledger.plans import forecasts, streams, streams_sql
 from wattledger.sources.appended import AppendTable
+from wattledger.sources.schemas import TABLES
 from wattledger.sources.tables import read_table
 from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming.feed import Feed
@@ -18,6 +33,8 @@ from wattledger.streaming.progress import batch_done, has_batch
     ("name", "owner", "method", "nth_call"),
     [
         ("stream_ingest_job", AppendTable, "append", 4),
+        ("stream_whitelist_job", AppendTable, "append", 5),
+        ("stream_forecast_errors", AppendTable, "append", 4),
         ("stream_class_gate", AppendTable, "append", 2),
         ("stream_sample_dedup", AppendTable, "append", 2),
         ("stream_change_gate", AppendTable, "append", 2),
@@ -59,18 +76,18 @@ def test_a_table_that_is_ahead_of_the_checkpoint_is_refused(spark, tmp_path):
         has_batch(table, 0)
 
 
-def test_merged_predictions_can_be_judged_by_their_own_device(spark, tmp_path):
+def test_merged_predictions_are_judged_by_their_own_device(spark, tmp_path):
     output = {"produced_at": at(0), "timestamp_to": at(1), "model_version": "v", "predicted_power_w": 50.0}
     outputs = [output | {"output_id": number, "device_id": str(number)} for number in (1, 2)]
     data_dir = write_tables(tmp_path / "in", telemetry_clean=[sample(1, 0, 20.0)], forecast_outputs=outputs)
     lake = str(tmp_path / "lake")
-    streams.stream_device_forecast_upsert(spark, data_dir, output_dir=lake, feed=Feed(waves=1), thresholds_at=at(0))
+    streams.stream_device_forecast_upsert(spark, data_dir, output_dir=lake, feed=Feed(waves=1))
     strategies = values_of(read_table(spark, lake, "device_forecast"), "recommended_strategy", "device_id")
     assert [json.loads(strategy)["load_level"] for strategy in strategies] == ["HIGH", "LOW"]
+    assert strategies == values_of(forecasts.forecast_strategies(spark, data_dir), "recommended_strategy", "output_id")
 
 
-@pytest.mark.parametrize(("max_lateness", "matched"), [(None, [1, 2]), ("1 hour", [1])])
-def test_a_very_late_sample_finds_its_forecast_unless_lateness_is_limited(spark, tmp_path, max_lateness, matched):
+def test_a_very_late_sample_finds_its_forecast(spark, tmp_path):
     def forecast(minutes):
         span = {"timestamp_from": at(minutes - 1), "timestamp_to": at(minutes)}
         return span | {"device_id": "1", "model_version": "v", "predicted_power_w": 1.0}
@@ -78,8 +95,78 @@ def test_a_very_late_sample_finds_its_forecast_unless_lateness_is_limited(spark,
     # The first wave brings sample 1 and the first two forecasts, and the second brings the rest.
     data_dir = write_tables(
         tmp_path,
-        telemetry_clean=[sample(1, 0), sample(2, -5000, created_at=at(10))],
+        telemetry_clean=[sample(1, 0), sample(2, -5000, created_at=at(9000))],
         device_forecast=[forecast(-5000), forecast(0), forecast(9000)],
     )
-    errors = streams.stream_forecast_errors(spark, data_dir, feed=Feed(waves=2), max_lateness=max_lateness)
-    assert values_of(errors, "id", "id") == matched
+    errors = streams.stream_forecast_errors(spark, data_dir, feed=Feed(waves=2))
+    assert values_of(errors, "id", "id") == [1, 2]
+
+
+ARRIVAL_COLUMNS = ("created_at", "received_at", "requested_at", "polled_at", "produced_at")
+STATED_STREAMS = [name.lower() for name in vars(streams_sql) if name.startswith("STREAM_")]
+
+
+@pytest.fixture(scope="module")
+def after_growth(spark, odd_dir, tmp_path_factory):
+    """Each stream's result once it has run on the earlier rows of its tables, and then twice on all of them."""
+    tables = {name: read_rows(odd_dir, name) for name in TABLES}
+
+    def is_early(row):
+        return all(row[name] < at(60) for name in ARRIVAL_COLUMNS if name in row)
+
+    def run(name, folder):
+        early = {table: filter(is_early, rows) for table, rows in tables.items()}
+        for content in (early, tables, tables):
+            data_dir = write_tables(folder / "in", **content)
+            result = getattr(streams, name)(spark, data_dir, output_dir=str(folder / "out"), feed=Feed(waves=1))
+        return result.toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STATED_STREAMS}
+
+
+@pytest.mark.parametrize("name", STATED_STREAMS)
+def test_a_resumed_stream_takes_in_what_was_added_since(after_growth, odd_dir, name):
+    assert_same_rows(after_growth[name].result(), run_sql(odd_dir, getattr(streams_sql, name.upper())))
+
+
+def test_rows_added_to_a_file_are_delivered_however_early_they_claim_to_have_arrived(spark, tmp_path):
+    for count in (1, 2):
+        data_dir = write_tables(tmp_path, telemetry_raw=[sample(n, -n) for n in range(count)])
+        devices = streams.stream_device_latest(spark, data_dir, output_dir=data_dir, feed=Feed(waves=1))
+        assert devices.first().sample_count == count
+
+
+def test_each_post_meets_the_whitelist_of_its_moment(spark, tmp_path):
+    def call(request_id, minutes, kind):
+        named = {"mac_address": "aa-bb", "device_name": "pc", "user_name": "Bo"}
+        return named | {"request_id": request_id, "requested_at": at(minutes), "request_type": kind}
+
+    # A post arrives as many minutes after midnight as its id says. The certificates are made up for the test.
+    signed = {"mac_address": "AA:BB", "device_certificate": certificate_of("AA:BB")}
+    posts = [post(minutes, payload(), **signed) for minutes in (5, 10, 20, 25)] + [post(15, "{", **signed)]
+    calls = [call(1, 20, "remove"), call(2, 10, "add")]
+    data_dir = write_tables(tmp_path, ingest_requests=posts, registry_requests=calls)
+    (entry,) = rows_of(streams.stream_whitelist_job(spark, data_dir, feed=Feed(waves=2)))
+    assert tuple(entry.values()) == ("AA:BB", "pc", "Bo", False, at(15), 1, 1)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_sample_dedup", "stream_minute_power", "stream_quota_daily", "stream_forecast_errors"]
+)
+def test_a_small_batch_reads_no_more_when_the_history_is_ten_times_as_large(spark, tmp_path, name):
+    def deliver(folder, part, moments):
+        rows = [sample(part * 10_000 + n, minutes) for n, minutes in enumerate(moments)]
+        forecast = {"device_id": "1", "model_version": "v", "predicted_power_w": 1.0}
+        predicted = [forecast | {"timestamp_to": at(minutes)} for minutes in moments]
+        for table, content in (("telemetry_raw", rows), ("telemetry_clean", rows), ("device_forecast", predicted)):
+            write_file(folder / f"{table}.parquet/{part}.parquet", table, content)
+        write_file(folder / "quota_settings.parquet", "quota_settings", [])
+        return rows_read(spark, lambda: getattr(streams, name)(spark, str(folder), output_dir=str(folder / "out")))
+
+    def cost_after(history):
+        """The batch has a row that is new, and one that is late for a day with stored rows."""
+        deliver(tmp_path / str(history), 1, [day + minutes for day in (-1440, 0) for minutes in range(history)])
+        return deliver(tmp_path / str(history), 2, [-440, 1000])
+
+    assert 0 < cost_after(500) <= cost_after(50)

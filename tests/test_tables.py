@@ -3,7 +3,7 @@
 import json
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of, values_of, write_file
 from wattledger.session import CHECKPOINT_DIR, materialize, scratch_dir
 from wattledger.sources.appended import AppendTable
+from wattledger.sources.files import Folder
 from wattledger.sources.tables import read_table
 from wattledger.sources.versioned import VersionedTable
 
@@ -69,6 +70,16 @@ def test_a_stopped_write_leaves_the_previous_version_and_its_progress(spark, tmp
     assert (content(table), table.progress()) == ({"a": 1, "b": 4}, {"up_to": 1})
 
 
+def test_a_commit_lists_no_earlier_versions_and_survives_a_lost_hint(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    table.upsert(keyed(spark, a=1))
+    with patch.object(Folder, "names", side_effect=AssertionError):
+        table.upsert(keyed(spark, b=2))
+    (tmp_path / "_newest_commit").write_text("1")
+    table.upsert(keyed(spark, c=3))
+    assert content(table) == {"a": 1, "b": 2, "c": 3}
+
+
 def test_appending_again_adds_only_what_is_new(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "rows"), {"id": "bigint", "day": "date"}, "day")
     assert table.read().count() == 0

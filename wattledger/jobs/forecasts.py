@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wattledger.functions.times import utc_date
 from wattledger.operators.forecasts import DEVICE_FORECAST_KEY, FLEET_FORECAST_KEY, OUTPUT_ORDER
 from wattledger.sources.layout import conformed
-from wattledger.sources.schemas import TABLES
-from wattledger.sources.tables import read_table
+from wattledger.sources.schemas import FORECAST_COLUMNS, TABLES
+from wattledger.sources.tables import has_table, read_table
 from wattledger.sources.versioned import VersionedTable
 
 _WITH_PROVENANCE = TABLES["device_forecast"] | {name: TABLES["forecast_outputs"][name] for name in OUTPUT_ORDER}
@@ -27,6 +27,14 @@ def device_forecast_table(spark: SparkSession, data_dir: str, output_dir: str) -
     return table
 
 
+def fleet_forecast_table(spark: SparkSession, data_dir: str, output_dir: str) -> VersionedTable:
+    """The fleet's forecasts, as the reports read them from ``output_dir``."""
+    table = VersionedTable(spark, f"{output_dir}/emission_forecast", FLEET_FORECAST_KEY)
+    if has_table(spark, data_dir, "emission_forecast"):
+        table.start_from(read_table(spark, data_dir, "emission_forecast"))
+    return table
+
+
 def store_device_forecasts(forecasts: DataFrame, now: datetime, data_dir: str, output_dir: str) -> None:
     """Upsert devices' forecasts that were produced now. If there are none, nothing is written."""
     if not forecasts.isEmpty():
@@ -37,7 +45,4 @@ def store_device_forecasts(forecasts: DataFrame, now: datetime, data_dir: str, o
 def store_fleet_forecasts(forecasts: DataFrame, data_dir: str, output_dir: str) -> None:
     """Upsert the fleet's forecasts. If there are none, nothing is written."""
     if not forecasts.isEmpty():
-        spark = forecasts.sparkSession
-        table = VersionedTable(spark, f"{output_dir}/emission_forecast", FLEET_FORECAST_KEY)
-        table.start_from(read_table(spark, data_dir, "emission_forecast"))
-        table.upsert(forecasts)
+        fleet_forecast_table(forecasts.sparkSession, data_dir, output_dir).upsert(forecasts.select(*FORECAST_COLUMNS))

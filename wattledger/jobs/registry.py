@@ -1,16 +1,34 @@
 """Keeping the stored whitelist up to date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.keys import with_serial_ids
-from wattledger.operators.registry import audit_log, check_requests, final_entries, replay
+from wattledger.operators.registry import (
+    audit_log,
+    check_requests,
+    final_entries,
+    latest_contacts,
+    replay,
+    seen_at_contacts,
+)
 from wattledger.session import materialize
 from wattledger.sources.appended import AppendTable
 from wattledger.sources.files import Folder
-from wattledger.sources.layout import read_folders, table_path
+from wattledger.sources.layout import table_path
 from wattledger.sources.schemas import TABLES
-from wattledger.sources.versioned import VersionedTable, next_version
+from wattledger.sources.versioned import VersionedTable, next_version, version_number
+
+
+def registry_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The whitelist that the jobs keep in a folder."""
+    return VersionedTable(spark, f"{output_dir}/device_registry", ("mac_address",))
+
+
+def refused_calls(spark: SparkSession, output_dir: str) -> AppendTable:
+    """Where invalid calls are set aside, whole and with the reason."""
+    schema = TABLES["registry_requests"] | {"reason": "string"}
+    return AppendTable(spark, table_path(output_dir, "registry_quarantine"), schema)
 
 
 def merge_requests(
@@ -18,24 +36,38 @@ def merge_requests(
 ) -> None:
     """Apply the calls that no earlier run has answered, and write the result as a new version.
 
-    Each run first logs its answers in a folder of its own under ``registry_audit``. A log counts
-    only once the registry's commit names it, so calls are marked as applied exactly when they are.
-    Invalid calls are also set aside, whole, in ``registry_quarantine``.
+    Each run first logs its answers in a numbered folder under ``registry_audit``. The registry's
+    commit names the last log that counts, and those of stopped runs that do not, so calls are
+    marked as applied exactly when they are.
     """
-    spark, audit_dir = requests.sparkSession, f"{output_dir}/registry_audit"
-    logs = table.progress().get("audit_logs", [])
-    answered = read_folders(spark, audit_dir, logs, {"request_id": "bigint"})
+    spark, progress = requests.sparkSession, table.progress()
+    audit = AppendTable(spark, f"{output_dir}/registry_audit", {"request_id": "bigint", "version": "int"})
+    last, abandoned = progress.get("last_audit_log", 0), progress.get("abandoned_audit_logs", [])
+    counts = (F.col("version") <= last) & ~F.col("version").isin(abandoned)
+    answered = audit.near(requests, ["request_id"]).where(counts)
     checked = check_requests(requests.join(answered, "request_id", "left_anti"))
-    refused = TABLES["registry_requests"] | {"reason": "string"}
-    quarantine = AppendTable(spark, table_path(output_dir, "registry_quarantine"), refused)
-    quarantine.append_new(checked.where(F.isnotnull("reason")), "request_id")
+    refused_calls(spark, output_dir).append_new(checked.where(F.isnotnull("reason")), "request_id")
 
     history = materialize(replay(registry, checked))
-    log = next_version(Folder(spark, audit_dir))
-    audit_log(history, checked).write.parquet(f"{audit_dir}/{log}")
+    log = next_version(Folder(spark, audit.path))
+    audit_log(history, checked).write.parquet(f"{audit.path}/{log}")
+    number = version_number(log)
+    logs = {"last_audit_log": number, "abandoned_audit_logs": [*abandoned, *range(last + 1, number)]}
+    table.replace(numbered_entries(history, registry), logs)
 
+
+def numbered_entries(history: DataFrame, registry: DataFrame) -> DataFrame:
+    """The entries after a ``replay``, the inserted ones with ids beyond all those of a registry."""
     entries = final_entries(history)
     highest = registry.agg(F.max("id")).first()[0] or 0
     inserted = with_serial_ids(entries.where(F.isnull("id")), first=highest + 1)
-    merged = entries.where(F.isnotnull("id")).unionByName(inserted)
-    table.replace(merged.select(*registry.columns), {"audit_logs": [*logs, log]})
+    return entries.where(F.isnotnull("id")).unionByName(inserted).select(*registry.columns)
+
+
+def record_contacts(requests: DataFrame, registry: DataFrame, table: VersionedTable) -> None:
+    """Move ``last_seen`` forward from checked posts. A table that does not exist starts as the registry."""
+    if table.exists():
+        contacts = materialize(latest_contacts(requests))
+        table.upsert(seen_at_contacts(table.matching(contacts).where("is_active"), contacts))
+    else:
+        table.replace(seen_at_contacts(registry, latest_contacts(requests)))

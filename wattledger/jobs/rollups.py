@@ -2,40 +2,49 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import TimeRange, instant_of_micros, to_instant
-from wattledger.operators.emissions import add_period_totals, period_totals, with_period_figures
+from wattledger.operators.emissions import PERIOD_KEY, add_period_totals, period_totals, with_period_figures
 from wattledger.settings import Accounting
+from wattledger.sources.schemas import STORED
 from wattledger.sources.versioned import VersionedTable
 
 
+def period_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The daily, weekly and monthly roll-ups that are kept in a folder."""
+    return VersionedTable(spark, f"{output_dir}/period_totals", PERIOD_KEY, "period_start")
+
+
 def refresh_periods(
     samples: DataFrame,
     table: VersionedTable,
-    arrived_before: datetime | None = None,
+    before: datetime | None = None,
     accounting: Accounting = Accounting(),
 ) -> None:
-    """Add the samples that arrived since the last refresh to the periods in which they were taken.
+    """Add the samples that are new since the last refresh to the periods in which they were taken.
+
+    A sample is new by its ``loaded_at``, the time at which a job added it to the cleaned table,
+    however long ago it arrived. In a table that no job keeps, it is new by its ``created_at``, and
+    is not counted again once it is copied into one that they do.
 
-    The table records up to which arrival time it is complete, in the same commit as the sums, so no
-    sample is added twice. While other jobs are still writing samples, give an ``arrived_before``
-    that they have surely passed; by default everything up to the newest arrival is merged.
+    Both marks are committed together with the sums, so no sample is added twice. While other jobs
+    are still writing samples, give a time ``before`` that they have surely passed.
     """
-    recorded = table.progress().get("arrived_before")
-    since = recorded and to_instant(recorded)
-    until = arrived_before or _after_last_arrival(samples.where(TimeRange(since).contains("created_at")))
-    if table.exists() and (until is None or since and until <= since):
-        return
-    arrivals = samples.where(TimeRange(since, until).contains("created_at"))
-    table.merge(
-        period_totals(arrivals).drop("period_end", "active_days"),
-        lambda totals: with_period_figures(add_period_totals(totals), accounting),
-        {"arrived_before": until and until.isoformat()},
-    )
-
-
-def _after_last_arrival(samples: DataFrame) -> datetime | None:
-    micros = samples.agg(F.unix_micros(F.max("created_at"))).first()[0]
-    return None if micros is None else instant_of_micros(micros + 1)
+    marks = {name: to_instant(text) for name, text in table.progress().items() if text}
+    arrived, loaded = marks.get("arrived_before"), marks.get("loaded_before")
+    unstamped = F.isnull("loaded_at")
+    copied = (F.col("origin") == STORED) & (F.col("created_at") < F.lit(arrived)) if arrived else F.lit(False)
+    by_arrival = unstamped & TimeRange(arrived, before).contains("created_at")
+    new = samples.where(by_arrival | (TimeRange(loaded, before).contains("loaded_at") & ~copied))
+
+    times = {"arrived_before": F.when(unstamped, F.col("created_at")), "loaded_before": F.col("loaded_at")}
+    newest = new.agg(*(F.unix_micros(F.max(time)).alias(name) for name, time in times.items())).first().asDict()
+    moved = {name: instant_of_micros(micros + 1).isoformat() for name, micros in newest.items() if micros is not None}
+    if moved or not table.exists():
+        table.merge(
+            period_totals(new).drop("period_end", "active_days"),
+            lambda totals: with_period_figures(add_period_totals(totals), accounting),
+            moved,
+        )

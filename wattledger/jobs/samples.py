@@ -1,26 +1,37 @@
-"""Filling the raw and the cleaned table: from posts, from fallback files and from each other."""
+"""Filling the raw and the cleaned table: from posts, from fallback files and from each other.
+
+Every source numbers its rows on its own. So a row records its ``origin``, a post is known by its
+``request_id``, and the ids that are given out here lie in ranges of their own, far below any that a
+database would count to.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.jobs.registry import record_contacts, registry_table
 from wattledger.models.isolation_forest import IsolationForest
 from wattledger.operators.backups import backup_records, distinct_samples
 from wattledger.operators.cleaning import clean_values, flag_anomalies
-from wattledger.operators.keys import missing_from, with_serial_ids
-from wattledger.operators.requests import ERRORS_TYPE, triage
-from wattledger.session import materialize
+from wattledger.operators.keys import SAMPLE_IDENTITY, missing_from, with_serial_ids
+from wattledger.operators.requests import ERRORS_TYPE, check_whitelist, triage
+from wattledger.session import materialize, side_by_side
 from wattledger.sources.appended import AppendTable, sample_store
 from wattledger.sources.layout import Extent, table_path
-from wattledger.sources.schemas import TABLES
+from wattledger.sources.schemas import BACKFILLED, POSTED, REPLAYED, STORED, TABLES
 from wattledger.sources.tables import with_time_columns
+from wattledger.sources.versioned import VersionedTable
+
+_POSTED_IDS = range(-5 << 60, -4 << 60)
+_SERIAL_IDS = range(-4 << 60, -3 << 60)
 
 REFUSED_REQUEST = {
     "request_id": "bigint",
     "received_at": "timestamp",
     "client_ip": "string",
     "sender": "string",
+    "whitelisted": "boolean",
     "auth_method": "string",
     "outcome": "string",
     "reason": "string",
@@ -39,11 +50,12 @@ REFUSED_RECORD = {
 
 @dataclass(frozen=True)
 class IngestTables:
-    """Where posts end up. A stored sample's ``id`` is that of its request."""
+    """Where posts end up, and the whitelist in which they move ``last_seen``."""
 
     raw: AppendTable
     clean: AppendTable
     quarantine: AppendTable
+    registry: VersionedTable
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str) -> "IngestTables":
@@ -51,9 +63,15 @@ class IngestTables:
             sample_store(spark, output_dir, "telemetry_raw"),
             sample_store(spark, output_dir, "telemetry_clean"),
             AppendTable(spark, table_path(output_dir, "request_quarantine"), REFUSED_REQUEST, "event_date"),
+            registry_table(spark, output_dir),
         )
 
 
+def refused_records(spark: SparkSession, output_dir: str) -> AppendTable:
+    """Where the invalid records of fallback files are set aside."""
+    return AppendTable(spark, table_path(output_dir, "backup_quarantine"), REFUSED_RECORD)
+
+
 def store_requests(
     requests: DataFrame,
     registry: DataFrame,
@@ -62,53 +80,80 @@ def store_requests(
     compatibility_mode: bool = True,
     detector: IsolationForest | None = None,
 ) -> None:
-    """Put each new request either into the raw table or into quarantine, then clean the raw rows.
+    """Judge posts by a registry, store them, and note when each whitelisted device was last seen."""
+    judged = judge_requests(check_whitelist(requests, registry), key, compatibility_mode)
+    side_by_side(
+        judged.sparkSession,
+        lambda: store_judged(judged, tables, detector),
+        lambda: record_contacts(judged, registry, tables.registry),
+    )
+
+
+def judge_requests(requests: DataFrame, key: str, compatibility_mode: bool = True) -> DataFrame:
+    """Triage posts that were checked against the whitelist, once, and give them their samples' ids."""
+    sample_id = F.col("request_id").bitwiseXOR(_POSTED_IDS.start)
+    posts = requests.withColumns({"id": sample_id, "created_at": F.col("received_at"), "origin": F.lit(POSTED)})
+    return materialize(with_time_columns(triage(posts, key, compatibility_mode)))
+
+
+def store_judged(judged: DataFrame, tables: IngestTables, detector: IsolationForest | None = None) -> None:
+    """Put each new request either into the raw and the cleaned table or into quarantine.
 
     A request's body fixes its date, so only those dates are searched for requests handled before.
-    Cleaning comes last and starts from the raw table. If it fails, the raw rows stay, and the next
-    run over the same requests cleans them.
+    Cleaning comes after the raw rows are stored. If it fails they stay, and the next run over the
+    same requests cleans them.
     """
-    posts = requests.withColumns({"id": F.col("request_id"), "created_at": F.col("received_at")})
-    judged = materialize(with_time_columns(triage(posts, registry, key, compatibility_mode)))
-    extent = Extent.of(judged, "event_date", "id")
-
-    def ids_in(table: AppendTable, id_column: str) -> DataFrame:
-        return table.read(extent).where(extent.holds(id_column)).select(F.col(id_column).alias("id"))
+    accepted = F.col("outcome") == "stored"
+    new, uncleaned = judged, judged.where(accepted)
+    if tables.raw.exists() or tables.quarantine.exists():
+        extent = Extent.of(judged, "event_date", ["request_id"])
+        raw, clean, refused = (table.read(extent) for table in (tables.raw, tables.clean, tables.quarantine))
+        new = judged.join(raw.select("request_id").union(refused.select("request_id")), "request_id", "left_anti")
+        left_over = raw.join(clean, "request_id", "left_anti")
+        uncleaned = new.where(accepted).unionByName(left_over, allowMissingColumns=True)
 
-    handled = ids_in(tables.raw, "id").unionByName(ids_in(tables.quarantine, "request_id"))
-    new, accepted = judged.join(handled, "id", "left_anti"), F.col("outcome") == "stored"
-    tables.raw.append(new.where(accepted))
-    tables.quarantine.append(new.where(~accepted))
+    def store_accepted() -> None:
+        tables.raw.append(new.where(accepted))
+        tables.clean.append(_cleaned(uncleaned, detector))
 
-    stored = tables.raw.read(extent).where(extent.holds("id") & F.isnotnull("auth_method"))
-    uncleaned = stored.join(ids_in(tables.clean, "raw_id"), "id", "left_anti")
-    tables.clean.append(_cleaned(uncleaned, detector))
+    side_by_side(judged.sparkSession, store_accepted, lambda: tables.quarantine.append(new.where(~accepted)))
 
 
 def backfill_cleaned(
     raw: DataFrame, clean: AppendTable, detector: IsolationForest | None = None
 ) -> DataFrame:
     """Clean and add the raw samples that the cleaned table lacks, and return the added rows."""
-    missing = missing_from(raw, clean.read())
-    return _add_with_new_ids(_cleaned(missing, detector), clean)
+    missing = _cleaned(missing_from(raw, clean.read()), detector)
+    posted = F.col("id").between(_POSTED_IDS[0], _POSTED_IDS[-1])
+    traced = missing.withColumn("request_id", F.when(posted, F.col("id").bitwiseXOR(_POSTED_IDS.start)))
+    return _add_with_new_ids(traced, BACKFILLED, clean)
 
 
 def replay_backups(
-    files: DataFrame, stored: DataFrame, raw: AppendTable, quarantine: AppendTable
+    files: DataFrame, raw: AppendTable, quarantine: AppendTable, elsewhere: DataFrame | None = None
 ) -> DataFrame:
-    """Add the valid samples of fallback files that neither ``stored`` nor the raw table has.
+    """Add the valid samples of fallback files that are stored neither in the raw table nor ``elsewhere``.
 
-    Returns the added rows. Invalid records go into quarantine, once.
+    Returns the added rows. Of the stored samples, only those from the files' times are read. Invalid
+    records go into quarantine, once.
     """
     records = materialize(backup_records(files))
     refused = records.where(F.isnotnull("reason"))
-    quarantine.append(missing_from(refused, quarantine.read(), ["file_id", "record_no"]))
-    known = stored.unionByName(raw.read(), allowMissingColumns=True)
-    return _add_with_new_ids(missing_from(distinct_samples(records), known), raw)
+    quarantine.append(missing_from(refused, quarantine.near(refused, ["file_id"]), ["file_id", "record_no"]))
+    extent = Extent.of(with_time_columns(records.where(F.isnull("reason"))), "event_date", SAMPLE_IDENTITY)
+    known = raw.read(extent).select(*SAMPLE_IDENTITY)
+    if elsewhere is not None:
+        known = known.union(elsewhere.where(extent.holds).select(*SAMPLE_IDENTITY))
+    return _add_with_new_ids(missing_from(distinct_samples(records), known), REPLAYED, raw)
+
+
+def load_stored(samples: DataFrame, store: AppendTable) -> None:
+    """Add timed samples of another table under their own ids, unless these are there already."""
+    store.append_new(samples.withColumn("origin", F.lit(STORED)), "id")
 
 
 def store_by_day(samples: DataFrame, name: str, output_dir: str) -> AppendTable:
-    """Load samples into a table laid out by day, skipping the ids that it has already.
+    """Load samples into a table laid out by day, each once.
 
     Rows whose time is unreadable go to the table ``<name>_unreadable`` instead.
     """
@@ -116,7 +161,7 @@ def store_by_day(samples: DataFrame, name: str, output_dir: str) -> AppendTable:
     store = sample_store(spark, output_dir, name)
     set_aside = AppendTable(spark, table_path(output_dir, f"{name}_unreadable"), TABLES[name])
     timed = with_time_columns(samples)
-    store.append_new(timed.where(F.isnotnull("ts")), "id")
+    load_stored(timed.where(F.isnotnull("ts")), store)
     set_aside.append_new(timed.where(F.isnull("ts")), "id")
     return store
 
@@ -125,9 +170,8 @@ def _cleaned(raw: DataFrame, detector: IsolationForest | None) -> DataFrame:
     return flag_anomalies(clean_values(raw), detector).withColumn("raw_id", F.col("id"))
 
 
-def _add_with_new_ids(samples: DataFrame, table: AppendTable) -> DataFrame:
-    """These ids count down from -1, so that no later request can bring one of them."""
-    lowest = table.read().where(F.col("id") < 0).agg(F.min("id")).first()[0] or 0
-    numbered = with_serial_ids(samples, first=lowest - 1, step=-1)
-    table.append(with_time_columns(numbered))
+def _add_with_new_ids(samples: DataFrame, origin: str, table: AppendTable) -> DataFrame:
+    given_out = table.read().where(F.col("id").between(_SERIAL_IDS[0], _SERIAL_IDS[-1]))
+    numbered = with_serial_ids(samples, first=(given_out.agg(F.max("id")).first()[0] or _SERIAL_IDS.start) + 1)
+    table.append(with_time_columns(numbered).withColumn("origin", F.lit(origin)))
     return numbered

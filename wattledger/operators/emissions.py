@@ -1,4 +1,4 @@
-"""Energy and CO2 per sample, period, owner and class period."""
+"""Energy and CO2 per sample, session, period, owner and class period."""
 
 from collections.abc import Mapping
 
@@ -11,7 +11,7 @@ from wattledger.functions.identity import mac_of_device
 from wattledger.functions.power import usage_pattern
 from wattledger.functions.times import calendar_periods, class_period, local_date, utc_date
 from wattledger.operators.keys import of_known_devices
-from wattledger.operators.ordered import SLICE, Ordering, RunningSum
+from wattledger.operators.ordered import SLICE, Ordering, Previous, RunningSum
 from wattledger.session import materialize
 from wattledger.settings import LOCAL_TIME_ZONE, Accounting
 
@@ -50,6 +50,33 @@ def emissions_per_sample(samples: DataFrame, accounting: Accounting = Accounting
     )
 
 
+def energy_per_session(
+    samples: DataFrame, gap_minutes: int = 30, accounting: Accounting = Accounting()
+) -> DataFrame:
+    """Each device's sessions, in which a reading's watts hold until the next, and the last one's for a step.
+
+    Samples of one device and instant are one reading, with the greatest of their watts.
+    """
+    watts, micros_per_minute = F.col("watts"), 60_000_000
+    instants = of_known_devices(samples).groupBy("device_id", F.unix_micros("ts").alias("micros"))
+    readings = materialize(instants.agg(F.max("system_power_watt").alias("watts")))
+    ordering = Ordering.balanced(readings, ["device_id"], ["micros"])
+    paired = ordering.with_columns(ordering.mark(readings), {"before": Previous(F.struct("micros", watts))})
+    pause, step = F.col("micros") - F.col("before.micros"), accounting.step_minutes * micros_per_minute
+    goes_on = or_default(pause <= gap_minutes * micros_per_minute, False)
+    numbered = ordering.with_columns(paired, {"session": RunningSum((~goes_on).cast("int"))})
+    watt_steps = F.sum(F.when(goes_on, F.col("before.watts") * pause / step).otherwise(0)) + F.max_by(watts, "micros")
+    sessions = numbered.groupBy("device_id", "session").agg(
+        F.timestamp_micros(F.min("micros")).alias("session_start"),
+        F.timestamp_micros(F.max("micros") + step).alias("session_end"),
+        F.count("*").alias("reading_count"),
+        kwh(watt_steps, accounting).alias("energy_kwh"),
+        co2_kg(watt_steps, accounting).alias("co2_kg"),
+        kwh(F.sum(watts), accounting).alias("nominal_kwh"),
+    )
+    return sessions.drop("session")
+
+
 def period_totals(samples: DataFrame) -> DataFrame:
     """The sums of each device's timed samples per day, week and month, with its ``active_days``."""
     daily = (

@@ -16,7 +16,7 @@ from wattledger.operators.keys import of_known_devices
 from wattledger.operators.ordered import Ordering, RunningSum
 from wattledger.operators.registry import active_count
 from wattledger.settings import LOCAL_TIME_ZONE
-from wattledger.sources.schemas import POWER_READINGS
+from wattledger.sources.schemas import BACKFILLED, POSTED, POWER_READINGS, REPLAYED, STORED
 
 DEVICE_ATTRIBUTES = ("user_id", "gpu_model", "os_type", "os_version", "agent_version", "location")
 RISK_LEVELS = ("low", "medium", "high")
@@ -68,6 +68,37 @@ def device_pages(samples: DataFrame, readings: int = 10, time_zone: str = LOCAL_
     )
 
 
+def rated_device_pages(
+    samples: DataFrame, rated: DataFrame, readings: int = 10, time_zone: str = LOCAL_TIME_ZONE
+) -> DataFrame:
+    """Each device's whole page: ``device_info``, ``statistics``, ``fingerprint_history`` and ``recent_records``.
+
+    The ``rated`` samples carry the device's attributes and the power readings.
+    """
+    powers = {name: name.removesuffix("_watt") for name in POWER_READINGS}
+    rating = ("risk_level", "similarity_score")
+    shown = latest_per_device(rated, readings).withColumn("timestamp", local_time_text("timestamp_utc", time_zone))
+    row = F.struct("recency_rank", "timestamp", "fingerprint", *rating, *DEVICE_ATTRIBUTES, *powers.values())
+    recent = shown.withColumnsRenamed(powers).groupBy("device_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    totals = of_known_devices(samples).groupBy("device_id").agg(F.count("*").alias("total_records"))
+    newest, oldest = F.element_at("rows", 1), F.element_at("rows", -1)
+
+    def listed(*fields: str) -> Column:
+        return F.transform("rows", lambda one: F.struct(*(one[name].alias(name) for name in fields)))
+
+    return recent.join(totals, "device_id").select(
+        F.struct(
+            "device_id",
+            *(newest[name].alias(name) for name in DEVICE_ATTRIBUTES),
+            oldest["timestamp"].alias("first_seen"),
+            newest["timestamp"].alias("last_seen"),
+        ).alias("device_info"),
+        F.struct("total_records").alias("statistics"),
+        listed("timestamp", "fingerprint", *rating).alias("fingerprint_history"),
+        listed("timestamp", *powers.values(), *rating).alias("recent_records"),
+    )
+
+
 def fingerprint_histories(
     rated: DataFrame, length: int = 10, time_zone: str = LOCAL_TIME_ZONE
 ) -> DataFrame:
@@ -138,6 +169,20 @@ def daily_store_summary(stored: DataFrame) -> DataFrame:
     )
 
 
+def device_day_accounts(raw: DataFrame, cleaned: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per device and date of a lake: its rows by table and origin, and its rolled-up energy and CO2."""
+    day, origin, is_raw = ["device_id", "event_date"], F.col("origin"), F.col("is_raw")
+    rows = raw.select(*day, origin, F.lit(True).alias("is_raw")).union(cleaned.select(*day, origin, F.lit(False)))
+    counts = rows.dropna(subset=day).groupBy(*day).agg(
+        *(F.count_if(is_raw & (origin == name)).alias(f"{name}_rows") for name in (STORED, POSTED, REPLAYED)),
+        F.count_if(~is_raw).alias("cleaned_rows"),
+        F.count_if(origin == BACKFILLED).alias("backfilled_rows"),
+    )
+    figures = ["total_energy_kwh", "total_co2_kg"]
+    daily = periods.where("period_type = 'daily'").selectExpr("device_id", "period_start AS event_date", *figures)
+    return counts.join(daily, day, "left").fillna(0.0, figures)
+
+
 def approximate_activity(samples: DataFrame) -> DataFrame:
     """Estimate the distinct devices and users of timed samples per day, week and month.
 

@@ -29,11 +29,11 @@ def missing_from(
     return rows.join(known, same, "left_anti")
 
 
-def with_serial_ids(rows: DataFrame, first: int, step: int = 1) -> DataFrame:
+def with_serial_ids(rows: DataFrame, first: int) -> DataFrame:
     """Give rows a distinct ``id`` from ``first`` on. As in a database sequence, there can be gaps."""
     rows = materialize(rows)
     partition = F.spark_partition_id().cast("bigint")
     sizes = rows.groupBy(partition).count()
     longest = sizes.agg(F.max("count")).first()[0] or 0
     place = F.monotonically_increasing_id() - F.shiftleft(partition, _ROW_NUMBER_BITS)
-    return rows.withColumn("id", first + step * (partition * longest + place))
+    return rows.withColumn("id", first + partition * longest + place)

@@ -109,6 +109,19 @@ def kpi_series(
     )
 
 
+def forecast_outcomes(samples: DataFrame, forecasts: DataFrame, accounting: Accounting = Accounting()) -> DataFrame:
+    """Add to the fleet's forecasts, one per step, what was measured at their very instant and their errors."""
+    pairs = pair_with_forecasts(samples, forecasts, "exact")
+    measured = pairs.groupBy("timestamp_to").agg(
+        F.count("*").alias("pair_count"),
+        F.avg("actual_power_w").alias("actual_power_w"),
+        co2_kg(F.sum("actual_power_w"), accounting).alias("actual_co2_kg"),
+        *error_scores("predicted_power_w", "actual_power_w"),
+    )
+    named = measured.withColumnsRenamed({"mae_w": "avg_mae_w", "rmse_w": "avg_rmse_w", "mape_pct": "avg_mape_w"})
+    return forecasts.join(named, "timestamp_to", "left").fillna(0, ["pair_count", "actual_co2_kg"])
+
+
 def hourly_device_kpis(pairs: DataFrame, accounting: Accounting = Accounting()) -> DataFrame:
     """The KPIs of each device and hour that has pairs."""
     hour = floor_to_step("timestamp_to", GRANULARITY_MINUTES["hour"]).alias("hour_start")

@@ -9,7 +9,7 @@ from wattledger.functions.columns import or_default
 from wattledger.functions.identity import mac_of_device, normalize_mac, scrambled_mac_of_device
 from wattledger.operators.keys import of_known_devices
 from wattledger.operators.ordered import Ordering, Previous
-from wattledger.operators.requests import is_signed
+from wattledger.operators.requests import is_signed, sender
 
 _CALL_ORDER = ("requested_at", "request_id")
 _SETS_THE_ENTRY = ("stored", "inserted", "reactivated")
@@ -116,6 +116,34 @@ def touch_last_seen(registry: DataFrame, requests: DataFrame) -> DataFrame:
     return touched.select(*registry.columns, "contacts")
 
 
+def check_whitelist_in_time(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``sender`` and ``whitelisted`` to posts, by how their address stood in a ``replay`` on their arrival.
+
+    A call made at the same instant counts as earlier.
+    """
+    order, senders = ("arrival", "is_post", "request_id"), requests.withColumn("sender", sender())
+    posts = senders.where(is_signed()).selectExpr("sender", "received_at AS arrival", "true AS is_post", "request_id")
+    states = history.selectExpr("mac_address", "requested_at", "false", "request_id", "is_active <=> true")
+    states = states.toDF(*posts.columns, "open")
+    timeline = Ordering.balanced(posts, ["sender"], order).with_columns(
+        states.unionByName(posts, allowMissingColumns=True), {"whitelisted": Previous(F.col("open"))}
+    )
+    contacts = timeline.where("is_post AND whitelisted").select("request_id", "whitelisted")
+    return senders.join(contacts, "request_id", "left").fillna(False, "whitelisted")
+
+
+def latest_contacts(requests: DataFrame) -> DataFrame:
+    """For posts that were checked against the whitelist, each entry's latest one as ``contacted_at``."""
+    by_entry = requests.where("whitelisted").groupBy(F.col("sender").alias("mac_address"))
+    return by_entry.agg(F.max("received_at").alias("contacted_at"))
+
+
+def seen_at_contacts(entries: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Entries with ``last_seen`` moved forward to their ``latest_contacts``."""
+    contacted = entries.join(contacts, "mac_address", "left")
+    return contacted.withColumn("last_seen", F.greatest("last_seen", "contacted_at")).select(*entries.columns)
+
+
 def look_up(registry: DataFrame, addresses: Sequence[str]) -> DataFrame:
     """The entries of some addresses, which may be typed in any case and with dashes."""
     wanted = [normalize_mac(F.lit(address)) for address in addresses]

@@ -23,28 +23,40 @@ def has_wrong_certificate(key: str) -> Column:
     return is_signed() & (F.col("device_certificate") != certificate("mac_address", key))
 
 
-def authenticate(
-    requests: DataFrame, registry: DataFrame, key: str, compatibility_mode: bool = True
-) -> DataFrame:
-    """Add ``auth_method`` and ``sender`` to requests.
+def sender() -> Column:
+    """A signed request's address as the whitelist writes it, or a name made of an unsigned one's IP."""
+    return F.when(is_signed(), normalize_mac("mac_address")).otherwise(F.concat(F.lit("legacy-"), "client_ip"))
+
+
+def check_whitelist(requests: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add ``sender``, and ``whitelisted``: whether a request is signed with an active entry's address."""
+    whitelist = registry.where("is_active").select(
+        F.col("mac_address").alias("sender"), F.lit(True).alias("whitelisted")
+    )
+    looked_up = requests.withColumn("sender", sender()).join(whitelist, "sender", "left")
+    return looked_up.withColumn("whitelisted", is_signed() & F.isnotnull("whitelisted"))
+
+
+def auth_method(key: str, compatibility_mode: bool = True) -> Column:
+    """How a request that was checked against the whitelist is let in.
 
     A right certificate gives ``whitelist_auth`` for an active registry entry and
     ``fingerprint_auth`` for any other address. Unsigned requests of old agents pass as
     ``legacy_mode`` in compatibility mode. All others are ``rejected``.
     """
-    whitelist = registry.where("is_active").select(
-        F.col("mac_address").alias("sender"), F.lit(True).alias("_listed")
-    )
-    legacy_sender = F.concat(F.lit("legacy-"), "client_ip")
-    sender = F.when(is_signed(), normalize_mac("mac_address")).otherwise(legacy_sender)
-    method = (
+    return (
         F.when(~is_signed(), "legacy_mode" if compatibility_mode else "rejected")
         .when(has_wrong_certificate(key), "rejected")
-        .when(F.col("_listed"), "whitelist_auth")
+        .when(F.col("whitelisted"), "whitelist_auth")
         .otherwise("fingerprint_auth")
     )
-    looked_up = requests.withColumn("sender", sender).join(whitelist, "sender", "left")
-    return looked_up.withColumn("auth_method", method).drop("_listed")
+
+
+def authenticate(
+    requests: DataFrame, registry: DataFrame, key: str, compatibility_mode: bool = True
+) -> DataFrame:
+    """Add ``sender``, ``whitelisted`` and ``auth_method`` to requests."""
+    return check_whitelist(requests, registry).withColumn("auth_method", auth_method(key, compatibility_mode))
 
 
 def out_of_range(field: str) -> str:
@@ -73,16 +85,14 @@ def valid_samples(requests: DataFrame) -> DataFrame:
     return validate(requests).where(F.size("errors") == 0).drop("errors")
 
 
-def triage(
-    requests: DataFrame, registry: DataFrame, key: str, compatibility_mode: bool = True
-) -> DataFrame:
+def triage(requests: DataFrame, key: str, compatibility_mode: bool = True) -> DataFrame:
     """Authenticate, then validate: ``outcome`` is ``unauthorized``, ``invalid`` or ``stored``.
 
-    Refused requests keep their ``body`` and get a ``reason``.
+    The requests were checked against the whitelist. Refused ones keep their ``body`` and get a ``reason``.
     """
     rejected, invalid = F.col("auth_method") == "rejected", F.size("errors") > 0
     broken = F.transform("errors", lambda error: F.concat_ws(": ", error.field_name, error.error_kind))
-    checked = validate(authenticate(requests, registry, key, compatibility_mode))
+    checked = validate(requests.withColumn("auth_method", auth_method(key, compatibility_mode)))
     return checked.withColumns(
         {
             "outcome": F.when(rejected, "unauthorized").when(invalid, "invalid").otherwise("stored"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import to_instant
-from wattledger.jobs.rollups import refresh_periods
+from wattledger.jobs.rollups import period_table, refresh_periods
 from wattledger.operators.backups import backup_records
 from wattledger.operators.emissions import (
     PERIOD_KEY,
@@ -15,13 +15,14 @@ from wattledger.operators.emissions import (
     emissions_per_period,
     emissions_per_sample,
     energy_per_class_period,
+    energy_per_session,
 )
 from wattledger.operators.quota import QUOTA_STANDING, USER_DAY, first_alerts, rate_usage, running_usage
 from wattledger.operators.requests import has_wrong_certificate, valid_samples
 from wattledger.plans import example
 from wattledger.session import scratch_dir, spread
 from wattledger.settings import LOCAL_TIME_ZONE, Accounting, Quota
-from wattledger.sources.tables import read_power, read_table, read_timed, with_time_columns
+from wattledger.sources.tables import read_power, read_power_loads, read_table, read_timed, with_time_columns
 from wattledger.sources.versioned import VersionedTable
 
 
@@ -94,9 +95,8 @@ def period_emissions_refresh(
     A table that does not exist yet is first built from what arrived before ``new_since``.
     ``write_kind`` says what the arrivals since then did to each period.
     """
-    path = f"{output_dir or scratch_dir(spark, 'emissions')}/period_totals"
-    table = VersionedTable(spark, path, PERIOD_KEY, "period_start")
-    samples, boundary = read_power(spark, data_dir), to_instant(new_since)
+    table = period_table(spark, output_dir or scratch_dir(spark, "emissions"))
+    samples, boundary = read_power_loads(spark, data_dir), to_instant(new_since)
     refresh_periods(samples, table, boundary, accounting)
     refresh_periods(samples, table, arrived_before and to_instant(arrived_before), accounting)
     return table.read().select(
@@ -150,6 +150,17 @@ def class_period_energy(
     return energy_per_class_period(read_power(spark, data_dir), time_zone, accounting)
 
 
+def device_session_energy(
+    spark: SparkSession, data_dir: str, *, gap_minutes: int = 30, accounting: Accounting = Accounting()
+) -> DataFrame:
+    """Cut each device's samples into working sessions, and total their energy over elapsed time.
+
+    Agents skip unchanged readings, so ``energy_kwh`` can be well above ``nominal_kwh``, for which
+    each reading stands for one step. A pause of more than ``gap_minutes`` ends a session.
+    """
+    return energy_per_session(read_power(spark, data_dir), gap_minutes, accounting)
+
+
 def _rated_usage(spark: SparkSession, data_dir: str, time_zone: str, default: Quota) -> DataFrame:
     usage = running_usage(read_timed(spark, data_dir, "telemetry_raw"), time_zone)
     return rate_usage(usage, read_table(spark, data_dir, "quota_settings"), default)

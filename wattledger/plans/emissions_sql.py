@@ -85,3 +85,17 @@ SELECT coalesce(location, 'Unknown') AS location, {local("ts")}::DATE AS local_d
        sum(watts) / 60000 AS energy_kwh, energy_kwh * 0.502 AS co2_kg
 FROM {POWER} GROUP BY 1, 2, 3
 """
+
+DEVICE_SESSION_ENERGY = f"""
+WITH readings AS (SELECT device_id, ts, max(watts) AS watts FROM {DEVICE_POWER} GROUP BY 1, 2),
+neighbours AS (
+    SELECT *, coalesce(ts - lag(ts) OVER d > INTERVAL 30 MINUTE, true) AS begins,
+           epoch_us(lead(ts) OVER d) - epoch_us(ts) AS pause
+    FROM readings WINDOW d AS (PARTITION BY device_id ORDER BY ts)),
+numbered AS (
+    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY device_id ORDER BY ts) AS number FROM neighbours)
+SELECT device_id, min(ts) AS session_start, max(ts) + INTERVAL 60 SECOND AS session_end,
+       count(*) AS reading_count, sum(watts * if(pause <= 1.8e9, pause / 1e6, 60)) / 3.6e6 AS energy_kwh,
+       energy_kwh * 0.502 AS co2_kg, sum(watts) / 60000 AS nominal_kwh
+FROM numbered GROUP BY device_id, number
+"""

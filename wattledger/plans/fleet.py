@@ -17,6 +17,7 @@ from wattledger.operators.fleet import (
     latest,
     latest_per_device,
     overview,
+    rated_device_pages,
 )
 from wattledger.plans import example
 from wattledger.session import materialize, scratch_dir
@@ -155,6 +156,24 @@ def device_details(
     )
 
 
+def device_page_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    devices: Sequence[str] = (),
+    time_zone: str = LOCAL_TIME_ZONE,
+    policy: RiskPolicy = RiskPolicy(),
+) -> DataFrame:
+    """Publish each device's page with its fingerprint history and ratings as JSON, and read it back."""
+    samples = _samples(spark, data_dir, devices)
+    rated = rate_samples(samples, [*DEVICE_ATTRIBUTES, *POWER_READINGS], policy)
+    pages = rated_device_pages(samples, rated, time_zone=time_zone)
+    folder = export_json(pages, f"{output_dir or scratch_dir(spark, 'fleet')}/rated_device_pages")
+    published = spark.read.json(folder, pages.schema, mode="FAILFAST")
+    return published.select("device_info.*", "statistics.*", "fingerprint_history", "recent_records")
+
+
 def device_recent_records(
     spark: SparkSession,
     data_dir: str,

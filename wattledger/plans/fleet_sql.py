@@ -78,6 +78,21 @@ SELECT device_id,
 FROM ({DEVICE_RECENT_RECORDS}) GROUP BY device_id
 """
 
+DEVICE_PAGE_JOB = f"""{_RATED},
+shown AS (SELECT *, {_local_text("timestamp_utc")} AS "timestamp" FROM rated WHERE recency_rank <= 10),
+lists AS (
+    SELECT device_id, last("timestamp" ORDER BY recency_rank) AS first_seen,
+           list(struct_pack("timestamp", fingerprint, risk_level, similarity_score)
+                ORDER BY recency_rank) AS fingerprint_history,
+           list(struct_pack("timestamp", cpu_power := cpu_power_watt, gpu_power := gpu_power_watt,
+                            system_power := system_power_watt, risk_level := risk_level,
+                            similarity_score := similarity_score) ORDER BY recency_rank) AS recent_records
+    FROM shown GROUP BY device_id)
+SELECT device_id, user_id, gpu_model, os_type, os_version, agent_version, location, first_seen,
+       "timestamp" AS last_seen, place AS total_records, fingerprint_history, recent_records
+FROM shown JOIN lists USING (device_id) WHERE recency_rank = 1
+"""
+
 HIGH_RISK_LATEST = f"""{_RATED}
 SELECT {_FLEET_RANK} AS recency_rank, id, device_id, user_id, timestamp_utc, gpu_model, fingerprint,
        similarity_score

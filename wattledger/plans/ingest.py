@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import or_default
+from wattledger.jobs.rollups import period_table, refresh_periods
 from wattledger.jobs.samples import (
     REFUSED_RECORD,
     IngestTables,
     backfill_cleaned,
+    load_stored,
+    refused_records,
     replay_backups,
     store_by_day,
     store_requests,
@@ -15,15 +18,15 @@ from wattledger.jobs.samples import (
 from wattledger.models.isolation_forest import IsolationForest
 from wattledger.operators.backups import agent_name, backup_records
 from wattledger.operators.cleaning import clean_values
-from wattledger.operators.fleet import daily_store_summary
+from wattledger.operators.fleet import daily_store_summary, device_day_accounts
 from wattledger.operators.requests import authenticate, coerce, has_wrong_certificate, valid_samples, validate
 from wattledger.plans import example
 from wattledger.session import scratch_dir, spread
-from wattledger.sources.appended import AppendTable, sample_store
+from wattledger.settings import Accounting
+from wattledger.sources.appended import sample_store
 from wattledger.sources.exchange import export_csv, read_backup_folder, read_exported_csv
-from wattledger.sources.layout import table_path
 from wattledger.sources.schemas import HARDWARE_FIELDS, MEASUREMENTS, PAYLOAD_FIELDS, SAMPLE_FIELDS
-from wattledger.sources.tables import read_table, with_time_columns
+from wattledger.sources.tables import read_power_loads, read_table, with_time_columns
 
 # The sample fields in the order of the columns of an agent's file.
 _AGENT_ORDER = (
@@ -56,18 +59,18 @@ def ingest_job(
 ) -> DataFrame:
     """Authenticate and validate posts, store raw and cleaned samples, and quarantine the rest.
 
-    Samples are flagged by the newest detector in ``model_dir``, if there is one. Returns what the
-    written tables say became of each request.
+    Samples are flagged by the newest detector in ``model_dir``, if there is one, and whitelisted
+    senders' ``last_seen`` moves forward. Returns what the written tables say became of each request.
     """
     tables = IngestTables.at(spark, output_dir or scratch_dir(spark, "ingest"))
     registry = read_table(spark, data_dir, "device_registry")
     detector = IsolationForest.load(spark, model_dir)
     store_requests(_posts(spark, data_dir), registry, tables, key, compatibility_mode, detector)
 
-    cleaned = tables.clean.read().selectExpr("raw_id AS id", "gpu_model AS clean_gpu_model")
-    posted = tables.raw.read().where(F.isnotnull("auth_method"))
-    stored = posted.join(cleaned, "id", "left").select(
-        F.col("id").alias("request_id"),
+    posted, cleaned = (table.read().where(F.isnotnull("request_id")) for table in (tables.raw, tables.clean))
+    names = cleaned.selectExpr("request_id", "gpu_model AS clean_gpu_model")
+    stored = posted.join(names, "request_id", "left").select(
+        "request_id",
         F.lit("stored").alias("outcome"),
         "auth_method",
         "device_id",
@@ -82,6 +85,36 @@ def ingest_job(
     return stored.unionByName(refused, allowMissingColumns=True)
 
 
+def lake_update_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    key: str = example.FLEET_KEY,
+    compatibility_mode: bool = True,
+    model_dir: str | None = None,
+    accounting: Accounting = Accounting(),
+) -> DataFrame:
+    """Bring one lake up to date from all sources, and account for every device's day in it.
+
+    Stored samples are loaded and rolled up. Then posts are ingested, fallback files replayed and
+    uncleaned samples backfilled, and the roll-ups take in what these added. Every step adds only
+    what is missing, so the job can be stopped and run again at any time.
+    """
+    lake = output_dir or scratch_dir(spark, "lake")
+    tables, periods = IngestTables.at(spark, lake), period_table(spark, lake)
+    registry, detector = read_table(spark, data_dir, "device_registry"), IsolationForest.load(spark, model_dir)
+    for name, store in (("telemetry_raw", tables.raw), ("telemetry_clean", tables.clean)):
+        load_stored(with_time_columns(read_table(spark, data_dir, name)), store)
+    refresh_periods(read_power_loads(spark, lake), periods, accounting=accounting)
+
+    store_requests(_posts(spark, data_dir), registry, tables, key, compatibility_mode, detector)
+    replay_backups(read_table(spark, data_dir, "backup_files"), tables.raw, refused_records(spark, lake))
+    backfill_cleaned(tables.raw.read(), tables.clean, detector)
+    refresh_periods(read_power_loads(spark, lake), periods, accounting=accounting)
+    return device_day_accounts(tables.raw.read(), tables.clean.read(), periods.read())
+
+
 def request_authentication(
     spark: SparkSession, data_dir: str, *, key: str = example.FLEET_KEY
 ) -> DataFrame:
@@ -116,7 +149,7 @@ def clean_backfill_job(
     """
     clean = sample_store(spark, output_dir or scratch_dir(spark, "backfill"), "telemetry_clean")
     if output_dir != data_dir:
-        clean.append_new(with_time_columns(read_table(spark, data_dir, "telemetry_clean")), "id")
+        load_stored(with_time_columns(read_table(spark, data_dir, "telemetry_clean")), clean)
     raw = read_table(spark, data_dir, "telemetry_raw")
     added = backfill_cleaned(raw, clean, IsolationForest.load(spark, model_dir))
     return added.select("raw_id", *SAMPLE_FIELDS, "is_anomaly", "anomaly_reason")
@@ -145,9 +178,9 @@ def backup_replay_job(
     output_dir = output_dir or scratch_dir(spark, "replay")
     added = replay_backups(
         _fallback_files(spark, data_dir, csv_dir),
-        read_table(spark, data_dir, "telemetry_raw"),
         sample_store(spark, output_dir, "telemetry_raw"),
-        AppendTable(spark, table_path(output_dir, "backup_quarantine"), REFUSED_RECORD),
+        refused_records(spark, output_dir),
+        elsewhere=read_table(spark, data_dir, "telemetry_raw") if output_dir != data_dir else None,
     )
     return added.select(*SAMPLE_FIELDS, "copies", "first_file_id")
 

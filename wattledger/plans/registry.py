@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.identity import certificate
-from wattledger.jobs.registry import merge_requests
+from wattledger.jobs.registry import merge_requests, registry_table
 from wattledger.operators.registry import audit_log, check_requests, look_up, replay, touch_last_seen, whitelist_status
 from wattledger.plans import example
 from wattledger.session import materialize, scratch_dir
@@ -65,5 +65,5 @@ def _maintained_registry(
     spark: SparkSession, data_dir: str, output_dir: str
 ) -> tuple[VersionedTable, DataFrame]:
     """The table to write, and the registry to go on from: its last version, or else the input."""
-    table = VersionedTable(spark, f"{output_dir}/device_registry")
+    table = registry_table(spark, output_dir)
     return table, read_table(spark, output_dir if table.exists() else data_dir, "device_registry")

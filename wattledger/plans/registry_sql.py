@@ -7,7 +7,7 @@ _ENTRY = f"""mac_address, device_name, user_name, {utc("registered_date")} AS re
              {utc("last_seen")} AS last_seen"""
 
 # Applies each address's calls one by one, from its stored entry or from none.
-_WALK = f"""
+CALL_WALK = f"""
 calls AS (
     SELECT * REPLACE ({ADDRESS} AS mac_address),
            mac_address IS NOT NULL AND (request_type IN ('remove', 'get') OR request_type = 'add'
@@ -34,14 +34,14 @@ walk AS (
     FROM walk w JOIN numbered n ON n.mac_address = w.mac_address AND n.place = w.place + 1)"""
 
 REGISTRY_MERGE_JOB = f"""
-WITH RECURSIVE {_WALK}
+WITH RECURSIVE {CALL_WALK}
 SELECT {_ENTRY}, is_active, notes
 FROM (SELECT *, unnest(entry) FROM walk WHERE entry IS NOT NULL)
 QUALIFY place = max(place) OVER (PARTITION BY mac_address)
 """
 
 REGISTRY_REQUEST_OUTCOMES = f"""
-WITH RECURSIVE {_WALK}
+WITH RECURSIVE {CALL_WALK}
 SELECT request_id, c.mac_address, coalesce(outcome, 'invalid') AS outcome,
        entry.device_name AS device_name, is_active
 FROM calls c LEFT JOIN walk USING (request_id)

@@ -13,12 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.identity import FINGERPRINT_FIELDS
 from wattledger.functions.times import to_instant
-from wattledger.jobs.forecasts import device_forecast_table
+from wattledger.jobs.forecasts import device_forecast_table, fleet_forecast_table
+from wattledger.jobs.registry import refused_calls
 from wattledger.jobs.samples import IngestTables
 from wattledger.jobs.training import detector_for, forecaster_for
 from wattledger.models.forecaster import FLEET_MODEL
 from wattledger.models.isolation_forest import FEATURES, IsolationForest
-from wattledger.operators.forecasts import DEVICE_FORECAST_KEY, FLEET_FORECAST_KEY
+from wattledger.operators.forecasts import DEVICE_FORECAST_KEY
+from wattledger.operators.kpi import forecast_outcomes
 from wattledger.operators.polls import POLL_POSITION
 from wattledger.operators.quota import QUOTA_STANDING, USER_DAY
 from wattledger.operators.thresholds import device_thresholds, threshold_history
@@ -28,9 +30,9 @@ from wattledger.settings import CHANGE_THRESHOLD, LOCAL_TIME_ZONE, Accounting, F
 from wattledger.sources.appended import AppendTable
 from wattledger.sources.layout import table_path
 from wattledger.sources.schemas import SAMPLE_FIELDS, TABLES, TIME_COLUMNS, Schema
-from wattledger.sources.tables import read_power, read_table
+from wattledger.sources.tables import has_table, read_power, read_table
 from wattledger.sources.versioned import VersionedTable
-from wattledger.streaming import forecasts, samples, stateful, totals
+from wattledger.streaming import forecasts, samples, stateful, totals, whitelist
 from wattledger.streaming.feed import Feed
 
 _POWER_SAMPLE = ("id", "device_id", "timestamp_utc", "system_power_watt")
@@ -51,10 +53,41 @@ def stream_ingest_job(
     tables = IngestTables.at(spark, job.output_dir)
     registry = partial(read_table, spark, data_dir, "device_registry")
     detector = IsolationForest.load(spark, model_dir)
-    job.run({"ingest_requests": ["*"]}, samples.ingest, registry, tables, key, compatibility_mode, detector)
-    return tables.clean.read().select(
-        F.col("raw_id").alias("request_id"), "auth_method", *SAMPLE_FIELDS, "is_anomaly", "anomaly_reason"
-    )
+    job.run(_whole("ingest_requests"), samples.ingest, registry, tables, key, compatibility_mode, detector)
+    posted = tables.clean.read().where(F.isnotnull("request_id"))
+    return posted.select("request_id", "auth_method", *SAMPLE_FIELDS, "is_anomaly", "anomaly_reason")
+
+
+def stream_whitelist_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    key: str = example.FLEET_KEY,
+    compatibility_mode: bool = True,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Run ingest and administrators' calls against one live whitelist, and count each entry's contacts.
+
+    A contact is a signed post with the address of an entry that was active when it arrived.
+    """
+    job = _Job(spark, data_dir, output_dir, feed, "whitelist")
+    tables, refused = IngestTables.at(spark, job.output_dir), refused_calls(spark, job.output_dir)
+    tables.registry.start_from(read_table(spark, data_dir, "device_registry"))
+    detector = IsolationForest.load(spark, model_dir)
+    inputs = _whole("ingest_requests", "registry_requests")
+    job.run(inputs, whitelist.ingest_with_calls, tables, refused, key, compatibility_mode, detector)
+
+    entries = tables.registry.read().select("mac_address", "device_name", "user_name", "is_active", "last_seen")
+    contacts = {
+        "stored_contacts": tables.raw.read().where("auth_method = 'whitelist_auth'"),
+        "refused_contacts": tables.quarantine.read().where("whitelisted"),
+    }
+    for name, posts in contacts.items():
+        counts = posts.groupBy(F.col("sender").alias("mac_address")).agg(F.count("*").alias(name))
+        entries = entries.join(counts, "mac_address", "left")
+    return entries.fillna(0, list(contacts))
 
 
 def stream_class_gate(
@@ -84,7 +117,7 @@ def stream_change_gate(
     job = _Job(spark, data_dir, output_dir, feed, "change_gate")
     table = job.appended("forwarded_samples", stateful.FORWARDED_SAMPLE)
     baselines = job.state("baselines", stateful.BASELINE_KEY)
-    job.run({"telemetry_raw": ["*"]}, stateful.forward_changes, table, baselines, change_threshold)
+    job.run(_whole("telemetry_raw"), stateful.forward_changes, table, baselines, change_threshold)
     return table.read().select("id", "device_id", "skipped_before")
 
 
@@ -139,7 +172,7 @@ def stream_sample_dedup(
     """Drop the samples that agents sent more than once, keeping the first to arrive."""
     job = _Job(spark, data_dir, output_dir, feed, "sample_dedup")
     table = job.appended("distinct_samples", TABLES["telemetry_raw"] | TIME_COLUMNS, "event_date")
-    job.run({"telemetry_raw": ["*"]}, samples.drop_repeats, table)
+    job.run(_whole("telemetry_raw"), samples.drop_repeats, table)
     return table.read().select("id", "device_id", "timestamp_utc", "system_power_watt", "created_at")
 
 
@@ -182,37 +215,67 @@ def stream_forecast_job(
     now: datetime | str = example.NOW,
     settings: Forecasting = Forecasting(),
 ) -> DataFrame:
-    """Keep forecasting the fleet's next step as cleaned samples arrive; late ones revise forecasts."""
-    job = _Job(spark, data_dir, output_dir, feed, "forecast")
-    model = forecaster_for(spark, data_dir, model_dir, FLEET_MODEL, to_instant(now).date(), settings)
-    table = job.versioned("streamed_forecast", FLEET_FORECAST_KEY)
-    steps = job.state("steps", forecasts.STEP_KEY)
-    counts = job.state("watt_counts", forecasts.WATT_COUNT_KEY)
-    job.run({"telemetry_clean": _POWER_SAMPLE}, forecasts.keep_forecasting, model, table, steps, counts, settings)
-    return table.read().select(
+    """Keep forecasting the fleet's next step as cleaned samples arrive; late ones revise forecasts.
+
+    The forecasts also go into the folder's ``emission_forecast``, which the reports read.
+    """
+    tables = _keep_forecasting(_Job(spark, data_dir, output_dir, feed, "forecast"), model_dir, now, settings)
+    return tables.streamed.read().select(
         "timestamp_to", "last_power_w", "window_mean_w", "predicted_power_w", "predicted_co2_kg", "load_level"
     )
 
 
+def stream_forecast_kpi_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    model_dir: str | None = None,
+    now: datetime | str = example.NOW,
+    settings: Forecasting = Forecasting(),
+) -> DataFrame:
+    """Run the forecasting stream, and show every stored or live forecast against what was measured.
+
+    ``write_kind`` tells whether the stream left a stored forecast as it was, updated it or inserted it.
+    """
+    job = _Job(spark, data_dir, output_dir, feed, "forecast")
+    own_version = F.col("model_version") == settings.model_version
+    at_start = job.state("stored_at_start", ("timestamp_to",))
+    at_start.start_from(read_table(spark, data_dir, "emission_forecast").where(own_version).select("timestamp_to"))
+    tables = _keep_forecasting(job, model_dir, now, settings)
+
+    live = tables.streamed.read().selectExpr("timestamp_to", "model_version AS live_version")
+    kind = F.when(F.isnull("live_version"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    shown = (
+        tables.published.read()
+        .join(live, "timestamp_to", "left")
+        .where(F.coalesce(F.col("model_version") == F.col("live_version"), own_version))
+        .join(at_start.read().withColumn("was_stored", F.lit(True)), "timestamp_to", "left")
+        .select("timestamp_to", kind.alias("write_kind"), "predicted_power_w", "predicted_co2_kg")
+    )
+    return forecast_outcomes(read_power(spark, data_dir), materialize(shown), settings)
+
+
 def stream_device_forecast_upsert(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
     feed: Feed = Feed(),
-    thresholds_at: datetime | str | None = None,
+    now: datetime | str = example.NOW,
     accounting: Accounting = Accounting(),
 ) -> DataFrame:
     """Merge arriving per-device predictions into the stored forecasts; the latest produced wins.
 
-    Strategies follow the default thresholds, or each device's own as of ``thresholds_at``.
+    Strategies follow each device's own thresholds as of ``now``, or the defaults if it has no history.
     """
     job = _Job(spark, data_dir, output_dir, feed, "device_forecast")
     table = device_forecast_table(spark, data_dir, job.output_dir)
     thresholds = None
-    if thresholds_at:
-        thresholds = materialize(device_thresholds(read_power(spark, data_dir, threshold_history(thresholds_at))))
-    job.run({"forecast_outputs": ["*"]}, forecasts.merge_device_outputs, table, accounting, thresholds)
+    if has_table(spark, data_dir, "telemetry_clean"):
+        thresholds = materialize(device_thresholds(read_power(spark, data_dir, threshold_history(now))))
+    job.run(_whole("forecast_outputs"), forecasts.merge_device_outputs, table, accounting, thresholds)
     return table.read().select(
         *DEVICE_FORECAST_KEY,
         "output_id",
@@ -224,18 +287,14 @@ def stream_device_forecast_upsert(
 
 
 def stream_forecast_errors(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    feed: Feed = Feed(),
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Match arriving samples with arriving device forecasts, and emit each error once."""
     job = _Job(spark, data_dir, output_dir, feed, "forecast_errors")
     table = job.appended("forecast_errors", forecasts.FORECAST_ERROR)
+    seen = job.log("seen_samples", forecasts.SEEN_SAMPLE), job.log("seen_forecasts", forecasts.SEEN_FORECAST)
     tables = {"telemetry_clean": _POWER_SAMPLE, "device_forecast": [*DEVICE_FORECAST_KEY, "predicted_power_w"]}
-    job.run(tables, forecasts.match_errors, table.path, max_lateness)
+    job.run(tables, forecasts.match_errors, table, *seen)
     return table.read()
 
 
@@ -255,11 +314,32 @@ class _Job:
     def versioned(self, name: str, keys: tuple[str, ...], date_column: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output_dir}/{name}", keys, date_column)
 
-    def state(self, name: str, keys: tuple[str, ...]) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.progress_dir}/{name}", keys)
+    def state(self, name: str, keys: tuple[str, ...], date_column: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.progress_dir}/{name}", keys, date_column)
+
+    def log(self, name: str, schema: Schema) -> AppendTable:
+        return AppendTable(self.spark, table_path(self.progress_dir, name), schema, "event_date")
 
     def run(self, tables: Mapping[str, Sequence[str]], stream: Callable[..., DataStreamWriter], *arguments) -> None:
         """Run a streaming function on a stream of some columns of each table, followed by further arguments."""
         self.feed.run(
             self.spark, self.data_dir, tables, self.progress_dir, lambda *rows: stream(*rows, *arguments)
         )
+
+
+def _whole(*tables: str) -> dict[str, list[str]]:
+    return {name: list(TABLES[name]) for name in tables}
+
+
+def _keep_forecasting(
+    job: _Job, model_dir: str | None, now: datetime | str, settings: Forecasting
+) -> forecasts.ForecastTables:
+    model = forecaster_for(job.spark, job.data_dir, model_dir, FLEET_MODEL, to_instant(now).date(), settings)
+    tables = forecasts.ForecastTables(
+        fleet_forecast_table(job.spark, job.data_dir, job.output_dir),
+        job.versioned("streamed_forecast", ("timestamp_to",)),
+        job.state("steps", forecasts.STEP_KEY),
+        job.state("watt_counts", forecasts.WATT_COUNT_KEY, "event_date"),
+    )
+    job.run({"telemetry_clean": [*_POWER_SAMPLE, "created_at"]}, forecasts.keep_forecasting, model, tables, settings)
+    return tables

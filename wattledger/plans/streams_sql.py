@@ -2,9 +2,11 @@
 
 from wattledger.plans.agent_sql import change_walk
 from wattledger.plans.common_sql import (
+    ADDRESS,
     CLEAN_GPU,
     DEVICE_POWER,
     SAMPLE_COLUMNS,
+    SIGNED,
     against_quota,
     class_period,
     local,
@@ -15,12 +17,31 @@ from wattledger.plans.emissions_sql import CHARGES
 from wattledger.plans.fleet_sql import ratings
 from wattledger.plans.forecasts_sql import UPSERTED_VALUES, winning_outputs
 from wattledger.plans.ingest_sql import VALID_POSTS
+from wattledger.plans.registry_sql import CALL_WALK
 
 STREAM_INGEST_JOB = f"""
 SELECT request_id, auth_method, {SAMPLE_COLUMNS}, false AS is_anomaly, NULL::VARCHAR AS anomaly_reason
 FROM (SELECT * REPLACE ({CLEAN_GPU} AS gpu_model) FROM {VALID_POSTS}) WHERE auth_method <> 'rejected'
 """
 
+STREAM_WHITELIST_JOB = f"""
+WITH RECURSIVE {CALL_WALK},
+posts AS (SELECT request_id, {ADDRESS} AS mac_address, received_at FROM ingest_requests WHERE {SIGNED}),
+placed AS (
+    SELECT p.*, count(n.place) AS place
+    FROM posts p LEFT JOIN numbered n ON n.mac_address = p.mac_address AND requested_at <= received_at
+    GROUP BY ALL),
+contacts AS (
+    SELECT mac_address, max(received_at) AS latest, count(*) AS in_all,
+           count(*) FILTER (placed.request_id IN (SELECT request_id FROM ({STREAM_INGEST_JOB}))) AS accepted
+    FROM placed JOIN walk USING (mac_address, place) WHERE is_active GROUP BY mac_address)
+SELECT mac_address, entry.device_name AS device_name, entry.user_name AS user_name, is_active,
+       {utc("greatest(walk.last_seen, latest)")} AS last_seen, coalesce(accepted, 0) AS stored_contacts,
+       coalesce(in_all - accepted, 0) AS refused_contacts
+FROM walk LEFT JOIN contacts USING (mac_address) WHERE entry IS NOT NULL
+QUALIFY place = max(place) OVER (PARTITION BY mac_address)
+"""
+
 STREAM_CLASS_GATE = f"""
 SELECT *, {local("polled_at")}::DATE AS local_date, {class_period("polled_at")} AS period_no
 FROM (SELECT DISTINCT poll_id, device_id, {utc("polled_at")} AS polled_at FROM agent_polls)

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -54,6 +56,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run writes to different tables at the same time. If one fails, the others still end first."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for write in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            write.result()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,23 +1,27 @@
 """Plain Parquet tables that only grow, and that a rerun or a retried batch does not double."""
 
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.sources.files import Folder
 from wattledger.sources.layout import Extent, conformed, read_folders, table_path, write_parquet
-from wattledger.sources.schemas import TABLES, TIME_COLUMNS, Schema
+from wattledger.sources.schemas import PROVENANCE, TABLES, TIME_COLUMNS, Schema
 
-# What the jobs record about the origin of the samples that they store.
-_ORIGIN_COLUMNS = {
-    "telemetry_raw": {"auth_method": "string", "sender": "string"},
-    "telemetry_clean": {"auth_method": "string", "raw_id": "bigint"},
-}
+_LAST_BATCH_HINT = "_last_begun_batch"
+_LAST_LOAD_HINT = "_last_load_micros"
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A folder of Parquet files, optionally with a folder per date, for one writer at a time."""
+    """A folder of Parquet files, optionally with a folder per date, for one writer at a time.
+
+    If the schema has the column ``loaded_at``, each append stamps its rows with a later time than
+    the one before, by which readers can tell what is new to them.
+    """
 
     spark: SparkSession
     path: str
@@ -28,36 +32,44 @@ class AppendTable:
         return Folder(self.spark, self.path).exists()
 
     def read(self, extent: Extent | None = None) -> DataFrame:
-        """The table's rows, or those of an extent's dates; none if nothing was written yet."""
+        """The table's rows, or those within an extent; none if nothing was written yet."""
         root = Folder(self.spark, self.path)
         wanted = sorted(extent.folders) if extent and self.date_column else ["."]
-        return read_folders(self.spark, self.path, filter(root.has, wanted), self.schema)
+        rows = read_folders(self.spark, self.path, filter(root.has, wanted), self.schema)
+        return rows.where(extent.holds) if extent else rows
+
+    def near(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """All stored rows that agree with a given row in its date and some columns, and few others."""
+        return self.read(Extent.of(rows, self.date_column, columns) if self.exists() else None)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns that they lack are null, and those that the table lacks are dropped."""
-        if self.date_column and Folder(self.spark, self.path).count("*.parquet"):
+        root = Folder(self.spark, self.path)
+        if self.date_column and root.count("*.parquet"):
             raise ValueError(f"{self.path} is not laid out by {self.date_column}")
+        if "loaded_at" in self.schema:
+            micros = max(time.time_ns() // 1000, (root.read_hint(_LAST_LOAD_HINT) or 0) + 1)
+            root.write_hint(_LAST_LOAD_HINT, micros)
+            rows = rows.withColumn("loaded_at", F.timestamp_micros(F.lit(micros)))
         write_parquet(conformed(rows, self.schema), self.path, self.date_column, mode="append")
 
-    def append_new(self, rows: DataFrame, id_column: str) -> None:
-        """Add the rows whose id is not stored, which also completes an interrupted write."""
+    def append_new(self, rows: DataFrame, *keys: str) -> None:
+        """Add the rows whose keys are not stored, which also completes an interrupted write."""
         if self.exists():
-            extent = Extent.of(rows, self.date_column, id_column)
-            stored = self.read(extent).select(id_column).where(extent.holds(id_column))
-            rows = rows.join(stored, id_column, "left_anti")
+            rows = rows.join(self.near(rows, keys).select(*keys), list(keys), "left_anti")
         self.append(rows)
 
-    def append_batch(self, rows: DataFrame, id_column: str, batch_id: int) -> None:
+    def append_batch(self, rows: DataFrame, batch_id: int, *keys: str) -> None:
         """Add a batch of the one stream that fills the table. Only a retry needs to read it."""
-        root, marker = Folder(self.spark, self.path), f"_begun_batches/{batch_id}"
-        if root.has(marker):
-            self.append_new(rows, id_column)
-        else:
-            root.write_text(marker, "")
+        root = Folder(self.spark, self.path)
+        last = root.read_hint(_LAST_BATCH_HINT) if root.exists() else -1
+        root.write_hint(_LAST_BATCH_HINT, batch_id)
+        if last is not None and last < batch_id:
             self.append(rows)
+        else:
+            self.append_new(rows, *keys)
 
 
 def sample_store(spark: SparkSession, data_dir: str, name: str) -> AppendTable:
     """``telemetry_raw`` or ``telemetry_clean`` laid out by day, as every report can read it."""
-    schema = TABLES[name] | _ORIGIN_COLUMNS[name] | TIME_COLUMNS
-    return AppendTable(spark, table_path(data_dir, name), schema, "event_date")
+    return AppendTable(spark, table_path(data_dir, name), TABLES[name] | PROVENANCE[name] | TIME_COLUMNS, "event_date")

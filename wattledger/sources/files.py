@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +20,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._root)
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._file_system.isFile(self._root)
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._child(name))
 
@@ -41,18 +46,33 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}"
-        stream = self._file_system.create(self._child(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(draft, text, overwrite=False)
         self.publish(draft, name)
 
+    def write_hint(self, name: str, number: int) -> None:
+        """Note a number in place of the last one. A stop may lose it, so readers must do without."""
+        self._write(name, f"{number}\n", overwrite=True)
+
+    def read_hint(self, name: str) -> int | None:
+        """The number that was last noted, unless it is missing or half written."""
+        try:
+            text = self.read_text(name) if self.has(name) else ""
+        except Py4JJavaError:
+            return None
+        return int(text) if text.endswith("\n") else None
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
         if self.has(name) or not self._file_system.rename(self._child(draft), self._child(name)):
             raise OSError(f"cannot publish {self.path}/{name}")
 
+    def _write(self, name: str, text: str, overwrite: bool) -> None:
+        stream = self._file_system.create(self._child(name), overwrite)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 

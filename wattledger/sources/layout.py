@@ -1,7 +1,9 @@
 """How tables lie in folders, and how a reader skips the folders that it does not need."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.sources.schemas import Schema, ddl
 
 _NULL_IN_FOLDER_NAMES = "__HIVE_DEFAULT_PARTITION__"
+_MOST_RANGES = 8  # beyond these, neighbouring dates share a range, so that the filter stays short
 
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
@@ -43,23 +46,43 @@ def read_folders(spark: SparkSession, path: str, folders: Iterable[str], schema:
     return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*paths)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Extent:
-    """Where in a table some rows can be: in which date folders, and in what range of ids."""
+    """Where in a table the like of some rows can be: in which date folders, and in what ranges.
+
+    ``holds`` is a filter by which Parquet skips files and pages. Every date has ranges of its own,
+    so one late row does not make a reader go through all of its day.
+    """
 
     folders: frozenset[str]
-    lowest_id: int | None
-    highest_id: int | None
+    holds: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, date_column: str | None, id_column: str | None = None) -> "Extent":
-        """Measure rows. The calendar bounds the number of their dates."""
-        folder = f"'{date_column}=' || coalesce(string({date_column}), '{_NULL_IN_FOLDER_NAMES}')"
-        ids = F.col(id_column) if id_column else F.lit(None).cast("bigint")
-        folders = F.collect_set(F.expr(folder)) if date_column else F.array()
-        names, lowest, highest = rows.agg(folders, F.min(ids), F.max(ids)).first()
-        return cls(frozenset(names), lowest, highest)
-
-    def holds(self, id_column: str) -> Column:
-        """A filter by which Parquet skips the row groups that have none of the ids."""
-        return F.col(id_column).between(F.lit(self.lowest_id), F.lit(self.highest_id))
+    def of(cls, rows: DataFrame, date_column: str | None, columns: Sequence[str]) -> "Extent":
+        """Measure rows, whose ``columns`` are not null. The calendar bounds the number of their dates."""
+        name = f"'{date_column}=' || coalesce(string({date_column}), '{_NULL_IN_FOLDER_NAMES}')"
+        types = dict(rows.dtypes)
+        ends = (F.array(F.min(key), F.max(key)) for key in (_sort_key(column, types[column]) for column in columns))
+        by_date = rows.dropna(subset=list(columns)).groupBy(F.expr(name) if date_column else F.lit(""))
+        dates = sorted(by_date.agg(*ends).collect())
+
+        def within(some: Sequence[tuple]) -> str:
+            ranges = zip(columns, zip(*(date[1:] for date in some)))
+            return " AND ".join(_between(column, types[column], *zip(*pairs)) for column, pairs in ranges)
+
+        tests = map(within, batched(dates, ceil(len(dates) / _MOST_RANGES) or 1))
+        return cls(frozenset(date[0] for date in dates), F.expr(" OR ".join(tests) or "false"))
+
+
+def _sort_key(name: str, data_type: str) -> Column:
+    """A column as text or whole numbers, which leave Spark and return to it unchanged."""
+    return {"timestamp": F.unix_micros, "date": F.unix_date}.get(data_type, F.col)(name)
+
+
+def _between(name: str, data_type: str, lows: Sequence, highs: Sequence) -> str:
+    def literal(key: str | int) -> str:
+        if data_type == "string":
+            return f"string(X'{key.encode().hex()}')"
+        return {"timestamp": f"timestamp_micros({key})", "date": f"date_from_unix_date({key})"}.get(data_type, str(key))
+
+    return f"`{name}` >= {literal(min(lows))} AND `{name}` <= {literal(max(highs))}"

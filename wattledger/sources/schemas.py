@@ -61,6 +61,11 @@ AGENT_NAMES = {
 # What a table of samples has in addition once it is laid out by day.
 TIME_COLUMNS = {"ts": "timestamp", "event_date": "date"}
 
+# What the jobs record about each sample that they store: by which way it came, and when it was added.
+_ARRIVAL = {"origin": "string", "loaded_at": "timestamp", "request_id": "bigint", "auth_method": "string"}
+PROVENANCE = {"telemetry_raw": _ARRIVAL | {"sender": "string"}, "telemetry_clean": _ARRIVAL | {"raw_id": "bigint"}}
+STORED, POSTED, REPLAYED, BACKFILLED = "stored", "posted", "replayed", "backfilled"
+
 FORECAST_COLUMNS = {
     "timestamp_from": "timestamp",
     "timestamp_to": "timestamp",

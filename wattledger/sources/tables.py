@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import once
 from wattledger.functions.times import MICROSECOND, TimeRange, floor_instant, parse_instant, utc_date
 from wattledger.settings import Forecasting
+from wattledger.sources.appended import sample_store
 from wattledger.sources.files import Folder
-from wattledger.sources.layout import table_path
+from wattledger.sources.layout import conformed, table_path
 from wattledger.sources.schemas import TABLES, TIME_COLUMNS, ddl
 from wattledger.sources.versioned import VersionedTable
 
 _BEYOND_ANY_OFFSET = timedelta(days=1)
+_FILE_FORMATS = ("parquet", "json")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +32,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.drop("event_date")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds a table in any form."""
+    plain = (Folder(spark, table_path(data_dir, name, file_format)) for file_format in _FILE_FORMATS)
+    return any(table.exists() for table in plain) or VersionedTable(spark, f"{data_dir}/{name}").exists()
+
+
+def receives_files(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is a folder that grows by new files, and not one file or a versioned table."""
+    if VersionedTable(spark, f"{data_dir}/{name}").exists():
+        return False
+    return not Folder(spark, table_path(data_dir, name, _file_format(spark, data_dir, name))).is_file()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the files that arrive in a table's folder as a stream, with the declared schema."""
     file_format = _file_format(spark, data_dir, name)
@@ -74,6 +89,14 @@ def read_power(spark: SparkSession, data_dir: str, span: TimeRange = TimeRange()
     return samples.where(F.col("system_power_watt").isNotNull())
 
 
+def read_power_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of ``read_power`` with the ``origin`` and ``loaded_at`` of each row, null where no job recorded them."""
+    store = sample_store(spark, data_dir, "telemetry_clean")
+    if Folder(spark, store.path).count("event_date=*"):
+        return store.read().dropna(subset=["ts", "system_power_watt"])
+    return conformed(read_power(spark, data_dir), store.schema)
+
+
 def read_lookback(
     spark: SparkSession, data_dir: str, now: str | datetime, settings: Forecasting
 ) -> DataFrame:
@@ -83,7 +106,7 @@ def read_lookback(
 
 
 def _file_format(spark: SparkSession, data_dir: str, name: str) -> str:
-    for file_format in ("parquet", "json"):
+    for file_format in _FILE_FORMATS:
         if Folder(spark, table_path(data_dir, name, file_format)).exists():
             return file_format
     raise FileNotFoundError(f"there is no table {name} in {data_dir}")

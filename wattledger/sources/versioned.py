@@ -6,12 +6,14 @@ now make up the table. Readers follow the newest commit, so a stopped write is n
 
 import dataclasses
 import json
-from collections.abc import Callable, Mapping, Sequence, Set
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import count, takewhile
 from posixpath import basename
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.session import materialize
@@ -21,12 +23,18 @@ from wattledger.sources.layout import Extent, read_folders, write_parquet
 Progress = Mapping[str, Any]
 
 _COMMIT_FILE = "_commit.json"
+# Spares readers and writers a listing of all versions that there have ever been.
+_NEWEST_HINT = "_newest_commit"
 
 
 def next_version(folder: Folder) -> str:
     """The name for a new version. The number of a write that was stopped is not used again."""
-    last = next(folder.names("version=*"), "version=0")
-    return f"version={int(last.removeprefix('version=')) + 1:08d}"
+    return _version_name(version_number(next(_newest_first(folder), "version=0")) + 1)
+
+
+def version_number(name: str) -> int:
+    """The number in a version's folder name."""
+    return int(name.removeprefix("version="))
 
 
 @dataclass(frozen=True)
@@ -75,6 +83,19 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.path} has no committed version")
         return self._rows(commit)
 
+    def matching(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that share their keys, or some of them, with given rows. Little else is read."""
+        keys, commit = list(keys or self.keys), self._last_commit()
+        extent = Extent.of(rows, self.date_column, [key for key in keys if key != self.date_column])
+        nearby = self._rows(commit.within(extent.folders) if self.date_column else commit, extent.holds)
+        return nearby.join(rows.select(*keys).distinct(), keys, "left_semi")
+
+    def since(self, first: date) -> DataFrame:
+        """The rows from a date on, without listing the files of earlier ones."""
+        commit = self._last_commit()
+        dates = set(map(basename, commit.base + commit.changes))
+        return self._rows(commit.within({name for name in dates if name >= f"{self.date_column}={first}"}))
+
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make the rows the table's whole content."""
         version, written = self._write(rows)
@@ -101,12 +122,9 @@ class VersionedTable:
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress | None = None
     ) -> None:
         """Upsert what ``combine`` makes of the rows together with the stored rows of their keys."""
-        if commit := self._last_commit():
+        if self.exists():
             rows = materialize(rows)
-            if self.date_column:
-                commit = commit.within(Extent.of(rows, self.date_column).folders)
-            touched = self._rows(commit).join(rows.select(*self.keys), list(self.keys), "left_semi")
-            rows = touched.select(*rows.columns).unionByName(rows)
+            rows = self.matching(rows).select(*rows.columns).unionByName(rows)
         self.upsert(combine(rows), progress)
 
     def superseded_versions(self) -> list[str]:
@@ -116,11 +134,11 @@ class VersionedTable:
         names, newest = Folder(self.spark, self.path).names("version=*"), max(in_use, default="")
         return [f"{self.path}/{name}" for name in names if name < newest and name not in in_use]
 
-    def _rows(self, commit: _Commit) -> DataFrame:
+    def _rows(self, commit: _Commit, of_keys: Column | str = "true") -> DataFrame:
         schema, keys = commit.schema | {"version": "int"}, list(commit.keys)
-        rows = read_folders(self.spark, self.path, commit.base, schema)
+        rows = read_folders(self.spark, self.path, commit.base, schema).where(of_keys)
         if commit.changes:
-            changes = read_folders(self.spark, self.path, commit.changes, schema)
+            changes = read_folders(self.spark, self.path, commit.changes, schema).where(of_keys)
             recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("version")))
             newest = changes.withColumn("version", recency).where(F.col("version") == 1)
             rows = rows.join(changes.select(*keys), keys, "left_anti").unionByName(newest)
@@ -143,15 +161,28 @@ class VersionedTable:
 
     def _publish(self, version: str, commit: _Commit, progress: Progress | None = None) -> None:
         commit = dataclasses.replace(commit, progress=self.progress() | dict(progress or {}))
-        Folder(self.spark, self.path).write_text(f"{version}/{_COMMIT_FILE}", json.dumps(dataclasses.asdict(commit)))
+        root = Folder(self.spark, self.path)
+        root.write_text(f"{version}/{_COMMIT_FILE}", json.dumps(dataclasses.asdict(commit)))
+        root.write_hint(_NEWEST_HINT, version_number(version))
 
     def _last_commit(self) -> _Commit | None:
         root = Folder(self.spark, self.path)
-        for version in root.names("version=*"):
+        for version in _newest_first(root):
             if root.has(f"{version}/{_COMMIT_FILE}"):
                 return _Commit(**json.loads(root.read_text(f"{version}/{_COMMIT_FILE}")))
         return None
 
 
+def _version_name(number: int) -> str:
+    return f"version={number:08d}"
+
+
+def _newest_first(folder: Folder) -> Iterator[str]:
+    """The versions back to the last one that is known to be committed, or else all of them."""
+    known = folder.read_hint(_NEWEST_HINT)
+    recent = list(takewhile(folder.has, map(_version_name, count(known)))) if known else []
+    return reversed(recent) if recent else folder.names("version=*")
+
+
 def _versions_of(folders: Sequence[str]) -> set[str]:
     return {folder.split("/")[0] for folder in folders}

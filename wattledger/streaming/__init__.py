@@ -4,6 +4,6 @@ Each function takes streaming DataFrames and the tables to maintain, and returns
 only its checkpoint and trigger. A retried batch changes no table twice.
 
 Agents upload after days offline, so no row is dropped for being late and no state expires. What is
-remembered per sample or minute therefore lives in the written tables, of which a batch reads only its
-own dates. The join of two streams is the exception, and can be given a limit on lateness.
+remembered per sample, minute or day therefore lives in the written tables, of which a batch reads only
+what lies near its own rows.
 """

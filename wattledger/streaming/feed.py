@@ -1,7 +1,9 @@
 """Running a streaming job on the tables of a data folder."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +12,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.times import TimeRange, instant_of_micros
 from wattledger.sources.files import Folder
-from wattledger.sources.tables import read_table, stream_table
-
-# The column that tells, as well as the table can, when each row arrived.
-ARRIVAL_TIMES = {
-    "telemetry_raw": "created_at",
-    "telemetry_clean": "created_at",
-    "ingest_requests": "received_at",
-    "agent_polls": "polled_at",
-    "device_forecast": "timestamp_from",
-    "forecast_outputs": "produced_at",
+from wattledger.sources.schemas import TABLES, ddl
+from wattledger.sources.tables import read_table, receives_files, stream_table
+
+# For each table, the column that tells as well as any when a row arrived, and those that identify it.
+_ARRIVALS = {
+    "telemetry_raw": ("created_at", ["id"]),
+    "telemetry_clean": ("created_at", ["id"]),
+    "ingest_requests": ("received_at", ["request_id"]),
+    "registry_requests": ("requested_at", ["request_id"]),
+    "agent_polls": ("polled_at", ["poll_id"]),
+    "device_forecast": ("timestamp_from", ["device_id", "timestamp_to", "model_version"]),
+    "forecast_outputs": ("produced_at", ["output_id"]),
 }
 
 
@@ -27,12 +31,15 @@ ARRIVAL_TIMES = {
 class Feed:
     """Where a stream's rows come from.
 
-    With the ``trigger`` "replay", a stored table is delivered in ``waves`` by arrival time, and the
-    stream is started for each and stops after it. With "available", the files that are in the
-    table's folder now are worked off. An interval such as "60 seconds" follows that folder for good.
+    With the ``trigger`` "available", the files that are in a table's folder now are worked off,
+    ``files_per_batch`` at a time. An interval such as "60 seconds" follows the folder for good.
+
+    Spark cannot follow a table that is one file, or versioned. Those of its rows that the job has
+    not had yet are copied to an inbox, in ``waves`` by arrival time. The trigger "replay" treats
+    folders in that way too, for a history whose files are not in the order of arrival.
     """
 
-    trigger: str = "replay"
+    trigger: str = "available"
     waves: int = 3
     files_per_batch: int = 1000
 
@@ -49,45 +56,75 @@ class Feed:
         job: Callable[..., DataStreamWriter],
     ) -> None:
         """Give a job a stream of some columns of each table. It resumes from ``progress_dir``."""
-
-        def finish(streams: Sequence[DataFrame], **trigger: str | bool) -> None:
-            writer = job(*streams).option("checkpointLocation", f"{progress_dir}/checkpoint")
-            writer.trigger(**trigger).start().awaitTermination()
-
-        if self.trigger == "replay":
-            replays = [
-                _Replay(read_table(spark, data_dir, name), name, columns, f"{progress_dir}/{name}", self.waves)
-                for name, columns in tables.items()
-            ]
-            for wave in range(self.waves):
-                finish([replay.deliver(wave) for replay in replays], availableNow=True)
-            return
-        streams = [
-            stream_table(spark, data_dir, name, self.files_per_batch).select(*columns)
+        inbox = _Inbox(spark, f"{progress_dir}/inbox", tables)
+        undelivered = {
+            name: inbox.lacking(name, read_table(spark, data_dir, name))
+            for name in tables
+            if self.trigger == "replay" or inbox.holds(name) or not receives_files(spark, data_dir, name)
+        }
+
+        def source(name: str) -> DataFrame:
+            if name in undelivered:
+                return inbox.stream(name)
+            return stream_table(spark, data_dir, name, self.files_per_batch)
+
+        def finish(**trigger: str | bool) -> None:
+            writer = job(*(source(name).select(*columns) for name, columns in tables.items()))
+            writer.trigger(**trigger).start(checkpointLocation=f"{progress_dir}/checkpoint").awaitTermination()
+
+        waves = self._waves(undelivered, at_least_one=not inbox.exists())
+        for wave in waves:
+            inbox.deliver({name: rows.where(wave.contains(_ARRIVALS[name][0])) for name, rows in undelivered.items()})
+            finish(availableNow=True)
+        if self.trigger not in ("available", "replay"):
+            finish(processingTime=self.trigger)
+        elif not waves:
+            finish(availableNow=True)
+
+    def _waves(self, tables: Mapping[str, DataFrame], at_least_one: bool) -> list[TimeRange]:
+        """Equal stretches of the time in which the rows arrived. Even an empty wave creates a job's tables."""
+        if not tables:
+            return []
+        arrivals = (rows.select(F.unix_micros(_ARRIVALS[name][0]).alias("at")) for name, rows in tables.items())
+        first, last = reduce(DataFrame.union, arrivals).agg(F.min("at"), F.max("at")).first()
+        if first is None:
+            return [TimeRange()] if at_least_one else []
+        bounds = (first + (last + 1 - first) * wave // self.waves for wave in range(self.waves + 1))
+        return [TimeRange(*span) for span in pairwise(map(instant_of_micros, bounds))]
+
+
+class _Inbox:
+    """The rows that a job has been given, in a folder per wave. It is also the record of what they were."""
+
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Sequence[str]]) -> None:
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._schemas = {
+            name: {column: TABLES[name][column] for column in (*_ARRIVALS[name][1], *columns)}
             for name, columns in tables.items()
-        ]
-        if self.trigger == "available":
-            finish(streams, availableNow=True)
-        else:
-            finish(streams, processingTime=self.trigger)
-
-
-class _Replay:
-    """Copies some columns of a table into an inbox, in waves that cover equal stretches of arrival time."""
-
-    def __init__(self, rows: DataFrame, name: str, columns: Sequence[str], inbox: str, waves: int) -> None:
-        arrival = F.col(ARRIVAL_TIMES[name])
-        extremes = rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-        first, last = (micros or 0 for micros in extremes)
-        bounds = [instant_of_micros(first + (last + 1 - first) * wave // waves) for wave in range(waves + 1)]
-        self.waves = [rows.where(TimeRange(*span).contains(arrival)).select(*columns) for span in pairwise(bounds)]
-        self.inbox = Folder(rows.sparkSession, inbox)
-
-    def deliver(self, wave: int) -> DataFrame:
-        """Put a wave into the inbox, whole and only once, and return the inbox as a stream."""
-        rows = self.waves[wave]
-        if not self.inbox.has(f"wave-{wave}"):
-            draft = f"draft-{wave}-{self.inbox.count('draft-*')}"
-            rows.write.parquet(f"{self.inbox.path}/{draft}")
-            self.inbox.publish(draft, f"wave-{wave}")
-        return rows.sparkSession.readStream.schema(rows.schema).parquet(f"{self.inbox.path}/wave-*")
+        }
+
+    def exists(self) -> bool:
+        return self._folder.has("wave-0")
+
+    def holds(self, name: str) -> bool:
+        return self._folder.has(f"wave-0/{name}")
+
+    def lacking(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows of a table that no wave has brought, however early they claim to have arrived."""
+        if not self.holds(name):
+            return rows
+        delivered = self._spark.read.load(self._waves_of(name), "parquet", ddl(self._schemas[name]))
+        return rows.join(delivered, _ARRIVALS[name][1], "left_anti")
+
+    def deliver(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add a wave, which appears for all its tables at once or not at all."""
+        draft = f"draft-{uuid.uuid4().hex}"
+        for name, rows in tables.items():
+            rows.select(*self._schemas[name]).write.parquet(f"{self._folder.path}/{draft}/{name}")
+        self._folder.publish(draft, f"wave-{self._folder.count('wave-*')}")
+
+    def stream(self, name: str) -> DataFrame:
+        return self._spark.readStream.load(self._waves_of(name), "parquet", ddl(self._schemas[name]))
+
+    def _waves_of(self, name: str) -> str:
+        return f"{self._folder.path}/wave-*/{name}"

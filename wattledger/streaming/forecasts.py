@@ -1,22 +1,32 @@
 """Streams that make, store and score forecasts."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattledger.functions.times import floor_to_step, step_start
+from wattledger.functions.times import floor_to_step, instant_of_micros, step_start, utc_date
 from wattledger.jobs.forecasts import as_stored_device_forecasts
 from wattledger.models.forecaster import Forecaster
-from wattledger.operators.forecasts import as_forecasts, baselines, latest_outputs
+from wattledger.operators.forecasts import DEVICE_FORECAST_KEY, as_forecasts, baselines, latest_outputs
 from wattledger.operators.kpi import with_point_errors
 from wattledger.operators.lookback import add_step_totals, changed_windows, step_totals
-from wattledger.operators.thresholds import FRACTIONS, HISTORY_DAYS, Thresholds, add_counts, watt_counts, with_defaults
-from wattledger.session import materialize
+from wattledger.operators.thresholds import (
+    FRACTIONS,
+    Thresholds,
+    add_counts,
+    threshold_history,
+    watt_counts,
+    with_defaults,
+)
+from wattledger.session import materialize, side_by_side
 from wattledger.settings import Accounting, Forecasting
+from wattledger.sources.appended import AppendTable
 from wattledger.sources.schemas import FORECAST_COLUMNS
 from wattledger.sources.tables import with_time_columns
 from wattledger.sources.versioned import VersionedTable
-from wattledger.streaming.progress import accumulate
+from wattledger.streaming.progress import accumulate, interleaved, part_of
 
 STEP_KEY = ("step",)
 WATT_COUNT_KEY = ("event_date", "watts")
@@ -30,38 +40,62 @@ FORECAST_ERROR = {
     "abs_err": "double",
     "ape": "double",
 }
+_DEVICE_MINUTE = {"device_id": "string", "timestamp_to": "timestamp"}
+SEEN_SAMPLE = _DEVICE_MINUTE | {"id": "bigint", "actual_power_w": "double", "batch_id": "bigint", "event_date": "date"}
+SEEN_FORECAST = _DEVICE_MINUTE | {
+    "model_version": "string",
+    "predicted_power_w": "double",
+    "batch_id": "bigint",
+    "event_date": "date",
+}
 
 
-def keep_forecasting(
-    samples: DataFrame,
-    model: Forecaster,
-    forecasts: VersionedTable,
-    steps: VersionedTable,
-    counts: VersionedTable,
-    settings: Forecasting = Forecasting(),
-) -> DataStreamWriter:
-    """Forecast the fleet's power for every step, and anew for those that late samples bear on.
+@dataclass(frozen=True)
+class ForecastTables:
+    """What the forecasting stream writes.
 
-    ``steps`` and ``counts`` are the job's memory: the sums per step from which windows are built,
-    and each date's watts, to the hundredth as agents report them, from which the thresholds follow.
+    ``published`` is the fleet's forecast table, which the reports read. ``streamed`` has the stream's
+    own forecasts with their baselines. ``steps`` and ``counts`` are its memory: the sums per step from
+    which windows are built, and each date's watts, to the hundredth as agents report them, from which
+    the thresholds follow.
     """
 
+    published: VersionedTable
+    streamed: VersionedTable
+    steps: VersionedTable
+    counts: VersionedTable
+
+
+def keep_forecasting(
+    samples: DataFrame, model: Forecaster, tables: ForecastTables, settings: Forecasting = Forecasting()
+) -> DataStreamWriter:
+    """Forecast the fleet's power for every step, and anew for those that late samples bear on."""
+
     def forecast(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.withColumn("revision", F.lit(batch_id).cast("bigint")))
-        accumulate(steps, step_totals(batch, settings), add_step_totals, batch_id)
-        accumulate(counts, _daily_watt_counts(watt_counts(batch, ["event_date"])), _daily_watt_counts, batch_id)
+        counts = _daily_watt_counts(watt_counts(batch, ["event_date"]))
+        side_by_side(
+            batch.sparkSession,
+            lambda: accumulate(tables.steps, step_totals(batch, settings), add_step_totals, batch_id),
+            lambda: accumulate(tables.counts, counts, _daily_watt_counts, batch_id),
+        )
         simple = baselines(settings.window)
-        predicted = changed_windows(steps.read(), batch_id, settings).select(
+        predicted = changed_windows(tables.steps.read(), batch_id, settings).select(
             step_start(F.col("step") + 1, settings.step_minutes).alias("timestamp_to"),
-            F.lit(settings.model_version).alias("model_version"),
+            F.lit(model.version(settings)).alias("model_version"),
             model.predict().alias("predicted_power_w"),
             simple["last_value"].alias("last_power_w"),
             simple["window_mean"].alias("window_mean_w"),
         )
-        rows = as_forecasts(predicted.withColumns(_recent_thresholds(counts.read()).columns()), settings)
-        forecasts.upsert(rows.select(*FORECAST_COLUMNS, "last_power_w", "window_mean_w", "load_level"))
+        advised = as_forecasts(predicted.withColumns(_recent_thresholds(tables.counts, batch).columns()), settings)
+        rows = materialize(advised.select(*FORECAST_COLUMNS, "last_power_w", "window_mean_w", "load_level"))
+        side_by_side(
+            batch.sparkSession,
+            lambda: tables.streamed.upsert(rows),
+            lambda: tables.published.upsert(rows.select(*FORECAST_COLUMNS)),
+        )
 
-    timed = with_time_columns(samples).select("ts", "event_date", "system_power_watt")
+    timed = with_time_columns(samples).select("ts", "event_date", "system_power_watt", "created_at")
     return timed.dropna().writeStream.foreachBatch(forecast)
 
 
@@ -91,39 +125,52 @@ def merge_device_outputs(
 
 
 def match_errors(
-    samples: DataFrame, forecasts: DataFrame, path: str, max_lateness: str | None = None
+    samples: DataFrame,
+    forecasts: DataFrame,
+    errors: AppendTable,
+    seen_samples: AppendTable,
+    seen_forecasts: AppendTable,
 ) -> DataStreamWriter:
     """Append each device forecast's error against each sample of its minute, once both are there.
 
-    Rows wait for partners without limit unless ``max_lateness``, such as "7 days", bounds the state.
+    Rows wait for partners without limit, in two tables laid out by day and not in the stream's state.
+    A batch reads of them only what lies near its own minutes.
     """
-    measured = (
-        with_time_columns(samples.dropna(subset=["device_id", "system_power_watt"]))
-        .where(F.isnotnull("ts"))
-        .select(
-            "id",
-            "device_id",
-            floor_to_step("ts").alias("timestamp_to"),
-            F.col("system_power_watt").alias("actual_power_w"),
+    minute = list(_DEVICE_MINUTE)
+    timed = with_time_columns(samples.dropna(subset=["device_id", "system_power_watt"])).dropna(subset="ts")
+    measured = timed.withColumns({"timestamp_to": floor_to_step("ts"), "actual_power_w": F.col("system_power_watt")})
+    predicted = forecasts.dropna(subset="predicted_power_w")
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "event_date": utc_date("timestamp_to")}
+        new_samples = part_of(batch, "samples").withColumns(stamps).select(*SEEN_SAMPLE)
+        new_forecasts = part_of(batch, "forecasts").withColumns(stamps).select(*SEEN_FORECAST)
+        earlier = F.col("batch_id") < batch_id
+        old_samples = seen_samples.near(new_forecasts, minute).where(earlier)
+        old_forecasts = seen_forecasts.near(new_samples, minute).where(earlier)
+        all_forecasts = old_forecasts.union(new_forecasts)
+        pairs = new_samples.join(all_forecasts, minute).union(old_samples.join(new_forecasts, minute)).drop(*stamps)
+        side_by_side(
+            batch.sparkSession,
+            lambda: errors.append_batch(with_point_errors(pairs), batch_id, "id", "model_version"),
+            lambda: seen_samples.append_batch(new_samples, batch_id, "id"),
+            lambda: seen_forecasts.append_batch(new_forecasts, batch_id, *DEVICE_FORECAST_KEY),
         )
-    )
-    predicted = forecasts.where(F.isnotnull("predicted_power_w")).select(
-        "device_id", "timestamp_to", "model_version", "predicted_power_w"
-    )
-    if max_lateness:
-        measured = measured.withWatermark("timestamp_to", max_lateness)
-        predicted = predicted.withWatermark("timestamp_to", max_lateness)
-    errors = with_point_errors(measured.join(predicted, ["device_id", "timestamp_to"]))
-    return errors.select(*FORECAST_ERROR).writeStream.format("parquet").option("path", path)
+
+    both = interleaved(samples=measured.select(*minute, "id", "actual_power_w"), forecasts=predicted)
+    return both.writeStream.foreachBatch(match)
 
 
 def _daily_watt_counts(rows: DataFrame) -> DataFrame:
     return add_counts(rows.withColumn("watts", F.round("watts", 2)), ["event_date"])
 
 
-def _recent_thresholds(counts: DataFrame) -> Thresholds:
-    """The accepted range has 150,001 values to the hundredth, which one aggregate can hold."""
-    newest = counts.agg(F.max("event_date")).scalar()
-    recent = counts.where(F.col("event_date") > F.date_sub(newest, HISTORY_DAYS))
+def _recent_thresholds(counts: VersionedTable, batch: DataFrame) -> Thresholds:
+    """The thresholds of the whole dates from 30 days before a batch arrived; no device's clock moves these.
+
+    The accepted range has 150,001 values to the hundredth, which one aggregate can hold.
+    """
+    arrival = instant_of_micros(batch.agg(F.unix_micros(F.max("created_at"))).first()[0] or 0)
+    recent = counts.since(threshold_history(arrival).start.date())
     found = recent.agg(F.percentile("watts", list(FRACTIONS.values()), F.col("weight"))).first()[0]
     return Thresholds(*found or ())

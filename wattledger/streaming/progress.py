@@ -1,8 +1,10 @@
-"""Exactly-once batches for tables that a batch changes relative to their current content."""
+"""Batches that are applied exactly once, also where they come from several streams."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattledger.sources.versioned import Progress, VersionedTable
 
@@ -26,3 +28,14 @@ def accumulate(
     """Add a batch's totals, once, to those of a table."""
     if not has_batch(table, batch_id):
         table.merge(totals, add, batch_done(batch_id))
+
+
+def interleaved(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they share their batches and their checkpoint."""
+    packed = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), packed)
+
+
+def part_of(batch: DataFrame, name: str) -> DataFrame:
+    """The rows that one of the ``interleaved`` streams has in a batch."""
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")

@@ -14,7 +14,6 @@ from wattledger.operators.keys import SAMPLE_IDENTITY
 from wattledger.session import materialize, spread
 from wattledger.settings import LOCAL_TIME_ZONE
 from wattledger.sources.appended import AppendTable
-from wattledger.sources.layout import Extent
 from wattledger.sources.tables import with_time_columns
 
 ARRIVAL_ORDER = ("created_at", "id")
@@ -85,9 +84,9 @@ def drop_repeats(samples: DataFrame, table: AppendTable) -> DataStreamWriter:
         place = F.row_number().over(Window.partitionBy(F.xxhash64("_sample"), "_sample").orderBy(*ARRIVAL_ORDER))
         firsts = batch.withColumn("_sample", identity).withColumn("_place", place).where("_place = 1")
         if table.exists():
-            stored = table.read(Extent.of(batch, "event_date"))
+            stored = table.near(batch.where(identifiable), SAMPLE_IDENTITY)
             firsts = firsts.join(stored.select(identity.alias("_sample")), "_sample", "left_anti")
-        table.append(firsts)
+        table.append_batch(firsts, batch_id, "id")
 
     return with_time_columns(samples).writeStream.foreachBatch(append_firsts)
 
@@ -99,7 +98,7 @@ def raise_alerts(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         scored = materialize(flag_anomalies(spread(batch), detector))
-        scores.append_batch(scored, "id", batch_id)
-        alerts.append_batch(scored.where("is_anomaly"), "id", batch_id)
+        scores.append_batch(scored, batch_id, "id")
+        alerts.append_batch(scored.where("is_anomaly"), batch_id, "id")
 
     return with_all_features(samples).writeStream.foreachBatch(append)

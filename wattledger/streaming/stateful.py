@@ -50,7 +50,7 @@ def forward_changes(
         rows, ordering = _after_state(batch.withColumn("skipped_since", F.lit(0)), baselines)
         judged = materialize(gate_changes(rows, ordering, "id", threshold, F.col("skipped_since")))
         kept, arrival = F.col("kept"), F.struct(*ARRIVAL_ORDER)
-        forwarded.append_batch(judged.where(kept & F.isnotnull("created_at")), "id", batch_id)
+        forwarded.append_batch(judged.where(kept & F.isnotnull("created_at")), batch_id, "id")
         skipped = F.when(kept, 0).otherwise(F.col("skipped_before") + 1)
         state = judged.groupBy("device_id").agg(
             F.max_by(F.struct("id", *GATED_READINGS), F.when(kept, arrival)).alias("baseline"),
@@ -75,7 +75,7 @@ def rate_on_arrival(
         unrated = batch.withColumn("was_high", F.lit(None).cast("boolean"))
         rows, ordering = _after_state(unrated, histories)
         rated = materialize(rate_fingerprints(rows, ordering, policy, F.col("was_high")))
-        ratings.append_batch(rated.where(F.isnotnull("created_at")), "id", batch_id)
+        ratings.append_batch(rated.where(F.isnotnull("created_at")), batch_id, "id")
         was_high = F.coalesce("was_high", F.col("risk_level") == "high").alias("was_high")
         newest = latest_per_device(rated, HISTORY_LENGTH)
         state = newest.select(*HISTORY_KEY, "timestamp_utc", "id", "fingerprint", was_high)
@@ -92,5 +92,5 @@ def _after_state(batch: DataFrame, state: VersionedTable) -> tuple[DataFrame, Or
     ordering = Ordering.balanced(batch, ["device_id"], ARRIVAL_ORDER)
     if not state.exists():
         return batch, ordering
-    earlier = state.read().join(batch.select("device_id").distinct(), "device_id", "left_semi")
+    earlier = state.matching(batch, ["device_id"])
     return batch.unionByName(earlier, allowMissingColumns=True).select(*batch.columns), ordering

@@ -23,12 +23,17 @@ def track_quota(
     default: Quota = Quota(),
 ) -> DataStreamWriter:
     """Keep each user's energy per local day, and the alert level that it calls for."""
-    usage = (
-        charges(_timed(samples), time_zone)
-        .groupBy(*USER_DAY)
-        .agg(F.count("*").alias("sample_count"), F.sum("energy_kwh").alias("daily_usage_kwh"))
+    usage = charges(_timed(samples), time_zone).select(
+        *USER_DAY, F.lit(1).alias("sample_count"), F.col("energy_kwh").alias("daily_usage_kwh")
     )
-    return _upsert_changes(rate_usage(usage, settings, default), table)
+
+    def add(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*USER_DAY).agg(*(F.sum(name).alias(name) for name in ("sample_count", "daily_usage_kwh")))
+
+    def charge(batch: DataFrame, batch_id: int) -> None:
+        accumulate(table, add(batch), lambda rows: rate_usage(add(rows), settings, default), batch_id)
+
+    return usage.writeStream.foreachBatch(charge)
 
 
 def track_devices(samples: DataFrame, table: VersionedTable) -> DataStreamWriter:
@@ -44,7 +49,9 @@ def track_devices(samples: DataFrame, table: VersionedTable) -> DataStreamWriter
             F.max_by(reading, F.struct("ts", "id")).alias("newest"),
         )
     )
-    return _upsert_changes(devices.select("*", "newest.*").drop("newest"), table)
+    # The stream's state holds the totals, so writing a batch's rows again does no harm.
+    writer = devices.select("*", "newest.*").drop("newest").writeStream.outputMode("update")
+    return writer.foreachBatch(lambda changed, batch_id: table.upsert(changed))
 
 
 def track_minutes(samples: DataFrame, table: VersionedTable) -> DataStreamWriter:
@@ -72,9 +79,3 @@ def track_minutes(samples: DataFrame, table: VersionedTable) -> DataStreamWriter
 
 def _timed(samples: DataFrame) -> DataFrame:
     return with_time_columns(samples).where(F.isnotnull("ts"))
-
-
-def _upsert_changes(totals: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """The stream's state holds the totals, so writing a batch's rows again does no harm."""
-    writer = totals.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda changed, batch_id: table.upsert(changed))
