@@ -2,6 +2,7 @@
 
 import json
 from itertools import accumulate
+from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +40,9 @@ def constant(value: Any, data_type: str) -> Column:
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
-    """A text with A to Z in lower case, and all other letters as they are."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    """A text with A to Z in lower case, and all other letters as they are. Pure ASCII has a faster way."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def sorted_blocks(rows: DataFrame, *order: ColumnOrName) -> DataFrame:

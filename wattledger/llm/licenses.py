@@ -18,8 +18,8 @@ from wattledger.functions.columns import let, once, or_default
 from wattledger.llm.frames import ascii_lower, constant
 from wattledger.llm.license_templates import MENTIONS, NOTICES, Template
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words lie between ASCII characters that are no letters or digits. Java matches a list faster than ranges.
+_SEPARATORS = "[{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 
 _TEMPLATES = """array<struct<
     label: string, postings: array<struct<word: string, offset: int, weight: double>>,
@@ -41,7 +41,7 @@ def scan_licenses(
     """
     if not templates or not all(_split(template.wording) for template in templates) or not 0 < min_score <= 1:
         raise ValueError("a scan needs templates with words, and a least score above 0 and up to 1")
-    words = F.regexp_extract_all(ascii_lower(or_default("text", "")), F.lit(WORD), 0)
+    words = F.array_remove(F.split(ascii_lower(or_default("text", "")), _SEPARATORS), "")
     texts = docs.select("doc_id", once(words).alias("words"))
     idf = _inverse_frequencies(texts, {word for template in templates for word in _split(template.wording)})
     described = constant([_describe(template, idf) for template in templates], _TEMPLATES)
@@ -56,7 +56,7 @@ def scan_licenses(
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    return [word for word in re.split(_SEPARATORS, text.encode().lower().decode()) if word]
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: set[str]) -> dict[str, float]:
