@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithmically many passes. Both sides of each join are stored, so Spark can split a hot root.
     """
     node, parent, root = F.col("node"), F.col("parent"), F.col("root")
-    edges = links.select("node", "other").distinct().mapInArrow(_local_stars, "node long, parent long")
+    edges = links.select("node", "other").hint("rebalance", "node").mapInArrow(_local_stars, "node long, parent long")
     while True:
         edges = materialize(edges)
         ends = edges.union(edges.select(parent, F.lit(None)))
@@ -33,6 +33,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = skipped.toDF("node", "parent").distinct()
 
 
+def merged_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components once there are further links between their roots. Only these links are worked through."""
+    higher = connected_components(links).toDF("root", "higher")
+    moved = roots.where("node != root").join(higher, "root", "left").select("node", F.coalesce("higher", "root"))
+    unmoved = roots.where("node = root").join(higher, "root", "left_anti").select("node", "root")
+    return materialize(unmoved.union(moved).union(higher))
+
+
 def with_component_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Add to every node its ``root`` and ``component_id``, the smallest ``first_id`` that it reaches."""
     smallest = nodes.join(roots, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -51,9 +51,12 @@ def group_similar_vectors(
 
     found = materialize(_join_cells(nodes.select("node", "copies", "embedding"), min_cosine, block_rows, max_pivots))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    labels = with_component_ids(nodes, connected_components(found)).join(degrees, "node", "left")
+    # 128 bits stand in for a vector, so that the last joins move none.
+    digest = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
+    labels = with_component_ids(nodes.withColumn("digest", digest), connected_components(found))
+    labelled = rows.withColumn("digest", digest).join(labels.join(degrees, "node", "left"), "digest", "left")
     component_id = F.coalesce("component_id", "vec_id").cast("long")
-    return rows.join(labels, "embedding", "left").select(
+    return labelled.select(
         "vec_id",
         (or_default("links", 0) + or_default("copies", 1) - 1).alias("n_links"),
         component_id.alias("component_id"),
