@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import Ragged, small_batches
-from wattledger.llm.components import connected_components, with_component_ids
+from wattledger.llm.components import connected_components, merged_components, with_component_ids
 from wattledger.llm.frames import broadcast_if_small, document_keys, in_block_pairs, without_documents
 from wattledger.llm.minhash import MinHash
 from wattledger.session import materialize
@@ -72,7 +72,7 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFram
     roots = connected_components(_star_links(spokes, sets, minhash))
     missed = materialize(_links_between_groups(spokes, sets, roots, minhash, block_shingles))
     if not missed.isEmpty():
-        roots = connected_components(missed.union(roots))
+        roots = merged_components(roots, missed)
 
     labels = with_component_ids(nodes.select("node", "digest", "first_id"), roots)
     component_id = F.coalesce("component_id", "doc_id")
