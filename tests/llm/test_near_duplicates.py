@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, in_order, prose, smallest_reachable, wor
 from tests.support import spark_conf
 from wattledger.llm.frames import BROADCAST_BYTES
 from wattledger.llm.minhash import MinHash
-from wattledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from wattledger.llm.near_duplicates import _within_reach, drop_near_duplicates, group_near_duplicates
 
 
 def groups_by_brute_force(rows, size):
@@ -55,8 +55,9 @@ def test_groups_are_those_of_all_pairs_even_with_tiny_blocks_and_no_broadcast(sp
 
 def test_two_members_are_linked_although_the_hub_of_their_only_bucket_is_like_neither(spark):
     passage, minhash = prose(100, 0), MinHash(bands=1, band_size=1)
-    candidates = (f"{passage} {prose(100, seed)}" for seed in range(1, 50))
-    text = next(t for t in candidates if len(set(minhash.buckets(minhash.shingle_sets(pa.array([passage, t]))).values)) == 1)
+    texts = [passage, *(f"{passage} {prose(100, seed)}" for seed in range(1, 50))]
+    buckets = minhash.buckets(minhash.shingle_sets(pa.array(texts))).values.tolist()
+    text = texts[buckets.index(buckets[0], 1)]
     rows = [(1, passage), (2, text), (3, text.rpartition(" ")[0])]
     grouped = group_near_duplicates(documents(spark, rows), minhash)
     assert dict(grouped.select("doc_id", "component_id").collect()) == {1: 1, 2: 2, 3: 2}
@@ -75,6 +76,15 @@ def test_signatures_agree_as_often_as_their_sets_even_where_most_bins_are_empty(
     assert np.mean(buckets[:, 0] == buckets[:, 1]) == pytest.approx(0.8**minhash.band_size, abs=0.03)
 
 
+def test_texts_that_share_only_a_passage_leave_a_crowded_bucket_without_being_compared(spark):
+    passage = list(range(100))
+    crowd = [(n, n, 120, [*passage, *range(1000 * n, 1000 * n + 20)]) for n in range(1, 200)]
+    crowd += [(500, 500, 120, [*passage, *range(7010, 7030)]), (501, 8, 120, [*passage, *range(8001, 8021)])]
+    columns = "node long, root long, size long, shingles array<long>"
+    hopeful = _within_reach(spark.createDataFrame(crowd, columns), MinHash())
+    assert sorted(node for (node,) in hopeful.collect()) == [7, 500]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     long = prose(150_000, 0)
     docs = documents(spark, [*ODD_ROWS, (8, long), (9, f"{long} more"), (8, f"{long} other")])

@@ -3,8 +3,9 @@
 1. Texts with equal shingle sets become one node, so exact copies cost nothing further.
 2. In every bucket the smallest set is the hub, and each other member is compared with it on their
    full sets. A bucket of n members so proposes n - 1 links.
-3. A star says nothing about two members that it leaves in different groups. Such buckets are cut
-   into blocks, in which further hubs are tried until no link between groups can be left.
+3. A star says nothing about two members that it leaves in different groups. Such buckets lose the
+   members that provably cannot link, if there are many, and are cut into blocks. There further hubs
+   are tried until no link between groups can be left.
 
 The groups are those that comparing all pairs of every bucket would give.
 """
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import Ragged, small_batches
@@ -141,13 +142,14 @@ def _links_between_groups(
     """Links between roots whose members share a bucket. A bucket's largest group never meets itself."""
     members = spokes.where("members > 2").join(roots, "node", "left")
     members = materialize(members.select("bucket", "node", "size", F.coalesce("root", "node").alias("root")))
-    groups = members.groupBy("bucket", "root").agg(F.sum("size").alias("size"))
-    buckets = groups.groupBy("bucket").agg(
-        F.max_by("root", "size").alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / block_shingles).alias("host_blocks"),
-        F.ceil(F.max("size") / block_shingles).alias("guest_blocks"),
-    )
-    divided = members.join(materialize(buckets.where("host_blocks > 0")), "bucket")
+    buckets = _divided_buckets(members, block_shingles)
+    crowded = buckets.where("host_blocks > 1").select("bucket")
+    if not crowded.isEmpty():
+        crowds = members.join(crowded, "bucket")
+        hopeful = _within_reach(crowds.select("node", "root", "size").distinct().join(sets, "node"), minhash)
+        members = materialize(members.join(crowded, "bucket", "left_anti").unionByName(crowds.join(hopeful, "node")))
+        buckets = _divided_buckets(members, block_shingles)
+    divided = members.join(buckets, "bucket")
     is_host = F.col("root") != F.col("largest")
     paired = in_block_pairs(divided, "node", is_host, F.col("host_blocks"), F.col("guest_blocks"))
     work = paired.join(sets, "node").select("bucket", "low", "high", "root", "shingles")
@@ -156,6 +158,36 @@ def _links_between_groups(
     )
 
 
+def _divided_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The buckets that hold several groups, with the ``largest`` and how many blocks it and the others fill."""
+    groups = members.groupBy("bucket", "root").agg(F.sum("size").alias("size"))
+    buckets = groups.groupBy("bucket").agg(
+        F.max_by("root", "size").alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / block_shingles).alias("host_blocks"),
+        F.ceil(F.max("size") / block_shingles).alias("guest_blocks"),
+    )
+    return materialize(buckets.where("host_blocks > 0"))
+
+
+def _within_reach(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """The nodes of a crowd that could link with one of another group at all, found without forming pairs.
+
+    A widespread passage fills buckets with texts that are not near copies. Two sets overlap at most
+    by the rarest shingle that they share and by all commoner ones of either. A node stays if, for
+    one of its shingles, that would be enough with the smallest set for which the same holds.
+    """
+    size, at_most = F.col("size"), F.col("at_most")
+    in_two_groups = (F.min("root") != F.max("root")).alias("shared")
+    held = crowd.select("node", "root", size, F.explode("shingles").alias("shingle"))
+    counts = materialize(held.groupBy("shingle").agg(F.count("*").alias("n"), in_two_groups).where("shared"))
+    from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle"))
+    ranked = held.join(counts, "shingle").withColumn("at_most", from_commonest.cast("long"))
+    enough = materialize(ranked.where(minhash.similar(at_most, size, at_most)).drop("shared"))
+    partners = materialize(enough.groupBy("shingle").agg(F.min(size).alias("smallest"), in_two_groups).where("shared"))
+    reached = enough.join(partners, "shingle").where(minhash.similar(at_most, size, F.greatest("smallest", at_most)))
+    return materialize(reached.select("node").distinct())
+
+
 def _further_stars(block: pa.Table, minhash: MinHash) -> pa.Table:
     """Let each set in turn be the hub of the later ones that lie in other groups.
 
