@@ -24,7 +24,8 @@ def groups_by_brute_force(rows):
     pairs = combinations(range(len(rows)), 2)
     links = [(a, b) for a, b in pairs if len(units[a]) == len(units[b]) and math.sumprod(units[a], units[b]) >= 0.9]
     degrees = Counter(place for link in links for place in link)
-    return [(n, degrees[at], least, n == least) for at, (n, least) in enumerate(zip(ids, smallest_reachable(ids, links)))]
+    least = smallest_reachable(ids, links)
+    return [(n, degrees[at], least[at], n == least[at]) for at, n in enumerate(ids)]
 
 
 @pytest.mark.parametrize("block_rows", [25, 8192])
@@ -40,9 +41,10 @@ def test_links_and_groups_are_those_of_all_pairs(spark, block_rows):
 
 
 def test_only_vectors_near_a_boundary_visit_another_cell():
-    batch = pa.record_batch({"embedding": [[1.0, 0.1], [0.1, 1.0], [1.0, 0.9], [0.9, 1.0]]})
+    """The cells 0 and 1 lie around the two axes, and 2 and 3 are their cores."""
+    batch = pa.record_batch({"embedding": [[1.0, 0.1], [1.0, -0.5], [-0.9, 1.0], [1.0, 0.9], [0.9, 1.0]]})
     (placed,) = _place(np.eye(2), math.sqrt(0.2), iter([batch]))
-    assert placed["cells"].to_pylist() == [[0], [1], [0], [0, 1]]
+    assert placed["cells"].to_pylist() == [[2], [0, 2], [1], [0], [0, 1]]
 
 
 def test_a_table_without_any_usable_vector(spark):

@@ -4,6 +4,9 @@ Every vector is at home in the cell of its nearest pivot. It also visits each ce
 triangle inequality, a neighbour of it could be at home. Cells then join independently, a large one
 block by block, and report counts and spanning links but never pairs. The better the vectors
 cluster, the fewer cells they visit; the result is the same in any case.
+
+The vectors within half the radius of a pivot are its core, a cell of its own. They all are
+neighbours, so a group of near copies is counted and not compared, however large it is.
 """
 
 import math
@@ -14,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import Ragged
@@ -65,22 +69,30 @@ def group_similar_vectors(
 
 
 def _join_cells(nodes: DataFrame, min_cosine: float, block_rows: int, max_pivots: int) -> DataFrame:
-    radius = math.sqrt(2 - 2 * min_cosine) + _ROUNDING
+    """Rows of a ``node``, some of its ``links`` and an ``other`` node of its group."""
+    radius = math.sqrt(2 - 2 * min_cosine)
     pivots = _choose_pivots(nodes, radius, block_rows, max_pivots)
-    schema = f"{nodes.schema.toDDL().replace(' NOT NULL', '')}, home int, cells array<int>"
+    schema = StructType([*nodes.schema, *StructType.fromDDL("home int, cells array<int>")])
     placed = materialize(nodes.mapInArrow(partial(_place, pivots, radius), schema))
-    cell = F.col("cell")
-    visits = placed.withColumn("cell", F.explode("cells")).withColumn("at_home", cell == F.col("home"))
+    cell, at_home = F.col("cell"), F.col("cell") == F.col("home")
+    visits, is_core = placed.withColumn("cell", F.explode("cells")), cell >= len(pivots)
     cells = visits.groupBy(cell).agg(
-        F.ceil(F.count_if("at_home") / block_rows).alias("host_blocks"),
-        F.ceil(F.count_if(~F.col("at_home")) / block_rows).alias("guest_blocks"),
+        F.ceil(F.count_if(at_home) / block_rows).alias("host_blocks"),
+        F.ceil(F.count_if(~at_home) / block_rows).alias("guest_blocks"),
+        F.sum(F.when(at_home, F.col("copies"))).alias("residents"),
+        F.min(F.when(at_home, F.col("node"))).alias("other"),
     )
-    # There are at most ``max_pivots`` cells.
-    sized = visits.join(F.broadcast(cells.where("host_blocks > 0")), "cell")
-    paired = in_block_pairs(sized, "node", F.col("at_home"), F.col("host_blocks"), F.col("guest_blocks"))
+    # There are at most two cells per pivot.
+    sized = visits.join(F.broadcast(materialize(cells.where("host_blocks > 0"))), "cell")
+    in_cores = sized.where(is_core & at_home).selectExpr("node", "other", "residents - copies AS links")
+
+    compared = sized.where(~is_core | (F.col("guest_blocks") > 0))
+    paired = in_block_pairs(compared, "node", at_home, F.col("host_blocks"), F.col("guest_blocks"), ~is_core)
     work = paired.select(cell, "low", "high", "block", F.size("embedding").alias("length"), *nodes.columns)
-    return work.groupBy("cell", "low", "high", "length").applyInArrow(
-        lambda blocks: _join_blocks(blocks, min_cosine), "node long, other long, links long"
+    return in_cores.union(
+        work.groupBy("cell", "low", "high", "length").applyInArrow(
+            lambda blocks: _join_blocks(blocks, min_cosine), "node long, other long, links long"
+        )
     )
 
 
@@ -113,19 +125,22 @@ def _place(pivots: np.ndarray, radius: float, batches: Iterator[pa.RecordBatch])
 
     If y is within the radius r of x, and they are at home with the pivots q and p, then
     d(x, q) <= r + d(y, q) <= r + d(y, p) <= 2r + d(x, p). The way from x to y also crosses the plane
-    halfway between p and q, so that plane is within r of x. Of two cells only one visits the other.
+    halfway between p and q, so that plane is within r of x. If y lies in the core of q, then
+    d(x, q) <= 1.5r. Of two cells only one visits the other, and a core visits only other cores.
     """
     cells, width = np.arange(len(pivots)), pivots.shape[1]
-    between = _distances(pivots @ pivots.T)
+    between, reach = _distances(pivots @ pivots.T), radius + _ROUNDING
     for batch in (whole[at : at + _ROWS_AT_ONCE] for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE)):
         vectors = Ragged.from_arrow(batch["embedding"])
         away = _distances(_unit_rows(vectors, max(width, vectors.sizes.max()))[:, :width] @ pivots.T)
-        home, nearest = away.argmin(axis=1, keepdims=True), away.min(axis=1, keepdims=True)
-        in_reach = (away <= nearest + 2 * radius) & (away**2 - nearest**2 <= 2 * radius * between[home[:, 0]])
-        its_turn = (home < cells) == ((home + cells) % 2 == 0)
-        visited = (in_reach & its_turn) | (home == cells)
+        own, nearest = away.argmin(axis=1, keepdims=True), away.min(axis=1, keepdims=True)
+        in_core = nearest <= radius / 2 - _ROUNDING
+        its_turn = ((own < cells) == ((own + cells) % 2 == 0)) | (own == cells)
+        near_cell = (away <= nearest + 2 * reach) & (away**2 - nearest**2 <= 2 * reach * between[own[:, 0]])
+        visited = np.hstack([near_cell & its_turn & ~in_core, (away <= 1.5 * reach) & (its_turn | ~in_core)])
+        home = pa.array((own + in_core * len(pivots))[:, 0], pa.int32())
         lists = Ragged.of_sizes(np.nonzero(visited)[1], visited.sum(axis=1)).to_arrow(np.int32)
-        yield batch.append_column("home", pa.array(home[:, 0], pa.int32())).append_column("cells", lists)
+        yield batch.append_column("home", home).append_column("cells", lists)
 
 
 def _join_blocks(blocks: pa.Table, min_cosine: float) -> pa.Table:

@@ -63,16 +63,22 @@ def block_offsets(rows: DataFrame, block: Column, amount: Column) -> tuple[Colum
 
 
 def in_block_pairs(
-    rows: DataFrame, key: str, is_host: Column, host_blocks: Column, guest_blocks: Column
+    rows: DataFrame,
+    key: str,
+    is_host: Column,
+    host_blocks: Column,
+    guest_blocks: Column,
+    hosts_meet: Column | bool = True,
 ) -> DataFrame:
-    """Cut a group into pieces of work of bounded size, in which hosts meet hosts and guests.
+    """Cut a group into pieces of work of bounded size, in which hosts meet guests and, if asked, each other.
 
     Each row falls into a ``block`` by the hash of its key, and is repeated for every pair of
     blocks (``low``, ``high``) in which it takes part. Guests never meet each other.
     """
     hashed, block = F.xxhash64(key), F.col("block")
     own = F.when(is_host, F.pmod(hashed, host_blocks)).otherwise(host_blocks + F.pmod(hashed, guest_blocks))
-    partners = F.sequence(F.lit(0), host_blocks + F.when(is_host, guest_blocks).otherwise(0) - 1)
+    first = F.when(is_host & ~F.lit(hosts_meet), host_blocks).otherwise(0)
+    partners = F.sequence(first, host_blocks + F.when(is_host, guest_blocks).otherwise(0) - 1)
     paired = rows.withColumn("block", own).withColumn("partner", F.explode(partners))
     return paired.withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
 
