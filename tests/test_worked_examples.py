@@ -16,7 +16,8 @@ def assert_rows(result, *expected):
 
 
 def forecast(minutes, **fields):
-    return {"device_id": "1", "timestamp_to": at(minutes), "model_version": "lstm_v1", "predicted_power_w": 1.0} | fields
+    key = {"device_id": "1", "timestamp_to": at(minutes), "model_version": "lstm_v1"}
+    return key | {"predicted_power_w": 1.0} | fields
 
 
 def test_class_periods_include_both_their_ends(spark, tmp_path):
@@ -50,11 +51,11 @@ def test_owners_with_equal_energy_share_a_rank(spark, tmp_path):
 
 def test_advice_is_held_against_the_band_that_was_reached(spark, tmp_path):
     """The watts 10 to 60 have their 20th percentile at 20 and their 80th at 50."""
-    advice = {1: "LOW", 2: "LOW", 4: "HIGH", 5: "high"}
+    advice = {n: json.dumps({"load_level": level}) for n, level in {1: "LOW", 2: "LOW", 4: "HIGH", 5: "high"}.items()}
     data_dir = write_tables(
         tmp_path,
         telemetry_clean=[sample(n, n + 0.5, 10.0 * (n + 1)) for n in range(6)],
-        device_forecast=[forecast(n, recommended_strategy=json.dumps({"load_level": said})) for n, said in advice.items()],
+        device_forecast=[forecast(n, recommended_strategy=said) for n, said in advice.items()],
     )
     assert_rows(
         kpi.load_level_agreement(spark, data_dir),
