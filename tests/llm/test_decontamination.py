@@ -50,7 +50,9 @@ def tiles_by_brute_force(text, item, min_words):
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.integers(0, 3), max_size=30), st.lists(st.integers(0, 2), min_size=1, max_size=20), st.integers(1, 4))
+@given(
+    st.lists(st.integers(0, 3), max_size=30), st.lists(st.integers(0, 2), min_size=1, max_size=20), st.integers(1, 4)
+)
 def test_the_longest_free_match_is_always_marked_next(text, item, min_words):
     tiles = greedy_tiles(mix(np.array(text, int)), mix(np.array(item)), min_words)
     assert tiles == list(tiles_by_brute_force(text, item, min_words))

@@ -17,10 +17,9 @@ def by_id(data_dir, table, column):
     return {row["doc_id"]: row[column] for row in read_rows(data_dir, table)}
 
 
-@pytest.mark.parametrize(("name", "table"), [("near_duplicate_groups", "documents"), ("similar_vector_groups", "embeddings")])
-def test_groups_are_those_that_sql_finds_among_all_pairs(spark, medium_dir, name, table):
-    statement = f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'; {getattr(queries_sql, name.upper())}"
-    assert_same_rows(getattr(queries, name)(spark, medium_dir), run_sql(medium_dir, statement))
+@pytest.mark.parametrize("name", ["near_duplicate_groups", "similar_vector_groups"])
+def test_groups_are_those_that_sql_finds_among_all_pairs(spark, medium_dir, name):
+    assert_same_rows(getattr(queries, name)(spark, medium_dir), run_sql(medium_dir, getattr(queries_sql, name.upper())))
 
 
 def test_held_out_languages_are_right_and_next_to_nothing_is_rejected(spark, medium_dir):
@@ -70,7 +69,7 @@ def test_the_pipeline_packs_the_clean_documents_whole(spark, small_dir):
     ("rows", "packed"),
     [
         ([], []),
-        ([(-1, None), (-2, ""), (None, "made up without an id"), *2 * [(-3, "made up twice", "en", "web")]], [None, -3]),
+        ([(-1, None), (-2, ""), (None, "made up, no id"), *2 * [(-3, "made up twice", "en", "web")]], [None, -3]),
     ],
 )
 def test_the_stages_take_odd_rows_and_hand_on_all_columns(spark, small_dir, tmp_path, rows, packed):

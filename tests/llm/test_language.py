@@ -45,7 +45,9 @@ def chance_by_the_book(counts, gram):
     once, twice = (list(counts.values()).count(n) + 1 for n in (1, 2))
     discount, lower = once / (once + 2 * twice), chance_by_the_book(Counter(seen[1:] for seen in counts), gram[1:])
     followers = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    if not followers:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 def test_the_hash_arrays_hold_an_interpolated_kneser_ney_model():
@@ -62,7 +64,8 @@ def test_the_hash_arrays_hold_an_interpolated_kneser_ney_model():
 
 def test_held_out_texts_get_their_language_and_are_not_rejected(spark, identifier):
     cases = [(lang, spoken(lang, 1000 + n, 3 + n)) for n in range(40) for lang in SYLLABLES]
-    cases += [("aa", spoken("aa", 1).upper().replace(" ", "!! ")), ("bb", f"{spoken('aa', 2, 999)} {spoken('bb', 2, 200_000)}")]
+    cases += [("aa", spoken("aa", 1).upper().replace(" ", "!! "))]
+    cases += [("bb", f"{spoken('aa', 2, 999)} {spoken('bb', 2, 200_000)}")]
     found = verdicts(spark, identifier, [text for _, text in cases])
     assert [verdict.lang for verdict in found] == [lang for lang, _ in cases]
     assert all(0.5 <= verdict.score <= 1 and not verdict.rejected for verdict in found)
@@ -83,11 +86,13 @@ def test_the_filter_keeps_whole_rows(spark, identifier):
 
 def test_models_that_must_leave_out_rare_grams_still_tell_languages_apart(spark):
     small = train_language_identifier(documents(spark, TRAINING), max_grams=450)
-    assert [verdict.lang for verdict in verdicts(spark, small, [spoken(lang, -2) for lang in SYLLABLES])] == [*SYLLABLES]
+    found = verdicts(spark, small, [spoken(lang, -2) for lang in SYLLABLES])
+    assert [verdict.lang for verdict in found] == list(SYLLABLES)
 
 
 def test_a_tie_goes_to_the_first_name_and_an_empty_table_teaches_nothing(spark):
     twins = train_language_identifier(documents(spark, [(1, "kalo", "z"), (2, "kalo", "y")]))
     assert verdicts(spark, twins, ["kalo"])[0].lang == "y"
     untaught = train_language_identifier(documents(spark, []))
-    assert [(verdict.lang, verdict.rejected) for verdict in verdicts(spark, untaught, ["a", ""])] == [("und", False), ("und", True)]
+    found = verdicts(spark, untaught, ["a", ""])
+    assert [(verdict.lang, verdict.rejected) for verdict in found] == [("und", False), ("und", True)]

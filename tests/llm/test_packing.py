@@ -16,7 +16,8 @@ from tests.support import spark_conf
 from wattledger.llm.packing import SHARE_BITS, DeficitRoundRobin, assemble_sequences, pack_documents
 from wattledger.llm.tokenizer import TextEncoder, default_tokenizer_file
 
-AWKWARD = ["", " a  b \n\n c\t", "it's I'LL 123x", "晨星 🔌 e\u0301\x85\xa0\x1c", "a<|endoftext|> b", "x" * 9000, " \n" * 600_000]
+AWKWARD = ["", " a  b \n\n c\t", "it's I'LL 123x", "晨星 🔌 e\u0301\x85\xa0\x1c", "a<|endoftext|> b"]
+AWKWARD += ["x" * 9000, " \n" * 600_000]
 
 
 def ids_of(binary):
@@ -40,7 +41,9 @@ def turns_one_by_one(schedule):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(1, 90), st.floats(0.001, 1)), min_size=1, max_size=6), st.integers(1, 20), st.data())
+@given(
+    st.lists(st.tuples(st.integers(1, 90), st.floats(0.001, 1)), min_size=1, max_size=6), st.integers(1, 20), st.data()
+)
 def test_the_schedule_can_be_taken_up_anywhere(queues, window, data):
     schedule = DeficitRoundRobin(*zip(*queues), window)
     tokens = list(turns_one_by_one(schedule))
@@ -95,7 +98,8 @@ def test_each_window_has_the_target_mixture_until_a_source_runs_dry(spark):
 
 def test_repeated_rows_and_null_ids_are_packed_alike_in_any_order(spark):
     rows = [(None, "no id"), *3 * [(1, "again")], *((n, prose(9, n)) for n in range(2, 30))]
-    first, second = (pack_documents(documents(spark, some, n), window=50).collect() for some, n in ((rows, 2), (rows[::-1], 5)))
+    arrangements = documents(spark, rows, partitions=2), documents(spark, rows[::-1], partitions=5)
+    first, second = (pack_documents(docs, window=50).collect() for docs in arrangements)
     assert in_order(first) == in_order(second)
     assert Counter(piece.doc_id for piece in first if piece.start == 0) == Counter(row[0] for row in rows)
 

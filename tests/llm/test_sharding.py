@@ -11,7 +11,8 @@ from tests.llm.corpus import documents, in_order, prose
 from tests.support import final_plan
 from wattledger.llm.sharding import assign_shards, number_documents, permuted, write_shards
 
-ROWS = [(n // 2 - 9, prose(3, n)) for n in range(96)] + [(None, None), (None, ""), (5, "x" * 3_000_000), (7, "a"), (7, "a")]
+ROWS = [(n // 2 - 9, prose(3, n)) for n in range(96)]
+ROWS += [(None, None), (None, ""), (5, "x" * 3_000_000), (7, "a"), (7, "a")]
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 64, 65, 1025])

@@ -29,7 +29,8 @@ def trained(spark, examples, partitions=3, **options):
 
 
 def scores(spark, model, texts):
-    return [score for _, score in sorted(documents(spark, enumerate(texts)).select("doc_id", model.score("text")).collect())]
+    scored = documents(spark, enumerate(texts)).select("doc_id", model.score("text"))
+    return [score for _, score in sorted(scored.collect())]
 
 
 def accuracy(spark, model):

@@ -9,7 +9,8 @@ from wattledger.llm.frames import BROADCAST_BYTES
 from wattledger.llm.queries import url_verdicts
 from wattledger.llm.url_filter import Rule, judge_urls, rule_index, rule_table
 
-SITES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+SITES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}
+SITES |= {"com/fr/": "allow", "com/de/": "block"}
 
 
 def site_verdict(url):

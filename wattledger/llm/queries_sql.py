@@ -13,7 +13,8 @@ WITH RECURSIVE split AS (
     FROM documents),
 placed AS (SELECT id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS (
-    SELECT DISTINCT id, concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT id,
+           concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
     FROM placed WINDOW w AS (PARTITION BY id ORDER BY place) QUALIFY place <= greatest(n - 3, 1)),
 nodes AS (SELECT id, count(shingle) AS size FROM split LEFT JOIN shingles USING (id) GROUP BY id),
 shared AS (SELECT a.id, b.id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
