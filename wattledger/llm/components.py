@@ -33,21 +33,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = skipped.toDF("node", "parent").distinct()
 
 
-def merged_components(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Components once there are further links between their roots. Only these links are worked through."""
+def regrouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Stored rows that have a ``root``, once the roots that are linked have become one."""
     higher = connected_components(links).toDF("root", "higher")
-    moved = roots.where("node != root").join(higher, "root", "left").select("node", F.coalesce("higher", "root"))
-    unmoved = roots.where("node = root").join(higher, "root", "left_anti").select("node", "root")
-    return materialize(unmoved.union(moved).union(higher))
+    moved = nodes.join(higher, "root", "left").withColumn("root", F.coalesce("higher", "root"))
+    return materialize(moved.drop("higher"))
 
 
-def with_component_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add to every node its ``root`` and ``component_id``, the smallest ``first_id`` that it reaches."""
-    smallest = nodes.join(roots, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labelled = nodes.join(roots.join(materialize(smallest), "root"), "node", "left")
-    return labelled.withColumns(
-        {"root": F.coalesce("root", "node"), "component_id": F.coalesce("component_id", "first_id")}
-    )
+def with_component_ids(nodes: DataFrame) -> DataFrame:
+    """Add ``component_id``, the smallest ``first_id`` among the rows of the same ``root``."""
+    return nodes.join(materialize(nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))), "root")
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import Ragged
-from wattledger.llm.components import connected_components, merge_roots, with_component_ids
+from wattledger.llm.components import merge_roots, regrouped, with_component_ids
 from wattledger.llm.frames import in_block_pairs
 from wattledger.session import materialize
 
@@ -57,7 +57,8 @@ def group_similar_vectors(
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     # 128 bits stand in for a vector, so that the last joins move none.
     digest = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
-    labels = with_component_ids(nodes.withColumn("digest", digest), connected_components(found))
+    apart = nodes.withColumns({"digest": digest, "root": F.col("node")}).drop("embedding")
+    labels = with_component_ids(regrouped(apart, found))
     labelled = rows.withColumn("digest", digest).join(labels.join(degrees, "node", "left"), "digest", "left")
     component_id = F.coalesce("component_id", "vec_id").cast("long")
     return labelled.select(

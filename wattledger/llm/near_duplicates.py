@@ -20,8 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import Ragged, small_batches
-from wattledger.llm.components import connected_components, merged_components, with_component_ids
-from wattledger.llm.frames import broadcast_if_small, document_keys, in_block_pairs, without_documents
+from wattledger.llm.components import regrouped, with_component_ids
+from wattledger.llm.frames import (
+    broadcast_if_small,
+    document_keys,
+    in_block_pairs,
+    sorted_blocks,
+    without_documents,
+)
 from wattledger.llm.minhash import MinHash
 from wattledger.session import materialize
 
@@ -66,17 +72,20 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFram
     sketches = materialize(texts.select(*document_keys(), "text").mapInArrow(partial(_sketch, minhash), _SKETCHES))
     distinct = sketches.where("size > 0").groupBy("digest", "size")
     nodes = distinct.agg(F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    nodes = materialize(sorted_blocks(nodes, "size", "digest").withColumn("node", F.monotonically_increasing_id()))
 
     spokes = _spokes(nodes)
-    sets = _full_sets(texts, nodes, spokes, minhash)
-    roots = connected_components(_star_links(spokes, sets, minhash))
-    missed = materialize(_links_between_groups(spokes, sets, roots, minhash, block_shingles))
+    ends = spokes.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
+    candidates = materialize(nodes.join(ends, "node").selectExpr("node", "node AS root", "digest", "first_id"))
+    sets = _full_sets(texts, candidates, minhash)
+    candidates = regrouped(candidates, _star_links(spokes, sets, minhash))
+    missed = materialize(_links_between_groups(spokes, sets, candidates, minhash, block_shingles))
     if not missed.isEmpty():
-        roots = merged_components(roots, missed)
+        candidates = regrouped(candidates, missed)
 
-    labels = with_component_ids(nodes.select("node", "digest", "first_id"), roots)
-    component_id = F.coalesce("component_id", "doc_id")
+    linked = with_component_ids(candidates).select("node", "root", "component_id")
+    labels = nodes.drop("size").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    component_id = F.coalesce("component_id", "first_id", "doc_id")
     return sketches.join(labels, "digest", "left").select(
         "doc_id",
         "text_hash",
@@ -105,23 +114,20 @@ def _shingle(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _spokes(nodes: DataFrame) -> DataFrame:
-    """Every member of a bucket but its hub.
+    """Every member of a bucket but its hub, the first of the nodes, which are numbered by size.
 
     Of texts that only share a passage, the shortest is the most similar to each of the others.
     """
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    rank = F.shiftleft("size", 32) + F.hash("node")
     hubs = members.groupBy("bucket").agg(
-        F.min_by("node", rank).alias("hub"), F.min("size").alias("hub_size"), F.count("*").alias("members")
+        F.min("node").alias("hub"), F.min("size").alias("hub_size"), F.count("*").alias("members")
     )
     shared = materialize(hubs.where("members > 1"))
     return materialize(members.join(shared, "bucket").where("node != hub"))
 
 
-def _full_sets(texts: DataFrame, nodes: DataFrame, spokes: DataFrame, minhash: MinHash) -> DataFrame:
+def _full_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
     """The shingles of the nodes that share a bucket. Making these anew is cheaper than storing all."""
-    ends = spokes.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    wanted = materialize(nodes.select("node", "digest", "first_id").join(ends, "node"))
     ids = broadcast_if_small(wanted.select("first_id"), 8)
     chosen = texts.join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
     sets = chosen.mapInArrow(partial(_shingle, minhash), "digest binary, shingles array<long>")
@@ -140,8 +146,7 @@ def _links_between_groups(
     spokes: DataFrame, sets: DataFrame, roots: DataFrame, minhash: MinHash, block_shingles: int
 ) -> DataFrame:
     """Links between roots whose members share a bucket. A bucket's largest group never meets itself."""
-    members = spokes.where("members > 2").join(roots, "node", "left")
-    members = materialize(members.select("bucket", "node", "size", F.coalesce("root", "node").alias("root")))
+    members = materialize(spokes.where("members > 2").join(roots, "node").select("bucket", "node", "size", "root"))
     buckets = _divided_buckets(members, block_shingles)
     crowded = buckets.where("host_blocks > 1").select("bucket")
     if not crowded.isEmpty():
