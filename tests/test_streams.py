@@ -68,6 +68,11 @@ def test_a_stream_works_off_the_files_that_arrive_in_a_folder(spark, tmp_path):
     assert newest_after() == [(3, 2)]
 
 
+def test_a_single_file_is_not_followed_in_vain(spark, empty_dir):
+    with pytest.raises(ValueError, match="not telemetry_raw"):
+        streams.stream_device_latest(spark, empty_dir, feed=Feed("60 seconds"))
+
+
 def test_a_table_that_is_ahead_of_the_checkpoint_is_refused(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(1), batch_done(5))

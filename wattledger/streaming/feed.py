@@ -62,6 +62,9 @@ class Feed:
             for name in tables
             if self.trigger == "replay" or inbox.holds(name) or not receives_files(spark, data_dir, name)
         }
+        follows = self.trigger not in ("available", "replay")
+        if follows and undelivered:
+            raise ValueError(f"only a folder of files can be followed, and not {', '.join(undelivered)}")
 
         def source(name: str) -> DataFrame:
             if name in undelivered:
@@ -76,7 +79,7 @@ class Feed:
         for wave in waves:
             inbox.deliver({name: rows.where(wave.contains(_ARRIVALS[name][0])) for name, rows in undelivered.items()})
             finish(availableNow=True)
-        if self.trigger not in ("available", "replay"):
+        if follows:
             finish(processingTime=self.trigger)
         elif not waves:
             finish(availableNow=True)
