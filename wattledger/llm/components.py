@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.session import materialize
+from wattledger.llm.frames import compacted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,10 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, parent, root = F.col("node"), F.col("parent"), F.col("root")
     edges = links.select("node", "other").hint("rebalance", "node").mapInArrow(_local_stars, "node long, parent long")
     while True:
-        edges = materialize(edges)
+        edges = compacted(edges)
         ends = edges.union(edges.select(parent, F.lit(None)))
         unsettled = (F.min(parent) != F.max(parent)) | F.count(parent).between(1, F.count("*") - 1)
-        nodes = materialize(ends.groupBy(node).agg(F.min(parent).alias("root"), unsettled.alias("unsettled")))
+        nodes = compacted(ends.groupBy(node).agg(F.min(parent).alias("root"), unsettled.alias("unsettled")))
         if nodes.where("unsettled").isEmpty():
             return nodes.select(node, F.coalesce(root, node).alias("root"))
         lowest = nodes.where(root.isNotNull()).select(node, root)
@@ -37,12 +37,12 @@ def regrouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Stored rows that have a ``root``, once the roots that are linked have become one."""
     higher = connected_components(links).toDF("root", "higher")
     moved = nodes.join(higher, "root", "left").withColumn("root", F.coalesce("higher", "root"))
-    return materialize(moved.drop("higher"))
+    return compacted(moved.drop("higher"))
 
 
 def with_component_ids(nodes: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest ``first_id`` among the rows of the same ``root``."""
-    return nodes.join(materialize(nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))), "root")
+    return nodes.join(compacted(nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))), "root")
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

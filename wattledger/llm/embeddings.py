@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import Ragged
 from wattledger.llm.components import merge_roots, regrouped, with_component_ids
-from wattledger.llm.frames import in_block_pairs
+from wattledger.llm.frames import compacted, in_block_pairs
 from wattledger.session import materialize
 
 _ROWS_AT_ONCE = 256
@@ -53,7 +53,7 @@ def group_similar_vectors(
     nodes = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    found = materialize(_join_cells(nodes.select("node", "copies", "embedding"), min_cosine, block_rows, max_pivots))
+    found = compacted(_join_cells(nodes.select("node", "copies", "embedding"), min_cosine, block_rows, max_pivots))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     # 128 bits stand in for a vector, so that the last joins move none.
     digest = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
@@ -84,7 +84,7 @@ def _join_cells(nodes: DataFrame, min_cosine: float, block_rows: int, max_pivots
         F.min(F.when(at_home, F.col("node"))).alias("other"),
     )
     # There are at most two cells per pivot.
-    sized = visits.join(F.broadcast(materialize(cells.where("host_blocks > 0"))), "cell")
+    sized = visits.join(F.broadcast(compacted(cells.where("host_blocks > 0"))), "cell")
     in_cores = sized.where(is_core & at_home).selectExpr("node", "other", "residents - copies AS links")
 
     compared = sized.where(~is_core | (F.col("guest_blocks") > 0))

@@ -23,6 +23,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Materialize narrow rows, such as ids and links, to be read by two tasks per core.
+
+    Each of the many small steps on a graph would otherwise start a task per shuffle partition, and
+    write the square of that number of shuffle blocks.
+    """
+    return materialize(rows).coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark one side of a join for broadcasting if it measures at most ``BROADCAST_BYTES``.
 
@@ -91,6 +100,6 @@ def document_keys() -> list[Column]:
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``document_keys`` are not among those of some stored rows."""
     keys = unwanted.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    keys = broadcast_if_small(materialize(keys), 16)
+    keys = broadcast_if_small(compacted(keys), 16)
     same = docs["doc_id"].eqNullSafe(keys["id"]) & (F.xxhash64(docs["text"]) == keys["hash"])
     return docs.join(keys, same, "left_anti")

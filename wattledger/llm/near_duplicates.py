@@ -23,6 +23,7 @@ from wattledger.llm.arrays import Ragged, small_batches
 from wattledger.llm.components import regrouped, with_component_ids
 from wattledger.llm.frames import (
     broadcast_if_small,
+    compacted,
     document_keys,
     in_block_pairs,
     sorted_blocks,
@@ -57,9 +58,9 @@ def drop_near_duplicates(
 
     Where several rows have the group's smallest id, a hash of their texts chooses one of them.
     """
-    rows = materialize(_grouped(docs, minhash, block_shingles).where(F.col("root").isNotNull()))
+    rows = compacted(_grouped(docs, minhash, block_shingles).where(F.col("root").isNotNull()))
     choice = F.min(F.struct("text_hash", "doc_id")).alias("choice")
-    ties = materialize(rows.where("kept").groupBy("root").agg(choice, F.count("*").alias("n")).where("n > 1"))
+    ties = compacted(rows.where("kept").groupBy("root").agg(choice, F.count("*").alias("n")).where("n > 1"))
     if ties.isEmpty():
         return without_documents(docs, rows.where("NOT kept"))
     undisputed = without_documents(docs, rows.join(ties, "root", "left").where("NOT kept OR n > 1"))
@@ -72,14 +73,14 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFram
     sketches = materialize(texts.select(*document_keys(), "text").mapInArrow(partial(_sketch, minhash), _SKETCHES))
     distinct = sketches.where("size > 0").groupBy("digest", "size")
     nodes = distinct.agg(F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets"))
-    nodes = materialize(sorted_blocks(nodes, "size", "digest").withColumn("node", F.monotonically_increasing_id()))
+    nodes = compacted(sorted_blocks(nodes, "size", "digest").withColumn("node", F.monotonically_increasing_id()))
 
     spokes = _spokes(nodes)
     ends = spokes.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    candidates = materialize(nodes.join(ends, "node").selectExpr("node", "node AS root", "digest", "first_id"))
+    candidates = compacted(nodes.join(ends, "node").selectExpr("node", "node AS root", "digest", "first_id"))
     sets = _full_sets(texts, candidates, minhash)
     candidates = regrouped(candidates, _star_links(spokes, sets, minhash))
-    missed = materialize(_links_between_groups(spokes, sets, candidates, minhash, block_shingles))
+    missed = compacted(_links_between_groups(spokes, sets, candidates, minhash, block_shingles))
     if not missed.isEmpty():
         candidates = regrouped(candidates, missed)
 
@@ -122,8 +123,8 @@ def _spokes(nodes: DataFrame) -> DataFrame:
     hubs = members.groupBy("bucket").agg(
         F.min("node").alias("hub"), F.min("size").alias("hub_size"), F.count("*").alias("members")
     )
-    shared = materialize(hubs.where("members > 1"))
-    return materialize(members.join(shared, "bucket").where("node != hub"))
+    shared = compacted(hubs.where("members > 1"))
+    return compacted(members.join(shared, "bucket").where("node != hub"))
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
@@ -146,13 +147,13 @@ def _links_between_groups(
     spokes: DataFrame, sets: DataFrame, roots: DataFrame, minhash: MinHash, block_shingles: int
 ) -> DataFrame:
     """Links between roots whose members share a bucket. A bucket's largest group never meets itself."""
-    members = materialize(spokes.where("members > 2").join(roots, "node").select("bucket", "node", "size", "root"))
+    members = compacted(spokes.where("members > 2").join(roots, "node").select("bucket", "node", "size", "root"))
     buckets = _divided_buckets(members, block_shingles)
     crowded = buckets.where("host_blocks > 1").select("bucket")
     if not crowded.isEmpty():
         crowds = members.join(crowded, "bucket")
         hopeful = _within_reach(crowds.select("node", "root", "size").distinct().join(sets, "node"), minhash)
-        members = materialize(members.join(crowded, "bucket", "left_anti").unionByName(crowds.join(hopeful, "node")))
+        members = compacted(members.join(crowded, "bucket", "left_anti").unionByName(crowds.join(hopeful, "node")))
         buckets = _divided_buckets(members, block_shingles)
     divided = members.join(buckets, "bucket")
     is_host = F.col("root") != F.col("largest")
@@ -171,7 +172,7 @@ def _divided_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
         F.ceil((F.sum("size") - F.max("size")) / block_shingles).alias("host_blocks"),
         F.ceil(F.max("size") / block_shingles).alias("guest_blocks"),
     )
-    return materialize(buckets.where("host_blocks > 0"))
+    return compacted(buckets.where("host_blocks > 0"))
 
 
 def _within_reach(crowd: DataFrame, minhash: MinHash) -> DataFrame:
@@ -184,13 +185,13 @@ def _within_reach(crowd: DataFrame, minhash: MinHash) -> DataFrame:
     size, at_most = F.col("size"), F.col("at_most")
     in_two_groups = (F.min("root") != F.max("root")).alias("shared")
     held = crowd.select("node", "root", size, F.explode("shingles").alias("shingle"))
-    counts = materialize(held.groupBy("shingle").agg(F.count("*").alias("n"), in_two_groups).where("shared"))
+    counts = compacted(held.groupBy("shingle").agg(F.count("*").alias("n"), in_two_groups).where("shared"))
     from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle"))
     ranked = held.join(counts, "shingle").withColumn("at_most", from_commonest.cast("long"))
-    enough = materialize(ranked.where(minhash.similar(at_most, size, at_most)).drop("shared"))
-    partners = materialize(enough.groupBy("shingle").agg(F.min(size).alias("smallest"), in_two_groups).where("shared"))
+    enough = compacted(ranked.where(minhash.similar(at_most, size, at_most)).drop("shared"))
+    partners = compacted(enough.groupBy("shingle").agg(F.min(size).alias("smallest"), in_two_groups).where("shared"))
     reached = enough.join(partners, "shingle").where(minhash.similar(at_most, size, F.greatest("smallest", at_most)))
-    return materialize(reached.select("node").distinct())
+    return compacted(reached.select("node").distinct())
 
 
 def _further_stars(block: pa.Table, minhash: MinHash) -> pa.Table:
