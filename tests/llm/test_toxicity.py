@@ -59,7 +59,7 @@ def test_a_new_form_of_an_insult_counts_at_the_end_of_a_very_long_text(spark, mo
 
 
 def test_a_bounded_sample_gives_the_same_model_in_any_order(spark):
-    bounds = SampleBounds(rows=900, terms=30_000)
+    bounds = SampleBounds(rows=900, terms=10_000)
     first, second = (trained(spark, rows, n, bounds=bounds) for rows, n in ((EXAMPLES, 2), (EXAMPLES[::-1] * 2, 5)))
     assert first.machine.weights.tolist() == second.machine.weights.tolist()
     assert accuracy(spark, first) > 0.9

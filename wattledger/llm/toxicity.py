@@ -27,14 +27,12 @@ _STEM_BYTES = (4, 6)
 class SampleBounds:
     """The most that training holds in memory.
 
-    ``rows`` labelled documents are drawn by the hash of their ids, and fewer if they would have more
-    than about ``terms`` terms together. The machine is fitted to the terms that say most about the
-    label, down to where these occur ``fitted_terms`` times in all.
+    About ``rows`` labelled documents are drawn, by the hash of their ids. The machine is fitted to
+    the terms that say most about their labels, down to where these occur ``terms`` times in all.
     """
 
     rows: int = 20_000
-    terms: int = 12_000_000
-    fitted_terms: int = 200_000
+    terms: int = 200_000
 
 
 @dataclass(frozen=True)
@@ -69,11 +67,17 @@ def train_toxicity_model(
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     term_lists = F.arrow_udf(_term_lists, "array<int>")
     examples = materialize(labelled.select("toxic", term_lists("text").alias("terms")).distinct())
-    rows, terms = examples.agg(F.count("*"), F.sum(F.size("terms"))).first()
-    share = min(bounds.rows / (rows or 1), bounds.terms / (terms or 1))
+    rows, toxic_share = examples.agg(F.count("*"), F.avg("toxic")).first()
+    telling = _telling_terms(examples, rows, toxic_share or 0, bounds.terms)
+
+    def feature_lists(terms: pa.Array) -> pa.Array:
+        return _features(Ragged.from_arrow(terms), _feature_numbers(telling)).to_arrow(np.int64)
+
+    # Ids may repeat, so there can be more examples than labels were drawn.
     lot = F.pmod(F.xxhash64("terms", "toxic"), F.lit(1 << 52)) / (1 << 52)
-    sample = examples.withColumn("lot", lot).where(F.col("lot") < share).toArrow().sort_by("lot")
-    return _fit(Ragged.from_arrow(sample["terms"]), sample["toxic"].to_numpy() > 0, bounds, fitting)
+    features = F.arrow_udf(feature_lists, "array<long>")("terms")
+    sample = examples.where(lot * rows < bounds.rows).select("toxic", lot.alias("lot"), features.alias("features"))
+    return _fit(sample.toArrow().sort_by("lot"), telling, fitting)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -95,25 +99,21 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([hashed_terms(texts[part]).to_arrow(np.int32) for part in small_slices(texts)])
 
 
-def _fit(rows: Ragged, toxic: np.ndarray, bounds: SampleBounds, fitting: Fitting) -> ToxicityModel:
-    """A sparse linear fit chooses the terms. With factors for all, the machine would learn the sample by heart."""
-
-    def fitted(terms: np.ndarray, rank: int) -> FactorizationMachine:
-        return fit_machine(_features(rows, _feature_numbers(terms)), toxic, len(terms), replace(fitting, rank=rank))
-
-    telling = _telling_terms(rows, toxic, bounds.fitted_terms)
-    chosen = telling[fitted(telling, 0).weights != 0]
-    return ToxicityModel(chosen, fitted(chosen, fitting.rank))
+def _telling_terms(examples: DataFrame, rows: int, toxic_share: float, occurrences: int) -> np.ndarray:
+    """The terms of at least two examples, by falling chi-squared, until they occur so often together."""
+    seen, held = F.col("seen"), examples.select("toxic", F.explode("terms").alias("term"))
+    counts = held.groupBy("term").agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic")).where(seen > 1)
+    association = (F.col("toxic") - seen * toxic_share) ** 2 / (seen * (rows + 1 - seen))
+    ranked = counts.orderBy(association.desc(), "term").limit(occurrences // 2).toArrow()
+    return ranked["term"].to_numpy()[np.cumsum(ranked["seen"].to_numpy()) <= occurrences]
 
 
-def _telling_terms(rows: Ragged, toxic: np.ndarray, occurrences: int) -> np.ndarray:
-    """The terms of at least two rows, by falling chi-squared, until they occur so often together."""
-    terms, seen = np.unique(rows.values, return_counts=True)
-    terms, seen = terms[seen > 1], seen[seen > 1]
-    seen_toxic = np.bincount(rows.values[np.repeat(toxic, rows.sizes)], minlength=1 << _HASH_BITS)[terms]
-    excess = seen_toxic - seen * toxic.sum() / max(len(rows), 1)
-    order = np.argsort(-(excess**2) / (seen * (len(rows) + 1 - seen)), kind="stable")
-    return terms[order[np.cumsum(seen[order]) <= occurrences]]
+def _fit(sample: pa.Table, terms: np.ndarray, fitting: Fitting) -> ToxicityModel:
+    """A sparse linear fit chooses the terms. With factors for all, the machine would learn the sample by heart."""
+    rows, toxic = Ragged.from_arrow(sample["features"]), sample["toxic"].to_numpy()
+    chosen = np.flatnonzero(fit_machine(rows, toxic, len(terms), replace(fitting, rank=0)).weights)
+    machine = fit_machine(_features(rows, _feature_numbers(chosen)), toxic, len(chosen), fitting)
+    return ToxicityModel(terms[chosen], machine)
 
 
 def _feature_numbers(terms: np.ndarray) -> np.ndarray:
