@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import Ragged, find, small_batches
-from wattledger.llm.frames import document_keys, without_documents
+from wattledger.llm.frames import document_keys, in_small_batches, without_documents
 from wattledger.llm.tiling import Tile, greedy_tiles
 from wattledger.llm.words import alphanumeric, word_runs
 from wattledger.session import materialize
@@ -62,7 +62,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     blocks = math.ceil(size / tiling.block_bytes)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").select(*document_keys(), "text")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").select(*document_keys(), "text")
 
     def search(block: int) -> DataFrame:
         index = _SeedIndex(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow(), tiling)

@@ -14,6 +14,7 @@ from wattledger.session import materialize, scratch_dir, shuffle_partitions
 BROADCAST_BYTES = "spark.wattledger.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
 _BROADCAST_ROW_OVERHEAD = 56
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -32,6 +33,16 @@ def compacted(rows: DataFrame) -> DataFrame:
     return materialize(rows).coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Rows whose session hands them to Python by a few megabytes, unless its owner has chosen a size.
+
+    By default a batch of documents fills 64 MB, of which every task holds several copies outside the heap.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
+    return rows
+
+
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark one side of a join for broadcasting if it measures at most ``BROADCAST_BYTES``.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName
 from wattledger.llm.arrays import Ragged, logistic, small_batches, small_slices
-from wattledger.llm.frames import constant
+from wattledger.llm.frames import constant, in_small_batches
 from wattledger.llm.kneser_ney import KneserNey, character_grams, symbol_table
 from wattledger.session import materialize
 
@@ -90,7 +90,7 @@ def train_language_identifier(docs: DataFrame, max_grams: int = 2_000_000) -> La
     no language is learned.
     """
     held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    texts = docs.select("lang", "text").dropna().withColumn("held_out", held_out)
+    texts = in_small_batches(docs).select("lang", "text").dropna().withColumn("held_out", held_out)
     partial_counts = texts.mapInArrow(_count_grams, "lang string, held_out boolean, gram long, n long")
     counts = partial_counts.groupBy("lang", "gram").agg(
         F.sum("n").alias("all"), F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("n"))).alias("held_in")

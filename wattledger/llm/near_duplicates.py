@@ -26,6 +26,7 @@ from wattledger.llm.frames import (
     compacted,
     document_keys,
     in_block_pairs,
+    in_small_batches,
     sorted_blocks,
     without_documents,
 )
@@ -69,7 +70,7 @@ def drop_near_duplicates(
 
 
 def _grouped(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(texts.select(*document_keys(), "text").mapInArrow(partial(_sketch, minhash), _SKETCHES))
     distinct = sketches.where("size > 0").groupBy("digest", "size")
     nodes = distinct.agg(F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import small_slices
-from wattledger.llm.frames import block_offsets, sorted_blocks, stored
+from wattledger.llm.frames import block_offsets, in_small_batches, sorted_blocks, stored
 from wattledger.llm.tokenizer import TextEncoder, default_tokenizer_file
 
 _ID = np.dtype("<u4")
@@ -99,7 +99,7 @@ def pack_documents(
         raise ValueError("the window must be positive, and the targets shares that add up to at most 1")
     encoder = TextEncoder(docs.sparkSession, tokenizer_file or default_tokenizer_file())
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    ordered = sorted_blocks(docs.select("doc_id", "source", "text"), "source", lot)
+    ordered = sorted_blocks(in_small_batches(docs).select("doc_id", "source", "text"), "source", lot)
     blocks = ordered.select(F.col("doc_id").cast("long"), "source", F.spark_partition_id().alias("block"), "text")
     tokenized = stored(blocks.mapInArrow(partial(_tokenize, encoder, end_id), _TOKENIZED), "token-ids")
     before, total = block_offsets(tokenized, F.col("block"), F.col("doc_tokens"))

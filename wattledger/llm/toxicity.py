@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import ColumnOrName
 from wattledger.llm.arrays import Ragged, small_slices
 from wattledger.llm.factorization import FactorizationMachine, Fitting, fit_machine
+from wattledger.llm.frames import in_small_batches
 from wattledger.llm.words import alphanumeric
 from wattledger.session import materialize
 
@@ -64,7 +65,7 @@ def train_toxicity_model(
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
     drawn = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bounds.rows)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    labelled = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     term_lists = F.arrow_udf(_term_lists, "array<int>")
     examples = materialize(labelled.select("toxic", term_lists("text").alias("terms")).distinct())
     rows, toxic_share = examples.agg(F.count("*"), F.avg("toxic")).first()

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import small_batches
-from wattledger.llm.frames import broadcast_if_small
+from wattledger.llm.frames import broadcast_if_small, in_small_batches
 from wattledger.llm.warc_records import RESPONSE, REVISIT, Record, decode_record, encode_record
 from wattledger.session import materialize
 
@@ -77,7 +77,7 @@ def write_archives(
     lists only those of the task attempts that succeeded.
     """
     payload = or_default("html", "").cast("binary")
-    payloads = pages.select(
+    payloads = in_small_batches(pages).select(
         F.col("page_id").cast("long"),
         "url",
         payload.alias("payload"),
