@@ -58,6 +58,18 @@ def test_a_new_form_of_an_insult_counts_at_the_end_of_a_very_long_text(spark, mo
     assert harmless[-1] == harmless[-2] > 0
 
 
+def test_a_text_of_very_many_different_words_is_not_toxic_by_chance(spark, model):
+    assert max(scores(spark, model, [" ".join(FILLER), *(prose(200_000, seed) for seed in range(20, 26))])) < 0.3
+
+
+def test_a_stem_can_be_harmless_once_and_toxic_when_it_recurs(spark):
+    random = Random(2)
+    uses = [[f"snarfl{ending}" for ending in words(n % 3, n)] for n in range(600)]
+    examples = [(" ".join(random.sample(FILLER, 20) + used), int(len(used) > 1)) for used in uses]
+    once, twice = scores(spark, trained(spark, list(enumerate(examples))), ["snarfled", "snarfled snarfled"])
+    assert twice > 0.3 > once
+
+
 def test_a_bounded_sample_gives_the_same_model_in_any_order(spark):
     bounds = SampleBounds(rows=900, terms=10_000)
     first, second = (trained(spark, rows, n, bounds=bounds) for rows, n in ((EXAMPLES, 2), (EXAMPLES[::-1] * 2, 5)))
@@ -70,6 +82,13 @@ def test_the_filter_keeps_whole_rows(spark, model):
     assert Counter(drop_toxic(docs, model).collect()) == Counter(docs.where("doc_id IS NULL OR doc_id = 2").collect())
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_kind_are_given_to_every_text(spark, label):
+    docs = documents(spark, [(1, "calm words"), (2, "calm again")])
+    marks = spark.createDataFrame([(1, label), (2, label)], "doc_id long, toxic int")
+    assert scores(spark, train_toxicity_model(docs, marks), ["calm"]) == [pytest.approx(label, abs=0.05)]
+
+
 def test_without_labelled_documents_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     untaught = train_toxicity_model(nothing, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -54,16 +54,19 @@ class FactorizationMachine:
         return logistic(odds), sums
 
 
-def fit_machine(rows: Ragged, labels: np.ndarray, features: int, fitting: Fitting) -> FactorizationMachine:
-    """Minimise the penalised log loss by Adam, with a proximal step for the L1 penalty."""
+def fit_machine(rows: Ragged, labels: np.ndarray, pairing: np.ndarray, fitting: Fitting) -> FactorizationMachine:
+    """Minimise the penalised log loss by Adam, with a proximal step for the L1 penalty.
+
+    ``pairing`` says of each feature whether it has factors, or only a weight.
+    """
     bias = np.log([(labels.sum() + 0.01) / (len(labels) - labels.sum() + 1)])
-    factors = np.random.default_rng(fitting.seed).normal(0, 0.01, (fitting.rank, features))
-    machine = FactorizationMachine(bias, np.zeros(features), factors)
+    factors = np.random.default_rng(fitting.seed).normal(0, 0.01, (fitting.rank, len(pairing))) * pairing
+    machine = FactorizationMachine(bias, np.zeros(len(pairing)), factors)
     parameters = [machine.bias, machine.weights, machine.factors]
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, fitting.steps + 1):
         gradients = machine.gradients(rows, labels)
-        gradients[2] += fitting.factor_penalty * machine.factors
+        gradients[2] = gradients[2] * pairing + fitting.factor_penalty * machine.factors
         rate = fitting.learning_rate * min(1, step / 10, 2 * (1 - (step - 1) / fitting.steps))
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.2 * (gradient - mean)

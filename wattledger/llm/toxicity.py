@@ -1,18 +1,20 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 Terms are a text's distinct words and word stems, so an insult counts however long the text is and
-however it is inflected. The machine's factors let two terms weigh more together than apart, as an
-insult does next to the name of a group.
+however it is inflected. One that recurs in the text is a second term, which tells abuse from a chance
+likeness. The machine's factors let two terms weigh more together than apart, as an insult does next
+to the name of a group.
 """
 
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import ColumnOrName
+from wattledger.functions.columns import ColumnOrName, or_default
 from wattledger.llm.arrays import Ragged, small_slices
 from wattledger.llm.factorization import FactorizationMachine, Fitting, fit_machine
 from wattledger.llm.frames import in_small_batches
@@ -20,8 +22,11 @@ from wattledger.llm.words import alphanumeric
 from wattledger.session import materialize
 
 TOXIC_FROM = 0.3
-_HASH_BITS = 22
+# With fewer bits, some word of a long text would often share its hash with an insult.
+_HASH_BITS = 30
 _STEM_BYTES = (4, 6)
+# The chi-squared that one in 10,000 terms reaches by chance.
+_BEYOND_CHANCE = 15.14
 
 
 @dataclass(frozen=True)
@@ -47,8 +52,7 @@ class ToxicityModel:
         """The probability that a whole text is toxic. Null and empty texts score as one of unknown words."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            feature_of = _feature_numbers(self.terms)
-            parts = (_features(hashed_terms(texts[part]), feature_of) for part in small_slices(texts))
+            parts = (_features(hashed_terms(texts[part]), self.terms) for part in small_slices(texts))
             return pa.array(np.concatenate([self.machine.chances(rows) for rows in parts]))
 
         return F.arrow_udf(scores, "double")(text)
@@ -69,16 +73,16 @@ def train_toxicity_model(
     term_lists = F.arrow_udf(_term_lists, "array<int>")
     examples = materialize(labelled.select("toxic", term_lists("text").alias("terms")).distinct())
     rows, toxic_share = examples.agg(F.count("*"), F.avg("toxic")).first()
-    telling = _telling_terms(examples, rows, toxic_share or 0, bounds.terms)
+    telling, chi_squared = _telling_terms(examples, rows, toxic_share or 0, bounds.terms)
 
     def feature_lists(terms: pa.Array) -> pa.Array:
-        return _features(Ragged.from_arrow(terms), _feature_numbers(telling)).to_arrow(np.int64)
+        return _features(Ragged.from_arrow(terms), telling).to_arrow(np.int64)
 
     # Ids may repeat, so there can be more examples than labels were drawn.
     lot = F.pmod(F.xxhash64("terms", "toxic"), F.lit(1 << 52)) / (1 << 52)
     features = F.arrow_udf(feature_lists, "array<long>")("terms")
     sample = examples.where(lot * rows < bounds.rows).select("toxic", lot.alias("lot"), features.alias("features"))
-    return _fit(sample.toArrow().sort_by("lot"), telling, fitting)
+    return _fit(sample.toArrow().sort_by("lot"), telling, chi_squared >= _BEYOND_CHANCE, fitting)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -87,12 +91,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
 
 
 def hashed_terms(texts: pa.Array) -> Ragged:
-    """The sorted, distinct hashes of each text's words and stems."""
+    """The sorted, distinct terms of each text: the hash of a word or stem, and a last bit for its recurrence."""
     words = alphanumeric(texts)
     kinds = [words.hashes(), *(words.stems(length) for length in _STEM_BYTES)]
     keyed = [kind.owners << _HASH_BITS | (kind.values >> 64 - _HASH_BITS).view(np.int64) for kind in kinds]
     keys = np.sort(np.concatenate(keyed))
-    terms = Ragged(keys & (1 << _HASH_BITS) - 1, np.searchsorted(keys, np.arange(len(texts) + 1) << _HASH_BITS))
+    hashes = Ragged(keys & (1 << _HASH_BITS) - 1, np.searchsorted(keys, np.arange(len(texts) + 1) << _HASH_BITS))
+    terms = hashes.holding(hashes.values << 1 | ~hashes.changes())
     return terms.where(terms.changes())
 
 
@@ -100,30 +105,33 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([hashed_terms(texts[part]).to_arrow(np.int32) for part in small_slices(texts)])
 
 
-def _telling_terms(examples: DataFrame, rows: int, toxic_share: float, occurrences: int) -> np.ndarray:
-    """The terms of at least two examples, by falling chi-squared, until they occur so often together."""
+def _telling_terms(
+    examples: DataFrame, rows: int, toxic_share: float, occurrences: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of at least two examples and their chi-squared, highest first, until they occur so often together."""
     seen, held = F.col("seen"), examples.select("toxic", F.explode("terms").alias("term"))
     counts = held.groupBy("term").agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic")).where(seen > 1)
-    association = (F.col("toxic") - seen * toxic_share) ** 2 / (seen * (rows + 1 - seen))
-    ranked = counts.orderBy(association.desc(), "term").limit(occurrences // 2).toArrow()
-    return ranked["term"].to_numpy()[np.cumsum(ranked["seen"].to_numpy()) <= occurrences]
+    variance = seen * (1 - seen / (rows + 1)) * toxic_share * (1 - toxic_share)
+    chi_squared = or_default(F.try_divide((F.col("toxic") - seen * toxic_share) ** 2, variance))
+    ranked = counts.withColumn("chi_squared", chi_squared).orderBy(F.desc("chi_squared"), "term")
+    best = ranked.limit(occurrences // 2).toArrow()
+    kept = best.filter(np.cumsum(best["seen"].to_numpy()) <= occurrences)
+    return kept["term"].to_numpy(), kept["chi_squared"].to_numpy()
 
 
-def _fit(sample: pa.Table, terms: np.ndarray, fitting: Fitting) -> ToxicityModel:
-    """A sparse linear fit chooses the terms. With factors for all, the machine would learn the sample by heart."""
+def _fit(sample: pa.Table, terms: np.ndarray, significant: np.ndarray, fitting: Fitting) -> ToxicityModel:
+    """A sparse linear fit chooses the terms, and of these the significant ones get factors.
+
+    Pairs grow with the square of a text's terms, so small factors of harmless ones would make long texts toxic.
+    """
     rows, toxic = Ragged.from_arrow(sample["features"]), sample["toxic"].to_numpy()
-    chosen = np.flatnonzero(fit_machine(rows, toxic, len(terms), replace(fitting, rank=0)).weights)
-    machine = fit_machine(_features(rows, _feature_numbers(chosen)), toxic, len(chosen), fitting)
+    chosen = np.flatnonzero(fit_machine(rows, toxic, significant, replace(fitting, rank=0)).weights)
+    machine = fit_machine(_features(rows, chosen), toxic, significant[chosen], fitting)
     return ToxicityModel(terms[chosen], machine)
 
 
-def _feature_numbers(terms: np.ndarray) -> np.ndarray:
-    numbers = np.full(1 << _HASH_BITS, -1, np.int32)
-    numbers[terms] = np.arange(len(terms))
-    return numbers
-
-
-def _features(rows: Ragged, feature_of: np.ndarray) -> Ragged:
-    numbers = feature_of[rows.values]
+def _features(rows: Ragged, terms: np.ndarray) -> Ragged:
+    """The places among some terms of those that each row holds."""
+    numbers = pc.index_in(rows.values, pa.array(terms)).fill_null(-1).to_numpy()
     known = rows.holding(numbers).where(numbers >= 0)
     return known.holding(known.values.astype(np.intp))
