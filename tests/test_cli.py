@@ -42,3 +42,9 @@ def test_a_plan_runs_and_saves_its_result(spark, odd_dir, tmp_path, monkeypatch)
     cli.main(["registry_active_devices", *options.split()])
     (entry,) = (json.loads(part.read_text()) for part in tmp_path.glob("out/*.json"))
     assert entry["certificate"] == certificate_of(HOT_ADDRESS, "new key")
+
+
+def test_the_help_names_the_trigger_that_streams_really_default_to(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["stream_quota_daily", "--help"])
+    assert "default: available" in " ".join(capsys.readouterr().out.split())

@@ -31,7 +31,7 @@ PLANS: dict[str, Plan] = {
 _OPTION_HELP = {
     "output_dir": "where the job keeps its tables; by default a new scratch folder",
     "model_dir": "the folder of the saved models",
-    "trigger": "replay (the default), available, or an interval such as '60 seconds'",
+    "trigger": "available, replay, or an interval such as '60 seconds'; default: %(default)s",
     "devices": "the ids of the devices to report on; by default all",
 }
 
