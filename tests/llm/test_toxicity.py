@@ -71,12 +71,32 @@ def test_a_stem_can_be_harmless_once_and_toxic_when_it_recurs(spark):
 
 
 def test_a_bounded_sample_gives_the_same_model_in_any_order(spark):
-    bounds = SampleBounds(rows=900, terms=10_000)
+    bounds = SampleBounds(rows=900)
     first, second = (trained(spark, rows, n, bounds=bounds) for rows, n in ((EXAMPLES, 2), (EXAMPLES[::-1] * 2, 5)))
     assert first.machine.weights.tolist() == second.machine.weights.tolist()
     assert accuracy(spark, first) > 0.9
 
 
+def test_recall_holds_when_a_third_of_the_labels_are_near_copies_of_one_text(spark):
+    copies = [(2000 + n, (f"{prose(400, 7)} copy{n}", 1)) for n in range(len(EXAMPLES) // 2)]
+    texts, labels = zip(*labelled_texts(500, seed=1))
+    found = scores(spark, trained(spark, EXAMPLES + copies), texts)
+    cases = Counter((label, score >= 0.3) for label, score in zip(labels, found))
+    assert cases[1, True] > 0.95 * labels.count(1)
+    assert cases[0, False] > 0.95 * labels.count(0)
+
+
+def test_a_sample_too_large_to_collect_gives_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr("wattledger.llm.toxicity._TERMS_IN_A_TASK", 30_000)
+    collected, sharded = (
+        trained(spark, EXAMPLES, bounds=bounds, fitting=Fitting(steps=5))
+        for bounds in (SampleBounds(), SampleBounds(collected_terms=0))
+    )
+    assert sharded.terms.tolist() == collected.terms.tolist()
+    assert sharded.machine.weights == pytest.approx(collected.machine.weights, abs=1e-7)
+    assert sharded.machine.factors == pytest.approx(collected.machine.factors, abs=1e-7)
+
+
 def test_the_filter_keeps_whole_rows(spark, model):
     docs = documents(spark, [(1, "grawlix"), (2, None), *2 * [(None, "blorp quolites")], (3, "blorp zandians")])
     assert Counter(drop_toxic(docs, model).collect()) == Counter(docs.where("doc_id IS NULL OR doc_id = 2").collect())

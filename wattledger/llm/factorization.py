@@ -1,11 +1,15 @@
 """A factorization machine (Rendle, 2010) that classifies sets of numbered features."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from wattledger.llm.arrays import Ragged, logistic
 
+_FEATURES_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Fitting:
@@ -32,40 +36,48 @@ class FactorizationMachine:
 
     def chances(self, rows: Ragged) -> np.ndarray:
         """The probability of label 1 for each row of distinct features."""
-        return self._forward(rows)[0]
+        return self._forward(rows, self._own_odds())[0]
 
     def gradients(self, rows: Ragged, labels: np.ndarray) -> list[np.ndarray]:
         """How the summed log loss changes with the bias, the weights and the factors."""
-        chances, sums = self._forward(rows)
-        errors, sizes = chances - labels, rows.sizes
-
-        def by_feature(by_row: np.ndarray) -> np.ndarray:
-            return np.bincount(rows.values, np.repeat(by_row, sizes), len(self.weights))
-
-        of_weights = by_feature(errors)
-        of_sums = np.array([by_feature(errors * total) for total in sums]).reshape(self.factors.shape)
-        return [errors.sum(keepdims=True), of_weights, of_sums - of_weights * self.factors]
-
-    def _forward(self, rows: Ragged) -> tuple[np.ndarray, list[np.ndarray]]:
+        of_bias, of_weights, of_sums = map(np.zeros_like, (self.bias, self.weights, self.factors))
+        own = self._own_odds()
+        for part, wanted in _small_parts(rows, labels):
+            chances, sums = self._forward(part, own)
+            errors = chances - wanted
+            of_bias += errors.sum()
+            for by_feature, total in zip([of_weights, *of_sums], [1, *sums]):
+                np.add.at(by_feature, part.values, np.repeat(errors * total, part.sizes))
+        return [of_bias, of_weights, of_sums - of_weights * self.factors]
+
+    def _own_odds(self) -> np.ndarray:
+        return self.weights - (self.factors**2).sum(axis=0) / 2
+
+    def _forward(self, rows: Ragged, own: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """All pairs in linear time: half the square of the factors' sum, less their own squares."""
         sums = [rows.holding(factor.take(rows.values)).sums() for factor in self.factors]
-        own = self.weights - (self.factors**2).sum(axis=0) / 2
         odds = self.bias + rows.holding(own.take(rows.values)).sums() + sum(total**2 for total in sums) / 2
         return logistic(odds), sums
 
 
-def fit_machine(rows: Ragged, labels: np.ndarray, pairing: np.ndarray, fitting: Fitting) -> FactorizationMachine:
+Gradients = Callable[[FactorizationMachine], list[np.ndarray]]
+
+
+def fit_machine(
+    gradients_of: Gradients, rows: int, positives: int, pairing: np.ndarray, fitting: Fitting
+) -> FactorizationMachine:
     """Minimise the penalised log loss by Adam, with a proximal step for the L1 penalty.
 
+    ``gradients_of`` sums a machine's gradients over all rows, of which ``positives`` have label 1.
     ``pairing`` says of each feature whether it has factors, or only a weight.
     """
-    bias = np.log([(labels.sum() + 0.01) / (len(labels) - labels.sum() + 1)])
+    bias = np.log([(positives + 0.01) / (rows - positives + 1)])
     factors = np.random.default_rng(fitting.seed).normal(0, 0.01, (fitting.rank, len(pairing))) * pairing
     machine = FactorizationMachine(bias, np.zeros(len(pairing)), factors)
     parameters = [machine.bias, machine.weights, machine.factors]
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, fitting.steps + 1):
-        gradients = machine.gradients(rows, labels)
+        gradients = gradients_of(machine)
         gradients[2] = gradients[2] * pairing + fitting.factor_penalty * machine.factors
         rate = fitting.learning_rate * min(1, step / 10, 2 * (1 - (step - 1) / fitting.steps))
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):
@@ -77,3 +89,11 @@ def fit_machine(rows: Ragged, labels: np.ndarray, pairing: np.ndarray, fitting:
             if values is machine.weights:
                 values -= np.clip(values, -reach * fitting.weight_penalty, reach * fitting.weight_penalty)
     return machine
+
+
+def _small_parts(rows: Ragged, labels: np.ndarray) -> Iterator[tuple[Ragged, np.ndarray]]:
+    """All rows with their labels, so few at a time that the work arrays stay in the processor's cache."""
+    starts = np.flatnonzero(np.diff(rows.offsets[:-1] // _FEATURES_AT_ONCE, prepend=-1))
+    for start, end in pairwise([*starts.tolist(), len(rows)]):
+        offsets = rows.offsets[start : end + 1]
+        yield Ragged(rows.values[offsets[0] : offsets[-1]].astype(np.intp), offsets - offsets[0]), labels[start:end]

@@ -6,6 +6,7 @@ likeness. The machine's factors let two terms weigh more together than apart, as
 to the name of a group.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName, or_default
 from wattledger.llm.arrays import Ragged, small_slices
-from wattledger.llm.factorization import FactorizationMachine, Fitting, fit_machine
+from wattledger.llm.factorization import FactorizationMachine, Fitting, Gradients, fit_machine
 from wattledger.llm.frames import in_small_batches
 from wattledger.llm.words import alphanumeric
 from wattledger.session import materialize
@@ -27,18 +28,22 @@ _HASH_BITS = 30
 _STEM_BYTES = (4, 6)
 # The chi-squared that one in 10,000 terms reaches by chance.
 _BEYOND_CHANCE = 15.14
+_TERMS_IN_A_TASK = 1 << 22
+# Tasks hand on gradients as whole multiples of this, whose sum is the same in any order.
+_GRADIENT_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
 class SampleBounds:
     """The most that training holds in memory.
 
-    About ``rows`` labelled documents are drawn, by the hash of their ids. The machine is fitted to
-    the terms that say most about their labels, down to where these occur ``terms`` times in all.
+    About ``rows`` labelled documents are drawn, by the hash of their ids. They are collected if their
+    terms occur at most ``collected_terms`` times in all. Otherwise they stay on the executors, which
+    takes a job for every step of the fit and leaves out no term.
     """
 
     rows: int = 20_000
-    terms: int = 200_000
+    collected_terms: int = 25_000_000
 
 
 @dataclass(frozen=True)
@@ -72,17 +77,10 @@ def train_toxicity_model(
     labelled = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     term_lists = F.arrow_udf(_term_lists, "array<int>")
     examples = materialize(labelled.select("toxic", term_lists("text").alias("terms")).distinct())
-    rows, toxic_share = examples.agg(F.count("*"), F.avg("toxic")).first()
-    telling, chi_squared = _telling_terms(examples, rows, toxic_share or 0, bounds.terms)
-
-    def feature_lists(terms: pa.Array) -> pa.Array:
-        return _features(Ragged.from_arrow(terms), telling).to_arrow(np.int64)
-
     # Ids may repeat, so there can be more examples than labels were drawn.
     lot = F.pmod(F.xxhash64("terms", "toxic"), F.lit(1 << 52)) / (1 << 52)
-    features = F.arrow_udf(feature_lists, "array<long>")("terms")
-    sample = examples.where(lot * rows < bounds.rows).select("toxic", lot.alias("lot"), features.alias("features"))
-    return _fit(sample.toArrow().sort_by("lot"), telling, chi_squared >= _BEYOND_CHANCE, fitting)
+    sample = examples.withColumn("lot", lot).where(F.col("lot") * examples.count() < bounds.rows)
+    return _fit(sample, bounds, fitting)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -105,29 +103,72 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([hashed_terms(texts[part]).to_arrow(np.int32) for part in small_slices(texts)])
 
 
-def _telling_terms(
-    examples: DataFrame, rows: int, toxic_share: float, occurrences: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of at least two examples and their chi-squared, highest first, until they occur so often together."""
-    seen, held = F.col("seen"), examples.select("toxic", F.explode("terms").alias("term"))
+def _shared_terms(sample: DataFrame, rows: int, toxic_share: float) -> pa.Table:
+    """Every ``term`` of at least two examples, in how many it is ``seen``, and its ``chi_squared``, highest first."""
+    seen, held = F.col("seen"), sample.select("toxic", F.explode("terms").alias("term"))
     counts = held.groupBy("term").agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic")).where(seen > 1)
     variance = seen * (1 - seen / (rows + 1)) * toxic_share * (1 - toxic_share)
     chi_squared = or_default(F.try_divide((F.col("toxic") - seen * toxic_share) ** 2, variance))
-    ranked = counts.withColumn("chi_squared", chi_squared).orderBy(F.desc("chi_squared"), "term")
-    best = ranked.limit(occurrences // 2).toArrow()
-    kept = best.filter(np.cumsum(best["seen"].to_numpy()) <= occurrences)
-    return kept["term"].to_numpy(), kept["chi_squared"].to_numpy()
+    terms = counts.select("term", "seen", chi_squared.alias("chi_squared")).toArrow()
+    return terms.sort_by([("chi_squared", "descending"), ("term", "ascending")])
 
 
-def _fit(sample: pa.Table, terms: np.ndarray, significant: np.ndarray, fitting: Fitting) -> ToxicityModel:
-    """A sparse linear fit chooses the terms, and of these the significant ones get factors.
+def _fit(sample: DataFrame, bounds: SampleBounds, fitting: Fitting) -> ToxicityModel:
+    """A sparse linear fit chooses among all shared terms, and of the chosen the significant ones get factors.
 
     Pairs grow with the square of a text's terms, so small factors of harmless ones would make long texts toxic.
     """
-    rows, toxic = Ragged.from_arrow(sample["features"]), sample["toxic"].to_numpy()
-    chosen = np.flatnonzero(fit_machine(rows, toxic, significant, replace(fitting, rank=0)).weights)
-    machine = fit_machine(_features(rows, chosen), toxic, significant[chosen], fitting)
-    return ToxicityModel(terms[chosen], machine)
+    rows, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+
+    def fitted(vocabulary: pa.Table, rank: int) -> ToxicityModel:
+        terms, seen, chi_squared = (column.to_numpy() for column in vocabulary.columns)
+        numbered, occurrences = _numbered(sample, terms), int(seen.sum())
+        if occurrences <= bounds.collected_terms:
+            gradients = _summed_in_memory(numbered)
+        else:
+            gradients = _summed_on_executors(numbered, tasks=occurrences // _TERMS_IN_A_TASK + 1)
+        machine = fit_machine(gradients, rows, toxic, chi_squared >= _BEYOND_CHANCE, replace(fitting, rank=rank))
+        return ToxicityModel(terms, machine)
+
+    shared = _shared_terms(sample, rows, toxic / max(rows, 1))
+    return fitted(shared.take(np.flatnonzero(fitted(shared, rank=0).machine.weights)), fitting.rank)
+
+
+def _numbered(sample: DataFrame, terms: np.ndarray) -> DataFrame:
+    def feature_lists(lists: pa.Array) -> pa.Array:
+        return _features(Ragged.from_arrow(lists), terms).to_arrow(np.int32)
+
+    return sample.select("toxic", "lot", F.arrow_udf(feature_lists, "array<int>")("terms").alias("features"))
+
+
+def _labelled_rows(numbered: pa.Table) -> tuple[Ragged, np.ndarray]:
+    ordered = numbered.sort_by("lot")
+    return Ragged.from_arrow(ordered["features"]), ordered["toxic"].to_numpy()
+
+
+def _summed_in_memory(numbered: DataFrame) -> Gradients:
+    rows, toxic = _labelled_rows(numbered.toArrow())
+    return lambda machine: machine.gradients(rows, toxic)
+
+
+def _summed_on_executors(numbered: DataFrame, tasks: int) -> Gradients:
+    shards = materialize(numbered.repartition(tasks, "lot"))
+
+    def gradients_of(machine: FactorizationMachine) -> list[np.ndarray]:
+        def of_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if shard := list(batches):
+                flat = np.concatenate(machine.gradients(*_labelled_rows(pa.Table.from_batches(shard))), axis=None)
+                cells = np.flatnonzero(flat)
+                yield pa.record_batch({"cell": cells, "units": np.rint(flat[cells] / _GRADIENT_UNIT).astype(np.int64)})
+
+        parts = shards.mapInArrow(of_shard, "cell long, units long")
+        summed = parts.groupBy("cell").agg(F.sum("units").alias("units")).toArrow()
+        flat = np.zeros(1 + machine.weights.size + machine.factors.size)
+        flat[summed["cell"].to_numpy()] = summed["units"].to_numpy() * _GRADIENT_UNIT
+        of_bias, of_weights, of_factors = np.split(flat, [1, 1 + machine.weights.size])
+        return [of_bias, of_weights, of_factors.reshape(machine.factors.shape)]
+
+    return gradients_of
 
 
 def _features(rows: Ragged, terms: np.ndarray) -> Ragged:
