@@ -96,6 +96,22 @@ def test_each_window_has_the_target_mixture_until_a_source_runs_dry(spark):
     assert all(windows[window] == {"y": 32, "z": 32} for window in range(24, 46))
 
 
+@pytest.mark.parametrize("hot_documents", [0, 4000])
+def test_small_sources_keep_their_shares_throughout_the_windows(spark, hot_documents):
+    small = [None, *(f"site {n}" for n in range(199))]
+    rows = [(n, "a a a", None, source) for n, source in enumerate(small * 60 + ["site 150 hot"] * hot_documents)]
+    pieces = pack_documents(documents(spark, rows), window=400).collect()
+    windows, first_half = defaultdict(Counter), Counter()
+    for piece in pieces:
+        windows[piece.sequence_id][piece.source] += piece.length
+    for number in range(len(windows) // 2):
+        first_half += windows[number]
+    assert all(0.2 < first_half[source] / (4 * 60) < 0.8 for source in small)
+    for window in windows.values():
+        assert len(window) > 50 and window.total() == 400
+        assert window["site 150 hot"] == pytest.approx(400 * hot_documents / len(rows), abs=1)
+
+
 def test_repeated_rows_and_null_ids_are_packed_alike_in_any_order(spark):
     rows = [(None, "no id"), *3 * [(1, "again")], *((n, prose(9, n)) for n in range(2, 30))]
     arrangements = documents(spark, rows, partitions=2), documents(spark, rows[::-1], partitions=5)

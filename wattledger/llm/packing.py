@@ -13,12 +13,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import small_slices
-from wattledger.llm.frames import block_offsets, in_small_batches, sorted_blocks, stored
+from wattledger.llm.frames import block_offsets, constant, in_small_batches, sorted_blocks, stored
 from wattledger.llm.tokenizer import TextEncoder, default_tokenizer_file
+from wattledger.session import materialize
 
 _ID = np.dtype("<u4")
 _TOKENIZED = "doc_id long, source string, block int, position long, doc_tokens long, ids binary"
@@ -88,8 +90,9 @@ def pack_documents(
     exactly one piece. The seed orders each source's documents, whatever the order of the input.
 
     ``targets`` names sources' shares of a window, which hold until a source runs dry. The other
-    sources split the rest in proportion to their tokens; those with less than 1/128 of the corpus
-    share a queue with their like that are next to them by name.
+    sources split the rest in proportion to their tokens. Those with less than 1/128 of the corpus's
+    bytes would get crumbs of each window, so their documents are shuffled into one pooled queue, in
+    which each keeps its share over a run of windows.
 
     A null text is empty, and a null source is a source of its own. Repeated rows and null ids are
     packed like any others, further columns are ignored, and an empty table gives an empty one.
@@ -99,12 +102,14 @@ def pack_documents(
         raise ValueError("the window must be positive, and the targets shares that add up to at most 1")
     encoder = TextEncoder(docs.sparkSession, tokenizer_file or default_tokenizer_file())
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    ordered = sorted_blocks(in_small_batches(docs).select("doc_id", "source", "text"), "source", lot)
+    texts = in_small_batches(docs).select("doc_id", F.col("source").cast("string"), "text")
+    queue = _queue_of_source(texts, targets)
+    ordered = sorted_blocks(texts, queue, lot)
     blocks = ordered.select(F.col("doc_id").cast("long"), "source", F.spark_partition_id().alias("block"), "text")
     tokenized = stored(blocks.mapInArrow(partial(_tokenize, encoder, end_id), _TOKENIZED), "token-ids")
     before, total = block_offsets(tokenized, F.col("block"), F.col("doc_tokens"))
     lined_up = tokenized.withColumn("position", before + F.col("position")).drop("block")
-    starts, weights = _queues(lined_up, total, targets)
+    starts, weights = _queues(lined_up, queue, total, targets)
     schedule = DeficitRoundRobin(np.diff([*starts, total]).tolist(), weights, window)
     return lined_up.mapInArrow(partial(_cut_batches, schedule, starts), _PIECES)
 
@@ -132,13 +137,26 @@ def _tokenize(encoder: TextEncoder, end_id: int, batches: Iterator[pa.RecordBatc
             yield pa.record_batch(dict(zip(kept.column_names, kept.columns)) | added)
 
 
-def _queues(lined_up: DataFrame, total: int, targets: Mapping[str, float]) -> tuple[list[int], list[float]]:
-    """Where each queue starts in the line of all tokens, and its weight."""
-    sources = lined_up.groupBy("source").agg(F.min("position").alias("start"), F.sum("doc_tokens").alias("size"))
+def _queue_of_source(docs: DataFrame, targets: Mapping[str, float]) -> Column:
+    """The number of a row's queue: its source's own if that is large or has a target, or else the pool's."""
+    size = F.sum(F.octet_length(or_default("text", "")).cast("long") + 1).alias("size")
+    sources = materialize(docs.groupBy("source").agg(size))
+    total = sources.agg(F.sum("size")).first()[0] or 0
     apart = sources.where((F.col("size") >= total * _OWN_QUEUE_SHARE) | F.col("source").isin(*targets)).collect()
-    cuts = sorted({0, total, *(row.start for row in apart), *(row.start + row.size for row in apart)})
-    named = {row.start: targets[row.source] for row in apart if row.source in targets}
-    sizes = {start: end - start for start, end in pairwise(cuts)}
+    names = sorted(row.source for row in apart if row.source is not None)
+    own = F.try_element_at(constant({name: n for n, name in enumerate(names)}, "map<string, int>"), F.col("source"))
+    null_apart = F.col("source").isNull() & F.lit(len(names) < len(apart))
+    return F.when(null_apart, -1).otherwise(F.coalesce(own, F.lit(len(names))))
+
+
+def _queues(
+    lined_up: DataFrame, queue: Column, total: int, targets: Mapping[str, float]
+) -> tuple[list[int], list[float]]:
+    """Where each queue starts in the line of all tokens, and its weight."""
+    extent = F.min("position").alias("start"), F.sum("doc_tokens").alias("size"), F.min("source").alias("source")
+    queues = sorted(lined_up.groupBy(queue.alias("queue")).agg(*extent).collect(), key=lambda row: row.start)
+    named = {row.start: targets[row.source] for row in queues if row.source in targets}
+    sizes = {row.start: row.size for row in queues}
     unnamed = sum(size for start, size in sizes.items() if start not in named)
     rest = 1 - sum(named.values())
     shares = {start: named[start] if start in named else rest * size / unnamed for start, size in sizes.items()}
