@@ -84,12 +84,23 @@ def test_the_filter_keeps_whole_rows(spark, identifier):
     assert Counter(drop_unidentified(docs, identifier).collect()) == Counter(docs.where("text != '?'").collect())
 
 
-def test_models_that_must_leave_out_rare_grams_still_tell_languages_apart(spark):
+def test_models_beyond_the_memory_bound_still_tell_languages_apart(spark):
     small = train_language_identifier(documents(spark, TRAINING), max_grams=450)
     found = verdicts(spark, small, [spoken(lang, -2) for lang in SYLLABLES])
     assert [verdict.lang for verdict in found] == list(SYLLABLES)
 
 
+def test_models_beyond_the_memory_bound_lose_no_gram(spark, identifier):
+    joining = train_language_identifier(documents(spark, TRAINING), max_grams=450)
+    assert joining.calibrations == identifier.calibrations
+    texts = [*(spoken(lang, -2) for lang in SYLLABLES), "kalo", "kalo", "xyz 晨星 " * 50, "12", "", None]
+    docs = documents(spark, enumerate(texts))
+    found = sorted(joining.with_verdicts(docs.select("doc_id", "text")).collect())
+    for row, expected in zip(found, verdicts(spark, identifier, texts), strict=True):
+        assert tuple(row.verdict) == pytest.approx(tuple(expected), abs=1e-5)
+    assert Counter(drop_unidentified(docs, joining).collect()) == Counter(drop_unidentified(docs, identifier).collect())
+
+
 def test_a_tie_goes_to_the_first_name_and_an_empty_table_teaches_nothing(spark):
     twins = train_language_identifier(documents(spark, [(1, "kalo", "z"), (2, "kalo", "y")]))
     assert verdicts(spark, twins, ["kalo"])[0].lang == "y"

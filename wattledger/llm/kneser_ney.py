@@ -1,4 +1,4 @@
-"""Character 4-grams, and an interpolated Kneser-Ney model of them in sorted hash arrays.
+"""Character 4-grams, and an interpolated Kneser-Ney model of them in sorted hash arrays or in tables.
 
 A gram is one integer: four symbols of 16 bits, the latest in the lowest bits. Masking it gives the
 gram of a lower order, and shifting it gives its context.
@@ -10,8 +10,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import Ragged, find, mix
+from wattledger.session import materialize
 
 ORDER = 4
 SYMBOL_BITS = 16
@@ -89,5 +93,31 @@ class KneserNey:
         return -np.log2(chance)
 
 
+def joined_bits(counts: DataFrame, grams: DataFrame) -> DataFrame:
+    """``KneserNey.bits`` for models of any size: the ``bits`` of each distinct ``gram`` in each ``lang``.
+
+    ``counts`` has the positive count ``n`` of every ``lang`` and ``gram``.
+    """
+    n, context = F.col("n"), F.shiftrightunsigned("end", SYMBOL_BITS).alias("context")
+    once, twice = F.count_if(n == 1) + 1, F.count_if(n == 2) + 1
+    chances = grams.crossJoin(F.broadcast(counts.select("lang").distinct()))
+    chances = chances.withColumn("chance", F.lit(0.5**SYMBOL_BITS))
+    orders = {ORDER: counts.withColumnRenamed("gram", "end")}
+    for order in range(ORDER - 1, 0, -1):
+        orders[order] = materialize(orders[order + 1].groupBy("lang", _end("end", order)).agg(F.count("*").alias("n")))
+    for order, seen in sorted(orders.items()):
+        discounts = seen.groupBy("lang").agg((once / (once + 2 * twice)).alias("discount"))
+        contexts = seen.groupBy("lang", context).agg(F.sum(n).alias("total"), F.count("*").alias("followers"))
+        wanted = chances.select("*", _end("gram", order)).select("*", context).join(F.broadcast(discounts), "lang")
+        found = wanted.join(seen, ["lang", "end"], "left").join(contexts, ["lang", "context"], "left")
+        mass = or_default(n - F.col("discount")) + F.col("discount") * F.col("followers") * F.col("chance")
+        chances = found.select("lang", "gram", F.coalesce(mass / F.col("total"), "chance").alias("chance"))
+    return chances.select("lang", "gram", (-F.log2("chance")).alias("bits"))
+
+
+def _end(gram: str, symbols: int) -> Column:
+    return (F.col(gram) if symbols == ORDER else F.col(gram).bitwiseAND(_mask(symbols))).alias("end")
+
+
 def _mask(symbols: int) -> int:
     return (1 << SYMBOL_BITS * symbols) - 1

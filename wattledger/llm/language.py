@@ -6,7 +6,7 @@ costs, and read backwards what the same letters cost when they are no language.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName
 from wattledger.llm.arrays import Ragged, logistic, small_batches, small_slices
-from wattledger.llm.frames import constant, in_small_batches
-from wattledger.llm.kneser_ney import KneserNey, character_grams, symbol_table
+from wattledger.llm.frames import broadcast_if_small, in_small_batches
+from wattledger.llm.kneser_ney import KneserNey, character_grams, joined_bits, symbol_table
 from wattledger.session import materialize
 
 UNDETERMINED = "und"
@@ -58,33 +58,53 @@ class LanguageIdentifier:
 
         return F.arrow_udf(verdicts, _VERDICT)(text)
 
+    def with_verdicts(self, docs: DataFrame, name: str = "verdict") -> DataFrame:
+        """The rows with one more column, which holds what ``identify`` says of their ``text``."""
+        return docs.withColumn(name, self.identify("text"))
+
     def _judge(self, texts: pa.Array, symbol_of: np.ndarray) -> pa.StructArray:
         grams, names = character_grams(texts, symbol_of), sorted(self.models)
-        langs = np.full(len(texts), UNDETERMINED, object)
-        lowest, scores = np.full(len(texts), np.inf), np.zeros(len(texts))
-        for lang, entropy in zip(names, _cross_entropies(grams, map(self.models.get, names))):
-            best = entropy < lowest
-            langs[best], lowest[best] = lang, entropy[best]
-            scores[best] = self._score(lang, entropy[best], grams.sizes[best])
-        rejected = scores < 0.5 if self.models else grams.sizes == 0
-        columns = pa.array(langs, pa.string()), pa.array(lowest, mask=np.isinf(lowest)), scores, rejected
-        return pa.StructArray.from_arrays(columns, ["lang", "cross_entropy", "score", "rejected"])
-
-    def _score(self, lang: str, entropy: np.ndarray, lengths: np.ndarray) -> np.ndarray | float:
-        if lang not in self.calibrations:
-            return 1.0
-        typical, backwards = self.calibrations[lang]
-        strangeness = (entropy - typical) / (backwards - typical)
-        return logistic(10 * (0.5 + 1 / np.sqrt(lengths) - strangeness))
-
-
-def train_language_identifier(docs: DataFrame, max_grams: int = 2_000_000) -> LanguageIdentifier:
+        return _verdicts(names, _cross_entropies(grams, map(self.models.get, names)), grams.sizes, self.calibrations)
+
+
+@dataclass(frozen=True)
+class JoiningIdentifier:
+    """The same models as a table of ``lang``, ``gram`` and count ``n``, for when they outgrow the memory."""
+
+    counts: DataFrame
+    calibrations: Mapping[str, Calibration]
+
+    def identify(self, text: ColumnOrName) -> Column:
+        """As ``LanguageIdentifier.identify``. A column cannot join, so unlike ``with_verdicts`` it loads all grams."""
+        return LanguageIdentifier(_models(self.counts.toArrow(), "n"), self.calibrations).identify(text)
+
+    def with_verdicts(self, docs: DataFrame, name: str = "verdict") -> DataFrame:
+        """As ``LanguageIdentifier.with_verdicts``, by joining the texts' grams to the table."""
+        names = sorted(row.lang for row in self.counts.select("lang").distinct().collect())
+        calibrations = self.calibrations
+
+        def verdicts(entropies: pa.Array, lengths: pa.Array) -> pa.Array:
+            sizes, by_text = lengths.fill_null(0).to_numpy(), np.full((len(lengths), len(names)), np.nan)
+            by_text[sizes > 0] = Ragged.from_arrow(entropies).values.reshape(-1, len(names))
+            return _verdicts(names, by_text.T, sizes, calibrations)
+
+        by_name = F.sort_array(F.collect_list(F.struct("lang", "entropy")))["entropy"].alias("entropies")
+        costs = _joined_entropies(self.counts, docs).groupBy("digest", "length").agg(by_name)
+        costs = broadcast_if_small(materialize(costs), 48 + 8 * len(names))
+        verdict = F.arrow_udf(verdicts, _VERDICT)(costs["entropies"], costs["length"])
+        return docs.join(costs, _digest(docs["text"]) == costs["digest"], "left").select(docs["*"], verdict.alias(name))
+
+
+Identifier = LanguageIdentifier | JoiningIdentifier
+
+
+def train_language_identifier(docs: DataFrame, max_grams: int = 2_000_000) -> Identifier:
     """Learn the languages of all documents that have a ``text`` with letters and a ``lang``.
 
-    All their characters are counted. ``max_grams`` bounds the models, which go to every executor: a
-    language with more distinct grams than its even share keeps the most frequent ones, and backs
-    off for the others. A tenth of the texts, chosen by hash so that copies stay together, calibrates
-    the rejection against models made without them.
+    All their characters are counted, and all grams kept. Models of up to ``max_grams`` distinct grams
+    in all go to every executor; larger ones stay in a table and give the same verdicts by joins. A
+    tenth of the texts, chosen by hash so that copies stay together, calibrates the rejection against
+    models made without them.
 
     Repeated rows count as often as they occur, and further columns are ignored. From an empty table
     no language is learned.
@@ -95,14 +115,42 @@ def train_language_identifier(docs: DataFrame, max_grams: int = 2_000_000) -> La
     counts = partial_counts.groupBy("lang", "gram").agg(
         F.sum("n").alias("all"), F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("n"))).alias("held_in")
     )
-    kept = _most_frequent(materialize(counts), max_grams).toArrow()
-    calibrations = _calibrate(_models(kept, "held_in"), texts.where("held_out"))
-    return LanguageIdentifier(_models(kept, "all"), calibrations)
+    counts = materialize(counts)
+    if counts.count() > max_grams:
+        held_in = counts.select("lang", "gram", F.col("held_in").alias("n")).where("n > 0")
+        calibrations = _calibrate_by_joins(held_in, texts.where("held_out"))
+        return JoiningIdentifier(counts.select("lang", "gram", F.col("all").alias("n")), calibrations)
+    collected = counts.toArrow()
+    calibrations = _calibrate(_models(collected, "held_in"), texts.where("held_out"))
+    return LanguageIdentifier(_models(collected, "all"), calibrations)
 
 
-def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+def drop_unidentified(docs: DataFrame, identifier: Identifier) -> DataFrame:
     """The rows, with all their columns, whose text the identifier does not reject."""
-    return docs.where(~identifier.identify("text")["rejected"])
+    if isinstance(identifier, LanguageIdentifier):
+        return docs.where(~identifier.identify("text")["rejected"])
+    judged = identifier.with_verdicts(docs.select(F.struct("*").alias("row"), "text"))
+    return judged.where(~F.col("verdict.rejected")).select("row.*")
+
+
+def _verdicts(
+    names: Sequence[str], entropies: Iterable[np.ndarray], lengths: np.ndarray, calibrations: Mapping[str, Calibration]
+) -> pa.StructArray:
+    langs = np.full(len(lengths), UNDETERMINED, object)
+    lowest, scores = np.full(len(lengths), np.inf), np.zeros(len(lengths))
+    for lang, entropy in zip(names, entropies):
+        best = entropy < lowest
+        langs[best], lowest[best] = lang, entropy[best]
+        scores[best] = _score(calibrations[lang], entropy[best], lengths[best]) if lang in calibrations else 1.0
+    rejected = scores < 0.5 if names else lengths == 0
+    columns = pa.array(langs, pa.string()), pa.array(lowest, mask=np.isinf(lowest)), scores, rejected
+    return pa.StructArray.from_arrays(columns, ["lang", "cross_entropy", "score", "rejected"])
+
+
+def _score(calibration: Calibration, entropy: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    typical, backwards = calibration
+    strangeness = (entropy - typical) / (backwards - typical)
+    return logistic(10 * (0.5 + 1 / np.sqrt(lengths) - strangeness))
 
 
 def _texts_by_kind(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple[tuple, pa.Array]]:
@@ -134,20 +182,6 @@ def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams from the lowest power of two of a count on with which they fit its share."""
-    magnitude = F.floor(F.log2("all"))
-    histograms = defaultdict(dict)
-    for lang, power, grams in counts.groupBy("lang", magnitude).count().collect():
-        histograms[lang][power] = grams
-    least = {}
-    for lang, histogram in histograms.items():
-        while sum(histogram.values()) > max_grams / len(histograms):
-            del histogram[min(histogram)]
-        least[lang] = min(histogram, default=None)
-    return counts.where(magnitude >= constant(least, "map<string, int>")[F.col("lang")])
-
-
 def _models(counts: pa.Table, column: str) -> dict[str, KneserNey]:
     seen = counts.filter(pc.greater(counts[column], 0))
     by_language = ((lang, seen.filter(pc.equal(seen["lang"], lang))) for lang in seen["lang"].unique().to_pylist())
@@ -164,6 +198,32 @@ def _cross_entropies(grams: Ragged, models: Iterable[KneserNey]) -> Iterator[np.
     return (grams.holding(model.bits(distinct).take(codes)).sums() / lengths for model in models)
 
 
+def _digest(text: ColumnOrName) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _joined_entropies(counts: DataFrame, docs: DataFrame, backwards: bool = False) -> DataFrame:
+    """By the ``digest`` of each text that has letters, its ``length`` in grams and its ``entropy`` in each ``lang``."""
+
+    def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbol_of = symbol_table()
+        for batch in small_batches(batches):
+            grams = character_grams(pc.utf8_reverse(batch["text"]) if backwards else batch["text"], symbol_of)
+            each = pa.table({"row": grams.owners, "gram": grams.values.view(np.int64)})
+            counted = each.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
+            row, gram, n = (counted[name].to_numpy() for name in ("row", "gram", "count_all"))
+            text = {"digest": batch["digest"].take(row), "length": grams.sizes[row]}
+            yield pa.record_batch(text | {"gram": gram, "n": n})
+
+    texts = in_small_batches(docs).select(_digest("text").alias("digest"), "text")
+    held = texts.mapInArrow(gram_counts, "digest binary, length long, gram long, n long")
+    bits = materialize(joined_bits(counts, held.select("gram").distinct()))
+    # Bits are summed as decimals, whose sum is the same in any order, so that equal models still tie.
+    cost = F.sum((F.col("n") * F.col("bits")).cast("decimal(28, 12)")).cast("double")
+    found = held.join(broadcast_if_small(bits, 16 + F.octet_length("lang")), "gram")
+    return found.groupBy("digest", "length", "lang").agg((cost / F.sum("n")).alias("entropy"))
+
+
 def _calibrate(models: Mapping[str, KneserNey], held_out: DataFrame) -> dict[str, Calibration]:
     """Medians resist junk and wrong labels. Rounding leaves Spark few values to count for them."""
 
@@ -176,6 +236,17 @@ def _calibrate(models: Mapping[str, KneserNey], held_out: DataFrame) -> dict[str
             yield pa.record_batch(rows).filter(np.isfinite(forwards))
 
     learned = held_out.where(F.col("lang").isin(*models))
-    by_language = learned.mapInArrow(costs, "lang string, forwards double, backwards double").groupBy("lang")
-    medians = by_language.agg(F.median("forwards"), F.median("backwards")).collect()
+    return _medians(learned.mapInArrow(costs, "lang string, forwards double, backwards double"))
+
+
+def _calibrate_by_joins(counts: DataFrame, held_out: DataFrame) -> dict[str, Calibration]:
+    costs = held_out.select("lang", _digest("text").alias("digest"))
+    for reading in ("forwards", "backwards"):
+        read = _joined_entropies(counts, held_out, backwards=reading == "backwards")
+        costs = costs.join(read.select("lang", "digest", F.bround("entropy", 2).alias(reading)), ["lang", "digest"])
+    return _medians(costs)
+
+
+def _medians(costs: DataFrame) -> dict[str, Calibration]:
+    medians = costs.groupBy("lang").agg(F.median("forwards"), F.median("backwards")).collect()
     return {lang: Calibration(forwards, backwards) for lang, forwards, backwards in medians if backwards > forwards}

@@ -82,7 +82,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them; the others are held out."""
     docs, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
     identifier = train_language_identifier(docs.where(~held_out))
-    judged = docs.select("doc_id", held_out.alias("held_out"), identifier.identify("text").alias("verdict"))
+    judged = identifier.with_verdicts(docs.select("doc_id", held_out.alias("held_out"), "text"))
     lang = F.col("verdict.lang").alias("lang_pred")
     return judged.select("doc_id", "held_out", lang, "verdict.score", "verdict.rejected", "verdict.cross_entropy")
 
