@@ -17,6 +17,8 @@ def spark() -> SparkSession:
     session = build_session(
         "local[4]",
         {
+            # Without its native library, Hadoop starts a process for every file that it writes.
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
             "spark.driver.memory": "4g",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",

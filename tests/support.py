@@ -1,8 +1,10 @@
 """Building small tables, and comparing results whatever their row order."""
 
 import math
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -80,6 +82,21 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_parts(folder: Path, table: str, parts: Iterable[Iterable[Mapping]], name: str = "part") -> None:
+    """Add files to a table's folder, dated so that a stream takes them in the given order, after any that are there."""
+    table_folder = folder / f"{table}.parquet"
+    for number, rows in enumerate(parts, start=len(list(table_folder.glob("*")))):
+        write_file(path := table_folder / f"{name}-{number}.parquet", table, rows)
+        os.utime(path, 2 * (at(number).timestamp(),))
+
+
+def side_by_side(run: Callable, cases: Iterable) -> Iterator[dict[Any, Future]]:
+    """For a fixture: run cases a few at a time, as one alone leaves most cores idle on so little data."""
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -149,6 +166,14 @@ def crashing_after(owner: type, method: str, nth_call: int) -> AbstractContextMa
     return patch.object(owner, method, write_then_crash)
 
 
+def with_tiny_slices(spark: SparkSession) -> SparkSession:
+    """A session of its own with ``TINY_SLICES``, which leaves tests that run beside it alone."""
+    session = spark.newSession()
+    for name, value in TINY_SLICES.items():
+        session.conf.set(name, value)
+    return session
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]) -> None:
     """Both have the same columns and, up to rounding errors, the same rows."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

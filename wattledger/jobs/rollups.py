@@ -2,19 +2,33 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.times import TimeRange, instant_of_micros, to_instant
-from wattledger.operators.emissions import PERIOD_KEY, add_period_totals, period_totals, with_period_figures
+from wattledger.functions.times import TimeRange, calendar_periods, instant_of_micros, to_instant
+from wattledger.operators.emissions import (
+    PERIOD_KEY,
+    add_period_totals,
+    net_period_totals,
+    period_changes,
+    period_totals,
+    with_period_figures,
+)
+from wattledger.session import materialize
 from wattledger.settings import Accounting
+from wattledger.sources.layout import Extent
 from wattledger.sources.schemas import STORED
 from wattledger.sources.versioned import VersionedTable
 
+_PEAK = "peak_power_watt"
+_PEAK_IS_LOST = f"{_PEAK} IS NULL AND sample_count > 0"
+_IS_DAY = "period_type = 'daily'"
+
 
 def period_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The daily, weekly and monthly roll-ups that are kept in a folder."""
-    return VersionedTable(spark, f"{output_dir}/period_totals", PERIOD_KEY, "period_start")
+    """The daily, weekly and monthly roll-ups that are kept in a folder. A period without samples has no row."""
+    path = f"{output_dir}/period_totals"
+    return VersionedTable(spark, path, PERIOD_KEY, "period_start", present_if="sample_count > 0")
 
 
 def refresh_periods(
@@ -22,15 +36,17 @@ def refresh_periods(
     table: VersionedTable,
     before: datetime | None = None,
     accounting: Accounting = Accounting(),
+    withdrawn: DataFrame | None = None,
 ) -> None:
-    """Add the samples that are new since the last refresh to the periods in which they were taken.
+    """Add the samples that are new since the last refresh to their periods, and take ``withdrawn`` ones out.
 
     A sample is new by its ``loaded_at``, the time at which a job added it to the cleaned table,
     however long ago it arrived. In a table that no job keeps, it is new by its ``created_at``, and
-    is not counted again once it is copied into one that they do.
+    is not counted again once it is copied into one that they do. One that was added and withdrawn
+    between two refreshes is never counted at all.
 
-    Both marks are committed together with the sums, so no sample is added twice. While other jobs
-    are still writing samples, give a time ``before`` that they have surely passed.
+    The marks are committed together with the sums, so no sample is added or taken out twice. While
+    other jobs are still writing samples, give a time ``before`` that they have surely passed.
     """
     marks = {name: to_instant(text) for name, text in table.progress().items() if text}
     arrived, loaded = marks.get("arrived_before"), marks.get("loaded_before")
@@ -38,13 +54,50 @@ def refresh_periods(
     copied = (F.col("origin") == STORED) & (F.col("created_at") < F.lit(arrived)) if arrived else F.lit(False)
     by_arrival = unstamped & TimeRange(arrived, before).contains("created_at")
     new = samples.where(by_arrival | (TimeRange(loaded, before).contains("loaded_at") & ~copied))
+    moved = _marks_after(new, arrived_before=F.when(unstamped, F.col("created_at")), loaded_before=F.col("loaded_at"))
+    if withdrawn is not None:
+        withdrawn = withdrawn.where(TimeRange(marks.get("withdrawn_before")).contains("withdrawn_at"))
+        moved |= _marks_after(withdrawn, withdrawn_before=F.col("withdrawn_at"))
 
-    times = {"arrived_before": F.when(unstamped, F.col("created_at")), "loaded_before": F.col("loaded_at")}
-    newest = new.agg(*(F.unix_micros(F.max(time)).alias(name) for name, time in times.items())).first().asDict()
-    moved = {name: instant_of_micros(micros + 1).isoformat() for name, micros in newest.items() if micros is not None}
-    if moved or not table.exists():
+    if loaded and "withdrawn_before" in moved:
+        changes = materialize(period_changes(new, withdrawn.where(TimeRange(end=loaded).contains("loaded_at"))))
+        totals = materialize(net_period_totals(table.matching(changes), changes))
+        so_far = TimeRange(end=to_instant(moved.get("loaded_before", loaded))).contains("loaded_at") | copied
+        table.upsert(with_period_figures(_with_lost_peaks(totals, samples.where(so_far), table), accounting), moved)
+    elif moved or not table.exists():
         table.merge(
             period_totals(new).drop("period_end", "active_days"),
             lambda totals: with_period_figures(add_period_totals(totals), accounting),
             moved,
         )
+
+
+def _marks_after(rows: DataFrame, **times: Column) -> dict[str, str]:
+    """The instant just after the latest of each time that the rows have."""
+    newest = rows.agg(*(F.unix_micros(F.max(time)).alias(name) for name, time in times.items())).first().asDict()
+    return {name: instant_of_micros(micros + 1).isoformat() for name, micros in newest.items() if micros is not None}
+
+
+def _with_lost_peaks(totals: DataFrame, samples: DataFrame, table: VersionedTable) -> DataFrame:
+    """Find anew the peaks that left with a withdrawn sample: a day's in its samples, a longer period's in its days."""
+    lost = totals.where(_PEAK_IS_LOST)
+    if lost.isEmpty():
+        return totals
+    lost_days = lost.where(_IS_DAY).selectExpr("device_id", "period_start AS event_date")
+    nearby = samples.where(Extent.of(lost_days, "event_date", ["event_date", "device_id"]).holds)
+    of_days = period_totals(nearby.join(lost_days, lost_days.columns, "left_semi"))
+    days = materialize(_with_peaks_of(totals.where(_IS_DAY), of_days))
+
+    last_date = "if(period_type = 'weekly', date_add(period_start, 6), last_day(period_start))"
+    members = lost.where(f"NOT {_IS_DAY}").selectExpr(
+        "device_id", "'daily' AS period_type", f"explode(sequence(period_start, {last_date})) AS period_start"
+    )
+    unchanged = table.matching(members).join(days, list(PERIOD_KEY), "left_anti")
+    daily_peaks = unchanged.unionByName(days, allowMissingColumns=True)
+    of_longer = daily_peaks.select("device_id", _PEAK, calendar_periods("period_start"))
+    return days.unionByName(_with_peaks_of(totals.where(f"NOT {_IS_DAY}"), of_longer))
+
+
+def _with_peaks_of(totals: DataFrame, parts: DataFrame) -> DataFrame:
+    found = parts.groupBy(*PERIOD_KEY).agg(F.max(_PEAK).alias("_found"))
+    return totals.join(found, list(PERIOD_KEY), "left").withColumn(_PEAK, F.coalesce(_PEAK, "_found")).drop("_found")

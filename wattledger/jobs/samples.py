@@ -2,7 +2,8 @@
 
 Every source numbers its rows on its own. So a row records its ``origin``, a post is known by its
 ``request_id``, and the ids that are given out here lie in ranges of their own, far below any that a
-database would count to.
+database would count to. Replayed and backfilled rows are provisional: every load of a source's own
+rows withdraws those that stood in for them.
 """
 
 from dataclasses import dataclass
@@ -10,21 +11,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.times import instant_of_micros
 from wattledger.jobs.registry import record_contacts, registry_table
 from wattledger.models.isolation_forest import IsolationForest
-from wattledger.operators.backups import backup_records, distinct_samples
+from wattledger.operators.backups import distinct_samples
 from wattledger.operators.cleaning import clean_values, flag_anomalies
-from wattledger.operators.keys import SAMPLE_IDENTITY, missing_from, with_serial_ids
+from wattledger.operators.keys import SAMPLE_IDENTITY, also_in, missing_from, with_serial_ids
 from wattledger.operators.requests import ERRORS_TYPE, check_whitelist, triage
 from wattledger.session import materialize, side_by_side
-from wattledger.sources.appended import AppendTable, sample_store
+from wattledger.sources.appended import AppendTable
+from wattledger.sources.files import Folder
+from wattledger.sources.lake import SampleStore, sample_store
 from wattledger.sources.layout import Extent, table_path
-from wattledger.sources.schemas import BACKFILLED, POSTED, REPLAYED, STORED, TABLES
+from wattledger.sources.schemas import BACKFILLED, POSTED, REPLAYED, SAMPLE_FIELDS, STORED, TABLES
 from wattledger.sources.tables import with_time_columns
 from wattledger.sources.versioned import VersionedTable
 
 _POSTED_IDS = range(-5 << 60, -4 << 60)
-_SERIAL_IDS = range(-4 << 60, -3 << 60)
+_BACKFILL_HINT = "_backfilled_up_to_micros"
 
 REFUSED_REQUEST = {
     "request_id": "bigint",
@@ -52,8 +56,8 @@ REFUSED_RECORD = {
 class IngestTables:
     """Where posts end up, and the whitelist in which they move ``last_seen``."""
 
-    raw: AppendTable
-    clean: AppendTable
+    raw: SampleStore
+    clean: SampleStore
     quarantine: AppendTable
     registry: VersionedTable
 
@@ -115,44 +119,80 @@ def store_judged(judged: DataFrame, tables: IngestTables, detector: IsolationFor
     def store_accepted() -> None:
         tables.raw.append(new.where(accepted))
         tables.clean.append(_cleaned(uncleaned, detector))
+        for store in filter(SampleStore.ever_had_provisional, (tables.raw, tables.clean)):
+            withdraw_superseded(store.definite(Extent.of(judged, "event_date", ["request_id"])), store)
 
     side_by_side(judged.sparkSession, store_accepted, lambda: tables.quarantine.append(new.where(~accepted)))
 
 
-def backfill_cleaned(
-    raw: DataFrame, clean: AppendTable, detector: IsolationForest | None = None
-) -> DataFrame:
-    """Clean and add the raw samples that the cleaned table lacks, and return the added rows."""
-    missing = _cleaned(missing_from(raw, clean.read()), detector)
+def backfill_cleaned(raw: DataFrame, clean: SampleStore, detector: IsolationForest | None = None) -> DataFrame:
+    """Give each timed raw row whose sample the cleaner has not delivered one provisional cleaned row.
+
+    Returns the added rows. Of the cleaned table, only the times of the raw rows are read.
+    """
+    extent = _times_of(raw)
+    backfilled = clean.provisional(extent).select(F.col("raw_id").alias("id"))
+    missing = _cleaned(missing_from(raw, clean.definite(extent)).join(backfilled, "id", "left_anti"), detector)
     posted = F.col("id").between(_POSTED_IDS[0], _POSTED_IDS[-1])
     traced = missing.withColumn("request_id", F.when(posted, F.col("id").bitwiseXOR(_POSTED_IDS.start)))
-    return _add_with_new_ids(traced, BACKFILLED, clean)
+    return _add_provisional(traced, BACKFILLED, clean)
+
+
+def backfill_loaded(raw: SampleStore, detector: IsolationForest | None = None) -> DataFrame:
+    """Backfill from the rows that a lake's raw table has been given since the last backfill ended."""
+    marks, rows, newest = Folder(raw.spark, raw.cleaned.path), raw.read(), raw.last_stamp()
+    if done := marks.read_hint(_BACKFILL_HINT):
+        rows = rows.where(F.col("loaded_at") > instant_of_micros(done))
+    added = backfill_cleaned(rows, raw.cleaned, detector)
+    if newest:
+        marks.write_hint(_BACKFILL_HINT, newest)
+    return added
 
 
 def replay_backups(
-    files: DataFrame, raw: AppendTable, quarantine: AppendTable, elsewhere: DataFrame | None = None
+    records: DataFrame, raw: SampleStore, quarantine: AppendTable, elsewhere: DataFrame | None = None
 ) -> DataFrame:
-    """Add the valid samples of fallback files that are stored neither in the raw table nor ``elsewhere``.
+    """Add the valid records of fallback files whose samples the server has neither there nor ``elsewhere``.
 
-    Returns the added rows. Of the stored samples, only those from the files' times are read. Invalid
-    records go into quarantine, once.
+    Returns the added rows, which are provisional. Records with the same sample fields are one row,
+    in whichever runs they come. Of the stored samples, only those from the files' times are read.
+    Invalid records go into quarantine, once.
     """
-    records = materialize(backup_records(files))
+    records = materialize(records)
     refused = records.where(F.isnotnull("reason"))
     quarantine.append(missing_from(refused, quarantine.near(refused, ["file_id"]), ["file_id", "record_no"]))
     extent = Extent.of(with_time_columns(records.where(F.isnull("reason"))), "event_date", SAMPLE_IDENTITY)
-    known = raw.read(extent).select(*SAMPLE_IDENTITY)
+    known = raw.definite(extent).select(*SAMPLE_IDENTITY)
     if elsewhere is not None:
         known = known.union(elsewhere.where(extent.holds).select(*SAMPLE_IDENTITY))
-    return _add_with_new_ids(missing_from(distinct_samples(records), known), REPLAYED, raw)
+    new = missing_from(missing_from(distinct_samples(records), known), raw.provisional(extent), list(SAMPLE_FIELDS))
+    return _add_provisional(with_time_columns(new), REPLAYED, raw)
 
 
-def load_stored(samples: DataFrame, store: AppendTable) -> None:
-    """Add timed samples of another table under their own ids, unless these are there already."""
+def load_stored(samples: DataFrame, store: SampleStore) -> None:
+    """Add timed samples of the server's own table under their ids, once, in place of their stand-ins."""
     store.append_new(samples.withColumn("origin", F.lit(STORED)), "id")
+    withdraw_superseded(samples, store)
 
 
-def store_by_day(samples: DataFrame, name: str, output_dir: str) -> AppendTable:
+def withdraw_superseded(definite: DataFrame, store: SampleStore) -> None:
+    """Withdraw the provisional rows that have the device and time text of some of a table's definite ones.
+
+    What was backfilled from a raw row goes first, so that after a stop the raw row still leads to it.
+    """
+    if not store.ever_had_provisional():
+        return
+    extent = _times_of(definite)
+    superseded = materialize(also_in(store.provisional(extent), definite))
+    if superseded.isEmpty():
+        return
+    if store.cleaned and store.cleaned.ever_had_provisional():
+        raw_ids = superseded.select(F.col("id").alias("raw_id"))
+        store.cleaned.withdraw(store.cleaned.provisional(extent).join(raw_ids, "raw_id", "left_semi"))
+    store.withdraw(superseded)
+
+
+def store_by_day(samples: DataFrame, name: str, output_dir: str) -> SampleStore:
     """Load samples into a table laid out by day, each once.
 
     Rows whose time is unreadable go to the table ``<name>_unreadable`` instead.
@@ -170,8 +210,12 @@ def _cleaned(raw: DataFrame, detector: IsolationForest | None) -> DataFrame:
     return flag_anomalies(clean_values(raw), detector).withColumn("raw_id", F.col("id"))
 
 
-def _add_with_new_ids(samples: DataFrame, origin: str, table: AppendTable) -> DataFrame:
-    given_out = table.read().where(F.col("id").between(_SERIAL_IDS[0], _SERIAL_IDS[-1]))
-    numbered = with_serial_ids(samples, first=(given_out.agg(F.max("id")).first()[0] or _SERIAL_IDS.start) + 1)
-    table.append(with_time_columns(numbered).withColumn("origin", F.lit(origin)))
+def _times_of(samples: DataFrame) -> Extent:
+    """Devices do not narrow this extent, since a sample without one matches another without one."""
+    return Extent.of(samples, "event_date", ["timestamp_utc"])
+
+
+def _add_provisional(samples: DataFrame, origin: str, store: SampleStore) -> DataFrame:
+    numbered = with_serial_ids(samples, first=store.next_provisional_id())
+    store.append_provisional(numbered.withColumn("origin", F.lit(origin)))
     return numbered

@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import first_case, once
 from wattledger.functions.numbers import decimal_number, whole_number
+from wattledger.operators.csv_records import split_fields, split_records
 from wattledger.operators.requests import out_of_range
 from wattledger.session import shuffle_partitions
 from wattledger.sources.schemas import AGENT_NAMES, HARDWARE_FIELDS, MEASUREMENTS, PAYLOAD_FIELDS, SAMPLE_FIELDS
 
-# A quote is special only at the start of a field. One that is never closed runs to the file's end.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_FIELD_OF_RECORD = rf',("{_INSIDE_QUOTES}[^,]*+|[^,]*+)'
-
+_ORIGIN = ("file_id", "file_name", "uploaded_at")
 _RECORDS_PER_BLOCK = 1000
 
 
@@ -32,34 +28,24 @@ def backup_records(files: DataFrame) -> DataFrame:
 
     Also has ``file_id``, ``file_name``, ``uploaded_at``, ``record_no`` and the ``record`` text.
     """
-    lines, header = F.col("_lines"), F.col("_header")
-    names = F.lit([agent_name(field) for field in PAYLOAD_FIELDS])
-    # Counted from the end, so that of two columns with one name the last counts. 0 means absent.
-    places = F.transform(names, lambda name: F.array_position(F.reverse(header), name).cast("int"))
-    origin = ["file_id", "file_name", "uploaded_at"]
-    block = F.floor(F.col("record_no") / _RECORDS_PER_BLOCK)
+    lines = F.col("_lines")
     records = (
-        files.withColumn("_lines", once(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)))
-        .withColumn("_header", once(_split_fields(F.get(lines, 0))))
-        .select(*origin, lines, F.size(header).alias("_width"), places.alias("_places"))
-        .select(*origin, "_width", "_places", F.posexplode(lines).alias("record_no", "record"))
+        files.withColumn("_lines", once(split_records(F.col("csv_text"))))
+        .withColumn("_header", once(split_fields(F.get(lines, 0))))
+        .select(*_ORIGIN, lines, *_column_layout())
+        .select(*_ORIGIN, "_width", "_places", F.posexplode(lines).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        # Fields are the costly part, so the records of a huge file are dealt out first.
-        .repartition(shuffle_partitions(files.sparkSession), "file_id", block)
-        .withColumn("_fields", once(_split_fields(F.col("record"))))
     )
-    values = [
-        f"{_as_type(f'get(_fields, _width - _places[{index}])', name)} AS {name}"
-        for index, name in enumerate(PAYLOAD_FIELDS)
-    ]
-    reasons = {
-        "size(_fields) <> _width": "'not as many fields as the header'",
-        **{f"_places[{index}] = 0": f"'{name}: missing'" for index, name in enumerate(SAMPLE_FIELDS)},
-        **{f"{name} IS NULL": f"'{name}: type'" for name in MEASUREMENTS},
-        **{out_of_range(name): f"'{name}: range'" for name in MEASUREMENTS},
-    }
-    reason = once(F.expr(first_case(reasons))).alias("reason")
-    return records.selectExpr("*", *values).select(*origin, "record_no", "record", *PAYLOAD_FIELDS, reason)
+    # Fields are the costly part, so the records of a huge cell are dealt out first.
+    block = F.floor(F.col("record_no") / _RECORDS_PER_BLOCK)
+    return _with_fields(records.repartition(shuffle_partitions(files.sparkSession), "file_id", block))
+
+
+def records_under_headers(records: DataFrame) -> DataFrame:
+    """Like ``backup_records``, for files that are split already. A file's record 0 is its header."""
+    is_header = F.col("record_no") == 0
+    headers = records.where(is_header).withColumn("_header", once(split_fields(F.col("record"))))
+    return _with_fields(records.where(~is_header).join(headers.select("file_id", *_column_layout()), "file_id"))
 
 
 def distinct_samples(records: DataFrame) -> DataFrame:
@@ -83,15 +69,28 @@ def distinct_samples(records: DataFrame) -> DataFrame:
     )
 
 
-def _split_fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        quoted = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
-        inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-        content = F.concat(inside, F.regexp_extract(field, quoted, 2))
-        return F.when(field.startswith('"'), content).otherwise(field)
+def _column_layout() -> list[Column]:
+    """The ``_width`` of the array ``_header``, and the ``_places`` of the payload fields in it."""
+    header, names = F.col("_header"), F.lit([agent_name(field) for field in PAYLOAD_FIELDS])
+    # Counted from the end, so that of two columns with one name the last counts. 0 means absent.
+    places = F.transform(names, lambda name: F.array_position(F.reverse(header), name).cast("int"))
+    return [F.size(header).alias("_width"), places.alias("_places")]
+
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_OF_RECORD), 1)
-    return F.transform(fields, unquoted)
+def _with_fields(records: DataFrame) -> DataFrame:
+    values = [
+        f"{_as_type(f'get(_fields, _width - _places[{index}])', name)} AS {name}"
+        for index, name in enumerate(PAYLOAD_FIELDS)
+    ]
+    reasons = {
+        "size(_fields) <> _width": "'not as many fields as the header'",
+        **{f"_places[{index}] = 0": f"'{name}: missing'" for index, name in enumerate(SAMPLE_FIELDS)},
+        **{f"{name} IS NULL": f"'{name}: type'" for name in MEASUREMENTS},
+        **{out_of_range(name): f"'{name}: range'" for name in MEASUREMENTS},
+    }
+    reason = once(F.expr(first_case(reasons))).alias("reason")
+    typed = records.withColumn("_fields", once(split_fields(F.col("record")))).selectExpr("*", *values)
+    return typed.select(*_ORIGIN, "record_no", "record", *PAYLOAD_FIELDS, reason)
 
 
 def _as_type(text: str, name: str) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import or_default
@@ -102,10 +102,49 @@ def period_totals(samples: DataFrame) -> DataFrame:
     )
 
 
-def add_period_totals(totals: DataFrame) -> DataFrame:
+def add_period_totals(totals: DataFrame, *further: Column) -> DataFrame:
     """Combine the totals that different sets of samples have for the same period."""
     return totals.groupBy(*PERIOD_KEY).agg(
-        *(total(name).alias(name) for name, total in _PERIOD_TOTALS.items())
+        *(total(name).alias(name) for name, total in _PERIOD_TOTALS.items()), *further
+    )
+
+
+def period_changes(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The totals of added samples, and the negated sums of withdrawn ones, for ``net_period_totals``."""
+    peak = F.col("peak_power_watt")
+    negated = ((-F.col(name)).alias(name) for name, total in _PERIOD_TOTALS.items() if total is F.sum)
+    coming = period_totals(added).select(*PERIOD_KEY, *_PERIOD_TOTALS, peak.alias("added_peak"))
+    going = period_totals(withdrawn).select(*PERIOD_KEY, *negated, peak.alias("withdrawn_peak"))
+    return coming.unionByName(going, allowMissingColumns=True)
+
+
+def net_period_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored totals after their changes. The arrival times remain those of all samples ever counted.
+
+    A maximum cannot be subtracted. So the peak is null where a withdrawn sample had it and no added
+    one reaches it, which is rare, since most samples are withdrawn in favour of their like.
+    """
+    peaks = added, withdrawn = "added_peak", "withdrawn_peak"
+    both = stored.unionByName(changes, allowMissingColumns=True)
+    net, peak = add_period_totals(both, *(F.max(name).alias(name) for name in peaks)), F.col("peak_power_watt")
+    stands = ~peak.eqNullSafe(F.col(withdrawn)) | peak.eqNullSafe(F.col(added))
+    return net.withColumn("peak_power_watt", F.when(stands, peak)).drop(*peaks)
+
+
+def with_provisional_shares(
+    periods: DataFrame, standing: DataFrame, withdrawn: DataFrame, accounting: Accounting = Accounting()
+) -> DataFrame:
+    """Add to roll-ups how many of their samples are still provisional, and what was withdrawn from them."""
+
+    def totals(samples: DataFrame, **figures: Column) -> DataFrame:
+        counted = period_totals(samples.dropna(subset=["ts", "system_power_watt"]))
+        return counted.select(*PERIOD_KEY, *(figure.alias(name) for name, figure in figures.items()))
+
+    key, count = list(PERIOD_KEY), F.col("sample_count")
+    return (
+        periods.join(totals(standing, provisional_rows=count), key, "left")
+        .join(totals(withdrawn, withdrawn_rows=count, withdrawn_kwh=kwh("system_watts", accounting)), key, "left")
+        .fillna(0, ["provisional_rows", "withdrawn_rows", "withdrawn_kwh"])
     )
 
 
@@ -115,7 +154,7 @@ def with_period_figures(totals: DataFrame, accounting: Accounting = Accounting()
         {
             "total_energy_kwh": kwh("system_watts", accounting),
             "total_co2_kg": co2_kg("system_watts", accounting),
-            "average_power_watt": F.col("system_watts") / F.col("sample_count"),
+            "average_power_watt": F.try_divide("system_watts", "sample_count"),
         }
     )
 

@@ -1,6 +1,8 @@
 """Which rows are the same, which belong to a device, and new ids for rows that have none."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from wattledger.session import materialize
 
 SAMPLE_IDENTITY = ("device_id", "timestamp_utc")
+ARRIVAL_ORDER = ("created_at", "id")
+MOST_POINT_LOOKUPS = 64
 
 _ROW_NUMBER_BITS = 33  # of a monotonically increasing id; the partition's number is above them
 
@@ -17,6 +21,17 @@ def of_known_devices(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("device_id").isNotNull())
 
 
+def of_devices(rows: DataFrame, devices: Sequence[str]) -> DataFrame:
+    """The rows of some devices, or all rows if none is named.
+
+    Parquet skips pages by each of a chain of comparisons, but by a long list only as by one range.
+    """
+    device = F.col("device_id")
+    if len(devices) > MOST_POINT_LOOKUPS:
+        return rows.where(device.isin(*devices))
+    return rows.where(reduce(or_, (device == name for name in devices))) if devices else rows
+
+
 def missing_from(
     rows: DataFrame, stored: DataFrame, identity: Sequence[str] = SAMPLE_IDENTITY
 ) -> DataFrame:
@@ -24,9 +39,12 @@ def missing_from(
 
     Stored copies are reduced to one before the shuffle, so that they cannot pile up in a task.
     """
-    known = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in identity)).distinct()
-    same = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in identity]
-    return rows.join(known, same, "left_anti")
+    return _compared(rows, stored, identity, "left_anti")
+
+
+def also_in(rows: DataFrame, stored: DataFrame, identity: Sequence[str] = SAMPLE_IDENTITY) -> DataFrame:
+    """The rows that are not ``missing_from`` the stored ones."""
+    return _compared(rows, stored, identity, "left_semi")
 
 
 def with_serial_ids(rows: DataFrame, first: int) -> DataFrame:
@@ -37,3 +55,8 @@ def with_serial_ids(rows: DataFrame, first: int) -> DataFrame:
     longest = sizes.agg(F.max("count")).first()[0] or 0
     place = F.monotonically_increasing_id() - F.shiftleft(partition, _ROW_NUMBER_BITS)
     return rows.withColumn("id", first + partition * longest + place)
+
+
+def _compared(rows: DataFrame, stored: DataFrame, identity: Sequence[str], how: str) -> DataFrame:
+    known = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in identity)).distinct()
+    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in identity], how)

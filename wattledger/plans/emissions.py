@@ -22,7 +22,14 @@ from wattledger.operators.requests import has_wrong_certificate, valid_samples
 from wattledger.plans import example
 from wattledger.session import scratch_dir, spread
 from wattledger.settings import LOCAL_TIME_ZONE, Accounting, Quota
-from wattledger.sources.tables import read_power, read_power_loads, read_table, read_timed, with_time_columns
+from wattledger.sources.tables import (
+    read_power,
+    read_power_loads,
+    read_table,
+    read_timed,
+    read_withdrawn_power,
+    with_time_columns,
+)
 from wattledger.sources.versioned import VersionedTable
 
 
@@ -96,9 +103,10 @@ def period_emissions_refresh(
     ``write_kind`` says what the arrivals since then did to each period.
     """
     table = period_table(spark, output_dir or scratch_dir(spark, "emissions"))
-    samples, boundary = read_power_loads(spark, data_dir), to_instant(new_since)
-    refresh_periods(samples, table, boundary, accounting)
-    refresh_periods(samples, table, arrived_before and to_instant(arrived_before), accounting)
+    samples, withdrawn = read_power_loads(spark, data_dir), read_withdrawn_power(spark, data_dir)
+    boundary = to_instant(new_since)
+    for before in (boundary, arrived_before and to_instant(arrived_before)):
+        refresh_periods(samples, table, before, accounting, withdrawn)
     return table.read().select(
         *PERIOD_KEY,
         "sample_count",

@@ -6,9 +6,11 @@ A real fleet passes its own. The command line never falls back on these.
 from datetime import UTC, datetime
 
 NOW = datetime(2025, 4, 8, 8, 0, tzinfo=UTC)
+HISTORY_START = datetime(2025, 2, 28, tzinfo=UTC)
 REPORT_START = datetime(2025, 3, 1, tzinfo=UTC)
 REPORT_END = datetime(2025, 4, 9, tzinfo=UTC)
 FIRST_LOAD_END = datetime(2025, 3, 26, tzinfo=UTC)
+FIRST_CLEANING_END = datetime(2025, 3, 19, tzinfo=UTC)
 
 # Invented keys that protect nothing.
 FLEET_KEY = "example-fleet-key"

@@ -1,32 +1,36 @@
 """Getting samples into the tables: posts, fallback files, cleaning and the layout by day."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import or_default
-from wattledger.jobs.rollups import period_table, refresh_periods
+from wattledger.functions.times import to_instant
+from wattledger.jobs.lake import Lake
 from wattledger.jobs.samples import (
     REFUSED_RECORD,
     IngestTables,
     backfill_cleaned,
-    load_stored,
     refused_records,
     replay_backups,
     store_by_day,
     store_requests,
 )
 from wattledger.models.isolation_forest import IsolationForest
-from wattledger.operators.backups import agent_name, backup_records
+from wattledger.operators.backups import agent_name, backup_records, records_under_headers
 from wattledger.operators.cleaning import clean_values
+from wattledger.operators.csv_records import records_of_lines
+from wattledger.operators.emissions import PERIOD_KEY, with_provisional_shares
 from wattledger.operators.fleet import daily_store_summary, device_day_accounts
 from wattledger.operators.requests import authenticate, coerce, has_wrong_certificate, valid_samples, validate
 from wattledger.plans import example
 from wattledger.session import scratch_dir, spread
 from wattledger.settings import Accounting
-from wattledger.sources.appended import sample_store
-from wattledger.sources.exchange import export_csv, read_backup_folder, read_exported_csv
+from wattledger.sources.exchange import export_csv, read_csv_lines, read_exported_csv
+from wattledger.sources.lake import sample_store
 from wattledger.sources.schemas import HARDWARE_FIELDS, MEASUREMENTS, PAYLOAD_FIELDS, SAMPLE_FIELDS
-from wattledger.sources.tables import read_power_loads, read_table, with_time_columns
+from wattledger.sources.tables import read_table, with_time_columns
 
 # The sample fields in the order of the columns of an agent's file.
 _AGENT_ORDER = (
@@ -98,21 +102,52 @@ def lake_update_job(
     """Bring one lake up to date from all sources, and account for every device's day in it.
 
     Stored samples are loaded and rolled up. Then posts are ingested, fallback files replayed and
-    uncleaned samples backfilled, and the roll-ups take in what these added. Every step adds only
-    what is missing, so the job can be stopped and run again at any time.
+    uncleaned samples backfilled, and the roll-ups take in what these added and withdrew. Every step
+    reads only what is new to it, so the job can be stopped and run again at any time.
     """
-    lake = output_dir or scratch_dir(spark, "lake")
-    tables, periods = IngestTables.at(spark, lake), period_table(spark, lake)
-    registry, detector = read_table(spark, data_dir, "device_registry"), IsolationForest.load(spark, model_dir)
-    for name, store in (("telemetry_raw", tables.raw), ("telemetry_clean", tables.clean)):
-        load_stored(with_time_columns(read_table(spark, data_dir, name)), store)
-    refresh_periods(read_power_loads(spark, lake), periods, accounting=accounting)
+    lake = Lake(spark, output_dir or scratch_dir(spark, "lake"), IsolationForest.load(spark, model_dir), accounting)
+    lake.take_stored(data_dir, "telemetry_raw", "telemetry_clean")
+    lake.refresh_periods()
+    lake.take_posts(data_dir, key, compatibility_mode)
+    lake.take_backups(data_dir)
+    lake.backfill()
+    lake.refresh_periods()
+    return device_day_accounts(lake.tables.raw.read(), lake.tables.clean.read(), lake.periods.read())
 
-    store_requests(_posts(spark, data_dir), registry, tables, key, compatibility_mode, detector)
-    replay_backups(read_table(spark, data_dir, "backup_files"), tables.raw, refused_records(spark, lake))
-    backfill_cleaned(tables.raw.read(), tables.clean, detector)
-    refresh_periods(read_power_loads(spark, lake), periods, accounting=accounting)
-    return device_day_accounts(tables.raw.read(), tables.clean.read(), periods.read())
+
+def provisional_withdrawal_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    raw_until: datetime | str = example.FIRST_LOAD_END,
+    cleaned_until: datetime | str = example.FIRST_CLEANING_END,
+    model_dir: str | None = None,
+    accounting: Accounting = Accounting(),
+) -> DataFrame:
+    """Let the server's own rows replace replayed and backfilled ones, and show the corrected roll-ups.
+
+    A lake that does not exist yet is first built as it stood when the server had delivered its raw
+    rows up to ``raw_until`` and its cleaned ones up to ``cleaned_until``, with all that was missing
+    filled in provisionally. Each period tells how many such rows it has left, and what it has lost.
+    """
+    lake = Lake(spark, output_dir or scratch_dir(spark, "lake"), IsolationForest.load(spark, model_dir), accounting)
+
+    def fill_in_and_roll_up() -> None:
+        lake.take_backups(data_dir)
+        lake.backfill()
+        lake.refresh_periods()
+
+    if not lake.periods.exists():
+        for name, until in (("telemetry_raw", raw_until), ("telemetry_clean", cleaned_until)):
+            lake.add_stored(name, read_table(spark, data_dir, name).where(F.col("created_at") < to_instant(until)))
+        fill_in_and_roll_up()
+    lake.take_stored(data_dir, "telemetry_raw", "telemetry_clean")
+    fill_in_and_roll_up()
+
+    figures, clean = ("sample_count", "total_energy_kwh", "total_co2_kg", "peak_power_watt"), lake.tables.clean
+    periods = lake.periods.read().select(*PERIOD_KEY, *figures)
+    return with_provisional_shares(periods, clean.provisional(), clean.withdrawn.read(), accounting)
 
 
 def request_authentication(
@@ -145,13 +180,15 @@ def clean_backfill_job(
 ) -> DataFrame:
     """Clean the stored samples whose cleaning failed, and return them.
 
-    The cleaned table in ``output_dir`` ends up with the earlier rows and these.
+    The cleaned table in ``output_dir`` ends up with the earlier rows and these. A later run reads only
+    the input files that are new, and withdraws these rows once the cleaner has delivered its own.
     """
-    clean = sample_store(spark, output_dir or scratch_dir(spark, "backfill"), "telemetry_clean")
+    lake = Lake(spark, output_dir or scratch_dir(spark, "backfill"))
     if output_dir != data_dir:
-        load_stored(with_time_columns(read_table(spark, data_dir, "telemetry_clean")), clean)
-    raw = read_table(spark, data_dir, "telemetry_raw")
-    added = backfill_cleaned(raw, clean, IsolationForest.load(spark, model_dir))
+        lake.take_stored(data_dir, "telemetry_clean")
+    raw = lake.intake(data_dir, "telemetry_raw", "backfilled")
+    added = backfill_cleaned(with_time_columns(raw.rows), lake.tables.clean, IsolationForest.load(spark, model_dir))
+    raw.commit()
     return added.select("raw_id", *SAMPLE_FIELDS, "is_anomaly", "anomaly_reason")
 
 
@@ -177,7 +214,7 @@ def backup_replay_job(
     """
     output_dir = output_dir or scratch_dir(spark, "replay")
     added = replay_backups(
-        _fallback_files(spark, data_dir, csv_dir),
+        _fallback_records(spark, data_dir, csv_dir),
         sample_store(spark, output_dir, "telemetry_raw"),
         refused_records(spark, output_dir),
         elsewhere=read_table(spark, data_dir, "telemetry_raw") if output_dir != data_dir else None,
@@ -189,8 +226,7 @@ def backup_invalid_records(
     spark: SparkSession, data_dir: str, *, csv_dir: str | None = None
 ) -> DataFrame:
     """List the records of fallback files that a replay would refuse, each with the reason."""
-    records = backup_records(_fallback_files(spark, data_dir, csv_dir))
-    return records.where(F.isnotnull("reason")).select(*REFUSED_RECORD)
+    return _fallback_records(spark, data_dir, csv_dir).where(F.isnotnull("reason")).select(*REFUSED_RECORD)
 
 
 def backup_export_job(
@@ -214,5 +250,7 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "ingest_requests"))
 
 
-def _fallback_files(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
-    return read_backup_folder(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "backup_files")
+def _fallback_records(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
+    if csv_dir:
+        return records_under_headers(records_of_lines(read_csv_lines(spark, csv_dir)))
+    return backup_records(read_table(spark, data_dir, "backup_files"))

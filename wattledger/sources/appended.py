@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.sources.files import Folder
-from wattledger.sources.layout import Extent, conformed, read_folders, table_path, write_parquet
-from wattledger.sources.schemas import PROVENANCE, TABLES, TIME_COLUMNS, Schema
+from wattledger.sources.layout import Extent, conformed, read_folders, write_parquet
+from wattledger.sources.schemas import Schema
 
 _LAST_BATCH_HINT = "_last_begun_batch"
 _LAST_LOAD_HINT = "_last_load_micros"
@@ -19,18 +19,24 @@ _LAST_LOAD_HINT = "_last_load_micros"
 class AppendTable:
     """A folder of Parquet files, optionally with a folder per date, for one writer at a time.
 
-    If the schema has the column ``loaded_at``, each append stamps its rows with a later time than
-    the one before, by which readers can tell what is new to them.
+    If the schema has the ``stamp`` column, each append fills it with a later time than the one
+    before, by which readers can tell what is new to them.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     date_column: str | None = None
+    cluster_by: Sequence[str] = ()
+    stamp: str = "loaded_at"
 
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
 
+    def last_stamp(self) -> int | None:
+        """The microsecond with which the newest rows are stamped, if it is known."""
+        return Folder(self.spark, self.path).read_hint(_LAST_LOAD_HINT)
+
     def read(self, extent: Extent | None = None) -> DataFrame:
         """The table's rows, or those within an extent; none if nothing was written yet."""
         root = Folder(self.spark, self.path)
@@ -47,11 +53,11 @@ class AppendTable:
         root = Folder(self.spark, self.path)
         if self.date_column and root.count("*.parquet"):
             raise ValueError(f"{self.path} is not laid out by {self.date_column}")
-        if "loaded_at" in self.schema:
-            micros = max(time.time_ns() // 1000, (root.read_hint(_LAST_LOAD_HINT) or 0) + 1)
+        if self.stamp in self.schema:
+            micros = max(time.time_ns() // 1000, (self.last_stamp() or 0) + 1)
             root.write_hint(_LAST_LOAD_HINT, micros)
-            rows = rows.withColumn("loaded_at", F.timestamp_micros(F.lit(micros)))
-        write_parquet(conformed(rows, self.schema), self.path, self.date_column, mode="append")
+            rows = rows.withColumn(self.stamp, F.timestamp_micros(F.lit(micros)))
+        write_parquet(conformed(rows, self.schema), self.path, self.date_column, "append", self.cluster_by)
 
     def append_new(self, rows: DataFrame, *keys: str) -> None:
         """Add the rows whose keys are not stored, which also completes an interrupted write."""
@@ -68,8 +74,3 @@ class AppendTable:
             self.append(rows)
         else:
             self.append_new(rows, *keys)
-
-
-def sample_store(spark: SparkSession, data_dir: str, name: str) -> AppendTable:
-    """``telemetry_raw`` or ``telemetry_clean`` laid out by day, as every report can read it."""
-    return AppendTable(spark, table_path(data_dir, name), TABLES[name] | PROVENANCE[name] | TIME_COLUMNS, "event_date")

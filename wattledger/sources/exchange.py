@@ -41,17 +41,18 @@ def read_exported_csv(spark: SparkSession, folder: str, schema: Schema) -> DataF
     return reader.options(multiLine=True, mode="FAILFAST").csv(folder)
 
 
-def read_backup_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files below a folder, with the columns of ``backup_files`` that a replay uses.
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The physical lines of the ``*.csv`` files below a folder. A task reads a byte range, not a file.
 
-    Each file is one row, since every file has a header of its own.
+    Each ``line`` has its ``file``, the ``range_start`` and a ``line_no`` that counts up within the range.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return files.select(
-        F.xxhash64("_metadata.file_path", "value").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("value").alias("csv_text"),
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    file = {"path": "file_path", "size": "file_size", "file_name": "file_name", "uploaded_at": "file_modification_time"}
+    return lines.select(
+        F.struct(*(F.col(f"_metadata.{source}").alias(name) for name, source in file.items())).alias("file"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
     )
 
 

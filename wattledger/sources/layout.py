@@ -1,5 +1,6 @@
 """How tables lie in folders, and how a reader skips the folders that it does not need."""
 
+import datetime
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -10,6 +11,16 @@ from pyspark.sql import functions as F
 
 from wattledger.sources.schemas import Schema, ddl
 
+BY_DEVICE = ("device_id", "timestamp_utc")
+
+# Parquet writes no bloom filter for a column that has a dictionary. Of ten sizes, the least that suffices is kept.
+_LOOKUP_OPTIONS = {
+    "parquet.enable.dictionary#{}": False,
+    "parquet.bloom.filter.enabled#{}": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#{}": 10,
+    "parquet.page.row.count.limit": 512,
+}
 _NULL_IN_FOLDER_NAMES = "__HIVE_DEFAULT_PARTITION__"
 _MOST_RANGES = 8  # beyond these, neighbouring dates share a range, so that the filter stays short
 
@@ -30,19 +41,34 @@ def conformed(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def write_parquet(rows: DataFrame, path: str, date_column: str | None, mode: str = "errorifexists") -> None:
-    """Write rows, in folders by date if asked. A quiet day gets one file and a busy day many."""
-    if date_column:
-        rows.hint("rebalance", date_column).write.parquet(path, mode, partitionBy=date_column)
-    else:
-        rows.write.parquet(path, mode)
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table, which the optimizer knows to be one."""
+    return conformed(spark.range(0).limit(0).drop("id"), schema)
+
+
+def write_parquet(
+    rows: DataFrame, path: str, date_column: str | None, mode: str = "errorifexists", cluster_by: Sequence[str] = ()
+) -> None:
+    """Write rows, in folders by date if asked. A quiet day gets one file and a busy day many.
+
+    To ``cluster_by`` columns makes lookups by the first of them cheap. Its bloom filter rules out the
+    files that lack a value. Within the others the rows are sorted into short pages, of which
+    Parquet's page index then names the few that hold it.
+    """
+    folders, options = [date_column] if date_column else [], {}
+    if together := folders or cluster_by[:1]:
+        rows = rows.hint("rebalance", *together)
+    if cluster_by:
+        rows = rows.sortWithinPartitions(*folders, *cluster_by)
+        options = {name.format(cluster_by[0]): value for name, value in _LOOKUP_OPTIONS.items()}
+    rows.write.options(**options).parquet(path, mode, partitionBy=date_column)
 
 
 def read_folders(spark: SparkSession, path: str, folders: Iterable[str], schema: Schema) -> DataFrame:
     """Read some ``column=value`` folders of a table, without listing the others."""
     paths = [f"{path}/{folder}" for folder in folders]
     if not paths:
-        return conformed(spark.range(0).limit(0).drop("id"), schema)
+        return no_rows(spark, schema)
     return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*paths)
 
 
@@ -73,6 +99,12 @@ class Extent:
         tests = map(within, batched(dates, ceil(len(dates) / _MOST_RANGES) or 1))
         return cls(frozenset(date[0] for date in dates), F.expr(" OR ".join(tests) or "false"))
 
+    @classmethod
+    def of_dates(cls, date_column: str, first: datetime.date, last: datetime.date, holds: Column) -> "Extent":
+        """The rows that pass a filter in the folders from one date to another."""
+        dates = (first + datetime.timedelta(days) for days in range((last - first).days + 1))
+        return cls(frozenset(f"{date_column}={date}" for date in dates), holds)
+
 
 def _sort_key(name: str, data_type: str) -> Column:
     """A column as text or whole numbers, which leave Spark and return to it unchanged."""

@@ -4,7 +4,11 @@ A table is the first that exists of: the versioned table ``<name>`` that a job h
 ``<name>.parquet``, and the JSON lines in ``<name>.json``.
 """
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +16,17 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import once
 from wattledger.functions.times import MICROSECOND, TimeRange, floor_instant, parse_instant, utc_date
 from wattledger.settings import Forecasting
-from wattledger.sources.appended import sample_store
 from wattledger.sources.files import Folder
-from wattledger.sources.layout import conformed, table_path
-from wattledger.sources.schemas import TABLES, TIME_COLUMNS, ddl
+from wattledger.sources.lake import sample_store
+from wattledger.sources.layout import conformed, no_rows, table_path
+from wattledger.sources.schemas import PROVENANCE, TABLES, TIME_COLUMNS, Schema, ddl
 from wattledger.sources.versioned import VersionedTable
 
+FILE_NAME = "_metadata.file_path"
+FILE_STAMP = {"file": "string", "bytes": "bigint", "changed_micros": "bigint"}
+
 _BEYOND_ANY_OFFSET = timedelta(days=1)
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 _FILE_FORMATS = ("parquet", "json")
 
 
@@ -27,6 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     versioned = VersionedTable(spark, f"{data_dir}/{name}")
     if versioned.exists():
         return versioned.read().select(*TABLES[name])
+    if _has_withdrawn(spark, data_dir, name):
+        return sample_store(spark, data_dir, name).read().select(*TABLES[name])
     file_format = _file_format(spark, data_dir, name)
     rows = spark.read.load(table_path(data_dir, name, file_format), file_format, ddl(TABLES[name]))
     return rows.drop("event_date")
@@ -45,11 +55,42 @@ def receives_files(spark: SparkSession, data_dir: str, name: str) -> bool:
     return not Folder(spark, table_path(data_dir, name, _file_format(spark, data_dir, name))).is_file()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read the files that arrive in a table's folder as a stream, with the declared schema."""
-    file_format = _file_format(spark, data_dir, name)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.load(table_path(data_dir, name, file_format), file_format, ddl(TABLES[name]))
+def is_just_its_files(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether all rows in a table's files count: it has neither versions nor withdrawn rows."""
+    return not VersionedTable(spark, f"{data_dir}/{name}").exists() and not _has_withdrawn(spark, data_dir, name)
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """The files of a plain table, for jobs that keep track of which ones they have had."""
+
+    spark: SparkSession
+    path: str
+    file_format: str
+    schema: Schema
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, name: str) -> "TableFiles":
+        file_format = _file_format(spark, data_dir, name)
+        return cls(spark, table_path(data_dir, name, file_format), file_format, TABLES[name])
+
+    def listing(self) -> DataFrame:
+        """The ``FILE_STAMP`` of each file that is there now. None of them is opened."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.select(FILE_NAME, "length", F.unix_micros("modificationTime")).toDF(*FILE_STAMP)
+
+    def read(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some files, which are named as in the listing."""
+        if not files:
+            return no_rows(self.spark, self.schema)
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)) for file in files]
+        return self.spark.read.load(paths, self.file_format, ddl(self.schema), recursiveFileLookup=True)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of the files that are there or arrive, however old a file claims to be."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
+        return reader.load(self.path, self.file_format, ddl(self.schema))
 
 
 def with_time_columns(samples: DataFrame) -> DataFrame:
@@ -66,9 +107,8 @@ def read_timed(
     Of a table that is laid out by day, only the span's days are read. In any other, the span is
     first widened to a range of time texts, by which Parquet can skip row groups.
     """
-    path = table_path(data_dir, name)
-    if Folder(spark, path).count("event_date=*"):
-        samples = spark.read.schema(ddl(TABLES[name] | TIME_COLUMNS)).parquet(path)
+    if Folder(spark, table_path(data_dir, name)).count("event_date=*"):
+        samples = sample_store(spark, data_dir, name).read().select(*TABLES[name], *TIME_COLUMNS)
         if span.start:
             samples = samples.where(F.col("event_date") >= span.start.date())
         if span.end:
@@ -97,6 +137,12 @@ def read_power_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformed(read_power(spark, data_dir), store.schema)
 
 
+def read_withdrawn_power(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The rows that ``read_power_loads`` no longer has, each with its ``withdrawn_at``, if there are any."""
+    withdrawn = sample_store(spark, data_dir, "telemetry_clean").withdrawn
+    return withdrawn.read().dropna(subset=["ts", "system_power_watt"]) if withdrawn.exists() else None
+
+
 def read_lookback(
     spark: SparkSession, data_dir: str, now: str | datetime, settings: Forecasting
 ) -> DataFrame:
@@ -105,6 +151,10 @@ def read_lookback(
     return read_power(spark, data_dir, span)
 
 
+def _has_withdrawn(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name in PROVENANCE and sample_store(spark, data_dir, name).withdrawn.exists()
+
+
 def _file_format(spark: SparkSession, data_dir: str, name: str) -> str:
     for file_format in _FILE_FORMATS:
         if Folder(spark, table_path(data_dir, name, file_format)).exists():

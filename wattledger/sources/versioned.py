@@ -6,7 +6,7 @@ now make up the table. Readers follow the newest commit, so a stopped write is n
 
 import dataclasses
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence, Set
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import count, takewhile
@@ -46,6 +46,7 @@ class _Commit:
     base: list[str]
     changes: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
+    present_if: str = "true"
 
     def within(self, date_folders: Set[str]) -> "_Commit":
         base = [folder for folder in self.base if basename(folder) in date_folders]
@@ -59,6 +60,7 @@ class VersionedTable:
 
     An upsert writes only the changed rows, and every ``compact_after`` upserts these are folded into
     the dates that they belong to. It needs non-null ``keys`` that determine the ``date_column``.
+    A key is removed by upserting a row for which the SQL condition ``present_if`` fails.
     Each write can record the writer's ``progress``, which becomes visible together with the rows.
     """
 
@@ -67,6 +69,8 @@ class VersionedTable:
     keys: Sequence[str] = ()
     date_column: str | None = None
     compact_after: int = 48
+    cluster_by: Sequence[str] = ()
+    present_if: str = "true"
 
     def exists(self) -> bool:
         return self._last_commit() is not None
@@ -136,13 +140,19 @@ class VersionedTable:
 
     def _rows(self, commit: _Commit, of_keys: Column | str = "true") -> DataFrame:
         schema, keys = commit.schema | {"version": "int"}, list(commit.keys)
-        rows = read_folders(self.spark, self.path, commit.base, schema).where(of_keys)
+
+        def read(folders: Iterable[str]) -> DataFrame:
+            return read_folders(self.spark, self.path, folders, schema).where(of_keys)
+
+        changed_dates = set(map(_date_of, commit.changes))
+        rows = read(folder for folder in commit.base if _date_of(folder) not in changed_dates)
         if commit.changes:
-            changes = read_folders(self.spark, self.path, commit.changes, schema).where(of_keys)
+            overlaid = read(folder for folder in commit.base if _date_of(folder) in changed_dates)
+            changes = read(commit.changes)
             recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("version")))
             newest = changes.withColumn("version", recency).where(F.col("version") == 1)
-            rows = rows.join(changes.select(*keys), keys, "left_anti").unionByName(newest)
-        return rows.select(*commit.schema)
+            rows = rows.unionByName(overlaid.join(changes.select(*keys), keys, "left_anti")).unionByName(newest)
+        return rows.where(commit.present_if).select(*commit.schema)
 
     def _compact(self, commit: _Commit) -> None:
         stale = commit.within(set(map(basename, commit.changes))) if self.date_column else commit
@@ -153,14 +163,15 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         """Write a new version; returns its name and its folders of files."""
         version = next_version(Folder(self.spark, self.path))
-        write_parquet(rows, f"{self.path}/{version}", self.date_column)
+        write_parquet(rows, f"{self.path}/{version}", self.date_column, cluster_by=self.cluster_by)
         if not self.date_column:
             return version, [version]
         dates = Folder(self.spark, f"{self.path}/{version}").names(f"{self.date_column}=*")
         return version, [f"{version}/{name}" for name in dates]
 
     def _publish(self, version: str, commit: _Commit, progress: Progress | None = None) -> None:
-        commit = dataclasses.replace(commit, progress=self.progress() | dict(progress or {}))
+        progress = self.progress() | dict(progress or {})
+        commit = dataclasses.replace(commit, progress=progress, present_if=self.present_if)
         root = Folder(self.spark, self.path)
         root.write_text(f"{version}/{_COMMIT_FILE}", json.dumps(dataclasses.asdict(commit)))
         root.write_hint(_NEWEST_HINT, version_number(version))
@@ -184,5 +195,9 @@ def _newest_first(folder: Folder) -> Iterator[str]:
     return reversed(recent) if recent else folder.names("version=*")
 
 
+def _date_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 def _versions_of(folders: Sequence[str]) -> set[str]:
     return {folder.split("/")[0] for folder in folders}
