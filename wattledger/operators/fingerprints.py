@@ -44,11 +44,17 @@ def rate_samples(
     known = of_known_devices(samples)
     digits = fingerprint(self_description()).alias("fingerprint")
     printed = known.select("device_id", *SAMPLE_ORDER, *keep, digits)
-    ordering = Ordering.balanced(known, ["device_id"], SAMPLE_ORDER)
+    return rate_in_time_order(printed, Ordering.balanced(known, ["device_id"], SAMPLE_ORDER), policy)
+
+
+def rate_in_time_order(
+    printed: DataFrame, ordering: Ordering, policy: RiskPolicy = RiskPolicy(), was_high: Column | None = None
+) -> DataFrame:
+    """Like ``rate_fingerprints``, where each key is an unbroken part of a device's history in ``SAMPLE_ORDER``."""
     if not policy.check_fingerprints:
         return rate_fingerprints(printed, ordering, policy)
     routine, doubtful = split_routine(printed, ordering)
-    return _trusted(routine, "verified").unionByName(rate_fingerprints(doubtful, ordering, policy))
+    return _trusted(routine, "verified").unionByName(rate_fingerprints(doubtful, ordering, policy, was_high))
 
 
 def split_routine(printed: DataFrame, ordering: Ordering) -> tuple[DataFrame, DataFrame]:

@@ -68,19 +68,23 @@ def device_pages(samples: DataFrame, readings: int = 10, time_zone: str = LOCAL_
     )
 
 
+def record_counts(samples: DataFrame) -> DataFrame:
+    """Each known device's ``total_records``."""
+    return of_known_devices(samples).groupBy("device_id").agg(F.count("*").alias("total_records"))
+
+
 def rated_device_pages(
-    samples: DataFrame, rated: DataFrame, readings: int = 10, time_zone: str = LOCAL_TIME_ZONE
+    totals: DataFrame, rated: DataFrame, readings: int = 10, time_zone: str = LOCAL_TIME_ZONE
 ) -> DataFrame:
     """Each device's whole page: ``device_info``, ``statistics``, ``fingerprint_history`` and ``recent_records``.
 
-    The ``rated`` samples carry the device's attributes and the power readings.
+    ``totals`` has the ``record_counts``. The ``rated`` samples carry the device's attributes and the power readings.
     """
     powers = {name: name.removesuffix("_watt") for name in POWER_READINGS}
     rating = ("risk_level", "similarity_score")
     shown = latest_per_device(rated, readings).withColumn("timestamp", local_time_text("timestamp_utc", time_zone))
     row = F.struct("recency_rank", "timestamp", "fingerprint", *rating, *DEVICE_ATTRIBUTES, *powers.values())
     recent = shown.withColumnsRenamed(powers).groupBy("device_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    totals = of_known_devices(samples).groupBy("device_id").agg(F.count("*").alias("total_records"))
     newest, oldest = F.element_at("rows", 1), F.element_at("rows", -1)
 
     def listed(*fields: str) -> Column:

@@ -1,4 +1,8 @@
-"""The administrator's view of the fleet: devices, their latest samples and spoofing risks."""
+"""The administrator's view of the fleet: devices, their latest samples and spoofing risks.
+
+A report that is given a ``ratings_dir`` reads the samples and ratings that ``rated_history_job`` keeps
+there. Without one it rates the samples of the data folder itself.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import local_time_text, to_instant
+from wattledger.jobs.ratings import RatedHistory
 from wattledger.operators.fingerprints import changed_fingerprints, fingerprint_states, rate_samples
 from wattledger.operators.fleet import (
     DEVICE_ATTRIBUTES,
@@ -18,11 +23,15 @@ from wattledger.operators.fleet import (
     latest_per_device,
     overview,
     rated_device_pages,
+    record_counts,
 )
+from wattledger.operators.keys import of_devices, of_known_devices
+from wattledger.operators.repair import RATING
 from wattledger.plans import example
 from wattledger.session import materialize, scratch_dir
 from wattledger.settings import LOCAL_TIME_ZONE, RiskPolicy
 from wattledger.sources.exchange import export_json
+from wattledger.sources.intake import Intake
 from wattledger.sources.schemas import POWER_READINGS
 from wattledger.sources.tables import read_table, read_timed
 from wattledger.sources.versioned import VersionedTable
@@ -34,6 +43,61 @@ def fingerprint_risk(spark: SparkSession, data_dir: str, *, policy: RiskPolicy =
     return rated.select("id", "device_id", "fingerprint", "status", "similarity_score", "risk_level")
 
 
+def rated_history_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    new_since: datetime | str = example.FIRST_LOAD_END,
+    policy: RiskPolicy = RiskPolicy(),
+) -> DataFrame:
+    """Add newly arrived samples to the stored, rated history, and repair the ratings that late ones upset.
+
+    A history that does not exist yet is first built from what arrived before ``new_since``.
+    ``write_kind`` says what the arrivals since then did to each row.
+    """
+    output_dir = output_dir or scratch_dir(spark, "ratings")
+    history, is_old = RatedHistory.at(spark, output_dir), F.col("created_at") < to_instant(new_since)
+    if not history.samples.exists():
+        history.load(_samples(spark, data_dir).where(is_old), policy)
+    arrived = Intake(spark, data_dir, "telemetry_raw", f"{output_dir}/intake/rated")
+    history.load(arrived.rows, policy)
+    arrived.commit()
+    is_as_it_was = F.col("first_rating") == F.struct(*RATING)
+    return of_known_devices(history.samples.read()).select(
+        "id",
+        "device_id",
+        "timestamp_utc",
+        "fingerprint",
+        *RATING,
+        F.when(is_old, F.col("first_rating.risk_level")).alias("previous_risk_level"),
+        F.when(~is_old, "inserted").when(is_as_it_was, "kept").otherwise("updated").alias("write_kind"),
+    )
+
+
+def device_page_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ratings_dir: str | None = None,
+    devices: Sequence[str] = (),
+    time_zone: str = LOCAL_TIME_ZONE,
+    policy: RiskPolicy = RiskPolicy(),
+) -> DataFrame:
+    """Look up devices' pages in the stored history; ``found`` is false for a named device that it lacks.
+
+    Without a ``ratings_dir``, the history is first built from the data folder.
+    """
+    if ratings_dir is None:
+        ratings_dir = scratch_dir(spark, "ratings")
+        RatedHistory.at(spark, ratings_dir).load(_samples(spark, data_dir), policy)
+    pages = _flattened(_history(spark, ratings_dir, policy).pages(devices, time_zone))
+    if devices:
+        named = spark.range(1).select(F.explode(F.lit(sorted(set(devices)))).alias("device_id"))
+        pages = named.join(pages, "device_id", "left")
+    return pages.select("device_id", F.isnotnull("total_records").alias("found"), *pages.columns[1:])
+
+
 def fingerprint_changes(
     spark: SparkSession, data_dir: str, *, policy: RiskPolicy = RiskPolicy()
 ) -> DataFrame:
@@ -68,23 +132,29 @@ def device_fingerprint_history(
     spark: SparkSession,
     data_dir: str,
     *,
+    ratings_dir: str | None = None,
     devices: Sequence[str] = (),
     count: int = 10,
     time_zone: str = LOCAL_TIME_ZONE,
     policy: RiskPolicy = RiskPolicy(),
 ) -> DataFrame:
     """Give each device's latest fingerprints and ratings as the JSON list that its page shows."""
-    rated = rate_samples(_samples(spark, data_dir, devices), policy=policy)
+    _, rated = _with_ratings(spark, data_dir, ratings_dir, policy, devices=devices)
     histories = fingerprint_histories(rated, count, time_zone)
     as_json = F.to_json("fingerprint_history", {"ignoreNullFields": "false"})
     return histories.withColumn("fingerprint_history", as_json)
 
 
 def high_risk_latest(
-    spark: SparkSession, data_dir: str, *, count: int = 20, policy: RiskPolicy = RiskPolicy()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ratings_dir: str | None = None,
+    count: int = 20,
+    policy: RiskPolicy = RiskPolicy(),
 ) -> DataFrame:
     """Show the latest samples that look like a spoofed device."""
-    rated = rate_samples(_samples(spark, data_dir), ["user_id", "gpu_model"], policy)
+    _, rated = _with_ratings(spark, data_dir, ratings_dir, policy, ["user_id", "gpu_model"])
     return latest(rated.where(F.col("risk_level") == "high"), count).select(
         "recency_rank",
         "id",
@@ -101,29 +171,30 @@ def fleet_dashboard(
     spark: SparkSession,
     data_dir: str,
     *,
+    ratings_dir: str | None = None,
     today: datetime | str = example.NOW,
     policy: RiskPolicy = RiskPolicy(),
 ) -> DataFrame:
     """Count samples, those of ``today``, devices, risk levels and whitelisted devices."""
-    samples, registry = _samples(spark, data_dir), read_table(spark, data_dir, "device_registry")
-    return overview(samples, rate_samples(samples, policy=policy), registry, to_instant(today).date())
+    samples, rated = _with_ratings(spark, data_dir, ratings_dir, policy)
+    return overview(samples, rated, read_table(spark, data_dir, "device_registry"), to_instant(today).date())
 
 
 def daily_ingest_metrics(
-    spark: SparkSession, data_dir: str, *, policy: RiskPolicy = RiskPolicy()
+    spark: SparkSession, data_dir: str, *, ratings_dir: str | None = None, policy: RiskPolicy = RiskPolicy()
 ) -> DataFrame:
     """Report each day's stored and cleaned samples, the cleaning success rate and security counts."""
-    raw, cleaned = _samples(spark, data_dir), read_table(spark, data_dir, "telemetry_clean")
-    registry = read_table(spark, data_dir, "device_registry")
-    return daily_metrics(raw, rate_samples(raw, policy=policy), cleaned, registry)
+    cleaned, registry = (read_table(spark, data_dir, name) for name in ("telemetry_clean", "device_registry"))
+    return daily_metrics(*_with_ratings(spark, data_dir, ratings_dir, policy), cleaned, registry)
 
 
 def device_latest_state(
-    spark: SparkSession, data_dir: str, *, policy: RiskPolicy = RiskPolicy()
+    spark: SparkSession, data_dir: str, *, ratings_dir: str | None = None, policy: RiskPolicy = RiskPolicy()
 ) -> DataFrame:
     """List every device with the user, hardware and risk rating of its latest sample."""
     shown = ["user_id", "gpu_model", "os_type"]
-    newest = latest_per_device(rate_samples(_samples(spark, data_dir), shown, policy))
+    _, rated = _with_ratings(spark, data_dir, ratings_dir, policy, shown)
+    newest = latest_per_device(rated)
     last_seen = F.col("timestamp_utc").alias("last_seen")
     return newest.select("device_id", last_seen, *shown, "risk_level", "similarity_score")
 
@@ -161,30 +232,33 @@ def device_page_job(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    ratings_dir: str | None = None,
     devices: Sequence[str] = (),
     time_zone: str = LOCAL_TIME_ZONE,
     policy: RiskPolicy = RiskPolicy(),
 ) -> DataFrame:
     """Publish each device's page with its fingerprint history and ratings as JSON, and read it back."""
-    samples = _samples(spark, data_dir, devices)
-    rated = rate_samples(samples, [*DEVICE_ATTRIBUTES, *POWER_READINGS], policy)
-    pages = rated_device_pages(samples, rated, time_zone=time_zone)
+    if ratings_dir:
+        pages = _history(spark, ratings_dir, policy).pages(devices, time_zone)
+    else:
+        samples, rated = _with_ratings(spark, data_dir, None, policy, [*DEVICE_ATTRIBUTES, *POWER_READINGS], devices)
+        pages = rated_device_pages(record_counts(samples), rated, time_zone=time_zone)
     folder = export_json(pages, f"{output_dir or scratch_dir(spark, 'fleet')}/rated_device_pages")
-    published = spark.read.json(folder, pages.schema, mode="FAILFAST")
-    return published.select("device_info.*", "statistics.*", "fingerprint_history", "recent_records")
+    return _flattened(spark.read.json(folder, pages.schema, mode="FAILFAST"))
 
 
 def device_recent_records(
     spark: SparkSession,
     data_dir: str,
     *,
+    ratings_dir: str | None = None,
     devices: Sequence[str] = (),
     count: int = 10,
     time_zone: str = LOCAL_TIME_ZONE,
     policy: RiskPolicy = RiskPolicy(),
 ) -> DataFrame:
     """Give each device's latest samples with local time, power, fingerprint and rating."""
-    rated = rate_samples(_samples(spark, data_dir, devices), POWER_READINGS, policy)
+    _, rated = _with_ratings(spark, data_dir, ratings_dir, policy, POWER_READINGS, devices)
     return latest_per_device(rated, count).select(
         "device_id",
         "recency_rank",
@@ -210,5 +284,30 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _samples(spark: SparkSession, data_dir: str, devices: Sequence[str] = ()) -> DataFrame:
     """The stored samples: of all devices, unless some are named."""
-    samples = read_table(spark, data_dir, "telemetry_raw")
-    return samples.where(F.col("device_id").isin(*devices)) if devices else samples
+    return of_devices(read_table(spark, data_dir, "telemetry_raw"), devices)
+
+
+def _with_ratings(
+    spark: SparkSession,
+    data_dir: str,
+    ratings_dir: str | None,
+    policy: RiskPolicy,
+    keep: Sequence[str] = (),
+    devices: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The samples, and those of known devices with their ratings and at least the columns to ``keep``."""
+    if ratings_dir is None:
+        samples = _samples(spark, data_dir, devices)
+        return samples, rate_samples(samples, keep, policy)
+    samples = of_devices(_history(spark, ratings_dir, policy).samples.read(), devices)
+    return samples, of_known_devices(samples)
+
+
+def _history(spark: SparkSession, ratings_dir: str, policy: RiskPolicy) -> RatedHistory:
+    history = RatedHistory.at(spark, ratings_dir)
+    history.check_policy(policy)
+    return history
+
+
+def _flattened(pages: DataFrame) -> DataFrame:
+    return pages.select("device_info.*", "statistics.*", "fingerprint_history", "recent_records")

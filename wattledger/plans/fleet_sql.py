@@ -43,6 +43,18 @@ FINGERPRINT_RISK = f"""{_RATED}
 SELECT id, device_id, fingerprint, status, similarity_score, risk_level FROM rated
 """
 
+RATED_HISTORY_JOB = f"""
+WITH first_load AS (
+    WITH telemetry_raw AS (FROM main.telemetry_raw WHERE {utc("created_at")} < TIMESTAMP '2025-03-26')
+    FROM ({FINGERPRINT_RISK}))
+SELECT id, r.device_id, timestamp_utc, r.fingerprint, r.status, r.similarity_score, r.risk_level,
+       f.risk_level AS previous_risk_level,
+       CASE WHEN f.status IS NULL THEN 'inserted'
+            WHEN f.status = r.status AND f.similarity_score = r.similarity_score THEN 'kept'
+            ELSE 'updated' END AS write_kind
+FROM ({FINGERPRINT_RISK}) r JOIN telemetry_raw USING (id) LEFT JOIN first_load f USING (id)
+"""
+
 FINGERPRINT_CHANGES = f"""
 SELECT id, device_id, timestamp_utc, fingerprint, previous_fingerprint,
        [['agent_version', 'gpu_model', 'os_type', 'os_version'][k]
@@ -150,3 +162,5 @@ LATEST_CLEAN_SAMPLES = f"""
 SELECT {_FLEET_RANK} AS recency_rank, * REPLACE ({utc("created_at")} AS created_at)
 FROM telemetry_clean {_NEWEST_FIRST} LIMIT 10
 """
+
+DEVICE_PAGE_LOOKUP = f"SELECT device_id, true AS found, * EXCLUDE (device_id) FROM ({DEVICE_PAGE_JOB})"
