@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, crashing_after, read_rows, readable_time, rows_of, sample, write_tables
 from wattledger.jobs.training import forecaster_for
 from wattledger.models import lstm
+from wattledger.models.boosting import Boosting
 from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, Forecaster
 from wattledger.models.store import NoTrainingData, newest_model
-from wattledger.operators.series import device_series, fill_gaps, fleet_series, fleet_training_pairs, lag_windows
+from wattledger.operators.series import (
+    device_series,
+    fill_gaps,
+    fleet_series,
+    fleet_training_pairs,
+    lag_windows,
+)
 from wattledger.plans import forecasts, kpi, streams
 from wattledger.settings import Forecasting
 from wattledger.sources.tables import read_power, read_table
@@ -281,3 +288,39 @@ def test_the_lstm_learns_a_wave_and_its_best_epoch_is_saved(spark, wave_dir, tmp
 def test_lstm_training_stops_after_epochs_without_gain(spark, wave_dir):
     options = lstm.LstmTraining(units=2, learning_rate=0.0)
     assert forecasts.recurrent_forecaster_training(spark, wave_dir, settings=SHORT, options=options).count() == 4
+
+
+def test_boosted_trees_stop_early_and_are_saved_loaded_and_used_by_the_forecast_job(spark, medium_dir, tmp_path):
+    models, settings, options = str(tmp_path), Forecasting(), Boosting()
+    rows = rows_of(forecasts.boosted_forecaster_train_job(spark, medium_dir, model_dir=models))
+    assert rows[0]["rmse_w"] == pytest.approx(rmse(rows, "predicted_power_w"))
+    assert rmse(rows, "predicted_power_w") < rmse(rows, "last_power_w")
+
+    loaded = Forecaster.load(spark, models, FLEET_MODEL, settings)
+    assert loaded.trees.stages[-1].getNumTrees < options.max_trees
+    again = loaded.validate(fleet_training_pairs(read_power(spark, medium_dir), settings)[0])
+    assert_same_rows(again, [{name: row[name] for name in again.columns} for row in rows])
+
+    (forecast,) = rows_of(forecasts.forecast_next_step_job(spark, medium_dir, model_dir=models))
+    assert forecast["status"] == "ok" and 0 < abs(forecast["predicted_power_w"] - forecast["last_power_w"]) < 150
+    assert loaded.with_predictions(spark.sql("SELECT CAST(NULL AS array<double>) AS inputs")).first() == (None, None)
+
+
+def test_boosted_trees_learn_nothing_from_the_held_out_pairs(spark, tmp_path):
+    # Power is level during training, and jumps every minute afterwards.
+    level = [sample(n, n, 100.0 + 50 * (n > 170 and n % 2)) for n in range(200)]
+    data_dir, options = write_tables(tmp_path, telemetry_clean=level), Boosting(least_leaf_pairs=1)
+    rows = forecasts.boosted_forecaster_train_job(spark, data_dir, settings=Forecasting(window=4), options=options)
+    assert all(row["predicted_power_w"] == pytest.approx(row["last_power_w"]) for row in rows_of(rows))
+    with pytest.raises(NoTrainingData):
+        forecasts.boosted_forecaster_train_job(spark, write_tables(tmp_path, telemetry_clean=level[:10]))
+
+
+def test_trees_are_added_for_as_long_as_they_help(spark, tmp_path):
+    # A cycle of four levels, which no single split explains.
+    cycle = [sample(n, n, [100.0, 400.0, 150.0, 300.0][n % 4]) for n in range(200)]
+    settings, options = Forecasting(window=2), Boosting(max_trees=6, max_depth=1, learning_rate=1, least_leaf_pairs=1)
+    lake = write_tables(tmp_path, telemetry_clean=cycle)
+    scored = forecasts.boosted_forecaster_train_job(spark, lake, model_dir=lake, settings=settings, options=options)
+    assert 1 < Forecaster.load(spark, lake, FLEET_MODEL, settings).trees.stages[-1].getNumTrees < options.max_trees
+    assert scored.first().rmse_w < 15

@@ -1,7 +1,7 @@
 """Training and saving the models, and finding the one that a job is to use."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from wattledger.models.isolation_forest import FEATURES, IsolationForest, grow_f
 from wattledger.models.store import NoTrainingData, save_model
 from wattledger.operators.cleaning import flag_anomalies
 from wattledger.operators.forecasts import holdout_scores
-from wattledger.operators.series import device_series, device_training_pairs, fleet_training_pairs
+from wattledger.operators.series import Scale, device_series, device_training_pairs, fleet_training_pairs
 from wattledger.session import materialize, scratch_dir
 from wattledger.settings import Forecasting
 from wattledger.sources.tables import read_power, read_table
@@ -50,11 +50,15 @@ def retrain_on_passed(
 
 
 def train_fleet_forecaster(
-    samples: DataFrame, model_dir: str, run_date: date, settings: Forecasting
+    samples: DataFrame,
+    model_dir: str,
+    run_date: date,
+    settings: Forecasting,
+    fit: Callable[[DataFrame, Scale, Forecasting], Forecaster] = fit_linear,
 ) -> DataFrame:
     """Train and save the fleet's model; returns its predictions for the held-out steps."""
     pairs, scale = fleet_training_pairs(samples, settings)
-    model = fit_linear(pairs, scale, settings)
+    model = fit(pairs, scale, settings)
     model.save(samples.sparkSession, model_dir, FLEET_MODEL, run_date)
     return model.validate(pairs)
 

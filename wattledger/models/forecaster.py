@@ -1,24 +1,26 @@
 """Models that predict a series' next value from a window of its last ones."""
 
+import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import weighted_sum
-from wattledger.models import lstm
+from wattledger.models import boosting, lstm
 from wattledger.models.store import NoTrainingData, newest_model, save_model
 from wattledger.operators.series import Scale, scaled
 from wattledger.settings import Forecasting
 
 FLEET_MODEL, DEVICE_MODEL = "fleet_forecaster", "device_forecaster"
 UNSCALED = Scale(0.0, 1.0)
-LAST_VALUE = "last_value"
+LAST_VALUE, BOOSTED = "last_value", "boosted_trees"
 
 _TYPICAL_SLOPE = 0.1  # the prior spread of a linear weight, which sets the ridge penalty
 
@@ -54,7 +56,11 @@ class Forecaster:
         saved = newest_model(spark, model_dir, name)
         if saved is None:
             raise FileNotFoundError(f"{model_dir} holds no {name}; train one first")
-        model = cls(**saved.first().asDict())
+        values = saved.first().asDict()
+        if trees := values.pop("trees", None):
+            model = BoostedForecaster(**values, trees=PipelineModel.load(f"{model_dir}/{name}/{trees}"))
+        else:
+            model = cls(**values)
         if (model.window, model.step_minutes) != (settings.window, settings.step_minutes):
             raise ValueError(
                 f"the saved {name} reads {model.window} steps of {model.step_minutes} minutes, "
@@ -62,9 +68,9 @@ class Forecaster:
             )
         return model
 
-    def save(self, spark: SparkSession, model_dir: str, name: str, run_date: date) -> None:
-        row = spark.createDataFrame(pa.Table.from_pylist([asdict(self)]))
-        save_model(row, model_dir, name, run_date)
+    def save(self, spark: SparkSession, model_dir: str, name: str, run_date: date, **further: str) -> None:
+        values = {field.name: getattr(self, field.name) for field in fields(Forecaster)} | further
+        save_model(spark.createDataFrame(pa.Table.from_pylist([values])), model_dir, name, run_date)
 
     def version(self, settings: Forecasting) -> str:
         """The ``model_version`` of this model's forecasts. Repeated values do not pass for a trained model's."""
@@ -74,18 +80,22 @@ class Forecaster:
         """The watts that follow the watts in the array ``inputs``; null where that is null."""
         return self._recurrent() if self.family == "lstm" else self._linear()
 
+    def with_predictions(self, windows: DataFrame) -> DataFrame:
+        """Add ``predicted_power_w`` to rows that have the array ``inputs``; null where that is null."""
+        return windows.withColumn("predicted_power_w", self.predict())
+
     def validate(self, pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Predict the held-out pairs of the training set, with everything turned into watts."""
         scale = Scale(self.min_w, self.max_w)
         held_out = pairs.where(F.col("split_name") == "validation")
         if scale != UNSCALED:
             held_out = held_out.withColumn("inputs", F.transform("inputs", scale.to_watts))
-        return held_out.select(
+        return self.with_predictions(held_out).select(
             *keys,
             "target_minute",
             scale.to_watts(F.col("target")).alias("actual_power_w"),
             F.element_at("inputs", -1).alias("last_power_w"),
-            self.predict().alias("predicted_power_w"),
+            "predicted_power_w",
         )
 
     def _linear(self) -> Column:
@@ -109,6 +119,26 @@ class Forecaster:
         return Scale(self.min_w, self.max_w).to_watts(next_value(windows))
 
 
+@dataclass(frozen=True)
+class BoostedForecaster(Forecaster):
+    """The model that repeats the last value, corrected by ``trees``. These need rows, and give no column."""
+
+    trees: PipelineModel
+
+    def save(self, spark: SparkSession, model_dir: str, name: str, run_date: date, **further: str) -> None:
+        """The trees go into a new folder first, which counts once the saved row names it."""
+        folder = f"trees-{uuid.uuid4().hex}"
+        self.trees.save(f"{model_dir}/{name}/{folder}")
+        super().save(spark, model_dir, name, run_date, trees=folder, **further)
+
+    def predict(self) -> Column:
+        raise TypeError("boosted trees predict only through with_predictions")
+
+    def with_predictions(self, windows: DataFrame) -> DataFrame:
+        predicted = F.element_at("inputs", -1) + F.col(boosting.CHANGE)
+        return self.trees.transform(windows).select(*windows.columns, predicted.alias("predicted_power_w"))
+
+
 def fit_linear(pairs: DataFrame, scale: Scale, settings: Forecasting) -> Forecaster:
     """Fit an autoregression to the training pairs by least squares, in one pass over them.
 
@@ -138,6 +168,26 @@ def fit_recurrent(
     return Forecaster("lstm", weights.tolist(), *scale, settings.window, settings.step_minutes), history
 
 
+def fit_boosted(
+    pairs: DataFrame, scale: Scale, settings: Forecasting, options: boosting.Boosting = boosting.Boosting()
+) -> BoostedForecaster:
+    """Fit gradient-boosted trees to the training pairs, of which the latest decide when to stop.
+
+    The held-out pairs thus play no part, and their score is an honest one.
+    """
+    training, target_time = pairs.where(F.col("split_name") == "train"), F.unix_seconds("target_minute")
+    count, first, last = training.agg(F.count("*"), F.min(target_time), F.max(target_time)).first()
+    _require_pairs(count, settings)
+    examples = training.select(
+        F.transform("inputs", scale.to_watts).alias("inputs"),
+        scale.to_watts(F.col("target")).alias("target"),
+        (target_time > last - options.validation_share * (last - first)).alias("is_validation"),
+    )
+    base = Forecaster.repeating_last_value(settings).weights
+    trees = boosting.grow_trees(examples, settings.window, options)
+    return BoostedForecaster(BOOSTED, base, *scale, settings.window, settings.step_minutes, trees)
+
+
 def _training_part(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("split_name") == "train").select("inputs", "target")
 

@@ -4,7 +4,9 @@ A job that needs a model loads the newest from ``model_dir``. Without that folde
 If the history is too short for that, it repeats the last value, and the stored version says so.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,8 @@ from wattledger.functions.energy import stored_load_level
 from wattledger.functions.times import floor_instant, to_instant
 from wattledger.jobs.forecasts import store_device_forecasts, store_fleet_forecasts
 from wattledger.jobs.training import forecaster_for, report_scores, train_device_forecaster, train_fleet_forecaster
-from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, Forecaster, fit_recurrent
+from wattledger.models.boosting import Boosting
+from wattledger.models.forecaster import DEVICE_MODEL, FLEET_MODEL, Forecaster, fit_boosted, fit_linear, fit_recurrent
 from wattledger.models.lstm import LstmTraining
 from wattledger.operators.forecasts import (
     FLEET_FORECAST_KEY,
@@ -50,10 +53,21 @@ def forecaster_train_job(
     settings: Forecasting = Forecasting(),
 ) -> DataFrame:
     """Train and save the fleet's next-step autoregression, and return its held-out predictions and scores."""
-    model_dir, today = model_dir or scratch_dir(spark, "models"), to_instant(now).date()
-    held_out = materialize(train_fleet_forecaster(read_power(spark, data_dir), model_dir, today, settings))
-    scores = report_scores(held_out, model_dir, FLEET_MODEL, today)
-    return held_out.withColumns({name: F.lit(scores[name]) for name in ("rmse_w", "mape_pct")})
+    return _trained_and_scored(read_power(spark, data_dir), model_dir, now, settings, fit_linear)
+
+
+def boosted_forecaster_train_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    now: datetime | str = example.NOW,
+    settings: Forecasting = Forecasting(),
+    options: Boosting = Boosting(),
+) -> DataFrame:
+    """Train and save the fleet's model as gradient-boosted trees, and return its held-out predictions and scores."""
+    fit = partial(fit_boosted, options=options)
+    return _trained_and_scored(read_power(spark, data_dir), model_dir, now, settings, fit)
 
 
 def recurrent_forecaster_training(
@@ -184,6 +198,15 @@ def forecast_strategies(
     )
 
 
+def _trained_and_scored(
+    samples: DataFrame, model_dir: str | None, now: datetime | str, settings: Forecasting, fit: Callable
+) -> DataFrame:
+    model_dir, today = model_dir or scratch_dir(samples.sparkSession, "models"), to_instant(now).date()
+    held_out = materialize(train_fleet_forecaster(samples, model_dir, today, settings, fit))
+    scores = report_scores(held_out, model_dir, FLEET_MODEL, today)
+    return held_out.withColumns({name: F.lit(scores[name]) for name in ("rmse_w", "mape_pct")})
+
+
 def _predict_next(
     windows: DataFrame, model: Forecaster, now: datetime | str, settings: Forecasting
 ) -> DataFrame:
@@ -192,6 +215,5 @@ def _predict_next(
         "timestamp_to": F.lit(step_end),
         "model_version": F.lit(model.version(settings)),
         "status": data_status(),
-        "predicted_power_w": model.predict(),
     }
-    return materialize(as_forecasts(windows.withColumns(added), settings).drop("inputs"))
+    return materialize(as_forecasts(model.with_predictions(windows.withColumns(added)), settings).drop("inputs"))

@@ -80,10 +80,10 @@ def keep_forecasting(
             lambda: accumulate(tables.counts, counts, _daily_watt_counts, batch_id),
         )
         simple = baselines(settings.window)
-        predicted = changed_windows(tables.steps.read(), batch_id, settings).select(
+        predicted = model.with_predictions(changed_windows(tables.steps.read(), batch_id, settings)).select(
             step_start(F.col("step") + 1, settings.step_minutes).alias("timestamp_to"),
             F.lit(model.version(settings)).alias("model_version"),
-            model.predict().alias("predicted_power_w"),
+            "predicted_power_w",
             simple["last_value"].alias("last_power_w"),
             simple["window_mean"].alias("window_mean_w"),
         )
