@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, datetime
 from pathlib import Path
+from types import NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,7 @@ _OPTION_HELP = {
     "output_dir": "where the job keeps its tables; by default a new scratch folder",
     "model_dir": "the folder of the saved models",
     "trigger": "available, replay, or an interval such as '60 seconds'; default: %(default)s",
+    "ratings_dir": "the folder of rated_history_job, whose ratings are then read instead of made anew",
     "devices": "the ids of the devices to report on; by default all",
 }
 
@@ -94,7 +96,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
     elif name == "now":
         command.add_argument(flag, type=to_instant, default=datetime.now(UTC), help="default: the clock")
     elif datetime in get_args(kind):
-        command.add_argument(flag, type=to_instant, required=default is not None, metavar="TIME")
+        command.add_argument(flag, type=to_instant, required=NoneType not in get_args(kind), metavar="TIME")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=shown)
     elif get_origin(kind) is Sequence:

@@ -10,6 +10,7 @@ from wattledger.functions.columns import ColumnOrName, column, first_match
 from wattledger.settings import LOCAL_TIME_ZONE
 
 MINUTES_PER_DAY = 24 * 60
+MICROS_PER_MINUTE = 60_000_000
 MICROSECOND = timedelta(microseconds=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -44,6 +45,11 @@ def instant_of_micros(micros: int) -> datetime:
     return EPOCH + micros * MICROSECOND
 
 
+def micros_of(instant: datetime) -> int:
+    """The microseconds from the epoch to an instant."""
+    return (instant - EPOCH) // MICROSECOND
+
+
 def floor_instant(value: str | datetime, step_minutes: int = 1) -> datetime:
     """Read a job parameter as the start of the step in which it lies."""
     instant = to_instant(value)
@@ -96,6 +102,11 @@ def step_number(instant: ColumnOrName, step_minutes: int | Column = 1) -> Column
     return F.floor(F.unix_seconds(instant) / (60 * step_minutes))
 
 
+def first_step_from(instant: ColumnOrName, step_minutes: int = 1) -> Column:
+    """The number of the first step that begins at an instant or after it."""
+    return step_number(F.timestamp_micros(F.unix_micros(instant) - 1), step_minutes) + 1
+
+
 def step_start(number: ColumnOrName, step_minutes: int | Column = 1) -> Column:
     """The first instant of a numbered step."""
     return F.timestamp_seconds(column(number) * (60 * step_minutes))

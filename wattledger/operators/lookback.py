@@ -10,24 +10,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.times import floor_to_step, step_number
+from wattledger.functions.times import first_step_from, floor_to_step, step_number
 from wattledger.operators.series import BLOCK_STEPS
+from wattledger.session import shuffle_partitions
 from wattledger.settings import Forecasting
 
-_SUMS = ("sharp_count", "sharp_watts", "later_count", "later_watts")
+STEP_SUMS = {"sharp_count": "bigint", "sharp_watts": "double", "later_count": "bigint", "later_watts": "double"}
 
 
 def step_totals(samples: DataFrame, settings: Forecasting = Forecasting()) -> DataFrame:
     """The sums per step of timed samples that carry a ``revision``, such as their batch's number."""
-    sharp = (F.col("ts") == floor_to_step("ts", settings.step_minutes)).cast("int")
-    watts = F.col("system_power_watt")
-    parts = dict(zip(_SUMS, (sharp, sharp * watts, 1 - sharp, (1 - sharp) * watts)))
-    return add_step_totals(samples.withColumns({"step": step_number("ts", settings.step_minutes), **parts}))
+    return add_step_totals(_with_step_sums(samples, settings))
 
 
 def add_step_totals(totals: DataFrame) -> DataFrame:
     """Combine the sums of the same step, under the newest revision."""
-    sums = (F.sum(name).alias(name) for name in _SUMS)
+    sums = (F.sum(name).alias(name) for name in STEP_SUMS)
     return totals.groupBy("step").agg(*sums, F.max("revision").alias("revision"))
 
 
@@ -48,7 +46,7 @@ def changed_windows(totals: DataFrame, revision: int, settings: Forecasting = Fo
 
     return (
         totals.where(step >= F.least(former_last, first_revised) - lookback)
-        .select(step, *_SUMS, (revised | step.eqNullSafe(former_last)).alias("changed"))
+        .select(step, *STEP_SUMS, (revised | step.eqNullSafe(former_last)).alias("changed"))
         .withColumn("block", F.explode(reached))
         .groupBy("block")
         .applyInArrow(windows, "step bigint, inputs array<double>")
@@ -56,11 +54,81 @@ def changed_windows(totals: DataFrame, revision: int, settings: Forecasting = Fo
     )
 
 
+def arrived_step_totals(samples: DataFrame, settings: Forecasting = Forecasting()) -> DataFrame:
+    """The sums per ``step`` and first ``tick`` that sees them, of timed samples that had arrived by a ``tick``.
+
+    No tick sees a sample that is dated after it, and those that came too late for any look-back are
+    left out. So a step has at most as many rows as the look-back has steps, and one more.
+    """
+    step, lookback = F.col("step"), settings.lookback_minutes // settings.step_minutes
+    in_time = _with_step_sums(samples, settings).where(F.col("tick") <= step + lookback)
+    sums = (F.sum(name).alias(name) for name in STEP_SUMS)
+    seen_from = F.greatest("tick", first_step_from("ts", settings.step_minutes))
+    return in_time.groupBy(step, seen_from.alias("tick")).agg(*sums)
+
+
+def windows_at_ticks(totals: DataFrame, ticks: range, settings: Forecasting = Forecasting()) -> DataFrame:
+    """The look-back series' ``points``, ``last_power_w`` and ``inputs`` as each ``tick`` saw it, unless empty.
+
+    ``inputs`` is null for a series shorter than the window. The totals are ``arrived_step_totals``.
+    """
+    lookback = settings.lookback_minutes // settings.step_minutes
+    first, last = F.greatest("tick", F.lit(ticks[0])), F.least(F.col("step") + lookback, F.lit(ticks[-1]))
+
+    def windows(key: tuple, arrivals: pa.Table) -> pa.Table:
+        start = key[0].as_py() * BLOCK_STEPS
+        block = range(max(start, ticks.start), min(start + BLOCK_STEPS, ticks.stop))
+        return _windows_as_seen(arrivals, block, lookback, settings.window)
+
+    return (
+        totals.where(first <= last)
+        .groupBy("step", "tick")
+        .agg(*(F.sum(name).alias(name) for name in STEP_SUMS))
+        .withColumn("block", F.explode(F.sequence(F.floor(first / BLOCK_STEPS), F.floor(last / BLOCK_STEPS))))
+        .repartition(shuffle_partitions(totals.sparkSession), "block")
+        .groupBy("block")
+        .applyInArrow(windows, "tick bigint, points bigint, last_power_w double, inputs array<double>")
+    )
+
+
+def _with_step_sums(samples: DataFrame, settings: Forecasting) -> DataFrame:
+    sharp = (F.col("ts") == floor_to_step("ts", settings.step_minutes)).cast("int")
+    watts = F.col("system_power_watt")
+    parts = dict(zip(STEP_SUMS, (sharp, sharp * watts, 1 - sharp, (1 - sharp) * watts)))
+    return samples.withColumns({"step": step_number("ts", settings.step_minutes), **parts})
+
+
+def _windows_as_seen(arrivals: pa.Table, ticks: range, lookback: int, window: int) -> pa.Table:
+    """The series of one block of ticks, from a grid of what each step had gathered at each age."""
+    steps, places = arrivals["step"].to_numpy(), np.arange(lookback + 1)
+    rows, ages = steps - (ticks.start - lookback), arrivals["tick"].to_numpy() - steps
+
+    def as_seen(total: str) -> np.ndarray:
+        """A row per tick, and a column per step from the far end of its look-back on."""
+        sharp, later = (arrivals[f"{part}_{total}"].to_numpy() for part in ("sharp", "later"))
+        grid = np.zeros((lookback + len(ticks), lookback + 1))
+        grid[rows, ages] = sharp + later
+        np.cumsum(grid, axis=1, out=grid)
+        grid[:, lookback] = np.bincount(rows, later, len(grid))
+        return grid[np.arange(len(ticks))[:, None] + places, lookback - places]
+
+    counts, watts = as_seen("count"), as_seen("watts")
+    filled = np.flatnonzero(counts.any(axis=1))[:, None]
+    last_measured = np.maximum.accumulate(np.where(counts > 0, places, -1), axis=1)
+    first, last = (counts > 0).argmax(axis=1)[filled], last_measured[filled, -1]
+    source = last_measured[filled, np.maximum(last + np.arange(1 - window, 1), first)]
+    values, points = watts[filled, source] / counts[filled, source], (last - first + 1).ravel()
+    offsets = np.arange(len(filled) + 1, dtype=np.int32) * window
+    inputs = pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(points < window))
+    series = {"points": points, "last_power_w": values[:, -1], "inputs": inputs}
+    return pa.table({"tick": ticks.start + filled.ravel()} | series)
+
+
 def _block_windows(steps: pa.Table, origin: int, lookback: int, window: int) -> pa.Table:
     """The windows of one block, from its measured steps and those of the look-back before it."""
     places = np.arange(lookback + BLOCK_STEPS)
-    grid = np.zeros((len(_SUMS) + 1, len(places)))
-    grid[:, steps["step"].to_numpy() - origin] = [steps[name].to_numpy() for name in (*_SUMS, "changed")]
+    grid = np.zeros((len(STEP_SUMS) + 1, len(places)))
+    grid[:, steps["step"].to_numpy() - origin] = [steps[name].to_numpy() for name in (*STEP_SUMS, "changed")]
     sharp_count, sharp_watts, later_count, later_watts, changed = grid
 
     measured = sharp_count + later_count > 0

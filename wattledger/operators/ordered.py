@@ -60,6 +60,22 @@ class RunningSum:
         return or_default(across, 0) + inside
 
 
+@dataclass(frozen=True, eq=False)
+class RunningMax:
+    """The greatest value up to and including the current row."""
+
+    value: Column
+
+    def in_slice(self, rows: WindowSpec, order: Sequence[str]) -> Column:
+        return F.max(self.value).over(rows.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+
+    def across_slices(self, slices: WindowSpec, order: Sequence[str]) -> Column:
+        return F.max(F.max(self.value)).over(_before(slices, [SLICE]))
+
+    def combine(self, inside: Column, across: Column) -> Column:
+        return F.greatest(inside, across)
+
+
 @dataclass(frozen=True, eq=False)
 class Previous:
     """The last non-null value before the current row. Wrap a value in a struct for a plain lag."""

@@ -1,5 +1,6 @@
 """Each user's energy through the local day, against a daily limit."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import or_default
 from wattledger.functions.energy import kwh
 from wattledger.functions.times import local_date
+from wattledger.operators.keys import ARRIVAL_ORDER
 from wattledger.operators.ordered import Ordering, RunningSum
 from wattledger.settings import DEFAULT_USER, LOCAL_TIME_ZONE, Quota
 
@@ -33,6 +35,19 @@ def running_usage(samples: DataFrame, time_zone: str = LOCAL_TIME_ZONE) -> DataF
     return ordering.with_columns(charged, {"daily_usage_kwh": RunningSum(F.col("energy_kwh"))}, ["local_date"])
 
 
+def usage_on_arrival(charged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each charged sample with the ``daily_usage_kwh`` of all of its user and day that arrived up to it.
+
+    ``earlier`` has the usage that those days had before. It goes in front as a row without an arrival time.
+    """
+    rows = charged.select("device_id", *ARRIVAL_ORDER, *USER_DAY, "energy_kwh")
+    ordering = Ordering.balanced(rows, ["user_id"], ARRIVAL_ORDER)
+    if earlier is not None:
+        rows = rows.unionByName(earlier.withColumnRenamed("daily_usage_kwh", "energy_kwh"), allowMissingColumns=True)
+    summed = ordering.with_columns(rows, {"daily_usage_kwh": RunningSum(F.col("energy_kwh"))}, ["local_date"])
+    return summed.where(F.isnotnull("id"))
+
+
 def rate_usage(usage: DataFrame, settings: DataFrame, default: Quota = Quota()) -> DataFrame:
     """Add what remains of the user's quota after ``daily_usage_kwh``, and the alert it calls for.
 
@@ -64,16 +79,16 @@ def rate_usage(usage: DataFrame, settings: DataFrame, default: Quota = Quota())
     return explained.drop("_share", *quota)
 
 
-def first_alerts(rated: DataFrame) -> DataFrame:
-    """The first sample at which a user reached each alert level on a day."""
-    moment = F.struct("id", "device_id", F.col("ts").alias("alerted_at"), "daily_usage_kwh")
+def first_alerts(rated: DataFrame, time: str = "ts", keep: Sequence[str] = ()) -> DataFrame:
+    """The first sample, by a column of times, at which a user reached each alert level on a day."""
+    moment = F.struct("id", "device_id", F.col(time).alias("alerted_at"), "daily_usage_kwh", *keep)
     # Grouping by the bare user would reuse the quota join's partitions, so Spark would not split a hot one.
     alert = F.struct(*USER_DAY, "alert_level").alias("alert")
     return (
         rated.where(F.col("alert_level") != "normal")
         .groupBy(alert)
         .agg(
-            F.min_by(moment, F.struct("ts", "id")).alias("first"),
+            F.min_by(moment, F.struct(time, "id")).alias("first"),
             F.count("*").alias("samples_at_level"),
         )
         .select("alert.*", "first.*", "samples_at_level")

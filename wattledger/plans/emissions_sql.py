@@ -21,11 +21,12 @@ _RUNNING = against_quota(f"""(
     SELECT *, sum(kwh) OVER (PARTITION BY user_id, local_date ORDER BY ts, id) AS daily_usage_kwh
     FROM {CHARGES})""")
 
+ALERT_MESSAGE = """if(alert_level = 'normal', '',
+    printf('Daily energy quota %s: %d%% used', alert_level, floor(round(daily_percentage, 7))::BIGINT))"""
+
 QUOTA_RUNNING_USAGE = f"""
 SELECT id, user_id, local_date, daily_usage_kwh, daily_remaining_kwh, daily_percentage, alert_level,
-       if(alert_level = 'normal', '',
-          printf('Daily energy quota %s: %d%% used', alert_level,
-                 floor(round(daily_percentage, 7))::BIGINT)) AS alert_message
+       {ALERT_MESSAGE} AS alert_message
 FROM {_RUNNING}
 """
 

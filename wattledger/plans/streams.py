@@ -28,12 +28,13 @@ from wattledger.plans import example
 from wattledger.session import materialize, scratch_dir
 from wattledger.settings import CHANGE_THRESHOLD, LOCAL_TIME_ZONE, Accounting, Forecasting, Quota, RiskPolicy
 from wattledger.sources.appended import AppendTable
-from wattledger.sources.layout import table_path
+from wattledger.sources.layout import no_rows, table_path
 from wattledger.sources.schemas import SAMPLE_FIELDS, TABLES, TIME_COLUMNS, Schema
 from wattledger.sources.tables import has_table, read_power, read_table
 from wattledger.sources.versioned import VersionedTable
-from wattledger.streaming import forecasts, samples, stateful, totals, whitelist
+from wattledger.streaming import forecasts, minutes, quota, samples, stateful, ticks, totals, whitelist
 from wattledger.streaming.feed import Feed
+from wattledger.streaming.reorder import Arrivals
 
 _POWER_SAMPLE = ("id", "device_id", "timestamp_utc", "system_power_watt")
 
@@ -77,7 +78,7 @@ def stream_whitelist_job(
     tables.registry.start_from(read_table(spark, data_dir, "device_registry"))
     detector = IsolationForest.load(spark, model_dir)
     inputs = _whole("ingest_requests", "registry_requests")
-    job.run(inputs, whitelist.ingest_with_calls, tables, refused, key, compatibility_mode, detector)
+    job.run_in_order(inputs, whitelist.ingest_with_calls, tables, refused, key, compatibility_mode, detector)
 
     entries = tables.registry.read().select("mac_address", "device_name", "user_name", "is_active", "last_seen")
     contacts = {
@@ -117,7 +118,7 @@ def stream_change_gate(
     job = _Job(spark, data_dir, output_dir, feed, "change_gate")
     table = job.appended("forwarded_samples", stateful.FORWARDED_SAMPLE)
     baselines = job.state("baselines", stateful.BASELINE_KEY)
-    job.run(_whole("telemetry_raw"), stateful.forward_changes, table, baselines, change_threshold)
+    job.run_in_order(_whole("telemetry_raw"), stateful.forward_changes, table, baselines, change_threshold)
     return table.read().select("id", "device_id", "skipped_before")
 
 
@@ -134,7 +135,7 @@ def stream_fingerprint_risk(
     table = job.appended("risk_ratings", stateful.RATING)
     histories = job.state("histories", stateful.HISTORY_KEY)
     columns = ["id", "device_id", "timestamp_utc", "created_at", *FINGERPRINT_FIELDS]
-    job.run({"telemetry_raw": columns}, stateful.rate_on_arrival, table, histories, policy)
+    job.run_in_order({"telemetry_raw": columns}, stateful.rate_on_arrival, table, histories, policy)
     return table.read()
 
 
@@ -156,6 +157,52 @@ def stream_quota_daily(
     return table.read().select(*USER_DAY, "sample_count", *QUOTA_STANDING)
 
 
+def stream_quota_alert_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    time_zone: str = LOCAL_TIME_ZONE,
+    default_quota: Quota = Quota(),
+) -> DataFrame:
+    """Give every arriving sample its user's quota standing at that moment, and raise each alert of a day once.
+
+    ``notified`` tells whether the sample is the one for which the alert table has a row.
+    """
+    job = _Job(spark, data_dir, output_dir, feed, "quota_alerts")
+    tables = quota.QuotaTables(
+        job.appended("quota_standings", quota.STANDING, "local_date"),
+        job.appended("quota_alert_outbox", quota.ALERT, "local_date"),
+        job.state("usage", USER_DAY, "local_date"),
+    )
+    settings = read_table(spark, data_dir, "quota_settings")
+    columns = [*_POWER_SAMPLE, "user_id", "created_at"]
+    job.run_in_order({"telemetry_raw": columns}, quota.charge_arrivals, settings, tables, time_zone, default_quota)
+    standings = tables.standings.read().select("id", *USER_DAY, *QUOTA_STANDING, "alert_message")
+    notified = tables.alerts.read().select("id", F.lit(True).alias("notified"))
+    return standings.join(notified, "id", "left").fillna(False, "notified")
+
+
+def stream_minute_close_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    grace_minutes: int = 10,
+) -> DataFrame:
+    """Publish each device's minute of power once, some minutes after it ends, and keep later samples as corrections."""
+    job = _Job(spark, data_dir, output_dir, feed, "minute_close")
+    tables = minutes.MinuteTables(
+        job.appended("closed_minutes", minutes.CLOSED_MINUTE, "event_date"),
+        job.appended("minute_corrections", minutes.CORRECTION, "event_date"),
+        job.state("open_minutes", totals.DEVICE_MINUTE),
+    )
+    job.run_in_order({"telemetry_clean": [*_POWER_SAMPLE, "created_at"]}, minutes.close_minutes, tables, grace_minutes)
+    return tables.read()
+
+
 def stream_minute_power(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
@@ -172,7 +219,7 @@ def stream_sample_dedup(
     """Drop the samples that agents sent more than once, keeping the first to arrive."""
     job = _Job(spark, data_dir, output_dir, feed, "sample_dedup")
     table = job.appended("distinct_samples", TABLES["telemetry_raw"] | TIME_COLUMNS, "event_date")
-    job.run(_whole("telemetry_raw"), samples.drop_repeats, table)
+    job.run_in_order(_whole("telemetry_raw"), samples.drop_repeats, table)
     return table.read().select("id", "device_id", "timestamp_utc", "system_power_watt", "created_at")
 
 
@@ -225,6 +272,39 @@ def stream_forecast_job(
     )
 
 
+def stream_timed_forecast_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    model_dir: str | None = None,
+    start: datetime | str = example.HISTORY_START,
+    end: datetime | str | None = example.REPORT_END,
+    settings: Forecasting = Forecasting(),
+) -> DataFrame:
+    """Forecast the fleet's next step on every tick of the clock, from what has arrived by then, also in silence.
+
+    Ticks from ``start`` on that lie in the past are caught up on. Without an ``end``, and with an
+    interval as the trigger, the job then goes on with the wall clock. Forecasts go into the folder's
+    ``emission_forecast``, and every tick is logged in ``forecast_ticks``, which is returned.
+    """
+    job = _Job(spark, data_dir, output_dir, feed, "timed_forecast")
+    clock = ticks.Clock(to_instant(start), end and to_instant(end))
+    model = forecaster_for(spark, data_dir, model_dir, FLEET_MODEL, clock.start.date(), settings)
+    tables = ticks.TickTables(
+        fleet_forecast_table(spark, data_dir, job.output_dir),
+        job.versioned("forecast_ticks", ("timestamp_to",)),
+        job.log("step_arrivals", ticks.STEP_ARRIVAL),
+        job.log("watt_changes", ticks.WATT_CHANGE),
+        job.state("watt_counts", ("watts",)),
+    )
+    serve = partial(ticks.forecast_due_ticks, clock=clock, model=model, tables=tables, settings=settings)
+    columns = {"telemetry_clean": ["timestamp_utc", "system_power_watt", "created_at"]}
+    feed.run_in_order(spark, data_dir, columns, job.progress_dir, serve, heartbeat=True)
+    return tables.log.read() if tables.log.exists() else no_rows(spark, ticks.TICK)
+
+
 def stream_forecast_kpi_job(
     spark: SparkSession,
     data_dir: str,
@@ -326,6 +406,14 @@ class _Job:
             self.spark, self.data_dir, tables, self.progress_dir, lambda *rows: stream(*rows, *arguments)
         )
 
+    def run_in_order(self, tables: Mapping[str, Sequence[str]], step: Callable[..., None], *arguments) -> None:
+        """Call a function with each table's rows of every batch in arrival order, its number and further arguments."""
+
+        def handle(arrivals: Arrivals) -> None:
+            step(*arrivals.rows, arrivals.batch_id, *arguments)
+
+        self.feed.run_in_order(self.spark, self.data_dir, tables, self.progress_dir, handle)
+
 
 def _whole(*tables: str) -> dict[str, list[str]]:
     return {name: list(TABLES[name]) for name in tables}

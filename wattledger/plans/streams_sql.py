@@ -13,7 +13,7 @@ from wattledger.plans.common_sql import (
     timed,
     utc,
 )
-from wattledger.plans.emissions_sql import CHARGES
+from wattledger.plans.emissions_sql import ALERT_MESSAGE, CHARGES
 from wattledger.plans.fleet_sql import ratings
 from wattledger.plans.forecasts_sql import UPSERTED_VALUES, winning_outputs
 from wattledger.plans.ingest_sql import VALID_POSTS
@@ -70,6 +70,33 @@ SELECT user_id, local_date, sample_count, daily_usage_kwh, daily_remaining_kwh,
 FROM {against_quota(_DAILY_USAGE)}
 """
 
+_USAGE_ON_ARRIVAL = f"""(
+    SELECT c.*, created_at,
+           sum(kwh) OVER (PARTITION BY c.user_id, local_date ORDER BY created_at, id) AS daily_usage_kwh
+    FROM {CHARGES} c JOIN telemetry_raw USING (id))"""
+
+STREAM_QUOTA_ALERT_JOB = f"""
+SELECT id, user_id, local_date, daily_usage_kwh, daily_remaining_kwh, daily_percentage, alert_level,
+       {ALERT_MESSAGE} AS alert_message,
+       alert_level <> 'normal'
+           AND row_number() OVER (PARTITION BY user_id, local_date, alert_level ORDER BY created_at, id) = 1 AS notified
+FROM {against_quota(_USAGE_ON_ARRIVAL)}
+"""
+
+STREAM_MINUTE_CLOSE_JOB = f"""
+WITH arrived AS (
+    SELECT *, least(ts, {utc("created_at")}) AS reached, minute_start + INTERVAL 11 MINUTE AS closes_at
+    FROM {DEVICE_POWER}),
+judged AS (
+    SELECT *, max(reached) OVER () >= closes_at AS is_closed,
+           coalesce(max(reached) OVER earlier >= closes_at, false) AS is_late
+    FROM arrived WINDOW earlier AS (ORDER BY created_at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT device_id, minute_start, is_closed, count(*) FILTER (NOT is_late) AS timely_count,
+       avg(watts) FILTER (NOT is_late) AS timely_mean_w, count(*) FILTER (is_late) AS late_count,
+       avg(watts) AS mean_power_w, max(watts) AS peak_power_w
+FROM judged GROUP BY 1, 2, 3
+"""
+
 STREAM_MINUTE_POWER = f"""
 SELECT device_id, minute_start, count(*) AS sample_count, avg(watts) AS mean_power_w,
        max(watts) AS peak_power_w

@@ -1,7 +1,8 @@
 """Continuous jobs on Structured Streaming.
 
-Each function takes streaming DataFrames and the tables to maintain, and returns a writer that lacks
-only its checkpoint and trigger. A retried batch changes no table twice.
+Where the order of rows does not matter, a function takes streaming DataFrames and the tables to
+maintain, and returns a writer that lacks only its checkpoint and trigger. Where it does, a function
+takes one batch in arrival order, as ``Feed.run_in_order`` makes them. A retried batch changes no table twice.
 
 Agents upload after days offline, so no row is dropped for being late and no state expires. What is
 remembered per sample, minute or day therefore lives in the written tables, of which a batch reads only

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattledger.functions.times import TimeRange, instant_of_micros
+from wattledger.functions.times import TimeRange, instant_of_micros, micros_of
 from wattledger.sources.files import Folder
 from wattledger.sources.schemas import TABLES, ddl
-from wattledger.sources.tables import read_table, receives_files, stream_table
+from wattledger.sources.tables import FILE_NAME, TableFiles, read_table, receives_files
+from wattledger.streaming.progress import interleaved, part_of
+from wattledger.streaming.reorder import NEVER, Arrivals, ReorderBuffer, Source
 
 # For each table, the column that tells as well as any when a row arrived, and those that identify it.
 _ARRIVALS = {
@@ -36,7 +38,7 @@ class Feed:
 
     Spark cannot follow a table that is one file, or versioned. Those of its rows that the job has
     not had yet are copied to an inbox, in ``waves`` by arrival time. The trigger "replay" treats
-    folders in that way too, for a history whose files are not in the order of arrival.
+    folders in that way too.
     """
 
     trigger: str = "available"
@@ -55,30 +57,63 @@ class Feed:
         progress_dir: str,
         job: Callable[..., DataStreamWriter],
     ) -> None:
-        """Give a job a stream of some columns of each table. It resumes from ``progress_dir``."""
-        inbox = _Inbox(spark, f"{progress_dir}/inbox", tables)
-        undelivered = {
-            name: inbox.lacking(name, read_table(spark, data_dir, name))
-            for name in tables
-            if self.trigger == "replay" or inbox.holds(name) or not receives_files(spark, data_dir, name)
-        }
-        follows = self.trigger not in ("available", "replay")
-        if follows and undelivered:
-            raise ValueError(f"only a folder of files can be followed, and not {', '.join(undelivered)}")
+        """Give a job a stream of some columns of each table, in any order. It resumes from ``progress_dir``."""
+        inputs = _Inputs(self, spark, data_dir, tables, progress_dir)
+        self._drive(inputs, lambda expected: job(*inputs.rows().values()))
 
-        def source(name: str) -> DataFrame:
-            if name in undelivered:
-                return inbox.stream(name)
-            return stream_table(spark, data_dir, name, self.files_per_batch)
+    def run_in_order(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        tables: Mapping[str, Sequence[str]],
+        progress_dir: str,
+        handle: Callable[[Arrivals], None],
+        heartbeat: bool = False,
+    ) -> None:
+        """Give a job batches in arrival order across all files and tables. It resumes from ``progress_dir``.
+
+        With a ``heartbeat``, every run and every trigger makes a batch, even if no row has come.
+        Without one, tables that all pass through the inbox are in order already.
+        """
+        inputs = _Inputs(self, spark, data_dir, tables, progress_dir)
+
+        def as_delivered(expected: int) -> DataStreamWriter:
+            def split(batch: DataFrame, batch_id: int) -> None:
+                handle(Arrivals(batch_id, [part_of(batch, name) for name in tables]))
+
+            return interleaved(**inputs.rows()).writeStream.foreachBatch(split)
 
-        def finish(**trigger: str | bool) -> None:
-            writer = job(*(source(name).select(*columns) for name, columns in tables.items()))
-            writer.trigger(**trigger).start(checkpointLocation=f"{progress_dir}/checkpoint").awaitTermination()
+        def reordered(expected: int) -> DataStreamWriter:
+            sources = {name: Source(inputs.files[name], tables[name], _ARRIVALS[name][0]) for name in tables}
+            buffer = ReorderBuffer(spark, f"{progress_dir}/reorder", sources, expected)
 
-        waves = self._waves(undelivered, at_least_one=not inbox.exists())
+            def release(batch: DataFrame, batch_id: int) -> None:
+                arrivals = buffer.release([file for (file,) in batch.dropna().distinct().collect()], batch_id)
+                if heartbeat or not arrivals.is_idle:
+                    handle(arrivals)
+
+            announcements = [inputs.stream(name).select(FILE_NAME) for name in tables]
+            if heartbeat:
+                beats = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+                announcements.append(beats.select(F.lit(None).cast("string")))
+            return reduce(DataFrame.union, announcements).writeStream.foreachBatch(release)
+
+        self._drive(inputs, as_delivered if len(inputs.undelivered) == len(tables) and not heartbeat else reordered)
+
+    def _drive(self, inputs: "_Inputs", writer: Callable[[int], DataStreamWriter]) -> None:
+        """Start a writer once per wave. It is told from which arrival on rows are expected in later waves."""
+        follows = self.trigger not in ("available", "replay")
+        if follows and inputs.undelivered:
+            raise ValueError(f"only a folder of files can be followed, and not {', '.join(inputs.undelivered)}")
+
+        def finish(expected: int = NEVER, **trigger: str | bool) -> None:
+            writer(expected).trigger(**trigger).start(checkpointLocation=inputs.checkpoint).awaitTermination()
+
+        waves = self._waves(inputs.undelivered, at_least_one=not inputs.inbox.exists())
         for wave in waves:
-            inbox.deliver({name: rows.where(wave.contains(_ARRIVALS[name][0])) for name, rows in undelivered.items()})
-            finish(availableNow=True)
+            due = {name: rows.where(wave.contains(_ARRIVALS[name][0])) for name, rows in inputs.undelivered.items()}
+            inputs.inbox.deliver(due)
+            finish(NEVER if wave is waves[-1] else micros_of(wave.end), availableNow=True)
         if follows:
             finish(processingTime=self.trigger)
         elif not waves:
@@ -96,13 +131,38 @@ class Feed:
         return [TimeRange(*span) for span in pairwise(map(instant_of_micros, bounds))]
 
 
+class _Inputs:
+    """The files from which a job gets each table: the table's own, or else those of the job's inbox."""
+
+    def __init__(
+        self, feed: Feed, spark: SparkSession, data_dir: str, tables: Mapping[str, Sequence[str]], progress_dir: str
+    ) -> None:
+        self._feed, self._tables, self.checkpoint = feed, tables, f"{progress_dir}/checkpoint"
+        self.inbox = inbox = _Inbox(spark, f"{progress_dir}/inbox", tables)
+        self.undelivered = {
+            name: inbox.lacking(name, read_table(spark, data_dir, name))
+            for name in tables
+            if feed.trigger == "replay" or inbox.holds(name) or not receives_files(spark, data_dir, name)
+        }
+        self.files = {
+            name: inbox.files(name) if name in self.undelivered else TableFiles.of(spark, data_dir, name)
+            for name in tables
+        }
+
+    def stream(self, name: str) -> DataFrame:
+        return self.files[name].stream(None if name in self.undelivered else self._feed.files_per_batch)
+
+    def rows(self) -> dict[str, DataFrame]:
+        return {name: self.stream(name).select(*columns) for name, columns in self._tables.items()}
+
+
 class _Inbox:
     """The rows that a job has been given, in a folder per wave. It is also the record of what they were."""
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Sequence[str]]) -> None:
         self._spark, self._folder = spark, Folder(spark, path)
         self._schemas = {
-            name: {column: TABLES[name][column] for column in (*_ARRIVALS[name][1], *columns)}
+            name: {column: TABLES[name][column] for column in (*_ARRIVALS[name][1], *columns, _ARRIVALS[name][0])}
             for name, columns in tables.items()
         }
 
@@ -126,8 +186,8 @@ class _Inbox:
             rows.select(*self._schemas[name]).write.parquet(f"{self._folder.path}/{draft}/{name}")
         self._folder.publish(draft, f"wave-{self._folder.count('wave-*')}")
 
-    def stream(self, name: str) -> DataFrame:
-        return self._spark.readStream.load(self._waves_of(name), "parquet", ddl(self._schemas[name]))
+    def files(self, name: str) -> TableFiles:
+        return TableFiles(self._spark, self._waves_of(name), "parquet", self._schemas[name])
 
     def _waves_of(self, name: str) -> str:
         return f"{self._folder.path}/wave-*/{name}"

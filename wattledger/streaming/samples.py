@@ -10,14 +10,12 @@ from wattledger.functions.times import class_period, local_date
 from wattledger.jobs.samples import IngestTables, store_requests
 from wattledger.models.isolation_forest import IsolationForest, with_all_features
 from wattledger.operators.cleaning import flag_anomalies
-from wattledger.operators.keys import SAMPLE_IDENTITY
+from wattledger.operators.keys import ARRIVAL_ORDER, SAMPLE_IDENTITY
 from wattledger.session import materialize, spread
 from wattledger.settings import LOCAL_TIME_ZONE
 from wattledger.sources.appended import AppendTable
 from wattledger.sources.tables import with_time_columns
 
-ARRIVAL_ORDER = ("created_at", "id")
-
 CLASS_POLL = {
     "poll_id": "bigint",
     "device_id": "string",
@@ -71,24 +69,20 @@ def pass_class_polls(
     )
 
 
-def drop_repeats(samples: DataFrame, table: AppendTable) -> DataStreamWriter:
-    """Append the first arrival of each sample to a table laid out by day.
+def drop_repeats(samples: DataFrame, batch_id: int, table: AppendTable) -> None:
+    """Append the first arrival of each sample, from a batch in arrival order, to a table laid out by day.
 
     Rows without a device or a readable time cannot be told apart, so all of them are kept.
     """
-    identifiable = F.isnotnull("device_id") & F.isnotnull("ts")
+    batch, identifiable = with_time_columns(samples), F.isnotnull("device_id") & F.isnotnull("ts")
     identity = F.struct(*SAMPLE_IDENTITY, F.when(~identifiable, F.col("id")).alias("id"))
-
-    def append_firsts(batch: DataFrame, batch_id: int) -> None:
-        # The leading hash spares the sort most comparisons of whole structs.
-        place = F.row_number().over(Window.partitionBy(F.xxhash64("_sample"), "_sample").orderBy(*ARRIVAL_ORDER))
-        firsts = batch.withColumn("_sample", identity).withColumn("_place", place).where("_place = 1")
-        if table.exists():
-            stored = table.near(batch.where(identifiable), SAMPLE_IDENTITY)
-            firsts = firsts.join(stored.select(identity.alias("_sample")), "_sample", "left_anti")
-        table.append_batch(firsts, batch_id, "id")
-
-    return with_time_columns(samples).writeStream.foreachBatch(append_firsts)
+    # The leading hash spares the sort most comparisons of whole structs.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64("_sample"), "_sample").orderBy(*ARRIVAL_ORDER))
+    firsts = batch.withColumn("_sample", identity).withColumn("_place", place).where("_place = 1")
+    if table.exists():
+        stored = table.near(batch.where(identifiable), SAMPLE_IDENTITY)
+        firsts = firsts.join(stored.select(identity.alias("_sample")), "_sample", "left_anti")
+    table.append_batch(firsts, batch_id, "id")
 
 
 def raise_alerts(

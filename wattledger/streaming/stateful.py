@@ -7,13 +7,12 @@ batch operator, where a hot device is split.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.identity import fingerprint, self_description
 from wattledger.operators.fingerprints import HISTORY_LENGTH, rate_fingerprints
 from wattledger.operators.fleet import latest_per_device
 from wattledger.operators.gates import GATED_READINGS, gate_changes
-from wattledger.operators.keys import of_known_devices
+from wattledger.operators.keys import ARRIVAL_ORDER, of_known_devices
 from wattledger.operators.ordered import Ordering
 from wattledger.session import materialize
 from wattledger.settings import CHANGE_THRESHOLD, RiskPolicy
@@ -21,7 +20,6 @@ from wattledger.sources.appended import AppendTable
 from wattledger.sources.schemas import TABLES
 from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming.progress import batch_done, has_batch
-from wattledger.streaming.samples import ARRIVAL_ORDER
 
 FORWARDED_SAMPLE = TABLES["telemetry_raw"] | {"skipped_before": "bigint"}
 RATING = {
@@ -38,53 +36,46 @@ HISTORY_KEY = ("device_id", "recency_rank")
 
 def forward_changes(
     samples: DataFrame,
+    batch_id: int,
     forwarded: AppendTable,
     baselines: VersionedTable,
     threshold: float = CHANGE_THRESHOLD,
-) -> DataStreamWriter:
-    """Append the samples that differ markedly from their device's last forwarded one."""
-
-    def gate(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(baselines, batch_id):
-            return
-        rows, ordering = _after_state(batch.withColumn("skipped_since", F.lit(0)), baselines)
-        judged = materialize(gate_changes(rows, ordering, "id", threshold, F.col("skipped_since")))
-        kept, arrival = F.col("kept"), F.struct(*ARRIVAL_ORDER)
-        forwarded.append_batch(judged.where(kept & F.isnotnull("created_at")), batch_id, "id")
-        skipped = F.when(kept, 0).otherwise(F.col("skipped_before") + 1)
-        state = judged.groupBy("device_id").agg(
-            F.max_by(F.struct("id", *GATED_READINGS), F.when(kept, arrival)).alias("baseline"),
-            F.max_by(skipped, arrival).alias("skipped_since"),
-        )
-        baselines.upsert(state.select("device_id", "baseline.*", "skipped_since"), batch_done(batch_id))
-
-    return of_known_devices(samples).writeStream.foreachBatch(gate)
+) -> None:
+    """Append those samples of a batch in arrival order that differ markedly from their device's last forwarded one."""
+    if has_batch(baselines, batch_id):
+        return
+    rows, ordering = _after_state(of_known_devices(samples).withColumn("skipped_since", F.lit(0)), baselines)
+    judged = materialize(gate_changes(rows, ordering, "id", threshold, F.col("skipped_since")))
+    kept, arrival = F.col("kept"), F.struct(*ARRIVAL_ORDER)
+    forwarded.append_batch(judged.where(kept & F.isnotnull("created_at")), batch_id, "id")
+    skipped = F.when(kept, 0).otherwise(F.col("skipped_before") + 1)
+    state = judged.groupBy("device_id").agg(
+        F.max_by(F.struct("id", *GATED_READINGS), F.when(kept, arrival)).alias("baseline"),
+        F.max_by(skipped, arrival).alias("skipped_since"),
+    )
+    baselines.upsert(state.select("device_id", "baseline.*", "skipped_since"), batch_done(batch_id))
 
 
 def rate_on_arrival(
     samples: DataFrame,
+    batch_id: int,
     ratings: AppendTable,
     histories: VersionedTable,
     policy: RiskPolicy = RiskPolicy(),
-) -> DataStreamWriter:
-    """Append each sample's spoofing risk, judged by what its device had stored when it arrived."""
-
-    def rate(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(histories, batch_id):
-            return
-        unrated = batch.withColumn("was_high", F.lit(None).cast("boolean"))
-        rows, ordering = _after_state(unrated, histories)
-        rated = materialize(rate_fingerprints(rows, ordering, policy, F.col("was_high")))
-        ratings.append_batch(rated.where(F.isnotnull("created_at")), batch_id, "id")
-        was_high = F.coalesce("was_high", F.col("risk_level") == "high").alias("was_high")
-        newest = latest_per_device(rated, HISTORY_LENGTH)
-        state = newest.select(*HISTORY_KEY, "timestamp_utc", "id", "fingerprint", was_high)
-        histories.upsert(state, batch_done(batch_id))
-
+) -> None:
+    """Append the spoofing risk of each sample of a batch in arrival order, by what its device had stored by then."""
+    if has_batch(histories, batch_id):
+        return
     printed = of_known_devices(samples).select(
         "device_id", "timestamp_utc", *ARRIVAL_ORDER, fingerprint(self_description()).alias("fingerprint")
     )
-    return printed.writeStream.foreachBatch(rate)
+    rows, ordering = _after_state(printed.withColumn("was_high", F.lit(None).cast("boolean")), histories)
+    rated = materialize(rate_fingerprints(rows, ordering, policy, F.col("was_high")))
+    ratings.append_batch(rated.where(F.isnotnull("created_at")), batch_id, "id")
+    was_high = F.coalesce("was_high", F.col("risk_level") == "high").alias("was_high")
+    newest = latest_per_device(rated, HISTORY_LENGTH)
+    state = newest.select(*HISTORY_KEY, "timestamp_utc", "id", "fingerprint", was_high)
+    histories.upsert(state, batch_done(batch_id))
 
 
 def _after_state(batch: DataFrame, state: VersionedTable) -> tuple[DataFrame, Ordering]:

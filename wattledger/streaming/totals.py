@@ -56,25 +56,27 @@ def track_devices(samples: DataFrame, table: VersionedTable) -> DataStreamWriter
 
 def track_minutes(samples: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Keep each device's mean and peak power per minute. A late row revises its own minute."""
-    watts = F.col("system_power_watt")
-    readings = _timed(of_known_devices(samples).where(watts.isNotNull())).select(
-        "device_id",
-        "event_date",
-        floor_to_step("ts").alias("minute_start"),
-        F.lit(1).alias("sample_count"),
-        watts.alias("total_watts"),
-        watts.alias("peak_power_w"),
+    readings = _timed(of_known_devices(samples).where(F.isnotnull("system_power_watt")))
+    return as_minutes(readings.withColumn("minute_start", floor_to_step("ts"))).writeStream.foreachBatch(
+        lambda batch, batch_id: accumulate(table, add_minutes(batch), add_minutes, batch_id)
     )
 
-    def add(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DEVICE_MINUTE, "event_date").agg(
-            F.sum("sample_count").alias("sample_count"),
-            F.sum("total_watts").alias("total_watts"),
-            (F.sum("total_watts") / F.sum("sample_count")).alias("mean_power_w"),
-            F.max("peak_power_w").alias("peak_power_w"),
-        )
 
-    return readings.writeStream.foreachBatch(lambda batch, batch_id: accumulate(table, add(batch), add, batch_id))
+def as_minutes(readings: DataFrame) -> DataFrame:
+    """Each power reading as the totals of a minute that has no other."""
+    watts = F.col("system_power_watt")
+    totals = F.lit(1).alias("sample_count"), watts.alias("total_watts"), watts.alias("peak_power_w")
+    return readings.select("device_id", "event_date", "minute_start", *totals)
+
+
+def add_minutes(totals: DataFrame) -> DataFrame:
+    """Combine the totals of the same device and minute."""
+    return totals.groupBy(*DEVICE_MINUTE, "event_date").agg(
+        F.sum("sample_count").alias("sample_count"),
+        F.sum("total_watts").alias("total_watts"),
+        (F.sum("total_watts") / F.sum("sample_count")).alias("mean_power_w"),
+        F.max("peak_power_w").alias("peak_power_w"),
+    )
 
 
 def _timed(samples: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.identity import normalize_mac
 from wattledger.jobs.registry import numbered_entries
@@ -17,39 +16,35 @@ from wattledger.operators.registry import (
 )
 from wattledger.session import materialize, side_by_side, spread
 from wattledger.sources.appended import AppendTable
-from wattledger.streaming.progress import batch_done, has_batch, interleaved, part_of
+from wattledger.streaming.progress import batch_done, has_batch
 
 
 def ingest_with_calls(
     posts: DataFrame,
     calls: DataFrame,
+    batch_id: int,
     tables: IngestTables,
     refused_calls: AppendTable,
     key: str,
     compatibility_mode: bool = True,
     detector: IsolationForest | None = None,
-) -> DataStreamWriter:
-    """Apply calls to ``tables.registry``, and judge each post by how that stood when the post arrived.
+) -> None:
+    """Apply a batch in arrival order: calls change ``tables.registry``, and each post meets it as it then stood.
 
     The whitelist is written last and marks the batch as done. A retry therefore starts from the same
     whitelist, comes to the same verdicts, and adds only the rows that are missing.
     """
     registry = tables.registry
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(registry, batch_id):
-            return
-        address = normalize_mac(F.coalesce("posts.mac_address", "calls.mac_address"))
-        checked = check_requests(part_of(batch, "calls"))
-        history = materialize(replay(registry.matching(batch.select(address.alias("mac_address"))), checked))
-        listed = check_whitelist_in_time(spread(part_of(batch, "posts")), history)
-        judged = judge_requests(listed, key, compatibility_mode)
-        side_by_side(
-            batch.sparkSession,
-            lambda: store_judged(judged, tables, detector),
-            lambda: refused_calls.append_new(checked.where(F.isnotnull("reason")), "request_id"),
-        )
-        entries = numbered_entries(history, registry.read())
-        registry.upsert(seen_at_contacts(entries, latest_contacts(judged)), batch_done(batch_id))
-
-    return interleaved(posts=posts, calls=calls).writeStream.foreachBatch(handle)
+    if has_batch(registry, batch_id):
+        return
+    addresses = posts.select("mac_address").union(calls.select("mac_address"))
+    named, checked = addresses.select(normalize_mac("mac_address").alias("mac_address")), check_requests(calls)
+    history = materialize(replay(registry.matching(named), checked))
+    judged = judge_requests(check_whitelist_in_time(spread(posts), history), key, compatibility_mode)
+    side_by_side(
+        posts.sparkSession,
+        lambda: store_judged(judged, tables, detector),
+        lambda: refused_calls.append_new(checked.where(F.isnotnull("reason")), "request_id"),
+    )
+    entries = numbered_entries(history, registry.read())
+    registry.upsert(seen_at_contacts(entries, latest_contacts(judged)), batch_done(batch_id))
