@@ -11,8 +11,9 @@ from pyspark.errors import PythonException
 
 from tests.llm.corpus import PAGE, in_order, prose, table
 from tests.support import spark_conf
+from wattledger.llm.byte_ranges import ByteRange, coalesce_ranges
 from wattledger.llm.frames import BROADCAST_BYTES
-from wattledger.llm.warc import ByteRange, coalesce_ranges, read_pages, read_records, write_archives
+from wattledger.llm.warc import read_pages, read_records, write_archives
 
 LARGE, SMALL = "é" * 50, "x" * 99
 PAGES = [

@@ -18,6 +18,7 @@ REPORTS = {
         queries.toxicity_scores,
         queries.similar_vector_groups,
         queries.archived_pages,
+        queries.token_records,
     )
 }
 

@@ -115,11 +115,16 @@ def logistic(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 
 
-def small_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column between rows into about a megabyte each, which keeps work arrays small."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+def slices_by_size(row_bytes: np.ndarray) -> Iterator[slice]:
+    """Cut rows of given sizes into runs of about a megabyte each, which keeps work arrays small."""
+    sizes = row_bytes.astype(np.int64) + _ROW_BYTES
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_BYTES, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
+
+
+def small_slices(texts: pa.Array) -> Iterator[slice]:
+    """The ``slices_by_size`` of a column of texts or bytes."""
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy())
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

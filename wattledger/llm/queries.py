@@ -13,6 +13,7 @@ from wattledger.llm.minhash import MinHash
 from wattledger.llm.near_duplicates import group_near_duplicates
 from wattledger.llm.packing import pack_documents
 from wattledger.llm.sharding import assign_shards
+from wattledger.llm.token_records import read_token_records, write_token_records
 from wattledger.llm.toxicity import TOXIC_FROM, train_toxicity_model
 from wattledger.llm.url_filter import UNWANTED, judge_urls, rule_table, site_rule
 from wattledger.llm.warc import read_records, write_archives
@@ -125,6 +126,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids as records in the shared folder, and describe each as it is read back."""
+    path = scratch_dir(spark, "token-records")
+    records = read_token_records(write_token_records(read_corpus_table(spark, data_dir, "documents"), path), path)
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
 

@@ -3,23 +3,16 @@
 Writing yields a Parquet index with the archive, offset, length, URL and digest of every record.
 A reader filters that table like any other and hands over what is left. The selected byte ranges
 are sorted, and neighbours are fetched in one read.
-
-Executors reach the archives through ``pyarrow.fs``, so the folder may be on HDFS, in an object
-store or on a shared mount.
 """
 
 import hashlib
-import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, islice
-from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import small_batches
+from wattledger.llm.byte_ranges import MAX_GAP, MAX_READ, ByteRange, fetch_ranges, open_folder
 from wattledger.llm.frames import broadcast_if_small, in_small_batches
 from wattledger.llm.warc_records import RESPONSE, REVISIT, Record, decode_record, encode_record
 from wattledger.session import materialize
@@ -46,19 +40,6 @@ _RECORDS_PER_ARCHIVE = 100_000
 _BATCH_BYTES = 4 << 20
 
 
-class ByteRange(NamedTuple):
-    """Where the record of a URL lies."""
-
-    archive: str
-    offset: int
-    length: int
-    url: str | None = None
-
-    @property
-    def end(self) -> int:
-        return self.offset + self.length
-
-
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -72,9 +53,10 @@ def write_archives(
     the response, and the others are revisits of it. Records are dated ``captured_at``, or now.
 
     Null html is an empty payload, and a null URL is written as ``about:blank``. Repeated rows each
-    get the same record. A page with a null id is never revisited. Further columns are ignored, and
-    an empty table gives an empty index. An archive appears only once it is whole, and the index
-    lists only those of the task attempts that succeeded.
+    get the same record. A page with a null id is never revisited. A very long page is one record,
+    which a task holds whole. Further columns are ignored, and an empty table gives an empty index.
+    An archive appears only once it is whole, and the index lists only those of the task attempts
+    that succeeded.
     """
     payload = or_default("html", "").cast("binary")
     payloads = in_small_batches(pages).select(
@@ -109,13 +91,13 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{path}/index")
 
 
-def read_records(selected: DataFrame, path: str, max_gap: int = 64 << 10, max_read: int = 8 << 20) -> DataFrame:
+def read_records(selected: DataFrame, path: str, max_gap: int = MAX_GAP, max_read: int = MAX_READ) -> DataFrame:
     """Fetch the record of each selected index row, with its ``payload``, which a revisit has not.
 
     All but the URL is taken from the archive, and a damaged record fails the job. A row that is
     selected twice is returned twice.
     """
-    ranges = selected.select(*ByteRange._fields).orderBy("archive", "offset")
+    ranges = selected.select("archive", "offset", "length", "url").orderBy("archive", "offset")
     return ranges.mapInArrow(partial(_read_partition, path, max_gap, max_read), from_arrow_schema(_RECORDS))
 
 
@@ -128,37 +110,15 @@ def read_pages(selected: DataFrame, path: str) -> DataFrame:
     return selected.select("page_id", "url", "payload_digest").join(bodies, "payload_digest").drop("payload_digest")
 
 
-def coalesce_ranges(ranges: Iterable[ByteRange], max_gap: int, max_read: int) -> Iterator[list[ByteRange]]:
-    """Group sorted ranges into reads of up to ``max_read`` bytes that skip at most ``max_gap`` at a time."""
-    read: list[ByteRange] = []
-    for one in ranges:
-        if read and (
-            one.archive != read[0].archive or one.offset - read[-1].end > max_gap or one.end - read[0].offset > max_read
-        ):
-            yield read
-            read = []
-        read.append(one)
-    if read:
-        yield read
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
 
 
-def _archive_folder(path: str) -> tuple[fs.FileSystem, str]:
-    """Unlike Hadoop, Arrow wants a URI escaped, and has one scheme for S3."""
-    folder = f"{path}/archives"
-    if ":/" not in path:
-        return fs.LocalFileSystem(), folder
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
-
-
 def _write_partition(
     path: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Archives are named by their content, so a repeated attempt replaces a file only by its equal."""
-    (files, folder), rows = _archive_folder(path), _rows(small_batches(batches, "payload"))
+    (files, folder), rows = open_folder(f"{path}/archives"), _rows(small_batches(batches, "payload"))
     for first in rows:
         files.create_dir(folder)
         draft, content, entries = f"{folder}/.{uuid.uuid4().hex}", hashlib.sha256(), []
@@ -180,16 +140,12 @@ def _write_partition(
 def _read_partition(
     path: str, max_gap: int, max_read: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    (files, folder), records, held = _archive_folder(path), [], 0
-    for read in coalesce_ranges(map(ByteRange._make, _rows(batches)), max_gap, max_read):
-        start = read[0].offset
-        with files.open_input_file(f"{folder}/{read[0].archive}") as archive:
-            data = archive.read_at(read[-1].end - start, start)
-        for one in read:
-            record = decode_record(data[one.offset - start : one.end - start])
-            records.append(record._asdict() | {"url": one.url})
-            held += one.length + record.payload_bytes
-            if held >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(records, _RECORDS)
-                records, held = [], 0
+    records, held = [], 0
+    for one, member in fetch_ranges(f"{path}/archives", map(ByteRange._make, _rows(batches)), max_gap, max_read):
+        record = decode_record(member)
+        records.append(record._asdict() | {"url": one.tag})
+        held += one.length + record.payload_bytes
+        if held >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(records, _RECORDS)
+            records, held = [], 0
     yield pa.RecordBatch.from_pylist(records, _RECORDS)
