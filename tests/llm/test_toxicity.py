@@ -1,12 +1,16 @@
 """Toxicity scores. The insults and the groups that they aim at are nonsense words, made up for the test."""
 
+import math
 from collections import Counter
+from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, prose, words
-from wattledger.llm.factorization import Fitting
+from wattledger.llm.arrays import Ragged
+from wattledger.llm.factorization import FactorizationMachine, Fitting
 from wattledger.llm.toxicity import SampleBounds, drop_toxic, train_toxicity_model
 
 FILLER = words(300, 0)
@@ -51,6 +55,43 @@ def test_the_factors_learn_pairs_that_no_sum_of_weights_can(spark, model):
     assert accuracy(spark, trained(spark, EXAMPLES, fitting=Fitting(rank=0))) < 0.9
 
 
+@pytest.mark.parametrize("fitting", [Fitting(), Fitting(batch_rows=600)])
+def test_a_pair_is_learned_although_each_of_its_terms_is_neutral(spark, fitting):
+    def examples(count, random):
+        for _ in range(count):
+            word, group = random.choice([*AIMED]), random.choice([*AIMED.values()])
+            yield " ".join([*random.sample(FILLER, random.choice([20, 100])), word, group]), int(AIMED[word] == group)
+
+    neutral = trained(spark, list(enumerate(examples(3000, Random(3)))), fitting=fitting)
+    texts, labels = zip(*examples(500, Random(4)))
+    assert sum((score >= 0.3) == label for score, label in zip(scores(spark, neutral, texts), labels)) > 0.99 * 500
+    assert 4 <= neutral.machine.factors.any(axis=0).sum() < 20
+
+
+def test_scores_and_gradients_are_those_of_a_sum_over_all_pairs():
+    random, labels = np.random.default_rng(0), [1, 0, 0, 1, 1]
+    rows = [[0, 1, 2, 5], [], [3], [1, 2, 3, 4, 5], [4, 5]]
+    machine = FactorizationMachine(*(random.normal(size=shape) for shape in (1, 6, (3, 6))))
+    machine.factors[:, 4:] = 0
+
+    def chance(row):
+        pairs = sum(machine.factors[:, one] @ machine.factors[:, other] for one, other in combinations(row, 2))
+        return 1 / (1 + math.exp(-machine.bias[0] - machine.weights[row].sum() - pairs / math.sqrt(len(row) or 1)))
+
+    def loss_after(values, place, nudge):
+        values[place] += nudge
+        loss = -sum(math.log(chance(row) if label else 1 - chance(row)) for row, label in zip(rows, labels))
+        values[place] -= nudge
+        return loss
+
+    ragged = Ragged.of_sizes(np.array(sum(rows, [])), list(map(len, rows)))
+    assert machine.chances(ragged) == pytest.approx(list(map(chance, rows)))
+    for values, gradient in zip(vars(machine).values(), machine.gradients(ragged, np.array(labels))):
+        for place in np.ndindex(values.shape):
+            slope = (loss_after(values, place, 1e-5) - loss_after(values, place, -1e-5)) / 2e-5
+            assert gradient[place] == pytest.approx(slope, abs=1e-7)
+
+
 def test_a_new_form_of_an_insult_counts_at_the_end_of_a_very_long_text(spark, model):
     long = "calm words " * 300_000
     insulting, *harmless = scores(spark, model, [f"{long} GRAWLIXED", long, prose(5, 9), "", None])
@@ -89,7 +130,7 @@ def test_recall_holds_when_a_third_of_the_labels_are_near_copies_of_one_text(spa
 def test_a_sample_too_large_to_collect_gives_the_same_model(spark, monkeypatch):
     monkeypatch.setattr("wattledger.llm.toxicity._TERMS_IN_A_TASK", 30_000)
     collected, sharded = (
-        trained(spark, EXAMPLES, bounds=bounds, fitting=Fitting(steps=5))
+        trained(spark, EXAMPLES, bounds=bounds, fitting=Fitting(steps=5, batch_rows=800))
         for bounds in (SampleBounds(), SampleBounds(collected_terms=0))
     )
     assert sharded.terms.tolist() == collected.terms.tolist()

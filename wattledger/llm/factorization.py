@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil, sqrt
 
 import numpy as np
 
@@ -15,20 +16,31 @@ _FEATURES_AT_ONCE = 1 << 16
 class Fitting:
     """How a machine is fitted. With a rank of 0 it is a linear model.
 
-    The penalties are set against the summed log loss: L1 on the weights, L2 on the factors.
+    The rows are dealt into batches of about ``batch_rows``, which the ``steps`` take in turn. More
+    batches mean noisier steps, so the rate is divided by the root of their number. The penalties are
+    set against the summed log loss: L1 on the weights, and on the length of each feature's factors.
+    That one grows with the root of the feature's frequency, as its chance agreements do.
     """
 
     rank: int = 4
     steps: int = 150
+    batch_rows: int = 4000
     learning_rate: float = 0.3
     weight_penalty: float = 0.5
-    factor_penalty: float = 8.0
+    factor_penalty: float = 0.2
     seed: int = 0
 
+    def batches(self, rows: int) -> int:
+        """So many that every row is used at least once."""
+        return min(ceil(rows / self.batch_rows), self.steps) or 1
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Log odds are the bias, each feature's weight, and for each pair the product of their factors."""
+    """Log odds are the bias, each feature's weight, and for each pair the product of their factors.
+
+    Pairs grow with the square of a row's features, so their sum is divided by the root of that number.
+    """
 
     bias: np.ndarray
     weights: np.ndarray
@@ -36,61 +48,83 @@ class FactorizationMachine:
 
     def chances(self, rows: Ragged) -> np.ndarray:
         """The probability of label 1 for each row of distinct features."""
-        return self._forward(rows, self._own_odds())[0]
+        return self._forward(rows, (self.factors**2).sum(axis=0))[0]
 
     def gradients(self, rows: Ragged, labels: np.ndarray) -> list[np.ndarray]:
         """How the summed log loss changes with the bias, the weights and the factors."""
         of_bias, of_weights, of_sums = map(np.zeros_like, (self.bias, self.weights, self.factors))
-        own = self._own_odds()
+        squares, of_squares = (self.factors**2).sum(axis=0), np.zeros_like(self.weights)
         for part, wanted in _small_parts(rows, labels):
-            chances, sums = self._forward(part, own)
+            chances, sums = self._forward(part, squares)
             errors = chances - wanted
             of_bias += errors.sum()
-            for by_feature, total in zip([of_weights, *of_sums], [1, *sums]):
-                np.add.at(by_feature, part.values, np.repeat(errors * total, part.sizes))
-        return [of_bias, of_weights, of_sums - of_weights * self.factors]
-
-    def _own_odds(self) -> np.ndarray:
-        return self.weights - (self.factors**2).sum(axis=0) / 2
-
-    def _forward(self, rows: Ragged, own: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """All pairs in linear time: half the square of the factors' sum, less their own squares."""
-        sums = [rows.holding(factor.take(rows.values)).sums() for factor in self.factors]
-        odds = self.bias + rows.holding(own.take(rows.values)).sums() + sum(total**2 for total in sums) / 2
+            np.add.at(of_weights, part.values, np.repeat(errors, part.sizes))
+            with_factors = np.flatnonzero(sums.any(axis=0))
+            paired, scaled = part.take(with_factors), errors * _pair_scale(part)
+            for by_feature, total in zip([of_squares, *of_sums], [1, *sums[1:]]):
+                np.add.at(by_feature, paired.values, np.repeat((scaled * total)[with_factors], paired.sizes))
+        return [of_bias, of_weights, of_sums - of_squares * self.factors]
+
+    def _forward(self, rows: Ragged, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs in linear time: half the square of the factors' sum, less their own squares.
+
+        Also returns each row's sums: that of the squares, then that of each factor.
+        """
+        paired = rows.where((squares > 0).take(rows.values))
+        sums = np.array([paired.holding(values.take(paired.values)).sums() for values in (squares, *self.factors)])
+        pairs = ((sums[1:] ** 2).sum(axis=0) - sums[0]) / 2
+        odds = self.bias + rows.holding(self.weights.take(rows.values)).sums() + pairs * _pair_scale(rows)
         return logistic(odds), sums
 
 
-Gradients = Callable[[FactorizationMachine], list[np.ndarray]]
+# A machine's gradients, summed over the rows of one numbered batch.
+Gradients = Callable[[FactorizationMachine, int], list[np.ndarray]]
 
 
 def fit_machine(
-    gradients_of: Gradients, rows: int, positives: int, pairing: np.ndarray, fitting: Fitting
+    gradients_of: Gradients, rows: int, positives: int, frequencies: np.ndarray, fitting: Fitting
 ) -> FactorizationMachine:
-    """Minimise the penalised log loss by Adam, with a proximal step for the L1 penalty.
+    """Minimise the penalised log loss of rows, of which ``positives`` have label 1, by proximal Adam.
 
-    ``gradients_of`` sums a machine's gradients over all rows, of which ``positives`` have label 1.
-    ``pairing`` says of each feature whether it has factors, or only a weight.
+    Every feature starts with random factors, whatever it says on its own. A pair can only grow from
+    factors that are not zero, so their penalty sets in gradually, after the first fifth of the steps.
+    It then takes them from all features that have found no partner.
     """
     bias = np.log([(positives + 0.01) / (rows - positives + 1)])
-    factors = np.random.default_rng(fitting.seed).normal(0, 0.01, (fitting.rank, len(pairing))) * pairing
-    machine = FactorizationMachine(bias, np.zeros(len(pairing)), factors)
-    parameters = [machine.bias, machine.weights, machine.factors]
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    for step in range(1, fitting.steps + 1):
-        gradients = gradients_of(machine)
-        gradients[2] = gradients[2] * pairing + fitting.factor_penalty * machine.factors
-        rate = fitting.learning_rate * min(1, step / 10, 2 * (1 - (step - 1) / fitting.steps))
-        for values, gradient, mean, square in zip(parameters, gradients, means, squares):
-            mean += 0.2 * (gradient - mean)
-            square += 0.1 * (gradient**2 - square)
-            # A factor acts through all the others, so it moves in smaller steps.
-            reach = rate / (np.sqrt(square / (1 - 0.9**step)) + 1) / (5 if values is machine.factors else 1)
-            values -= reach * mean / (1 - 0.8**step)
-            if values is machine.weights:
-                values -= np.clip(values, -reach * fitting.weight_penalty, reach * fitting.weight_penalty)
+    factors = np.random.default_rng(fitting.seed).normal(0, 0.05, (fitting.rank, len(frequencies)))
+    machine, batches = FactorizationMachine(bias, np.zeros(len(frequencies)), factors), fitting.batches(rows)
+    optimizers = [_ProximalAdam(values) for values in (machine.bias, machine.weights, machine.factors)]
+    for step in range(fitting.steps):
+        done = step / fitting.steps
+        rate = fitting.learning_rate / sqrt(batches) * min(1, (step + 1) / 10, 2 * (1 - done))
+        on_factors = fitting.factor_penalty * np.clip(5 * done - 1, 0, 1) * np.sqrt(frequencies)
+        gradients = gradients_of(machine, step % batches)
+        for optimizer, gradient, penalty in zip(optimizers, gradients, (0, fitting.weight_penalty, on_factors)):
+            optimizer.step(gradient * batches, rate, penalty)
     return machine
 
 
+class _ProximalAdam:
+    """Moves parameters in place. Those of one column share a step size, and shrink to zero together."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._values, self._steps = np.atleast_2d(values), 0
+        self._mean, self._square = np.zeros_like(self._values), np.zeros(self._values.shape[1])
+
+    def step(self, gradient: np.ndarray, rate: float, penalty: np.ndarray | float) -> None:
+        self._steps += 1
+        self._mean += 0.2 * (gradient - self._mean)
+        self._square += 0.1 * ((np.atleast_2d(gradient) ** 2).sum(axis=0) - self._square)
+        reach = rate / (np.sqrt(self._square / (1 - 0.9**self._steps)) + 1)
+        self._values -= reach / (1 - 0.8**self._steps) * self._mean
+        lengths = np.linalg.norm(self._values, axis=0)
+        self._values *= np.maximum(lengths - reach * penalty, 0) / np.where(lengths, lengths, 1)
+
+
+def _pair_scale(rows: Ragged) -> np.ndarray:
+    return np.maximum(rows.sizes, 1) ** -0.5
+
+
 def _small_parts(rows: Ragged, labels: np.ndarray) -> Iterator[tuple[Ragged, np.ndarray]]:
     """All rows with their labels, so few at a time that the work arrays stay in the processor's cache."""
     starts = np.flatnonzero(np.diff(rows.offsets[:-1] // _FEATURES_AT_ONCE, prepend=-1))

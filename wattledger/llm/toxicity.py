@@ -3,11 +3,11 @@
 Terms are a text's distinct words and word stems, so an insult counts however long the text is and
 however it is inflected. One that recurs in the text is a second term, which tells abuse from a chance
 likeness. The machine's factors let two terms weigh more together than apart, as an insult does next
-to the name of a group.
+to the name of a group, even if neither says anything by itself.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import ColumnOrName, or_default
+from wattledger.functions.columns import ColumnOrName
 from wattledger.llm.arrays import Ragged, small_slices
 from wattledger.llm.factorization import FactorizationMachine, Fitting, Gradients, fit_machine
 from wattledger.llm.frames import in_small_batches
@@ -26,8 +26,6 @@ TOXIC_FROM = 0.3
 # With fewer bits, some word of a long text would often share its hash with an insult.
 _HASH_BITS = 30
 _STEM_BYTES = (4, 6)
-# The chi-squared that one in 10,000 terms reaches by chance.
-_BEYOND_CHANCE = 15.14
 _TERMS_IN_A_TASK = 1 << 22
 # Tasks hand on gradients as whole multiples of this, whose sum is the same in any order.
 _GRADIENT_UNIT = 2.0**-32
@@ -54,11 +52,13 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, text: ColumnOrName) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts score as one of unknown words."""
+        """The probability that a whole text is toxic. Null and empty texts score as one of unknown words.
+
+        A very long text is read to its end, in time and memory that are about proportional to its length.
+        """
 
         def scores(texts: pa.Array) -> pa.Array:
-            parts = (_features(hashed_terms(texts[part]), self.terms) for part in small_slices(texts))
-            return pa.array(np.concatenate([self.machine.chances(rows) for rows in parts]))
+            return pa.array(self.machine.chances(_features(Ragged.from_arrow(_term_lists(texts)), self.terms)))
 
         return F.arrow_udf(scores, "double")(text)
 
@@ -103,42 +103,23 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([hashed_terms(texts[part]).to_arrow(np.int32) for part in small_slices(texts)])
 
 
-def _shared_terms(sample: DataFrame, rows: int, toxic_share: float) -> pa.Table:
-    """Every ``term`` of at least two examples, in how many it is ``seen``, and its ``chi_squared``, highest first."""
-    seen, held = F.col("seen"), sample.select("toxic", F.explode("terms").alias("term"))
-    counts = held.groupBy("term").agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic")).where(seen > 1)
-    variance = seen * (1 - seen / (rows + 1)) * toxic_share * (1 - toxic_share)
-    chi_squared = or_default(F.try_divide((F.col("toxic") - seen * toxic_share) ** 2, variance))
-    terms = counts.select("term", "seen", chi_squared.alias("chi_squared")).toArrow()
-    return terms.sort_by([("chi_squared", "descending"), ("term", "ascending")])
-
-
 def _fit(sample: DataFrame, bounds: SampleBounds, fitting: Fitting) -> ToxicityModel:
-    """A sparse linear fit chooses among all shared terms, and of the chosen the significant ones get factors.
-
-    Pairs grow with the square of a text's terms, so small factors of harmless ones would make long texts toxic.
-    """
+    """Every term of at least two examples is a feature, with a weight and factors."""
     rows, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    shared = sample.select(F.explode("terms").alias("term")).groupBy("term").count().where("count > 1")
+    terms, seen = (column.to_numpy() for column in shared.toArrow().sort_by("term").columns)
 
-    def fitted(vocabulary: pa.Table, rank: int) -> ToxicityModel:
-        terms, seen, chi_squared = (column.to_numpy() for column in vocabulary.columns)
-        numbered, occurrences = _numbered(sample, terms), int(seen.sum())
-        if occurrences <= bounds.collected_terms:
-            gradients = _summed_in_memory(numbered)
-        else:
-            gradients = _summed_on_executors(numbered, tasks=occurrences // _TERMS_IN_A_TASK + 1)
-        machine = fit_machine(gradients, rows, toxic, chi_squared >= _BEYOND_CHANCE, replace(fitting, rank=rank))
-        return ToxicityModel(terms, machine)
-
-    shared = _shared_terms(sample, rows, toxic / max(rows, 1))
-    return fitted(shared.take(np.flatnonzero(fitted(shared, rank=0).machine.weights)), fitting.rank)
-
-
-def _numbered(sample: DataFrame, terms: np.ndarray) -> DataFrame:
     def feature_lists(lists: pa.Array) -> pa.Array:
         return _features(Ragged.from_arrow(lists), terms).to_arrow(np.int32)
 
-    return sample.select("toxic", "lot", F.arrow_udf(feature_lists, "array<int>")("terms").alias("features"))
+    batches, occurrences = fitting.batches(rows), int(seen.sum())
+    batch = F.pmod(F.xxhash64("lot"), F.lit(batches)).alias("batch")
+    numbered = sample.select("toxic", "lot", batch, F.arrow_udf(feature_lists, "array<int>")("terms").alias("features"))
+    if occurrences <= bounds.collected_terms:
+        gradients = _summed_in_memory(numbered, batches)
+    else:
+        gradients = _summed_on_executors(numbered, tasks=occurrences // _TERMS_IN_A_TASK + 1)
+    return ToxicityModel(terms, fit_machine(gradients, rows, toxic, seen, fitting))
 
 
 def _labelled_rows(numbered: pa.Table) -> tuple[Ragged, np.ndarray]:
@@ -146,22 +127,22 @@ def _labelled_rows(numbered: pa.Table) -> tuple[Ragged, np.ndarray]:
     return Ragged.from_arrow(ordered["features"]), ordered["toxic"].to_numpy()
 
 
-def _summed_in_memory(numbered: DataFrame) -> Gradients:
-    rows, toxic = _labelled_rows(numbered.toArrow())
-    return lambda machine: machine.gradients(rows, toxic)
+def _summed_in_memory(numbered: DataFrame, batches: int) -> Gradients:
+    held = [_labelled_rows(numbered.where(F.col("batch") == batch).toArrow()) for batch in range(batches)]
+    return lambda machine, batch: machine.gradients(*held[batch])
 
 
 def _summed_on_executors(numbered: DataFrame, tasks: int) -> Gradients:
     shards = materialize(numbered.repartition(tasks, "lot"))
 
-    def gradients_of(machine: FactorizationMachine) -> list[np.ndarray]:
+    def gradients_of(machine: FactorizationMachine, batch: int) -> list[np.ndarray]:
         def of_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if shard := list(batches):
                 flat = np.concatenate(machine.gradients(*_labelled_rows(pa.Table.from_batches(shard))), axis=None)
                 cells = np.flatnonzero(flat)
                 yield pa.record_batch({"cell": cells, "units": np.rint(flat[cells] / _GRADIENT_UNIT).astype(np.int64)})
 
-        parts = shards.mapInArrow(of_shard, "cell long, units long")
+        parts = shards.where(F.col("batch") == batch).mapInArrow(of_shard, "cell long, units long")
         summed = parts.groupBy("cell").agg(F.sum("units").alias("units")).toArrow()
         flat = np.zeros(1 + machine.weights.size + machine.factors.size)
         flat[summed["cell"].to_numpy()] = summed["units"].to_numpy() * _GRADIENT_UNIT
