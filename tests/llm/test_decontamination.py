@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import product, takewhile
+from random import Random
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, in_order, prose, words
 from wattledger.llm.arrays import mix
 from wattledger.llm.decontamination import Tiling, drop_contaminated, find_leaks, flag_contaminated
+from wattledger.llm.queries import benchmark_contamination
 from wattledger.llm.tiling import greedy_tiles
 
 ITEM = words(40, 0)
@@ -20,14 +22,14 @@ def part(start, end):
     return " ".join(ITEM[start:end])
 
 
-ITEMS = [(7, part(0, 40)), (7, part(0, 40)), (8, part(0, 40)), (None, prose(10, 1)), (9, None), (10, "too short")]
+ITEMS = [(7, part(0, 40)), (7, part(0, 40)), (8, part(0, 40)), (None, prose(10, 1)), (9, None), (10, "?!")]
 ROWS = [
     (1, f"{prose(100_000, 2)} {part(0, 40).upper().replace(' ', ', ')}"),
     (2, f"{part(30, 40)} and {part(5, 30)} {part(0, 5)}"),
     (3, f"{part(0, 12)} {prose(5, 3)} {part(20, 28)}"),
     (4, " ".join([part(0, 19)] * 3)),
     (5, " ".join(part(start, start + 3) for start in range(36, -1, -3))),
-    *[(6, None), (6, ""), (6, "too short"), (None, prose(10, 1)), (None, "clean"), (3, "clean")],
+    *[(6, None), (6, ""), (6, "?!"), (None, prose(10, 1)), (None, "clean"), (3, "clean")],
     *2 * [(11, part(0, 30))],
 ]
 
@@ -69,6 +71,30 @@ def test_reordered_and_partial_copies_are_flagged_but_scraps_are_not(spark, benc
     assert in_order(flag_contaminated(documents(spark, ROWS), benchmark, tiling).collect()) == in_order(expected)
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    items = spark.createDataFrame(enumerate(["Who wrote Hamlet?", "晨星在哪一年升起，又在何时落下？"]), "item_id long, text string")
+    texts = ["So who wrote HAMLET, then", "who wrote this Hamlet", "请问又在何时落下,晨星在哪一年升起呢", "晨星今年不会落下"]
+    flagged = flag_contaminated(documents(spark, enumerate(texts)), items)
+    assert [row[2:] for row in sorted(flagged.collect())] == [(0, 1), (None, 0), (1, 1), (None, 0)]
+
+
+def test_the_seeds_dismiss_no_pair_that_tiling_every_pair_would_flag(spark, tmp_path):
+    random = Random(1)
+    items = [random.choices("abc", k=length) for length in (3, 4, 7, 8, 12, 15)]
+    texts = [random.choices("abcc", k=n % 16) for n in range(300)]
+    documents(spark, enumerate(map(" ".join, texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    table = spark.createDataFrame(enumerate(map(" ".join, items)), "item_id long, text string")
+    table.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def verdict(text):
+        tilings = [(tiles_by_brute_force(text, item, min(4, len(item))), len(item)) for item in items]
+        coverages = [sum(tile[2] for tile in tiles) / length for tiles, length in tilings]
+        return (True, coverages.index(max(coverages)), max(coverages)) if max(coverages) >= 0.5 else (False, None, 0)
+
+    flagged = sorted(benchmark_contamination(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in flagged] == list(map(verdict, texts))
+
+
 def test_a_leak_tells_where_its_tiles_lie(spark, benchmark):
     leaks = find_leaks(documents(spark, ROWS[1:2]), benchmark).collect()
     assert {leak.item_id: leak.tiles for leak in leaks} == dict.fromkeys((7, 8), [(11, 5, 25), (0, 30, 10), (36, 0, 5)])

@@ -20,7 +20,7 @@ from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import Ragged, find, small_batches
 from wattledger.llm.frames import document_keys, in_small_batches, without_documents
 from wattledger.llm.tiling import Tile, greedy_tiles
-from wattledger.llm.words import alphanumeric, word_runs
+from wattledger.llm.words import alphanumeric_or_characters, word_runs
 from wattledger.session import materialize
 
 _LEAKS = pa.schema(
@@ -38,6 +38,9 @@ _LEAKS = pa.schema(
 class Tiling:
     """An item has leaked if tiles of at least ``min_words`` words cover ``min_coverage`` of its words.
 
+    An item with fewer words is one tile, and must stand whole. In scripts without spaces, such as
+    Chinese, every character is a word.
+
     A benchmark of more than ``block_bytes`` is indexed in blocks of about that size, with one pass
     over the documents for each. That bounds what executors hold, and does not change the result.
     """
@@ -56,8 +59,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
 
     It has ``doc_id``, ``text_hash``, ``item_id``, ``coverage`` and the ``tiles``, longest first, whose
     places count words from 0. Case and punctuation do not matter. Texts and items that are null or
-    shorter than a tile match nothing. Repeated rows each have their own leaks, null ids are carried
-    along, further columns are ignored, and with either table empty there are no leaks.
+    have no words match nothing. A very long text is searched whole, by a task that holds all its words.
+    Repeated rows each have their own leaks, null ids are carried along, further columns are ignored,
+    and with either table empty there are no leaks.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
@@ -97,8 +101,10 @@ class _SeedIndex:
 
     def __init__(self, items: pa.Table, tiling: Tiling) -> None:
         self.tiling, self.item_ids = tiling, items["item_id"].to_pylist()
-        self.words = alphanumeric(items["text"].combine_chunks()).hashes()
-        seeds = word_runs(self.words, tiling.min_words)
+        self.words = alphanumeric_or_characters(items["text"].combine_chunks()).hashes()
+        self.tile_words = np.minimum(self.words.sizes, tiling.min_words)
+        self.seed_lengths = sorted(set(self.tile_words.tolist()) - {0})
+        seeds = word_runs(self.words, tiling.min_words, whole_if_short=True)
         order = np.argsort(seeds.values)
         self._seeds = seeds.values[order]
         self._places = Ragged.of_ranges(self.words.offsets[:-1], seeds.sizes).values[order].astype(np.int32)
@@ -114,20 +120,20 @@ class _SeedIndex:
         covered = np.bincount(item, np.minimum(np.diff(places, append=np.inf), self.tiling.min_words))
         return items[covered / (self.words.offsets[items + 1] - self.words.offsets[items]) >= self.tiling.min_coverage]
 
-    def shared_seeds(self, words: Ragged) -> Ragged:
-        """The seeds of each text that an item has too. Their leading bits dismiss most of the others."""
-        seeds = word_runs(words, self.tiling.min_words)
+    def shared_seeds(self, words: Ragged, length: int) -> Ragged:
+        """Each text's runs of a length that are seeds of an item. Their leading bits dismiss most of the others."""
+        seeds = word_runs(words, length)
         likely = seeds.where(self._taken[(seeds.values >> self._shift).view(np.int64)])
         return likely.where(find(self._seeds, likely.values) >= 0)
 
 
 def _search(index: _SeedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        words = alphanumeric(batch["text"]).hashes()
-        seeds, leaks = index.shared_seeds(words), []
-        for row in np.flatnonzero(seeds.sizes):
-            for item in index.candidates(np.unique(seeds[row])):
-                tiles = greedy_tiles(words[row], index.words[item], index.tiling.min_words)
+        words = alphanumeric_or_characters(batch["text"]).hashes()
+        by_length, leaks = [index.shared_seeds(words, length) for length in index.seed_lengths], []
+        for row in np.flatnonzero(sum(seeds.sizes for seeds in by_length)):
+            for item in index.candidates(np.unique(np.concatenate([seeds[row] for seeds in by_length]))):
+                tiles = greedy_tiles(words[row], index.words[item], index.tile_words[item])
                 coverage = sum(tile.length for tile in tiles) / len(index.words[item])
                 if coverage >= index.tiling.min_coverage:
                     keys = {name: batch[name][row].as_py() for name in ("doc_id", "text_hash")}

@@ -11,6 +11,9 @@ _NOT_BLANK = bytes(not bytes([byte]).isspace() for byte in range(256))
 _ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 # The punctuation and spaces of the Latin-1, General Punctuation and CJK blocks.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Scripts that put no spaces between words, and the full-width punctuation that is written with them.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_FULL_WIDTH_PUNCTUATION = r"[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
 # By the number of bytes to keep of eight, a mask that sets the others to 0xFF, which is not UTF-8.
 _FILLERS = np.array([(1 << 64) - (1 << 8 * kept) for kept in range(9)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -58,6 +61,11 @@ def alphanumeric(texts: pa.Array) -> Words:
     return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), _ALPHANUMERIC)
 
 
+def alphanumeric_or_characters(texts: pa.Array) -> Words:
+    """Like ``alphanumeric``, but in a script without spaces every character is a word."""
+    return alphanumeric(pc.replace_substring_regex(texts, f"({_UNSPACED})|{_FULL_WIDTH_PUNCTUATION}", r" \1 "))
+
+
 class RunningHash:
     """Karp-Rabin hashes of runs of words, each in constant time whatever its length."""
 
