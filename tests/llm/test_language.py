@@ -1,5 +1,6 @@
 """Language identification, on languages that are made up for the test."""
 
+import zlib
 from collections import Counter
 from random import Random
 from string import ascii_lowercase
@@ -9,8 +10,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents
+from tests.support import final_plan, spark_conf
 from wattledger.llm.kneser_ney import KneserNey, character_grams, symbol_table
 from wattledger.llm.language import drop_unidentified, train_language_identifier
+from wattledger.llm.queries import language_predictions
 
 SYLLABLES = {"aa": "ka lo mi nu pe sto".split(), "bb": "ak ol im un ep ots".split(), "cc": "жа ло ми 𐐨у".split()}
 
@@ -50,12 +53,13 @@ def chance_by_the_book(counts, gram):
     return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
-def test_the_hash_arrays_hold_an_interpolated_kneser_ney_model():
-    def spelled(text):
-        return [f"   {text} "[start : start + 4] for start in range(len(text) + 1)]
+def spelled(text):
+    return [f"   {text} "[start : start + 4] for start in range(len(text) + 1)]
+
 
+def test_the_hash_arrays_hold_an_interpolated_kneser_ney_model():
     training, probe = spoken("aa", 0), "kalo xmi nupeo"
-    model = KneserNey(*np.unique(grams_of(training).values, return_counts=True))
+    model = KneserNey.of_counts(*np.unique(grams_of(training).values, return_counts=True))
     expected = [chance_by_the_book(Counter(spelled(training)), gram) for gram in spelled(probe)]
     assert 2 ** -model.bits(grams_of("earlier", "1. KALO, xmi -- nupeo!")[1]) == pytest.approx(expected, rel=1e-5)
     every_ending = grams_of("kalo")[0][3] >> 16 << 16 | np.arange(2**16, dtype=np.uint64)
@@ -91,14 +95,31 @@ def test_models_beyond_the_memory_bound_still_tell_languages_apart(spark):
 
 
 def test_models_beyond_the_memory_bound_lose_no_gram(spark, identifier):
-    joining = train_language_identifier(documents(spark, TRAINING), max_grams=450)
-    assert joining.calibrations == identifier.calibrations
+    in_turns = train_language_identifier(documents(spark, TRAINING), max_grams=450)
+    assert len(in_turns.models.groups) > len(identifier.models.groups) == 1
+    assert in_turns.calibrations == identifier.calibrations
     texts = [*(spoken(lang, -2) for lang in SYLLABLES), "kalo", "kalo", "xyz 晨星 " * 50, "12", "", None]
     docs = documents(spark, enumerate(texts))
-    found = sorted(joining.with_verdicts(docs.select("doc_id", "text")).collect())
+    with spark_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        judged = in_turns.with_verdicts(docs)
+        found = sorted(judged.collect())
+    assert judged.columns == docs.columns and "Join" not in final_plan(judged)
     for row, expected in zip(found, verdicts(spark, identifier, texts), strict=True):
         assert tuple(row.verdict) == pytest.approx(tuple(expected), abs=1e-5)
-    assert Counter(drop_unidentified(docs, joining).collect()) == Counter(drop_unidentified(docs, identifier).collect())
+    kept, expected = (Counter(drop_unidentified(docs, either).collect()) for either in (in_turns, identifier))
+    assert kept == expected
+    assert [row.doc_id for row in drop_unidentified(docs, in_turns, ["cc", "und"]).collect()] == [2]
+
+
+def test_the_report_picks_the_language_that_the_books_formula_picks(spark, tmp_path):
+    rows = [(n, spoken(lang, n, 3), lang) for n, lang in enumerate(8 * ["aa", "bb"])] + [(99, "ak lo", None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    learned = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 3 != 1]
+    counts = {lang: Counter(sum((spelled(row[1]) for row in learned if row[2] == lang), [])) for lang in ("aa", "bb")}
+    for (_, text, _), row in zip(rows, sorted(language_predictions(spark, str(tmp_path)).collect()), strict=True):
+        bits = {lang: -np.log2([chance_by_the_book(counts[lang], gram) for gram in spelled(text)]) for lang in counts}
+        entropy, lang = min((own.mean(), lang) for lang, own in bits.items())
+        assert (row.lang_pred, row.cross_entropy) == (lang, pytest.approx(entropy, rel=1e-5))
 
 
 def test_a_tie_goes_to_the_first_name_and_an_empty_table_teaches_nothing(spark):

@@ -1,21 +1,21 @@
-"""Character 4-grams, and an interpolated Kneser-Ney model of them in sorted hash arrays or in tables.
+"""Character 4-grams, and an interpolated Kneser-Ney model of them in sorted hash arrays.
 
 A gram is one integer: four symbols of 16 bits, the latest in the lowest bits. Masking it gives the
 gram of a lower order, and shifting it gives its context.
 """
 
 import sys
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import batched
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from numpy.lib.format import read_array, write_array
 
-from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import Ragged, find, mix
-from wattledger.session import materialize
 
 ORDER = 4
 SYMBOL_BITS = 16
@@ -64,60 +64,46 @@ class _Table(NamedTuple):
         return self.values[find(self.hashes, mix(keys))]
 
 
+@dataclass(frozen=True)
 class KneserNey:
-    """The model of distinct grams with their counts.
+    """The model of distinct grams with their counts: from order 1 on, the discounted chances and the backoffs.
 
     Each order discounts its counts and gives the freed mass to the next lower one. Lower orders count
     after how many different symbols a gram was seen, and the lowest backs off to all symbols alike.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        self._orders: dict[int, tuple[_Table, _Table]] = {}
+    orders: Sequence[tuple[_Table, _Table]]
+
+    @classmethod
+    def of_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "KneserNey":
+        orders = []
         for order in range(ORDER, 0, -1):
             once, twice = np.count_nonzero(counts == 1) + 1, np.count_nonzero(counts == 2) + 1
             discount = once / (once + 2 * twice)
             contexts, context, followers = np.unique(grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
             totals = np.bincount(context, counts)
-            self._orders[order] = (
-                _Table.of(grams, (counts - discount) / totals[context], unknown=0),
-                _Table.of(contexts, discount * followers / totals, unknown=1),
-            )
+            discounted = _Table.of(grams, (counts - discount) / totals[context], unknown=0)
+            orders.insert(0, (discounted, _Table.of(contexts, discount * followers / totals, unknown=1)))
             grams, counts = np.unique(grams & _mask(order - 1), return_counts=True)
+        return cls(orders)
+
+    @classmethod
+    def read(cls, file: BinaryIO) -> "KneserNey":
+        tables = (_Table(read_array(file), read_array(file)) for _ in range(2 * ORDER))
+        return cls(list(batched(tables, 2)))
+
+    def write(self, file: BinaryIO) -> None:
+        for array in (array for tables in self.orders for table in tables for array in table):
+            write_array(file, array)
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The information in the last symbol of each gram, given the ones before."""
         chance = np.full(len(grams), 0.5**SYMBOL_BITS)
-        for order in range(1, ORDER + 1):
-            (discounted, backoff), ends = self._orders[order], grams & _mask(order)
+        for order, (discounted, backoff) in enumerate(self.orders, start=1):
+            ends = grams & _mask(order)
             chance = discounted.get(ends) + backoff.get(ends >> SYMBOL_BITS) * chance
         return -np.log2(chance)
 
 
-def joined_bits(counts: DataFrame, grams: DataFrame) -> DataFrame:
-    """``KneserNey.bits`` for models of any size: the ``bits`` of each distinct ``gram`` in each ``lang``.
-
-    ``counts`` has the positive count ``n`` of every ``lang`` and ``gram``.
-    """
-    n, context = F.col("n"), F.shiftrightunsigned("end", SYMBOL_BITS).alias("context")
-    once, twice = F.count_if(n == 1) + 1, F.count_if(n == 2) + 1
-    chances = grams.crossJoin(F.broadcast(counts.select("lang").distinct()))
-    chances = chances.withColumn("chance", F.lit(0.5**SYMBOL_BITS))
-    orders = {ORDER: counts.withColumnRenamed("gram", "end")}
-    for order in range(ORDER - 1, 0, -1):
-        orders[order] = materialize(orders[order + 1].groupBy("lang", _end("end", order)).agg(F.count("*").alias("n")))
-    for order, seen in sorted(orders.items()):
-        discounts = seen.groupBy("lang").agg((once / (once + 2 * twice)).alias("discount"))
-        contexts = seen.groupBy("lang", context).agg(F.sum(n).alias("total"), F.count("*").alias("followers"))
-        wanted = chances.select("*", _end("gram", order)).select("*", context).join(F.broadcast(discounts), "lang")
-        found = wanted.join(seen, ["lang", "end"], "left").join(contexts, ["lang", "context"], "left")
-        mass = or_default(n - F.col("discount")) + F.col("discount") * F.col("followers") * F.col("chance")
-        chances = found.select("lang", "gram", F.coalesce(mass / F.col("total"), "chance").alias("chance"))
-    return chances.select("lang", "gram", (-F.log2("chance")).alias("bits"))
-
-
-def _end(gram: str, symbols: int) -> Column:
-    return (F.col(gram) if symbols == ORDER else F.col(gram).bitwiseAND(_mask(symbols))).alias("end")
-
-
 def _mask(symbols: int) -> int:
     return (1 << SYMBOL_BITS * symbols) - 1

@@ -6,9 +6,11 @@ costs, and read backwards what the same letters cost when they are no language.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,17 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName
 from wattledger.llm.arrays import Ragged, logistic, small_batches, small_slices
-from wattledger.llm.frames import broadcast_if_small, in_small_batches
-from wattledger.llm.kneser_ney import KneserNey, character_grams, joined_bits, symbol_table
-from wattledger.session import materialize
+from wattledger.llm.byte_ranges import open_folder
+from wattledger.llm.frames import in_small_batches
+from wattledger.llm.kneser_ney import KneserNey, character_grams, symbol_table
+from wattledger.session import scratch_dir
 
 UNDETERMINED = "und"
 _VERDICT = "lang string, cross_entropy double, score double, rejected boolean"
 _CALIBRATION_FOLDS = 10
 _GRAMS_IN_A_TASK = 1 << 20
+# Where the models take turns, each turn serves this much text, so that loading them costs little beside it.
+_TEXT_BYTES_PER_TURN = 64 << 20
 
 
 class Calibration(NamedTuple):
@@ -35,11 +40,36 @@ class Calibration(NamedTuple):
     reversed: float
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """The languages' hash arrays as files in a shared folder, in ``groups`` of which a task holds one at a time."""
+
+    path: str
+    groups: Sequence[Mapping[str, str]]
+
+    @classmethod
+    def grouped(cls, path: str, models: Iterable[tuple[str, str, int]], max_grams: int) -> "StoredModels":
+        """Fill groups in the order of the names from triples of a language, its file and its number of grams."""
+        groups, room = [], 0
+        for lang, file, grams in sorted(models):
+            if grams > room:
+                groups, room = [*groups, {}], max_grams
+            groups[-1][lang], room = file, room - grams
+        return cls(path, groups)
+
+    def load(self, group: int) -> dict[str, KneserNey]:
+        (files, folder), models = open_folder(self.path), {}
+        for lang, name in self.groups[group].items():
+            with files.open_input_stream(f"{folder}/{name}") as file:
+                models[lang] = KneserNey.read(file)
+        return models
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """The models of the languages. A language without calibration rejects no text."""
 
-    models: Mapping[str, KneserNey]
+    models: StoredModels
     calibrations: Mapping[str, Calibration] = field(default_factory=dict)
 
     def identify(self, text: ColumnOrName) -> Column:
@@ -48,103 +78,93 @@ class LanguageIdentifier:
         The score falls from 1 to 0 as the text costs more. It is below 0.5, and the text rejected,
         beyond halfway from typical to reversed text; short texts get a wider berth. Ties go to
         the first language by name. A text that is null or has no letter is ``und`` with score 0 and
-        rejected. If no language was learned, other texts are ``und`` too, but not rejected.
+        rejected. If no language was learned, other texts are ``und`` too, but not rejected. A very
+        long text is judged whole, which takes some 40 bytes of memory per character.
         """
 
         def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            symbol_of = symbol_table()
-            for texts in batches:
-                yield pa.concat_arrays([self._judge(texts[part], symbol_of) for part in small_slices(texts)])
+            symbol_of, groups = symbol_table(), range(len(self.models.groups))
+            models_of = lru_cache(maxsize=1)(self.models.load)
+            for turn in _gathered(batches, _TEXT_BYTES_PER_TURN if len(groups) > 1 else 0):
+                contests = [[_Contest(texts[part]) for part in small_slices(texts)] for texts in turn]
+                for group in groups:
+                    for contest in (contest for of_batch in contests for contest in of_batch):
+                        contest.enter(models_of(group), self.calibrations, symbol_of)
+                for of_batch in contests:
+                    yield pa.concat_arrays([contest.verdicts(symbol_of, bool(groups)) for contest in of_batch])
 
         return F.arrow_udf(verdicts, _VERDICT)(text)
 
     def with_verdicts(self, docs: DataFrame, name: str = "verdict") -> DataFrame:
-        """The rows with one more column, which holds what ``identify`` says of their ``text``."""
+        """The rows with what ``identify`` says of their ``text`` in a column, which replaces one of its name."""
         return docs.withColumn(name, self.identify("text"))
 
-    def _judge(self, texts: pa.Array, symbol_of: np.ndarray) -> pa.StructArray:
-        grams, names = character_grams(texts, symbol_of), sorted(self.models)
-        return _verdicts(names, _cross_entropies(grams, map(self.models.get, names)), grams.sizes, self.calibrations)
-
-
-@dataclass(frozen=True)
-class JoiningIdentifier:
-    """The same models as a table of ``lang``, ``gram`` and count ``n``, for when they outgrow the memory."""
-
-    counts: DataFrame
-    calibrations: Mapping[str, Calibration]
 
-    def identify(self, text: ColumnOrName) -> Column:
-        """As ``LanguageIdentifier.identify``. A column cannot join, so unlike ``with_verdicts`` it loads all grams."""
-        return LanguageIdentifier(_models(self.counts.toArrow(), "n"), self.calibrations).identify(text)
-
-    def with_verdicts(self, docs: DataFrame, name: str = "verdict") -> DataFrame:
-        """As ``LanguageIdentifier.with_verdicts``, by joining the texts' grams to the table."""
-        names = sorted(row.lang for row in self.counts.select("lang").distinct().collect())
-        calibrations = self.calibrations
-
-        def verdicts(entropies: pa.Array, lengths: pa.Array) -> pa.Array:
-            sizes, by_text = lengths.fill_null(0).to_numpy(), np.full((len(lengths), len(names)), np.nan)
-            by_text[sizes > 0] = Ragged.from_arrow(entropies).values.reshape(-1, len(names))
-            return _verdicts(names, by_text.T, sizes, calibrations)
-
-        by_name = F.sort_array(F.collect_list(F.struct("lang", "entropy")))["entropy"].alias("entropies")
-        costs = _joined_entropies(self.counts, docs).groupBy("digest", "length").agg(by_name)
-        costs = broadcast_if_small(materialize(costs), 48 + 8 * len(names))
-        verdict = F.arrow_udf(verdicts, _VERDICT)(costs["entropies"], costs["length"])
-        return docs.join(costs, _digest(docs["text"]) == costs["digest"], "left").select(docs["*"], verdict.alias(name))
-
-
-Identifier = LanguageIdentifier | JoiningIdentifier
-
-
-def train_language_identifier(docs: DataFrame, max_grams: int = 2_000_000) -> Identifier:
+def train_language_identifier(docs: DataFrame, max_grams: int = 8_000_000) -> LanguageIdentifier:
     """Learn the languages of all documents that have a ``text`` with letters and a ``lang``.
 
-    All their characters are counted, and all grams kept. Models of up to ``max_grams`` distinct grams
-    in all go to every executor; larger ones stay in a table and give the same verdicts by joins. A
-    tenth of the texts, chosen by hash so that copies stay together, calibrates the rejection against
-    models made without them.
+    All their characters are counted, and all grams kept. One task per language turns its distinct
+    grams into hash arrays in the shared folder, and only their names are collected. Languages with more
+    than ``max_grams`` together take turns in a scoring task, which changes no verdict and shuffles
+    nothing. A tenth of the texts, chosen by hash so that copies stay together, calibrates the rejection
+    against models made without them.
 
     Repeated rows count as often as they occur, and further columns are ignored. From an empty table
     no language is learned.
     """
-    held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
+    held_out, path = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0, scratch_dir(docs.sparkSession, "grams")
     texts = in_small_batches(docs).select("lang", "text").dropna().withColumn("held_out", held_out)
     partial_counts = texts.mapInArrow(_count_grams, "lang string, held_out boolean, gram long, n long")
     counts = partial_counts.groupBy("lang", "gram").agg(
         F.sum("n").alias("all"), F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("n"))).alias("held_in")
     )
-    counts = materialize(counts)
-    if counts.count() > max_grams:
-        held_in = counts.select("lang", "gram", F.col("held_in").alias("n")).where("n > 0")
-        calibrations = _calibrate_by_joins(held_in, texts.where("held_out"))
-        return JoiningIdentifier(counts.select("lang", "gram", F.col("all").alias("n")), calibrations)
-    collected = counts.toArrow()
-    calibrations = _calibrate(_models(collected, "held_in"), texts.where("held_out"))
-    return LanguageIdentifier(_models(collected, "all"), calibrations)
-
-
-def drop_unidentified(docs: DataFrame, identifier: Identifier) -> DataFrame:
-    """The rows, with all their columns, whose text the identifier does not reject."""
-    if isinstance(identifier, LanguageIdentifier):
-        return docs.where(~identifier.identify("text")["rejected"])
-    judged = identifier.with_verdicts(docs.select(F.struct("*").alias("row"), "text"))
-    return judged.where(~F.col("verdict.rejected")).select("row.*")
-
-
-def _verdicts(
-    names: Sequence[str], entropies: Iterable[np.ndarray], lengths: np.ndarray, calibrations: Mapping[str, Calibration]
-) -> pa.StructArray:
-    langs = np.full(len(lengths), UNDETERMINED, object)
-    lowest, scores = np.full(len(lengths), np.inf), np.zeros(len(lengths))
-    for lang, entropy in zip(names, entropies):
-        best = entropy < lowest
-        langs[best], lowest[best] = lang, entropy[best]
-        scores[best] = _score(calibrations[lang], entropy[best], lengths[best]) if lang in calibrations else 1.0
-    rejected = scores < 0.5 if names else lengths == 0
-    columns = pa.array(langs, pa.string()), pa.array(lowest, mask=np.isinf(lowest)), scores, rejected
-    return pa.StructArray.from_arrays(columns, ["lang", "cross_entropy", "score", "rejected"])
+    written = counts.groupBy("lang").applyInArrow(
+        lambda own: _write_models(own, path), "counted string, lang string, file string, grams long"
+    )
+    files = defaultdict(list)
+    for counted, *model in written.collect():
+        files[counted].append(tuple(model))
+    whole, held_in = (StoredModels.grouped(path, files[counted], max_grams) for counted in ("all", "held_in"))
+    return LanguageIdentifier(whole, _calibrate(held_in, texts.where("held_out")))
+
+
+def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, languages: Collection[str] = ()) -> DataFrame:
+    """The rows, with all their columns, whose text is not rejected and, if any are named, in one of some languages."""
+    verdict = identifier.identify("text")
+    return docs.where(~verdict["rejected"] & (verdict["lang"].isin(*languages) if languages else F.lit(True)))
+
+
+class _Contest:
+    """The best language so far for each of a few texts."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self._texts, self._langs = texts, np.full(len(texts), UNDETERMINED, object)
+        self._lowest, self._scores = np.full(len(texts), np.inf), np.zeros(len(texts))
+
+    def enter(
+        self, models: Mapping[str, KneserNey], calibrations: Mapping[str, Calibration], symbol_of: np.ndarray
+    ) -> None:
+        grams = character_grams(self._texts, symbol_of)
+        for lang, entropy in zip(models, _cross_entropies(grams, models.values())):
+            best, calibration = entropy < self._lowest, calibrations.get(lang)
+            self._langs[best], self._lowest[best] = lang, entropy[best]
+            self._scores[best] = _score(calibration, entropy[best], grams.sizes[best]) if calibration else 1.0
+
+    def verdicts(self, symbol_of: np.ndarray, had_entrants: bool) -> pa.StructArray:
+        rejected = self._scores < 0.5 if had_entrants else character_grams(self._texts, symbol_of).sizes == 0
+        langs, lowest = pa.array(self._langs, pa.string()), pa.array(self._lowest, mask=np.isinf(self._lowest))
+        names = ["lang", "cross_entropy", "score", "rejected"]
+        return pa.StructArray.from_arrays([langs, lowest, self._scores, rejected], names)
+
+
+def _gathered(batches: Iterator[pa.Array], least_bytes: int) -> Iterator[list[pa.Array]]:
+    some, size = [], 0
+    for texts in batches:
+        some.append(texts)
+        if (size := size + texts.nbytes) >= least_bytes:
+            yield some
+            some, size = [], 0
+    yield some
 
 
 def _score(calibration: Calibration, entropy: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -182,12 +202,17 @@ def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
 
 
-def _models(counts: pa.Table, column: str) -> dict[str, KneserNey]:
-    seen = counts.filter(pc.greater(counts[column], 0))
-    by_language = ((lang, seen.filter(pc.equal(seen["lang"], lang))) for lang in seen["lang"].unique().to_pylist())
-    return {
-        lang: KneserNey(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy()) for lang, own in by_language
-    }
+def _write_models(counts: pa.Table, path: str) -> pa.Table:
+    """Store a language's model of ``all`` its texts, and that of those ``held_in`` if there are any."""
+    (files, folder), written = open_folder(path), []
+    files.create_dir(folder)
+    for counted in ("all", "held_in"):
+        if seen := counts.filter(pc.greater(counts[counted], 0)):
+            name = f"{uuid4().hex}.arrays"
+            with files.open_output_stream(f"{folder}/{name}") as file:
+                KneserNey.of_counts(seen["gram"].to_numpy().view(np.uint64), seen[counted].to_numpy()).write(file)
+            written.append({"counted": counted, "lang": seen["lang"][0].as_py(), "file": name, "grams": len(seen)})
+    return pa.Table.from_pylist(written)
 
 
 def _cross_entropies(grams: Ragged, models: Iterable[KneserNey]) -> Iterator[np.ndarray]:
@@ -198,55 +223,23 @@ def _cross_entropies(grams: Ragged, models: Iterable[KneserNey]) -> Iterator[np.
     return (grams.holding(model.bits(distinct).take(codes)).sums() / lengths for model in models)
 
 
-def _digest(text: ColumnOrName) -> Column:
-    return F.unhex(F.sha2(text, 256))
-
-
-def _joined_entropies(counts: DataFrame, docs: DataFrame, backwards: bool = False) -> DataFrame:
-    """By the ``digest`` of each text that has letters, its ``length`` in grams and its ``entropy`` in each ``lang``."""
-
-    def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol_of = symbol_table()
-        for batch in small_batches(batches):
-            grams = character_grams(pc.utf8_reverse(batch["text"]) if backwards else batch["text"], symbol_of)
-            each = pa.table({"row": grams.owners, "gram": grams.values.view(np.int64)})
-            counted = each.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
-            row, gram, n = (counted[name].to_numpy() for name in ("row", "gram", "count_all"))
-            text = {"digest": batch["digest"].take(row), "length": grams.sizes[row]}
-            yield pa.record_batch(text | {"gram": gram, "n": n})
-
-    texts = in_small_batches(docs).select(_digest("text").alias("digest"), "text")
-    held = texts.mapInArrow(gram_counts, "digest binary, length long, gram long, n long")
-    bits = materialize(joined_bits(counts, held.select("gram").distinct()))
-    # Bits are summed as decimals, whose sum is the same in any order, so that equal models still tie.
-    cost = F.sum((F.col("n") * F.col("bits")).cast("decimal(28, 12)")).cast("double")
-    found = held.join(broadcast_if_small(bits, 16 + F.octet_length("lang")), "gram")
-    return found.groupBy("digest", "length", "lang").agg((cost / F.sum("n")).alias("entropy"))
-
-
-def _calibrate(models: Mapping[str, KneserNey], held_out: DataFrame) -> dict[str, Calibration]:
+def _calibrate(stored: StoredModels, held_out: DataFrame) -> dict[str, Calibration]:
     """Medians resist junk and wrong labels. Rounding leaves Spark few values to count for them."""
 
-    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbol_of = symbol_table()
-        for (lang,), texts in _texts_by_kind(batches, "lang"):
-            readings = (character_grams(reading, symbol_of) for reading in (texts, pc.utf8_reverse(texts)))
-            forwards, backwards = (next(_cross_entropies(grams, [models[lang]])).round(2) for grams in readings)
-            rows = {"lang": pa.repeat(lang, len(texts)), "forwards": forwards, "backwards": backwards}
-            yield pa.record_batch(rows).filter(np.isfinite(forwards))
-
-    learned = held_out.where(F.col("lang").isin(*models))
-    return _medians(learned.mapInArrow(costs, "lang string, forwards double, backwards double"))
-
-
-def _calibrate_by_joins(counts: DataFrame, held_out: DataFrame) -> dict[str, Calibration]:
-    costs = held_out.select("lang", _digest("text").alias("digest"))
-    for reading in ("forwards", "backwards"):
-        read = _joined_entropies(counts, held_out, backwards=reading == "backwards")
-        costs = costs.join(read.select("lang", "digest", F.bround("entropy", 2).alias(reading)), ["lang", "digest"])
-    return _medians(costs)
-
-
-def _medians(costs: DataFrame) -> dict[str, Calibration]:
-    medians = costs.groupBy("lang").agg(F.median("forwards"), F.median("backwards")).collect()
+    def of_group(group: int) -> DataFrame:
+        def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            symbol_of, models = symbol_table(), stored.load(group)
+            for (lang,), texts in _texts_by_kind(batches, "lang"):
+                readings = (character_grams(reading, symbol_of) for reading in (texts, pc.utf8_reverse(texts)))
+                forwards, backwards = (next(_cross_entropies(grams, [models[lang]])).round(2) for grams in readings)
+                rows = {"lang": pa.repeat(lang, len(texts)), "forwards": forwards, "backwards": backwards}
+                yield pa.record_batch(rows).filter(np.isfinite(forwards))
+
+        learned = held_out.where(F.col("lang").isin(*stored.groups[group]))
+        return learned.mapInArrow(costs, "lang string, forwards double, backwards double")
+
+    if not stored.groups:
+        return {}
+    read = reduce(DataFrame.union, map(of_group, range(len(stored.groups))))
+    medians = read.groupBy("lang").agg(F.median("forwards"), F.median("backwards")).collect()
     return {lang: Calibration(forwards, backwards) for lang, forwards, backwards in medians if backwards > forwards}
