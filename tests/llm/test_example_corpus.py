@@ -8,7 +8,7 @@ from statistics import fmean
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql
 from wattledger.llm import queries, queries_sql
 
@@ -70,6 +70,7 @@ def test_the_pipeline_packs_the_clean_documents_whole(spark, small_dir):
     [
         ([], []),
         ([(-1, None), (-2, ""), (None, "made up, no id"), *2 * [(-3, "made up twice", "en", "web")]], [None, -3]),
+        ([(-5, prose(60_000, 0)), (-4, prose(60_000, 0)), (-7, "made up", "bb"), (-6, "made up", "aa")], [-5, -7]),
     ],
 )
 def test_the_stages_take_odd_rows_and_hand_on_all_columns(spark, small_dir, tmp_path, rows, packed):
@@ -78,4 +79,4 @@ def test_the_stages_take_odd_rows_and_hand_on_all_columns(spark, small_dir, tmp_
         assert docs.dtypes == given.dtypes
         stage(spark, docs, small_dir).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
-    assert Counter(piece.doc_id for piece in docs.collect()) == Counter(packed)
+    assert Counter(piece.doc_id for piece in docs.collect() if piece.start == 0) == Counter(packed)

@@ -1,8 +1,10 @@
 """Packing: an exact round trip of the ids, the mixture of each window, and the schedule step by step."""
 
+import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, in_order, prose
-from tests.support import spark_conf
+from tests.support import read_rows, spark_conf
 from wattledger.llm.packing import SHARE_BITS, DeficitRoundRobin, assemble_sequences, pack_documents
+from wattledger.llm.queries import mixture_packing
 from wattledger.llm.tokenizer import TextEncoder, default_tokenizer_file
+from wattledger.operators.ordered import SLICE_ROWS_CONF
 
 AWKWARD = ["", " a  b \n\n c\t", "it's I'LL 123x", "晨星 🔌 e\u0301\x85\xa0\x1c", "a<|endoftext|> b"]
 AWKWARD += ["x" * 9000, " \n" * 600_000]
@@ -101,17 +105,38 @@ def test_small_sources_keep_their_shares_throughout_the_windows(spark, hot_docum
     small = [None, *(f"site {n}" for n in range(199))]
     rows = [(n, "a a a", None, source) for n, source in enumerate(small * 60 + ["site 150 hot"] * hot_documents)]
     pieces = pack_documents(documents(spark, rows), window=400).collect()
-    windows, first_half = defaultdict(Counter), Counter()
+    windows = defaultdict(Counter)
     for piece in pieces:
         windows[piece.sequence_id][piece.source] += piece.length
-    for number in range(len(windows) // 2):
-        first_half += windows[number]
-    assert all(0.2 < first_half[source] / (4 * 60) < 0.8 for source in small)
+    for number, so_far in enumerate(accumulate(windows[number] for number in range(len(windows))), start=1):
+        assert all(abs(so_far[source] - 4 * 60 * number / len(windows)) <= 4 for source in small)
     for window in windows.values():
         assert len(window) > 50 and window.total() == 400
         assert window["site 150 hot"] == pytest.approx(400 * hot_documents / len(rows), abs=1)
 
 
+def test_each_of_a_thousand_unequal_sources_stays_within_about_a_document_of_its_share(spark):
+    random = Random(0)
+    sources = [f"site {n}" for n in range(1000) for _ in range(random.choice([1, 1, 2, 5, 30]))]
+    rows = [(n, "a" + " a" * random.randrange(19), None, source) for n, source in enumerate(sources)]
+    with spark_conf(spark, {SLICE_ROWS_CONF: 500}):
+        pieces = pack_documents(documents(spark, rows), window=500).collect()
+    sent = np.zeros((max(piece.sequence_id for piece in pieces) + 1, 1000))
+    for piece in pieces:
+        sent[piece.sequence_id :, int(piece.source.split()[1])] += piece.length
+    shares = np.outer(sent.sum(axis=1), sent[-1] / sent[-1].sum())
+    assert abs(sent - shares).max() <= 1.05 * 20
+
+
+def test_the_report_has_the_checksum_of_every_piece(spark, small_dir):
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
+    left = {row["doc_id"]: [*tokenizer.encode(row["text"]).ids, 1] for row in read_rows(small_dir, "documents")}
+    for piece in sorted(mixture_packing(spark, small_dir).collect(), reverse=True):
+        ids, left[piece.doc_id] = left[piece.doc_id][piece.start :], left[piece.doc_id][: piece.start]
+        assert (piece.length, piece.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+    assert not any(left.values())
+
+
 def test_repeated_rows_and_null_ids_are_packed_alike_in_any_order(spark):
     rows = [(None, "no id"), *3 * [(1, "again")], *((n, prose(9, n)) for n in range(2, 30))]
     arrangements = documents(spark, rows, partitions=2), documents(spark, rows[::-1], partitions=5)

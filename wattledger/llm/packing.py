@@ -3,35 +3,37 @@
 Every source is a queue of tokens, and deficit round-robin fills one window after another from the
 queues. Documents may be cut anywhere, so the deficits after any number of windows follow from
 that number alone. Each task therefore takes up the schedule exactly where the windows before its
-own leave it, and cuts its documents where they lie: texts are shuffled once and ids never.
+own leave it. All that is worked out on the documents' lengths; their ids are shuffled once.
+
+A source that would get only crumbs of each window sends whole documents instead. Such sources take
+their turns within one pooled queue, each whenever its own deficit has grown to its next document.
 """
 
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import or_default
-from wattledger.llm.arrays import small_slices
-from wattledger.llm.frames import block_offsets, constant, in_small_batches, sorted_blocks, stored
+from wattledger.llm.arrays import slices_by_size, small_batches
+from wattledger.llm.frames import constant, in_small_batches, sorted_blocks, stored
 from wattledger.llm.tokenizer import TextEncoder, default_tokenizer_file
+from wattledger.operators.ordered import Ordering, RunningSum, Total, hash_fraction
 from wattledger.session import materialize
 
 _ID = np.dtype("<u4")
-_TOKENIZED = "doc_id long, source string, block int, position long, doc_tokens long, ids binary"
-_PIECES = (
-    "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
-)
+_TOKENIZED = "doc_id long, source string, lot long, doc_tokens long, ids binary"
+_CUT = "start: long, length: long, sequence_id: long, offset: long"
+_PIECES = f"doc_id: long, source: string, doc_tokens: long, {_CUT}, ids: binary"
 # Shares are fixed-point numbers, so that all tasks agree on the schedule to the last token.
 SHARE_BITS = 30
 # A source with less of the corpus would get crumbs of each window. This also bounds the queues.
 _OWN_QUEUE_SHARE = 1 / 128
-_ROWS_AT_ONCE = 2048
 
 
 class DeficitRoundRobin:
@@ -90,28 +92,28 @@ def pack_documents(
     exactly one piece. The seed orders each source's documents, whatever the order of the input.
 
     ``targets`` names sources' shares of a window, which hold until a source runs dry. The other
-    sources split the rest in proportion to their tokens. Those with less than 1/128 of the corpus's
-    bytes would get crumbs of each window, so their documents are shuffled into one pooled queue, in
-    which each keeps its share over a run of windows.
+    sources split the rest in proportion to their tokens. Those with less than 1/128 of all tokens
+    send whole documents, and after any number of windows are within about one of their share.
 
-    A null text is empty, and a null source is a source of its own. Repeated rows and null ids are
-    packed like any others, further columns are ignored, and an empty table gives an empty one.
+    A null text is empty, and a null source is a source of its own. A very long text is held whole by
+    one task, and runs through many windows. Repeated rows and null ids are packed like any others,
+    further columns are ignored, and an empty table gives an empty one.
     """
     targets = dict(targets or {})
     if window < 1 or min(targets.values(), default=0) < 0 or sum(targets.values()) > 1 + 1e-9:
         raise ValueError("the window must be positive, and the targets shares that add up to at most 1")
     encoder = TextEncoder(docs.sparkSession, tokenizer_file or default_tokenizer_file())
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    texts = in_small_batches(docs).select("doc_id", F.col("source").cast("string"), "text")
-    queue = _queue_of_source(texts, targets)
-    ordered = sorted_blocks(texts, queue, lot)
-    blocks = ordered.select(F.col("doc_id").cast("long"), "source", F.spark_partition_id().alias("block"), "text")
-    tokenized = stored(blocks.mapInArrow(partial(_tokenize, encoder, end_id), _TOKENIZED), "token-ids")
-    before, total = block_offsets(tokenized, F.col("block"), F.col("doc_tokens"))
-    lined_up = tokenized.withColumn("position", before + F.col("position")).drop("block")
-    starts, weights = _queues(lined_up, queue, total, targets)
-    schedule = DeficitRoundRobin(np.diff([*starts, total]).tolist(), weights, window)
-    return lined_up.mapInArrow(partial(_cut_batches, schedule, starts), _PIECES)
+    keys = F.col("doc_id").cast("long"), F.col("source").cast("string")
+    texts = in_small_batches(docs).select(*keys, F.xxhash64(F.lit(seed), *keys, "text").alias("lot"), "text")
+    encoded = texts.mapInArrow(partial(_tokenize, encoder, end_id), _TOKENIZED)
+    tokenized = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "token-ids")
+
+    lengths = tokenized.select("row", "source", "lot", "doc_tokens")
+    queues = _Queues.of(lengths, targets)
+    plan_cuts = partial(_plan_cuts, DeficitRoundRobin(queues.sizes, queues.weights, window), queues.starts)
+    in_line = sorted_blocks(materialize(_lined_up(lengths, queues, seed)), "position")
+    cuts = in_line.mapInArrow(plan_cuts, f"row long, cuts array<struct<{_CUT}>>")
+    return tokenized.join(cuts.hint("merge"), "row").mapInArrow(_pieces, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -123,74 +125,108 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     return windows.select("sequence_id", "n_tokens", F.col("parts.offset").alias("offsets"), padded.alias("ids"))
 
 
+class _Queues(NamedTuple):
+    """The ``sources`` that have a queue of their own, and the tokens and weight of each queue; the pool's come last."""
+
+    sources: list[str | None]
+    sizes: list[int]
+    weights: list[float]
+
+    @classmethod
+    def of(cls, lengths: DataFrame, targets: Mapping[str, float]) -> "_Queues":
+        by_source = materialize(lengths.groupBy("source").agg(F.sum("doc_tokens").alias("size")))
+        total = by_source.agg(F.sum("size")).first()[0] or 0
+        apart = by_source.where((F.col("size") >= total * _OWN_QUEUE_SHARE) | F.col("source").isin(*targets))
+        own = dict(sorted(apart.collect(), key=lambda row: (row.source is not None, row.source)))
+        queues = [(size, targets.get(source)) for source, size in own.items()]
+        if pooled := total - sum(own.values()):
+            queues.append((pooled, None))
+        rest = 1 - sum(target or 0 for _, target in queues)
+        unnamed = sum(size for size, target in queues if target is None)
+        shares = [(size, rest * size / unnamed if target is None else target) for size, target in queues]
+        # Queues without a share get a trace of one, and so follow when the others have run dry.
+        weights = [max(share, 1e-12 * size / total) for size, share in shares]
+        return cls(list(own), [size for size, _ in queues], weights)
+
+    @property
+    def starts(self) -> list[int]:
+        """Where each queue begins in the line of all tokens, and where the last one ends."""
+        return list(accumulate(self.sizes, initial=0))
+
+
 def _tokenize(encoder: TextEncoder, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace texts by their ids, and note the ``position`` of these among the ids of the block."""
-    ending, position = np.array(end_id, _ID).tobytes(), 0
-    for batch in batches:
-        encoded = encoder.encode(batch["text"])
-        for part in small_slices(batch["text"]):
-            kept = batch[part].drop_columns("text")
-            ids = [next(encoded).astype(_ID, copy=False).tobytes() + ending for _ in range(len(kept))]
-            sizes = np.array([len(one) for one in ids]) // _ID.itemsize
-            added = {"position": position + np.cumsum(sizes) - sizes, "doc_tokens": sizes, "ids": ids}
-            position += sizes.sum()
-            yield pa.record_batch(dict(zip(kept.column_names, kept.columns)) | added)
-
-
-def _queue_of_source(docs: DataFrame, targets: Mapping[str, float]) -> Column:
-    """The number of a row's queue: its source's own if that is large or has a target, or else the pool's."""
-    size = F.sum(F.octet_length(or_default("text", "")).cast("long") + 1).alias("size")
-    sources = materialize(docs.groupBy("source").agg(size))
-    total = sources.agg(F.sum("size")).first()[0] or 0
-    apart = sources.where((F.col("size") >= total * _OWN_QUEUE_SHARE) | F.col("source").isin(*targets)).collect()
-    names = sorted(row.source for row in apart if row.source is not None)
-    own = F.try_element_at(constant({name: n for n, name in enumerate(names)}, "map<string, int>"), F.col("source"))
-    null_apart = F.col("source").isNull() & F.lit(len(names) < len(apart))
-    return F.when(null_apart, -1).otherwise(F.coalesce(own, F.lit(len(names))))
-
-
-def _queues(
-    lined_up: DataFrame, queue: Column, total: int, targets: Mapping[str, float]
-) -> tuple[list[int], list[float]]:
-    """Where each queue starts in the line of all tokens, and its weight."""
-    extent = F.min("position").alias("start"), F.sum("doc_tokens").alias("size"), F.min("source").alias("source")
-    queues = sorted(lined_up.groupBy(queue.alias("queue")).agg(*extent).collect(), key=lambda row: row.start)
-    named = {row.start: targets[row.source] for row in queues if row.source in targets}
-    sizes = {row.start: row.size for row in queues}
-    unnamed = sum(size for start, size in sizes.items() if start not in named)
-    rest = 1 - sum(named.values())
-    shares = {start: named[start] if start in named else rest * size / unnamed for start, size in sizes.items()}
-    # Queues without a share get a trace of one, and so follow when the others have run dry.
-    return list(sizes), [max(shares[start], 1e-12 * size / total) for start, size in sizes.items()]
-
-
-def _cut_batches(
+    ending = np.array(end_id, _ID).tobytes()
+    for batch in small_batches(batches):
+        ids = [encoded.astype(_ID, copy=False).tobytes() + ending for encoded in encoder.encode(batch["text"])]
+        added = {"doc_tokens": [len(one) // _ID.itemsize for one in ids], "ids": ids}
+        yield pa.record_batch({name: batch[name] for name in ("doc_id", "source", "lot")} | added)
+
+
+def _lined_up(lengths: DataFrame, queues: _Queues, seed: int) -> DataFrame:
+    """The ``position`` of each document in the line of all tokens.
+
+    In the pool, every source's deficit grows in proportion to its size. So a document is due when the
+    same fraction of the pool has gone by as of its source. Each source has its own phase for that within
+    a document, or else all those with equally many documents would be due at once.
+    """
+    tokens, source = F.col("doc_tokens"), F.col("source")
+    keyed = lengths.withColumn("key", F.xxhash64(F.lit(seed), source))
+    in_source = Ordering.balanced(keyed, ["key"], ["lot", "row"]).with_columns(
+        keyed, {"through": RunningSum(tokens), "source_tokens": Total(tokens)}
+    )
+    starts = dict(zip(queues.sources, queues.starts))
+    of_null = F.lit(starts.pop(None, None))
+    start = F.when(source.isNull(), of_null).otherwise(F.try_element_at(constant(starts, "map<string, long>"), source))
+    due = (F.col("through") - hash_fraction("key") * tokens) / F.col("source_tokens")
+    position = (start + F.col("through") - tokens).alias("position")
+    if len(queues.sources) == len(queues.sizes):
+        return in_source.select("row", tokens, position)
+
+    placed = materialize(in_source.select("row", tokens, position, due.alias("due")))
+    pool = placed.where(F.isnull("position"))
+    in_pool = Ordering.balanced(pool, [], ["due", "row"]).with_columns(pool, {"through": RunningSum(tokens)})
+    pooled = in_pool.select("row", tokens, queues.starts[-2] + F.col("through") - tokens)
+    return placed.where(F.isnotnull("position")).drop("due").union(pooled)
+
+
+def _plan_cuts(
     schedule: DeficitRoundRobin, queue_starts: Sequence[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         positions, sizes = batch["position"].to_numpy(), batch["doc_tokens"].to_numpy()
         queues = np.searchsorted(queue_starts, positions, "right") - 1
         breaks = np.flatnonzero((np.diff(positions) != sizes[:-1]) | (np.diff(queues) != 0)) + 1
-        for first, end in pairwise(sorted({*breaks.tolist(), *range(0, len(batch), _ROWS_AT_ONCE), len(batch)})):
+        for first, end in pairwise(sorted({0, *breaks.tolist(), *(part.stop for part in slices_by_size(sizes))})):
             queue = int(queues[first])
-            yield _cut_run(schedule, queue, positions[first:end] - queue_starts[queue], batch[first:end])
+            places = np.append(positions[first:end], positions[end - 1] + sizes[end - 1]) - queue_starts[queue]
+            yield pa.record_batch({"row": batch["row"][first:end], "cuts": _cuts_of_run(schedule, queue, places)})
 
 
-def _cut_run(schedule: DeficitRoundRobin, queue: int, places: np.ndarray, docs: pa.RecordBatch) -> pa.RecordBatch:
-    """Cut documents that follow each other in a queue wherever one of its turns begins."""
-    start, end = int(places[0]), int(places[-1]) + docs["doc_tokens"][-1].as_py()
-    windows, turn_places, turn_offsets = schedule.turns(queue, start, end)
-    cuts = np.union1d(places, turn_places[1:])
+def _cuts_of_run(schedule: DeficitRoundRobin, queue: int, places: np.ndarray) -> pa.ListArray:
+    """Cut the documents between some places of a queue wherever one of its turns begins."""
+    windows, turn_places, turn_offsets = schedule.turns(queue, int(places[0]), int(places[-1]))
+    bounds = np.union1d(places, turn_places[1:])
+    cuts = bounds[:-1]
     doc, turn = (np.searchsorted(begins, cuts, "right") - 1 for begins in (places, turn_places))
-    bounds = np.append(cuts, end) - start
-    buffers = [(bounds * _ID.itemsize).astype(np.int32), b"".join(docs["ids"].to_pylist())]
-    return pa.record_batch(
-        {name: docs[name].take(doc) for name in ("doc_id", "source", "doc_tokens")}
-        | {
-            "start": cuts - places[doc],
-            "length": np.diff(bounds),
-            "sequence_id": windows[turn],
-            "offset": turn_offsets[turn] + cuts - turn_places[turn],
-            "ids": pa.Array.from_buffers(pa.binary(), len(cuts), [None, *map(pa.py_buffer, buffers)]),
-        }
-    )
+    fields = {
+        "start": cuts - places[doc],
+        "length": np.diff(bounds),
+        "sequence_id": windows[turn],
+        "offset": turn_offsets[turn] + cuts - turn_places[turn],
+    }
+    offsets = np.searchsorted(bounds, places).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cuts cover their documents in order, so the pieces are the same bytes with more offsets."""
+    for docs in small_batches(batches, "ids"):
+        cuts = pa.RecordBatch.from_struct_array(docs["cuts"].flatten())
+        doc = np.repeat(np.arange(len(docs)), docs["cuts"].value_lengths())
+        offsets = np.append(0, np.cumsum(cuts["length"]) * _ID.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(docs["ids"].to_pylist()))]
+        yield pa.record_batch(
+            {name: docs[name].take(doc) for name in ("doc_id", "source", "doc_tokens")}
+            | dict(zip(cuts.column_names, cuts.columns))
+            | {"ids": pa.Array.from_buffers(pa.binary(), len(cuts), buffers)}
+        )

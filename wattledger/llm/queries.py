@@ -55,7 +55,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in windows of 2048 tokens that each mirror the corpus's sources."""
-    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"))
+    pieces = pack_documents(_documents(spark, data_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
