@@ -3,7 +3,8 @@
 Each stage takes all that the one before it kept, and the filters return their input's columns
 unchanged, whatever these are called. Null and empty texts pass the toxicity filter and end at the
 language filter. Repeated rows end at the near-duplicate filter. Null ids, languages and sources are
-no reason to drop a document, and an empty table stays empty throughout.
+no reason to drop a document, and an empty table stays empty throughout. Every stage reads a very long
+text whole. Of copies that tie, the one with the smallest id stays, and of languages the first by name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
