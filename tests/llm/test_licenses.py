@@ -53,6 +53,13 @@ def test_a_reworded_notice_counts_only_with_its_key_phrases(spark):
     assert found == [[("mit", 0, False)], [], [("mit", -2, False)], [("gpl-3", 1, True)], []]
 
 
+@pytest.mark.parametrize("who", ["any natural person", "any natural or legal person", "anyone"])
+def test_inserted_or_missing_words_neither_hide_a_notice_nor_double_it(spark, who):
+    text = f"Permission is hereby granted, free of charge, to {who} obtaining a copy of this software"
+    (notice,) = scan_licenses(documents(spark, [(1, text)])).first().notices
+    assert (notice.label, notice.verbatim) == ("mit", False) and 0.7 < notice.score < 1
+
+
 def test_rare_words_weigh_more_than_common_ones(spark):
     texts = ["the zork grue", "x zork grue", "the x grue", *["the"] * 50]
     scanned = scan_licenses(documents(spark, enumerate(texts)), [Template("made-up", "the zork grue", ("grue",))], 0.7)

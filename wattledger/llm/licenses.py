@@ -21,6 +21,9 @@ from wattledger.llm.license_templates import MENTIONS, NOTICES, Template
 # Words lie between ASCII characters that are no letters or digits. Java matches a list faster than ranges.
 _SEPARATORS = "[{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 
+# What a word counts for that stands near its place, but not in it.
+_DRIFT_CREDIT = 0.9
+
 _TEMPLATES = """array<struct<
     label: string, postings: array<struct<word: string, offset: int, weight: double>>,
     weight: double, key_phrases: array<string>>>"""
@@ -33,11 +36,14 @@ def scan_licenses(
 
     A notice has ``start`` (in words from 0; negative if the text begins inside it), ``template`` (its
     place among the templates), ``label``, ``score`` and ``verbatim``. The score is the share of the
-    template's words, weighted by IDF, that stand in their places. It must reach ``min_score``, and
-    every key phrase must lie within the notice or ``slack`` words around it. No such place is missed.
-
-    Null and empty texts have no words and no notices. Repeated rows and null ids are scanned like
-    any others, further columns are ignored, and an empty table gives an empty one.
+    template's words, weighted by IDF, that stand in their places. Those that inserted or missing words
+    have moved by up to ``slack`` count nine tenths. The score must reach ``min_score``, and every key
+    phrase must lie within the notice or ``slack`` words around it. Of neighbouring places of one
+    template the best is given, and no verbatim one is missed.
+
+    Null and empty texts have no words and no notices. A very long text is held whole as an array of
+    words, and takes time in proportion. Repeated rows and null ids are scanned like any others,
+    further columns are ignored, and an empty table gives an empty one.
     """
     if not templates or not all(_split(template.wording) for template in templates) or not 0 < min_score <= 1:
         raise ValueError("a scan needs templates with words, and a least score above 0 and up to 1")
@@ -46,12 +52,12 @@ def scan_licenses(
     idf = _inverse_frequencies(texts, {word for template in templates for word in _split(template.wording)})
     described = constant([_describe(template, idf) for template in templates], _TEMPLATES)
     places = _proposed_places(F.col("words"), templates, idf, min_score)
-    scored = F.transform(places, lambda place: _scored(F.col("words"), place, described[place["template"]]))
-    notices = F.filter(
-        scored,
-        lambda notice: (notice["score"] >= min_score)
-        & _has_key_phrases(F.col("words"), notice["start"], described[notice["template"]], slack),
+    verified = F.filter(
+        places, lambda place: _has_key_phrases(F.col("words"), place["start"], described[place["template"]], slack)
     )
+    scored = F.transform(verified, lambda place: _scored(F.col("words"), place, described[place["template"]], slack))
+    passed = F.filter(scored, lambda notice: notice["score"] >= min_score)
+    notices = let(passed, lambda found: _best_of_neighbours(found, slack, len(templates)))
     return texts.select("doc_id", F.size("words").cast("long").alias("n_words"), once(notices).alias("notices"))
 
 
@@ -111,10 +117,18 @@ def _proposed_places(
     return F.transform(F.sort_array(F.array_distinct(F.flatten(codes))), decoded)
 
 
-def _scored(words: Column, place: Column, template: Column) -> Column:
-    def notice(found: Column) -> Column:
-        verbatim = F.size(found) == F.size(template["postings"])
-        weight = F.aggregate(found["weight"], F.lit(0.0), lambda total, one: total + one)
+def _scored(words: Column, place: Column, template: Column, slack: int) -> Column:
+    def credit(posting: Column) -> Column:
+        def stands(drift: Column | int) -> Column:
+            return F.get(words, place["start"] + posting["offset"] + drift) == posting["word"]
+
+        drifts = F.sequence(F.lit(-slack), F.lit(slack))
+        return F.when(stands(0), 1.0).when(F.exists(drifts, stands), _DRIFT_CREDIT).otherwise(0.0)
+
+    def notice(credits: Column) -> Column:
+        verbatim = F.array_min(credits) == 1
+        earned = F.zip_with(credits, template["postings"]["weight"], lambda share, weight: share * weight)
+        weight = F.aggregate(earned, F.lit(0.0), lambda total, one: total + one)
         return F.struct(
             place["start"].alias("start"),
             place["template"].alias("template"),
@@ -123,10 +137,23 @@ def _scored(words: Column, place: Column, template: Column) -> Column:
             verbatim.alias("verbatim"),
         )
 
-    def in_place(posting: Column) -> Column:
-        return F.get(words, place["start"] + posting["offset"]) == posting["word"]
+    return let(F.transform(template["postings"], credit), notice)
+
+
+def _best_of_neighbours(notices: Column, slack: int, templates: int) -> Column:
+    """Notices that no better one of the same template begins near. They are in order, so few can be near."""
+    reach = (slack + 1) * templates
+
+    def is_best(notice: Column, at: Column) -> Column:
+        def beats(other: Column) -> Column:
+            is_near = (other["template"] == notice["template"]) & (F.abs(other["start"] - notice["start"]) <= slack)
+            is_earlier_tie = (other["score"] == notice["score"]) & (other["start"] < notice["start"])
+            return is_near & ((other["score"] > notice["score"]) | is_earlier_tie)
+
+        around = F.slice(notices, F.greatest(at - reach, F.lit(0)) + 1, 2 * reach + 1)
+        return notice["verbatim"] | ~F.exists(around, beats)
 
-    return let(F.filter(template["postings"], in_place), notice)
+    return F.filter(notices, is_best)
 
 
 def _has_key_phrases(words: Column, start: Column, template: Column, slack: int) -> Column:
