@@ -60,10 +60,11 @@ def test_wildcards_separators_and_anchors_also_when_the_rules_are_not_broadcast(
     assert {row.pattern for row in judged if row.verdict == "allow"} == {None, "^ads^policy", "ok"}
 
 
-def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    tokens = spark.createDataFrame([("example",), ("example",), ("org",), ("org",), ("en",)], "token string")
-    index = rule_index(rule_table(spark, [Rule("||example.org/en/rare"), Rule("part")]), tokens)
-    assert dict(index.select("pattern", "token").collect()) == {"||example.org/en/rare": "en", "part": ""}
+def test_a_rule_is_filed_under_its_rarest_whole_token_or_else_its_rarest_three_characters(spark):
+    tokens = spark.createDataFrame(zip(["example", "example", "org", "org", "en", "*art", "*/pa"]), "token string")
+    filed = {"||example.org/en/rare": "en", "/Part": "*par", "a*bc": ""}
+    index = rule_index(rule_table(spark, list(map(Rule, filed))), tokens)
+    assert dict(index.select("pattern", "token").collect()) == filed
 
 
 def test_no_pages_no_rules_and_a_very_long_url(spark):

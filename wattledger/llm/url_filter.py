@@ -8,11 +8,13 @@ A pattern is looked for in a URL's host, path and query, in the notation of ad-b
 - ``|`` at its end for the end.
 
 A URL runs the regular expressions of only those rules whose token it holds, so a long list of
-rules costs little more than a short one.
+rules costs little more than a short one. A rule without a whole token, such as ``/banner``, is filed
+under its rarest run of three characters instead.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,9 @@ _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = "[a-z0-9]+"
 # A pattern's token is a whole token of the URL only if neither a wildcard nor an open end adjoins it.
 _WHOLE_TOKEN = f"(?<=[^a-z0-9*]){_TOKEN}(?=[^a-z0-9*])"
-# Every URL holds this token, under which the rules without a whole one are filed.
+_GRAM, _GRAM_MARK = "(?=([^*^]{3}))", "*"
+_ANCHORS = r"\A\|\||\|\z"
+# Every URL holds this token, under which the rules are filed that lack even three literal characters in a row.
 _ANY_URL = ""
 
 
@@ -68,13 +72,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     none matches, the pattern is null and the verdict the default.
 
     A URL that is null or has no ``://`` has an empty host and path. Rules without a pattern or a
-    verdict are skipped. Repeated rows and null ids are judged like any others, further columns are
-    ignored, and an empty table gives an empty one.
+    verdict are skipped. A very long URL is matched whole, once for each rule that it fetches. Repeated
+    rows and null ids are judged like any others, further columns are ignored, and an empty table gives
+    an empty one.
     """
     host, path, query = (F.regexp_extract(or_default("url", ""), _PARTS, group) for group in (1, 2, 3))
     parts = pages.select("page_id", "url", ascii_lower(host).alias("host"), path.alias("path"))
     urls = parts.withColumn("target", F.concat("host", "path", query))
-    tokens = urls.select("target", F.explode(_tokens(F.col("target"), _TOKEN)).alias("token"))
+    tokens = urls.select("target", F.explode(_tokens_of_url(F.col("target"), rules)).alias("token"))
     matches = tokens.join(rule_index(rules, tokens), "token").where(F.regexp_like("target", "regex"))
     rank = F.struct("priority", F.length("pattern").alias("length"), "verdict", "pattern")
     decided = materialize(matches.groupBy("target").agg(F.max(rank).alias("rule")))
@@ -86,11 +91,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Every rule with its ``regex``, filed under the ``token`` of its own that the fewest URLs hold."""
     rules = rules.dropna(subset=["pattern", "verdict"]).select("pattern", "verdict", "priority", "match_case")
-    literals = rules.withColumn("token", F.explode(_tokens(F.col("pattern"), _WHOLE_TOKEN)))
+    literals = rules.withColumn("token", F.explode(_tokens_of_rule(F.col("pattern"))))
     vocabulary = broadcast_if_small(literals.select("token"), F.octet_length("token"))
     counts = url_tokens.join(vocabulary, "token", "left_semi").groupBy("token").count()
     token = F.col("token")
-    commonness = F.struct(token == _ANY_URL, or_default("count", 0), -F.length(token), token)
+    commonness = F.struct(or_default("count", 0), -F.length(token), token)
     rarest = F.min_by(token, commonness).alias("token")
     filed = literals.join(counts, "token", "left").groupBy(*rules.columns).agg(rarest)
     index = materialize(filed.withColumn("regex", _regex(F.col("pattern"), F.col("match_case"))))
@@ -98,11 +103,29 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
 
 
 def _tokens(text: Column, token: str) -> Column:
-    return F.array_append(F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit(token), 0)), _ANY_URL)
+    return F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit(token), 0))
+
+
+def _grams(text: Column) -> Column:
+    runs = F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit(_GRAM), 1))
+    return F.transform(runs, lambda run: F.concat(F.lit(_GRAM_MARK), run))
+
+
+def _tokens_of_rule(pattern: Column) -> Column:
+    whole, grams = _tokens(pattern, _WHOLE_TOKEN), _grams(F.regexp_replace(pattern, _ANCHORS, ""))
+    return F.when(F.size(whole) > 0, whole).when(F.size(grams) > 0, grams).otherwise(F.array(F.lit(_ANY_URL)))
+
+
+def _tokens_of_url(target: Column, rules: DataFrame) -> Column:
+    """A URL's whole tokens, and those of the other kinds only if some rule can be filed under one."""
+    first = _tokens_of_rule(F.col("pattern"))[0]
+    uses = rules.dropna(subset="pattern").agg(F.bool_or(first.startswith(_GRAM_MARK)), F.bool_or(first == _ANY_URL))
+    others = compress([_grams(target), F.array(F.lit(_ANY_URL))], uses.first())
+    return F.concat(_tokens(target, _TOKEN), *others)
 
 
 def _regex(pattern: Column, match_case: Column) -> Column:
-    body = F.regexp_replace(F.regexp_replace(pattern, r"\A\|\||\|\z", ""), r"[\p{Punct}&&[^*^]]", r"\\$0")
+    body = F.regexp_replace(F.regexp_replace(pattern, _ANCHORS, ""), r"[\p{Punct}&&[^*^]]", r"\\$0")
     body = F.replace(F.replace(body, F.lit("*"), F.lit(".*")), F.lit("^"), F.lit(r"(?:\P{Alnum}|\A|\z)"))
     return F.concat_ws(
         "",
