@@ -5,8 +5,8 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, at, sample, write_tables
-from wattledger.plans import agent, emissions, kpi
+from tests.support import assert_same_rows, at, rows_of, sample, write_tables
+from wattledger.plans import agent, emissions, fleet, kpi, registry
 
 DAY = date(2025, 4, 8)
 
@@ -96,3 +96,79 @@ def test_a_reading_holds_until_the_next_of_its_session(spark, tmp_path):
         ("1", at(-10), at(21), 2, 0.07, 0.03514, 0.012),
         ("1", at(50.5), at(51.5), 1, 0.005, 0.00251, 0.005),
     )
+
+
+def test_quota_levels_follow_the_sample_times_across_devices_and_start_afresh_at_local_midnight(spark, tmp_path):
+    # 600 W for a minute use up the limit, and minute 960 is midnight in Taipei.
+    rows = [sample(9, 0, 480.0, device_id=None), sample(2, 1, None), sample(3, 959, 180.0), sample(4, 960, 570.0)]
+    limits = [{"user_id": "default", "daily_limit_kwh": 0.01, "warning_threshold": 0.0}]
+    data_dir = write_tables(tmp_path, telemetry_raw=rows, quota_settings=limits)
+    assert_rows(
+        emissions.quota_running_usage(spark, data_dir).drop("user_id", "alert_message"),
+        (9, DAY, 0.008, 0.002, 80.0, "warning"),
+        (2, DAY, 0.008, 0.002, 80.0, "warning"),
+        (3, DAY, 0.011, -0.001, 110.0, "exceeded"),
+        (4, date(2025, 4, 9), 0.0095, 0.0005, 95.0, "critical"),
+    )
+    assert_rows(
+        emissions.quota_alerts(spark, data_dir),
+        ("default", DAY, "warning", 9, None, at(0), 0.008, 2),
+        ("default", DAY, "exceeded", 3, "1", at(959), 0.011, 1),
+        ("default", date(2025, 4, 9), "critical", 4, "1", at(960), 0.0095, 1),
+    )
+
+
+def test_activity_is_used_up_only_by_a_poll_outside_class(spark, tmp_path):
+    # The first class period runs from minute 10 to minute 60.
+    polls = [{"poll_id": n, "device_id": "1", "polled_at": at(n)} for n in (0, 5, 6, 10, 60, 61, 62, 62)]
+    events = [{"device_id": device, "event_at": at(n)} for device, n in (("1", 5), ("1", 20), ("2", 6))]
+    assert_rows(
+        agent.collection_gate(spark, write_tables(tmp_path, agent_polls=polls, input_events=events)).drop("device_id"),
+        *[(0, False, False), (5, False, True), (6, False, False), (10, True, True), (60, True, True)],
+        *[(61, False, True), (62, False, False)],
+    )
+
+
+def test_each_call_meets_the_whitelist_that_the_calls_before_it_left(spark, tmp_path):
+    kinds = ["get", "add", "add", "remove", "get", "add", "ADD"]
+    calls = [
+        {"request_id": 9 - n, "requested_at": at(n), "request_type": kind, "mac_address": "aa-bb"}
+        | {"device_name": f"pc {n}", "user_name": "Bo"}
+        for n, kind in enumerate(kinds)
+    ]
+    assert_rows(
+        registry.registry_request_outcomes(spark, write_tables(tmp_path, registry_requests=calls)),
+        (9, "AA:BB", "not_found", None, None),
+        (8, "AA:BB", "inserted", "pc 1", True),
+        (7, "AA:BB", "already_active", "pc 1", True),
+        (6, "AA:BB", "removed", "pc 1", False),
+        (5, "AA:BB", "found", "pc 1", False),
+        (4, "AA:BB", "reactivated", "pc 5", True),
+        (3, "AA:BB", "invalid", None, None),
+    )
+
+
+def test_a_changed_device_is_suspect_for_five_samples_on_its_page_and_on_the_dashboard(spark, tmp_path):
+    rows = [sample(n, n - 2, float(n), os_version="10" if n < 6 else "11") for n in range(12)]
+    entries = [{"id": n, "mac_address": str(n), "is_active": state} for n, state in enumerate([True, False, None])]
+    data_dir = write_tables(tmp_path, telemetry_raw=[*rows, sample(99, 0, device_id=None)], device_registry=entries)
+    assert_rows(fleet.fleet_dashboard(spark, data_dir), (13, 1, 11, 7, 0, 5, 1))
+
+    (page,) = rows_of(fleet.device_page_job(spark, data_dir))
+    assert (page["os_version"], page["total_records"]) == ("11", 12)
+    assert (page["first_seen"], page["last_seen"]) == ("2025-04-08 08:00:00", "2025-04-08 08:09:00")
+    shown = [(record["system_power"], record["risk_level"]) for record in page["recent_records"]]
+    assert shown == [(n, "high" if 6 <= n <= 10 else "low") for n in range(11, 1, -1)]
+    prints = [entry["fingerprint"] for entry in page["fingerprint_history"]]
+    assert prints == 6 * prints[:1] + 4 * prints[-1:] and prints[0] != prints[-1]
+
+
+def test_pairs_fall_into_bands_by_the_percentiles_of_what_was_measured(spark, tmp_path):
+    rows = [sample(n, n, 100.0 * n) for n in range(6)] + [sample(9, 0.5, 999.0)]
+    predicted = [forecast(n, predicted_power_w=200.0, predicted_co2_kg=n or None) for n in range(6)]
+    assert_rows(
+        kpi.segment_comparison(spark, write_tables(tmp_path, telemetry_clean=rows, emission_forecast=predicted)),
+        ("LOW", 100.0, 400.0, 2, 150.0, 25_000**0.5, 100.0, 1.0, 100 * 0.502 / 60000),
+        ("MID", 100.0, 400.0, 2, 50.0, 5000**0.5, 100 / 6, 5.0, 500 * 0.502 / 60000),
+        ("HIGH", 100.0, 400.0, 2, 250.0, 65_000**0.5, 55.0, 9.0, 900 * 0.502 / 60000),
+    )
