@@ -85,6 +85,30 @@ def test_texts_that_share_only_a_passage_leave_a_crowded_bucket_without_being_co
     assert sorted(node for (node,) in hopeful.collect()) == [7, 500]
 
 
+def templated_texts(count):
+    """Like a shop's product pages: 400 words, of which every thirteenth is one of three."""
+    random, template = Random(0), words(400, 0)
+    pages = ([word + random.choice("abc") * (n % 13 == 0) for n, word in enumerate(template)] for _ in range(count))
+    return list(map(" ".join, pages))
+
+
+def groups_by_matrix_product(texts):
+    sets = MinHash().shingle_sets(pa.array(texts))
+    columns = np.unique(sets.values, return_inverse=True)[1]
+    matrix = np.zeros((len(texts), columns.max() + 1), np.float32)
+    matrix[sets.owners, columns] = 1
+    overlaps = matrix @ matrix.T
+    links = np.argwhere(np.triu(9 * overlaps >= 4 * (sets.sizes + sets.sizes[:, None]), 1))
+    return smallest_reachable(range(len(texts)), links.tolist())
+
+
+def test_a_crowd_of_similar_texts_of_which_few_link_has_the_groups_of_all_pairs(spark):
+    texts = templated_texts(800)
+    texts += [text.replace("a ", "b ", 8) for text in texts[:60]]
+    grouped = sorted(group_near_duplicates(documents(spark, enumerate(texts))).collect())
+    assert [row.component_id for row in grouped] == groups_by_matrix_product(texts) != list(range(len(texts)))
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     long = prose(150_000, 0)
     docs = documents(spark, [*ODD_ROWS, (8, long), (9, f"{long} more"), (8, f"{long} other")])

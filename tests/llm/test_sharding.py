@@ -1,14 +1,17 @@
 """The shuffle into shards."""
 
 import re
+import struct
 from statistics import correlation
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, prose
 from tests.support import final_plan
+from wattledger.llm.queries import shuffled_shards
 from wattledger.llm.sharding import assign_shards, number_documents, permuted, write_shards
 
 ROWS = [(n // 2 - 9, prose(3, n)) for n in range(96)]
@@ -41,6 +44,26 @@ def test_shards_are_even_gapless_and_independent_of_the_inputs_order(spark):
     assert in_order(again.in_shards(8, seed=1).select(*columns).collect()) != in_order(rows)
 
 
+def place_by_plain_feistel(number, size, seed=0):
+    """Spark hashes several values by making the hash of each the seed of the next."""
+    bits = max(2, (size - 1).bit_length())
+    high_size, low_size = 2 ** (bits // 2), 2 ** (bits - bits // 2)
+    while True:
+        for step in range(1, 9):
+            (high, low), mask = divmod(number, low_size), 42
+            for packed in (struct.pack("<i", seed), struct.pack("<i", step), struct.pack("<q", low)):
+                mask = xxhash.xxh64_intdigest(packed, mask)
+            number = low * high_size + (high ^ mask % high_size)
+        if number < size:
+            return number
+
+
+def test_the_report_places_rows_as_a_plain_feistel_network_with_cycle_walking_does(spark, tmp_path):
+    documents(spark, [(3 * n, prose(2, n)) for n in range(70)]).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = [(row.slot, row.shard) for row in sorted(shuffled_shards(spark, str(tmp_path)).collect())]
+    assert placed == [divmod(place_by_plain_feistel(n, 70), 8) for n in range(70)]
+
+
 def test_a_shards_files_hold_its_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, ROWS[:90]), 3), f"{tmp_path}/shards")
     for shard in range(3):

@@ -31,9 +31,12 @@ from wattledger.llm.frames import (
     without_documents,
 )
 from wattledger.llm.minhash import MinHash
-from wattledger.session import materialize
+from wattledger.session import materialize, shuffle_partitions
 
 BLOCK_SHINGLES = 1 << 18
+# Comparisons go with the square of a block's sets, so each set counts for this many shingles more.
+_SET_OVERHEAD = 256
+_MATRIX_CELLS = 1 << 22
 _SKETCHES = "doc_id long, text_hash long, digest binary, size long, buckets array<long>"
 
 
@@ -47,7 +50,8 @@ def group_near_duplicates(
 
     Texts that are null or have no words link with nothing. Repeated rows and rows that share an id
     are grouped by their texts, each on its own. A null id is kept only if its group has no other.
-    Further columns are ignored, and an empty table gives an empty one.
+    A very long text is compared whole, as 8 bytes per distinct shingle. Further columns are ignored, and
+    an empty table gives an empty one.
     """
     return _grouped(docs, minhash, block_shingles).select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -160,14 +164,16 @@ def _links_between_groups(
     is_host = F.col("root") != F.col("largest")
     paired = in_block_pairs(divided, "node", is_host, F.col("host_blocks"), F.col("guest_blocks"))
     work = paired.join(sets, "node").select("bucket", "low", "high", "root", "shingles")
-    return work.groupBy("bucket", "low", "high").applyInArrow(
+    # Similar sets compress so well that adaptive execution would give one task most of the work.
+    tasks = max(shuffle_partitions(work.sparkSession), 4 * work.sparkSession.sparkContext.defaultParallelism)
+    return work.repartition(tasks, "bucket", "low", "high").groupBy("bucket", "low", "high").applyInArrow(
         lambda block: _further_stars(block, minhash), "node long, other long"
     )
 
 
 def _divided_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
     """The buckets that hold several groups, with the ``largest`` and how many blocks it and the others fill."""
-    groups = members.groupBy("bucket", "root").agg(F.sum("size").alias("size"))
+    groups = members.groupBy("bucket", "root").agg(F.sum(F.col("size") + _SET_OVERHEAD).alias("size"))
     buckets = groups.groupBy("bucket").agg(
         F.max_by("root", "size").alias("largest"),
         F.ceil((F.sum("size") - F.max("size")) / block_shingles).alias("host_blocks"),
@@ -199,7 +205,8 @@ def _further_stars(block: pa.Table, minhash: MinHash) -> pa.Table:
     """Let each set in turn be the hub of the later ones that lie in other groups.
 
     No two sets overlap by more than either shares with other groups at all. That bound dismisses
-    texts which have only a passage in common, without comparing them.
+    texts which have only a passage in common. Those of one template pass it, and are dismissed by
+    their ``_overlap_bounds``. Only the pairs that remain are compared shingle by shingle.
     """
     sets = Ragged.from_arrow(block["shingles"])
     coded = pa.array(sets.values).dictionary_encode()
@@ -212,10 +219,11 @@ def _further_stars(block: pa.Table, minhash: MinHash) -> pa.Table:
     shared = sets.holding(in_two_groups[sets.values]).sums(np.int64)
 
     groups, waiting = roots.copy(), np.flatnonzero(minhash.similar(shared, shared, sizes))
-    for turn, hub in enumerate(waiting):
-        others = waiting[turn + 1 :]
-        possible = minhash.similar(np.minimum(shared[others], shared[hub]), sizes[others], sizes[hub])
-        others = others[possible & (groups[others] != groups[hub])]
+    at_most = _overlap_bounds(sets.where(in_two_groups[sets.values]).take(waiting), distinct)
+    possible = np.triu(minhash.similar(at_most, sizes[waiting], sizes[waiting, None]), 1)
+    for turn in np.flatnonzero(possible.any(axis=1)):
+        hub, others = waiting[turn], waiting[possible[turn]]
+        others = others[groups[others] != groups[hub]]
         if len(others):
             in_hub, theirs = np.zeros(distinct, bool), sets.take(others)
             in_hub[sets[hub]] = True
@@ -224,3 +232,22 @@ def _further_stars(block: pa.Table, minhash: MinHash) -> pa.Table:
             groups[np.isin(groups, groups[linked])] = groups[hub]
     nodes, first = np.unique(roots, return_index=True)
     return pa.table({"node": nodes, "other": groups[first]}).filter(nodes != groups[first])
+
+
+def _overlap_bounds(sets: Ragged, distinct: int) -> np.ndarray:
+    """The most that any two sets of numbered shingles can share.
+
+    Their overlap in the commonest shingles is one product of a matrix of bounded size with itself.
+    Of all other shingles, they share at most as many as the set with fewer has.
+    """
+    if not len(sets):
+        return np.empty((0, 0), np.int64)
+    holders = np.bincount(sets.values, minlength=distinct)
+    common = np.argsort(-holders)[: min(_MATRIX_CELLS // len(sets), np.count_nonzero(holders))]
+    column_of = np.full(distinct, -1)
+    column_of[common] = np.arange(len(common))
+    columns = sets.holding(column_of[sets.values])
+    columns = columns.where(columns.values >= 0)
+    matrix, rest = np.zeros((len(sets), len(common)), np.float32), sets.sizes - columns.sizes
+    matrix[columns.owners, columns.values] = 1
+    return (matrix @ matrix.T).astype(np.int64) + np.minimum(rest, rest[:, None])

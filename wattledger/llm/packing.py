@@ -24,7 +24,7 @@ from wattledger.llm.arrays import slices_by_size, small_batches
 from wattledger.llm.frames import constant, in_small_batches, sorted_blocks, stored
 from wattledger.llm.tokenizer import TextEncoder, default_tokenizer_file
 from wattledger.operators.ordered import Ordering, RunningSum, Total, hash_fraction
-from wattledger.session import materialize
+from wattledger.session import materialize, shuffle_partitions
 
 _ID = np.dtype("<u4")
 _TOKENIZED = "doc_id long, source string, lot long, doc_tokens long, ids binary"
@@ -171,7 +171,9 @@ def _lined_up(lengths: DataFrame, queues: _Queues, seed: int) -> DataFrame:
     """
     tokens, source = F.col("doc_tokens"), F.col("source")
     keyed = lengths.withColumn("key", F.xxhash64(F.lit(seed), source))
-    in_source = Ordering.balanced(keyed, ["key"], ["lot", "row"]).with_columns(
+    # Lots are hashes, so their leading bits cut every source into even slices.
+    by_lot = F.shiftright("lot", 64 - shuffle_partitions(lengths.sparkSession).bit_length())
+    in_source = Ordering(["key"], ["lot", "row"], by_lot).with_columns(
         keyed, {"through": RunningSum(tokens), "source_tokens": Total(tokens)}
     )
     starts = dict(zip(queues.sources, queues.starts))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import or_default
 from wattledger.llm.decontamination import flag_contaminated
 from wattledger.llm.embeddings import group_similar_vectors
+from wattledger.llm.frames import document_keys
 from wattledger.llm.language import train_language_identifier
 from wattledger.llm.license_templates import MENTIONS, NOTICES
 from wattledger.llm.licenses import scan_licenses
@@ -17,7 +18,7 @@ from wattledger.llm.token_records import read_token_records, write_token_records
 from wattledger.llm.toxicity import TOXIC_FROM, train_toxicity_model
 from wattledger.llm.url_filter import UNWANTED, judge_urls, rule_table, site_rule
 from wattledger.llm.warc import read_records, write_archives
-from wattledger.session import scratch_dir, spread
+from wattledger.session import materialize, scratch_dir, spread
 
 # The parts of the web that the example crawl takes or leaves whatever else their URLs hold.
 SITE_RULES = (
@@ -68,10 +69,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in eight shards of equally many rows, with its size and checksum."""
     text = or_default("text", "").cast("binary")
-    return assign_shards(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), 8).select(
+    size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    digests = materialize(read_corpus_table(spark, data_dir, "documents").select(*document_keys(), size, checksum))
+    return assign_shards(digests, 8, content="text_hash").select(
         "doc_id",
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

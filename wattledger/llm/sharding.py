@@ -36,23 +36,25 @@ class NumberedCorpus:
         )
 
 
-def number_documents(docs: DataFrame) -> NumberedCorpus:
-    """Number documents in the order of their ids, null first, and of a hash of their texts."""
-    ordered = sorted_blocks(docs, "doc_id", F.xxhash64("text"))
+def number_documents(docs: DataFrame, content: str = "text") -> NumberedCorpus:
+    """Number documents in the order of their ids, null first, and of a hash of their ``content`` column."""
+    ordered = sorted_blocks(docs, "doc_id", F.xxhash64(content))
     tagged = stored(ordered.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
     tag = F.col("row_number")
     before, size = block_offsets(tagged, F.shiftright(tag, _ROW_BITS), F.lit(1))
     return NumberedCorpus(tagged.withColumn("row_number", before + tag.bitwiseAND((1 << _ROW_BITS) - 1)), size)
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, seed: int = 0, content: str = "text") -> DataFrame:
     """Add ``row_number``, ``shard`` and ``slot`` to every document, replacing columns of these names.
 
     The result does not depend on the order or the partitions of the input. Every row gets a place
     of its own, also one with a null id or text and each of several repeated rows. Equal texts are
-    scattered like any others. An empty table stays empty.
+    scattered like any others. A very long text is one row like any other, so shards are even in rows and
+    not in bytes. An empty table stays empty. To place documents without moving their texts, pass rows
+    with a digest in their stead, and name that column as their ``content``.
     """
-    return number_documents(docs).in_shards(shards, seed)
+    return number_documents(docs, content).in_shards(shards, seed)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

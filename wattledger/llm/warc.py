@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import small_batches
-from wattledger.llm.byte_ranges import MAX_GAP, MAX_READ, ByteRange, fetch_ranges, open_folder
+from wattledger.llm.byte_ranges import MAX_GAP, MAX_READ, ByteRange, fetch_ranges, in_reading_order, open_folder
 from wattledger.llm.frames import broadcast_if_small, in_small_batches
 from wattledger.llm.warc_records import RESPONSE, REVISIT, Record, decode_record, encode_record
 from wattledger.session import materialize
@@ -97,7 +97,7 @@ def read_records(selected: DataFrame, path: str, max_gap: int = MAX_GAP, max_rea
     All but the URL is taken from the archive, and a damaged record fails the job. A row that is
     selected twice is returned twice.
     """
-    ranges = selected.select("archive", "offset", "length", "url").orderBy("archive", "offset")
+    ranges = in_reading_order(selected.select("archive", "offset", "length", "url"), "archive", "offset")
     return ranges.mapInArrow(partial(_read_partition, path, max_gap, max_read), from_arrow_schema(_RECORDS))
 
 
