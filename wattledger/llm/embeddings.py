@@ -1,9 +1,9 @@
 """Near-duplicate vectors by an exact range join in the metric space of unit vectors.
 
 Every vector is at home in the cell of its nearest pivot. It also visits each cell in which, by the
-triangle inequality, a neighbour of it could be at home. Cells then join independently, a large one
-block by block, and report counts and spanning links but never pairs. The better the vectors
-cluster, the fewer cells they visit; the result is the same in any case.
+triangle inequality and that cell's measured extent, a neighbour of it could be at home. Cells then join
+independently, a large one block by block, and report counts and spanning links but never pairs. The
+better the vectors cluster, the fewer cells they visit; the result is the same in any case.
 
 The vectors within half the radius of a pivot are its core, a cell of its own. They all are
 neighbours, so a group of near copies is counted and not compared, however large it is.
@@ -23,11 +23,16 @@ from wattledger.functions.columns import or_default
 from wattledger.llm.arrays import Ragged
 from wattledger.llm.components import merge_roots, regrouped, with_component_ids
 from wattledger.llm.frames import compacted, in_block_pairs
-from wattledger.session import materialize
+from wattledger.llm.pivots import Extents, Pivots, cheapest_pivots
+from wattledger.session import materialize, shuffle_partitions
 
 _ROWS_AT_ONCE = 256
-# Widens the boundaries by more than rounding can move a distance.
-_ROUNDING = 1e-6
+# The sample that pivots are chosen from has so many vectors for each pivot allowed, and no more numbers than this.
+_SAMPLED_PER_PIVOT = 8
+_SAMPLED_NUMBERS = 1 << 22
+# A smaller cell is not worth a call into Python.
+_LEAST_MEAN_CELL = 64
+_EXTENTS = "cell long, radius double, margins binary"
 
 
 def group_similar_vectors(
@@ -37,12 +42,13 @@ def group_similar_vectors(
 
     Two rows are linked if their cosine, in double precision, reaches ``min_cosine``. The component
     id is the smallest id that links lead to, and ``kept`` says that it is the row's own.
-    ``block_rows`` and ``max_pivots`` bound what a task holds, and do not change the result.
+    ``block_rows`` and ``max_pivots`` bound what a task holds, and do not change the result. Nor does the
+    sample to which the pivots are fitted: eight vectors for each one allowed, and about 32 MB at most.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and
     vectors of different lengths not with each other. Repeated rows count as links of each other. A
-    null id is kept only if its group has no other. Further columns are ignored, and an empty table
-    gives an empty one.
+    null id is kept only if its group has no other. A very long vector is compared whole, and takes 8 bytes
+    a number in its block. Further columns are ignored, and an empty table gives an empty one.
     """
     if not -1 <= min_cosine <= 1 or min(block_rows, max_pivots) < 1:
         raise ValueError("the cosine must lie between -1 and 1, and the bounds be positive")
@@ -71,10 +77,9 @@ def group_similar_vectors(
 
 def _join_cells(nodes: DataFrame, min_cosine: float, block_rows: int, max_pivots: int) -> DataFrame:
     """Rows of a ``node``, some of its ``links`` and an ``other`` node of its group."""
-    radius = math.sqrt(2 - 2 * min_cosine)
-    pivots = _choose_pivots(nodes, radius, block_rows, max_pivots)
+    pivots = _choose_pivots(nodes, math.sqrt(2 - 2 * min_cosine), block_rows, max_pivots)
     schema = StructType([*nodes.schema, *StructType.fromDDL("home int, cells array<int>")])
-    placed = materialize(nodes.mapInArrow(partial(_place, pivots, radius), schema))
+    placed = materialize(nodes.mapInArrow(partial(_place, pivots, _extents(nodes, pivots)), schema))
     cell, at_home = F.col("cell"), F.col("cell") == F.col("home")
     visits, is_core = placed.withColumn("cell", F.explode("cells")), cell >= len(pivots)
     cells = visits.groupBy(cell).agg(
@@ -90,63 +95,76 @@ def _join_cells(nodes: DataFrame, min_cosine: float, block_rows: int, max_pivots
     compared = sized.where(~is_core | (F.col("guest_blocks") > 0))
     paired = in_block_pairs(compared, "node", at_home, F.col("host_blocks"), F.col("guest_blocks"), ~is_core)
     work = paired.select(cell, "low", "high", "block", F.size("embedding").alias("length"), *nodes.columns)
+    # The work goes with the square of a block's bytes, so adaptive execution must not merge tasks by their size.
+    tasks = max(shuffle_partitions(work.sparkSession), 4 * work.sparkSession.sparkContext.defaultParallelism)
+    pairs = work.repartition(tasks, "cell", "low", "high").groupBy("cell", "low", "high", "length")
     return in_cores.union(
-        work.groupBy("cell", "low", "high", "length").applyInArrow(
-            lambda blocks: _join_blocks(blocks, min_cosine), "node long, other long, links long"
-        )
+        pairs.applyInArrow(lambda blocks: _join_blocks(blocks, min_cosine), "node long, other long, links long")
     )
 
 
-def _choose_pivots(nodes: DataFrame, radius: float, block_rows: int, max_pivots: int) -> np.ndarray:
-    """A sample of about two vectors per block, less those that would cut through a group of near copies."""
-    total = nodes.count()
-    wanted, hashed = min(max_pivots, 2 * total // block_rows + 1), F.xxhash64("embedding")
-    likely = nodes.where(F.pmod(hashed, F.lit(max(total, 1))) < 2 * wanted + 64)
+def _choose_pivots(nodes: DataFrame, radius: float, block_rows: int, max_pivots: int) -> Pivots:
+    """Pivots that suit a bounded sample of the vectors of the commonest length."""
+    lengths = nodes.groupBy(F.size("embedding").alias("width")).count()
+    total, width = lengths.agg(F.max(F.struct("count", "width"))).first()[0] or (0, 0)
+    if not total:
+        return Pivots(np.ones((1, 1)), radius)
+    most, hashed = min(max_pivots, total // min(block_rows, _LEAST_MEAN_CELL) + 1), F.xxhash64("embedding")
+    wanted = min(_SAMPLED_PER_PIVOT * most, _SAMPLED_NUMBERS // width + 1)
+    likely = nodes.where((F.size("embedding") == width) & (F.pmod(hashed, F.lit(total)) < 2 * wanted + 64))
     sample = Ragged.from_arrow(likely.orderBy(hashed).limit(wanted).select("embedding").toArrow()["embedding"])
-    if not len(sample):
-        return np.ones((1, 1))
-    pivots = _unit_rows(sample, sample.sizes.max())
-    return pivots[~np.tril(_distances(pivots @ pivots.T) < radius, -1).any(axis=1)]
+    return cheapest_pivots(_unit_rows(sample), total, radius, block_rows, most)
 
 
-def _unit_rows(vectors: Ragged, width: int) -> np.ndarray:
-    """Vectors scaled to length 1, as the rows of a matrix that zeros fill up to a width."""
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < vectors.sizes[:, None]] = vectors.values
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _extents(nodes: DataFrame, pivots: Pivots) -> Extents:
+    """Measure the cells over all vectors. A task reports a row per cell, and one per cell is collected."""
 
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Extents.empty(len(pivots))
+        for _, units in _with_units(batches):
+            pivots.measure(units, seen)
+        if len(cells := np.flatnonzero(seen.radii >= 0)):
+            margins = [row.tobytes() for row in seen.margins[cells]]
+            yield pa.record_batch({"cell": cells, "radius": seen.radii[cells], "margins": margins})
 
-def _distances(cosines: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+    def of_cell(parts: pa.Table) -> pa.Table:
+        margins = np.min([np.frombuffer(part, np.float32) for part in parts["margins"].to_pylist()], axis=0)
+        radius = parts["radius"].to_numpy().max()
+        return pa.table({"cell": parts["cell"][:1], "radius": [radius], "margins": [margins.tobytes()]})
 
+    tasks = nodes.select("embedding").coalesce(2 * nodes.sparkSession.sparkContext.defaultParallelism)
+    cells = tasks.mapInArrow(of_task, _EXTENTS).groupBy("cell").applyInArrow(of_cell, _EXTENTS)
+    extents = Extents.empty(len(pivots))
+    for cell, radius, margins in cells.collect():
+        extents.widen(cell, radius, np.frombuffer(margins, np.float32))
+    return extents
 
-def _place(pivots: np.ndarray, radius: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each vector's ``home`` and the ``cells`` in which it takes part.
 
-    If y is within the radius r of x, and they are at home with the pivots q and p, then
-    d(x, q) <= r + d(y, q) <= r + d(y, p) <= 2r + d(x, p). The way from x to y also crosses the plane
-    halfway between p and q, so that plane is within r of x. If y lies in the core of q, then
-    d(x, q) <= 1.5r. Of two cells only one visits the other, and a core visits only other cores.
-    """
-    cells, width = np.arange(len(pivots)), pivots.shape[1]
-    between, reach = _distances(pivots @ pivots.T), radius + _ROUNDING
+def _place(pivots: Pivots, extents: Extents, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each vector's ``home`` and the ``cells`` in which it takes part."""
+    for batch, units in _with_units(batches):
+        home, visited = pivots.place(units, extents)
+        cells = Ragged.of_sizes(np.nonzero(visited)[1], visited.sum(axis=1)).to_arrow(np.int32)
+        yield batch.append_column("home", pa.array(home, pa.int32())).append_column("cells", cells)
+
+
+def _with_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in (whole[at : at + _ROWS_AT_ONCE] for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE)):
-        vectors = Ragged.from_arrow(batch["embedding"])
-        away = _distances(_unit_rows(vectors, max(width, vectors.sizes.max()))[:, :width] @ pivots.T)
-        own, nearest = away.argmin(axis=1, keepdims=True), away.min(axis=1, keepdims=True)
-        in_core = nearest <= radius / 2 - _ROUNDING
-        its_turn = ((own < cells) == ((own + cells) % 2 == 0)) | (own == cells)
-        near_cell = (away <= nearest + 2 * reach) & (away**2 - nearest**2 <= 2 * reach * between[own[:, 0]])
-        visited = np.hstack([near_cell & its_turn & ~in_core, (away <= 1.5 * reach) & (its_turn | ~in_core)])
-        home = pa.array((own + in_core * len(pivots))[:, 0], pa.int32())
-        lists = Ragged.of_sizes(np.nonzero(visited)[1], visited.sum(axis=1)).to_arrow(np.int32)
-        yield batch.append_column("home", home).append_column("cells", lists)
+        yield batch, _unit_rows(Ragged.from_arrow(batch["embedding"]))
+
+
+def _unit_rows(vectors: Ragged) -> np.ndarray:
+    """Vectors scaled to length 1, as the rows of a matrix in which zeros fill up the shorter ones."""
+    width = vectors.sizes.max()
+    matrix = np.zeros((len(vectors), width))
+    matrix[np.arange(width) < vectors.sizes[:, None]] = vectors.values
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _join_blocks(blocks: pa.Table, min_cosine: float) -> pa.Table:
     """For each node with links between two blocks, or within one: their number, and a node of its group."""
-    units = _unit_rows(Ragged.from_arrow(blocks["embedding"]), blocks["length"][0].as_py())
+    units = _unit_rows(Ragged.from_arrow(blocks["embedding"]))
     nodes, copies, block = (blocks[name].to_numpy() for name in ("node", "copies", "block"))
     low, high = blocks["low"][0].as_py(), blocks["high"][0].as_py()
     lefts, rights = np.flatnonzero(block == low), np.flatnonzero(block == high)
