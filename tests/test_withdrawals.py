@@ -114,8 +114,8 @@ def test_input_that_arrives_in_two_random_parts_gives_the_lake_of_a_fresh_run(wh
     assert_same_rows(*whole_runs["in two parts", fleet].result())
 
 
-def fallback_file(file_id, *records):
-    samples = [payload(timestamp_utc=time_text(minutes), system_power_watt=watts) for minutes, watts in records]
+def fallback_file(file_id, *records, **fields):
+    samples = [payload(timestamp_utc=time_text(minute), system_power_watt=watts, **fields) for minute, watts in records]
     return backup_file(file_id, csv_text(samples, list(SAMPLE_FIELDS)))
 
 

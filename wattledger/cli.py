@@ -33,6 +33,7 @@ _OPTION_HELP = {
     "output_dir": "where the job keeps its tables; by default a new scratch folder",
     "model_dir": "the folder of the saved models",
     "trigger": "available, replay, or an interval such as '60 seconds'; default: %(default)s",
+    "provisional": "whether to take a lake's replayed and backfilled rows, or wait for the server's own",
     "ratings_dir": "the folder of rated_history_job, whose ratings are then read instead of made anew",
     "devices": "the ids of the devices to report on; by default all",
 }

@@ -28,6 +28,7 @@ from wattledger.plans import example
 from wattledger.session import materialize, scratch_dir
 from wattledger.settings import CHANGE_THRESHOLD, LOCAL_TIME_ZONE, Accounting, Forecasting, Quota, RiskPolicy
 from wattledger.sources.appended import AppendTable
+from wattledger.sources.lake import sample_store
 from wattledger.sources.layout import no_rows, table_path
 from wattledger.sources.schemas import SAMPLE_FIELDS, TABLES, TIME_COLUMNS, Schema
 from wattledger.sources.tables import has_table, read_power, read_table
@@ -148,13 +149,16 @@ def stream_quota_daily(
     time_zone: str = LOCAL_TIME_ZONE,
     default_quota: Quota = Quota(),
 ) -> DataFrame:
-    """Keep every user's energy for the local day, and their alert level, current."""
+    """Keep every user's energy for the local day, and their alert level, current.
+
+    A sample that a lake withdraws is refunded, which can lower the level again.
+    """
     job = _Job(spark, data_dir, output_dir, feed, "quota_daily")
     table = job.versioned("quota_daily", USER_DAY, "local_date")
     settings = read_table(spark, data_dir, "quota_settings")
     columns = ["user_id", "timestamp_utc", "system_power_watt"]
-    job.run({"telemetry_raw": columns}, totals.track_quota, settings, table, time_zone, default_quota)
-    return table.read().select(*USER_DAY, "sample_count", *QUOTA_STANDING)
+    job.run_on_changes({"telemetry_raw": columns}, totals.track_quota, settings, table, time_zone, default_quota)
+    return table.read().where("sample_count > 0").select(*USER_DAY, "sample_count", *QUOTA_STANDING)
 
 
 def stream_quota_alert_job(
@@ -206,11 +210,16 @@ def stream_minute_close_job(
 def stream_minute_power(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Maintain each device's mean and peak power per minute from the cleaned samples."""
+    """Maintain each device's mean and peak power per minute from the cleaned samples.
+
+    A sample that a lake withdraws leaves its minute's count, mean and peak.
+    """
     job = _Job(spark, data_dir, output_dir, feed, "minute_power")
     table = job.versioned("minute_power", totals.DEVICE_MINUTE, "event_date")
-    job.run({"telemetry_clean": _POWER_SAMPLE}, totals.track_minutes, table)
-    return table.read().select("device_id", "minute_start", "sample_count", "mean_power_w", "peak_power_w")
+    source = sample_store(spark, data_dir, "telemetry_clean")
+    job.run_on_changes({"telemetry_clean": _POWER_SAMPLE}, totals.track_minutes, table, source)
+    measured = table.read().where("sample_count > 0")
+    return measured.select("device_id", "minute_start", "sample_count", "mean_power_w", "peak_power_w")
 
 
 def stream_sample_dedup(
@@ -406,6 +415,14 @@ class _Job:
             self.spark, self.data_dir, tables, self.progress_dir, lambda *rows: stream(*rows, *arguments)
         )
 
+    def run_on_changes(
+        self, tables: Mapping[str, Sequence[str]], stream: Callable[..., DataStreamWriter], *arguments
+    ) -> None:
+        """As ``run``, for a function that also takes back the samples which a lake withdraws."""
+        self.feed.run_on_changes(
+            self.spark, self.data_dir, tables, self.progress_dir, lambda *changes: stream(*changes, *arguments)
+        )
+
     def run_in_order(self, tables: Mapping[str, Sequence[str]], step: Callable[..., None], *arguments) -> None:
         """Call a function with each table's rows of every batch in arrival order, its number and further arguments."""
 

@@ -6,7 +6,7 @@ A table is the first that exists of: the versioned table ``<name>`` that a job h
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from urllib.parse import unquote
 
@@ -17,7 +17,7 @@ from wattledger.functions.columns import once
 from wattledger.functions.times import MICROSECOND, TimeRange, floor_instant, parse_instant, utc_date
 from wattledger.settings import Forecasting
 from wattledger.sources.files import Folder
-from wattledger.sources.lake import sample_store
+from wattledger.sources.lake import is_provisional, sample_store
 from wattledger.sources.layout import conformed, no_rows, table_path
 from wattledger.sources.schemas import PROVENANCE, TABLES, TIME_COLUMNS, Schema, ddl
 from wattledger.sources.versioned import VersionedTable
@@ -42,6 +42,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.drop("event_date")
 
 
+def read_definite(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table without the rows that a lake might still withdraw."""
+    if name in PROVENANCE and (store := sample_store(spark, data_dir, name)).ever_had_provisional():
+        return store.definite().select(*TABLES[name])
+    return read_table(spark, data_dir, name)
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder holds a table in any form."""
     plain = (Folder(spark, table_path(data_dir, name, file_format)) for file_format in _FILE_FORMATS)
@@ -62,18 +69,34 @@ def is_just_its_files(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The files of a plain table, for jobs that keep track of which ones they have had."""
+    """The files of a plain table, for jobs that keep track of which ones they have had.
+
+    A reader that wants ``only_definite`` rows gets none that a lake might still withdraw.
+    """
 
     spark: SparkSession
     path: str
     file_format: str
     schema: Schema
+    only_definite: bool = False
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, name: str) -> "TableFiles":
         file_format = _file_format(spark, data_dir, name)
         return cls(spark, table_path(data_dir, name, file_format), file_format, TABLES[name])
 
+    @classmethod
+    def of_samples(cls, spark: SparkSession, data_dir: str, name: str, only_definite: bool = False) -> "TableFiles":
+        """The raw or the cleaned table with the origins of its rows, which are null outside a lake."""
+        files = cls.of(spark, data_dir, name)
+        return replace(files, schema=files.schema | PROVENANCE[name], only_definite=only_definite)
+
+    @classmethod
+    def of_withdrawn(cls, spark: SparkSession, data_dir: str, name: str) -> "TableFiles":
+        """The rows that were taken out of the raw or the cleaned table. There need not be any yet."""
+        path = f"{sample_store(spark, data_dir, name).withdrawn.path}/event_date=*"
+        return cls(spark, path, "parquet", TABLES[name] | PROVENANCE[name])
+
     def listing(self) -> DataFrame:
         """The ``FILE_STAMP`` of each file that is there now. None of them is opened."""
         files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
@@ -84,13 +107,16 @@ class TableFiles:
         if not files:
             return no_rows(self.spark, self.schema)
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)) for file in files]
-        return self.spark.read.load(paths, self.file_format, ddl(self.schema), recursiveFileLookup=True)
+        return self._wanted(self.spark.read.load(paths, self.file_format, ddl(self.schema), recursiveFileLookup=True))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of the files that are there or arrive, however old a file claims to be."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
-        return reader.load(self.path, self.file_format, ddl(self.schema))
+        return self._wanted(reader.load(self.path, self.file_format, ddl(self.schema)))
+
+    def _wanted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~is_provisional()) if self.only_definite else rows
 
 
 def with_time_columns(samples: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.times import TimeRange, instant_of_micros, micros_of
 from wattledger.sources.files import Folder
-from wattledger.sources.schemas import TABLES, ddl
-from wattledger.sources.tables import FILE_NAME, TableFiles, read_table, receives_files
+from wattledger.sources.lake import is_provisional
+from wattledger.sources.schemas import PROVENANCE, TABLES, ddl
+from wattledger.sources.tables import FILE_NAME, TableFiles, read_definite, read_table, receives_files
 from wattledger.streaming.progress import interleaved, part_of
 from wattledger.streaming.reorder import NEVER, Arrivals, ReorderBuffer, Source
 
@@ -39,11 +40,15 @@ class Feed:
     Spark cannot follow a table that is one file, or versioned. Those of its rows that the job has
     not had yet are copied to an inbox, in ``waves`` by arrival time. The trigger "replay" treats
     folders in that way too.
+
+    A lake's ``provisional`` rows arrive like any others. Without them a job waits for the server's own
+    rows, and so counts no sample twice even if it cannot take back what it has published.
     """
 
     trigger: str = "available"
     waves: int = 3
     files_per_batch: int = 1000
+    provisional: bool = True
 
     def __post_init__(self) -> None:
         if self.waves < 1:
@@ -61,6 +66,22 @@ class Feed:
         inputs = _Inputs(self, spark, data_dir, tables, progress_dir)
         self._drive(inputs, lambda expected: job(*inputs.rows().values()))
 
+    def run_on_changes(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        tables: Mapping[str, Sequence[str]],
+        progress_dir: str,
+        job: Callable[..., DataStreamWriter],
+    ) -> None:
+        """As ``run``, for a job that can take samples back, and so stays equal to a report on the lake.
+
+        Each row has a ``weight``, 1 when it is added and -1 when it is withdrawn, and tells whether it
+        ``is_provisional``. A withdrawal can come in an earlier batch than the row that it takes back.
+        """
+        inputs = _Inputs(self, spark, data_dir, tables, progress_dir)
+        self._drive(inputs, lambda expected: job(*map(inputs.changes, tables)))
+
     def run_in_order(
         self,
         spark: SparkSession,
@@ -139,15 +160,13 @@ class _Inputs:
     ) -> None:
         self._feed, self._tables, self.checkpoint = feed, tables, f"{progress_dir}/checkpoint"
         self.inbox = inbox = _Inbox(spark, f"{progress_dir}/inbox", tables)
+        self._spark, self._data_dir, read = spark, data_dir, read_table if feed.provisional else read_definite
         self.undelivered = {
-            name: inbox.lacking(name, read_table(spark, data_dir, name))
+            name: inbox.lacking(name, read(spark, data_dir, name))
             for name in tables
             if feed.trigger == "replay" or inbox.holds(name) or not receives_files(spark, data_dir, name)
         }
-        self.files = {
-            name: inbox.files(name) if name in self.undelivered else TableFiles.of(spark, data_dir, name)
-            for name in tables
-        }
+        self.files = {name: inbox.files(name) if name in self.undelivered else self._own_files(name) for name in tables}
 
     def stream(self, name: str) -> DataFrame:
         return self.files[name].stream(None if name in self.undelivered else self._feed.files_per_batch)
@@ -155,6 +174,22 @@ class _Inputs:
     def rows(self) -> dict[str, DataFrame]:
         return {name: self.stream(name).select(*columns) for name, columns in self._tables.items()}
 
+    def changes(self, name: str) -> DataFrame:
+        """A table's added and withdrawn samples. What has passed through the inbox stays for good."""
+
+        def weighted(rows: DataFrame, weight: int, provisional: Column) -> DataFrame:
+            return rows.select(*self._tables[name], F.lit(weight).alias("weight"), provisional.alias("is_provisional"))
+
+        if name in self.undelivered or not self._feed.provisional:
+            return weighted(self.stream(name), 1, F.lit(False))
+        withdrawn = TableFiles.of_withdrawn(self._spark, self._data_dir, name).stream(self._feed.files_per_batch)
+        return weighted(self.stream(name), 1, is_provisional()).union(weighted(withdrawn, -1, F.lit(True)))
+
+    def _own_files(self, name: str) -> TableFiles:
+        if name in PROVENANCE:
+            return TableFiles.of_samples(self._spark, self._data_dir, name, only_definite=not self._feed.provisional)
+        return TableFiles.of(self._spark, self._data_dir, name)
+
 
 class _Inbox:
     """The rows that a job has been given, in a folder per wave. It is also the record of what they were."""

@@ -1,13 +1,20 @@
-"""Streams that keep a table of current totals."""
+"""Streams that keep a table of current totals.
 
-from pyspark.sql import DataFrame
+Sums are made of ``changes``, samples with a ``weight`` of 1 or -1, so a withdrawn sample leaves them
+again, in whichever order its two rows come. A key that has lost all its samples stays with a count of 0.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattledger.functions.times import floor_to_step
 from wattledger.operators.keys import of_known_devices
 from wattledger.operators.quota import USER_DAY, charges, rate_usage
+from wattledger.session import materialize
 from wattledger.settings import LOCAL_TIME_ZONE, Quota
+from wattledger.sources.lake import SampleStore
+from wattledger.sources.layout import Extent
 from wattledger.sources.tables import with_time_columns
 from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming.progress import accumulate
@@ -16,15 +23,15 @@ DEVICE_MINUTE = ("device_id", "minute_start")
 
 
 def track_quota(
-    samples: DataFrame,
+    changes: DataFrame,
     settings: DataFrame,
     table: VersionedTable,
     time_zone: str = LOCAL_TIME_ZONE,
     default: Quota = Quota(),
 ) -> DataStreamWriter:
     """Keep each user's energy per local day, and the alert level that it calls for."""
-    usage = charges(_timed(samples), time_zone).select(
-        *USER_DAY, F.lit(1).alias("sample_count"), F.col("energy_kwh").alias("daily_usage_kwh")
+    usage = charges(_timed(changes), time_zone).selectExpr(
+        *USER_DAY, "weight AS sample_count", "weight * energy_kwh AS daily_usage_kwh"
     )
 
     def add(rows: DataFrame) -> DataFrame:
@@ -54,18 +61,33 @@ def track_devices(samples: DataFrame, table: VersionedTable) -> DataStreamWriter
     return writer.foreachBatch(lambda changed, batch_id: table.upsert(changed))
 
 
-def track_minutes(samples: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Keep each device's mean and peak power per minute. A late row revises its own minute."""
-    readings = _timed(of_known_devices(samples).where(F.isnotnull("system_power_watt")))
-    return as_minutes(readings.withColumn("minute_start", floor_to_step("ts"))).writeStream.foreachBatch(
-        lambda batch, batch_id: accumulate(table, add_minutes(batch), add_minutes, batch_id)
-    )
+def track_minutes(changes: DataFrame, table: VersionedTable, source: SampleStore) -> DataStreamWriter:
+    """Keep each device's mean and peak power per minute. A late or a withdrawn row revises its own minute.
+
+    A peak cannot be subtracted. So where a provisional row comes or goes, its minute's peak is looked
+    up in the ``source`` of the changes, and the last of these lookups sees the minute as it stays.
+    """
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        peaks = _standing_peaks(batch.where("is_provisional"), source) if source.ever_had_provisional() else None
+
+        def add(totals: DataFrame) -> DataFrame:
+            if peaks is None:
+                return add_minutes(totals)
+            peak = F.when(F.isnull("standing"), F.col("peak_power_w")).otherwise(F.col("standing.watts"))
+            minutes = add_minutes(totals).join(peaks, list(DEVICE_MINUTE), "left")
+            return minutes.withColumn("peak_power_w", peak).drop("standing")
 
+        accumulate(table, add_minutes(as_minutes(batch, F.col("weight"))), add, batch_id)
 
-def as_minutes(readings: DataFrame) -> DataFrame:
-    """Each power reading as the totals of a minute that has no other."""
+    readings = _timed(of_known_devices(changes).where(F.isnotnull("system_power_watt")))
+    return readings.withColumn("minute_start", floor_to_step("ts")).writeStream.foreachBatch(revise)
+
+
+def as_minutes(readings: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Each power reading, taken ``weight`` times, as the totals of a minute that has no other."""
     watts = F.col("system_power_watt")
-    totals = F.lit(1).alias("sample_count"), watts.alias("total_watts"), watts.alias("peak_power_w")
+    totals = F.lit(weight).alias("sample_count"), (watts * weight).alias("total_watts"), watts.alias("peak_power_w")
     return readings.select("device_id", "event_date", "minute_start", *totals)
 
 
@@ -74,10 +96,22 @@ def add_minutes(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*DEVICE_MINUTE, "event_date").agg(
         F.sum("sample_count").alias("sample_count"),
         F.sum("total_watts").alias("total_watts"),
-        (F.sum("total_watts") / F.sum("sample_count")).alias("mean_power_w"),
+        F.try_divide(F.sum("total_watts"), F.sum("sample_count")).alias("mean_power_w"),
         F.max("peak_power_w").alias("peak_power_w"),
     )
 
 
+def _standing_peaks(readings: DataFrame, source: SampleStore) -> DataFrame:
+    """For the minutes of some readings, the most ``standing.watts`` that a table has now; null if none.
+
+    Only the range of those devices and minutes is read on each of their days.
+    """
+    minutes = materialize(readings.select(*DEVICE_MINUTE, "event_date").distinct())
+    ends = minutes.withColumn("ts", F.expr("explode(array(minute_start, minute_start + INTERVAL 1 MINUTE))"))
+    nearby = source.read(Extent.of(ends, "event_date", ["device_id", "ts"]))
+    found = minutes.join(nearby.withColumn("minute_start", floor_to_step("ts")), list(DEVICE_MINUTE), "left")
+    return found.groupBy(*DEVICE_MINUTE).agg(F.struct(F.max("system_power_watt").alias("watts")).alias("standing"))
+
+
 def _timed(samples: DataFrame) -> DataFrame:
     return with_time_columns(samples).where(F.isnotnull("ts"))
