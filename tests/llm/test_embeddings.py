@@ -10,9 +10,11 @@ import pytest
 
 from tests.llm.corpus import in_order, smallest_reachable, table
 from wattledger.llm.embeddings import _place, group_similar_vectors
+from wattledger.llm.pivots import Extents, Pivots, cheapest_pivots
 
 VECTOR = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
+RADIUS = math.sqrt(0.2)
 
 
 def groups_by_brute_force(rows):
@@ -28,6 +30,23 @@ def groups_by_brute_force(rows):
     return [(n, degrees[at], least[at], n == least[at]) for at, n in enumerate(ids)]
 
 
+def normalized(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def clustered(count, clusters=40, seed=0):
+    """Made-up embeddings whose cosine is about 0.7 within a cluster, too little for a link, and 0 across."""
+    random = np.random.default_rng(seed)
+    centres = normalized(random.normal(size=(clusters, 64)))
+    return normalized(centres[random.integers(clusters, size=count)] + random.normal(0, 0.08, (count, 64)))
+
+
+def placed_in_measured_cells(pivots, units):
+    extents = Extents.empty(len(pivots))
+    pivots.measure(units, extents)
+    return pivots.place(units, extents)
+
+
 @pytest.mark.parametrize("block_rows", [25, 8192])
 def test_links_and_groups_are_those_of_all_pairs(spark, block_rows):
     random = np.random.default_rng(0)
@@ -43,10 +62,61 @@ def test_links_and_groups_are_those_of_all_pairs(spark, block_rows):
 def test_only_vectors_near_a_boundary_visit_another_cell():
     """The cells 0 and 1 lie around the two axes, and 2 and 3 are their cores."""
     batch = pa.record_batch({"embedding": [[1.0, 0.1], [1.0, -0.5], [-0.9, 1.0], [1.0, 0.9], [0.9, 1.0]]})
-    (placed,) = _place(np.eye(2), math.sqrt(0.2), iter([batch]))
+    filled_to_the_boundaries = Extents(np.full((2, 2), [2.0, RADIUS / 2]), np.zeros((2, 2)))
+    (placed,) = _place(Pivots(np.eye(2), RADIUS), filled_to_the_boundaries, iter([batch]))
     assert placed["cells"].to_pylist() == [[2], [0, 2], [1], [0], [0, 1]]
 
 
+def test_a_cell_whose_residents_keep_away_from_the_boundary_is_not_visited():
+    _, visited = placed_in_measured_cells(Pivots(np.eye(2), RADIUS), normalized(np.array([[1.0, -0.5], [0.9, 1.0]])))
+    assert np.flatnonzero(visited[1]).tolist() == [1]
+
+
+def test_links_that_are_planted_within_and_between_clusters_are_all_found(spark):
+    random, members = np.random.default_rng(1), clustered(4000)
+    around_the_limit = normalized(members[:500] + random.normal(0, 0.06, (500, 64)))
+    bridges = [normalized(np.linspace(members[n], members[n + 1], 6)) for n in range(600, 640, 2)]
+    units = np.vstack([members, around_the_limit, *bridges])
+    links = np.argwhere(np.triu(units @ units.T >= 0.9, 1))
+    degrees = np.bincount(links.ravel(), minlength=len(units))
+    least = smallest_reachable(range(len(units)), links.tolist())
+    grouped = group_similar_vectors(table(spark, VECTOR, list(enumerate(units.tolist()))))
+    assert len(links) > 300
+    assert sorted(grouped.collect()) == [(n, degrees[n], least[n], n == least[n]) for n in range(len(units))]
+
+
+@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("dimensions", [2, 3, 5])
+def test_every_two_neighbours_meet_in_exactly_one_cell(dimensions, seed):
+    units = normalized(np.random.default_rng(seed).normal(size=(150, dimensions)))
+    home, visited = placed_in_measured_cells(Pivots(units[:8], RADIUS), units)
+    for one, other in np.argwhere(np.triu(units @ units.T >= 0.9, 1)):
+        assert sum(visited[one, cell] and visited[other, cell] for cell in {home[one], home[other]}) == 1
+
+
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_clustered_vectors_stay_at_home_however_many_they_are(count):
+    units = clustered(count)
+    pivots = cheapest_pivots(units[: count // 8], count, RADIUS, 8192, count // 64)
+    home, visited = placed_in_measured_cells(pivots, units)
+    assert visited.sum() < 1.05 * count and np.bincount(home).max() < count / 20
+
+
+def test_even_vectors_get_few_cells_and_a_heap_of_near_copies_among_them_a_core():
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(6000, 64))
+    vectors[::3] = 1 + random.normal(0, 0.05, (2000, 64))
+    pivots = cheapest_pivots(normalized(vectors)[1:], 50_000, RADIUS, 8192, 750)
+    home, _ = placed_in_measured_cells(pivots, normalized(vectors))
+    assert len(pivots) < 20 and (home[::3] >= len(pivots)).all()
+
+
 def test_a_table_without_any_usable_vector(spark):
     assert group_similar_vectors(table(spark, VECTOR, [])).collect() == []
     assert group_similar_vectors(table(spark, VECTOR, [(1, None)])).collect() == [(1, 0, 1, True)]
+
+
+@pytest.mark.parametrize("min_cosine, links", [(-1, 2), (1, 0)])
+def test_the_widest_and_the_narrowest_range(spark, min_cosine, links):
+    vectors = table(spark, VECTOR, [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.0, 1.0])])
+    assert {row.n_links for row in group_similar_vectors(vectors, min_cosine).collect()} == {links}

@@ -32,7 +32,7 @@ _SAMPLED_PER_PIVOT = 8
 _SAMPLED_NUMBERS = 1 << 22
 # A smaller cell is not worth a call into Python.
 _LEAST_MEAN_CELL = 64
-_EXTENTS = "cell long, radius double, margins binary"
+_EXTENTS = "pivot long, radii array<double>, margins binary"
 
 
 def group_similar_vectors(
@@ -117,26 +117,26 @@ def _choose_pivots(nodes: DataFrame, radius: float, block_rows: int, max_pivots:
 
 
 def _extents(nodes: DataFrame, pivots: Pivots) -> Extents:
-    """Measure the cells over all vectors. A task reports a row per cell, and one per cell is collected."""
+    """Measure the cells over all vectors. A task reports a row per pivot, and one per pivot is collected."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Extents.empty(len(pivots))
         for _, units in _with_units(batches):
             pivots.measure(units, seen)
-        if len(cells := np.flatnonzero(seen.radii >= 0)):
-            margins = [row.tobytes() for row in seen.margins[cells]]
-            yield pa.record_batch({"cell": cells, "radius": seen.radii[cells], "margins": margins})
+        if len(met := np.flatnonzero(seen.radii.max(axis=1) >= 0)):
+            margins = [row.tobytes() for row in seen.margins[met]]
+            yield pa.record_batch({"pivot": met, "radii": seen.radii[met].tolist(), "margins": margins})
 
-    def of_cell(parts: pa.Table) -> pa.Table:
+    def of_pivot(parts: pa.Table) -> pa.Table:
         margins = np.min([np.frombuffer(part, np.float32) for part in parts["margins"].to_pylist()], axis=0)
-        radius = parts["radius"].to_numpy().max()
-        return pa.table({"cell": parts["cell"][:1], "radius": [radius], "margins": [margins.tobytes()]})
+        radii = np.max(parts["radii"].to_pylist(), axis=0)
+        return pa.table({"pivot": parts["pivot"][:1], "radii": [radii], "margins": [margins.tobytes()]})
 
     tasks = nodes.select("embedding").coalesce(2 * nodes.sparkSession.sparkContext.defaultParallelism)
-    cells = tasks.mapInArrow(of_task, _EXTENTS).groupBy("cell").applyInArrow(of_cell, _EXTENTS)
+    cells = tasks.mapInArrow(of_task, _EXTENTS).groupBy("pivot").applyInArrow(of_pivot, _EXTENTS)
     extents = Extents.empty(len(pivots))
-    for cell, radius, margins in cells.collect():
-        extents.widen(cell, radius, np.frombuffer(margins, np.float32))
+    for pivot, radii, margins in cells.collect():
+        extents.widen(pivot, radii, np.frombuffer(margins, np.float32))
     return extents
 
 

@@ -4,6 +4,7 @@ Of k pivots, the cells 0 to k - 1 hold the vectors that are nearest to each. Tho
 radius of their pivot lie in its core instead, the cells k to 2k - 1.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,7 +13,7 @@ import numpy as np
 # Widens the boundaries by more than rounding can move a distance.
 _ROUNDING = 1e-6
 # The least distances between pivots that are tried. Unrelated vectors are about 1.4 apart.
-_SPACINGS = (1.4, 1.25, 1.1, 0.9, 0.7, 0.0)
+_SPACINGS = (1.4, 1.3, 1.2, 1.1, 1.0, 0.9, 0.8, 0.7, 0.6, 0.0)
 _CENTRING_STEPS = 2
 # Shuffling a vector takes about as long as comparing it with this many others.
 _COMPARISONS_PER_MOVE = 1000
@@ -20,22 +21,22 @@ _COMPARISONS_PER_MOVE = 1000
 
 @dataclass(frozen=True)
 class Extents:
-    """How far the residents of each cell reach, those of its core aside.
+    """How far the residents of the cells reach. A cell without any reaches nowhere.
 
-    ``radii[q]`` is their greatest distance from their pivot q. ``margins[q, p]`` is the least by which
-    their cosine with q exceeds that with the pivot p. A cell without residents reaches nowhere.
+    ``radii[q]`` has the greatest distance from the pivot q in its cell, and that in its core. ``margins[q, p]``
+    is the least by which, in that cell, the cosine with q exceeds that with the pivot p.
     """
 
     radii: np.ndarray
     margins: np.ndarray
 
     @classmethod
-    def empty(cls, cells: int) -> "Extents":
-        return cls(np.full(cells, -np.inf), np.full((cells, cells), np.inf, np.float32))
+    def empty(cls, pivots: int) -> "Extents":
+        return cls(np.full((pivots, 2), -np.inf), np.full((pivots, pivots), np.inf, np.float32))
 
-    def widen(self, cell: int, radius: float, margins: np.ndarray) -> None:
-        self.radii[cell] = max(self.radii[cell], radius)
-        self.margins[cell] = np.minimum(self.margins[cell], margins)
+    def widen(self, pivot: int, radii: Sequence[float], margins: np.ndarray) -> None:
+        self.radii[pivot] = np.maximum(self.radii[pivot], radii)
+        self.margins[pivot] = np.minimum(self.margins[pivot], margins)
 
 
 @dataclass(frozen=True)
@@ -51,12 +52,13 @@ class Pivots:
     def measure(self, units: np.ndarray, extents: Extents) -> None:
         """Widen extents by some vectors. One on a boundary counts on both sides, so rounding cannot misplace it."""
         cosines = self._cosines(units)
-        best = cosines.max(axis=1, keepdims=True)
-        rows, cells = np.nonzero((cosines >= best - _ROUNDING) & (_distances(best) > self.radius / 2 - 2 * _ROUNDING))
-        for cell in np.unique(cells):
-            residents = cosines[rows[cells == cell]]
-            own = residents[:, [cell]]
-            extents.widen(cell, _distances(own).max(), (own - residents).min(axis=0))
+        rows, nearest = np.nonzero(cosines >= cosines.max(axis=1, keepdims=True) - _ROUNDING)
+        for pivot in np.unique(nearest):
+            residents = cosines[rows[nearest == pivot]]
+            away = _distances(residents[:, pivot])
+            in_cell, in_core = away > self.radius / 2 - 2 * _ROUNDING, away <= self.radius / 2
+            margins = (residents[:, [pivot]] - residents)[in_cell].min(axis=0, initial=np.inf)
+            extents.widen(pivot, [away[part].max(initial=-np.inf) for part in (in_cell, in_core)], margins)
 
     def place(self, units: np.ndarray, extents: Extents) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's home, and for every cell whether it takes part there.
@@ -68,11 +70,11 @@ class Pivots:
         """
         cosines, cells, reach = self._cosines(units), np.arange(len(self)), self.radius + _ROUNDING
         own, best, away = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True), _distances(cosines)
-        in_core, is_own = _distances(best) <= self.radius / 2 - _ROUNDING, own[:, None] == cells
-        its_turn = ((own[:, None] < cells) == ((own[:, None] + cells) % 2 == 0)) | is_own
+        in_core = _distances(best) <= self.radius / 2 - _ROUNDING
+        its_turn = ((own[:, None] < cells) == ((own[:, None] + cells) % 2 == 0)) | (own[:, None] == cells)
         near_plane = best - cosines + extents.margins[:, own].T <= reach * self._between[own] + _ROUNDING
-        near_cell = is_own | (near_plane & (away <= extents.radii + reach))
-        visited = np.hstack([near_cell & its_turn & ~in_core, (away <= 1.5 * reach) & (its_turn | ~in_core)])
+        near_cell, near_core = (away <= radii + reach for radii in extents.radii.T)
+        visited = np.hstack([near_cell & near_plane & its_turn & ~in_core, near_core & (its_turn | ~in_core)])
         return own + in_core[:, 0] * len(self), visited
 
     @cached_property
@@ -90,10 +92,12 @@ def cheapest_pivots(sample: np.ndarray, total: int, radius: float, block_rows: i
     Clustered vectors get about a pivot per cluster. Where nothing can be pruned, more cells only mean
     more visits, and a few large ones win.
     """
-    fitted, held_out = sample[::2], sample[1::2]
-    spacings = sorted({max(spacing, radius) for spacing in _SPACINGS}, reverse=True)
-    tried = (Pivots(_centred(_spaced(fitted, spacing, most), fitted, radius), radius) for spacing in spacings)
-    return Pivots(min(tried, key=lambda pivots: _cost(pivots, held_out, total, block_rows)).points, radius)
+    fitted, held_out, tried = sample[::2], sample[1::2], []
+    for spacing in sorted({max(spacing, radius) for spacing in _SPACINGS}, reverse=True):
+        tried.append(_centred(spaced := _spaced(fitted, spacing, most), fitted, radius))
+        if len(spaced) == most:
+            break
+    return Pivots(min(tried, key=lambda points: _cost(Pivots(points, radius), held_out, total, block_rows)), radius)
 
 
 def _spaced(sample: np.ndarray, spacing: float, most: int) -> np.ndarray:
@@ -130,7 +134,7 @@ def _cost(pivots: Pivots, sample: np.ndarray, total: int, block_rows: int) -> fl
         pivots.measure(some, seen)
     np.fill_diagonal(seen.margins, np.inf)
     closest = np.nan_to_num(seen.margins.min(axis=1, keepdims=True), posinf=0)
-    expected = Extents(np.full(len(pivots), np.inf), np.broadcast_to(closest, seen.margins.shape))
+    expected = Extents(np.maximum(seen.radii, [np.inf, -np.inf]), np.broadcast_to(closest, seen.margins.shape))
     hosts, visits = np.zeros((2, 2 * len(pivots)))
     for some in _in_lots(sample):
         home, visited = pivots.place(some, expected)
