@@ -111,6 +111,23 @@ def test_models_beyond_the_memory_bound_lose_no_gram(spark, identifier):
     assert [row.doc_id for row in drop_unidentified(docs, in_turns, ["cc", "und"]).collect()] == [2]
 
 
+def test_a_language_too_large_for_one_task_is_built_and_scored_in_parts_with_the_same_bits(spark):
+    random, letters = Random(1), [chr(0x4E00 + n) for n in range(700)]
+    texts = ["".join(random.choices(letters, k=300)) for _ in range(20)]
+    docs = documents(spark, [(n, text, lang) for n, text in enumerate(texts) for lang in ("z", "y")])
+    whole, divided = train_language_identifier(docs), train_language_identifier(docs, max_grams=1000)
+    held = [sum(file.grams for part in group.values() for file in part.files) for group in divided.models.groups]
+    counts = Counter(gram for text in texts for gram in spelled(text))
+    assert max(held) <= 1000 < len(counts) and sum(held) == 2 * len(counts)
+
+    probes = [texts[0][:12] + texts[1][:12], "unseen letters", *texts]
+    found = verdicts(spark, divided, probes)
+    assert found == verdicts(spark, whole, probes) and {verdict.lang for verdict in found} == {"y"}
+    for probe, verdict in zip(probes[:2], found):
+        expected = -np.log2([chance_by_the_book(counts, gram) for gram in spelled(probe)]).mean()
+        assert verdict.cross_entropy == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_report_picks_the_language_that_the_books_formula_picks(spark, tmp_path):
     rows = [(n, spoken(lang, n, 3), lang) for n, lang in enumerate(8 * ["aa", "bb"])] + [(99, "ak lo", None)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

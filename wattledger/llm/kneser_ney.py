@@ -1,13 +1,16 @@
 """Character 4-grams, and an interpolated Kneser-Ney model of them in sorted hash arrays.
 
 A gram is one integer: four symbols of 16 bits, the latest in the lowest bits. Masking it gives the
-gram of a lower order, and shifting it gives its context.
+gram of a lower order, and clearing its last symbol gives its context.
+
+A gram, its lower orders down to the second and all their contexts have the same last symbol but one.
+That symbol decides the *shard*, so shards are counted and looked up independently. They have only a
+small ``Tally`` in common. Hashes begin with the shard, so the arrays of successive shards join up sorted.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -19,6 +22,8 @@ from wattledger.llm.arrays import Ragged, find, mix
 
 ORDER = 4
 SYMBOL_BITS = 16
+_SHARD_BITS = 8
+SHARDS = 1 << _SHARD_BITS
 _SPACES = sum(ord(" ") << SYMBOL_BITS * place for place in range(ORDER))
 # Letters beyond 16 bits are folded into the surrogate and private-use codes, where no letter lies.
 _SPARE_SYMBOLS = range(0xD800, 0xF900)
@@ -48,61 +53,148 @@ def character_grams(texts: pa.Array, symbol_of: np.ndarray) -> Ragged:
     return symbols.holding(grams)
 
 
+def shard_of(grams: np.ndarray) -> np.ndarray:
+    """The shard that holds what a model knows about each gram."""
+    return grams >> SYMBOL_BITS & SHARDS - 1
+
+
 class _Table(NamedTuple):
     """Values by the sorted hashes of their keys. One more value, the last, stands for unknown keys."""
 
     hashes: np.ndarray
     values: np.ndarray
 
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        return self.values[find(self.hashes, _hashed(keys))]
+
+
+class _Counted(NamedTuple):
+    """One order before its discount is known, by sorted hashes.
+
+    The ``grams`` have ``counts`` and their contexts' ``totals``. The ``variety`` of the ``contexts`` is
+    their number of different followers over their total.
+    """
+
+    grams: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    contexts: np.ndarray
+    variety: np.ndarray
+
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, unknown: float) -> "_Table":
-        hashes = mix(keys)
+    def of(cls, grams: np.ndarray, counts: np.ndarray) -> "_Counted":
+        contexts, context, followers = np.unique(_hashed(_context(grams)), return_inverse=True, return_counts=True)
+        hashes, totals = _hashed(grams), np.bincount(context, counts)
         order = np.argsort(hashes)
-        return cls(hashes[order], np.append(values[order], unknown).astype(np.float32))
+        counts, own_totals, variety = map(np.float32, (counts[order], totals[context[order]], followers / totals))
+        return cls(hashes[order], counts, own_totals, contexts, variety)
+
+    def discounted(self, once: int, twice: int) -> tuple[_Table, _Table]:
+        """The chances and the backoffs, given how many grams of the whole order were seen once and twice."""
+        discount = (once + 1) / (once + 1 + 2 * (twice + 1))
+        chances, backoffs = np.append((self.counts - discount) / self.totals, 0), np.append(discount * self.variety, 1)
+        return _Table(self.grams, np.float32(chances)), _Table(self.contexts, np.float32(backoffs))
+
+
+class Tally(NamedTuple):
+    """What the shards of a model add up to, which never outgrows the alphabet.
+
+    From order 2 on, so many grams were seen ``once`` and ``twice``. The ``symbols`` have followed so
+    many different ``predecessors``.
+    """
+
+    once: np.ndarray
+    twice: np.ndarray
+    symbols: np.ndarray
+    predecessors: np.ndarray
+
+    @classmethod
+    def summed(cls, tallies: Iterable["Tally"]) -> "Tally":
+        once, twice, symbols, predecessors = zip(*tallies)
+        distinct, symbol = np.unique(np.concatenate(symbols), return_inverse=True)
+        return cls(sum(once), sum(twice), distinct, np.bincount(symbol, np.concatenate(predecessors)).astype(np.int64))
+
+    @classmethod
+    def read(cls, file: BinaryIO) -> "Tally":
+        return cls(*(read_array(file) for _ in cls._fields))
+
+    def write(self, file: BinaryIO) -> None:
+        for array in self:
+            write_array(file, array)
+
+
+class Shard(NamedTuple):
+    """The counts of a model's grams in one shard, from order 2 on."""
+
+    orders: Sequence[_Counted]
+
+    @classmethod
+    def read(cls, file: BinaryIO) -> "Shard":
+        return cls([_Counted(*(read_array(file) for _ in _Counted._fields)) for _ in range(ORDER - 1)])
+
+    def write(self, file: BinaryIO) -> None:
+        for array in (array for counted in self.orders for array in counted):
+            write_array(file, array)
 
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        return self.values[find(self.hashes, mix(keys))]
+
+def count_shard(grams: np.ndarray, counts: np.ndarray) -> tuple[Shard, Tally]:
+    """From all distinct grams of a shard with their counts, the shard and its part of the tally."""
+    orders = []
+    for order in range(ORDER, 1, -1):
+        orders.insert(0, _Counted.of(grams, counts))
+        grams, counts = np.unique(grams & _mask(order - 1), return_counts=True)
+    once, twice = np.transpose([_once_and_twice(counted.counts) for counted in orders])
+    return Shard(orders), Tally(once, twice, grams.view(np.int64), counts)
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The model of distinct grams with their counts: from order 1 on, the discounted chances and the backoffs.
+    """A model, or a range of its ``shards``: from order 1 on, the discounted chances and the backoffs.
 
     Each order discounts its counts and gives the freed mass to the next lower one. Lower orders count
     after how many different symbols a gram was seen, and the lowest backs off to all symbols alike.
     """
 
     orders: Sequence[tuple[_Table, _Table]]
+    shards: range
 
     @classmethod
     def of_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "KneserNey":
-        orders = []
-        for order in range(ORDER, 0, -1):
-            once, twice = np.count_nonzero(counts == 1) + 1, np.count_nonzero(counts == 2) + 1
-            discount = once / (once + 2 * twice)
-            contexts, context, followers = np.unique(grams >> SYMBOL_BITS, return_inverse=True, return_counts=True)
-            totals = np.bincount(context, counts)
-            discounted = _Table.of(grams, (counts - discount) / totals[context], unknown=0)
-            orders.insert(0, (discounted, _Table.of(contexts, discount * followers / totals, unknown=1)))
-            grams, counts = np.unique(grams & _mask(order - 1), return_counts=True)
-        return cls(orders)
+        """The whole model of distinct grams with their counts."""
+        every_shard, tally = count_shard(grams, counts)
+        return cls.of_shards([every_shard], tally, range(SHARDS))
 
     @classmethod
-    def read(cls, file: BinaryIO) -> "KneserNey":
-        tables = (_Table(read_array(file), read_array(file)) for _ in range(2 * ORDER))
-        return cls(list(batched(tables, 2)))
-
-    def write(self, file: BinaryIO) -> None:
-        for array in (array for tables in self.orders for table in tables for array in table):
-            write_array(file, array)
+    def of_shards(cls, filled: Iterable[Shard], tally: Tally, shards: range) -> "KneserNey":
+        """Join, in their order, those shards of a range that hold any gram."""
+        lowest = _Counted.of(tally.symbols.view(np.uint64), tally.predecessors)
+        orders = [lowest.discounted(*_once_and_twice(lowest.counts))]
+        for parts, once, twice in zip(zip(*(shard.orders for shard in filled)), tally.once, tally.twice):
+            orders.append(_Counted(*map(np.concatenate, zip(*parts))).discounted(once, twice))
+        return cls(orders, shards)
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The information in the last symbol of each gram, given the ones before."""
-        chance = np.full(len(grams), 0.5**SYMBOL_BITS)
+        """The information in the last symbol of each gram, given the ones before; 0 in other shards."""
+        shard, bits = shard_of(grams), np.zeros(len(grams))
+        own = np.flatnonzero((shard >= self.shards.start) & (shard < self.shards.stop))
+        chance = np.full(len(own), 0.5**SYMBOL_BITS)
         for order, (discounted, backoff) in enumerate(self.orders, start=1):
-            ends = grams & _mask(order)
-            chance = discounted.get(ends) + backoff.get(ends >> SYMBOL_BITS) * chance
-        return -np.log2(chance)
+            ends = grams[own] & _mask(order)
+            chance = discounted.get(ends) + backoff.get(_context(ends)) * chance
+        bits[own] = -np.log2(chance)
+        return bits
+
+
+def _once_and_twice(counts: np.ndarray) -> tuple[int, int]:
+    return np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+
+
+def _hashed(keys: np.ndarray) -> np.ndarray:
+    return shard_of(keys) << 64 - _SHARD_BITS | mix(keys) >> _SHARD_BITS
+
+
+def _context(grams: np.ndarray) -> np.ndarray:
+    return grams >> SYMBOL_BITS << SYMBOL_BITS
 
 
 def _mask(symbols: int) -> int:

@@ -6,10 +6,11 @@ costs, and read backwards what the same letters cost when they are no language.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache, reduce
-from typing import NamedTuple
+from functools import lru_cache
+from itertools import pairwise
+from typing import BinaryIO, NamedTuple
 from uuid import uuid4
 
 import numpy as np
@@ -22,11 +23,24 @@ from wattledger.functions.columns import ColumnOrName
 from wattledger.llm.arrays import Ragged, logistic, small_batches, small_slices
 from wattledger.llm.byte_ranges import open_folder
 from wattledger.llm.frames import in_small_batches
-from wattledger.llm.kneser_ney import KneserNey, character_grams, symbol_table
+from wattledger.llm.kneser_ney import (
+    SHARDS,
+    SYMBOL_BITS,
+    KneserNey,
+    Shard,
+    Tally,
+    character_grams,
+    count_shard,
+    symbol_table,
+)
 from wattledger.session import scratch_dir
 
 UNDETERMINED = "und"
 _VERDICT = "lang string, cross_entropy double, score double, rejected boolean"
+_SHARD_FILES = "counted string, lang string, shard long, file string, grams long"
+_TALLIES = ", ".join(f"{name} array<long>" for name in Tally._fields)
+# Bits are added as whole multiples of this, whose sum is the same wherever a model is divided.
+_BIT_UNIT = 2.0**-20
 _CALIBRATION_FOLDS = 10
 _GRAMS_IN_A_TASK = 1 << 20
 # Where the models take turns, each turn serves this much text, so that loading them costs little beside it.
@@ -40,29 +54,65 @@ class Calibration(NamedTuple):
     reversed: float
 
 
+class ShardFile(NamedTuple):
+    """The ``file`` of one shard of a language, its number of ``grams``, and the file of the language's ``tally``."""
+
+    shard: int
+    file: str
+    grams: int
+    tally: str
+
+
+class ModelPart(NamedTuple):
+    """A range of a language's shards, and the files of those that hold any gram."""
+
+    shards: range
+    files: Sequence[ShardFile]
+
+
 @dataclass(frozen=True)
 class StoredModels:
     """The languages' hash arrays as files in a shared folder, in ``groups`` of which a task holds one at a time."""
 
     path: str
-    groups: Sequence[Mapping[str, str]]
+    groups: Sequence[Mapping[str, ModelPart]]
 
     @classmethod
-    def grouped(cls, path: str, models: Iterable[tuple[str, str, int]], max_grams: int) -> "StoredModels":
-        """Fill groups in the order of the names from triples of a language, its file and its number of grams."""
+    def grouped(cls, path: str, models: Mapping[str, Iterable[ShardFile]], max_grams: int) -> "StoredModels":
+        """Fill groups in the order of the names. A language that does not fit goes on in the next group."""
         groups, room = [], 0
-        for lang, file, grams in sorted(models):
-            if grams > room:
-                groups, room = [*groups, {}], max_grams
-            groups[-1][lang], room = file, room - grams
+        for lang in sorted(models):
+            files = sorted(models[lang])
+            for file, (start, stop) in zip(files, pairwise([0, *(file.shard for file in files[1:]), SHARDS])):
+                if file.grams > room:
+                    groups, room = [*groups, {}], max_grams
+                begun = groups[-1].get(lang, ModelPart(range(start, start), []))
+                groups[-1][lang] = ModelPart(range(begun.shards.start, stop), [*begun.files, file])
+                room -= file.grams
         return cls(path, groups)
 
     def load(self, group: int) -> dict[str, KneserNey]:
-        (files, folder), models = open_folder(self.path), {}
-        for lang, name in self.groups[group].items():
+        files, folder = open_folder(self.path)
+
+        def read(kind: type[Shard | Tally], name: str) -> Shard | Tally:
             with files.open_input_stream(f"{folder}/{name}") as file:
-                models[lang] = KneserNey.read(file)
-        return models
+                return kind.read(pa.BufferReader(file.read_buffer()))
+
+        def model(part: ModelPart) -> KneserNey:
+            filled = (read(Shard, shard.file) for shard in part.files)
+            return KneserNey.of_shards(filled, read(Tally, part.files[0].tally), part.shards)
+
+        return {lang: model(part) for lang, part in self.groups[group].items()}
+
+    def turns[Batch: (pa.Array, pa.RecordBatch)](self, batches: Iterator[Batch]) -> Iterator[list[Batch]]:
+        """A task's batches in lots, each of which all groups serve before the next is read."""
+        some, size = [], 0
+        for batch in batches:
+            some.append(batch)
+            if (size := size + batch.nbytes) >= _TEXT_BYTES_PER_TURN or len(self.groups) <= 1:
+                yield some
+                some, size = [], 0
+        yield some
 
 
 @dataclass(frozen=True)
@@ -85,7 +135,7 @@ class LanguageIdentifier:
         def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             symbol_of, groups = symbol_table(), range(len(self.models.groups))
             models_of = lru_cache(maxsize=1)(self.models.load)
-            for turn in _gathered(batches, _TEXT_BYTES_PER_TURN if len(groups) > 1 else 0):
+            for turn in self.models.turns(batches):
                 contests = [[_Contest(texts[part]) for part in small_slices(texts)] for texts in turn]
                 for group in groups:
                     for contest in (contest for of_batch in contests for contest in of_batch):
@@ -103,11 +153,11 @@ class LanguageIdentifier:
 def train_language_identifier(docs: DataFrame, max_grams: int = 8_000_000) -> LanguageIdentifier:
     """Learn the languages of all documents that have a ``text`` with letters and a ``lang``.
 
-    All their characters are counted, and all grams kept. One task per language turns its distinct
-    grams into hash arrays in the shared folder, and only their names are collected. Languages with more
-    than ``max_grams`` together take turns in a scoring task, which changes no verdict and shuffles
-    nothing. A tenth of the texts, chosen by hash so that copies stay together, calibrates the rejection
-    against models made without them.
+    All their characters are counted, and all grams kept. Each language is cut into 256 shards, which
+    tasks turn into hash arrays in the shared folder, and only their names are collected. Shards with more
+    than ``max_grams`` together take turns in a scoring task, also those of one language. That changes no
+    verdict and shuffles nothing. A tenth of the texts, chosen by hash so that copies stay together,
+    calibrates the rejection against models made without them.
 
     Repeated rows count as often as they occur, and further columns are ignored. From an empty table
     no language is learned.
@@ -118,12 +168,14 @@ def train_language_identifier(docs: DataFrame, max_grams: int = 8_000_000) -> La
     counts = partial_counts.groupBy("lang", "gram").agg(
         F.sum("n").alias("all"), F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("n"))).alias("held_in")
     )
-    written = counts.groupBy("lang").applyInArrow(
-        lambda own: _write_models(own, path), "counted string, lang string, file string, grams long"
-    )
-    files = defaultdict(list)
-    for counted, *model in written.collect():
-        files[counted].append(tuple(model))
+    shard = F.shiftright("gram", SYMBOL_BITS).bitwiseAND(SHARDS - 1)
+    by_shard = counts.withColumn("shard", shard).groupBy("lang", "shard")
+    shards = by_shard.applyInArrow(lambda own: _write_shard(own, path), f"{_SHARD_FILES}, {_TALLIES}")
+    by_model = shards.groupBy("counted", "lang")
+    written = by_model.applyInArrow(lambda own: _write_tally(own, path), f"{_SHARD_FILES}, tally string")
+    files = defaultdict(lambda: defaultdict(list))
+    for counted, lang, *file in written.collect():
+        files[counted][lang].append(ShardFile(*file))
     whole, held_in = (StoredModels.grouped(path, files[counted], max_grams) for counted in ("all", "held_in"))
     return LanguageIdentifier(whole, _calibrate(held_in, texts.where("held_out")))
 
@@ -140,12 +192,18 @@ class _Contest:
     def __init__(self, texts: pa.Array) -> None:
         self._texts, self._langs = texts, np.full(len(texts), UNDETERMINED, object)
         self._lowest, self._scores = np.full(len(texts), np.inf), np.zeros(len(texts))
+        self._bits = np.zeros(len(texts))
 
     def enter(
         self, models: Mapping[str, KneserNey], calibrations: Mapping[str, Calibration], symbol_of: np.ndarray
     ) -> None:
+        """Take in the next group of models. A language competes once its last shard has been added."""
         grams = character_grams(self._texts, symbol_of)
-        for lang, entropy in zip(models, _cross_entropies(grams, models.values())):
+        for (lang, model), bits in zip(models.items(), _bits(grams, models.values())):
+            self._bits = bits + self._bits if model.shards.start else bits
+            if model.shards.stop < SHARDS:
+                continue
+            entropy = _per_character(self._bits, grams)
             best, calibration = entropy < self._lowest, calibrations.get(lang)
             self._langs[best], self._lowest[best] = lang, entropy[best]
             self._scores[best] = _score(calibration, entropy[best], grams.sizes[best]) if calibration else 1.0
@@ -157,16 +215,6 @@ class _Contest:
         return pa.StructArray.from_arrays([langs, lowest, self._scores, rejected], names)
 
 
-def _gathered(batches: Iterator[pa.Array], least_bytes: int) -> Iterator[list[pa.Array]]:
-    some, size = [], 0
-    for texts in batches:
-        some.append(texts)
-        if (size := size + texts.nbytes) >= least_bytes:
-            yield some
-            some, size = [], 0
-    yield some
-
-
 def _score(calibration: Calibration, entropy: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     typical, backwards = calibration
     strangeness = (entropy - typical) / (backwards - typical)
@@ -202,44 +250,66 @@ def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
 
 
-def _write_models(counts: pa.Table, path: str) -> pa.Table:
-    """Store a language's model of ``all`` its texts, and that of those ``held_in`` if there are any."""
-    (files, folder), written = open_folder(path), []
-    files.create_dir(folder)
+def _write_shard(counts: pa.Table, path: str) -> pa.Table:
+    """Store a language's shard as counted in ``all`` its texts, and in those ``held_in`` if they reach it."""
+    key, written = counts.select(["lang", "shard"])[:1].to_pylist()[0], []
     for counted in ("all", "held_in"):
         if seen := counts.filter(pc.greater(counts[counted], 0)):
-            name = f"{uuid4().hex}.arrays"
-            with files.open_output_stream(f"{folder}/{name}") as file:
-                KneserNey.of_counts(seen["gram"].to_numpy().view(np.uint64), seen[counted].to_numpy()).write(file)
-            written.append({"counted": counted, "lang": seen["lang"][0].as_py(), "file": name, "grams": len(seen)})
+            shard, tally = count_shard(seen["gram"].to_numpy().view(np.uint64), seen[counted].to_numpy())
+            file = {"file": _new_file(path, shard.write), "grams": len(seen)}
+            written.append({"counted": counted} | key | file | tally._asdict())
     return pa.Table.from_pylist(written)
 
 
-def _cross_entropies(grams: Ragged, models: Iterable[KneserNey]) -> Iterator[np.ndarray]:
-    """Model by model, the bits per character of each text; NaN without letters. A gram is looked up once."""
+def _write_tally(shards: pa.Table, path: str) -> pa.Table:
+    """Store the sum of a model's tallies, of which there is one per shard."""
+    tally = Tally.summed(map(Tally, *(Ragged.from_arrow(shards[name]) for name in Tally._fields)))
+    name = _new_file(path, tally.write)
+    return shards.drop_columns(Tally._fields).append_column("tally", pa.repeat(name, len(shards)))
+
+
+def _new_file(path: str, write: Callable[[BinaryIO], None]) -> str:
+    """Every attempt of a task has names of its own, so a lost executor spoils no file that is read."""
+    (files, folder), name = open_folder(path), f"{uuid4().hex}.arrays"
+    files.create_dir(folder)
+    with files.open_output_stream(f"{folder}/{name}") as file:
+        write(file)
+    return name
+
+
+def _bits(grams: Ragged, models: Iterable[KneserNey]) -> Iterator[np.ndarray]:
+    """Model by model, the bits that each text costs in its shards. A gram is looked up once."""
     coded = pa.array(grams.values).dictionary_encode()
     distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-    lengths = np.where(grams.sizes, grams.sizes, np.nan)
-    return (grams.holding(model.bits(distinct).take(codes)).sums() / lengths for model in models)
+    for model in models:
+        yield grams.holding(np.rint(model.bits(distinct) / _BIT_UNIT).take(codes)).sums() * _BIT_UNIT
+
+
+def _per_character(bits: np.ndarray, grams: Ragged) -> np.ndarray:
+    """NaN for a text without letters."""
+    return bits / np.where(grams.sizes, grams.sizes, np.nan)
 
 
 def _calibrate(stored: StoredModels, held_out: DataFrame) -> dict[str, Calibration]:
     """Medians resist junk and wrong labels. Rounding leaves Spark few values to count for them."""
 
-    def of_group(group: int) -> DataFrame:
-        def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            symbol_of, models = symbol_table(), stored.load(group)
-            for (lang,), texts in _texts_by_kind(batches, "lang"):
-                readings = (character_grams(reading, symbol_of) for reading in (texts, pc.utf8_reverse(texts)))
-                forwards, backwards = (next(_cross_entropies(grams, [models[lang]])).round(2) for grams in readings)
+    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbol_of, models_of = symbol_table(), lru_cache(maxsize=1)(stored.load)
+        for turn in stored.turns(batches):
+            lots = [(lang, texts, np.zeros((2, len(texts)))) for (lang,), texts in _texts_by_kind(turn, "lang")]
+            for group, languages in enumerate(stored.groups):
+                for lang, texts, entropies in (lot for lot in lots if lot[0] in languages):
+                    for reading, entropy in zip((texts, pc.utf8_reverse(texts)), entropies):
+                        grams = character_grams(reading, symbol_of)
+                        entropy += _per_character(next(_bits(grams, [models_of(group)[lang]])), grams)
+            for lang, texts, entropies in lots:
+                forwards, backwards = entropies.round(2)
                 rows = {"lang": pa.repeat(lang, len(texts)), "forwards": forwards, "backwards": backwards}
                 yield pa.record_batch(rows).filter(np.isfinite(forwards))
 
-        learned = held_out.where(F.col("lang").isin(*stored.groups[group]))
-        return learned.mapInArrow(costs, "lang string, forwards double, backwards double")
-
     if not stored.groups:
         return {}
-    read = reduce(DataFrame.union, map(of_group, range(len(stored.groups))))
+    learned = held_out.where(F.col("lang").isin(*{lang for group in stored.groups for lang in group}))
+    read = learned.mapInArrow(costs, "lang string, forwards double, backwards double")
     medians = read.groupBy("lang").agg(F.median("forwards"), F.median("backwards")).collect()
     return {lang: Calibration(forwards, backwards) for lang, forwards, backwards in medians if backwards > forwards}
