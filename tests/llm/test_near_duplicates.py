@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, in_order, prose, smallest_reachable, wor
 from tests.support import spark_conf
 from wattledger.llm.frames import BROADCAST_BYTES
 from wattledger.llm.minhash import MinHash
-from wattledger.llm.near_duplicates import _within_reach, drop_near_duplicates, group_near_duplicates
+from wattledger.llm.near_duplicates import _merged_crowds, _within_reach, drop_near_duplicates, group_near_duplicates
 
 
 def groups_by_brute_force(rows, size):
@@ -85,6 +85,20 @@ def test_texts_that_share_only_a_passage_leave_a_crowded_bucket_without_being_co
     assert sorted(node for (node,) in hopeful.collect()) == [7, 500]
 
 
+def test_buckets_with_much_the_same_members_become_one_and_those_that_barely_touch_stay_apart(spark):
+    random = Random(0)
+    held = {-band: random.sample(range(100), 60) for band in range(1, 21)}
+    held |= {-100 - petal: [1000, *range(1001 + 50 * petal, 1051 + 50 * petal)] for petal in range(4)}
+    rows = [(bucket, node, 44, node) for bucket, nodes in held.items() for node in nodes]
+    given = spark.createDataFrame(rows, "bucket long, node long, size long, root long")
+    members, buckets = _merged_crowds(given, block_shingles=3000)
+    left = {}
+    for row in members.join(buckets, "bucket").collect():
+        left.setdefault(row.bucket, []).append(row.node)
+    petals = [nodes for bucket, nodes in held.items() if bucket <= -100]
+    assert sorted(map(sorted, left.values())) == [list(range(100)), *petals]
+
+
 def templated_texts(count):
     """Like a shop's product pages: 400 words, of which every thirteenth is one of three."""
     random, template = Random(0), words(400, 0)

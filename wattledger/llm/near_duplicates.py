@@ -4,10 +4,10 @@
 2. In every bucket the smallest set is the hub, and each other member is compared with it on their
    full sets. A bucket of n members so proposes n - 1 links.
 3. A star says nothing about two members that it leaves in different groups. Such buckets lose the
-   members that provably cannot link, if there are many, and are cut into blocks. There further hubs
-   are tried until no link between groups can be left.
+   members that provably cannot link, if there are many. Those that hold much the same members are
+   merged, and all are cut into blocks. There further hubs are tried until no link between groups can be left.
 
-The groups are those that comparing all pairs of every bucket would give.
+No link is missed that comparing all pairs of every bucket would give, and each is confirmed on full sets.
 """
 
 from collections.abc import Iterator
@@ -46,7 +46,7 @@ def group_near_duplicates(
     """Give every row its ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component id is the smallest id in the row's group, and ``kept`` says that it is the row's
-    own. ``block_shingles`` sets how much of a bucket a task holds at once, and not the result.
+    own. ``block_shingles`` sets how much of a bucket a task holds at once, and costs no bucket a link.
 
     Texts that are null or have no words link with nothing. Repeated rows and rows that share an id
     are grouped by their texts, each on its own. A null id is kept only if its group has no other.
@@ -159,7 +159,7 @@ def _links_between_groups(
         crowds = members.join(crowded, "bucket")
         hopeful = _within_reach(crowds.select("node", "root", "size").distinct().join(sets, "node"), minhash)
         members = compacted(members.join(crowded, "bucket", "left_anti").unionByName(crowds.join(hopeful, "node")))
-        buckets = _divided_buckets(members, block_shingles)
+        members, buckets = _merged_crowds(members, block_shingles)
     divided = members.join(buckets, "bucket")
     is_host = F.col("root") != F.col("largest")
     paired = in_block_pairs(divided, "node", is_host, F.col("host_blocks"), F.col("guest_blocks"))
@@ -172,16 +172,43 @@ def _links_between_groups(
 
 
 def _divided_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
-    """The buckets that hold several groups, with the ``largest`` and how many blocks it and the others fill."""
+    """The buckets that hold several groups, with the ``largest`` and how many blocks it and the others fill.
+
+    ``moved`` is how many shingles it takes to bring their blocks together.
+    """
     groups = members.groupBy("bucket", "root").agg(F.sum(F.col("size") + _SET_OVERHEAD).alias("size"))
+    hosts, guests = F.sum("size") - F.max("size"), F.max("size")
+    host_blocks, guest_blocks = F.ceil(hosts / block_shingles), F.ceil(guests / block_shingles)
     buckets = groups.groupBy("bucket").agg(
         F.max_by("root", "size").alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / block_shingles).alias("host_blocks"),
-        F.ceil(F.max("size") / block_shingles).alias("guest_blocks"),
+        host_blocks.alias("host_blocks"),
+        guest_blocks.alias("guest_blocks"),
+        (hosts.cast("double") * (host_blocks + guest_blocks) + guests.cast("double") * host_blocks).alias("moved"),
     )
     return compacted(buckets.where("host_blocks > 0"))
 
 
+def _merged_crowds(members: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """The members and the ``_divided_buckets`` once each crowd is one bucket, where that moves fewer shingles.
+
+    The texts of one template meet again in band after band, and in a merged crowd only once. A bucket's
+    *crowd* is the first node of all buckets that it overlaps. Looking no further keeps a long chain of
+    buckets apart. Members of buckets that are not returned have nothing left to do.
+    """
+    buckets = _divided_buckets(members, block_shingles)
+    members, first = compacted(members.join(buckets, "bucket", "left_semi")), F.min("crowd").alias("crowd")
+    own_first = members.groupBy("bucket").agg(F.min("node").alias("crowd"))
+    first_met = members.join(own_first, "bucket").groupBy("node").agg(first)
+    crowd_of = compacted(members.join(first_met, "node").groupBy("bucket").agg(first).join(buckets, "bucket"))
+
+    in_crowds = members.join(crowd_of, "bucket").select(F.col("crowd").alias("bucket"), "node", "size", "root")
+    in_crowds = compacted(in_crowds.distinct())
+    apart = crowd_of.groupBy(F.col("crowd").alias("bucket")).agg(F.sum("moved").alias("apart"))
+    merged = _divided_buckets(in_crowds, block_shingles).join(apart, "bucket").where("moved < apart").drop("apart")
+    others = crowd_of.join(merged.select(F.col("bucket").alias("crowd")), "crowd", "left_anti").drop("crowd")
+    return members.unionByName(in_crowds), compacted(others.unionByName(merged))
+
+
 def _within_reach(crowd: DataFrame, minhash: MinHash) -> DataFrame:
     """The nodes of a crowd that could link with one of another group at all, found without forming pairs.
 
