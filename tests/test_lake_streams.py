@@ -1,14 +1,28 @@
 """Streams that follow a lake count no sample twice when the server's own row replaces a provisional one."""
 
 from functools import partial
+from statistics import fmean
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, crashing_after, rows_of, sample, side_by_side, values_of, write_file, write_parts
+from tests.support import (
+    assert_same_rows,
+    at,
+    crashing_after,
+    rows_of,
+    sample,
+    side_by_side,
+    values_of,
+    write_file,
+    write_parts,
+    write_tables,
+)
+from tests.test_forecasters import SHORT, repeating_model, windows_by_brute_force
 from tests.test_withdrawals import fallback_file
 from wattledger.jobs.lake import Lake
 from wattledger.plans import streams
+from wattledger.sources.lake import PROVISIONAL_IDS
 from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming.feed import Feed
 
@@ -43,6 +57,14 @@ def days(spark, lake_dir, **options):
     return standings.select("sample_count", "daily_usage_kwh", "alert_level").collect()
 
 
+def take_in(lake, folder, load):
+    for table, rows in load.items():
+        write_parts(folder, table, [rows])
+    lake.take_stored(str(folder), "telemetry_raw", "telemetry_clean")
+    lake.take_backups(str(folder))
+    lake.backfill()
+
+
 @pytest.fixture(scope="module")
 def followed(spark, tmp_path_factory):
     """A lake after two loads, and what the streams that follow it showed after each."""
@@ -50,11 +72,7 @@ def followed(spark, tmp_path_factory):
     lake = Lake(spark, lake_dir := f"{folder}/lake")
     write_file(folder / "lake/quota_settings.parquet", "quota_settings", [QUOTA])
     for load in (FIRST, SECOND):
-        for table, rows in load.items():
-            write_parts(folder, table, [rows])
-        lake.take_stored(str(folder), "telemetry_raw", "telemetry_clean")
-        lake.take_backups(str(folder))
-        lake.backfill()
+        take_in(lake, folder, load)
         shown.append([follow(spark, lake_dir, output_dir=f"{folder}/live") for follow in (minutes, days)])
     return lake_dir, shown
 
@@ -92,3 +110,49 @@ def test_a_job_that_waits_for_the_servers_rows_raises_no_false_alert(without_pro
 @pytest.mark.parametrize("plan", [streams.stream_minute_close_job, streams.stream_minute_power])
 def test_minutes_can_be_made_of_the_servers_rows_alone(without_provisional_rows, plan):
     assert values_of(without_provisional_rows[plan, "available"].result(), "peak_power_w", "minute_start") == [50, 60]
+
+
+# Every third sample is backfilled at 900 W, and the last replayed. The cleaner then finds no power in minute 15.
+CLEANED = [reading(n, n + n % 2 / 2, None if n == 15 else 100.0 + n) for n in range(21)]
+STAND_INS = {
+    "telemetry_raw": [row | {"system_power_watt": 900.0} for row in CLEANED[:20]],
+    "telemetry_clean": [row for row in CLEANED[:20] if row["id"] % 3],
+    "backup_files": [fallback_file(1, (20, 900.0))],
+}
+REPLACEMENTS = {
+    # Like a post's, this id is below those of provisional rows.
+    "telemetry_raw": [CLEANED[20] | {"id": PROVISIONAL_IDS.start - 1}],
+    "telemetry_clean": [*CLEANED[::3], CLEANED[20]],
+}
+
+
+@pytest.fixture(scope="module")
+def corrected(spark, tmp_path_factory):
+    """Two streams after the replacements: resumed from before them, and begun afresh file by file."""
+    folder = tmp_path_factory.mktemp("corrected")
+    lake, model = Lake(spark, lake_dir := f"{folder}/lake"), repeating_model(spark, folder / "models")
+    plans = {"forecasts": partial(streams.stream_forecast_job, **model), "devices": streams.stream_device_latest}
+
+    def run(case):
+        plan, way = case
+        feed = Feed() if way == "resumed" else Feed(files_per_batch=1)
+        return plans[plan](spark, lake_dir, output_dir=f"{folder}/{way}", feed=feed)
+
+    take_in(lake, folder, STAND_INS)
+    assert 900 in values_of(run(("forecasts", "resumed")), "last_power_w", "timestamp_to")
+    assert run(("devices", "resumed")).first().system_power_watt == 900
+    take_in(lake, folder, REPLACEMENTS)
+    yield from side_by_side(run, [(plan, way) for plan in plans for way in ("resumed", "afresh")])
+
+
+@pytest.mark.parametrize("way", ["resumed", "afresh"])
+def test_forecasts_are_made_again_from_the_rows_that_stay(corrected, tmp_path, way):
+    windows = windows_by_brute_force(write_tables(tmp_path, telemetry_clean=CLEANED), SHORT)
+    expected = [{"timestamp_to": end, "last_power_w": seen[-1], "window_mean_w": fmean(seen)} for end, seen in windows]
+    assert_same_rows(corrected["forecasts", way].result().select(*expected[0]), expected)
+
+
+@pytest.mark.parametrize("way", ["resumed", "afresh"])
+def test_a_device_shows_the_servers_reading_and_counts_it_once(corrected, way):
+    (device,) = rows_of(corrected["devices", way].result())
+    assert (device["sample_count"], device["last_seen"], device["system_power_watt"]) == (21, at(20), 120)

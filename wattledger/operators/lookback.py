@@ -7,7 +7,7 @@ each step keeps two sums: ``sharp`` for the samples on its first instant and ``l
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import first_step_from, floor_to_step, step_number
@@ -18,9 +18,12 @@ from wattledger.settings import Forecasting
 STEP_SUMS = {"sharp_count": "bigint", "sharp_watts": "double", "later_count": "bigint", "later_watts": "double"}
 
 
-def step_totals(samples: DataFrame, settings: Forecasting = Forecasting()) -> DataFrame:
-    """The sums per step of timed samples that carry a ``revision``, such as their batch's number."""
-    return add_step_totals(_with_step_sums(samples, settings))
+def step_totals(samples: DataFrame, settings: Forecasting = Forecasting(), weight: Column | int = 1) -> DataFrame:
+    """The sums per step of timed samples that carry a ``revision``, such as their batch's number.
+
+    A sample with a ``weight`` of -1 takes back one with a weight of 1.
+    """
+    return add_step_totals(_with_step_sums(samples, settings, weight))
 
 
 def add_step_totals(totals: DataFrame) -> DataFrame:
@@ -91,10 +94,10 @@ def windows_at_ticks(totals: DataFrame, ticks: range, settings: Forecasting = Fo
     )
 
 
-def _with_step_sums(samples: DataFrame, settings: Forecasting) -> DataFrame:
-    sharp = (F.col("ts") == floor_to_step("ts", settings.step_minutes)).cast("int")
-    watts = F.col("system_power_watt")
-    parts = dict(zip(STEP_SUMS, (sharp, sharp * watts, 1 - sharp, (1 - sharp) * watts)))
+def _with_step_sums(samples: DataFrame, settings: Forecasting, weight: Column | int = 1) -> DataFrame:
+    sharp = (F.col("ts") == floor_to_step("ts", settings.step_minutes)).cast("int") * weight
+    later, watts = weight - sharp, F.col("system_power_watt")
+    parts = dict(zip(STEP_SUMS, (sharp, sharp * watts, later, later * watts)))
     return samples.withColumns({"step": step_number("ts", settings.step_minutes), **parts})
 
 
@@ -130,6 +133,10 @@ def _block_windows(steps: pa.Table, origin: int, lookback: int, window: int) ->
     grid = np.zeros((len(STEP_SUMS) + 1, len(places)))
     grid[:, steps["step"].to_numpy() - origin] = [steps[name].to_numpy() for name in (*STEP_SUMS, "changed")]
     sharp_count, sharp_watts, later_count, later_watts, changed = grid
+    # A withdrawal can come ahead of its sample, and one that empties a sum leaves rounding errors in it.
+    for count, total in ((sharp_count, sharp_watts), (later_count, later_watts)):
+        is_empty = count <= 0
+        count[is_empty] = total[is_empty] = 0
 
     measured = sharp_count + later_count > 0
     last_measured = np.maximum.accumulate(np.where(measured, places, -1))

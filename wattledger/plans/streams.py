@@ -235,11 +235,12 @@ def stream_sample_dedup(
 def stream_device_latest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep a live table of every device's newest reading and sample count."""
+    """Keep a live table of every device's newest reading and sample count, without what a lake withdraws."""
     job = _Job(spark, data_dir, output_dir, feed, "device_latest")
     table = job.versioned("device_latest", ("device_id",))
-    job.run({"telemetry_raw": [*_POWER_SAMPLE, "user_id", "location", "agent_version"]}, totals.track_devices, table)
-    return table.read()
+    columns = [*_POWER_SAMPLE, "user_id", "location", "agent_version"]
+    job.run_on_changes({"telemetry_raw": columns}, totals.track_devices, table)
+    return table.read().where("sample_count > 0")
 
 
 def stream_anomaly_flags(
@@ -271,7 +272,7 @@ def stream_forecast_job(
     now: datetime | str = example.NOW,
     settings: Forecasting = Forecasting(),
 ) -> DataFrame:
-    """Keep forecasting the fleet's next step as cleaned samples arrive; late ones revise forecasts.
+    """Keep forecasting the fleet's next step as cleaned samples arrive; late and withdrawn ones revise forecasts.
 
     The forecasts also go into the folder's ``emission_forecast``, which the reports read.
     """
@@ -446,5 +447,6 @@ def _keep_forecasting(
         job.state("steps", forecasts.STEP_KEY),
         job.state("watt_counts", forecasts.WATT_COUNT_KEY, "event_date"),
     )
-    job.run({"telemetry_clean": [*_POWER_SAMPLE, "created_at"]}, forecasts.keep_forecasting, model, tables, settings)
+    columns = [*_POWER_SAMPLE, "created_at"]
+    job.run_on_changes({"telemetry_clean": columns}, forecasts.keep_forecasting, model, tables, settings)
     return tables

@@ -12,14 +12,7 @@ from wattledger.models.forecaster import Forecaster
 from wattledger.operators.forecasts import DEVICE_FORECAST_KEY, as_forecasts, baselines, latest_outputs
 from wattledger.operators.kpi import with_point_errors
 from wattledger.operators.lookback import add_step_totals, changed_windows, step_totals
-from wattledger.operators.thresholds import (
-    FRACTIONS,
-    Thresholds,
-    add_counts,
-    threshold_history,
-    watt_counts,
-    with_defaults,
-)
+from wattledger.operators.thresholds import FRACTIONS, Thresholds, add_counts, threshold_history, with_defaults
 from wattledger.session import materialize, side_by_side
 from wattledger.settings import Accounting, Forecasting
 from wattledger.sources.appended import AppendTable
@@ -67,16 +60,21 @@ class ForecastTables:
 
 
 def keep_forecasting(
-    samples: DataFrame, model: Forecaster, tables: ForecastTables, settings: Forecasting = Forecasting()
+    changes: DataFrame, model: Forecaster, tables: ForecastTables, settings: Forecasting = Forecasting()
 ) -> DataStreamWriter:
-    """Forecast the fleet's power for every step, and anew for those that late samples bear on."""
+    """Forecast the fleet's power for every step, and anew for those that late or withdrawn samples bear on.
+
+    The ``changes`` are samples with a ``weight`` of 1 or -1. A forecast is revised but never removed, so
+    it stays as it is if withdrawals leave too little history to make it again.
+    """
 
     def forecast(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.withColumn("revision", F.lit(batch_id).cast("bigint")))
-        counts = _daily_watt_counts(watt_counts(batch, ["event_date"]))
+        steps = step_totals(batch, settings, F.col("weight"))
+        counts = _daily_watt_counts(batch.withColumnRenamed("system_power_watt", "watts"))
         side_by_side(
             batch.sparkSession,
-            lambda: accumulate(tables.steps, step_totals(batch, settings), add_step_totals, batch_id),
+            lambda: accumulate(tables.steps, steps, add_step_totals, batch_id),
             lambda: accumulate(tables.counts, counts, _daily_watt_counts, batch_id),
         )
         simple = baselines(settings.window)
@@ -95,7 +93,7 @@ def keep_forecasting(
             lambda: tables.published.upsert(rows.select(*FORECAST_COLUMNS)),
         )
 
-    timed = with_time_columns(samples).select("ts", "event_date", "system_power_watt", "created_at")
+    timed = with_time_columns(changes).select("ts", "event_date", "system_power_watt", "created_at", "weight")
     return timed.dropna().writeStream.foreachBatch(forecast)
 
 
@@ -171,6 +169,6 @@ def _recent_thresholds(counts: VersionedTable, batch: DataFrame) -> Thresholds:
     The accepted range has 150,001 values to the hundredth, which one aggregate can hold.
     """
     arrival = instant_of_micros(batch.agg(F.unix_micros(F.max("created_at"))).first()[0] or 0)
-    recent = counts.since(threshold_history(arrival).start.date())
+    recent = counts.since(threshold_history(arrival).start.date()).where("weight > 0")
     found = recent.agg(F.percentile("watts", list(FRACTIONS.values()), F.col("weight"))).first()[0]
     return Thresholds(*found or ())

@@ -43,17 +43,21 @@ def track_quota(
     return usage.writeStream.foreachBatch(charge)
 
 
-def track_devices(samples: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """Keep each device's sample count and newest reading, which a late row never sets back."""
+def track_devices(changes: DataFrame, table: VersionedTable) -> DataStreamWriter:
+    """Keep each device's sample count and newest reading, which a late row never sets back.
+
+    A sample is withdrawn only for the server's own of the same device and time. So the first and the
+    last time stand, and of two readings with one time the server's wins.
+    """
     reading = F.struct("user_id", "location", "agent_version", "system_power_watt")
     devices = (
-        _timed(of_known_devices(samples))
+        _timed(of_known_devices(changes))
         .groupBy("device_id")
         .agg(
-            F.count("*").alias("sample_count"),
+            F.sum("weight").alias("sample_count"),
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
-            F.max_by(reading, F.struct("ts", "id")).alias("newest"),
+            F.max_by(reading, F.struct("ts", ~F.col("is_provisional"), "id")).alias("newest"),
         )
     )
     # The stream's state holds the totals, so writing a batch's rows again does no harm.
