@@ -21,7 +21,7 @@ from tests.support import (
 from tests.test_forecasters import SHORT, repeating_model, windows_by_brute_force
 from tests.test_withdrawals import fallback_file
 from wattledger.jobs.lake import Lake
-from wattledger.plans import streams
+from wattledger.plans import fleet, streams
 from wattledger.sources.lake import PROVISIONAL_IDS
 from wattledger.sources.versioned import VersionedTable
 from wattledger.streaming.feed import Feed
@@ -156,3 +156,11 @@ def test_forecasts_are_made_again_from_the_rows_that_stay(corrected, tmp_path, w
 def test_a_device_shows_the_servers_reading_and_counts_it_once(corrected, way):
     (device,) = rows_of(corrected["devices", way].result())
     assert (device["sample_count"], device["last_seen"], device["system_power_watt"]) == (21, at(20), 120)
+
+
+def test_the_rated_history_of_a_lake_holds_no_stand_in_beside_its_replacement(spark, tmp_path):
+    lake, rated = Lake(spark, lake_dir := f"{tmp_path}/lake"), []
+    for load in (FIRST, SECOND):
+        take_in(lake, tmp_path, load)
+        rated.append(values_of(fleet.rated_history_job(spark, lake_dir, output_dir=f"{tmp_path}/rated"), "id", "id"))
+    assert rated == [[1, 2, 3], [1, 2, 3, 4]]

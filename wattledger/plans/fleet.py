@@ -32,6 +32,7 @@ from wattledger.session import materialize, scratch_dir
 from wattledger.settings import LOCAL_TIME_ZONE, RiskPolicy
 from wattledger.sources.exchange import export_json
 from wattledger.sources.intake import Intake
+from wattledger.sources.lake import sample_store
 from wattledger.sources.schemas import POWER_READINGS
 from wattledger.sources.tables import read_table, read_timed
 from wattledger.sources.versioned import VersionedTable
@@ -54,14 +55,16 @@ def rated_history_job(
     """Add newly arrived samples to the stored, rated history, and repair the ratings that late ones upset.
 
     A history that does not exist yet is first built from what arrived before ``new_since``.
-    ``write_kind`` says what the arrivals since then did to each row.
+    ``write_kind`` says what the arrivals since then did to each row. The history only grows, so of a
+    lake it leaves out the replayed samples, and waits for the server's own rows in their place.
     """
     output_dir = output_dir or scratch_dir(spark, "ratings")
     history, is_old = RatedHistory.at(spark, output_dir), F.col("created_at") < to_instant(new_since)
+    stays = sample_store(spark, data_dir, "telemetry_raw").is_definite_id()
     if not history.samples.exists():
-        history.load(_samples(spark, data_dir).where(is_old), policy)
+        history.load(_samples(spark, data_dir).where(is_old & stays), policy)
     arrived = Intake(spark, data_dir, "telemetry_raw", f"{output_dir}/intake/rated")
-    history.load(arrived.rows, policy)
+    history.load(arrived.rows.where(stays), policy)
     arrived.commit()
     is_as_it_was = F.col("first_rating") == F.struct(*RATING)
     return of_known_devices(history.samples.read()).select(

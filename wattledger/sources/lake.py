@@ -56,11 +56,15 @@ class SampleStore(AppendTable):
     def ever_had_provisional(self) -> bool:
         return Folder(self.spark, self.path).has(_LAST_ID_HINT)
 
+    def is_definite_id(self) -> Column:
+        """Whether a row stays for good, told by its ``id`` for a reader that does not have its origin."""
+        return ~_has_provisional_id() if self.ever_had_provisional() else F.lit(True)
+
     def next_provisional_id(self) -> int:
         """An id beyond all that were given out, also to rows that have been withdrawn since."""
         last = Folder(self.spark, self.path).read_hint(_LAST_ID_HINT)
         if last is None and self.exists():
-            given_out = super().read().where(F.col("id").between(PROVISIONAL_IDS[0], PROVISIONAL_IDS[-1]))
+            given_out = super().read().where(_has_provisional_id())
             last = given_out.agg(F.max("id")).first()[0]
         return (last or PROVISIONAL_IDS.start) + 1
 
@@ -85,3 +89,7 @@ def sample_store(spark: SparkSession, data_dir: str, name: str) -> SampleStore:
         withdrawn=withdrawn,
         cleaned=sample_store(spark, data_dir, "telemetry_clean") if name == "telemetry_raw" else None,
     )
+
+
+def _has_provisional_id() -> Column:
+    return F.col("id").between(PROVISIONAL_IDS[0], PROVISIONAL_IDS[-1])
