@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from random import Random
 from typing import Any
 from unittest.mock import patch
 
@@ -21,6 +22,7 @@ from wattledger.operators.ordered import SLICE_ROWS_CONF
 from wattledger.sources.schemas import TABLES
 
 START = datetime(2025, 4, 8, tzinfo=UTC)
+BALLAST_BYTES = 8000
 
 # Treats keys of a few rows as hot, and lets their slices straddle Arrow batches.
 TINY_SLICES = {SLICE_ROWS_CONF: 16, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
@@ -126,17 +128,32 @@ def final_plan(result: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, action: Callable[[], Any]) -> int:
     """How many rows the tasks of an action read from files."""
+    return _stage_total(spark, action, "inputRecords")
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many bytes an action shuffles when Spark finds no table small enough to broadcast."""
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        return _stage_total(spark, action, "shuffleWriteBytes")
+
+
+def ballast(seed: int) -> str:
+    """A made-up text that does not compress, and outweighs all else in its row."""
+    return Random(seed).randbytes(BALLAST_BYTES // 2).hex()
+
+
+def _stage_total(spark: SparkSession, action: Callable[[], Any], metric: str) -> int:
     context = spark.sparkContext._jsc.sc()
 
     def by_stage() -> dict[int, int]:
         context.listenerBus().waitUntilEmpty()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         stages = context.statusStore().stageList(None, False, False, no_quantiles, None).toIndexedSeq()
-        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+        return {stage.stageId(): getattr(stage, metric)() for stage in map(stages.apply, range(stages.size()))}
 
     last = max(by_stage(), default=-1)
     action()
-    return sum(rows for stage, rows in by_stage().items() if stage > last)
+    return sum(amount for stage, amount in by_stage().items() if stage > last)
 
 
 @contextmanager

@@ -8,7 +8,10 @@ import pytest
 
 from tests.odd_fleet import backup_file, csv_text, payload, post
 from tests.support import (
+    BALLAST_BYTES,
     assert_same_rows,
+    ballast,
+    bytes_shuffled,
     crashing_after,
     read_rows,
     readable_time,
@@ -182,3 +185,20 @@ def test_a_small_second_run_reads_no_more_when_the_history_is_ten_times_as_large
         return cost
 
     assert 0 < cost_after(1000) <= cost_after(100)
+
+
+def test_a_whole_sample_is_shuffled_only_to_be_written(spark, tmp_path):
+    """A third of the samples come early, a third are backfilled and withdrawn, and a third come late."""
+    rows = [sample(n, -1440 * (30, 15, 1)[n % 3] + n, location=ballast(n)) for n in range(300)]
+    data_dir, written = write_tables(tmp_path, telemetry_raw=rows, telemetry_clean=rows), 300 + 300 + 100 + 100
+    cost = bytes_shuffled(spark, lambda: ingest.provisional_withdrawal_job(spark, data_dir).collect())
+    assert cost < 1.1 * written * BALLAST_BYTES
+
+
+def test_a_lake_that_is_named_by_a_uri_replays_a_file_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", backup_files=[fallback_file(1, (0, 60.0), (1, -5.0))])
+    lake = Lake(spark, (tmp_path / "lake").as_uri())
+    for _ in range(2):
+        lake.take_backups(data_dir)
+    assert len(read_rows(f"{tmp_path}/lake", "backup_quarantine")) == 1
+    assert not lake.intake(data_dir, "backup_files").has_news

@@ -16,6 +16,7 @@ from wattledger.jobs.registry import record_contacts, registry_table
 from wattledger.models.isolation_forest import IsolationForest
 from wattledger.operators.backups import distinct_samples
 from wattledger.operators.cleaning import clean_values, flag_anomalies
+from wattledger.operators.id_sets import fetched_by_id, with_ids, without_ids
 from wattledger.operators.keys import SAMPLE_IDENTITY, also_in, missing_from, with_serial_ids
 from wattledger.operators.requests import ERRORS_TYPE, check_whitelist, triage
 from wattledger.session import materialize, side_by_side
@@ -132,7 +133,8 @@ def backfill_cleaned(raw: DataFrame, clean: SampleStore, detector: IsolationFore
     """
     extent = _times_of(raw)
     backfilled = clean.provisional(extent).select(F.col("raw_id").alias("id"))
-    missing = _cleaned(missing_from(raw, clean.definite(extent)).join(backfilled, "id", "left_anti"), detector)
+    uncleaned = missing_from(raw, clean.definite(extent)).join(backfilled, "id", "left_anti")
+    missing = _cleaned(fetched_by_id(uncleaned, raw), detector)
     posted = F.col("id").between(_POSTED_IDS[0], _POSTED_IDS[-1])
     traced = missing.withColumn("request_id", F.when(posted, F.col("id").bitwiseXOR(_POSTED_IDS.start)))
     return _add_provisional(traced, BACKFILLED, clean)
@@ -171,7 +173,8 @@ def replay_backups(
 
 def load_stored(samples: DataFrame, store: SampleStore) -> None:
     """Add timed samples of the server's own table under their ids, once, in place of their stand-ins."""
-    store.append_new(samples.withColumn("origin", F.lit(STORED)), "id")
+    new = without_ids(samples, store.near(samples, ["id"])) if store.exists() else samples
+    store.append(new.withColumn("origin", F.lit(STORED)))
     withdraw_superseded(samples, store)
 
 
@@ -183,13 +186,14 @@ def withdraw_superseded(definite: DataFrame, store: SampleStore) -> None:
     if not store.ever_had_provisional():
         return
     extent = _times_of(definite)
-    superseded = materialize(also_in(store.provisional(extent), definite))
+    superseded = materialize(also_in(store.provisional(extent), definite).select("id"))
     if superseded.isEmpty():
         return
     if store.cleaned and store.cleaned.ever_had_provisional():
         raw_ids = superseded.select(F.col("id").alias("raw_id"))
-        store.cleaned.withdraw(store.cleaned.provisional(extent).join(raw_ids, "raw_id", "left_semi"))
-    store.withdraw(superseded)
+        backfilled = store.cleaned.provisional(extent).join(raw_ids, "raw_id", "left_semi")
+        store.cleaned.withdraw(with_ids(store.cleaned.ever_provisional(extent), backfilled))
+    store.withdraw(with_ids(store.ever_provisional(extent), superseded))
 
 
 def store_by_day(samples: DataFrame, name: str, output_dir: str) -> SampleStore:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import or_default
-from wattledger.functions.times import to_instant
+from wattledger.functions.times import TimeRange, to_instant
 from wattledger.jobs.lake import Lake
 from wattledger.jobs.samples import (
     REFUSED_RECORD,
@@ -138,11 +138,18 @@ def provisional_withdrawal_job(
         lake.backfill()
         lake.refresh_periods()
 
-    if not lake.periods.exists():
-        for name, until in (("telemetry_raw", raw_until), ("telemetry_clean", cleaned_until)):
-            lake.add_stored(name, read_table(spark, data_dir, name).where(F.col("created_at") < to_instant(until)))
+    ends = {"telemetry_raw": raw_until, "telemetry_clean": cleaned_until}
+    if lake.periods.exists():
+        lake.take_stored(data_dir, *ends)
+    else:
+        intakes = {name: lake.intake(data_dir, name) for name in ends}
+        is_early = {name: TimeRange(end=to_instant(end)).contains("created_at") for name, end in ends.items()}
+        for name, intake in intakes.items():
+            lake.add_stored(name, intake.rows.where(is_early[name]))
         fill_in_and_roll_up()
-    lake.take_stored(data_dir, "telemetry_raw", "telemetry_clean")
+        for name, intake in intakes.items():
+            lake.add_stored(name, intake.rows.where(~is_early[name]))
+            intake.commit()
     fill_in_and_roll_up()
 
     figures, clean = ("sample_count", "total_energy_kwh", "total_co2_kg", "peak_power_watt"), lake.tables.clean

@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+BROADCAST_BYTES_CONF = "spark.wattledger.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 << 20
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,6 +70,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Up to what measured size a set of keys is sent to every executor, to spare wide rows a shuffle."""
+    return int(spark.conf.get(BROADCAST_BYTES_CONF, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     in_use = context.getCheckpointDir()

@@ -46,9 +46,13 @@ class SampleStore(AppendTable):
 
     def provisional(self, extent: Extent | None = None) -> DataFrame:
         """The rows that still stand in for others."""
-        rows = super().read(extent).where(is_provisional())
+        rows = self.ever_provisional(extent)
         return rows.join(self.withdrawn.read(extent).select("id"), "id", "left_anti").select(*rows.columns)
 
+    def ever_provisional(self, extent: Extent | None = None) -> DataFrame:
+        """The rows that stand in for others or once did, read without a join."""
+        return super().read(extent).where(is_provisional())
+
     def withdraw(self, rows: DataFrame) -> None:
         """Take some of the ``provisional`` rows out of the table."""
         self.withdrawn.append(rows)

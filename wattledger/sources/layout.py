@@ -65,8 +65,9 @@ def write_parquet(
 
 
 def read_folders(spark: SparkSession, path: str, folders: Iterable[str], schema: Schema) -> DataFrame:
-    """Read some ``column=value`` folders of a table, without listing the others."""
-    paths = [f"{path}/{folder}" for folder in folders]
+    """Read some ``column=value`` folders of a table, without listing the others. The folder ``.`` is all of it."""
+    # Spark finds no files directly below a URI that ends in "/.".
+    paths = [path if folder == "." else f"{path}/{folder}" for folder in folders]
     if not paths:
         return no_rows(spark, schema)
     return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*paths)
