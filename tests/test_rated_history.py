@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    BALLAST_BYTES,
     assert_same_rows,
+    ballast,
+    bytes_shuffled,
     crashing_after,
     rows_of,
     rows_read,
@@ -161,6 +164,18 @@ def test_a_small_load_reads_no_more_when_the_history_is_ten_times_as_long(spark,
     assert 0 < cost_after(40) <= cost_after(4)
 
 
+def test_a_load_shuffles_neither_known_samples_nor_those_of_devices_that_it_leaves_alone(spark, tmp_path):
+    """All devices but one get a late sample, and all stored samples are delivered again."""
+    history = RatedHistory.at(spark, str(tmp_path))
+    stored = [sample(n, 10, device_id=str(n)) for n in range(100)]
+    stored += [sample(100 + n, n, device_id="5x", location=ballast(n) if n < 200 else None) for n in range(210)]
+    late = [sample(1000 + n, 5, device_id=str(n)) for n in range(100)]
+    load(history, tmp_path, stored)
+    cost = bytes_shuffled(spark, lambda: load(history, tmp_path, stored + late))
+    assert history.samples.read().count() == 410
+    assert cost < 200 * BALLAST_BYTES
+
+
 def test_one_devices_page_reads_a_small_share_of_a_large_table(spark, small_dir, tmp_path):
     week = read_table(spark, small_dir, "telemetry_raw").where("timestamp_utc BETWEEN '2025-04-02' AND '2025-04-09'")
     copy, lake = F.col("copy"), str(tmp_path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.operators.fleet import rated_device_pages
+from wattledger.operators.id_sets import possibly_in, without_ids
 from wattledger.operators.keys import MOST_POINT_LOOKUPS, of_devices, of_known_devices
 from wattledger.operators.repair import RATING, as_history_rows, rate_load, summaries_after
 from wattledger.session import materialize
@@ -43,10 +44,9 @@ class RatedHistory:
         self.check_policy(policy)
         self.catch_up()
         number, rating = _last_load(self.samples) + 1, F.struct(*RATING)
-        new = as_history_rows(samples).withColumn("first_rating", rating)
-        new = new.withColumns(dict.fromkeys(("first_load", "last_load"), F.lit(number)))
+        new = as_history_rows(samples).withColumns({"first_rating": rating, "first_load": F.lit(number)})
         if self.samples.exists():
-            new = new.join(self.samples.matching(new, ["id"]).select("id"), "id", "left_anti")
+            new = without_ids(new, self.samples.near(new, ["id"]))
         new = materialize(new)
         if self.samples.exists() and new.isEmpty():
             return
@@ -84,9 +84,10 @@ class RatedHistory:
         self.summaries.upsert(summaries_after(summaries, changes, F.col("first_load") == number), {"load": number})
 
     def _sections(self, wanted: DataFrame) -> DataFrame:
-        """The stored samples of some sections. Those of a few devices are looked up, and not scanned for."""
+        """The stored samples of some sections, and few others. Those of a few devices are looked up."""
         devices = [row.device_id for row in wanted.select("device_id").distinct().take(MOST_POINT_LOOKUPS + 1)]
-        stored = self.samples.matching(wanted, ["device_id", "section"])
+        keys = ["device_id", "section"]
+        stored = possibly_in(self.samples.near(wanted, keys), wanted, keys).drop("last_load")
         return of_devices(stored, devices if len(devices) <= MOST_POINT_LOOKUPS else ())
 
 

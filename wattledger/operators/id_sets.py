@@ -4,13 +4,17 @@ A set of ids is packed into one bit each and broadcast, so that a table is filte
 The choice is exact. Where the ids are too many or too scattered for that, a plain join makes it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import ColumnOrName
 from wattledger.session import broadcast_bytes, materialize
 
 _WORD_BITS = 6  # a word holds 2**6 ids, and a block as many words
 _BLOCK_BYTES, _WORD_BYTES = 96, 12
+_HASH_SLOTS = 2**26  # 14 MB once every word has a bit set
 
 
 def with_ids(rows: DataFrame, others: DataFrame, column: str = "id") -> DataFrame:
@@ -44,7 +48,17 @@ def fetched_by_id(chosen: DataFrame, rows: DataFrame) -> DataFrame:
     return chosen if has_null or found.count() != wanted else found
 
 
-def _packed(rows: DataFrame, column: str) -> DataFrame | None:
+def possibly_in(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows that agree with one of the others in some columns of the same types, and some that do not.
+
+    It thins a large table by a hash, ahead of the exact join. Null agrees with null.
+    """
+    slot = F.pmod(F.xxhash64(*columns), F.lit(_HASH_SLOTS))
+    blocks = _packed(others, slot)
+    return rows if blocks is None else _filtered(rows, blocks, slot, "left_semi")
+
+
+def _packed(rows: DataFrame, column: ColumnOrName) -> DataFrame | None:
     """Per ``_block`` of ids, its ``_words`` of bits and its number of ``_rows``; None if too large to broadcast."""
     block, word, bit = _place(column)
     words = rows.groupBy(block.alias("_block"), word.alias("_word")).agg(
@@ -59,13 +73,13 @@ def _packed(rows: DataFrame, column: str) -> DataFrame | None:
     return blocks if size else blocks.limit(0)
 
 
-def _filtered(rows: DataFrame, blocks: DataFrame, column: str, how: str) -> DataFrame:
+def _filtered(rows: DataFrame, blocks: DataFrame, column: ColumnOrName, how: str) -> DataFrame:
     block, word, bit = _place(column)
     is_set = F.bit_get(F.try_element_at("_words", word), bit) == 1
     return rows.join(F.broadcast(blocks), (block == F.col("_block")) & is_set, how)
 
 
-def _place(column: str) -> tuple[Column, Column, Column]:
+def _place(column: ColumnOrName) -> tuple[Column, Column, Column]:
     """An id's block, its word in that and its bit in the word. A null id has a null block, which matches none."""
     low = F.coalesce(F.pmod(column, F.lit(4**_WORD_BITS)), F.lit(0)).cast("int")
     return F.shiftright(column, 2 * _WORD_BITS), F.shiftright(low, _WORD_BITS), low % 2**_WORD_BITS

@@ -20,7 +20,7 @@ from wattledger.functions.times import parse_date
 from wattledger.operators.fingerprints import HISTORY_LENGTH, SAMPLE_ORDER, rate_in_time_order
 from wattledger.operators.fleet import DEVICE_ATTRIBUTES, latest_per_device
 from wattledger.operators.ordered import Ordering
-from wattledger.session import materialize
+from wattledger.session import broadcast_if_small, materialize
 from wattledger.settings import RiskPolicy
 from wattledger.sources.schemas import POWER_READINGS
 
@@ -58,19 +58,19 @@ def rate_load(
     """In parts, the new samples of known devices with their ratings, and the stored ones whose ratings change.
 
     ``summaries`` are those of the new samples' devices, or None if nothing is stored yet.
-    ``read_sections`` fetches the stored samples of rows of ``device_id``, ``section`` and ``section_date``.
+    ``read_sections`` fetches at least the stored samples of rows of ``device_id``, ``section`` and ``section_date``.
     """
+    one_stretch = {"stretch": F.lit(0), "is_context": F.isnotnull("risk_level")}
     if summaries is None:
-        yield _changed(_rated(new.withColumns({"stretch": F.lit(0), "is_context": F.lit(False)}), policy), new)
+        yield _changed(_rated(new.withColumns(one_stretch), policy), new)
         return
     earliest = new.groupBy("device_id").agg(F.min(F.struct(*SAMPLE_ORDER)).alias("earliest"))
     latest = F.struct(*(F.col("recent")[0][name].alias(name) for name in SAMPLE_ORDER))
-    late = materialize(summaries.join(earliest, "device_id").where(F.col("earliest") < latest).select("device_id"))
+    late = _devices_of(summaries.join(earliest, "device_id").where(F.col("earliest") < latest))
 
     context = summaries.select("device_id", F.inline(F.slice("recent", 1, HISTORY_LENGTH)))
     appended = new.unionByName(context, allowMissingColumns=True).join(late, "device_id", "left_anti")
-    placed = appended.withColumns({"stretch": F.lit(0), "is_context": F.isnotnull("risk_level")})
-    yield _changed(_rated(placed, policy), new)
+    yield _changed(_rated(appended.withColumns(one_stretch), policy), new)
 
     sizes = summaries.select("device_id", F.inline("sections"))
     upset, reach = new.select(*_DEVICE_SECTION), _FIRST_REACH
@@ -78,9 +78,10 @@ def rate_load(
         new, sizes, upset = (rows.join(late, "device_id", "left_semi") for rows in (new, sizes, upset))
         wanted = materialize(sections_to_read(sizes, upset.distinct(), reach))
         rows = read_sections(wanted.where("size > 0")).unionByName(new)
-        rated = materialize(_rated(rows.join(wanted.drop("section_date", "size"), _DEVICE_SECTION), policy))
+        placed = materialize(rows.join(broadcast_if_small(wanted.drop("section_date", "size")), _DEVICE_SECTION))
+        rated = materialize(_rated(placed, policy).where(F.struct(*RATING) != F.col("stored")))
         flipped = rated.where(_is_high("risk_level") != _is_high("stored.risk_level"))
-        late = materialize(flipped.where("is_edge").select("device_id").distinct())
+        late = _devices_of(flipped.where("is_edge"))
         yield _changed(rated.join(late, "device_id", "left_anti"), new)
         upset, reach = upset.union(flipped.select(*_DEVICE_SECTION)), reach * _REACH_GROWTH
 
@@ -128,6 +129,11 @@ def summaries_after(summaries: DataFrame | None, changes: DataFrame, is_new: Col
     return counted.join(recent.groupBy("device_id").agg(latest.alias("recent")), "device_id")
 
 
+def _devices_of(rows: DataFrame) -> DataFrame:
+    """The devices of some rows, by which samples can be chosen without being shuffled."""
+    return broadcast_if_small(materialize(rows.select("device_id").distinct()))
+
+
 def _rated(rows: DataFrame, policy: RiskPolicy) -> DataFrame:
     """Rate each stretch, going on from its context. What a row's rating was is kept as ``stored``."""
     keyed = rows.withColumns({"stretch": F.concat_ws(":", "stretch", "device_id"), "stored": F.struct(*RATING)})

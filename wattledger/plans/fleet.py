@@ -61,10 +61,12 @@ def rated_history_job(
     output_dir = output_dir or scratch_dir(spark, "ratings")
     history, is_old = RatedHistory.at(spark, output_dir), F.col("created_at") < to_instant(new_since)
     stays = sample_store(spark, data_dir, "telemetry_raw").is_definite_id()
+    arrived = Intake(spark, data_dir, "telemetry_raw", f"{output_dir}/intake/rated")
+    remaining = arrived.rows.where(stays)
     if not history.samples.exists():
         history.load(_samples(spark, data_dir).where(is_old & stays), policy)
-    arrived = Intake(spark, data_dir, "telemetry_raw", f"{output_dir}/intake/rated")
-    history.load(arrived.rows.where(stays), policy)
+        remaining = remaining.where(~is_old | F.isnull("created_at"))
+    history.load(remaining, policy)
     arrived.commit()
     is_as_it_was = F.col("first_rating") == F.struct(*RATING)
     return of_known_devices(history.samples.read()).select(

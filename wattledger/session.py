@@ -7,10 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES_CONF = "spark.wattledger.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
+_ROW_BYTES, _FIELD_BYTES = 32, 8
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -75,6 +77,13 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_CONF, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure stored rows of flat columns, and let joins broadcast them if they fit into ``broadcast_bytes``."""
+    texts = F.concat_ws("", *(name for name, data_type in rows.dtypes if data_type == "string"))
+    size = rows.agg(F.sum(_ROW_BYTES + _FIELD_BYTES * len(rows.columns) + F.octet_length(texts))).first()[0] or 0
+    return F.broadcast(rows) if size <= broadcast_bytes(rows.sparkSession) else rows
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     in_use = context.getCheckpointDir()

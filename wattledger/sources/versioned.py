@@ -89,10 +89,14 @@ class VersionedTable:
 
     def matching(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share their keys, or some of them, with given rows. Little else is read."""
-        keys, commit = list(keys or self.keys), self._last_commit()
+        keys = list(keys or self.keys)
+        return self.near(rows, keys).join(rows.select(*keys).distinct(), keys, "left_semi")
+
+    def near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that lie in the dates of given rows, and in the ranges of some of their keys."""
+        commit = self._last_commit()
         extent = Extent.of(rows, self.date_column, [key for key in keys if key != self.date_column])
-        nearby = self._rows(commit.within(extent.folders) if self.date_column else commit, extent.holds)
-        return nearby.join(rows.select(*keys).distinct(), keys, "left_semi")
+        return self._rows(commit.within(extent.folders) if self.date_column else commit, extent.holds)
 
     def since(self, first: date) -> DataFrame:
         """The rows from a date on, without listing the files of earlier ones."""
