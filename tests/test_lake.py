@@ -6,8 +6,11 @@ import pytest
 
 from tests.odd_fleet import HOT_ADDRESS, backup_file, certificate_of, csv_text, payload, post
 from tests.support import (
+    BALLAST_BYTES,
     assert_same_rows,
     at,
+    ballast,
+    bytes_shuffled,
     crashing_after,
     read_rows,
     readable_time,
@@ -18,7 +21,8 @@ from tests.support import (
     time_text,
     write_tables,
 )
-from wattledger.jobs.samples import IngestTables
+from wattledger.jobs.lake import Lake
+from wattledger.jobs.samples import IngestTables, store_requests
 from wattledger.plans import emissions, ingest, streams, streams_sql
 from wattledger.sources.appended import AppendTable
 from wattledger.sources.schemas import SAMPLE_FIELDS
@@ -93,6 +97,23 @@ def test_a_replay_does_not_read_the_stored_samples_of_other_times(spark, tmp_pat
     assert cost_with(1000) == cost_with(100)
 
 
+def test_a_replay_does_not_shuffle_the_keys_of_stored_samples_that_no_file_has(spark, tmp_path):
+    rows = [sample(n, 20, device_id=ballast(n)) for n in range(200)]
+    data_dir = write_tables(tmp_path, telemetry_raw=rows, backup_files=[fallback_file(1, 20)])
+    assert bytes_shuffled(spark, lambda: ingest.backup_replay_job(spark, data_dir)) < 10 * BALLAST_BYTES
+
+
+def test_a_post_is_shuffled_once_for_each_table_that_it_enters(spark, tmp_path):
+    posts = [post(n, payload(location=ballast(n))) for n in range(200)]
+    data_dir = write_tables(tmp_path / "in", telemetry_raw=[sample(1, 0)], ingest_requests=posts)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.take_stored(data_dir, "telemetry_raw")
+    given = [read_table(spark, data_dir, name) for name in ("ingest_requests", "device_registry")]
+    cost = bytes_shuffled(spark, lambda: store_requests(*given, lake.tables, "a key that is made up for the test"))
+    assert lake.tables.clean.read().count() == 200
+    assert cost < 1.1 * 2 * 200 * BALLAST_BYTES
+
+
 def accounts_by_brute_force(spark, data_dir):
     posted = run_sql(data_dir, streams_sql.STREAM_INGEST_JOB).to_pylist()
     raw = {

@@ -16,10 +16,10 @@ from wattledger.jobs.registry import record_contacts, registry_table
 from wattledger.models.isolation_forest import IsolationForest
 from wattledger.operators.backups import distinct_samples
 from wattledger.operators.cleaning import clean_values, flag_anomalies
-from wattledger.operators.id_sets import fetched_by_id, with_ids, without_ids
+from wattledger.operators.id_sets import fetched_by_id, possibly_in, with_ids, without_ids
 from wattledger.operators.keys import SAMPLE_IDENTITY, also_in, missing_from, with_serial_ids
 from wattledger.operators.requests import ERRORS_TYPE, check_whitelist, triage
-from wattledger.session import materialize, side_by_side
+from wattledger.session import broadcast_if_small, materialize, side_by_side
 from wattledger.sources.appended import AppendTable
 from wattledger.sources.files import Folder
 from wattledger.sources.lake import SampleStore, sample_store
@@ -86,7 +86,8 @@ def store_requests(
     detector: IsolationForest | None = None,
 ) -> None:
     """Judge posts by a registry, store them, and note when each whitelisted device was last seen."""
-    judged = judge_requests(check_whitelist(requests, registry), key, compatibility_mode)
+    active = broadcast_if_small(registry.where("is_active").select("mac_address", "is_active"))
+    judged = judge_requests(check_whitelist(requests, active), key, compatibility_mode)
     side_by_side(
         judged.sparkSession,
         lambda: store_judged(judged, tables, detector),
@@ -113,7 +114,7 @@ def store_judged(judged: DataFrame, tables: IngestTables, detector: IsolationFor
     if tables.raw.exists() or tables.quarantine.exists():
         extent = Extent.of(judged, "event_date", ["request_id"])
         raw, clean, refused = (table.read(extent) for table in (tables.raw, tables.clean, tables.quarantine))
-        new = judged.join(raw.select("request_id").union(refused.select("request_id")), "request_id", "left_anti")
+        new = without_ids(judged, raw.select("request_id").union(refused.select("request_id")), "request_id")
         left_over = raw.join(clean, "request_id", "left_anti")
         uncleaned = new.where(accepted).unionByName(left_over, allowMissingColumns=True)
 
@@ -167,6 +168,7 @@ def replay_backups(
     known = raw.definite(extent).select(*SAMPLE_IDENTITY)
     if elsewhere is not None:
         known = known.union(elsewhere.where(extent.holds).select(*SAMPLE_IDENTITY))
+    known = possibly_in(known, records, SAMPLE_IDENTITY)
     new = missing_from(missing_from(distinct_samples(records), known), raw.provisional(extent), list(SAMPLE_FIELDS))
     return _add_provisional(with_time_columns(new), REPLAYED, raw)
 
